@@ -50,6 +50,10 @@ def model_id(level: str) -> Column:
     return F.concat(F.lit("unified_"), "operation")
 
 
+def level_of(model: Column) -> Column:
+    return F.when(model.startswith("unified_"), "unified").otherwise("individual")
+
+
 def result_id() -> Column:
     """Names a judged movement. Copies of a file share it, and so do equal doors of different stations."""
     return F.concat_ws("_", F.coalesce(time_text(F.col("recorded_at")), F.lit("")), "car", "door", "operation")

@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-
 
 def present(number: Column | str) -> Column:
     """The number, or null if it is null, NaN or infinite. Spark orders NaN above infinity."""
@@ -19,9 +17,9 @@ def present_values(columns: Sequence[Column | str]) -> Column:
     return F.transform(F.array(*columns).cast("array<double>"), lambda value: present(value))
 
 
-def parse_number(text: Column) -> Column:
-    """A finite ASCII decimal, else null. A plain cast would also accept ``NaN``, ``1f`` and ``0x1p3``."""
-    return F.when(text.rlike(_ASCII_DECIMAL), present(text.try_cast("double")))
+def array_sum(numbers: Column) -> Column:
+    """Adds up in array order, so that, unlike an aggregate, the last bits never depend on scheduling."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def interpolate(value_at: Callable[[Column], Column], count: Column, fraction: float) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorpulse.cluster import materialise
-from doorpulse.operators.scaling import TrainingSet
+from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.spread.arrow import matrix, one_list, structs
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import ARTIFACT_TYPES
@@ -24,7 +24,6 @@ Decider = Callable[[np.ndarray], dict[str, np.ndarray]]
 class Block(NamedTuple):
     """A row of ``TrainingSet.blocks`` as a task sees it."""
 
-    model_id: str
     n_samples: int
     n_varying: int
     row_ids: np.ndarray
@@ -61,15 +60,15 @@ def map_blocks(blocks: DataFrame, compute: Callable[[Block], dict], fields: str)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for model_id, n_samples, n_varying, row_ids, vectors in zip(*batch.columns):
-                ids, rows = row_ids.values.to_numpy(), matrix(vectors.values)
-                columns = compute(Block(model_id.as_py(), n_samples.as_py(), n_varying.as_py(), ids, rows))
+            for model_id, n_samples, n_varying, row_ids, features in zip(*batch.columns):
+                ids, vectors = row_ids.values.to_numpy(), np.ascontiguousarray(matrix(features.values).T)
+                columns = compute(Block(n_samples.as_py(), n_varying.as_py(), ids, vectors))
                 length = len(next(iter(columns.values())))
                 columns["model_id"] = pa.repeat(model_id, length)
                 arrays = [columns[f.name] if f.name in columns else pa.nulls(length, f.type) for f in arrow_schema]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return blocks.select(*Block._fields).mapInArrow(run, schema)
+    return blocks.select("model_id", "n_samples", "n_varying", "row_ids", "columns").mapInArrow(run, schema)
 
 
 def fit_blocks(

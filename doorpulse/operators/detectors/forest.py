@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
+from doorpulse.operators.blocks import TrainingSet, to_blocks
 from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks
-from doorpulse.operators.scaling import TrainingSet
 from doorpulse.operators.spread.arrow import lists, matrix, one_list, structs
 from doorpulse.operators.spread.lookup import ModelLookup
 from doorpulse.settings import Settings
@@ -38,7 +38,7 @@ _ROWS_PER_WALK = 128
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     whole = partial(_fit_whole, contamination=settings.contamination)
     small = fit_blocks(training.small_blocks(), whole, NAME, DECISION_FIELDS)
-    if not training.has_large_groups:
+    if not training.census.has_large_groups:
         return small
 
     grown = fit_blocks(_pools(training), lambda pool: (_artifact(pool, _grow(pool), 0.0), None), NAME, DECISION_FIELDS)
@@ -55,16 +55,10 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
 
 def _pools(training: TrainingSet) -> DataFrame:
     """For each large group, one block of rows drawn by lottery, in the order drawn."""
-    rows = F.inline(F.arrays_zip("row_ids", "vectors")).alias("row_id", "vector")
-    return (
-        training.large_blocks()
-        .select("model_id", "n_samples", "n_varying", rows)
-        .withColumn("ticket", lottery("row_id", F.lit(SEED)))
-        .where(F.col("ticket") * F.col("n_samples") < _POOL_ROWS)
-        .groupBy("model_id", "n_samples", "n_varying")
-        .agg(F.sort_array(F.collect_list(F.struct("ticket", "row_id", "vector"))).alias("rows"))
-        .withColumns({"row_ids": F.col("rows.row_id"), "vectors": F.col("rows.vector")})
-    )
+    rows = training.large_vectors("n_samples", "n_varying").withColumn("ticket", lottery("row_id", F.lit(SEED)))
+    drawn = rows.where(F.col("ticket") * F.col("n_samples") < _POOL_ROWS)
+    values = [F.col("vector")[index] for index in range(len(training.feature_names))]
+    return to_blocks(drawn.groupBy("model_id", "n_samples", "n_varying"), ["ticket", "row_id"], values)
 
 
 def _fit_whole(group: Block, contamination: float) -> tuple[pa.StructArray, dict]:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
-from doorpulse.functions.numeric import share_of
+from doorpulse.functions.numeric import array_sum, share_of
+from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks
 from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, searcher
-from doorpulse.operators.scaling import TrainingSet
 from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
 from doorpulse.operators.spread.joins import broadcast_if_small, join_per_key
 from doorpulse.settings import Settings
@@ -35,7 +35,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group of one row has no neighbours and gets no model."""
     whole = partial(_fit_whole, contamination=settings.contamination, approximate=settings.approximate_lof)
     small = fit_blocks(training.small_blocks().where(F.col("n_samples") > 1), whole, NAME, _FIT_FIELDS)
-    if not training.has_large_groups:
+    if not training.census.has_large_groups:
         return small
 
     factors = materialise(_large_factors(training, settings.approximate_lof))
@@ -44,7 +44,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     refs = F.collect_list(F.struct("vector", "k_distance", "density", "row_id")).alias("refs")
     artifacts = (
         rows.join(training.large_vectors(), _ROW)
-        .groupBy("model_id", share_of("n_samples", training.block_rows, "row_id").alias("part"), "k", "shift")
+        .groupBy("model_id", share_of("n_samples", training.census.block_rows, "row_id").alias("part"), "k", "shift")
         .agg(F.struct("k", "shift", F.lit(settings.approximate_lof).alias("approximate"), refs).alias("artifact"))
     )
     return small.including(artifacts, rows)
@@ -112,7 +112,7 @@ def _reaches() -> Column:
 
 
 def _mean(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / F.size("neighbours")
+    return array_sum(numbers) / F.size("neighbours")
 
 
 def load(model: pa.StructScalar) -> Decider:

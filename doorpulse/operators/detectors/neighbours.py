@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
+from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors.base import Block, map_blocks
 from doorpulse.operators.detectors.cells import PRODUCT_ERROR, build_cells
-from doorpulse.operators.scaling import TrainingSet
 from doorpulse.operators.spread.arrow import lists, matrix, structs
 from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
 from doorpulse.operators.spread.ranking import top_rows
@@ -105,7 +105,9 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int, approximate: bool = F
     ``distance``, ``row_id`` and any further columns of ``stored``, nearest first.
     """
     carried = stored.select("row_id", *(c for c in stored.columns if c not in ("model_id", "row_id", "vector"))).schema
-    cells = build_cells(top_rows(stored, ["model_id", "vector"], ["row_id"], k).drop("place"), k)
+    # Only a vector's first k copies can be neighbours. Leading with a hash spares the sort from comparing arrays.
+    first_copies = top_rows(stored, [F.xxhash64("vector"), "model_id", "vector"], ["row_id"], k)
+    cells = build_cells(first_copies.drop("place"), k)
     members = ModelLookup(cells.members.drop("model_id"), "cell")
     search = partial(_search_cell, k=k, carried=carried.names)
     found = f"neighbours array<struct<distance double, {carried.toNullable().toDDL()}>>"
@@ -156,7 +158,7 @@ def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFra
 
     fields = "row_id bigint, neighbours array<struct<distance double, row_id bigint>>"
     graph = map_blocks(training.small_blocks(), search, fields)
-    if training.has_large_groups:
+    if training.census.has_large_groups:
         graph = graph.unionByName(large_graph(training, approximate))
     return graph.select("model_id", "row_id", F.posexplode("neighbours")).selectExpr(
         "model_id", "row_id", "pos + 1 AS neighbour_no", "col.row_id AS neighbour_id", "col.distance"

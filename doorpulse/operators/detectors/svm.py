@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import share_of
+from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors.base import Block, Decider, Fit, fit_blocks, map_blocks
-from doorpulse.operators.scaling import TrainingSet
 from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
@@ -52,7 +52,7 @@ _ROW = ["model_id", "row_id"]
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group that has not converged keeps its best weights and is reported as a problem."""
     fitted = fit_blocks(training.small_blocks(), partial(_fit_whole, nu=settings.contamination), NAME, _FIT_FIELDS)
-    if training.has_large_groups:
+    if training.census.has_large_groups:
         fitted = fitted.including(*_fit_large(training, settings.contamination))
     overlap = F.col("greatest_giver") - F.col("least_taker")
     unconverged = _divides(fitted.decisions, "decision").where("NOT converged")
@@ -180,14 +180,14 @@ def _as_parts(training: TrainingSet, support: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("vector", "alpha")).alias("support")
     return (
         training.census.join(support, sizes)
-        .groupBy("model_id", share_of("n_samples", training.block_rows, "row_id").alias("part"), "gamma")
+        .groupBy("model_id", share_of("n_samples", training.census.block_rows, "row_id").alias("part"), "gamma")
         .agg(F.struct("gamma", F.lit(0.0).alias("rho"), listed).alias("artifact"))
     )
 
 
 def _improve(training: TrainingSet, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
     """The support vectors after the contested ones among ``rows`` have been solved again."""
-    block_rows = training.block_rows
+    block_rows = training.census.block_rows
     band = materialise(rows.where(F.col("pull").between(F.col("least_taker"), F.col("greatest_giver"))))
     sizes = band.groupBy("model_id", "n_samples").agg(F.count("*").alias("n_contested"))
     groups = sizes.join(support.select("model_id", "gamma").distinct(), "model_id")

@@ -7,11 +7,11 @@ that of its operation across all doors (the unified level).
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorpulse.functions.identity import model_id
-from doorpulse.functions.numeric import present, present_values
+from doorpulse.functions.identity import level_of, model_id
+from doorpulse.functions.numeric import present
 from doorpulse.functions.times import in_days_before
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.ranking import number_rows
@@ -20,20 +20,18 @@ from doorpulse.schemas import ALGORITHMS, LEVELS, available_features
 MIN_DOOR_ROWS = 10
 
 
-def is_eligible(model_level: Column, n_samples: Column) -> Column:
-    """A door needs some history before it gets a model. A pooled group always gets one."""
-    return (model_level == "unified") | (n_samples >= MIN_DOOR_ROWS)
+def is_eligible() -> Column:
+    """For ``model_id`` and ``n_samples``: a door needs some history to get a model; a pooled group does not."""
+    return (level_of(F.col("model_id")) == "unified") | (F.col("n_samples") >= MIN_DOOR_ROWS)
 
 
 def in_groups(features: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
-    """Each row once per level, with its ``model_level`` and ``model_id``."""
-    groups = F.array(*(F.struct(F.lit(level), model_id(level)) for level in levels))
-    return features.select("*", F.inline(groups.cast("array<struct<model_level: string, model_id: string>>")))
+    """Each row once per level, with its ``model_id`` there."""
+    return features.withColumn("model_id", F.explode(F.array(*map(model_id, levels)).cast("array<string>")))
 
 
-def members(grouped: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """What training needs of a grouped row: ``model_level``, ``model_id``, ``row_id`` and its ``values``."""
-    return grouped.select("model_level", "model_id", "row_id", present_values(feature_names).alias("values"))
+def _by_group(features: DataFrame, levels: Sequence[str] = LEVELS) -> GroupedData:
+    return in_groups(features, levels).groupBy(level_of(F.col("model_id")).alias("model_level"), "model_id")
 
 
 def with_row_ids(features: DataFrame) -> DataFrame:
@@ -52,14 +50,13 @@ def recent(features: DataFrame, as_of: datetime, days: int | None) -> DataFrame:
 def model_groups(features: DataFrame) -> DataFrame:
     """Every group with its size, its span of time and whether it is large enough to train."""
     return (
-        in_groups(features)
-        .groupBy("model_level", "model_id")
+        _by_group(features)
         .agg(
             F.count("*").alias("n_samples"),
             F.min("recorded_at").alias("first_recorded_at"),
             F.max("recorded_at").alias("last_recorded_at"),
         )
-        .withColumn("eligible", is_eligible(F.col("model_level"), F.col("n_samples")))
+        .withColumn("eligible", is_eligible())
     )
 
 
@@ -74,13 +71,11 @@ def door_eligibility(features: DataFrame) -> DataFrame:
 def fit_status(features: DataFrame, levels: Sequence[str] = LEVELS, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
     """For every group and detector, whether training yields a model, and if not, why."""
     missing = F.array(*(F.when(F.count(present(name)) == 0, name) for name in available_features(features)))
-    groups = (
-        in_groups(features, levels)
-        .groupBy("model_level", "model_id")
-        .agg(F.count("*").alias("n_samples"), F.array_compact(missing).alias("missing_features"))
+    groups = _by_group(features, levels).agg(
+        F.count("*").alias("n_samples"), F.array_compact(missing).alias("missing_features")
     )
     status = (
-        F.when(~is_eligible(F.col("model_level"), F.col("n_samples")), "skipped")
+        F.when(~is_eligible(), "skipped")
         .when(F.size("missing_features") > 0, "missing_feature")
         .when((F.col("algorithm") == "lof") & (F.col("n_samples") < 2), "too_few_rows")
         .otherwise("ok")

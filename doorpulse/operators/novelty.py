@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
+from doorpulse.cluster import materialise, use_all_cores
 from doorpulse.functions.times import WeeklySchedule, local_time
 from doorpulse.functions.verdicts import NEGLIGIBLE, calibrated_score, label_of, on_training_scale
 from doorpulse.operators.groups import in_groups
@@ -22,7 +22,7 @@ _LOF_ONLY = Settings(algorithms=("lof",))
 def _fit_and_apply(earlier: DataFrame, later: DataFrame, carried: list[str]) -> tuple[Training, DataFrame]:
     training = Training(Scaling(earlier).training_set(), _LOF_ONLY)
     deciders = Deciders(materialise(training.models()), ["lof"])
-    decided = deciders.decide(later.select(*carried, "model_id", feature_values(later).alias("values")))
+    decided = deciders.decide(use_all_cores(later.select(*carried, "model_id", feature_values(later).alias("values"))))
     return training, decided.select(*carried, "model_id", "lof.nearest_row_id", "lof.outlier_factor", "lof.decision")
 
 

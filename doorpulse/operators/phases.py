@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
+from doorpulse.operators.groups import in_groups
 from doorpulse.operators.recordings import with_identity
 from doorpulse.operators.samples import pack, unpack
+from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.spread.quantiles import exact_quantiles
-from doorpulse.settings import Phase
+from doorpulse.operators.training import Training
+from doorpulse.settings import Phase, Settings
 
 # Loggers sample 20 times a second for 11 seconds.
 SLOTS_PER_SECOND = 20
@@ -54,6 +57,19 @@ def phase_features(points: DataFrame, phases: Sequence[Phase]) -> DataFrame:
     return wide.withColumn("decel_spike_ratio", F.try_divide("decel_max", "decel_mean"))
 
 
+def phase_outliers(points: DataFrame, recordings: DataFrame, phases: Sequence[Phase]) -> DataFrame:
+    """Rank recordings by their phase features with one isolation forest per operation, and flag the top 1%."""
+    table = phase_features(points, phases)
+    rows = with_identity(table, recordings, "operation").withColumnRenamed("recording_id", "row_id")
+    scaling = Scaling(materialise(in_groups(rows, ["unified"])), table.columns[1:])
+    training = Training(scaling.training_set(), Settings(algorithms=("isolation_forest",)))
+    return training.outliers("isolation_forest", "anomaly").select(
+        F.col("row_id").alias("recording_id"),
+        F.regexp_replace("model_id", r"\Aunified_", "").alias("operation"),
+        *("n_samples", "anomaly", "is_outlier"),
+    )
+
+
 def door_phase_profile(
     points: DataFrame, recordings: DataFrame, doors: DataFrame, phases: Sequence[Phase]
 ) -> DataFrame:

@@ -18,17 +18,17 @@ NETWORK_KEYS = (*DOOR_KEYS, "operation")
 
 def _network_id(*keys: Column | str) -> Column:
     """Keys are escaped, so that any text, even empty or with a slash, can be read back from the id."""
-    return F.concat_ws("/", *map(F.url_encode, keys))
+    return F.concat_ws("/", F.lit("network"), *map(F.url_encode, keys))
 
 
 def train_network(features: DataFrame, settings: Settings = Settings()) -> Training:
-    grouped = features.withColumns({"model_level": F.lit("individual"), "model_id": _network_id(*NETWORK_KEYS)})
+    grouped = features.withColumn("model_id", _network_id(*NETWORK_KEYS))
     return Training(Scaling(grouped).training_set(), settings)
 
 
 def with_network_keys(rows: DataFrame) -> DataFrame:
     """Add station, line, car, door and operation to rows that have a network ``model_id``."""
-    return rows.withColumns({key: F.url_decode(F.split("model_id", "/")[i]) for i, key in enumerate(NETWORK_KEYS)})
+    return rows.withColumns({key: F.url_decode(F.split("model_id", "/")[i]) for i, key in enumerate(NETWORK_KEYS, 1)})
 
 
 def platform_models(network: ModelSet, station: str, line: str) -> ModelSet:

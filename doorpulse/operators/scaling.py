@@ -1,19 +1,21 @@
 """Prepare each group's features for the detectors: fill gaps, clip extremes, standardise.
 
-Every statistic is an aggregate over (group, feature), so all groups are prepared in the same few
-passes, however many there are and however large one of them is.
+Rows are shuffled once, into blocks. A group that is one block then has all it needs in its own row;
+the blocks of a large group exchange only their sums. Sums are taken around the median, which keeps
+them accurate and lets the gaps that the median fills add nothing.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, materialise, task_count
-from doorpulse.functions.numeric import share_of
+from doorpulse.functions.identity import level_of
+from doorpulse.functions.numeric import array_sum, present, share_of, sorted_quantile
 from doorpulse.functions.verdicts import NEGLIGIBLE
-from doorpulse.operators.groups import is_eligible, members
+from doorpulse.operators.blocks import Census, TrainingSet, to_blocks, to_rows
+from doorpulse.operators.groups import is_eligible
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import available_features
@@ -21,156 +23,156 @@ from doorpulse.schemas import available_features
 CLIP_DEVIATIONS = 3
 
 _STATISTICS = ("n_missing", "median", "clip_low", "clip_high", "center", "scale")
+_BYTES_PER_FEATURE = 64
 
 
-@dataclass(frozen=True)
-class Census:
-    """Upper bounds on the groups, taken once so that later steps can choose their plans without counting."""
+class Scaling:
+    """The fill values, clip bounds and scalers of all eligible groups, and the rows under them.
 
-    n_groups: int
-    n_rows: int
-    largest: int
+    ``grouped`` has ``model_id``, ``row_id`` and the feature columns. No result depends on its row order.
+    """
 
-    def join(self, rows: DataFrame, per_group: DataFrame, row_bytes: int = 256) -> DataFrame:
-        """Join rows with one row per group, which has the group's ``n_samples``."""
-        return join_per_key(rows, per_group, ["model_id"], "n_samples", n_keys=self.n_groups, row_bytes=row_bytes)
+    def __init__(self, grouped: DataFrame, feature_names: Sequence[str] | None = None):
+        self._names = tuple(available_features(grouped) if feature_names is None else feature_names)
+        if not self._names:
+            raise ValueError("the table has none of the feature columns")
+        self._sizes = grouped.groupBy("model_id").agg(F.count("*").alias("n_samples"))
+        counts = self._sizes.where(is_eligible()).agg(F.count("*"), F.sum("n_samples"), F.max("n_samples")).first()
+        self._census = Census(*(count or 0 for count in counts), Limits.of(grouped).block_rows)
+        self._blocks = self._fit_any_size(grouped) if self._census.has_large_groups else self._fit_small(grouped)
 
+    def statistics(self) -> DataFrame:
+        """One row per group and feature. A feature that is missing throughout has no numbers."""
+        groups = self._one_per_group(self._blocks.select("model_id", "n_samples", "features"))
+        return groups.select("model_id", "n_samples", F.posexplode_outer("features")).select(
+            "model_id",
+            F.get(F.lit(list(self._names)), "pos").alias("feature"),
+            "n_samples",
+            *(f"col.{name}" for name in _STATISTICS),
+        )
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """The standardised vectors of all groups that can be trained.
+    def clipped(self) -> DataFrame:
+        """Each group's rows with one filled and clipped column per feature."""
+        rows = to_rows(materialise(self._blocks.withColumn("columns", _each_value(_fill_and_clip))), len(self._names))
+        return rows.selectExpr("model_id", "row_id", *(f"vector[{i}] AS `{name}`" for i, name in enumerate(self._names)))
 
-    groups: one row per group with ``model_id``, ``model_level``, ``n_samples`` and its ``scaler``.
-    blocks: ``model_id``, ``n_samples``, ``n_varying`` features, and arrays of ``row_ids`` and ``vectors``
-        in row_id order. A small group is one block; a large one is dealt at random into several.
-    """
+    def training_set(self) -> TrainingSet:
+        """The standardised blocks of the groups in which no feature is missing throughout."""
+        n_varying = F.size(F.filter("features", lambda feature: feature["varies"]))
+        blocks = materialise(self._blocks.withColumns({"columns": _each_value(_standardise), "n_varying": n_varying}))
+        complete = blocks.where(F.forall("features", lambda feature: feature["median"].isNotNull()))
+        scaler = F.struct(*(F.col("features")[name].alias(name) for name in ("center", "scale"))).alias("scaler")
+        scalers = self._one_per_group(complete.select("model_id", scaler))
+        return TrainingSet(self._names, complete, scalers, self._census)
+
+    def _one_per_group(self, per_block: DataFrame) -> DataFrame:
+        return per_block.dropDuplicates(["model_id"]) if self._census.has_large_groups else per_block
+
+    def _pack(self, grouped: DataFrame, *keys: str) -> DataFrame:
+        values = [present(F.col(name).cast("double")) for name in self._names]
+        rows = grouped.select(*keys, "row_id", *self._names).repartition(task_count(grouped, self._census.n_rows), *keys)
+        return to_blocks(rows.groupBy(*keys), ["row_id"], values)
+
+    def _fit_small(self, grouped: DataFrame) -> DataFrame:
+        return _fit_whole(self._pack(grouped, "model_id"))
+
+    def _fit_any_size(self, grouped: DataFrame) -> DataFrame:
+        census = self._census
+        n_large = census.n_rows // census.block_rows
+        sized = join_per_key(grouped, self._sizes.where(census.is_large()), ["model_id"], "n_samples", "left", n_large)
+        dealt = sized.withColumn("block", share_of("n_samples", census.block_rows, "row_id"))
+        blocks = materialise(self._pack(dealt, "model_id", "n_samples", "block").drop("block"))
+        large = blocks.where(F.col("n_samples").isNotNull())
+        keys = ["model_id", "n_samples", "position"]
+
+        def attach(rows: DataFrame, per_feature: DataFrame, name: str) -> DataFrame:
+            in_order = F.sort_array(F.collect_list(F.struct("position", name)))[name]
+            per_group = materialise(per_feature.groupBy("model_id", "n_samples").agg(in_order.alias(name)))
+            row_bytes = _BYTES_PER_FEATURE * len(self._names)
+            rest = rows.drop("n_samples", name)
+            return join_per_key(rest, per_group, ["model_id"], "n_samples", n_keys=n_large, row_bytes=row_bytes)
+
+        def with_group_sums(rows: DataFrame) -> DataFrame:
+            per_block = rows.select("model_id", "n_samples", F.posexplode(_block_sums()).alias("position", "sums"))
+            parts = F.sort_array(F.collect_list("sums"))
+            sums = F.struct(*(array_sum(parts[name]).alias(name) for name in ("offsets", "squares")))
+            return attach(rows, per_block.groupBy(*keys).agg(sums.alias("sums")), "sums")
+
+        columns = large.select("model_id", "n_samples", F.posexplode("columns").alias("position", "column"))
+        medians = exact_quantiles(
+            columns.select(*keys, F.explode("column").alias("value")),
+            keys,
+            "value",
+            {"median": 0.5},
+            {"n_missing": F.count("*") - F.count("value")},
+            census.largest,
+            sizes=columns.select(*keys).distinct(),
+        )
+        starts = medians.withColumn("features", _unclipped(F.col("median"), F.col("n_missing")))
+        fitted = _fit(attach(large, starts, "features"), with_group_sums)
+        return _fit_whole(blocks.where(F.col("n_samples").isNull())).unionByName(fitted)
 
-    feature_names: tuple[str, ...]
-    groups: DataFrame
-    blocks: DataFrame
-    census: Census
-    block_rows: int
 
-    @property
-    def has_large_groups(self) -> bool:
-        return self.census.largest > self.block_rows
+def training_vectors(training: TrainingSet) -> DataFrame:
+    """One row per group and member, with its standardised ``vector``."""
+    rows = to_rows(training.blocks, len(training.feature_names))
+    return rows.select(level_of(F.col("model_id")).alias("model_level"), "*")
 
-    def small_blocks(self) -> DataFrame:
-        return self.blocks.where(F.col("n_samples") <= self.block_rows)
 
-    def large_blocks(self) -> DataFrame:
-        return self.blocks.where(F.col("n_samples") > self.block_rows)
+def _fit_whole(blocks: DataFrame) -> DataFrame:
+    """Fit the groups that are a single block each."""
+    ordered = F.transform("columns", lambda column: F.sort_array(F.array_compact(column)))
+    starts = F.transform(ordered, lambda values: _unclipped(sorted_quantile(values, 0.5), F.col("n_samples") - F.size(values)))
+    eligible = blocks.withColumn("n_samples", F.size("row_ids").cast("bigint")).where(is_eligible())
+    return _fit(eligible.withColumn("features", starts), lambda rows: rows.withColumn("sums", _block_sums()))
 
-    def large_vectors(self) -> DataFrame:
-        """The large groups with one ``model_id``, ``row_id`` and ``vector`` per row."""
-        rows = F.inline(F.arrays_zip("row_ids", "vectors")).alias("row_id", "vector")
-        return self.large_blocks().select("model_id", rows)
 
+def _fit(blocks: DataFrame, with_group_sums: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Complete the statistics in ``features``. Each step takes its sums from the previous step's values."""
+    for step in (_with_clip_bounds, _with_scaler):
+        blocks = with_group_sums(blocks).withColumn("features", F.zip_with("features", "sums", step))
+    return blocks.drop("sums")
 
-class Scaling:
-    """The fill values, clip bounds and scalers of all eligible groups, and the rows under them.
 
-    ``grouped`` has ``model_level``, ``model_id``, ``row_id`` and the feature columns.
-    """
+def _unclipped(median: Column, n_missing: Column) -> Column:
+    no_bound = F.lit(None).cast("double")
+    return F.struct(
+        n_missing.alias("n_missing"), median.alias("median"), no_bound.alias("clip_low"), no_bound.alias("clip_high")
+    )
 
-    def __init__(self, grouped: DataFrame, feature_names: Sequence[str] | None = None):
-        self.feature_names = tuple(available_features(grouped) if feature_names is None else feature_names)
-        if not self.feature_names:
-            raise ValueError("the table has none of the feature columns")
-        self._members = members(grouped, self.feature_names)
-        self._census = self._take_census()
-        self._groups = materialise(self._fit(materialise(self._clip_bounds())))
 
-    def statistics(self) -> DataFrame:
-        """One row per group and feature. A feature that is missing throughout has no numbers."""
-        name = F.get(F.lit(list(self.feature_names)), "position").alias("feature")
-        rows = self._groups.select("model_id", "n_samples", F.inline("features"))
-        return rows.select("model_id", name, "n_samples", *_STATISTICS)
+def _block_sums() -> Column:
+    """Per feature, the sum of the values' offsets from the median, and of their squares."""
 
-    def clipped(self) -> DataFrame:
-        """Each group's rows with one filled and clipped column per feature."""
-        rows = self._join(self._groups).withColumn("values", F.zip_with("values", "features", _fill_and_clip))
-        return rows.selectExpr("model_id", "row_id", *(f"values[{i}] AS `{n}`" for i, n in enumerate(self.feature_names)))
+    def sums(offsets: Column) -> Column:
+        squares = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+        return F.struct(array_sum(offsets).alias("offsets"), squares.alias("squares"))
 
-    def vectors(self) -> DataFrame:
-        """Each row's standardised ``vector``, in the groups where no feature is missing throughout."""
-        rows = self._join(self._complete_groups())
-        vector = F.zip_with("values", "features", _standardise).alias("vector")
-        return rows.select("model_level", "model_id", "row_id", vector, "n_samples", "n_varying")
+    return F.transform(_each_value(lambda value, feature: _fill_and_clip(value, feature) - feature["median"]), sums)
 
-    def training_set(self) -> TrainingSet:
-        block_rows = Limits.of(self._members).block_rows
-        blocks = (
-            self.vectors()
-            .withColumn("block", share_of("n_samples", block_rows, "row_id"))
-            .repartition(task_count(self._members, self._census.n_rows), "model_id", "block")
-            .groupBy("model_id", "block", "n_samples", "n_varying")
-            .agg(F.sort_array(F.collect_list(F.struct("row_id", "vector"))).alias("rows"))
-            .selectExpr("model_id", "n_samples", "n_varying", "rows.row_id AS row_ids", "rows.vector AS vectors")
-        )
-        scaler = F.struct(*(F.col("features")[name].alias(name) for name in ("center", "scale"))).alias("scaler")
-        groups = self._complete_groups().select("model_id", "model_level", "n_samples", scaler)
-        return TrainingSet(self.feature_names, groups, materialise(blocks), self._census, block_rows)
-
-    def _take_census(self) -> Census:
-        sizes = self._members.groupBy("model_level", "model_id").count()
-        eligible = sizes.where(is_eligible(F.col("model_level"), F.col("count")))
-        return Census(*(n or 0 for n in eligible.agg(F.count("*"), F.sum("count"), F.max("count")).first()))
-
-    def _values(self) -> DataFrame:
-        return self._members.select("model_level", "model_id", F.posexplode_outer("values").alias("position", "value"))
-
-    def _clip_bounds(self) -> DataFrame:
-        """The filled values' mean and deviation follow from those of the present ones, which saves a pass."""
-        aggregates = {
-            "n_samples": F.count("*"),
-            "n_present": F.count("value"),
-            "mean": F.avg("value"),
-            "variance": F.var_pop("value"),
-            "differs": F.min("value") < F.max("value"),
-        }
-        keys = ["model_level", "model_id", "position"]
-        summary = exact_quantiles(self._values(), keys, "value", {"median": 0.5}, aggregates, self._census.largest)
-        n, n_present = F.col("n_samples"), F.col("n_present")
-        filled_share, pull = (n - n_present) / n, F.col("median") - F.col("mean")
-        mean = F.col("mean") + filled_share * pull
-        deviation = F.sqrt((F.col("variance") + filled_share * pull * pull) * n_present / (n - 1))
-        reach = F.when(F.col("differs"), CLIP_DEVIATIONS * deviation)
-        return summary.where(is_eligible(F.col("model_level"), n)).select(
-            *keys,
-            "n_samples",
-            (n - n_present).alias("n_missing"),
-            "median",
-            (mean - reach).alias("clip_low"),
-            (mean + reach).alias("clip_high"),
-        )
 
-    def _fit(self, bounds: DataFrame) -> DataFrame:
-        """One row per group, with the statistics of its ``features`` in vector order."""
-        keys = ["model_id", "position"]
-        n_keys = self._census.n_groups * len(self.feature_names)
-        value = _fill_and_clip(F.col("value"), F.struct("median", "clip_low", "clip_high"))
-        varies = F.stddev_pop(value) >= NEGLIGIBLE
-        scalers = (
-            join_per_key(self._values().drop("model_level"), bounds, keys, "n_samples", n_keys=n_keys, row_bytes=128)
-            .groupBy(*bounds.columns)
-            .agg(
-                F.avg(value).alias("center"),
-                F.when(varies, F.stddev_pop(value)).when(~varies, 1.0).alias("scale"),
-                varies.alias("varies"),
-            )
-        )
-        return scalers.groupBy("model_level", "model_id", "n_samples").agg(
-            F.sort_array(F.collect_list(F.struct("position", *_STATISTICS, "varies"))).alias("features"),
-            F.count_if("varies").alias("n_varying"),
-            (F.count("median") == F.count("*")).alias("complete"),
-        )
+def _mean_and_scatter(feature: Column, sums: Column) -> tuple[Column, Column]:
+    """The mean, and the sum of squared distances from it."""
+    mean_offset = sums["offsets"] / F.col("n_samples")
+    return feature["median"] + mean_offset, sums["squares"] - sums["offsets"] * mean_offset
+
+
+def _with_clip_bounds(feature: Column, sums: Column) -> Column:
+    mean, scatter = _mean_and_scatter(feature, sums)
+    reach = F.when(scatter > 0, CLIP_DEVIATIONS * F.sqrt(scatter / (F.col("n_samples") - 1)))
+    return feature.withField("clip_low", mean - reach).withField("clip_high", mean + reach)
+
+
+def _with_scaler(feature: Column, sums: Column) -> Column:
+    mean, scatter = _mean_and_scatter(feature, sums)
+    deviation = F.sqrt(scatter / F.col("n_samples"))
+    scale = F.when(deviation < NEGLIGIBLE, 1.0).otherwise(deviation)
+    return feature.withField("center", mean).withField("scale", scale).withField("varies", deviation >= NEGLIGIBLE)
 
-    def _complete_groups(self) -> DataFrame:
-        return self._groups.where("complete")
 
-    def _join(self, groups: DataFrame) -> DataFrame:
-        return self._census.join(self._members.drop("model_level"), groups, row_bytes=96 * len(self.feature_names))
+def _each_value(change: Callable[[Column, Column], Column]) -> Column:
+    """A block's columns with ``change`` applied to each value and the statistics of its feature."""
+    return F.zip_with("columns", "features", lambda column, feature: F.transform(column, lambda v: change(v, feature)))
 
 
 def _fill_and_clip(value: Column, feature: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
-from doorpulse.functions.identity import action_of, model_id, result_id
+from doorpulse.functions.identity import action_of, level_of, model_id, result_id
 from doorpulse.functions.numeric import present_values
 from doorpulse.functions.verdicts import calibrated_score, label_of, two_sided_score
 from doorpulse.operators.detectors import DETECTORS, forest
@@ -114,7 +114,7 @@ class Ensemble:
 
     def __init__(self, deployed: ModelSet, settings: Settings = Settings()):
         self._settings = settings
-        is_pooled = F.col("model_id").startswith("unified_")
+        is_pooled = level_of(F.col("model_id")) == "unified"
         statistics = F.struct("score_mean", "score_std", "decision_min", "decision_max")
         by_model = deployed.distributions.groupBy("model_id").agg(
             F.max("n_samples").alias("_weight"),

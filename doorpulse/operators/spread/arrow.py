@@ -13,10 +13,10 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def lists(values: ArrayLike | pa.Array, lengths: ArrayLike) -> pa.ListArray:
+def lists(values: ArrayLike | pa.Array, lengths: ArrayLike, is_null: ArrayLike | None = None) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
+    return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))
 
 
 def one_list(values: ArrayLike | pa.Array) -> pa.ListArray:

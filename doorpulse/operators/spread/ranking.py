@@ -9,7 +9,7 @@ from doorpulse.cluster import Limits, materialise
 from doorpulse.operators.spread.joins import join_per_key
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``place``. Spark prunes them before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

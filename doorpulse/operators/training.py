@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
+from doorpulse.functions.identity import level_of
 from doorpulse.functions.times import local_time
 from doorpulse.functions.verdicts import NEGLIGIBLE, clamp_unit, on_training_scale
+from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors import DETECTORS
 from doorpulse.operators.groups import in_groups, recent, with_row_ids
-from doorpulse.operators.scaling import Scaling, TrainingSet
+from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import ALGORITHMS, MODEL_STORE_TYPES
 from doorpulse.settings import Settings
@@ -78,10 +80,10 @@ class Training:
             decisions, ["model_id", "algorithm"], "decision", {"p05": 0.05, "p01": 0.01}, totals, self.rows.census.largest
         )
         spread = F.col("decision_max") - F.col("decision_min")
-        described = self._with_group(summary.drop("n_samples")).select(
+        described = summary.select(
             "model_id",
             "algorithm",
-            "model_level",
+            level_of(F.col("model_id")).alias("model_level"),
             "n_samples",
             self._feature_cols(),
             _normalised(F.col("mean")).alias("score_mean"),
@@ -98,8 +100,8 @@ class Training:
         """Rows of ``MODEL_STORE``: the fitted detectors, and the scaler of each group that has one."""
         detectors = [fit.artifacts.withColumnRenamed("artifact", name) for name, fit in self.fits.items()]
         fitted = _union(rows.select("model_id") for rows in detectors)
-        scalers = self.rows.groups.join(fitted, "model_id", "left_semi").select("*", self._feature_cols())
-        return _union(map(_as_store_rows, [scalers, *map(self._with_group, detectors)]))
+        scalers = self.rows.scalers.join(fitted, "model_id", "left_semi").select("*", self._feature_cols())
+        return _union(map(_as_store_rows, [scalers, *detectors]))
 
     def model_set(self) -> ModelSet:
         return ModelSet(self.models(), self.distributions)
@@ -113,9 +115,6 @@ class Training:
     def _feature_cols(self) -> Column:
         return F.lit(list(self.rows.feature_names)).alias("feature_cols")
 
-    def _with_group(self, rows: DataFrame) -> DataFrame:
-        return self.rows.census.join(rows, self.rows.groups.drop("scaler"))
-
 
 def train(features: DataFrame, settings: Settings = Settings(), as_of: datetime | None = None) -> Training:
     """Train on a feature table: on the levels, and the days before ``as_of``, that the settings ask for."""
@@ -134,6 +133,7 @@ def _normalised(decision: Column) -> Column:
 
 
 def _as_store_rows(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("model_level", level_of(F.col("model_id")))
     present = set(rows.columns)
     return rows.selectExpr(*(n if n in present else f"CAST(NULL AS {kind}) AS {n}" for n, kind in MODEL_STORE_TYPES.items()))
 

@@ -6,12 +6,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise, scratch_folder, use_all_cores
+from doorpulse.cluster import scratch_folder
+from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators import groups, novelty, phases, platforms
 from doorpulse.operators.detectors import neighbours, svm
-from doorpulse.functions.times import WeeklySchedule
-from doorpulse.operators.recordings import with_identity
-from doorpulse.operators.scaling import Scaling
+from doorpulse.operators.scaling import Scaling, training_vectors
 from doorpulse.operators.training import SCORE_STATISTICS, Training, train
 from doorpulse.schemas import FEATURES, LEVELS
 from doorpulse.settings import Settings, load_settings
@@ -79,7 +78,7 @@ def group_scalers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scaled_training_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardised vectors on which all detectors are trained."""
-    return _scaling(spark, sf_dir).vectors().select("model_level", "model_id", "row_id", "vector")
+    return training_vectors(_scaling(spark, sf_dir).training_set())
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -181,15 +180,10 @@ def model_store_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def phase_feature_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def phase_feature_outliers(spark: SparkSession, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Movements that are unusual in a single phase, by one isolation forest per operation."""
-    settings = Settings(algorithms=("isolation_forest",))
-    table = phases.phase_features(read_table(spark, sf_dir, "waveform_points"), settings.phases)
-    rows = with_identity(table, read_table(spark, sf_dir, "recordings"), "operation")
-    grouped = rows.withColumnsRenamed({"recording_id": "row_id", "operation": "model_id"})
-    scaling = Scaling(materialise(grouped.withColumn("model_level", F.lit("unified"))), table.columns[1:])
-    flagged = Training(scaling.training_set(), settings).outliers("isolation_forest", "anomaly")
-    return flagged.selectExpr("row_id AS recording_id", "model_id AS operation", "n_samples", "anomaly", "is_outlier")
+    points, recordings = read_table(spark, sf_dir, "waveform_points"), read_table(spark, sf_dir, "recordings")
+    return phases.phase_outliers(points, recordings, settings.phases)
 
 
 def lof_novelty_scores(spark: SparkSession, sf_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:

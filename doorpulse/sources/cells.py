@@ -1,0 +1,128 @@
+"""Cut a batch of logger files into rows of cells, inside a task.
+
+Spark can neither decode cp932 nor unzip a workbook, so this step has to run in Python. Lines, fields and
+numbers are then handled by Arrow kernels over the whole batch. What the rows mean is left to Spark.
+"""
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from doorpulse.operators.samples import READINGS
+from doorpulse.operators.spread.arrow import lists, structs
+from doorpulse.sources.workbook import first_sheet
+
+# ``rows`` has the first three cells of every non-empty row as numbers, and is null for an unreadable file.
+# ``labels`` has the first two cells of those rows whose first could be a Japanese key.
+CUT_FILES = """
+    path string, modified_at timestamp_ntz, size_bytes bigint, encoding string,
+    rows array<struct<seq: bigint, t: double, current_left: double, current_right: double, width: int>>,
+    labels array<struct<seq: bigint, key: string, value: string>>"""
+
+# The encodings that loggers use, with their Python codecs, in the order in which they are tried.
+CODECS = {"cp932": "cp932", "utf-8": "utf-8-sig"}
+
+_ASCII_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_QUOTED_FIELD = re.compile(r'(?<![^,])(?:"[^"]*")+')
+_FILES_PER_STEP = 256
+
+
+def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From batches of ``LOGGER_FILES`` to batches of ``CUT_FILES``."""
+    for batch in batches:
+        is_workbook = pc.ends_with(batch["path"], ".xlsx")
+        for cut, files in ((_cut_workbooks, batch.filter(is_workbook)), (_cut_csv, batch.filter(pc.invert(is_workbook)))):
+            for start in range(0, len(files), _FILES_PER_STEP):
+                step = files.slice(start, _FILES_PER_STEP)
+                described = {name: step[name] for name in ("path", "modified_at", "size_bytes")}
+                yield pa.record_batch(described | cut(step["content"].to_pylist()))
+
+
+def _cut_csv(contents: list[bytes | None]) -> dict[str, pa.Array]:
+    encodings, texts = zip(*map(_decode, contents))
+    by_file = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
+    file = by_file.value_parent_indices().to_numpy()
+    seq = np.arange(1, len(file) + 1) - by_file.offsets.to_numpy()[file]
+    lines = pc.utf8_trim_whitespace(by_file.flatten())
+    kept = _mask(pc.not_equal(lines, "")) & ~_mask(pc.starts_with(lines, "#"))
+    lines, file, seq = lines.filter(kept), file[kept], seq[kept]
+
+    # A preamble line is split at every comma, whereas quotes count in a line of samples.
+    labelled = ~_mask(pc.string_is_ascii(lines)) & _mask(pc.match_substring(lines, ","))
+    pairs = pc.split_pattern(lines.filter(labelled).cast(pa.string()), ",", max_splits=2)
+    labels = structs(seq=seq[labelled], key=_cell(pairs, 0), value=pc.utf8_trim_whitespace(_cell(pairs, 1)))
+    cells = pc.split_pattern(_unquote(lines), ",")
+    unreadable = [text is None for text in texts]
+    return {
+        "encoding": pa.array(encodings, pa.string()),
+        "rows": _by_file(_numeric_rows(seq, cells, cells.value_lengths()), file, unreadable),
+        "labels": _by_file(labels, file[labelled], unreadable),
+    }
+
+
+def _decode(content: bytes | None) -> tuple[str | None, str | None]:
+    """The encoding and the text, with every kind of line end as a line feed."""
+    for encoding, codec in CODECS.items() if content is not None else ():
+        try:
+            return encoding, content.decode(codec).replace("\r\n", "\n").replace("\r", "\n")
+        except UnicodeDecodeError:
+            continue
+    return None, None
+
+
+def _unquote(lines: pa.Array) -> pa.Array:
+    """Drop the quotes around fields. A comma inside them becomes a semicolon, which is no number either."""
+    quoted = pc.match_substring(lines, '"')
+    plain = [_QUOTED_FIELD.sub(lambda m: m[0][1:-1].replace(",", ";"), line) for line in lines.filter(quoted).to_pylist()]
+    return pc.replace_with_mask(lines, quoted, pa.array(plain, lines.type)) if plain else lines
+
+
+def _cut_workbooks(contents: list[bytes | None]) -> dict[str, pa.Array]:
+    sheets = [_open_workbook(content) for content in contents]
+    row_type = pa.struct({"seq": pa.int64(), "cells": pa.list_(pa.string()), "width": pa.int32()})
+    seq, cells, width = pa.array([row for sheet in sheets for row in sheet or ()], row_type).flatten()
+    file = np.repeat(np.arange(len(sheets)), [len(sheet or ()) for sheet in sheets])
+    labelled = ~_mask(pc.string_is_ascii(_cell(cells, 0)))
+    labels = structs(seq=seq, key=_cell(cells, 0), value=_cell(cells, 1)).filter(labelled)
+    unreadable = [sheet is None for sheet in sheets]
+    return {
+        "encoding": pa.nulls(len(sheets), pa.string()),
+        "rows": _by_file(_numeric_rows(seq, cells, width), file, unreadable),
+        "labels": _by_file(labels, file[labelled], unreadable),
+    }
+
+
+def _open_workbook(content: bytes | None) -> list | None:
+    try:
+        return first_sheet(content)
+    except Exception:
+        # Damaged archives and XML fail in many different ways, and no file may stop the job.
+        return None
+
+
+def _numeric_rows(seq: np.ndarray | pa.Array, cells: pa.ListArray, width: pa.Array) -> pa.StructArray:
+    return structs(seq=seq, **{name: _numbers(_cell(cells, i)) for i, name in enumerate(READINGS)}, width=width)
+
+
+def _cell(cells: pa.ListArray, index: int) -> pa.Array:
+    """Each row's cell at an index; null where the row is shorter."""
+    offsets = cells.offsets.to_numpy()
+    return cells.values.take(pa.array(offsets[:-1] + index, mask=np.diff(offsets) <= index))
+
+
+def _numbers(texts: pa.Array) -> pa.Array:
+    """Finite ASCII decimals with optional sign, exponent and surrounding spaces; anything else is null."""
+    texts = pc.ascii_trim(texts, " ")
+    numbers = pc.if_else(pc.match_substring_regex(texts, _ASCII_DECIMAL), texts, None).cast(pa.float64())
+    return pc.if_else(pc.is_finite(numbers), numbers, None)
+
+
+def _mask(flags: pa.BooleanArray) -> np.ndarray:
+    return flags.to_numpy(zero_copy_only=False)
+
+
+def _by_file(entries: pa.StructArray, file: np.ndarray, unreadable: list[bool]) -> pa.ListArray:
+    return lists(entries, np.bincount(file, minlength=len(unreadable)), is_null=unreadable)

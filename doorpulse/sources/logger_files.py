@@ -1,19 +1,14 @@
-"""Parse logger files: ``key,value`` lines, a header, then rows of time, left and right current.
+"""Parse logger files: ``key,value`` rows, a header, then rows of time, left and right current.
 
-Python only opens a file, because Spark can neither decode cp932 nor unzip a workbook. Lines, cells,
-preambles and numbers are handled by array expressions, so parsing needs no shuffle.
+A file stays one DataFrame row with arrays throughout, so parsing needs no shuffle.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import use_all_cores
-from doorpulse.functions.numeric import parse_number
 from doorpulse.operators.samples import READINGS
-from doorpulse.sources.workbook import first_sheet
+from doorpulse.sources.cells import CUT_FILES, cut_files
 
 # What a preamble key must contain to fill each field. The first match in this order decides.
 PREAMBLE_WORDS = {
@@ -26,161 +21,63 @@ PREAMBLE_WORDS = {
 }
 HEADER_WORD = "時間"
 
-# The encodings that loggers use, with their Python codecs, in the order in which they are tried.
-CODECS = {"cp932": "cp932", "utf-8": "utf-8-sig"}
-
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = " \t\n\v\f\r\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
-
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
-_QUOTED = r'\A"([^"]*)"'
-
-_OPENED = """
-    path string, modified_at timestamp_ntz, size_bytes bigint, encoding string, text string,
-    sheet array<struct<number: bigint, cells: array<string>, width: int>>"""
-_SHEET = pa.list_(pa.struct({"number": pa.int64(), "cells": pa.list_(pa.string()), "width": pa.int32()}))
-
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file, whatever is wrong with it.
 
     Besides ``path``, ``modified_at`` and ``size_bytes`` it has a CSV file's ``encoding``, the line or
-    row number ``header_no``, the preamble fields, the ``points`` (seq, t, current_left, current_right)
-    and the first ``fault`` in its layout, if any.
+    row number ``header_no``, the preamble fields, the ``points`` below the header (seq, t,
+    current_left, current_right) and the first ``fault`` in its layout, if any.
     """
-    is_text = F.col("text").isNotNull()
-    lines = F.col("lines")
-    header = F.col("header")
-    rows = F.col("rows")
+    is_csv, header_no = F.col("encoding").isNotNull(), F.col("header_no")
     return (
-        use_all_cores(files.select("path", "modified_at", "size_bytes", "content"))
-        .mapInArrow(_open_files, _OPENED)
-        .withColumn("lines", _meaningful_lines(F.col("text")))
-        .withColumn("entries", F.coalesce(F.transform(lines, _line_entry), F.transform("sheet", _sheet_entry)))
-        .withColumn("header", F.array_position("entries.field", "header"))
-        .withColumn("preamble", _preamble(F.when(is_text, F.slice("entries", 1, header)).otherwise(F.col("entries"))))
-        .withColumn("rows", F.coalesce(F.transform(_below(lines, header), _line_row), _below(F.col("sheet"), header)))
+        use_all_cores(files)
+        .mapInArrow(cut_files, CUT_FILES)
+        .withColumn("labels", F.transform("labels", lambda label: label.withField("field", _field_of(label["key"]))))
+        .withColumn("header_no", F.get(_labels_of("header"), 0)["seq"])
+        .withColumn("points", F.filter("rows", lambda row: row["seq"] > header_no))
+        # A CSV preamble ends at the header, but in a workbook a footer below the samples counts as well.
+        .withColumn("labels", F.filter("labels", lambda label: ~is_csv | (label["seq"] < header_no)))
         .select(
             "path",
             "modified_at",
             "size_bytes",
             "encoding",
-            F.get("entries.number", (header - 1).cast("int")).alias("header_no"),
-            *(_last_value(F.col("preamble"), field).alias(field) for field in PREAMBLE_WORDS),
-            F.transform(rows, _point).alias("points"),
-            _fault(is_text, header, rows).alias("fault"),
+            "header_no",
+            *(F.try_element_at(_labels_of(field), F.lit(-1))["value"].alias(field) for field in PREAMBLE_WORDS),
+            "points",
+            _fault(is_csv).alias("fault"),
         )
     )
 
 
 def preambles(parsed: DataFrame) -> DataFrame:
-    """The preamble of each file that has a header.
-
-    It is selected through a generator: a filter would make Spark repeat the parsing in the condition.
-    """
-    preamble = F.struct("path", "encoding", "header_no", *PREAMBLE_WORDS)
-    return parsed.select(F.inline(F.when(F.col("header_no").isNotNull(), F.array(preamble))))
+    """The preamble of each file that has a header."""
+    return parsed.where(F.col("header_no").isNotNull()).select("path", "encoding", "header_no", *PREAMBLE_WORDS)
 
 
 def points(parsed: DataFrame) -> DataFrame:
-    """Every data line or row as numbers, readable or not. A ragged file has none that can be trusted."""
-    return parsed.select("path", F.inline(F.when(~F.col("fault").eqNullSafe("ragged"), F.col("points"))))
-
-
-def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        encodings, texts, sheets = zip(*map(_open, batch["path"].to_pylist(), batch["content"].to_pylist()))
-        yield (
-            batch.drop_columns("content")
-            .append_column("encoding", pa.array(encodings, pa.string()))
-            .append_column("text", pa.array(texts, pa.string()))
-            .append_column("sheet", pa.array(sheets, _SHEET))
-        )
-
-
-def _open(path: str, content: bytes | None) -> tuple[str | None, str | None, list | None]:
-    """A CSV file's encoding and text, or a workbook's rows; nothing if the file cannot be read."""
-    if content is None:
-        return None, None, None
-    if path.endswith(".xlsx"):
-        try:
-            return None, None, first_sheet(content)
-        except Exception:
-            # Damaged archives and XML fail in many ways, and no file may stop the job.
-            return None, None, None
-    for encoding, codec in CODECS.items():
-        try:
-            return encoding, content.decode(codec), None
-        except UnicodeDecodeError:
-            continue
-    return None, None, None
-
-
-def _meaningful_lines(text: Column) -> Column:
-    """Numbered and trimmed lines, without blank ones and comments."""
-    lines = F.split(F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n")), "\n")
-    numbered = F.transform(
-        lines, lambda line, index: F.struct((index + 1).cast("bigint").alias("number"), _trim(line).alias("text"))
-    )
-    return F.filter(numbered, lambda line: (line["text"] != "") & ~line["text"].startswith("#"))
-
-
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Every row below a header as numbers, readable or not. A ragged file has none that can be trusted."""
+    trusted = F.when(~F.col("fault").eqNullSafe("ragged"), F.col("points"))
+    return parsed.select("path", F.inline(trusted)).select("path", "seq", *READINGS)
 
 
-def _entry(number: Column, key: Column, value: Column) -> Column:
-    """A line's preamble field, or ``header``, with its value; null if its key names neither."""
+def _field_of(key: Column) -> Column:
     words = {**PREAMBLE_WORDS, "header": HEADER_WORD}
-    field = F.coalesce(*(F.when(key.contains(word), name) for name, word in words.items()))
-    beyond_ascii = F.octet_length(key) > F.length(key)
-    return F.when(beyond_ascii, F.struct(number.alias("number"), field.alias("field"), value.alias("value")))
-
-
-def _line_entry(line: Column) -> Column:
-    text = line["text"]
-    value = _trim(F.split_part(text, F.lit(","), F.lit(2)))
-    return F.when(text.contains(","), _entry(line["number"], F.substring_index(text, ",", 1), value))
-
-
-def _sheet_entry(row: Column) -> Column:
-    return _entry(row["number"], row["cells"][0], row["cells"][1])
-
-
-def _preamble(entries: Column) -> Column:
-    """A CSV preamble ends at the header. In a workbook, a footer below the samples counts as well."""
-    return F.array_compact(entries)
-
-
-def _last_value(entries: Column, field: str) -> Column:
-    return F.try_element_at(F.filter(entries, lambda entry: entry["field"] == field), F.lit(-1))["value"]
-
-
-def _below(rows: Column, header: Column) -> Column:
-    return F.when(header > 0, F.slice(rows, header + 1, F.size(rows)))
-
-
-def _line_row(line: Column) -> Column:
-    text = line["text"]
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    unquoted = F.transform(quoted_fields, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
-    cells = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
-    return F.struct(line["number"].alias("number"), cells.alias("cells"), F.lit(None).cast("int").alias("width"))
+    return F.coalesce(*(F.when(key.contains(word), field) for field, word in words.items()))
 
 
-def _point(row: Column) -> Column:
-    numbers = (parse_number(F.get(row["cells"], index)).alias(name) for index, name in enumerate(READINGS))
-    return F.struct(row["number"].alias("seq"), *numbers)
+def _labels_of(field: str) -> Column:
+    return F.filter("labels", lambda label: label["field"] == field)
 
 
-def _fault(is_text: Column, header: Column, rows: Column) -> Column:
-    """The first data line sets a CSV file's width, and its widest row a sheet's."""
-    first_width = F.size(F.get(rows, 0)["cells"])
-    greatest_width = F.array_max(F.transform(rows, lambda row: F.size(row["cells"])))
+def _fault(is_csv: Column) -> Column:
+    """The first data line sets a CSV file's width, and the widest row sets a sheet's."""
+    width = F.when(is_csv, F.get("points", 0)["width"]).otherwise(F.array_max("rows.width"))
     return (
-        F.when(header.isNull(), "unreadable")
-        .when(header == 0, "no_header")
-        .when(F.size(rows) == 0, "no_data")
-        .when(is_text & (greatest_width > first_width), "ragged")
-        .when(F.when(is_text, first_width).otherwise(F.array_max("sheet.width")) < len(READINGS), "few_columns")
+        F.when(F.col("rows").isNull(), "unreadable")
+        .when(F.col("header_no").isNull(), "no_header")
+        .when(F.size("points") == 0, "no_data")
+        .when(F.array_max("points.width") > width, "ragged")
+        .when(width < len(READINGS), "few_columns")
     )

@@ -3,7 +3,6 @@
 import io
 import posixpath
 import zipfile
-from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -28,8 +27,7 @@ def first_sheet(content: bytes) -> list[tuple[int, list[str], int]]:
         row_no = int(row.get("r", row_no + 1))
         cells, column, width = [""] * READ_COLUMNS, 0, 0
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0) or column + 1
+            column = _column_of(cell.get("r", "")) or column + 1
             if text := _cell_text(cell, strings, namespace):
                 width = max(width, column)
                 if column <= READ_COLUMNS:
@@ -49,6 +47,14 @@ def _related(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
+def _column_of(address: str) -> int:
+    """The column from 1 of an address such as ``AB12``; 0 if it names none."""
+    column = 0
+    for letter in address.rstrip("0123456789"):
+        column = column * 26 + ord(letter) - ord("A") + 1
+    return column
+
+
 def _rich_text(item: Element, namespace: str) -> str:
     """Plain text and formatted runs, without the phonetic guides that Japanese workbooks carry."""
     holders = [item, *item.findall(f"{namespace}r")]
