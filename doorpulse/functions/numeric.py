@@ -1,11 +1,15 @@
 """Missing values, number parsing, interpolation and repeatable random draws."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def present(number: Column | str) -> Column:
     """The number, or null if it is null, NaN or infinite. Spark orders NaN above infinity."""
     number = F.col(number) if isinstance(number, str) else number

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpulse.functions.numeric import present_values
+from doorpulse.functions.numeric import named, present_values
 from doorpulse.schemas import ARTIFACT_CONTENT, LABELS, LEVELS, available_features
 
 PASS, WARN, ERROR = "PASS", "WARN", "ERROR"
@@ -103,7 +103,7 @@ def inspect_models(models: DataFrame) -> DataFrame:
         .agg(F.sum(F.greatest("size", F.lit(0))).alias("observed"))
     )
     counts = {"any_model": F.count("*")} | {f"has_{lv}": F.count_if(F.col("model_level") == lv) for lv in LEVELS}
-    overall = artifacts.agg(F.lit("store").alias("subject"), *(count.alias(name) for name, count in counts.items()))
+    overall = artifacts.agg(F.lit("store").alias("subject"), *named(counts))
     observations = artifacts.select(F.lit("not_empty").alias("check_name"), "subject", "observed").unionByName(
         overall.unpivot("subject", list(counts), "check_name", "observed")
     )

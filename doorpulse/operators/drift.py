@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import named, present
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import DOOR_KEYS, FEATURES, available_features
@@ -16,21 +16,23 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 WARNING_SIGMA = 2.0
 ABNORMAL_SIGMA = 3.0
 
+_PROFILE = ("n_present", "mean", "std", *QUARTILES, "min_value", "max_value")
+
 
 def profile(features: DataFrame) -> DataFrame:
     """Per feature: counts, mean, sample deviation, exact quartiles and extremes of the present values."""
-    aggregates = {"n_samples": F.count("*"), **_moments()}
-    summary = exact_quantiles(_values(features), ["position"], "value", QUARTILES, aggregates, largest=features.count())
-    return summary.select(_name(features), "n_samples", "n_present", "mean", "std", *QUARTILES, "min_value", "max_value")
+    n_samples = features.count()
+    names = _names(features).withColumn("n_samples", F.lit(n_samples).cast("bigint"))
+    summary = exact_quantiles(_values(features), ["position"], "value", QUARTILES, _moments(), n_samples, sizes=names)
+    return _listed(names, summary).select("feature", "n_samples", *_PROFILE)
 
 
 def approximate_profile(features: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """As ``profile`` in a single pass, with quartiles whose rank errs by ``rank_error`` at most."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    moments = (moment.alias(name) for name, moment in _moments().items())
-    summary = _values(features).groupBy("position").agg(sketch.alias("quartiles"), *moments)
-    quartiles = (F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return summary.select(_name(features), "n_present", "mean", "std", *quartiles, "min_value", "max_value")
+    aggregates = _moments() | {name: sketch[index] for index, name in enumerate(QUARTILES)}
+    summary = _values(features).groupBy("position").agg(*named(aggregates))
+    return _listed(_names(features), summary).select("feature", *_PROFILE)
 
 
 def _values(features: DataFrame) -> DataFrame:
@@ -38,8 +40,13 @@ def _values(features: DataFrame) -> DataFrame:
     return features.select(F.posexplode(cells).alias("position", "value")).withColumn("value", present("value"))
 
 
-def _name(features: DataFrame) -> Column:
-    return F.get(F.lit(available_features(features)), "position").alias("feature")
+def _names(features: DataFrame) -> DataFrame:
+    return features.sparkSession.tvf.posexplode(F.lit(available_features(features))).toDF("position", "feature")
+
+
+def _listed(names: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every feature gets its row, even in a table that has none."""
+    return names.join(summary, "position", "left").fillna(0, ["n_present"])
 
 
 def _moments() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.numeric import sorted_quantile
+from doorpulse.functions.numeric import named, sorted_quantile
 from doorpulse.operators.samples import Segments, combined_current, right_current, unpack
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import FEATURES
@@ -41,7 +41,7 @@ def waveform_features(segments: Segments, keys: Sequence[str] = ("recording_id",
     summaries = (
         unpack(with_quartiles.drop("ordered"), steps=True)
         .groupBy(*keys)
-        .agg(*(total.alias(name) for name, total in totals.items()), *(F.max(name).alias(name) for name in QUARTILES))
+        .agg(*named(totals), *(F.max(name).alias(name) for name in QUARTILES))
     )
     if segments.split is not None:
         points = unpack(segments.split, steps=True)

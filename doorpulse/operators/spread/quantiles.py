@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import interpolate, sorted_quantile
+from doorpulse.functions.numeric import interpolate, named, sorted_quantile
 from doorpulse.operators.spread.joins import join_per_key
 
 
@@ -32,7 +32,6 @@ def exact_quantiles(
     bound on the ``largest`` group, or have the ``sizes`` (keys and ``n_samples``), save a counting pass.
     """
     aggregates = aggregates or {}
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     value = F.col(column)
     limit = Limits.of(rows).sort_values
     n_large = 0
@@ -43,7 +42,7 @@ def exact_quantiles(
         n_large, largest = large.agg(F.count("*"), F.max("_size")).first()
 
     if n_large == 0:
-        grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_all"), *named)
+        grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_all"), *named(aggregates))
         quantiles = [sorted_quantile(F.col("_all"), fraction).alias(name) for name, fraction in fractions.items()]
         return grouped.select(*keys, *aggregates, *quantiles)
 
@@ -55,7 +54,7 @@ def exact_quantiles(
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("_size").isNull(), value))).alias("_all"),
             *(_tally(value, index).alias(f"_{name}") for index, name in enumerate(fractions)),
-            *named,
+            *named(aggregates),
         )
     )
     quantiles = [

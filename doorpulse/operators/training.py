@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.identity import level_of
+from doorpulse.functions.numeric import named
 from doorpulse.functions.times import local_time
 from doorpulse.functions.verdicts import NEGLIGIBLE, clamp_unit, on_training_scale
 from doorpulse.operators.blocks import TrainingSet
@@ -56,7 +57,7 @@ class Training:
     def scores(self, algorithm: str) -> DataFrame:
         """A detector's decisions on its training rows with their ``score``: 1 for a group's most unusual row."""
         decisions = self.fits[algorithm].decisions
-        ranges = decisions.groupBy("model_id").agg(*(total.alias(name) for name, total in _decision_range().items()))
+        ranges = decisions.groupBy("model_id").agg(*named(_decision_range()))
         return self.rows.census.join(decisions, ranges).withColumn("score", _normalised(F.col("decision")))
 
     def outliers(self, algorithm: str, unusualness: str, quantile: float = 0.99) -> DataFrame:

@@ -41,11 +41,14 @@ def morning_notice(spark: SparkSession, results_path: str, reports_dir: str) ->
     return notices.read("headlines")
 
 
-def retrain_notice(spark: SparkSession, report_path: str, reports_dir: str) -> DataFrame:
-    """Write the facts of a model comparison, or placeholders if there is none. Returns what they came from."""
+def retrain_notice(spark: SparkSession, report_path: str, reports_dir: str, tag: str | None = None) -> DataFrame:
+    """Write the facts of a model comparison, or placeholders if there is none, at most once per tag.
+
+    Returns the comparison's summary, which has no columns if it is absent.
+    """
     summaries = VersionedFolder(spark, report_path).paths("summary.json")
     summary = read_json(spark, summaries, COMPARISON_SUMMARY) if summaries else spark.range(1).select()
-    Reports(spark, reports_dir).retrain_notice.replace({"facts": retrain_facts(summary)})
+    Reports(spark, reports_dir).retrain_notice.replace({"facts": retrain_facts(summary)}, tag)
     return summary
 
 

@@ -75,7 +75,8 @@ def weekly_retrain(spark: SparkSession, settings: Settings, run_date: date) -> D
         return None
     run.stage("train", train_models, features_path, folders.models_dir, folders.reports_dir, settings, started_at)
     run.stage("validate", validate_outputs, features_path, folders.models_dir, None, folders.reports_dir, started_at)
-    run.stage("notify", retrain_notice, Reports(spark, folders.reports_dir).comparison_path, folders.reports_dir)
+    comparison_path = Reports(spark, folders.reports_dir).comparison_path
+    run.stage("notify", retrain_notice, comparison_path, folders.reports_dir, run.name)
     deployed = ModelStore(spark, folders.models_dir).load()
     return deployed.distributions.where(F.col("trained_at") == local_time(started_at))
 

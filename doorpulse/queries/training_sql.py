@@ -1,6 +1,7 @@
 """DuckDB SQL for the training queries. Neighbours are found by comparing all pairs of a group."""
 
-from doorpulse.queries.common_sql import INDIVIDUAL_ID, UNIFIED_ID, feature_cells, label_of
+from doorpulse.queries.common_sql import INDIVIDUAL_ID, UNIFIED_ID, feature_cells, label_of, rounded
+from doorpulse.queries.waveforms_sql import RECORDING_IDENTITY, WAVEFORM_FEATURES
 from doorpulse.schemas import FEATURES
 
 GROUPED_HISTORY = f"""(
@@ -140,6 +141,26 @@ LOF_FIT = f"WITH {_lof(GROUPED_HISTORY)} SELECT * FROM fitted"
 
 LOF_TRAINING_SCORES = f"WITH {_lof(GROUPED_HISTORY)} SELECT model_id, row_id, decision, score FROM scored"
 
+LOF_SCORE_DISTRIBUTIONS = f"WITH {_lof(GROUPED_HISTORY)} SELECT * EXCLUDE (least, span) FROM distributions"
+
+_SAMPLED = f"""(
+    SELECT *, unnest(['individual', 'unified']) AS model_level, unnest([{INDIVIDUAL_ID}, {UNIFIED_ID}]) AS model_id
+    FROM (
+        SELECT features.*, recording_id AS row_id, coalesce(car, 'unknown') AS car, coalesce(door, 'unknown') AS door,
+            coalesce(operation, 'unknown') AS operation
+        FROM ({WAVEFORM_FEATURES}) AS features LEFT JOIN ({RECORDING_IDENTITY}) USING (recording_id)))"""
+
+_TWO_SIDED_SCORE = """
+    CASE WHEN score_std = 0 THEN 0 ELSE 1 / (1 + exp(-0.5 * (abs(decision - score_mean) / score_std - 2))) END"""
+
+SAMPLED_LOF_SCORES = f"""
+WITH {_lof(GROUPED_HISTORY)}, {_novelty(_SAMPLED)}
+SELECT recording_id, car, door, operation, max(score) FILTER (model_level = 'individual') AS individual_lof,
+    max(score) FILTER (model_level = 'unified') AS unified_lof
+FROM (SELECT *, {rounded(_TWO_SIDED_SCORE, 4)} AS score FROM judged LEFT JOIN distributions USING (model_id))
+GROUP BY ALL
+"""
+
 _COMBINED_FEATURES = tuple(name for name in FEATURES if not name.endswith(("_left", "_right")))
 
 CONFIGURED_TRAINING = f"""
