@@ -74,8 +74,10 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 def task_count(frame: DataFrame, n_rows: int) -> int:
     """Tasks for a step whose cost lies in computing, where Spark's sizing by bytes would pick too few."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(n_rows / Limits.of(frame).block_rows)), 64 * cores)
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = max(64 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(cores, math.ceil(n_rows / Limits.of(frame).block_rows)), most)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def present(number: Column | str) -> Column:
 
 def present_values(columns: Sequence[Column | str]) -> Column:
     """The columns as one array of doubles, with null for each missing number."""
-    return F.transform(F.array(*columns).cast("array<double>"), lambda value: present(value))
+    return F.transform(F.array(*columns).cast("array<double>"), present)
 
 
 def array_sum(numbers: Column) -> Column:
@@ -44,7 +44,7 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def share_of(n_rows: Column | str, rows_per_share: int, *columns: Column | str) -> Column:
+def share_of(n_rows: Column | str, rows_per_share: float, *columns: Column | str) -> Column:
     """Deal the ``n_rows`` rows of a group, told apart by the columns, into even shares of a given size."""
     n_rows = F.col(n_rows) if isinstance(n_rows, str) else n_rows
     return F.pmod(F.xxhash64(*columns), F.ceil(n_rows / rows_per_share)).cast("int")

@@ -1,45 +1,38 @@
 """Training rows packed into blocks, the unit in which they are shuffled, stored and given to tasks.
 
 A block is one DataFrame row with ``model_id``, its ``row_ids`` and one array of ``columns`` per feature.
-A small group is a single block. A large one is dealt at random into several, so no task ever holds
-more than ``Limits.block_rows`` of its rows at once.
+A small group, of at most ``Limits.block_rows``, is a single block. A large one is dealt at random into
+several, so that no task ever has to hold it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from doorpulse.functions.identity import level_of
 from doorpulse.operators.spread.joins import join_per_key
 
 
 @dataclass(frozen=True)
 class Census:
-    """Upper bounds on the groups, taken once so that later steps can choose their plans without counting."""
+    """Upper bounds on some groups, taken once so that later steps can choose their plans without counting."""
 
     n_groups: int
     n_rows: int
     largest: int
-    block_rows: int
 
-    @property
-    def has_large_groups(self) -> bool:
-        return self.largest > self.block_rows
-
-    def is_large(self) -> Column:
-        return F.col("n_samples") > self.block_rows
-
-    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner", row_bytes: int = 256) -> DataFrame:
         """Join rows with one row per group, which has the group's ``n_samples``."""
-        return join_per_key(rows, per_group, ["model_id"], "n_samples", n_keys=self.n_groups)
+        return join_per_key(rows, per_group, ["model_id"], "n_samples", how, self.n_groups, row_bytes)
 
 
-def to_blocks(groups: GroupedData, order: Sequence[str], values: Sequence[Column]) -> DataFrame:
-    """One block per group, with its rows in the given order, which must end in ``row_id``."""
-    row = F.struct(*order, *(value.alias(f"_{index}") for index, value in enumerate(values)))
+def to_blocks(groups: GroupedData, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One block per group, of the SQL expressions ``values``, sorted by columns that end in ``row_id``."""
+    fields = ", ".join([*order, *(f"{value} AS _{index}" for index, value in enumerate(values))])
     columns = ", ".join(f"rows._{index}" for index in range(len(values)))
-    packed = groups.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    packed = groups.agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS rows"))
     return packed.selectExpr("* EXCEPT (rows)", "rows.row_id AS row_ids", f"array({columns}) AS columns")
 
 
@@ -51,23 +44,38 @@ def to_rows(blocks: DataFrame, n_features: int, *kept: str) -> DataFrame:
     return members.selectExpr("model_id", *kept, "member.row_ids AS row_id", f"array({entries}) AS vector")
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The blocks of the groups that have several."""
+
+    blocks: DataFrame
+    census: Census
+    n_features: int
+
+    def vectors(self, *kept: str) -> DataFrame:
+        return to_rows(self.blocks, self.n_features, *kept)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """The standardised ``blocks`` of all groups that can be trained, and each group's ``scaler``.
+    """The standardised blocks of all groups that can be trained; ``large`` is None if all are ``small``.
 
-    Blocks also know their group's ``n_samples``, and the number ``n_varying`` of its features that vary.
+    Blocks also have their group's ``n_samples``, its ``scaler``, and ``n_varying``, the number of its
+    features that are not constant.
     """
 
     feature_names: tuple[str, ...]
-    blocks: DataFrame
-    scalers: DataFrame
+    small: DataFrame
+    large: LargeGroups | None
     census: Census
 
-    def small_blocks(self) -> DataFrame:
-        return self.blocks.where(~self.census.is_large())
-
-    def large_blocks(self) -> DataFrame:
-        return self.blocks.where(self.census.is_large())
+    def scalers(self) -> DataFrame:
+        scalers = self.small.select("model_id", "scaler")
+        if self.large is None:
+            return scalers
+        return scalers.unionByName(self.large.blocks.select("model_id", "scaler").dropDuplicates(["model_id"]))
 
-    def large_vectors(self, *kept: str) -> DataFrame:
-        return to_rows(self.large_blocks(), len(self.feature_names), *kept)
+    def vectors(self) -> DataFrame:
+        """One row per group and member, with its ``model_level``."""
+        blocks = self.small if self.large is None else self.small.unionByName(self.large.blocks)
+        return to_rows(blocks, len(self.feature_names)).select(level_of(F.col("model_id")).alias("model_level"), "*")

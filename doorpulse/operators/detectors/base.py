@@ -1,7 +1,7 @@
 """What the detectors share: the shape of a fit, and fitting groups that one task can hold."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doorpulse.cluster import materialise
-from doorpulse.operators.blocks import TrainingSet
+from doorpulse.cluster import concurrently, materialise
+from doorpulse.operators.blocks import LargeGroups, TrainingSet
 from doorpulse.operators.spread.arrow import matrix, one_list, structs
+from doorpulse.operators.spread.lookup import Evaluator
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import ARTIFACT_TYPES
 
@@ -22,7 +23,7 @@ Decider = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
 class Block(NamedTuple):
-    """A row of ``TrainingSet.blocks`` as a task sees it."""
+    """A block of a ``TrainingSet`` as a task sees it, with one row of ``vectors`` per row id."""
 
     n_samples: int
     n_varying: int
@@ -30,8 +31,7 @@ class Block(NamedTuple):
     vectors: np.ndarray
 
 
-@dataclass(frozen=True)
-class Fit:
+class Fit(NamedTuple):
     """One detector, fitted to many groups.
 
     artifacts: ``model_id``, ``part`` and the ``artifact`` as the model store holds it.
@@ -44,14 +44,6 @@ class Fit:
     decisions: DataFrame
     problems: DataFrame
 
-    def including(self, artifacts: DataFrame, decisions: DataFrame) -> "Fit":
-        """This fit together with that of further groups."""
-        return Fit(
-            self.artifacts.unionByName(artifacts.select(*self.artifacts.columns)),
-            self.decisions.unionByName(decisions.select(*self.decisions.columns)),
-            self.problems,
-        )
-
 
 def map_blocks(blocks: DataFrame, compute: Callable[[Block], dict], fields: str) -> DataFrame:
     """Run ``compute`` on each block. It returns equally long columns; declared ones it omits are null."""
@@ -98,9 +90,30 @@ def fit_blocks(
     )
 
 
-def contamination_shifts(training: TrainingSet, rows: DataFrame, unusualness: str, contamination: float) -> DataFrame:
+def fit_by_size(
+    training: TrainingSet, fit_small: Callable[[DataFrame], Fit], fit_large: Callable[[LargeGroups], Fit]
+) -> Fit:
+    """Fit the small and the large groups, each in their own way, side by side."""
+    if training.large is None:
+        return fit_small(training.small)
+    small, large = concurrently(
+        training.small.sparkSession, partial(fit_small, training.small), partial(fit_large, training.large)
+    )
+    return Fit(*(ours.unionByName(theirs.select(*ours.columns)) for ours, theirs in zip(small, large)))
+
+
+def contamination_shifts(groups: LargeGroups, rows: DataFrame, unusualness: str, contamination: float) -> DataFrame:
     """Per group, the ``shift`` that makes ``-unusualness - shift`` negative for the given share of rows."""
     normality = rows.select("model_id", (-F.col(unusualness)).alias("normality"))
-    sizes = {"n_samples": F.count("*")}
-    shifts = exact_quantiles(normality, ["model_id"], "normality", {"shift": contamination}, sizes, training.census.largest)
-    return materialise(shifts)
+    fractions, sizes = {"shift": contamination}, {"n_samples": F.count("*")}
+    return materialise(exact_quantiles(normality, ["model_id"], "normality", fractions, sizes, groups.census.largest))
+
+
+def on_vectors(load: Callable[[pa.StructScalar], Decider]) -> Callable[[pa.Table], Evaluator]:
+    """A detector's ``load`` for a ``ModelLookup`` from rows with a ``vector`` to one row with an ``artifact``."""
+
+    def load_model(model: pa.Table) -> Evaluator:
+        decide = load(model["artifact"][0])
+        return lambda rows: decide(matrix(rows["vector"]))
+
+    return load_model

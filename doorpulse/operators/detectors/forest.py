@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
-from doorpulse.operators.blocks import TrainingSet, to_blocks
-from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_blocks
+from doorpulse.operators.detectors.base import (
+    Block,
+    Decider,
+    Fit,
+    contamination_shifts,
+    fit_blocks,
+    fit_by_size,
+    on_vectors,
+)
 from doorpulse.operators.spread.arrow import lists, matrix, one_list, structs
 from doorpulse.operators.spread.lookup import ModelLookup
 from doorpulse.settings import Settings
@@ -32,32 +40,37 @@ NODE_BYTES = 24
 
 # A tenth more than the trees can use, which puts a shortfall over twenty standard deviations away.
 _POOL_ROWS = 1.1 * N_TREES * SAMPLE_SIZE
+_MAX_FOREST_BYTES = N_TREES * 2 * SAMPLE_SIZE * NODE_BYTES
 _ROWS_PER_WALK = 128
 
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     whole = partial(_fit_whole, contamination=settings.contamination)
-    small = fit_blocks(training.small_blocks(), whole, NAME, DECISION_FIELDS)
-    if not training.census.has_large_groups:
-        return small
-
-    grown = fit_blocks(_pools(training), lambda pool: (_artifact(pool, _grow(pool), 0.0), None), NAME, DECISION_FIELDS)
-    forests = ModelLookup(grown.artifacts, "model_id", grown.artifacts.count() * N_TREES * 2 * SAMPLE_SIZE * NODE_BYTES)
-    scored = materialise(forests.apply(training.large_vectors(), _load_row, DECISION_FIELDS, dropped=["vector"]))
-    shifts = contamination_shifts(training, scored, "anomaly", settings.contamination)
-    artifact = F.col("artifact").withField("shift", F.col("shift"))
-    both = small.including(
-        training.census.join(grown.artifacts, shifts).withColumn("artifact", artifact),
-        training.census.join(scored, shifts).withColumn("decision", F.col("decision") - F.col("shift")),
+    return fit_by_size(
+        training,
+        lambda blocks: fit_blocks(blocks, whole, NAME, DECISION_FIELDS),
+        partial(_fit_large, contamination=settings.contamination),
     )
-    return Fit(both.artifacts, both.decisions, small.problems.unionByName(grown.problems))
 
 
-def _pools(training: TrainingSet) -> DataFrame:
-    """For each large group, one block of rows drawn by lottery, in the order drawn."""
-    rows = training.large_vectors("n_samples", "n_varying").withColumn("ticket", lottery("row_id", F.lit(SEED)))
+def _fit_large(groups: LargeGroups, contamination: float) -> Fit:
+    grown = fit_blocks(_pools(groups), lambda pool: (_artifact(pool, _grow(pool), 0.0), None), NAME, DECISION_FIELDS)
+    forests = ModelLookup(grown.artifacts, "model_id", groups.census.n_groups * _MAX_FOREST_BYTES)
+    scored = materialise(forests.apply(groups.vectors(), on_vectors(load), DECISION_FIELDS, dropped=["vector"]))
+    shifts = contamination_shifts(groups, scored, "anomaly", contamination)
+    shift = F.col("shift")
+    return Fit(
+        groups.census.join(grown.artifacts, shifts).withColumn("artifact", F.col("artifact").withField("shift", shift)),
+        groups.census.join(scored, shifts).withColumn("decision", F.col("decision") - shift),
+        grown.problems,
+    )
+
+
+def _pools(groups: LargeGroups) -> DataFrame:
+    """For each group, one block of rows drawn by lottery, in the order drawn."""
+    rows = groups.vectors("n_samples", "n_varying").withColumn("ticket", lottery("row_id", F.lit(SEED)))
     drawn = rows.where(F.col("ticket") * F.col("n_samples") < _POOL_ROWS)
-    values = [F.col("vector")[index] for index in range(len(training.feature_names))]
+    values = [f"vector[{index}]" for index in range(groups.n_features)]
     return to_blocks(drawn.groupBy("model_id", "n_samples", "n_varying"), ["ticket", "row_id"], values)
 
 
@@ -188,8 +201,3 @@ def load(forest: pa.StructScalar) -> Decider:
         return {"mean_path": mean_path, "anomaly": anomaly, "decision": -anomaly - shift}
 
     return decide
-
-
-def _load_row(model: pa.Table):
-    decide = load(model["artifact"][0])
-    return lambda rows: decide(matrix(rows["vector"]))

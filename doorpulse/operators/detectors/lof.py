@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
+from doorpulse.cluster import Limits, materialise
 from doorpulse.functions.numeric import array_sum, share_of
-from doorpulse.operators.blocks import TrainingSet
-from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks
+from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks, fit_by_size
 from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, searcher
 from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
 from doorpulse.operators.spread.joins import broadcast_if_small, join_per_key
@@ -34,20 +34,11 @@ _ROW = ["model_id", "row_id"]
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group of one row has no neighbours and gets no model."""
     whole = partial(_fit_whole, contamination=settings.contamination, approximate=settings.approximate_lof)
-    small = fit_blocks(training.small_blocks().where(F.col("n_samples") > 1), whole, NAME, _FIT_FIELDS)
-    if not training.census.has_large_groups:
-        return small
-
-    factors = materialise(_large_factors(training, settings.approximate_lof))
-    shifts = contamination_shifts(training, factors, "outlier_factor", settings.contamination)
-    rows = training.census.join(factors, shifts).withColumn("decision", -F.col("factor_as_new") - F.col("shift"))
-    refs = F.collect_list(F.struct("vector", "k_distance", "density", "row_id")).alias("refs")
-    artifacts = (
-        rows.join(training.large_vectors(), _ROW)
-        .groupBy("model_id", share_of("n_samples", training.census.block_rows, "row_id").alias("part"), "k", "shift")
-        .agg(F.struct("k", "shift", F.lit(settings.approximate_lof).alias("approximate"), refs).alias("artifact"))
+    return fit_by_size(
+        training,
+        lambda blocks: fit_blocks(blocks.where(F.col("n_samples") > 1), whole, NAME, _FIT_FIELDS),
+        partial(_fit_large, contamination=settings.contamination, approximate=settings.approximate_lof),
     )
-    return small.including(artifacts, rows)
 
 
 def _fit_whole(group: Block, contamination: float, approximate: bool) -> tuple[pa.StructArray, dict]:
@@ -72,14 +63,27 @@ def _fit_whole(group: Block, contamination: float, approximate: bool) -> tuple[p
     }
 
 
-def _large_factors(training: TrainingSet, approximate: bool) -> DataFrame:
+def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) -> Fit:
+    factors = materialise(_large_factors(groups, approximate))
+    shifts = contamination_shifts(groups, factors, "outlier_factor", contamination)
+    rows = groups.census.join(factors, shifts).withColumn("decision", -F.col("factor_as_new") - F.col("shift"))
+    refs = F.collect_list(F.struct("vector", "k_distance", "density", "row_id")).alias("refs")
+    artifacts = (
+        rows.join(groups.vectors(), _ROW)
+        .groupBy("model_id", share_of("n_samples", Limits.of(rows).block_rows, "row_id").alias("part"), "k", "shift")
+        .agg(F.struct("k", "shift", F.lit(approximate).alias("approximate"), refs).alias("artifact"))
+    )
+    return Fit(artifacts, rows, problems=shifts.select("model_id", F.lit("").alias("problem")).limit(0))
+
+
+def _large_factors(groups: LargeGroups, approximate: bool) -> DataFrame:
     """The same numbers as ``_fit_whole``, by two joins along the edges of the neighbour graph."""
-    graph = materialise(large_graph(training, approximate))
+    graph = materialise(large_graph(groups, approximate))
     edges = graph.select(*_ROW, F.inline("neighbours").alias("distance", "neighbour_id"))
 
     def from_neighbours(rows: DataFrame, column: str) -> DataFrame:
         known = rows.select("model_id", F.col("row_id").alias("neighbour_id"), column)
-        fetched = edges.join(broadcast_if_small(known, training.census.n_rows, 64), ["model_id", "neighbour_id"])
+        fetched = edges.join(broadcast_if_small(known, groups.census.n_rows, 64), ["model_id", "neighbour_id"])
         in_order = F.sort_array(F.collect_list(F.struct("distance", "neighbour_id", column)))
         return fetched.groupBy(*_ROW).agg(in_order.alias("neighbours"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
-from doorpulse.operators.blocks import TrainingSet
+from doorpulse.operators.blocks import LargeGroups, TrainingSet
 from doorpulse.operators.detectors.base import Block, map_blocks
 from doorpulse.operators.detectors.cells import PRODUCT_ERROR, build_cells
 from doorpulse.operators.spread.arrow import lists, matrix, structs
@@ -50,7 +50,7 @@ def searcher(stored: np.ndarray, k: int) -> Callable[..., Found]:
     stored, k = stored[eligible], min(k, len(eligible))
     origin = stored.mean(axis=0)
     norms = ((stored - origin) ** 2).sum(axis=1)
-    weights = np.vstack([-2 * (stored - origin).T, norms])
+    weights, greatest_norm = np.vstack([-2 * (stored - origin).T, norms]), norms.max()
     strips = min(len(stored), max(_STRIPS, 4 * k))
     tile = max(16, _PAIRS_PER_TILE // len(stored))
 
@@ -58,11 +58,14 @@ def searcher(stored: np.ndarray, k: int) -> Callable[..., Found]:
         centred = queries - origin
         own_norms = (centred * centred).sum(axis=1)
         remoteness = np.column_stack([centred, np.ones(len(queries))]) @ weights
-        # The k-th least of the strips' minima is a cheap and tight upper bound on the k-th least of all.
-        minima = remoteness[:, : len(stored) // strips * strips].reshape(len(queries), -1, strips).min(axis=1)
-        bound = np.minimum(np.partition(minima, k - 1, axis=1)[:, k - 1], radius**2 - own_norms)
-        bound += PRODUCT_ERROR * (own_norms + norms.max())
-        query, position = np.divmod(np.flatnonzero(~(remoteness > bound[:, None])), len(stored))
+        margin = PRODUCT_ERROR * (own_norms + greatest_norm)
+        shortlist = ~(remoteness > (radius**2 - own_norms + margin)[:, None]) if np.isfinite(radius).all() else None
+        if shortlist is None or np.count_nonzero(shortlist) > 2 * k * len(queries):
+            # The k-th least of the strips' minima is a cheap and tight upper bound on the k-th least of all.
+            minima = remoteness[:, : len(stored) // strips * strips].reshape(len(queries), -1, strips).min(axis=1)
+            bound = np.minimum(np.partition(minima, k - 1, axis=1)[:, k - 1], radius**2 - own_norms)
+            shortlist = ~(remoteness > (bound + margin)[:, None])
+        query, position = np.divmod(np.flatnonzero(shortlist), len(stored))
 
         offsets = queries[query] - stored[position]
         distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
@@ -141,9 +144,9 @@ def _search_cell(cell: pa.Table, k: int, carried: list[str]) -> Evaluator:
     return evaluate
 
 
-def large_graph(training: TrainingSet, approximate: bool) -> DataFrame:
+def large_graph(groups: LargeGroups, approximate: bool) -> DataFrame:
     """The ``neighbours`` of every row of the large groups, without the row itself."""
-    vectors = training.large_vectors()
+    vectors = groups.vectors()
     others = F.filter("neighbours", lambda neighbour: neighbour["row_id"] != F.col("row_id"))
     return nearest(vectors, vectors, NEIGHBOURS + 1, approximate).withColumn("neighbours", F.slice(others, 1, NEIGHBOURS))
 
@@ -157,9 +160,9 @@ def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFra
         return {"row_id": group.row_ids, "neighbours": lists(found, np.full(len(positions), positions.shape[1]))}
 
     fields = "row_id bigint, neighbours array<struct<distance double, row_id bigint>>"
-    graph = map_blocks(training.small_blocks(), search, fields)
-    if training.census.has_large_groups:
-        graph = graph.unionByName(large_graph(training, approximate))
+    graph = map_blocks(training.small, search, fields)
+    if training.large is not None:
+        graph = graph.unionByName(large_graph(training.large, approximate))
     return graph.select("model_id", "row_id", F.posexplode("neighbours")).selectExpr(
         "model_id", "row_id", "pos + 1 AS neighbour_no", "col.row_id AS neighbour_id", "col.distance"
     )

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
+from doorpulse.cluster import Limits, materialise
 from doorpulse.functions.numeric import share_of
-from doorpulse.operators.blocks import TrainingSet
-from doorpulse.operators.detectors.base import Block, Decider, Fit, fit_blocks, map_blocks
+from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.operators.detectors.base import Block, Decider, Fit, fit_blocks, fit_by_size, map_blocks, on_vectors
 from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
 from doorpulse.operators.spread.joins import join_per_key
-from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
+from doorpulse.operators.spread.lookup import ModelLookup
 from doorpulse.settings import Settings
 
 NAME = "one_class_svm"
@@ -51,13 +51,8 @@ _ROW = ["model_id", "row_id"]
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group that has not converged keeps its best weights and is reported as a problem."""
-    fitted = fit_blocks(training.small_blocks(), partial(_fit_whole, nu=settings.contamination), NAME, _FIT_FIELDS)
-    if training.census.has_large_groups:
-        fitted = fitted.including(*_fit_large(training, settings.contamination))
-    overlap = F.col("greatest_giver") - F.col("least_taker")
-    unconverged = _divides(fitted.decisions, "decision").where("NOT converged")
-    problems = unconverged.select("model_id", F.format_string("not converged: overlap %.3e", overlap).alias("problem"))
-    return Fit(fitted.artifacts, fitted.decisions, fitted.problems.unionByName(problems))
+    nu = settings.contamination
+    return fit_by_size(training, partial(_fit_small, nu=nu), partial(_fit_large, nu=nu))
 
 
 def summarise(fitted: Fit) -> DataFrame:
@@ -127,6 +122,11 @@ def _solve(block: Block, nu: float) -> tuple[np.ndarray, np.ndarray]:
     return _optimise(vectors, alpha, pull, gamma, _SOLVER_OVERLAP * n)
 
 
+def _fit_small(blocks: DataFrame, nu: float) -> Fit:
+    fitted = fit_blocks(blocks, partial(_fit_whole, nu=nu), NAME, _FIT_FIELDS)
+    return fitted._replace(problems=fitted.problems.unionByName(_unconverged(_divides(fitted.decisions, "decision"))))
+
+
 def _fit_whole(group: Block, nu: float) -> tuple[pa.StructArray, dict]:
     alpha, pull = _solve(group, nu)
     rho = (pull[alpha < 1].min() + pull[alpha > 0].max()) / 2
@@ -137,14 +137,22 @@ def _fit_whole(group: Block, nu: float) -> tuple[pa.StructArray, dict]:
 
 def _divides(rows: DataFrame, pull: str) -> DataFrame:
     """Per group, the least pull that can take weight and the greatest that can give some."""
+    least_taker = F.min(F.when(F.col("alpha") < 1, F.col(pull)))
+    greatest_giver = F.max(F.when(F.col("alpha") > 0, F.col(pull)))
     return rows.groupBy("model_id").agg(
         F.count("*").alias("n_samples"),
-        F.min(F.when(F.col("alpha") < 1, F.col(pull))).alias("least_taker"),
-        F.max(F.when(F.col("alpha") > 0, F.col(pull))).alias("greatest_giver"),
-    ).withColumn("converged", F.col("greatest_giver") - F.col("least_taker") <= CONVERGED_OVERLAP * F.col("n_samples"))
+        least_taker.alias("least_taker"),
+        greatest_giver.alias("greatest_giver"),
+        (greatest_giver - least_taker <= CONVERGED_OVERLAP * F.count("*")).alias("converged"),
+    )
+
 
+def _unconverged(divides: DataFrame) -> DataFrame:
+    problem = F.format_string("not converged: pulls overlap by %.3e", F.col("greatest_giver") - F.col("least_taker"))
+    return divides.where("NOT converged").select("model_id", problem.alias("problem"))
 
-def _fit_large(training: TrainingSet, nu: float) -> tuple[DataFrame, DataFrame]:
+
+def _fit_large(groups: LargeGroups, nu: float) -> Fit:
     def start(block: Block) -> dict:
         alpha = _solve(block, nu)[0]
         kept = alpha > 0
@@ -155,42 +163,43 @@ def _fit_large(training: TrainingSet, nu: float) -> tuple[DataFrame, DataFrame]:
             "gamma": np.full(kept.sum(), _gamma(block)),
         }
 
-    support = map_blocks(training.large_blocks(), start, "row_id bigint, vector array<double>, alpha double, gamma double")
+    support = map_blocks(groups.blocks, start, "row_id bigint, vector array<double>, alpha double, gamma double")
     for pass_no in range(1, MAX_PASSES + 1):
         support = materialise(support)
-        parts = materialise(_as_parts(training, support))
-        pulls = decide_in_parts(training.large_vectors(), parts).withColumnRenamed("decision", "pull")
+        parts = materialise(_as_parts(groups, support))
+        pulls = decide_in_parts(groups.vectors(), parts).withColumnRenamed("decision", "pull")
         rows = materialise(pulls.join(support.select(*_ROW, "alpha"), _ROW, "left").fillna(0.0, ["alpha"]))
         divides = materialise(_divides(rows, "pull"))
         contested = divides.where("NOT converged")
         if pass_no == MAX_PASSES or contested.count() == 0:
             break
-        support = _improve(training, support, training.census.join(rows, contested), pass_no)
+        support = _improve(groups, support, groups.census.join(rows, contested), pass_no)
 
     rho = (F.col("least_taker") + F.col("greatest_giver")) / 2
-    return (
-        training.census.join(parts, divides).withColumn("artifact", F.col("artifact").withField("rho", rho)),
-        training.census.join(rows, divides).withColumn("decision", F.round(F.col("pull") - rho, _DECIMALS)),
+    return Fit(
+        groups.census.join(parts, divides).withColumn("artifact", F.col("artifact").withField("rho", rho)),
+        groups.census.join(rows, divides).withColumn("decision", F.round(F.col("pull") - rho, _DECIMALS)),
+        _unconverged(divides),
     )
 
 
-def _as_parts(training: TrainingSet, support: DataFrame) -> DataFrame:
+def _as_parts(groups: LargeGroups, support: DataFrame) -> DataFrame:
     """Support vectors as stored artifacts of bounded size. With ``rho`` still 0, their decision is the pull."""
     sizes = support.groupBy("model_id").agg(F.count("*").alias("n_samples"))
     listed = F.collect_list(F.struct("vector", "alpha")).alias("support")
     return (
-        training.census.join(support, sizes)
-        .groupBy("model_id", share_of("n_samples", training.census.block_rows, "row_id").alias("part"), "gamma")
+        groups.census.join(support, sizes)
+        .groupBy("model_id", share_of("n_samples", Limits.of(support).block_rows, "row_id").alias("part"), "gamma")
         .agg(F.struct("gamma", F.lit(0.0).alias("rho"), listed).alias("artifact"))
     )
 
 
-def _improve(training: TrainingSet, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
+def _improve(groups: LargeGroups, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
     """The support vectors after the contested ones among ``rows`` have been solved again."""
-    block_rows = training.census.block_rows
+    block_rows = Limits.of(support).block_rows
     band = materialise(rows.where(F.col("pull").between(F.col("least_taker"), F.col("greatest_giver"))))
     sizes = band.groupBy("model_id", "n_samples").agg(F.count("*").alias("n_contested"))
-    groups = sizes.join(support.select("model_id", "gamma").distinct(), "model_id")
+    parameters = sizes.join(support.select("model_id", "gamma").distinct(), "model_id")
 
     def solve(working_set: pa.Table) -> pa.Table:
         working_set = working_set.sort_by("row_id")
@@ -203,8 +212,8 @@ def _improve(training: TrainingSet, support: DataFrame, rows: DataFrame, pass_no
         return solved.filter(alpha > 0)
 
     solved = (
-        training.census.join(band.select(*_ROW, "alpha", "pull"), groups)
-        .join(training.large_vectors(), _ROW)
+        groups.census.join(band.select(*_ROW, "alpha", "pull"), parameters)
+        .join(groups.vectors(), _ROW)
         .withColumn("working_set", share_of("n_contested", block_rows, "row_id", F.lit(pass_no)))
         .groupBy("model_id", "working_set")
         .applyInArrow(solve, "model_id string, row_id bigint, vector array<double>, gamma double, alpha double")
@@ -235,10 +244,5 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     )
     unshifted = pieces.select("piece", F.col("artifact").withField("rho", F.lit(0.0)).alias("artifact"))
     lookup = ModelLookup(unshifted, "piece", 9 * (n_numbers or 0))
-    pulls = lookup.apply(visits, _load_piece, DECISION_FIELDS, dropped=["vector", "piece"])
+    pulls = lookup.apply(visits, on_vectors(load), DECISION_FIELDS, dropped=["vector", "piece"])
     return pulls.groupBy(*_ROW).agg((F.sum("decision") - F.max("rho")).alias("decision"))
-
-
-def _load_piece(piece: pa.Table) -> Evaluator:
-    decide = load(piece["artifact"][0])
-    return lambda rows: decide(matrix(rows["vector"]))

@@ -1,12 +1,12 @@
 """The level, shape, change and energy features of a recording."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.numeric import named, sorted_quantile
-from doorpulse.operators.samples import Segments, combined_current, right_current, unpack
+from doorpulse.operators.samples import SIGNALS, Segments, unpack
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import FEATURES
 
@@ -15,8 +15,8 @@ QUARTILES = {"p25_current": 0.25, "p50_current": 0.5, "p75_current": 0.75}
 # The features that can still be trusted when some samples lack the right current.
 GAP_PROOF = ("duration", "data_points", "skewness", "kurtosis", "mean_current_left", "max_current_left")
 
+SIDES = ("left", "right")
 SIDE_FEATURES = (
-    "data_points",
     "mean_current",
     "std_current",
     "max_current",
@@ -30,89 +30,81 @@ SIDE_FEATURES = (
 
 
 def waveform_features(segments: Segments, keys: Sequence[str] = ("recording_id",)) -> DataFrame:
-    """One row per recording: its keys and the features of its combined current.
-
-    A whole recording is summarised in the task that holds it; a split one by partial aggregates.
-    """
-    totals = _totals()
-    with_quartiles = segments.whole.withColumn(
-        "ordered", F.sort_array(F.transform("samples", combined_current))
-    ).withColumns({name: sorted_quantile(F.col("ordered"), fraction) for name, fraction in QUARTILES.items()})
-    summaries = (
-        unpack(with_quartiles.drop("ordered"), steps=True)
-        .groupBy(*keys)
-        .agg(*named(totals), *(F.max(name).alias(name) for name in QUARTILES))
-    )
-    if segments.split is not None:
-        points = unpack(segments.split, steps=True)
-        sizes = segments.split.groupBy(*keys).agg(F.sum(F.size("samples")).alias("n_samples"))
-        summaries = summaries.unionByName(exact_quantiles(points, keys, "combined", QUARTILES, totals, sizes=sizes))
-
-    derived = _derived()
-    gapless = F.col("n_combined") == F.col("data_points")
-
-    def feature(name: str) -> Column:
-        value = derived.get(name, F.col(name))
-        return (value if name in GAP_PROOF else F.when(gapless, value)).alias(name)
-
-    return summaries.select(*keys, *map(feature, FEATURES))
-
-
-def _totals() -> dict[str, Column]:
+    """One row per recording: its keys and the features of its combined current."""
     current = F.col("combined")
-    return {
+    n, spread = F.count(current).cast("double"), F.max(current) - F.min(current)
+    # Spark's moments describe a population; these factors correct them for the size of the sample.
+    skewness = F.skewness(current) * F.sqrt(n * (n - 1)) / (n - 2)
+    kurtosis = ((n + 1) * F.kurtosis(current) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    totals = _signal_totals("combined") | {
         "data_points": F.count("*"),
-        "n_combined": F.count(current),
-        "mean_current": F.avg(current),
-        "std_current": F.stddev_pop(current),
-        "max_current": F.max(current),
-        "min_current": F.min(current),
+        "range_current": spread,
         "duration": F.max_by("t", "point_no") - F.min_by("t", "point_no"),
-        "mean_diff": F.avg(F.abs("step")),
-        "max_diff": F.max(F.abs("step")),
-        "energy": F.sum(current * current),
-        "plain_skewness": F.skewness(current),
-        "plain_kurtosis": F.kurtosis(current),
+        "skewness": F.when(n >= 3, F.when(spread > 0, skewness).otherwise(0.0)),
+        "kurtosis": F.when(n >= 4, F.when(spread > 0, kurtosis).otherwise(0.0)),
         "mean_current_left": F.avg("current_left"),
         "mean_current_right": F.avg("current_right"),
         "max_current_left": F.max("current_left"),
         "max_current_right": F.max("current_right"),
     }
+    summaries = _summarise(segments, keys, totals, {"combined": QUARTILES})
+    return summaries.selectExpr(*keys, *(name if name in GAP_PROOF else _if_gapless(name) for name in FEATURES))
+
+
+def side_features(segments: Segments) -> DataFrame:
+    """Two rows per recording that describe the left and the right door leaf alone."""
+    totals = {side: F.struct(*named(_signal_totals(f"current_{side}"))) for side in SIDES}
+    totals |= {"data_points": F.count("*"), "stand_in": F.bool_or("right_from_left")}
+    medians = {f"current_{side}": {f"{side}_median": 0.5} for side in SIDES}
+    leaves = [F.col(side).withField("p50_current", F.col(f"{side}_median")).alias(side) for side in SIDES]
+    return (
+        _summarise(segments, ["recording_id"], totals, medians)
+        .unpivot(["recording_id", "stand_in", "data_points"], leaves, "side", "leaf")
+        .select("*", "leaf.*")
+        .withColumn("borrowed", F.col("stand_in") & (F.col("side") == "right"))
+        .selectExpr("recording_id", "side", "borrowed", "data_points", *map(_if_gapless, SIDE_FEATURES))
+    )
 
 
-def _derived() -> dict[str, Column]:
-    """Features that follow from the totals. Skewness and kurtosis get their small-sample corrections."""
-    n = F.col("n_combined").cast("double")
-    spread = F.col("max_current") - F.col("min_current")
-    skewness = F.col("plain_skewness") * F.sqrt(n * (n - 1)) / (n - 2)
-    kurtosis = ((n + 1) * F.col("plain_kurtosis") + 6) * (n - 1) / ((n - 2) * (n - 3))
+def _signal_totals(signal: str) -> dict[str, Column]:
+    current, step = F.col(signal), F.abs(f"{signal}_step")
+    energy = F.sum(current * current)
     return {
-        "range_current": spread,
-        "rms_current": F.sqrt(F.col("energy") / F.col("data_points")),
-        "skewness": F.when(n >= 3, F.when(spread > 0, skewness).otherwise(0.0)),
-        "kurtosis": F.when(n >= 4, F.when(spread > 0, kurtosis).otherwise(0.0)),
+        "gapless": F.count(current) == F.count("*"),
+        "mean_current": F.avg(current),
+        "std_current": F.stddev_pop(current),
+        "max_current": F.max(current),
+        "min_current": F.min(current),
+        "rms_current": F.sqrt(energy / F.count("*")),
+        "energy": energy,
+        "mean_diff": F.avg(step),
+        "max_diff": F.max(step),
     }
 
 
-def side_features(segments: Segments) -> DataFrame:
-    """Two rows per recording that describe the left and the right door leaf alone.
+def _if_gapless(name: str) -> str:
+    return f"IF(gapless, {name}, NULL) AS {name}"
+
+
+def _summarise(
+    segments: Segments, keys: Sequence[str], totals: Mapping[str, Column], quantiles: Mapping[str, Mapping[str, float]]
+) -> DataFrame:
+    """Per recording, aggregates over its samples and the named quantiles of some of its signals.
 
-    Each leaf is treated as a recording whose two channels both carry that leaf's current.
+    A whole recording is summarised in the task that holds it, where its quantiles only need a sort of
+    its own array. A split one is summarised from partial aggregates and never gathered.
     """
-    is_right = F.col("side") == "right"
-
-    def leaf_sample(sample: Column) -> Column:
-        current = F.when(is_right, right_current(sample)).otherwise(sample["current_left"])
-        return F.struct(sample["t"].alias("t"), current.alias("current_left"), current.alias("current_right"))
-
-    def leaves(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("side", F.explode(F.lit(["left", "right"]))).withColumns(
-            {
-                "samples": F.transform("samples", leaf_sample),
-                "previous": leaf_sample(F.col("previous")),
-                "stand_in": is_right & F.col("borrowed"),
-            }
-        )
-
-    features = waveform_features(segments.transform(leaves), ["recording_id", "side", "stand_in"])
-    return features.select("recording_id", "side", F.col("stand_in").alias("borrowed"), *SIDE_FEATURES)
+    whole = segments.whole
+    for signal, fractions in quantiles.items():
+        whole = whole.withColumn("ordered", F.sort_array(F.array_compact(F.transform("samples", SIGNALS[signal]))))
+        whole = whole.withColumns({name: sorted_quantile(F.col("ordered"), q) for name, q in fractions.items()})
+    known = {name: F.max(name) for fractions in quantiles.values() for name in fractions}
+    summaries = unpack(whole.drop("ordered"), steps=True).groupBy(*keys).agg(*named({**totals, **known}))
+    if segments.split is None:
+        return summaries
+
+    split = unpack(segments.split, steps=True).groupBy(*keys).agg(*named(totals))
+    sizes = segments.split.groupBy(*keys).agg(F.sum(F.size("samples")).alias("n_samples"))
+    for signal, fractions in quantiles.items():
+        split = split.join(exact_quantiles(unpack(segments.split), keys, signal, fractions, sizes=sizes), list(keys))
+    return summaries.unionByName(split)

@@ -11,7 +11,6 @@ from doorpulse.functions.verdicts import NEGLIGIBLE, calibrated_score, label_of,
 from doorpulse.operators.groups import in_groups
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.scoring import Deciders, feature_values
-from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.operators.training import Training
 from doorpulse.settings import Settings, Thresholds
@@ -43,8 +42,7 @@ def calibrated_labels(features: DataFrame, cutoff: datetime, thresholds: Thresho
     ``label`` follows the common thresholds, and ``model_label`` the model's 95th and 99th percentile.
     """
     training, decided = _split_at(features, cutoff)
-    n_groups = training.rows.census.n_groups
-    rows = join_per_key(decided, training.distributions, ["model_id"], "n_samples", "left", n_groups)
+    rows = training.rows.census.join(decided, training.distributions.drop("feature_cols"), "left")
     decision = F.col("decision")
     normalised = on_training_scale(decision, F.col("decision_min"), F.col("decision_max"))
     score = calibrated_score(decision, F.struct("score_mean", "score_std", "decision_min", "decision_max"))

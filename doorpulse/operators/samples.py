@@ -5,14 +5,15 @@ moves one row per recording instead of hundreds. An array holds one *segment*, a
 sample positions, so a logger that never stops yields many segments on many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import named, present
+from doorpulse.operators.spread.joins import join_per_key
 
 # A recording with fewer valid samples says nothing about the door.
 MIN_SAMPLES = 10
@@ -33,9 +34,6 @@ class Segments:
     whole: DataFrame
     split: DataFrame | None = None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Segments":
-        return Segments(step(self.whole), None if self.split is None else step(self.split))
-
     def rows(self) -> DataFrame:
         return self.whole if self.split is None else self.whole.unionByName(self.split)
 
@@ -45,12 +43,19 @@ def is_valid(t: Column, current_left: Column) -> Column:
     return t.isNotNull() & current_left.isNotNull()
 
 
+def left_current(sample: Column) -> Column:
+    return sample["current_left"]
+
+
 def right_current(sample: Column) -> Column:
-    return F.when(F.col("borrowed"), sample["current_left"]).otherwise(sample["current_right"])
+    return F.when(F.col("borrowed"), left_current(sample)).otherwise(sample["current_right"])
 
 
 def combined_current(sample: Column) -> Column:
-    return (sample["current_left"] + right_current(sample)) / 2
+    return (left_current(sample) + right_current(sample)) / 2
+
+
+SIGNALS = {"current_left": left_current, "current_right": right_current, "combined": combined_current}
 
 
 def as_whole(packed: DataFrame) -> DataFrame:
@@ -69,12 +74,11 @@ def pack(points: DataFrame, carried: Sequence[str] = ()) -> Segments:
 
     segment = F.floor(F.col("seq") / length)
     keys = ["recording_id", "segment"]
-    packed = materialise(_collect(points, segment, carried))
     split_keys = outlying.select("recording_id", F.explode(F.array(segment, F.lit(0))).alias("segment")).distinct()
-    whole = as_whole(packed.join(split_keys, keys, "left_anti").where(long_enough))
-    context = _context(packed.join(split_keys, keys, "left_semi"))
-    split = packed.drop("borrowed").join(context, keys)
-    return Segments(whole.drop("segment"), materialise(split.drop("segment")))
+    packed = materialise(_collect(points, segment, carried).join(split_keys.withColumn("split", F.lit(True)), keys, "left"))
+    whole, parts = packed.where(F.col("split").isNull() & long_enough), packed.where("split")
+    split = join_per_key(parts.drop("borrowed"), _context(parts), keys, "n_before")
+    return Segments(as_whole(whole.drop("segment", "split")), materialise(split.drop("segment", "split")))
 
 
 def _collect(points: DataFrame, segment: Column, carried: Sequence[str]) -> DataFrame:
@@ -109,26 +113,20 @@ def _context(packed: DataFrame) -> DataFrame:
 
 
 def unpack(segments: DataFrame, steps: bool = False) -> DataFrame:
-    """One row per valid sample with ``point_no``, ``right_from_left`` and the ``combined`` current.
+    """One row per valid sample, with its ``point_no``, the three ``SIGNALS`` and ``right_from_left``.
 
-    With ``steps``, also ``step``: the change of the combined current since the previous valid sample.
+    With ``steps``, each signal also has a ``<signal>_step``: its change since the previous valid sample.
     """
     keys = [name for name in segments.columns if name not in ("samples", "borrowed", "n_before", "previous")]
-    entries, sample, extra = F.col("samples"), F.col("entry"), []
+    entries, sample = F.col("samples"), F.col("entry.samples" if steps else "entry")
+    columns = {name: sample[name] for name in segments.schema["samples"].dataType.elementType.names}
+    columns |= {name: signal(sample) for name, signal in SIGNALS.items()}
     if steps:
         before = F.slice(F.concat(F.array("previous"), "samples"), 1, F.size("samples"))
-        entries, sample = F.arrays_zip("samples", before.alias("before")), F.col("entry.samples")
-        extra = [(combined_current(sample) - combined_current(F.col("entry.before"))).alias("step")]
-    copied = [name for name in segments.schema["samples"].dataType.elementType.names if name != "current_right"]
-    return segments.select(*keys, "borrowed", "n_before", F.posexplode(entries).alias("index", "entry")).select(
-        *keys,
-        (F.col("n_before") + F.col("index") + 1).alias("point_no"),
-        *(sample[name].alias(name) for name in copied),
-        right_current(sample).alias("current_right"),
-        F.col("borrowed").alias("right_from_left"),
-        combined_current(sample).alias("combined"),
-        *extra,
-    )
+        entries = F.arrays_zip("samples", before.alias("before"))
+        columns |= {f"{name}_step": columns[name] - signal(F.col("entry.before")) for name, signal in SIGNALS.items()}
+    columns |= {"point_no": F.col("n_before") + F.col("index") + 1, "right_from_left": F.col("borrowed")}
+    return segments.select("*", F.posexplode(entries).alias("index", "entry")).select(*keys, *named(columns))
 
 
 def quality_by_door(points: DataFrame) -> DataFrame:

@@ -6,17 +6,16 @@ them accurate and lets the gaps that the median fills add nothing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, materialise, task_count
-from doorpulse.functions.identity import level_of
+from doorpulse.cluster import Limits, concurrently, materialise, task_count
 from doorpulse.functions.numeric import array_sum, present, share_of, sorted_quantile
 from doorpulse.functions.verdicts import NEGLIGIBLE
-from doorpulse.operators.blocks import Census, TrainingSet, to_blocks, to_rows
+from doorpulse.operators.blocks import Census, LargeGroups, TrainingSet, to_blocks, to_rows
 from doorpulse.operators.groups import is_eligible
-from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import available_features
 
@@ -25,6 +24,9 @@ CLIP_DEVIATIONS = 3
 _STATISTICS = ("n_missing", "median", "clip_low", "clip_high", "center", "scale")
 _BYTES_PER_FEATURE = 64
 
+# Blocks reach tasks by hash. Several small ones per task even out far better than one of full size.
+_BLOCKS_PER_TASK = 4
+
 
 class Scaling:
     """The fill values, clip bounds and scalers of all eligible groups, and the rows under them.
@@ -36,15 +38,27 @@ class Scaling:
         self._names = tuple(available_features(grouped) if feature_names is None else feature_names)
         if not self._names:
             raise ValueError("the table has none of the feature columns")
-        self._sizes = grouped.groupBy("model_id").agg(F.count("*").alias("n_samples"))
-        counts = self._sizes.where(is_eligible()).agg(F.count("*"), F.sum("n_samples"), F.max("n_samples")).first()
-        self._census = Census(*(count or 0 for count in counts), Limits.of(grouped).block_rows)
-        self._blocks = self._fit_any_size(grouped) if self._census.has_large_groups else self._fit_small(grouped)
+        rows = grouped.select("model_id", "row_id", *self._names)
+        block_rows = Limits.of(rows).block_rows
+        sizes = rows.groupBy("model_id").agg(F.count("*").alias("n_samples")).where(is_eligible())
+        is_large = F.col("n_samples") > block_rows
+        counts = sizes.agg(_census_of(F.lit(True)), _census_of(is_large)).first()
+        self._census, self._large_census = (Census(*census) for census in counts)
+
+        # The fitted blocks of the small groups, followed by those of the large ones if there are any.
+        self._fitted = []
+        if self._large_census.n_groups:
+            sized = self._large_census.join(rows, materialise(sizes.where(is_large)), "left")
+            dealt = sized.where(is_large).withColumn("block", share_of("n_samples", block_rows / _BLOCKS_PER_TASK, "row_id"))
+            blocks = materialise(self._pack(dealt, self._large_census.n_rows, "model_id", "n_samples", "block"))
+            self._fitted.append(_fit_large(LargeGroups(blocks.drop("block"), self._large_census, len(self._names))))
+            rows = sized.where(F.col("n_samples").isNull())
+        self._fitted.insert(0, _fit_small(self._pack(rows, self._census.n_rows - self._large_census.n_rows, "model_id")))
 
     def statistics(self) -> DataFrame:
         """One row per group and feature. A feature that is missing throughout has no numbers."""
-        groups = self._one_per_group(self._blocks.select("model_id", "n_samples", "features"))
-        return groups.select("model_id", "n_samples", F.posexplode_outer("features")).select(
+        groups = self._all_blocks().select("model_id", "n_samples", "features").dropDuplicates(["model_id"])
+        return groups.select("model_id", "n_samples", F.posexplode("features")).select(
             "model_id",
             F.get(F.lit(list(self._names)), "pos").alias("feature"),
             "n_samples",
@@ -53,80 +67,80 @@ class Scaling:
 
     def clipped(self) -> DataFrame:
         """Each group's rows with one filled and clipped column per feature."""
-        rows = to_rows(materialise(self._blocks.withColumn("columns", _each_value(_fill_and_clip))), len(self._names))
-        return rows.selectExpr("model_id", "row_id", *(f"vector[{i}] AS `{name}`" for i, name in enumerate(self._names)))
+        rows = to_rows(self._all_blocks().withColumn("columns", _each_value(_fill_and_clip)), len(self._names))
+        return rows.selectExpr("model_id", "row_id", *(f"vector[{i}] AS `{n}`" for i, n in enumerate(self._names)))
 
     def training_set(self) -> TrainingSet:
         """The standardised blocks of the groups in which no feature is missing throughout."""
-        n_varying = F.size(F.filter("features", lambda feature: feature["varies"]))
-        blocks = materialise(self._blocks.withColumns({"columns": _each_value(_standardise), "n_varying": n_varying}))
-        complete = blocks.where(F.forall("features", lambda feature: feature["median"].isNotNull()))
-        scaler = F.struct(*(F.col("features")[name].alias(name) for name in ("center", "scale"))).alias("scaler")
-        scalers = self._one_per_group(complete.select("model_id", scaler))
-        return TrainingSet(self._names, complete, scalers, self._census)
-
-    def _one_per_group(self, per_block: DataFrame) -> DataFrame:
-        return per_block.dropDuplicates(["model_id"]) if self._census.has_large_groups else per_block
-
-    def _pack(self, grouped: DataFrame, *keys: str) -> DataFrame:
-        values = [present(F.col(name).cast("double")) for name in self._names]
-        rows = grouped.select(*keys, "row_id", *self._names).repartition(task_count(grouped, self._census.n_rows), *keys)
-        return to_blocks(rows.groupBy(*keys), ["row_id"], values)
-
-    def _fit_small(self, grouped: DataFrame) -> DataFrame:
-        return _fit_whole(self._pack(grouped, "model_id"))
-
-    def _fit_any_size(self, grouped: DataFrame) -> DataFrame:
-        census = self._census
-        n_large = census.n_rows // census.block_rows
-        sized = join_per_key(grouped, self._sizes.where(census.is_large()), ["model_id"], "n_samples", "left", n_large)
-        dealt = sized.withColumn("block", share_of("n_samples", census.block_rows, "row_id"))
-        blocks = materialise(self._pack(dealt, "model_id", "n_samples", "block").drop("block"))
-        large = blocks.where(F.col("n_samples").isNotNull())
-        keys = ["model_id", "n_samples", "position"]
-
-        def attach(rows: DataFrame, per_feature: DataFrame, name: str) -> DataFrame:
-            in_order = F.sort_array(F.collect_list(F.struct("position", name)))[name]
-            per_group = materialise(per_feature.groupBy("model_id", "n_samples").agg(in_order.alias(name)))
-            row_bytes = _BYTES_PER_FEATURE * len(self._names)
-            rest = rows.drop("n_samples", name)
-            return join_per_key(rest, per_group, ["model_id"], "n_samples", n_keys=n_large, row_bytes=row_bytes)
-
-        def with_group_sums(rows: DataFrame) -> DataFrame:
-            per_block = rows.select("model_id", "n_samples", F.posexplode(_block_sums()).alias("position", "sums"))
-            parts = F.sort_array(F.collect_list("sums"))
-            sums = F.struct(*(array_sum(parts[name]).alias(name) for name in ("offsets", "squares")))
-            return attach(rows, per_block.groupBy(*keys).agg(sums.alias("sums")), "sums")
-
-        columns = large.select("model_id", "n_samples", F.posexplode("columns").alias("position", "column"))
-        medians = exact_quantiles(
-            columns.select(*keys, F.explode("column").alias("value")),
-            keys,
-            "value",
-            {"median": 0.5},
-            {"n_missing": F.count("*") - F.count("value")},
-            census.largest,
-            sizes=columns.select(*keys).distinct(),
-        )
-        starts = medians.withColumn("features", _unclipped(F.col("median"), F.col("n_missing")))
-        fitted = _fit(attach(large, starts, "features"), with_group_sums)
-        return _fit_whole(blocks.where(F.col("n_samples").isNull())).unionByName(fitted)
+        small, *large = concurrently(self._fitted[0].sparkSession, *(partial(_standardised, b) for b in self._fitted))
+        large_groups = LargeGroups(large[0], self._large_census, len(self._names)) if large else None
+        return TrainingSet(self._names, small, large_groups, self._census)
+
+    def _all_blocks(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._fitted)
+
+    def _pack(self, rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+        groups = rows.repartition(task_count(rows, n_rows), *keys).groupBy(*keys)
+        blocks = to_blocks(groups, ["row_id"], [f"CAST(`{name}` AS double)" for name in self._names])
+        return blocks.withColumn("columns", F.transform("columns", lambda column: F.transform(column, present)))
+
 
+def _census_of(counted: Column) -> Column:
+    size = F.when(counted, F.col("n_samples"))
+    return F.struct(F.count(size), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size)))
 
-def training_vectors(training: TrainingSet) -> DataFrame:
-    """One row per group and member, with its standardised ``vector``."""
-    rows = to_rows(training.blocks, len(training.feature_names))
-    return rows.select(level_of(F.col("model_id")).alias("model_level"), "*")
 
+def _fit_small(blocks: DataFrame) -> DataFrame:
+    def start(ordered: Column) -> Column:
+        return _unclipped(sorted_quantile(ordered, 0.5), F.col("n_samples") - F.size(ordered))
 
-def _fit_whole(blocks: DataFrame) -> DataFrame:
-    """Fit the groups that are a single block each."""
-    ordered = F.transform("columns", lambda column: F.sort_array(F.array_compact(column)))
-    starts = F.transform(ordered, lambda values: _unclipped(sorted_quantile(values, 0.5), F.col("n_samples") - F.size(values)))
+    starts = F.transform(F.transform("columns", lambda column: F.sort_array(F.array_compact(column))), start)
     eligible = blocks.withColumn("n_samples", F.size("row_ids").cast("bigint")).where(is_eligible())
     return _fit(eligible.withColumn("features", starts), lambda rows: rows.withColumn("sums", _block_sums()))
 
 
+def _fit_large(groups: LargeGroups) -> DataFrame:
+    keys = ["model_id", "n_samples", "position"]
+
+    def attach(blocks: DataFrame, per_feature: DataFrame, name: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("position", name)))[name]
+        per_group = materialise(per_feature.groupBy("model_id", "n_samples").agg(in_order.alias(name)))
+        row_bytes = _BYTES_PER_FEATURE * groups.n_features
+        return groups.census.join(blocks.drop("n_samples", name), per_group, row_bytes=row_bytes)
+
+    def with_group_sums(blocks: DataFrame) -> DataFrame:
+        per_block = blocks.select("model_id", "n_samples", F.posexplode(_block_sums()).alias("position", "sums"))
+        parts = F.sort_array(F.collect_list("sums"))
+        sums = F.struct(*(array_sum(parts[name]).alias(name) for name in ("offsets", "squares")))
+        return attach(blocks, per_block.groupBy(*keys).agg(sums.alias("sums")), "sums")
+
+    columns = groups.blocks.select("model_id", "n_samples", F.posexplode("columns").alias("position", "column"))
+    medians = exact_quantiles(
+        columns.select(*keys, F.explode("column").alias("value")),
+        keys,
+        "value",
+        {"median": 0.5},
+        {"n_missing": F.count("*") - F.count("value")},
+        groups.census.largest,
+        sizes=columns.select(*keys).distinct(),
+    )
+    starts = medians.withColumn("features", _unclipped(F.col("median"), F.col("n_missing")))
+    return _fit(attach(groups.blocks, starts, "features"), with_group_sums)
+
+
+def _standardised(blocks: DataFrame) -> DataFrame:
+    stored = blocks.select(
+        "model_id",
+        "n_samples",
+        "row_ids",
+        _each_value(_standardise).alias("columns"),
+        F.struct(*(F.col("features")[name].alias(name) for name in ("center", "scale"))).alias("scaler"),
+        F.size(F.array_remove("features.varies", False)).alias("n_varying"),
+        F.forall("features.median", F.isnotnull).alias("complete"),
+    )
+    return materialise(stored).where("complete").drop("complete")
+
+
 def _fit(blocks: DataFrame, with_group_sums: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Complete the statistics in ``features``. Each step takes its sums from the previous step's values."""
     for step in (_with_clip_bounds, _with_scaler):

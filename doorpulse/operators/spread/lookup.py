@@ -32,18 +32,12 @@ class ModelLookup:
             self._broadcast = models.sparkSession.sparkContext.broadcast(models.toArrow())
 
     def apply(
-        self,
-        rows: DataFrame,
-        load: Callable[[pa.Table], Evaluator],
-        added: str,
-        dropped: Sequence[str] = (),
-        counted: DataFrame | None = None,
+        self, rows: DataFrame, load: Callable[[pa.Table], Evaluator], added: str, dropped: Sequence[str] = ()
     ) -> DataFrame:
         """Give ``rows`` the columns declared in ``added`` and take the ``dropped`` ones away.
 
         ``load`` turns a model's rows into its evaluator. Columns that this leaves out are null, as all
-        are for a row without a model. ``counted`` has the same keys as often as ``rows`` but is cheap
-        to read; without it, a shuffled lookup stores ``rows`` first in order to count them.
+        are for a row without a model.
         """
         kept = [field for field in rows.schema.toNullable() if field.name not in dropped]
         schema = StructType(kept + StructType.fromDDL(added).fields)
@@ -56,9 +50,7 @@ class ModelLookup:
 
         if self._broadcast is not None:
             return self._in_place(rows, load, extend, schema)
-        if counted is None:
-            rows = counted = materialise(rows)
-        return self._by_shuffle(rows, counted, load, extend, schema)
+        return self._by_shuffle(materialise(rows), load, extend, schema)
 
     def _in_place(self, rows: DataFrame, load: Callable, extend: Callable, schema: StructType) -> DataFrame:
         broadcast, key = self._broadcast, self._key
@@ -78,12 +70,10 @@ class ModelLookup:
 
         return rows.mapInArrow(evaluate, schema)
 
-    def _by_shuffle(
-        self, rows: DataFrame, counted: DataFrame, load: Callable, extend: Callable, schema: StructType
-    ) -> DataFrame:
+    def _by_shuffle(self, rows: DataFrame, load: Callable, extend: Callable, schema: StructType) -> DataFrame:
         key = self._key
         n_blocks = F.ceil(F.count("*") / Limits.of(rows).block_rows)
-        sizes = materialise(counted.groupBy(key).agg(F.count("*").alias("_rows"), n_blocks.alias("_blocks")))
+        sizes = materialise(rows.groupBy(key).agg(F.count("*").alias("_rows"), n_blocks.alias("_blocks")))
         is_heavy = F.col("_blocks") > 1
         n_heavy, n_rows = sizes.agg(F.count_if(is_heavy), F.sum("_rows")).first()
         tasks = task_count(rows, n_rows or 0)

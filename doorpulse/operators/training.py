@@ -52,7 +52,7 @@ class Training:
         self.rows = rows
         self._trained_at = trained_at or datetime.now()
         fitting = (partial(DETECTORS[name].fit, rows, settings) for name in settings.algorithms)
-        self.fits = dict(zip(settings.algorithms, concurrently(rows.blocks.sparkSession, *fitting)))
+        self.fits = dict(zip(settings.algorithms, concurrently(rows.small.sparkSession, *fitting)))
 
     def scores(self, algorithm: str) -> DataFrame:
         """A detector's decisions on its training rows with their ``score``: 1 for a group's most unusual row."""
@@ -98,14 +98,13 @@ class Training:
         return materialise(described)
 
     def models(self) -> DataFrame:
-        """Rows of ``MODEL_STORE``: the fitted detectors, and the scaler of each group that has one."""
-        detectors = [fit.artifacts.withColumnRenamed("artifact", name) for name, fit in self.fits.items()]
-        fitted = _union(rows.select("model_id") for rows in detectors)
-        scalers = self.rows.scalers.join(fitted, "model_id", "left_semi").select("*", self._feature_cols())
-        return _union(map(_as_store_rows, [scalers, *detectors]))
+        """Rows of ``MODEL_STORE``: each group's scaler and its fitted detectors."""
+        return self._store_rows(self.rows.scalers())
 
     def model_set(self) -> ModelSet:
-        return ModelSet(self.models(), self.distributions)
+        """What can be deployed. A group whose fits all failed is left out, scaler included."""
+        scalers = self.rows.scalers().join(self.distributions, "model_id", "left_semi")
+        return ModelSet(self._store_rows(scalers), self.distributions)
 
     def problems(self) -> DataFrame:
         """The fits that failed or did not converge."""
@@ -113,6 +112,10 @@ class Training:
             fit.problems.select("model_id", F.lit(name).alias("algorithm"), "problem") for name, fit in self.fits.items()
         )
 
+    def _store_rows(self, scalers: DataFrame) -> DataFrame:
+        detectors = (fit.artifacts.withColumnRenamed("artifact", name) for name, fit in self.fits.items())
+        return _union(map(_as_store_rows, [scalers.select("*", self._feature_cols()), *detectors]))
+
     def _feature_cols(self) -> Column:
         return F.lit(list(self.rows.feature_names)).alias("feature_cols")
 

@@ -10,7 +10,7 @@ from doorpulse.cluster import scratch_folder
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators import groups, novelty, phases, platforms
 from doorpulse.operators.detectors import neighbours, svm
-from doorpulse.operators.scaling import Scaling, training_vectors
+from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import SCORE_STATISTICS, Training, train
 from doorpulse.schemas import FEATURES, LEVELS
 from doorpulse.settings import Settings, load_settings
@@ -78,7 +78,7 @@ def group_scalers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scaled_training_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardised vectors on which all detectors are trained."""
-    return training_vectors(_scaling(spark, sf_dir).training_set())
+    return _scaling(spark, sf_dir).training_set().vectors()
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,9 +22,8 @@ def door_reporting_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clean_waveform_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid samples in order, with the combined current and its change from sample to sample."""
     segments = samples.pack(read_table(spark, sf_dir, "waveform_points"))
-    return samples.unpack(segments.rows(), steps=True).select(
-        "recording_id", "seq", "point_no", *samples.READINGS, "right_from_left", "combined", "step"
-    )
+    points = samples.unpack(segments.rows(), steps=True).withColumnRenamed("combined_step", "step")
+    return points.select("recording_id", "seq", "point_no", *samples.READINGS, "right_from_left", "combined", "step")
 
 
 def waveform_features(spark: SparkSession, sf_dir: str) -> DataFrame:

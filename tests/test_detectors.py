@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorpulse.operators.detectors import forest, lof, neighbours, svm
 from doorpulse.operators.detectors.cells import build_cells
 from doorpulse.operators.groups import fit_status, in_groups
-from doorpulse.operators.scaling import Scaling, training_vectors
+from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.scoring import Deciders, feature_values
 from doorpulse.operators.training import Training, train
 from doorpulse.schemas import ALGORITHMS, FEATURES
@@ -39,13 +39,13 @@ def column_of(rows, model_id, name):
 
 
 def test_vectors_equal_brute_force_and_ignore_row_order(spark, training_set):
-    vectors = by_key(training_vectors(training_set), "model_id", "row_id")
+    vectors = by_key(training_set.vectors(), "model_id", "row_id")
 
     assert len(vectors) == sum(map(len, GROUPS.values()))
     for model_id, expected in GROUPS.items():
         np.testing.assert_allclose(column_of(vectors, model_id, "vector"), expected, atol=1e-9)
     shuffled = prepare(spark, random.Random(0).sample(HISTORY, len(HISTORY)))
-    assert by_key(training_vectors(shuffled), "model_id", "row_id") == vectors
+    assert by_key(shuffled.vectors(), "model_id", "row_id") == vectors
 
 
 def test_neighbours_equal_brute_force(training_set):
