@@ -1,6 +1,5 @@
 """What the library needs from its Spark session: shared storage, size limits and parallel jobs."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -72,18 +71,25 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def task_count(frame: DataFrame, n_rows: int) -> int:
-    """Tasks for a step whose cost lies in computing, where Spark's sizing by bytes would pick too few."""
+def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None) -> int:
+    """Tasks for a step whose cost lies in computing, where Spark's sizing by bytes would pick too few.
+
+    They come in whole waves over the cores, and each takes about two shares of ``Limits.block_rows``.
+    """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(64 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(cores, math.ceil(n_rows / Limits.of(frame).block_rows)), most)
+    waves = n_rows / (2 * (rows_per_share or Limits.of(frame).block_rows) * cores)
+    return min(max(round(waves), 1) * cores, most)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan ahead of heavy per-row work. A scan with splits to spare is left alone."""
+    """Spread a file scan ahead of heavy per-row work. A scan with splits to spare is left alone.
+
+    Spark cuts small inputs into one split per core, but a split that holds no row group has no rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,10 @@
-"""Missing values, number parsing, interpolation and repeatable random draws."""
+"""Missing values, rounding, interpolation and repeatable random draws.
 
-from collections.abc import Callable, Mapping, Sequence
+Expressions that are repeated for every feature are written as SQL text. Building them from ``Column``
+objects takes a call into the JVM per operator, which adds up to seconds on a wide table.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,33 +14,47 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def present(number: Column | str) -> Column:
-    """The number, or null if it is null, NaN or infinite. Spark orders NaN above infinity."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < float("inf"), number)
+def present_sql(number: str) -> str:
+    """SQL for the number, or for null if it is null, NaN or infinite. Spark orders NaN above infinity."""
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def present(number: str) -> Column:
+    """The number that a column name or SQL expression stands for, or null if it is missing."""
+    return F.expr(present_sql(number))
+
+
+def present_values(numbers: Sequence[str]) -> Column:
+    """The numbers as one array of doubles, with null for each that is missing."""
+    return F.expr(f"array({', '.join(present_sql(f'CAST({number} AS double)') for number in numbers)})")
+
 
+def rounded_sql(number: str, decimals: int) -> str:
+    """SQL for Spark's ``round``, which takes halves away from zero on the number's shortest decimal form.
 
-def present_values(columns: Sequence[Column | str]) -> Column:
-    """The columns as one array of doubles, with null for each missing number."""
-    return F.transform(F.array(*columns).cast("array<double>"), present)
+    That goes through text and is slow, so it is left to the numbers that are huge or close to a half.
+    """
+    unit = f"{10**decimals}D"
+    scaled = f"({number}) * {unit}"
+    is_plain = f"abs({scaled}) < 1e11 AND abs({scaled} - rint({scaled})) < 0.499D"
+    return f"IF({is_plain}, bigint(rint({scaled})) / {unit}, round({number}, {decimals}))"
 
 
-def array_sum(numbers: Column) -> Column:
-    """Adds up in array order, so that, unlike an aggregate, the last bits never depend on scheduling."""
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def rounded(number: str, decimals: int) -> Column:
+    """The number rounded, halves away from zero; null if it is missing."""
+    return F.expr(f"IF({present_sql(number)} IS NULL, NULL, {rounded_sql(number, decimals)})")
 
 
-def interpolate(value_at: Callable[[Column], Column], count: Column, fraction: float) -> Column:
-    """The linearly interpolated quantile of ``count`` values, given the value at each rank from 0."""
-    position = (count - 1) * fraction
-    rank = F.floor(position)
-    lower = value_at(rank)
-    return lower + (value_at(F.ceil(position)) - lower) * (position - rank)
+def repeatable_sum(name: str) -> Column:
+    """Aggregates a few numbers in ascending order, so that the last bits never depend on scheduling."""
+    return F.expr(f"aggregate(sort_array(collect_list({name})), 0D, (total, part) -> total + part) AS {name}")
 
 
-def sorted_quantile(ordered: Column, fraction: float) -> Column:
+def sorted_quantile(ordered: str, fraction: float) -> Column:
     """The linearly interpolated quantile of an ascending array; null if it is empty."""
-    return interpolate(lambda rank: F.get(ordered, rank.cast("int")), F.size(ordered), fraction)
+    position = f"((size({ordered}) - 1) * {fraction}D)"
+    lower, upper = (f"get({ordered}, CAST({rounding}({position}) AS int))" for rounding in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
 
 
 def lottery(*columns: Column | str) -> Column:

@@ -1,61 +1,75 @@
-"""From a detector's decision to a score between 0 and 1, a label, and their displayed forms."""
+"""From a detector's decision to a score between 0 and 1, a label, and their displayed forms.
+
+Numbers are given as column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorpulse.functions.identity import UNKNOWN
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import present, present_sql, rounded
 from doorpulse.schemas import LABELS
 
 # Differences below this are floating-point noise: such a feature is constant, such decisions are equal.
 NEGLIGIBLE = 1e-9
 
 
-def clamp_unit(number: Column) -> Column:
-    return F.when(number < 0, 0.0).when(number > 1, 1.0).otherwise(number)
+def _clamp_unit(number: str) -> str:
+    return f"CASE WHEN {number} < 0 THEN 0D WHEN {number} > 1 THEN 1D ELSE {number} END"
 
 
-def on_training_scale(decision: Column, least: Column, greatest: Column) -> Column:
-    """1 at the least training decision and 0 at the greatest; null if the two are equal."""
-    return F.when(greatest - least >= NEGLIGIBLE, 1 - (decision - least) / (greatest - least))
+def _on_training_scale(decision: str, least: str, greatest: str) -> str:
+    return f"IF({greatest} - {least} >= {NEGLIGIBLE}, 1 - ({decision} - {least}) / ({greatest} - {least}), NULL)"
 
 
-def alarm_curve(deviations: Column) -> Column:
+def _alarm_curve(deviations: str) -> str:
     """The logistic curve that scores a distance in standard deviations: 0.27 at none, 0.5 at two."""
-    return 1 / (1 + F.exp(-0.5 * (deviations - 2)))
+    return f"1 / (1 + exp(-0.5D * ({deviations} - 2)))"
+
+
+def on_training_scale(decision: str) -> Column:
+    """1 at ``decision_min`` and 0 at ``decision_max``, the ends of the training decisions; null if they are equal."""
+    return F.expr(_on_training_scale(decision, "decision_min", "decision_max"))
+
+
+def training_score(decision: str) -> Column:
+    """A training row's decision ``on_training_scale``; 0 in a group whose decisions are all equal."""
+    return F.expr(f"coalesce({_clamp_unit(_on_training_scale(decision, 'decision_min', 'decision_max'))}, 0D)")
 
 
-def two_sided_score(decision: Column, distribution: Column) -> Column:
+def two_sided_score(decision: str, distribution: str) -> Column:
     """Score a raw decision by its distance, in either direction, from the mean training score.
 
     Without a distribution the decision itself is mapped linearly; one without spread scores 0.
     """
-    mean = F.coalesce(present(distribution["score_mean"]), F.lit(0.0))
-    std = F.coalesce(present(distribution["score_std"]), F.lit(1.0))
-    return (
-        F.when(decision.isNull() | distribution.isNull(), clamp_unit(0.5 - 0.5 * decision))
-        .when(std == 0, 0.0)
-        .otherwise(alarm_curve(F.abs(decision - mean) / std))
+    mean = f"coalesce({present_sql(f'{distribution}.score_mean')}, 0D)"
+    std = f"coalesce({present_sql(f'{distribution}.score_std')}, 1D)"
+    return F.expr(
+        f"""CASE
+        WHEN {decision} IS NULL OR {distribution} IS NULL THEN {_clamp_unit(f"0.5D - 0.5D * {decision}")}
+        WHEN {std} = 0 THEN 0D
+        ELSE {_alarm_curve(f"abs({decision} - {mean}) / {std}")} END"""
     )
 
 
-def calibrated_score(decision: Column, distribution: Column) -> Column:
+def calibrated_score(decision: str, distribution: str) -> Column:
     """Score a decision on its model's training scale, counting only the unusual direction.
 
     Null if the distribution lacks the range of the training decisions, or that range is empty.
     """
-    normalised = on_training_scale(decision, distribution["decision_min"], distribution["decision_max"])
-    deviations = F.try_divide(normalised - distribution["score_mean"], distribution["score_std"])
-    return alarm_curve(F.when(deviations < 0, 0.0).otherwise(deviations))
-
-
-def label_of(score: Column, warning: Column | float, danger: Column | float) -> Column:
-    """The label that a score earns from the two thresholds upwards; unknown without a score."""
-    return (
-        F.when(score >= danger, "danger")
-        .when(score >= warning, "warning")
-        .when(score.isNotNull(), "normal")
-        .otherwise(UNKNOWN)
+    normalised = _on_training_scale(decision, f"{distribution}.decision_min", f"{distribution}.decision_max")
+    deviations = f"try_divide({normalised} - {distribution}.score_mean, {distribution}.score_std)"
+    return F.expr(_alarm_curve(f"IF({deviations} < 0, 0D, {deviations})"))
+
+
+def label_of(score: str, warning: str | float, danger: str | float) -> Column:
+    """The label that a score earns from the two thresholds upwards; unknown if the score is missing."""
+    return F.expr(
+        f"""CASE
+        WHEN {present_sql(score)} IS NULL THEN '{UNKNOWN}'
+        WHEN {score} >= double({danger}) THEN 'danger'
+        WHEN {score} >= double({warning}) THEN 'warning'
+        ELSE 'normal' END"""
     )
 
 
@@ -67,14 +81,14 @@ def is_alert(label: Column) -> Column:
     return label.isin("danger", "warning")
 
 
-def score_or_zero(score: Column | str) -> Column:
-    return F.coalesce(present(score), F.lit(0.0))
+def score_or_zero(score: str) -> Column:
+    return F.zeroifnull(present(score))
 
 
-def shown_score(score: Column | str) -> Column:
-    return F.round(score_or_zero(score), 3)
+def shown_score(score: str) -> Column:
+    return F.zeroifnull(rounded(score, 3))
 
 
-def bar_percent(score: Column | str) -> Column:
+def bar_percent(score: str) -> Column:
     """The score in whole per cent, at most 100. Rounding comes first so that 0.285 gives 29, not 28."""
-    return F.round(F.round(F.least(score_or_zero(score), F.lit(1.0)), 2) * 100)
+    return F.rint(F.least(F.zeroifnull(rounded(score, 2)), F.lit(1.0)) * 100)

@@ -110,7 +110,7 @@ def relabel(results: DataFrame, thresholds: Thresholds) -> DataFrame:
     return results.groupBy(
         "predicted_at",
         known_label(F.col("label")).alias("old_label"),
-        label_of(present("score"), thresholds.warning, thresholds.danger).alias("new_label"),
+        label_of("score", thresholds.warning, thresholds.danger).alias("new_label"),
     ).agg(F.count("*").alias("n_results"), F.count_distinct("car", "door").alias("n_doors"))
 
 

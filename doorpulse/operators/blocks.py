@@ -1,19 +1,39 @@
 """Training rows packed into blocks, the unit in which they are shuffled, stored and given to tasks.
 
-A block is one DataFrame row with ``model_id``, its ``row_ids`` and one array of ``columns`` per feature.
+A block is one DataFrame row with a ``model_id`` and its ``members``, each a ``row_id`` with a ``vector``.
 A small group, of at most ``Limits.block_rows``, is a single block. A large one is dealt at random into
 several, so that no task ever has to hold it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorpulse.cluster import Limits
 from doorpulse.functions.identity import level_of
 from doorpulse.operators.spread.joins import join_per_key
 
+MEMBERS = "members array<struct<row_id: bigint, vector: array<double>>>"
+
+# Blocks reach tasks by hash. Several small ones per task even out far better than one of full size.
+_BLOCKS_PER_LIMIT = 4
+
+
+def usual_block_rows(frame: DataFrame) -> float:
+    """The size to aim at when a large group is cut up."""
+    return Limits.of(frame).block_rows / _BLOCKS_PER_LIMIT
+
+
+def all_members() -> Column:
+    """Aggregates blocks to the members of them all, by ascending ``row_id``."""
+    return F.expr("sort_array(flatten(collect_list(members))) AS members")
+
+
+def to_rows(blocks: DataFrame, *kept: str) -> DataFrame:
+    """One row per member of each block, after ``model_id`` and the ``kept`` columns."""
+    return blocks.selectExpr("model_id", *kept, "inline(members)")
+
 
 @dataclass(frozen=True)
 class Census:
@@ -28,32 +48,15 @@ class Census:
         return join_per_key(rows, per_group, ["model_id"], "n_samples", how, self.n_groups, row_bytes)
 
 
-def to_blocks(groups: GroupedData, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One block per group, of the SQL expressions ``values``, sorted by columns that end in ``row_id``."""
-    fields = ", ".join([*order, *(f"{value} AS _{index}" for index, value in enumerate(values))])
-    columns = ", ".join(f"rows._{index}" for index in range(len(values)))
-    packed = groups.agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS rows"))
-    return packed.selectExpr("* EXCEPT (rows)", "rows.row_id AS row_ids", f"array({columns}) AS columns")
-
-
-def to_rows(blocks: DataFrame, n_features: int, *kept: str) -> DataFrame:
-    """One row per member of each block: ``model_id``, the ``kept`` columns, ``row_id`` and ``vector``."""
-    columns = ", ".join(f"columns[{index}]" for index in range(n_features))
-    entries = ", ".join(f"member.`{index + 1}`" for index in range(n_features))
-    members = blocks.selectExpr("model_id", *kept, f"explode(arrays_zip(row_ids, {columns})) AS member")
-    return members.selectExpr("model_id", *kept, "member.row_ids AS row_id", f"array({entries}) AS vector")
-
-
 @dataclass(frozen=True)
 class LargeGroups:
     """The blocks of the groups that have several."""
 
     blocks: DataFrame
     census: Census
-    n_features: int
 
     def vectors(self, *kept: str) -> DataFrame:
-        return to_rows(self.blocks, self.n_features, *kept)
+        return to_rows(self.blocks, *kept)
 
 
 @dataclass(frozen=True)
@@ -78,4 +81,4 @@ class TrainingSet:
     def vectors(self) -> DataFrame:
         """One row per group and member, with its ``model_level``."""
         blocks = self.small if self.large is None else self.small.unionByName(self.large.blocks)
-        return to_rows(blocks, len(self.feature_names)).select(level_of(F.col("model_id")).alias("model_level"), "*")
+        return to_rows(blocks).select(level_of(F.col("model_id")).alias("model_level"), "*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits
 from doorpulse.functions.identity import or_unknown
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import present, rounded
 from doorpulse.functions.times import time_text
 from doorpulse.functions.verdicts import bar_percent, known_label, score_or_zero, shown_score
 from doorpulse.operators.spread.ranking import number_rows, top_rows
@@ -117,7 +117,7 @@ def model_panel(results: DataFrame) -> DataFrame:
         "entry_no",
         "source",
         F.when(name.startswith(prefix), F.substr(name, F.length(prefix) + 1)).otherwise(name).alias("algorithm"),
-        F.round(present("score"), 3).alias("shown_score"),
+        rounded("score", 3).alias("shown_score"),
         bar_percent("score").alias("bar_percent"),
         or_unknown(F.nullif("label", F.lit(""))).alias("label"),
     )
@@ -128,7 +128,7 @@ def feature_panel(results: DataFrame, baseline: DataFrame) -> DataFrame:
     entries = _entries(results, "features").withColumnRenamed("name", "feature")
     distance = present("value") - present("mean")
     sigma = F.when(distance.isNotNull() & (F.col("std") == 0), 0.0).otherwise(F.try_divide(distance, present("std")))
-    shown = F.round(present("value"), 3).alias("shown_value")
+    shown = rounded("value", 3).alias("shown_value")
     return entries.join(baseline, "feature", "left").select(
         "result_no", "entry_no", "feature", shown, sigma.alias("baseline_sigma")
     )

@@ -8,29 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.operators.blocks import LargeGroups, TrainingSet
-from doorpulse.operators.spread.arrow import matrix, one_list, structs
+from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.lookup import Evaluator
 from doorpulse.operators.spread.quantiles import exact_quantiles
+from doorpulse.operators.spread.tasks import Row, map_rows
 from doorpulse.schemas import ARTIFACT_TYPES
 
 # Maps standardised vectors, one per row, to named numbers of which one is the ``decision``.
 Decider = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
-class Block(NamedTuple):
-    """A block of a ``TrainingSet`` as a task sees it, with one row of ``vectors`` per row id."""
-
-    n_samples: int
-    n_varying: int
-    row_ids: np.ndarray
-    vectors: np.ndarray
-
-
 class Fit(NamedTuple):
     """One detector, fitted to many groups.
 
@@ -45,48 +35,28 @@ class Fit(NamedTuple):
     problems: DataFrame
 
 
-def map_blocks(blocks: DataFrame, compute: Callable[[Block], dict], fields: str) -> DataFrame:
-    """Run ``compute`` on each block. It returns equally long columns; declared ones it omits are null."""
-    schema = StructType.fromDDL(f"model_id string, {fields}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for model_id, n_samples, n_varying, row_ids, features in zip(*batch.columns):
-                ids, vectors = row_ids.values.to_numpy(), np.ascontiguousarray(matrix(features.values).T)
-                columns = compute(Block(n_samples.as_py(), n_varying.as_py(), ids, vectors))
-                length = len(next(iter(columns.values())))
-                columns["model_id"] = pa.repeat(model_id, length)
-                arrays = [columns[f.name] if f.name in columns else pa.nulls(length, f.type) for f in arrow_schema]
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    return blocks.select("model_id", "n_samples", "n_varying", "row_ids", "columns").mapInArrow(run, schema)
-
-
-def fit_blocks(
-    blocks: DataFrame, fit: Callable[[Block], tuple[pa.StructArray, dict | None]], algorithm: str, fields: str
-) -> Fit:
-    """Fit one model per block. ``fit`` returns the artifact and the ``fields`` of each row's decision.
+def fit_blocks(blocks: DataFrame, fit: Callable[[Row], Row], algorithm: str, fields: str) -> Fit:
+    """Fit one model per block. ``fit`` returns the ``artifact``, and ``decisions`` with the given ``fields``.
 
     A fit that raises is recorded as a problem, and the other groups go on.
     """
 
-    def guarded(block: Block) -> dict:
+    def guarded(block: Row) -> Iterator[Row]:
         try:
-            artifact, decisions = fit(block)
+            outcome = fit(block)
         except (ArithmeticError, LookupError, ValueError) as error:
-            return {"problem": [f"{type(error).__name__}: {error}"]}
-        if decisions is None:
-            return {"artifact": artifact}
-        return {"artifact": artifact, "decisions": one_list(structs(row_id=block.row_ids, **decisions))}
-
-    declared = f"artifact {ARTIFACT_TYPES[algorithm]}, decisions array<struct<row_id bigint, {fields}>>, problem string"
-    fitted = materialise(map_blocks(blocks, guarded, declared))
-    succeeded = fitted.where(F.col("problem").isNull())
+            outcome = {"problem": f"{type(error).__name__}: {error}"}
+        yield {"model_id": block["model_id"], **outcome}
+
+    declared = f"""
+        model_id string, artifact {ARTIFACT_TYPES[algorithm]},
+        decisions array<struct<row_id bigint, {fields}>>, problem string"""
+    fitted = materialise(map_rows(blocks.drop("scaler"), guarded, declared))
+    succeeded = fitted.where("problem IS NULL")
     return Fit(
-        succeeded.select("model_id", F.lit(None).cast("int").alias("part"), "artifact"),
-        succeeded.select("model_id", F.inline("decisions")),
-        fitted.where(F.col("problem").isNotNull()).select("model_id", "problem"),
+        succeeded.selectExpr("model_id", "CAST(NULL AS int) AS part", "artifact"),
+        succeeded.selectExpr("model_id", "inline(decisions)"),
+        fitted.where("problem IS NOT NULL").select("model_id", "problem"),
     )
 
 

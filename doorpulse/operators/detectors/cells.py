@@ -3,99 +3,147 @@
 A cell that is too large is divided among k-means centres learnt from a sample of it, and so on until
 all fit. A vector belongs to its nearest centre, so the plane halfway between two centres bounds how
 near anything in the other cell can be. That lets a search skip cells without missing a neighbour.
+
+Vectors move in blocks throughout. Here a block also has the name of its ``cell`` and a name of its own,
+``block``, and its members are ordered by ``row_id``.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, materialise
+from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
-from doorpulse.operators.spread.arrow import lists, matrix, one_list, vector_lists
+from doorpulse.operators.blocks import all_members, usual_block_rows
+from doorpulse.operators.detectors.search import surplus_copies
+from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
-from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
+from doorpulse.operators.spread.loads import Loads
+from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, take
 
 MAX_CENTRES = 256
 MAX_DIVISIONS = 16
 
-# k-means cells are uneven. Aiming at a quarter of the limit lets nearly all of them fit at once.
-_CELLS_PER_BLOCK = 4
+# Surplus copies of a vector can neither be divided nor be neighbours, so they are kept in a cell apart.
+_COPIES = "copies/"
+HOLDS_COPIES = f"startswith(cell, '{_COPIES}')"
+
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
 
+# A cell is tested against the planes that it shares with this many of a vector's nearest centres.
+_PLANES = 3
+
 # Relative error that a squared distance from a matrix product is allowed, far above what it can have.
-PRODUCT_ERROR = 1e-12
+_PRODUCT_ERROR = 1e-12
 
 
 @dataclass(frozen=True)
-class Cells:
-    """``members`` with the name of their ``cell``, and the centres of each successive division."""
+class Division:
+    """The ``centres`` of the ``n_cells`` cells that were divided in one step."""
 
-    members: DataFrame
-    divisions: tuple[ModelLookup, ...]
+    centres: DataFrame
+    n_cells: int
+    row_bytes: int
 
-    def home(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``model_id`` and ``vector``, each with the one ``cell`` it falls into."""
-        rows = _at_root(rows)
-        for division in self.divisions:
-            rows = _descend(rows, division)
-        return rows
+    def route(self, blocks: DataFrame, choose: Callable[[Row], Iterator[tuple[str, np.ndarray]]]) -> DataFrame:
+        """Cut each block of a divided cell into pieces. ``choose`` names each new cell and its members."""
+
+        def pieces(block: Row) -> Iterator[Row]:
+            if block["centres"] is None:
+                yield block
+                return
+            for cell, chosen in choose(block):
+                if chosen.any():
+                    yield {**block, "cell": cell, "members": take(block["members"], np.flatnonzero(chosen))}
 
-    def in_reach(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every ``cell`` that could hold a vector within the row's ``radius``."""
-        rows = _at_root(rows)
+        placed = join_per_key(blocks, self.centres, ["cell"], "load", "left", self.n_cells, self.row_bytes)
+        return map_rows(placed, pieces, blocks.schema)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The ``blocks`` of all cells, which hold ``n_rows`` members, and the divisions that lead to them."""
+
+    blocks: DataFrame
+    n_rows: int
+    divisions: tuple[Division, ...]
+
+    def gather(self, blocks: DataFrame) -> DataFrame:
+        """Other blocks, regrouped so that the members of each fall into the same cell."""
+        blocks = _at_root(blocks)
+        for division in self.divisions or [None]:
+            pieces = materialise(division.route(blocks, _nearest_children) if division else blocks)
+            blocks = _regroup(pieces, _loads(pieces))
+        return blocks
+
+    def in_reach(self, blocks: DataFrame, reach: float) -> DataFrame:
+        """Per block and cell, the members that the cell may come within ``reach`` times their ``bound`` of."""
+        blocks = _at_root(blocks)
         for division in self.divisions:
-            routed = division.apply(rows, _children_in_reach, "children array<bigint>")
-            rows = _enter_child(routed.select(*rows.columns, F.explode_outer("children").alias("child")))
-        return rows
+            blocks = division.route(blocks, partial(_children_in_reach, reach=reach))
+        return blocks
 
 
-def build_cells(members: DataFrame, min_members: int) -> Cells:
-    """Divide rows with ``model_id``, ``row_id`` and ``vector``, into cells of ``min_members`` where possible."""
-    block_rows = Limits.of(members).block_rows
-    members = materialise(_at_root(members))
-    n_centres = F.least(F.ceil(F.col("n_rows") * _CELLS_PER_BLOCK / block_rows), F.lit(MAX_CENTRES))
+def build_cells(blocks: DataFrame, k: int) -> Cells:
+    """Divide blocks for a search of ``k`` neighbours, into cells of at least that many where possible."""
+    pieces = blocks = _at_root(blocks.select("model_id", "members"))
+    loads, divisions = _loads(pieces), []
+    while loads.totals["n_crowded"] and len(divisions) < MAX_DIVISIONS:
+        divisions.append(_divide(pieces, loads, k))
+        pieces = materialise(divisions[-1].route(blocks, partial(_children_and_copies, k=k)))
+        loads = _loads(pieces)
+        blocks = _regroup(pieces, loads)
+    return Cells(blocks if divisions else _regroup(pieces, loads), loads.total, tuple(divisions))
 
-    def learn(sample: pa.Table) -> pa.Table:
-        vectors = matrix(sample.sort_by("ticket")["vector"])
-        least = math.ceil(2 * min_members * len(vectors) / sample["n_rows"][0].as_py())
-        centres = _k_means(vectors, sample["n_centres"][0].as_py(), max(least, 3))
-        return pa.table({"cell": sample["cell"][:1], "centres": one_list(vector_lists(centres))})
-
-    divisions = []
-    while len(divisions) < MAX_DIVISIONS:
-        sizes = members.groupBy("cell").agg(F.count("*").alias("n_rows"), F.max(F.size("vector")).alias("width"))
-        crowded = materialise(sizes.where(F.col("n_rows") > block_rows).withColumn("n_centres", n_centres))
-        n_crowded, size_bytes = crowded.agg(F.count("*"), F.sum(F.col("n_centres") * F.col("width") * 8)).first()
-        if not n_crowded:
-            break
-        sample = (
-            join_per_key(members.select("cell", "row_id", "vector"), crowded, ["cell"], "n_rows", n_keys=n_crowded)
-            .withColumn("ticket", lottery("row_id", "cell"))
-            .where(F.col("ticket") * F.col("n_rows") < F.col("n_centres") * _SAMPLE_PER_CENTRE)
-        )
-        centres = sample.groupBy("cell").applyInArrow(learn, "cell string, centres array<array<double>>")
-        divisions.append(ModelLookup(materialise(centres), "cell", size_bytes))
-        members = materialise(_descend(members, divisions[-1]))
-    return Cells(members, tuple(divisions))
-
-
-def _at_root(rows: DataFrame) -> DataFrame:
+
+def _at_root(blocks: DataFrame) -> DataFrame:
     """Cell names grow to the left, as in ``3/17//unified_open``, so that no model id can imitate one."""
-    return rows.withColumn("cell", F.concat(F.lit("/"), "model_id"))
+    return blocks.withColumn("cell", F.expr("concat('/', model_id)"))
+
+
+def _loads(pieces: DataFrame) -> Loads:
+    return Loads(
+        pieces,
+        "cell",
+        F.size("members"),
+        per_key=[F.expr("max(size(members[0].vector)) AS width")],
+        totals=[F.expr(f"count_if(heavy AND NOT {HOLDS_COPIES}) AS n_crowded"), F.expr("max(width) AS width")],
+    )
+
+
+def _regroup(pieces: DataFrame, loads: Loads) -> DataFrame:
+    """Join the pieces of each cell into one block, or into several if the cell is too large."""
+    groups = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces))
+    blocks = groups.agg(F.max("model_id").alias("model_id"), all_members())
+    return blocks.selectExpr("model_id", "cell", "concat(share, ':', cell) AS block", "members")
 
 
-def _enter_child(rows: DataFrame) -> DataFrame:
-    """A row whose cell was not divided has a null ``child`` and stays where it is."""
-    return rows.withColumn("cell", F.concat_ws("/", "child", "cell")).drop("child")
+def _divide(pieces: DataFrame, loads: Loads, k: int) -> Division:
+    """k-means cells are uneven. Aiming well below the limit lets nearly all of them fit at once."""
 
+    def learn(key: tuple, sample: pa.Table) -> Iterator[Row]:
+        cell, load, n_centres = key
+        vectors = matrix(sample.sort_by("ticket")["vector"])
+        least = max(math.ceil(2 * k * len(vectors) / load), 3)
+        yield {"cell": cell, "load": load, "centres": _k_means(vectors, n_centres, least)}
 
-def _descend(rows: DataFrame, division: ModelLookup) -> DataFrame:
-    return _enter_child(division.apply(rows, _nearest_child, "child bigint"))
+    sample = (
+        loads.attach(pieces.where(f"NOT {HOLDS_COPIES}"), "inner")
+        .withColumn("n_centres", F.expr(f"least(ceil(load / {usual_block_rows(pieces)}D), {MAX_CENTRES})"))
+        .selectExpr("cell", "load", "n_centres", "inline(members)")
+        .withColumn("ticket", lottery("row_id", "cell"))
+        .where(f"ticket * load < n_centres * {_SAMPLE_PER_CENTRE}")
+        .groupBy("cell", "load", "n_centres")
+    )
+    centres = materialise(map_groups(sample, learn, "cell string, load bigint, centres array<array<double>>"))
+    return Division(centres, loads.totals["n_crowded"], MAX_CENTRES * 8 * (loads.totals["width"] + 4))
 
 
 def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -119,24 +167,31 @@ def _k_means(sample: np.ndarray, n_centres: int, least_members: int) -> np.ndarr
     return centres
 
 
-def _nearest_child(division: pa.Table) -> Evaluator:
-    centres = matrix(division["centres"][0].values)
-    return lambda rows: {"child": _remoteness(matrix(rows["vector"]), centres).argmin(axis=1)}
-
-
-def _children_in_reach(division: pa.Table) -> Evaluator:
-    centres = matrix(division["centres"][0].values)
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
-
-    def evaluate(rows: pa.Table) -> dict:
-        vectors, radius = matrix(rows["vector"]), rows["radius"].to_numpy()[:, None]
-        remoteness = _remoteness(vectors, centres)
-        # The plane between the nearest centre and another lies excess / (2 * apart) from the vector.
-        excess = remoteness - remoteness.min(axis=1, keepdims=True)
-        span = np.linalg.norm(vectors - centres.mean(axis=0), axis=1, keepdims=True) + radius + apart.max()
-        with np.errstate(invalid="ignore"):
-            limit = 2 * radius * apart[remoteness.argmin(axis=1)] + PRODUCT_ERROR * span * apart.max()
-        reachable = ~(excess > limit)
-        return {"children": lists(np.nonzero(reachable)[1], reachable.sum(axis=1))}
-
-    return evaluate
+def _nearest_children(block: Row) -> Iterator[tuple[str, np.ndarray]]:
+    nearest = _remoteness(block["members"]["vector"], block["centres"]).argmin(axis=1)
+    for child in np.unique(nearest):
+        yield f"{child}/{block['cell']}", nearest == child
+
+
+def _children_and_copies(block: Row, k: int) -> Iterator[tuple[str, np.ndarray]]:
+    surplus = surplus_copies(block["members"]["vector"], k)
+    yield _COPIES + block["model_id"], surplus
+    for cell, chosen in _nearest_children(block):
+        yield cell, chosen & ~surplus
+
+
+def _children_in_reach(block: Row, reach: float) -> Iterator[tuple[str, np.ndarray]]:
+    centres, vectors, radius = block["centres"], block["members"]["vector"], reach * block["members"]["bound"][:, None]
+    remoteness = _remoteness(vectors, centres)
+    nearest = np.argpartition(remoteness, min(_PLANES, len(centres)) - 1, axis=1)[:, :_PLANES]
+    anchors, anchor_of = np.unique(nearest, return_inverse=True)
+    apart = np.linalg.norm(centres[anchors, None] - centres, axis=2)
+    span = np.linalg.norm(vectors - centres.mean(axis=0), axis=1, keepdims=True) + radius + apart.max()
+    beyond = np.zeros(remoteness.shape, bool)
+    with np.errstate(invalid="ignore"):
+        for centre, anchor in zip(nearest.T, anchor_of.reshape(nearest.shape).T):
+            # The plane between two centres lies at the gap in remoteness over twice their distance.
+            own = np.take_along_axis(remoteness, centre[:, None], axis=1) + _PRODUCT_ERROR * span * apart.max()
+            beyond |= remoteness > own + 2 * radius * apart[anchor]
+    for child, chosen in enumerate(np.ascontiguousarray(~beyond.T)):
+        yield f"{child}/{block['cell']}", chosen

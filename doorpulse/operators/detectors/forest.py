@@ -14,18 +14,11 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
-from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_blocks
-from doorpulse.operators.detectors.base import (
-    Block,
-    Decider,
-    Fit,
-    contamination_shifts,
-    fit_blocks,
-    fit_by_size,
-    on_vectors,
-)
-from doorpulse.operators.spread.arrow import lists, matrix, one_list, structs
+from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size, on_vectors
+from doorpulse.operators.spread.arrow import lists, structs
 from doorpulse.operators.spread.lookup import ModelLookup
+from doorpulse.operators.spread.tasks import Row
 from doorpulse.settings import Settings
 
 NAME = "isolation_forest"
@@ -54,7 +47,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
 
 
 def _fit_large(groups: LargeGroups, contamination: float) -> Fit:
-    grown = fit_blocks(_pools(groups), lambda pool: (_artifact(pool, _grow(pool), 0.0), None), NAME, DECISION_FIELDS)
+    grown = fit_blocks(_pools(groups), lambda pool: {"artifact": _unshifted_forest(pool)}, NAME, DECISION_FIELDS)
     forests = ModelLookup(grown.artifacts, "model_id", groups.census.n_groups * _MAX_FOREST_BYTES)
     scored = materialise(forests.apply(groups.vectors(), on_vectors(load), DECISION_FIELDS, dropped=["vector"]))
     shifts = contamination_shifts(groups, scored, "anomaly", contamination)
@@ -67,46 +60,46 @@ def _fit_large(groups: LargeGroups, contamination: float) -> Fit:
 
 
 def _pools(groups: LargeGroups) -> DataFrame:
-    """For each group, one block of rows drawn by lottery, in the order drawn."""
-    rows = groups.vectors("n_samples", "n_varying").withColumn("ticket", lottery("row_id", F.lit(SEED)))
-    drawn = rows.where(F.col("ticket") * F.col("n_samples") < _POOL_ROWS)
-    values = [f"vector[{index}]" for index in range(groups.n_features)]
-    return to_blocks(drawn.groupBy("model_id", "n_samples", "n_varying"), ["ticket", "row_id"], values)
+    """For each group, one block of rows drawn by lottery."""
+    chance = _POOL_ROWS / F.col("n_samples")
+    drawn = F.filter("members", lambda member: lottery(member["row_id"], F.lit(SEED)) < chance)
+    return groups.blocks.groupBy("model_id", "n_samples").agg(F.flatten(F.collect_list(drawn)).alias("members"))
 
 
-def _fit_whole(group: Block, contamination: float) -> tuple[pa.StructArray, dict]:
-    trees = _grow(group)
-    decisions = load(_artifact(group, trees, 0.0)[0])(group.vectors)
+def _fit_whole(group: Row, contamination: float) -> Row:
+    forest, members = _unshifted_forest(group), group["members"]
+    decisions = _decider(**forest)(members["vector"])
     shift = np.quantile(decisions["decision"], contamination)
-    return _artifact(group, trees, shift), {**decisions, "decision": decisions["decision"] - shift}
+    decisions |= {"row_id": members["row_id"], "decision": decisions["decision"] - shift}
+    return {"artifact": {**forest, "shift": shift}, "decisions": decisions}
 
 
-def _artifact(group: Block, trees: pa.StructArray, shift: float) -> pa.StructArray:
-    return structs(sample_size=np.int32([min(SAMPLE_SIZE, group.n_samples)]), shift=[shift], trees=one_list(trees))
+def _unshifted_forest(group: Row) -> Row:
+    rng = np.random.default_rng(SEED)
+    samples = _draw_samples(group["members"]["row_id"], group["n_samples"], rng)
+    return {"sample_size": samples.shape[1], "shift": 0.0, "trees": _grow(group["members"]["vector"], samples, rng)}
 
 
-def _draw_samples(group: Block, rng: np.random.Generator) -> np.ndarray:
+def _draw_samples(row_ids: np.ndarray, n_samples: int, rng: np.random.Generator) -> np.ndarray:
     """Each tree's rows, as positions in the block.
 
-    Trees draw from the whole group. A pool is the head of a random permutation of the group, so giving
-    each distinct draw the next pool row yields the same distribution without having the other rows.
+    Trees draw from the whole group. A shuffled pool is the head of a random permutation of the group, so
+    giving each distinct draw the next pool row yields the same distribution without having the other rows.
     """
-    if group.n_samples <= SAMPLE_SIZE:
-        return np.tile(np.arange(group.n_samples), (N_TREES, 1))
-    draws = np.stack([rng.choice(group.n_samples, SAMPLE_SIZE, replace=False) for _ in range(N_TREES)])
-    if len(group.vectors) == group.n_samples:
-        return draws
-    return np.unique(draws, return_inverse=True)[1].reshape(draws.shape)
+    if n_samples <= SAMPLE_SIZE:
+        return np.tile(np.arange(n_samples), (N_TREES, 1))
+    draws = np.stack([rng.choice(n_samples, SAMPLE_SIZE, replace=False) for _ in range(N_TREES)])
+    if len(row_ids) == n_samples:
+        return np.argsort(row_ids)[draws]
+    return rng.permutation(np.argsort(row_ids))[np.unique(draws, return_inverse=True)[1].reshape(draws.shape)]
 
 
-def _grow(group: Block) -> pa.StructArray:
+def _grow(vectors: np.ndarray, samples: np.ndarray, rng: np.random.Generator) -> pa.StructArray:
     """Grow all trees together, one depth at a time. ``rows`` holds the members of each node in turn."""
-    rng = np.random.default_rng(SEED)
-    samples = _draw_samples(group, rng)
     rows, tree, size = samples.ravel(), np.arange(N_TREES), np.full(N_TREES, samples.shape[1])
     depths = []
     for _ in range(math.ceil(math.log2(samples.shape[1]))):
-        feature, threshold, values = _choose_splits(group.vectors, rows, size, rng)
+        feature, threshold, values = _choose_splits(vectors, rows, size, rng)
         splits = feature != LEAF
         if not splits.any():
             break
@@ -168,8 +161,12 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
 
 
 def load(forest: pa.StructScalar) -> Decider:
-    """Lay a stored forest out so that a batch of rows can walk all its trees at once."""
-    trees = forest["trees"].values
+    """A stored forest."""
+    return _decider(forest["trees"].values, forest["sample_size"].as_py(), forest["shift"].as_py())
+
+
+def _decider(trees: pa.StructArray, sample_size: int, shift: float) -> Decider:
+    """Lay a forest out so that a batch of rows can walk all its trees at once."""
     feature, threshold, low, high, size = (
         trees.field(name).flatten().to_numpy() for name in ("feature", "threshold", "low", "high", "size")
     )
@@ -185,7 +182,7 @@ def load(forest: pa.StructScalar) -> Decider:
     while len(frontier := children[frontier[~is_leaf[frontier]]].ravel()):
         height += 1
         path[frontier] += height
-    typical_path, shift = float(expected_path(forest["sample_size"].as_py())), forest["shift"].as_py()
+    typical_path = float(expected_path(sample_size))
 
     def walk(vectors: np.ndarray) -> np.ndarray:
         row_starts = np.arange(len(vectors)) * vectors.shape[1]

@@ -5,20 +5,22 @@ Its ``decision`` is that of a new row with the same vector, which finds the row
 scoring the training rows with the stored model gives the same numbers.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import array_sum, share_of
-from doorpulse.operators.blocks import LargeGroups, TrainingSet
-from doorpulse.operators.detectors.base import Block, Decider, Fit, contamination_shifts, fit_blocks, fit_by_size
-from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, searcher
-from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
-from doorpulse.operators.spread.joins import broadcast_if_small, join_per_key
+from doorpulse.cluster import materialise
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
+from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size
+from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, of_neighbours
+from doorpulse.operators.detectors.search import Searcher
+from doorpulse.operators.spread.arrow import matrix
+from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.tasks import Columns, Row, map_rows
 from doorpulse.settings import Settings
 
 NAME = "lof"
@@ -28,7 +30,8 @@ _FIT_FIELDS = "k int, k_distance double, density double, outlier_factor double,
 # Keeps the density of a heap of equal vectors finite.
 MIN_REACH = 1e-10
 
-_ROW = ["model_id", "row_id"]
+_DENSITIES = "row_id: bigint, k_distance: double, density: double, reach_as_new: double"
+_FACTORS = f"{_DENSITIES}, outlier_factor: double, factor_as_new: double"
 
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
@@ -41,123 +44,105 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     )
 
 
-def _fit_whole(group: Block, contamination: float, approximate: bool) -> tuple[pa.StructArray, dict]:
-    positions, distances = nearest_others(group.vectors)
-    n, k = positions.shape
-    k_distance = distances[:, -1].copy()
-    reach = np.maximum(distances, k_distance[positions])
-    density = 1 / (reach.mean(axis=1) + MIN_REACH)
-    outlier_factor = density[positions].mean(axis=1) / density
-    shift = np.quantile(-outlier_factor, contamination)
-
-    reach_as_new = (k_distance + reach[:, :-1].sum(axis=1)) / k
-    density_as_new = (density + density[positions[:, :-1]].sum(axis=1)) / k
-    refs = structs(vector=vector_lists(group.vectors), k_distance=k_distance, density=density, row_id=group.row_ids)
-    return structs(k=np.int32([k]), shift=[shift], approximate=[approximate], refs=one_list(refs)), {
-        "k": np.full(n, k, np.int32),
+def _densities(distances: np.ndarray, their_k_distance: np.ndarray) -> Columns:
+    """How tightly each row lies among its neighbours. Both matrices are of rows by neighbours."""
+    k_distance, reach = distances[:, -1], np.maximum(distances, their_k_distance)
+    return {
         "k_distance": k_distance,
-        "density": density,
-        "outlier_factor": outlier_factor,
-        "shift": np.full(n, shift),
-        "decision": -density_as_new * (reach_as_new + MIN_REACH) - shift,
+        "density": 1 / (reach.mean(axis=1) + MIN_REACH),
+        "reach_as_new": _mean_as_new(k_distance, reach) + MIN_REACH,
     }
 
 
-def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) -> Fit:
-    factors = materialise(_large_factors(groups, approximate))
-    shifts = contamination_shifts(groups, factors, "outlier_factor", contamination)
-    rows = groups.census.join(factors, shifts).withColumn("decision", -F.col("factor_as_new") - F.col("shift"))
-    refs = F.collect_list(F.struct("vector", "k_distance", "density", "row_id")).alias("refs")
-    artifacts = (
-        rows.join(groups.vectors(), _ROW)
-        .groupBy("model_id", share_of("n_samples", Limits.of(rows).block_rows, "row_id").alias("part"), "k", "shift")
-        .agg(F.struct("k", "shift", F.lit(approximate).alias("approximate"), refs).alias("artifact"))
-    )
-    return Fit(artifacts, rows, problems=shifts.select("model_id", F.lit("").alias("problem")).limit(0))
-
-
-def _large_factors(groups: LargeGroups, approximate: bool) -> DataFrame:
-    """The same numbers as ``_fit_whole``, by two joins along the edges of the neighbour graph."""
-    graph = materialise(large_graph(groups, approximate))
-    edges = graph.select(*_ROW, F.inline("neighbours").alias("distance", "neighbour_id"))
-
-    def from_neighbours(rows: DataFrame, column: str) -> DataFrame:
-        known = rows.select("model_id", F.col("row_id").alias("neighbour_id"), column)
-        fetched = edges.join(broadcast_if_small(known, groups.census.n_rows, 64), ["model_id", "neighbour_id"])
-        in_order = F.sort_array(F.collect_list(F.struct("distance", "neighbour_id", column)))
-        return fetched.groupBy(*_ROW).agg(in_order.alias("neighbours"))
-
-    def mean_as_new(own: Column | str, others: Column) -> Column:
-        return _mean(F.slice(F.concat(F.array(own), others), 1, F.size(others)))
-
-    k_distance = F.element_at("neighbours", -1)["distance"]
-    densities = materialise(
-        from_neighbours(graph.withColumn("k_distance", k_distance), "k_distance").select(
-            *_ROW,
-            F.size("neighbours").alias("k"),
-            k_distance.alias("k_distance"),
-            (1 / (_mean(_reaches()) + MIN_REACH)).alias("density"),
-            (mean_as_new(k_distance, _reaches()) + MIN_REACH).alias("reach_as_new"),
-        )
-    )
-    around = F.col("neighbours.density")
-    return densities.join(from_neighbours(densities, "density"), _ROW).select(
-        *_ROW,
-        "k",
-        "k_distance",
-        "density",
-        (_mean(around) / F.col("density")).alias("outlier_factor"),
-        (mean_as_new("density", around) * F.col("reach_as_new")).alias("factor_as_new"),
-    )
+def _factors(own: Columns, their_density: np.ndarray) -> Columns:
+    """How much denser each row's neighbours lie than the row itself."""
+    return {
+        "outlier_factor": their_density.mean(axis=1) / own["density"],
+        "factor_as_new": _mean_as_new(own["density"], their_density) * own["reach_as_new"],
+    }
 
 
-def _reaches() -> Column:
-    return F.transform("neighbours", lambda neighbour: F.greatest(neighbour["distance"], neighbour["k_distance"]))
+def _mean_as_new(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The mean over neighbours when the row itself takes the place of the farthest."""
+    return (own + theirs[:, :-1].sum(axis=1)) / theirs.shape[1]
 
 
-def _mean(numbers: Column) -> Column:
-    return array_sum(numbers) / F.size("neighbours")
+def _decisions(distances: np.ndarray, their_k_distance: np.ndarray, their_density: np.ndarray, shift: float) -> Columns:
+    mean_reach = np.maximum(distances, their_k_distance).mean(axis=1)
+    outlier_factor = their_density.mean(axis=1) * (mean_reach + MIN_REACH)
+    return {"mean_reach": mean_reach, "outlier_factor": outlier_factor, "decision": -outlier_factor - shift}
+
+
+def _fit_whole(group: Row, contamination: float, approximate: bool) -> Row:
+    positions, distances = nearest_others(group["members"]["vector"])
+    n, k = positions.shape
+    members = group["members"] | _densities(distances, distances[positions, -1])
+    members |= _factors(members, members["density"][positions])
+    shift = np.quantile(-members["outlier_factor"], contamination)
+    members |= {"k": np.full(n, k), "shift": np.full(n, shift), "decision": -members["factor_as_new"] - shift}
+    return {"artifact": {"k": k, "shift": shift, "approximate": approximate, "refs": members}, "decisions": members}
+
+
+def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) -> Fit:
+    """As ``_fit_whole``, with two fetches along the neighbour graph. Each of its blocks becomes a part."""
+
+    def with_densities(block: Row) -> Iterator[Row]:
+        members = block["members"]
+        yield {**block, "members": members | _densities(members["distance"], of_neighbours(block)["k_distance"])}
+
+    def with_factors(block: Row) -> Iterator[Row]:
+        their_density = of_neighbours(block)["density"]
+        yield {**block, "k": their_density.shape[1], "members": block["own"] | _factors(block["own"], their_density)}
+
+    graph, searched = large_graph(groups, approximate)
+    farthest = "transform(members, member -> struct(member.row_id, element_at(member.distance, -1) AS k_distance))"
+    fetched = graph.fetch(graph.blocks.selectExpr("block", f"{farthest} AS members"), "k_distance")
+    densities = materialise(map_rows(fetched, with_densities, f"block string, members array<struct<{_DENSITIES}>>"))
+    fetched = graph.join(graph.fetch(densities, "density"), densities.toDF("block", "own"), "block")
+    declared = f"model_id string, block string, k int, members array<struct<{_FACTORS}>>"
+    factors = materialise(map_rows(fetched, with_factors, declared))
+
+    shifts = contamination_shifts(groups, to_rows(factors), "outlier_factor", contamination)
+    factors = groups.census.join(factors, shifts)
+    refs = "arrays_zip(vector, members.k_distance, members.density, members.row_id) AS refs"
+    artifacts = graph.join(factors, searched.select("block", "members.vector"), "block").selectExpr(
+        "model_id", "hash(block) AS part", f"struct(k, shift, {approximate} AS approximate, {refs}) AS artifact"
+    )
+    decisions = to_rows(factors, "k", "shift").selectExpr("*", "-factor_as_new - shift AS decision")
+    return Fit(artifacts, decisions, problems=shifts.selectExpr("model_id", "'' AS problem").limit(0))
 
 
 def load(model: pa.StructScalar) -> Decider:
     """A stored model that lies in one row. Ties go to the earlier of its ``refs``."""
     refs, shift = model["refs"].values, model["shift"].as_py()
     k_distance, density = refs.field("k_distance").to_numpy(), refs.field("density").to_numpy()
-    search = searcher(matrix(refs.field("vector")), model["k"].as_py())
+    searcher = Searcher(matrix(refs.field("vector")), model["k"].as_py())
 
     def decide(vectors: np.ndarray) -> dict:
-        found = search(vectors)
-        positions = found.positions.reshape(len(vectors), -1)
-        mean_reach = np.maximum(found.distances.reshape(positions.shape), k_distance[positions]).mean(axis=1)
-        outlier_factor = density[positions].mean(axis=1) * (mean_reach + MIN_REACH)
-        return {
-            "nearest_row_id": refs.field("row_id").take(positions[:, 0]),
-            "mean_reach": mean_reach,
-            "outlier_factor": outlier_factor,
-            "decision": -outlier_factor - shift,
-        }
+        found = searcher.search(vectors)
+        positions, distances = found.positions.reshape(len(vectors), -1), found.distances.reshape(len(vectors), -1)
+        numbers = _decisions(distances, k_distance[positions], density[positions], shift)
+        return {"nearest_row_id": refs.field("row_id").take(positions[:, 0]), **numbers}
 
     return decide
 
 
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
-    """Decisions of stored models that are cut into parts, for the queries that have such a model."""
+    """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks."""
+
+    def decide(block: Row) -> Iterator[Row]:
+        members, k = block["members"], block["k"]
+        theirs = {name: numbers[:, :k] for name, numbers in of_neighbours(block).items()}
+        numbers = _decisions(members["distance"][:, :k], theirs["k_distance"], theirs["density"], block["shift"])
+        yield {**block, "members": {"row_id": members["row_id"], "nearest_row_id": theirs["row_id"][:, 0], **numbers}}
+
     models = materialise(
         parts.groupBy("model_id").agg(
-            F.max("artifact.k").alias("k"),
-            F.max("artifact.shift").alias("shift"),
-            F.sum(F.size("artifact.refs.density")).alias("n_refs"),
+            F.max("artifact.k").alias("k"), F.max("artifact.shift").alias("shift"), F.count("*").alias("n_parts")
         )
     )
     n_models, greatest_k = models.agg(F.count("*"), F.max("k")).first()
-    with_model = partial(join_per_key, per_key=models, keys=["model_id"], weight="n_refs", n_keys=n_models)
-    found = nearest(with_model(queries), parts.select("model_id", F.inline("artifact.refs")), greatest_k)
-    return (
-        with_model(found)
-        .withColumn("neighbours", F.slice("neighbours", 1, F.col("k")))
-        .withColumn("nearest_row_id", F.col("neighbours")[0]["row_id"])
-        .withColumn("mean_reach", _mean(_reaches()))
-        .withColumn("outlier_factor", _mean(F.col("neighbours.density")) * (F.col("mean_reach") + MIN_REACH))
-        .withColumn("decision", -F.col("outlier_factor") - F.col("shift"))
-        .select(*_ROW, "nearest_row_id", "mean_reach", "outlier_factor", "decision")
-    )
+    refs = ", ".join(f"artifact.refs.{name}" for name in ("row_id", "vector", "k_distance", "density"))
+    graph, searched = nearest(queries, parts.selectExpr("model_id", f"arrays_zip({refs}) AS members"), greatest_k)
+    fetched = join_per_key(graph.fetch(searched, "k_distance", "density"), models, ["model_id"], "n_parts", n_keys=n_models)
+    return to_rows(map_rows(fetched, decide, f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"))

@@ -1,26 +1,27 @@
 """Nearest neighbours by Euclidean distance within each group. Ties go to the lower ``row_id``.
 
-A group that fits one task is searched there. A larger one is cut into cells, and each row is searched
-twice: in its own cell, which bounds how far its neighbours can be, and then in only those cells that
-reach inside that bound. Nothing but a row's best candidates ever leaves a task.
+A group that fits one task is searched there. A larger one is cut into cells. A row's own cell bounds how
+far its neighbours can be, and the row then visits only the cells that reach inside that bound. Nothing
+but its best candidates comes back.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
-from doorpulse.operators.blocks import LargeGroups, TrainingSet
-from doorpulse.operators.detectors.base import Block, map_blocks
-from doorpulse.operators.detectors.cells import PRODUCT_ERROR, build_cells
-from doorpulse.operators.spread.arrow import lists, matrix, structs
-from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
-from doorpulse.operators.spread.ranking import top_rows
+from doorpulse.cluster import Limits, concurrently, materialise, task_count
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
+from doorpulse.operators.detectors.cells import HOLDS_COPIES, Cells, build_cells
+from doorpulse.operators.detectors.search import Searcher, closest_per_query, without_self
+from doorpulse.operators.spread.arrow import lists
+from doorpulse.operators.spread.loads import Loads
+from doorpulse.operators.spread.tasks import Columns, Row, concatenate, map_cogroups, map_groups, map_rows, take
 
 NEIGHBOURS = 20
 
@@ -28,141 +29,174 @@ NEIGHBOURS = 20
 # dimensions is thin: about half the work is saved, and about one neighbour in two hundred is missed.
 APPROXIMATE_REACH = 0.6
 
-_PAIRS_PER_TILE = 1 << 18
-_STRIPS = 128
+# A visit is far less work than a row of a fit, so a task takes this many times the usual number.
+_VISITS_PER_BLOCK_ROW = 2
 
+_BOUNDED = """
+    model_id string, cell string, block string,
+    members array<struct<row_id: bigint, vector: array<double>, bound: double, seat: int>>"""
+_CANDIDATES = """
+    model_id string, block string, source string,
+    seat array<int>, position array<int>, neighbour_id array<bigint>, distance array<double>, row_id array<bigint>"""
+_NEIGHBOURS = "members array<struct<row_id: bigint, neighbour_id: array<bigint>, distance: array<double>>>"
+_GRAPH = f"model_id string, block string, {_NEIGHBOURS}, links array<struct<source: string, positions: array<int>>>"
 
-class Found(NamedTuple):
-    """How many neighbours each query has, then their positions and distances, query by query, nearest first."""
 
-    counts: np.ndarray
-    positions: np.ndarray
-    distances: np.ndarray
+@dataclass(frozen=True)
+class Graph:
+    """Who is whose neighbour, among ``n_rows`` rows or so.
 
+    The members of ``blocks`` have a ``row_id`` and the lists ``neighbour_id`` and ``distance``, nearest
+    first. A block's ``links`` tell where in which of the searched blocks those neighbours lie.
+    """
 
-def searcher(stored: np.ndarray, k: int) -> Callable[..., Found]:
-    """A search for the ``k`` nearest rows of ``stored``, optionally within a radius per query.
+    blocks: DataFrame
+    n_rows: int
 
-    A matrix product shortlists candidates, with a margin for its error. Their distances are then taken
-    directly, so that equal vectors tie exactly and the earlier position wins.
-    """
-    eligible = _first_copies(stored, k)
-    stored, k = stored[eligible], min(k, len(eligible))
-    origin = stored.mean(axis=0)
-    norms = ((stored - origin) ** 2).sum(axis=1)
-    weights, greatest_norm = np.vstack([-2 * (stored - origin).T, norms]), norms.max()
-    strips = min(len(stored), max(_STRIPS, 4 * k))
-    tile = max(16, _PAIRS_PER_TILE // len(stored))
-
-    def search_tile(queries: np.ndarray, radius: np.ndarray) -> Found:
-        centred = queries - origin
-        own_norms = (centred * centred).sum(axis=1)
-        remoteness = np.column_stack([centred, np.ones(len(queries))]) @ weights
-        margin = PRODUCT_ERROR * (own_norms + greatest_norm)
-        shortlist = ~(remoteness > (radius**2 - own_norms + margin)[:, None]) if np.isfinite(radius).all() else None
-        if shortlist is None or np.count_nonzero(shortlist) > 2 * k * len(queries):
-            # The k-th least of the strips' minima is a cheap and tight upper bound on the k-th least of all.
-            minima = remoteness[:, : len(stored) // strips * strips].reshape(len(queries), -1, strips).min(axis=1)
-            bound = np.minimum(np.partition(minima, k - 1, axis=1)[:, k - 1], radius**2 - own_norms)
-            shortlist = ~(remoteness > (bound + margin)[:, None])
-        query, position = np.divmod(np.flatnonzero(shortlist), len(stored))
-
-        offsets = queries[query] - stored[position]
-        distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-        order = np.lexsort((distance, query))
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        best = order[(place < k) & ~(distance[order] > radius[query])]
-        return Found(np.bincount(query[best], minlength=len(queries)), eligible[position[best]], distance[best])
-
-    def search(queries: np.ndarray, radius: np.ndarray | None = None) -> Found:
-        radius = np.full(len(queries), np.inf) if radius is None else radius
-        tiles = [search_tile(queries[i : i + tile], radius[i : i + tile]) for i in range(0, len(queries), tile)]
-        return Found(*map(np.concatenate, zip(*tiles)))
-
-    return search
-
-
-def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each vector's first ``k`` copies. Later ones lose every tie, so they are never neighbours."""
-    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-    order = np.argsort(as_bytes, kind="stable")
-    surplus = np.zeros(len(order), bool)
-    surplus[order[k:]] = as_bytes[order[k:]] == as_bytes[order[:-k]]
-    return np.flatnonzero(~surplus)
+    def fetch(self, searched: DataFrame, *fields: str) -> DataFrame:
+        """The blocks with ``known``: some fields of their neighbours, each neighbour once.
+
+        ``searched`` must have the searched blocks' names and their members in the same order.
+        """
+        columns = ", ".join(f"members.{name}" for name in ("row_id", *fields))
+        offers = searched.selectExpr("block AS source", f"arrays_zip({columns}) AS offered")
+        replies = self.join(self.blocks.selectExpr("block", "inline(links)"), offers, "source").selectExpr(
+            "block", "transform(positions, position -> offered[position]) AS known"
+        )
+        known = self._spread(replies, "block").groupBy("block").agg(F.expr("flatten(collect_list(known)) AS known"))
+        return self.join(self.blocks.drop("links"), known, "block")
+
+    def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        """Join tables of blocks by shuffle. Spark underrates rows with long arrays and might broadcast them."""
+        return self._spread(left, key).join(self._spread(right, key).hint("merge"), key)
+
+    def _spread(self, blocks: DataFrame, key: str) -> DataFrame:
+        return blocks.repartition(task_count(blocks, self.n_rows), key)
+
+
+def of_neighbours(block: Row) -> Columns:
+    """For a block from ``Graph.fetch``, each fetched field as a matrix of members by their neighbours."""
+    known = block["known"]
+    order = np.argsort(known["row_id"])
+    return take(known, order[np.searchsorted(known["row_id"][order], block["members"]["neighbour_id"])])
 
 
 def nearest_others(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of each row's nearest other rows, one row of each matrix per vector."""
-    n, k = len(vectors), min(NEIGHBOURS, len(vectors) - 1)
-    found = searcher(vectors, k + 1)(vectors)
-    positions, distances = found.positions.reshape(n, k + 1), found.distances.reshape(n, k + 1)
-    others = positions != np.arange(n)[:, None]
-    others[others.all(axis=1), -1] = False
-    return positions[others].reshape(n, k), distances[others].reshape(n, k)
+    n, found = len(vectors), Searcher(vectors, NEIGHBOURS + 1).search(vectors)
+    return without_self(np.arange(n), found.positions.reshape(n, -1), found.distances.reshape(n, -1))
 
 
-def nearest(queries: DataFrame, stored: DataFrame, k: int, approximate: bool = False) -> DataFrame:
-    """For each query, the ``k`` nearest stored rows of the same ``model_id``, for groups of any size.
+def large_graph(groups: LargeGroups, approximate: bool) -> tuple[Graph, DataFrame]:
+    """The nearest other rows of every row of the large groups, and the searched blocks, which match its own."""
+    k = NEIGHBOURS + 1
 
-    Both sides have ``model_id``, ``row_id`` and ``vector``. The result's ``neighbours`` are structs of
-    ``distance``, ``row_id`` and any further columns of ``stored``, nearest first.
-    """
-    carried = stored.select("row_id", *(c for c in stored.columns if c not in ("model_id", "row_id", "vector"))).schema
-    # Only a vector's first k copies can be neighbours. Leading with a hash spares the sort from comparing arrays.
-    first_copies = top_rows(stored, [F.xxhash64("vector"), "model_id", "vector"], ["row_id"], k)
-    cells = build_cells(first_copies.drop("place"), k)
-    members = ModelLookup(cells.members.drop("model_id"), "cell")
-    search = partial(_search_cell, k=k, carried=carried.names)
-    found = f"neighbours array<struct<distance double, {carried.toNullable().toDDL()}>>"
-
-    at_home = materialise(members.apply(cells.home(queries.select("model_id", "row_id", "vector")), search, found))
-    bound = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(float("inf")))
-    radius = bound * (APPROXIMATE_REACH if approximate else 1.0)
-    travellers = at_home.select(
-        "model_id", "row_id", "vector", F.col("cell").alias("home"), bound.alias("bound"), radius.alias("radius")
-    )
-    visits = cells.in_reach(travellers).where(F.col("cell") != F.col("home")).drop("home", "radius")
-    elsewhere = members.apply(visits, search, found, dropped=["vector", "bound", "cell"])
-    return (
-        at_home.select(*elsewhere.columns)
-        .unionByName(elsewhere.where(F.size("neighbours") > 0))
-        .groupBy("model_id", "row_id")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours"))
-    )
+    def bounded(block: Row) -> Iterator[Row]:
+        yield _with_bounds(block, None if block["holds_copies"] else block, k)
 
+    cells = build_cells(groups.blocks, k)
+    queries = materialise(map_rows(cells.blocks.selectExpr("*", f"{HOLDS_COPIES} AS holds_copies"), bounded, _BOUNDED))
+    reach = APPROXIMATE_REACH if approximate else 1.0
+    return _search(queries, replace(cells, blocks=queries), k, reach, skip_self=True), queries
 
-def _search_cell(cell: pa.Table, k: int, carried: list[str]) -> Evaluator:
-    cell = cell.sort_by("row_id")
-    search = searcher(matrix(cell["vector"]), k)
 
-    def evaluate(queries: pa.Table) -> dict:
-        bound = queries["bound"].to_numpy() if "bound" in queries.column_names else None
-        found = search(matrix(queries["vector"]), bound)
-        columns = {name: cell[name].combine_chunks().take(found.positions) for name in carried}
-        return {"neighbours": lists(structs(distance=found.distances, **columns), found.counts)}
+def nearest(queries: DataFrame, stored: DataFrame, k: int) -> tuple[Graph, DataFrame]:
+    """For blocks of queries, the ``k`` nearest members of ``stored`` blocks with the same ``model_id``.
 
-    return evaluate
+    Also returns the stored blocks as they were searched, with whichever further fields their members have.
+    """
 
+    def bounded(blocks: list[Row], cell: list[Row]) -> Iterator[Row]:
+        return (_with_bounds(block, cell[0], k) for block in blocks)
 
-def large_graph(groups: LargeGroups, approximate: bool) -> DataFrame:
-    """The ``neighbours`` of every row of the large groups, without the row itself."""
-    vectors = groups.vectors()
-    others = F.filter("neighbours", lambda neighbour: neighbour["row_id"] != F.col("row_id"))
-    return nearest(vectors, vectors, NEIGHBOURS + 1, approximate).withColumn("neighbours", F.slice(others, 1, NEIGHBOURS))
+    cells = build_cells(stored, k)
+    searched, gathered = concurrently(
+        queries.sparkSession, partial(materialise, cells.blocks), lambda: materialise(cells.gather(queries))
+    )
+    loads = Loads(gathered, "cell", F.size("members"))
+    at_home = loads.deal(gathered, ["block"]).cogroup(loads.copy(searched))
+    queries = materialise(map_cogroups(at_home, bounded, _BOUNDED))
+    cells = replace(cells, blocks=searched, n_rows=max(cells.n_rows, loads.total))
+    return _search(queries, cells, k, reach=1.0, skip_self=False), searched
 
 
 def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFrame:
     """One row per training row and neighbour: ``neighbour_no`` from 1, ``neighbour_id`` and ``distance``."""
 
-    def search(group: Block) -> dict:
-        positions, distances = nearest_others(group.vectors)
-        found = structs(distance=distances.ravel(), row_id=group.row_ids[positions.ravel()])
-        return {"row_id": group.row_ids, "neighbours": lists(found, np.full(len(positions), positions.shape[1]))}
+    def search(group: Row) -> Iterator[Row]:
+        row_ids = group["members"]["row_id"]
+        positions, distances = nearest_others(group["members"]["vector"])
+        yield {**group, "members": {"row_id": row_ids, "neighbour_id": row_ids[positions], "distance": distances}}
 
-    fields = "row_id bigint, neighbours array<struct<distance double, row_id bigint>>"
-    graph = map_blocks(training.small, search, fields)
+    graph = map_rows(training.small.select("model_id", "members"), search, f"model_id string, {_NEIGHBOURS}")
     if training.large is not None:
-        graph = graph.unionByName(large_graph(training.large, approximate))
-    return graph.select("model_id", "row_id", F.posexplode("neighbours")).selectExpr(
-        "model_id", "row_id", "pos + 1 AS neighbour_no", "col.row_id AS neighbour_id", "col.distance"
+        graph = graph.unionByName(large_graph(training.large, approximate)[0].blocks.select(*graph.columns))
+    edges = to_rows(graph).selectExpr("model_id", "row_id", "posexplode(arrays_zip(neighbour_id, distance))")
+    return edges.selectExpr("model_id", "row_id", "pos + 1 AS neighbour_no", "col.*")
+
+
+def _with_bounds(block: Row, home: Row | None, k: int) -> Row:
+    """Give each member its ``seat`` in the block and the ``bound`` on its neighbours that its cell sets.
+
+    Surplus copies have no ``home`` and need none: their neighbours are the first copies, at distance 0.
+    """
+    vectors = block["members"]["vector"]
+    if home is None:
+        bound = np.zeros(len(vectors))
+    elif len(home["members"]["vector"]) < k:
+        bound = np.full(len(vectors), np.inf)
+    else:
+        bound = Searcher(home["members"]["vector"], k).search(vectors).distances[k - 1 :: k]
+    return {**block, "members": {**block["members"], "bound": bound, "seat": np.arange(len(vectors))}}
+
+
+def _search(queries: DataFrame, cells: Cells, k: int, reach: float, skip_self: bool) -> Graph:
+    visits = cells.in_reach(queries, reach)
+    loads = Loads(visits, "cell", F.size("members"), _VISITS_PER_BLOCK_ROW * Limits.of(visits).block_rows)
+    meetings = loads.deal(visits, ["block"]).cogroup(loads.copy(cells.blocks.where(f"NOT {HOLDS_COPIES}")))
+    candidates = map_cogroups(meetings, partial(_candidates, k=k), _CANDIDATES)
+    by_block = candidates.repartition(task_count(queries, cells.n_rows), "block").groupBy("model_id", "block")
+    return Graph(materialise(map_groups(by_block, partial(_choose, k=k, skip_self=skip_self), _GRAPH)), cells.n_rows)
+
+
+def _candidates(visits: list[Row], cell: list[Row], k: int) -> Iterator[Row]:
+    """Search a cell for all its visitors at once, and address what is found to the blocks they came from."""
+    visitors = concatenate([visit["members"] for visit in visits])
+    last_visitors = np.cumsum([len(visit["members"]["seat"]) for visit in visits]) - 1
+    for source in cell:
+        found = Searcher(source["members"]["vector"], k).search(visitors["vector"], visitors["bound"])
+        candidates = {
+            "seat": np.repeat(visitors["seat"], found.counts),
+            "row_id": np.repeat(visitors["row_id"], found.counts),
+            "position": found.positions,
+            "neighbour_id": source["members"]["row_id"][found.positions],
+            "distance": found.distances,
+        }
+        ends = np.cumsum(found.counts)[last_visitors]
+        for visit, start, end in zip(visits, [0, *ends], ends):
+            if start < end:
+                yield {**visit, "source": source["block"], **take(candidates, slice(start, end))}
+
+
+def _choose(key: tuple, answers: pa.Table, k: int, skip_self: bool) -> Iterator[Row]:
+    """A block of the graph, from the candidates that the cells have sent for its members."""
+    names = ("seat", "row_id", "position", "neighbour_id", "distance")
+    candidates = {name: pc.list_flatten(answers[name]).to_numpy() for name in names}
+    candidates["answer"] = np.repeat(np.arange(len(answers)), pc.list_value_length(answers["seat"]).to_numpy())
+    by_id = np.argsort(candidates["neighbour_id"])
+    seats = candidates["seat"].astype(np.min_scalar_type(candidates["seat"].max()))
+    chosen = take(candidates, by_id[closest_per_query(seats[by_id], candidates["distance"][by_id], k)])
+
+    row_ids, neighbour_ids, distances = (
+        chosen[name].reshape(int(seats.max()) + 1, -1) for name in ("row_id", "neighbour_id", "distance")
     )
+    if skip_self:
+        neighbour_ids, distances = without_self(row_ids[:, 0], neighbour_ids, distances)
+    answer, position = np.divmod(np.unique(chosen["answer"] << 32 | chosen["position"]), 1 << 32)
+    used, counts = np.unique(answer, return_counts=True)
+    yield {
+        "model_id": key[0],
+        "block": key[1],
+        "members": {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances},
+        "links": {"source": answers["source"].take(used).combine_chunks(), "positions": lists(np.int32(position), counts)},
+    }

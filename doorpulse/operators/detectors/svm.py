@@ -11,7 +11,7 @@ those in bounded working sets. Each set treats its own change as if all sets mad
 so the changes can safely be added. The band of contested rows narrows with every pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -21,20 +21,22 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, materialise
 from doorpulse.functions.numeric import share_of
-from doorpulse.operators.blocks import LargeGroups, TrainingSet
-from doorpulse.operators.detectors.base import Block, Decider, Fit, fit_blocks, fit_by_size, map_blocks, on_vectors
-from doorpulse.operators.spread.arrow import matrix, one_list, structs, vector_lists
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
+from doorpulse.operators.detectors.base import Decider, Fit, fit_blocks, fit_by_size, on_vectors
+from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.lookup import ModelLookup
+from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, take
 from doorpulse.settings import Settings
 
 NAME = "one_class_svm"
 DECISION_FIELDS = "decision double"
 _FIT_FIELDS = "alpha double, decision double"
 
-# By how much pulls may overlap across the divide, per row of the group: at the end of a solve inside a
-# task, and for a group to count as converged.
+# By how much pulls may overlap across the divide, per row: when a whole group is solved inside a task,
+# when a block is solved as the start for a large group, and for a group to count as converged.
 _SOLVER_OVERLAP = 1e-11
+_START_OVERLAP = 1e-6
 CONVERGED_OVERLAP = 2e-7
 
 MAX_PASSES = 40
@@ -44,9 +46,12 @@ _MAX_STEPS = 200_000
 # products leave between equal vectors, and the solver's residue on rows that lie on the boundary.
 _DECIMALS = 10
 
-_PAIRS_PER_TILE = 1 << 18
+_PAIRS_PER_TILE = 1 << 15
+_SUPPORT_PER_TILE = 512
 _CACHED_PAIRS = 1 << 24
+
 _ROW = ["model_id", "row_id"]
+_SUPPORT = "model_id string, gamma double, members array<struct<row_id: bigint, vector: array<double>, alpha: double>>"
 
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
@@ -70,33 +75,43 @@ def summarise(fitted: Fit) -> DataFrame:
     return weights.join(parameters, "model_id").select("model_id", "n_samples", "gamma", "rho", objective, "support")
 
 
-def _gamma(block: Block) -> float:
+def _gamma(block: Row) -> float:
     """One over the features times the variance of all entries. Standardised, each varying feature adds 1."""
-    return 1 / max(block.n_varying, 1)
+    return 1 / max(block["n_varying"], 1)
+
+
+def _as_factors(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, np.ones(len(vectors)), (vectors * vectors).sum(axis=1)])
 
 
 def _kernel_with(others: np.ndarray, gamma: float) -> Callable[[np.ndarray], np.ndarray]:
-    """The kernel between given vectors and ``others``, as one matrix product."""
+    """The kernel between vectors, given ``_as_factors``, and ``others``, as one matrix product."""
     weights = np.vstack([2 * gamma * others.T, -gamma * (others * others).sum(axis=1), np.full(len(others), -gamma)])
+    weights = np.ascontiguousarray(weights)
 
-    def kernel(vectors: np.ndarray) -> np.ndarray:
-        exponents = np.column_stack([vectors, np.ones(len(vectors)), (vectors * vectors).sum(axis=1)]) @ weights
+    def kernel(factors: np.ndarray) -> np.ndarray:
+        exponents = factors @ weights
         return np.exp(exponents, out=exponents)
 
     return kernel
 
 
 def _pull(vectors: np.ndarray, support: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
-    kernel, tile = _kernel_with(support, gamma), max(16, _PAIRS_PER_TILE // len(support))
-    return np.concatenate([kernel(vectors[i : i + tile]) @ alpha for i in range(0, len(vectors), tile)])
+    pull, tile = np.zeros(len(vectors)), _PAIRS_PER_TILE // min(len(support), _SUPPORT_PER_TILE)
+    factors = _as_factors(vectors)
+    for start in range(0, len(support), _SUPPORT_PER_TILE):
+        some = slice(start, start + _SUPPORT_PER_TILE)
+        kernel = _kernel_with(support[some], gamma)
+        pull += np.concatenate([kernel(factors[i : i + tile]) @ alpha[some] for i in range(0, len(vectors), tile)])
+    return pull
 
 
 def _optimise(
     vectors: np.ndarray, alpha: np.ndarray, pull: np.ndarray, gamma: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move weight between two rows at a time, chosen for the greatest gain (Fan, Chen and Lin, 2005)."""
-    alpha, pull, kernel = alpha.copy(), pull.copy(), _kernel_with(vectors, gamma)
-    kernel_row = lru_cache(maxsize=_CACHED_PAIRS // len(vectors))(lambda row: kernel(vectors[row : row + 1])[0])
+    alpha, pull, kernel, factors = alpha.copy(), pull.copy(), _kernel_with(vectors, gamma), _as_factors(vectors)
+    kernel_row = lru_cache(maxsize=_CACHED_PAIRS // len(vectors))(lambda row: kernel(factors[row : row + 1])[0])
     cannot_take, cannot_give = np.where(alpha < 1, 0, np.inf), np.where(alpha > 0, 0, np.inf)
     for _ in range(_MAX_STEPS):
         taker = int((pull + cannot_take).argmin())
@@ -113,13 +128,13 @@ def _optimise(
     return alpha, pull
 
 
-def _solve(block: Block, nu: float) -> tuple[np.ndarray, np.ndarray]:
+def _solve(block: Row, nu: float, overlap: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and pulls of a block taken as a group of its own, starting from its outermost rows."""
-    vectors, gamma, n = block.vectors, _gamma(block), len(block.vectors)
+    vectors, gamma, n = block["members"]["vector"], _gamma(block), len(block["members"]["row_id"])
     alpha = np.empty(n)
     alpha[np.argsort(-(vectors * vectors).sum(axis=1), kind="stable")] = np.clip(nu * n - np.arange(n), 0, 1)
     pull = _pull(vectors, vectors[alpha > 0], alpha[alpha > 0], gamma)
-    return _optimise(vectors, alpha, pull, gamma, _SOLVER_OVERLAP * n)
+    return _optimise(vectors, alpha, pull, gamma, overlap * n)
 
 
 def _fit_small(blocks: DataFrame, nu: float) -> Fit:
@@ -127,24 +142,21 @@ def _fit_small(blocks: DataFrame, nu: float) -> Fit:
     return fitted._replace(problems=fitted.problems.unionByName(_unconverged(_divides(fitted.decisions, "decision"))))
 
 
-def _fit_whole(group: Block, nu: float) -> tuple[pa.StructArray, dict]:
-    alpha, pull = _solve(group, nu)
+def _fit_whole(group: Row, nu: float) -> Row:
+    alpha, pull = _solve(group, nu, _SOLVER_OVERLAP)
     rho = (pull[alpha < 1].min() + pull[alpha > 0].max()) / 2
-    support = structs(vector=vector_lists(group.vectors[alpha > 0]), alpha=alpha[alpha > 0])
-    artifact = structs(gamma=[_gamma(group)], rho=[rho], support=one_list(support))
-    return artifact, {"alpha": alpha, "decision": np.round(pull - rho, _DECIMALS)}
+    members = group["members"] | {"alpha": alpha, "decision": np.round(pull - rho, _DECIMALS)}
+    return {"artifact": {"gamma": _gamma(group), "rho": rho, "support": take(members, alpha > 0)}, "decisions": members}
 
 
 def _divides(rows: DataFrame, pull: str) -> DataFrame:
     """Per group, the least pull that can take weight and the greatest that can give some."""
-    least_taker = F.min(F.when(F.col("alpha") < 1, F.col(pull)))
-    greatest_giver = F.max(F.when(F.col("alpha") > 0, F.col(pull)))
-    return rows.groupBy("model_id").agg(
-        F.count("*").alias("n_samples"),
-        least_taker.alias("least_taker"),
-        greatest_giver.alias("greatest_giver"),
-        (greatest_giver - least_taker <= CONVERGED_OVERLAP * F.count("*")).alias("converged"),
+    divides = rows.groupBy("model_id").agg(
+        F.expr("count(*) AS n_samples"),
+        F.expr(f"min({pull}) FILTER (WHERE alpha < 1) AS least_taker"),
+        F.expr(f"max({pull}) FILTER (WHERE alpha > 0) AS greatest_giver"),
     )
+    return divides.selectExpr("*", f"greatest_giver - least_taker <= {CONVERGED_OVERLAP} * n_samples AS converged")
 
 
 def _unconverged(divides: DataFrame) -> DataFrame:
@@ -153,25 +165,19 @@ def _unconverged(divides: DataFrame) -> DataFrame:
 
 
 def _fit_large(groups: LargeGroups, nu: float) -> Fit:
-    def start(block: Block) -> dict:
-        alpha = _solve(block, nu)[0]
-        kept = alpha > 0
-        return {
-            "row_id": block.row_ids[kept],
-            "vector": vector_lists(block.vectors[kept]),
-            "alpha": alpha[kept],
-            "gamma": np.full(kept.sum(), _gamma(block)),
-        }
-
-    support = map_blocks(groups.blocks, start, "row_id bigint, vector array<double>, alpha double, gamma double")
+    def start(block: Row) -> Iterator[Row]:
+        alpha = _solve(block, nu, _START_OVERLAP)[0]
+        yield {**block, "gamma": _gamma(block), "members": take(block["members"] | {"alpha": alpha}, alpha > 0)}
+
+    support = to_rows(map_rows(groups.blocks.drop("scaler"), start, _SUPPORT), "gamma")
     for pass_no in range(1, MAX_PASSES + 1):
         support = materialise(support)
         parts = materialise(_as_parts(groups, support))
-        pulls = decide_in_parts(groups.vectors(), parts).withColumnRenamed("decision", "pull")
+        pulls = decide_in_parts(groups.blocks, parts).withColumnRenamed("decision", "pull")
         rows = materialise(pulls.join(support.select(*_ROW, "alpha"), _ROW, "left").fillna(0.0, ["alpha"]))
         divides = materialise(_divides(rows, "pull"))
         contested = divides.where("NOT converged")
-        if pass_no == MAX_PASSES or contested.count() == 0:
+        if pass_no == MAX_PASSES or contested.isEmpty():
             break
         support = _improve(groups, support, groups.census.join(rows, contested), pass_no)
 
@@ -197,27 +203,26 @@ def _as_parts(groups: LargeGroups, support: DataFrame) -> DataFrame:
 def _improve(groups: LargeGroups, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
     """The support vectors after the contested ones among ``rows`` have been solved again."""
     block_rows = Limits.of(support).block_rows
-    band = materialise(rows.where(F.col("pull").between(F.col("least_taker"), F.col("greatest_giver"))))
+    band = rows.where("pull BETWEEN least_taker AND greatest_giver")
     sizes = band.groupBy("model_id", "n_samples").agg(F.count("*").alias("n_contested"))
-    parameters = sizes.join(support.select("model_id", "gamma").distinct(), "model_id")
 
-    def solve(working_set: pa.Table) -> pa.Table:
-        working_set = working_set.sort_by("row_id")
-        gamma, n_samples, n_contested = (working_set[name][0].as_py() for name in ("gamma", "n_samples", "n_contested"))
-        n_sets = -(-n_contested // block_rows)
+    def solve(key: tuple, working_set: pa.Table) -> Iterator[Row]:
+        group, working_set = dict(zip(keys, key)), working_set.sort_by("row_id")
+        n_sets, vectors = -(-group["n_contested"] // block_rows), matrix(working_set["vector"])
         alpha, pull = working_set["alpha"].to_numpy(), working_set["pull"].to_numpy() / n_sets
-        tolerance = CONVERGED_OVERLAP / 100 * n_samples / n_sets
-        alpha = _optimise(matrix(working_set["vector"]), alpha, pull, gamma, tolerance)[0]
-        solved = working_set.select([*_ROW, "vector", "gamma"]).append_column("alpha", pa.array(alpha))
-        return solved.filter(alpha > 0)
-
-    solved = (
-        groups.census.join(band.select(*_ROW, "alpha", "pull"), parameters)
-        .join(groups.vectors(), _ROW)
+        tolerance = CONVERGED_OVERLAP / 100 * group["n_samples"] / n_sets
+        alpha = _optimise(vectors, alpha, pull, _gamma(group), tolerance)[0]
+        members = {"row_id": working_set["row_id"].to_numpy(), "vector": vectors, "alpha": alpha}
+        yield {**group, "gamma": _gamma(group), "members": take(members, alpha > 0)}
+
+    keys = ["model_id", "working_set", "n_samples", "n_varying", "n_contested"]
+    working_sets = (
+        groups.census.join(band.select(*_ROW, "alpha", "pull"), sizes)
+        .join(groups.vectors("n_varying"), _ROW)
         .withColumn("working_set", share_of("n_contested", block_rows, "row_id", F.lit(pass_no)))
-        .groupBy("model_id", "working_set")
-        .applyInArrow(solve, "model_id string, row_id bigint, vector array<double>, gamma double, alpha double")
+        .groupBy(*keys)
     )
+    solved = to_rows(map_groups(working_sets, solve, _SUPPORT), "gamma")
     return support.join(band, _ROW, "left_anti").unionByName(solved)
 
 
@@ -229,20 +234,22 @@ def load(model: pa.StructScalar) -> Decider:
 
 
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
-    """Decisions of stored models that are cut into parts: the pulls of the parts add up."""
+    """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks.
+
+    The pulls of a model's parts add up.
+    """
+    n_numbers = F.expr("zeroifnull(sum(size(flatten(artifact.support.vector))))")
+    n_parts, last_part, size_bytes = parts.agg(F.count("*"), F.max("part"), 9 * n_numbers).first()
+    if not last_part:
+        lookup = ModelLookup(parts.select("model_id", "artifact"), "model_id", size_bytes)
+        return lookup.apply(to_rows(queries), on_vectors(load), DECISION_FIELDS, dropped=["vector"])
+
     pieces = parts.select("model_id", F.concat_ws("/", "part", "model_id").alias("piece"), "artifact")
-    models = materialise(
-        pieces.groupBy("model_id").agg(
-            F.collect_list("piece").alias("pieces"),
-            F.max("artifact.rho").alias("rho"),
-            F.sum(F.size(F.flatten("artifact.support.vector"))).alias("n_numbers"),
-        )
-    )
-    n_models, n_numbers = models.agg(F.count("*"), F.sum("n_numbers")).first()
-    visits = join_per_key(queries, models, ["model_id"], "n_numbers", n_keys=n_models).select(
-        *_ROW, "vector", "rho", F.explode("pieces").alias("piece")
+    models = pieces.groupBy("model_id").agg(
+        F.collect_list("piece").alias("pieces"), F.max("artifact.rho").alias("rho"), F.count("*").alias("n_parts")
     )
+    visits = join_per_key(queries, models, ["model_id"], "n_parts", n_keys=n_parts).withColumn("piece", F.explode("pieces"))
     unshifted = pieces.select("piece", F.col("artifact").withField("rho", F.lit(0.0)).alias("artifact"))
-    lookup = ModelLookup(unshifted, "piece", 9 * (n_numbers or 0))
-    pulls = lookup.apply(visits, on_vectors(load), DECISION_FIELDS, dropped=["vector", "piece"])
+    lookup = ModelLookup(unshifted, "piece", size_bytes)
+    pulls = lookup.apply(to_rows(visits, "rho", "piece"), on_vectors(load), DECISION_FIELDS, dropped=["vector", "piece"])
     return pulls.groupBy(*_ROW).agg((F.sum("decision") - F.max("rho")).alias("decision"))

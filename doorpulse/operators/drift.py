@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.numeric import named, present
+from doorpulse.functions.numeric import named, present, present_sql
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import DOOR_KEYS, FEATURES, available_features
@@ -64,12 +64,10 @@ def feature_sums(features: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The table is aggregated as it is and only the sums are unpivoted. Works on streams too.
     """
-    cells = []
-    for name in available_features(features):
-        value = present(F.col(name).cast("double"))
-        cells += [F.lit(name), F.count(value), F.sum(value)]
-    wide = features.groupBy(*keys).agg(F.count("*").alias("n_samples"), F.struct(*cells).alias("cells"))
-    return wide.selectExpr(*keys, "n_samples", f"stack({len(cells) // 3}, cells.*) AS (feature, n_present, total)")
+    values = {name: present_sql(f"double({name})") for name in available_features(features)}
+    cells = ", ".join(f"'{name}', count({value}), sum({value})" for name, value in values.items())
+    wide = features.groupBy(*keys).agg(F.count("*").alias("n_samples"), F.expr(f"struct({cells}) AS cells"))
+    return wide.selectExpr(*keys, "n_samples", f"stack({len(values)}, cells.*) AS (feature, n_present, total)")
 
 
 def measure_drift(sums: DataFrame, baseline: DataFrame) -> DataFrame:

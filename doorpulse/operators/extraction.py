@@ -6,40 +6,36 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import materialise
 from doorpulse.operators.features import waveform_features
 from doorpulse.operators.recordings import identity_columns
-from doorpulse.operators.samples import MIN_SAMPLES, Segments, as_whole, is_valid
-from doorpulse.schemas import DOOR_KEYS
-
-_DESCRIPTION = ("recorded_at", *DOOR_KEYS, "operation", "filename")
+from doorpulse.operators.samples import MIN_SAMPLES, Segments, as_whole
+from doorpulse.schemas import DOOR_KEYS, FEATURES, READINGS
 
 
 class Extraction:
-    """Every parsed file ends up in either ``features`` or ``rejects``. Files are parsed once for both."""
+    """Every parsed file ends up in either ``features`` or ``rejects``.
 
-    def __init__(self, parsed: DataFrame):
-        valid = F.filter("points", lambda point: is_valid(point["t"], point["current_left"]))
-        self._files = materialise(
-            parsed.withColumn("samples", valid).select(
-                *identity_columns(F.col("path")),
-                F.col("path").alias("filename"),
-                "size_bytes",
-                "samples",
-                F.array_max("points.current_right").isNull().alias("borrowed"),
-                F.coalesce("fault", F.when(F.size("samples") < MIN_SAMPLES, "few_points")).alias("reason"),
-            )
-        )
+    Files are parsed once for both, and their samples never leave the task that parsed them.
+    """
 
-    def has_features(self) -> bool:
-        return not self._files.where(F.col("reason").isNull()).isEmpty()
+    def __init__(self, parsed: DataFrame):
+        has_invalid = "isnan(array_max(t)) OR isnan(array_max(current_left))"
+        valid = f"filter(arrays_zip({', '.join(READINGS)}), row -> NOT (isnan(row.t) OR isnan(row.current_left)))"
+        reason = F.expr(f"coalesce(fault, IF(size(coalesce(valid.t, t)) < {MIN_SAMPLES}, 'few_points', NULL)) AS reason")
+        files = parsed.selectExpr(
+            "*", f"IF({has_invalid}, {valid}, NULL) AS valid", "isnan(array_min(current_right)) AS borrowed"
+        ).withColumn("file", F.struct(*identity_columns(F.col("path")), "path", "size_bytes", reason))
+        # A rejected file passes through the aggregation on one blank sample.
+        samples = (f"IF(file.reason IS NULL, coalesce(valid.{name}, {name}), array(0D)) AS {name}" for name in READINGS)
+        described = waveform_features(Segments(as_whole(files.selectExpr("file", "borrowed", *samples))), ["file"])
+        self._files = materialise(described.select("file.*", *FEATURES))
 
     def features(self) -> DataFrame:
         """One row per usable file."""
-        usable = self._files.where(F.col("reason").isNull()).select(*_DESCRIPTION, "samples", "borrowed")
-        return waveform_features(Segments(as_whole(usable)), _DESCRIPTION).withColumn("label", F.lit(0))
+        usable = self._files.where("reason IS NULL")
+        return usable.selectExpr("recorded_at", *DOOR_KEYS, "operation", "path AS filename", *FEATURES, "0 AS label")
 
     def rejects(self) -> DataFrame:
         """The other files, each with the first reason that applies."""
-        rejected = self._files.where(F.col("reason").isNotNull())
-        return rejected.select(F.col("filename").alias("path"), "reason", "size_bytes")
+        return self._files.where("reason IS NOT NULL").select("path", "reason", "size_bytes")
 
     def counts(self) -> DataFrame:
         """One row: how many files were taken, extracted and skipped."""

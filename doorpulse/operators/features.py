@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.functions.numeric import named, sorted_quantile
+from doorpulse.functions.numeric import sorted_quantile
 from doorpulse.operators.samples import SIGNALS, Segments, unpack
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.schemas import FEATURES
@@ -31,21 +31,20 @@ SIDE_FEATURES = (
 
 def waveform_features(segments: Segments, keys: Sequence[str] = ("recording_id",)) -> DataFrame:
     """One row per recording: its keys and the features of its combined current."""
-    current = F.col("combined")
-    n, spread = F.count(current).cast("double"), F.max(current) - F.min(current)
+    n, spread = "double(count(combined))", "(max(combined) - min(combined))"
     # Spark's moments describe a population; these factors correct them for the size of the sample.
-    skewness = F.skewness(current) * F.sqrt(n * (n - 1)) / (n - 2)
-    kurtosis = ((n + 1) * F.kurtosis(current) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    skewness = f"skewness(combined) * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+    kurtosis = f"(({n} + 1) * kurtosis(combined) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
     totals = _signal_totals("combined") | {
-        "data_points": F.count("*"),
+        "data_points": "count(*)",
         "range_current": spread,
-        "duration": F.max_by("t", "point_no") - F.min_by("t", "point_no"),
-        "skewness": F.when(n >= 3, F.when(spread > 0, skewness).otherwise(0.0)),
-        "kurtosis": F.when(n >= 4, F.when(spread > 0, kurtosis).otherwise(0.0)),
-        "mean_current_left": F.avg("current_left"),
-        "mean_current_right": F.avg("current_right"),
-        "max_current_left": F.max("current_left"),
-        "max_current_right": F.max("current_right"),
+        "duration": "max_by(t, point_no) - min_by(t, point_no)",
+        "skewness": f"CASE WHEN {n} < 3 THEN NULL WHEN {spread} > 0 THEN {skewness} ELSE 0 END",
+        "kurtosis": f"CASE WHEN {n} < 4 THEN NULL WHEN {spread} > 0 THEN {kurtosis} ELSE 0 END",
+        "mean_current_left": "avg(current_left)",
+        "mean_current_right": "avg(current_right)",
+        "max_current_left": "max(current_left)",
+        "max_current_right": "max(current_right)",
     }
     summaries = _summarise(segments, keys, totals, {"combined": QUARTILES})
     return summaries.selectExpr(*keys, *(name if name in GAP_PROOF else _if_gapless(name) for name in FEATURES))
@@ -53,32 +52,30 @@ def waveform_features(segments: Segments, keys: Sequence[str] = ("recording_id",
 
 def side_features(segments: Segments) -> DataFrame:
     """Two rows per recording that describe the left and the right door leaf alone."""
-    totals = {side: F.struct(*named(_signal_totals(f"current_{side}"))) for side in SIDES}
-    totals |= {"data_points": F.count("*"), "stand_in": F.bool_or("right_from_left")}
-    medians = {f"current_{side}": {f"{side}_median": 0.5} for side in SIDES}
-    leaves = [F.col(side).withField("p50_current", F.col(f"{side}_median")).alias(side) for side in SIDES]
+    totals = {f"{side}_{name}": total for side in SIDES for name, total in _signal_totals(f"current_{side}").items()}
+    totals |= {"data_points": "count(*)", "left_borrowed": "false", "right_borrowed": "bool_or(right_from_left)"}
+    medians = {f"current_{side}": {f"{side}_p50_current": 0.5} for side in SIDES}
+    described = ("borrowed", "gapless", *SIDE_FEATURES)
+    leaves = [F.expr(f"struct({', '.join(f'{side}_{name} AS {name}' for name in described)}) AS {side}") for side in SIDES]
     return (
         _summarise(segments, ["recording_id"], totals, medians)
-        .unpivot(["recording_id", "stand_in", "data_points"], leaves, "side", "leaf")
+        .unpivot(["recording_id", "data_points"], leaves, "side", "leaf")
         .select("*", "leaf.*")
-        .withColumn("borrowed", F.col("stand_in") & (F.col("side") == "right"))
         .selectExpr("recording_id", "side", "borrowed", "data_points", *map(_if_gapless, SIDE_FEATURES))
     )
 
 
-def _signal_totals(signal: str) -> dict[str, Column]:
-    current, step = F.col(signal), F.abs(f"{signal}_step")
-    energy = F.sum(current * current)
+def _signal_totals(signal: str) -> dict[str, str]:
     return {
-        "gapless": F.count(current) == F.count("*"),
-        "mean_current": F.avg(current),
-        "std_current": F.stddev_pop(current),
-        "max_current": F.max(current),
-        "min_current": F.min(current),
-        "rms_current": F.sqrt(energy / F.count("*")),
-        "energy": energy,
-        "mean_diff": F.avg(step),
-        "max_diff": F.max(step),
+        "gapless": f"count({signal}) = count(*)",
+        "mean_current": f"avg({signal})",
+        "std_current": f"stddev_pop({signal})",
+        "max_current": f"max({signal})",
+        "min_current": f"min({signal})",
+        "rms_current": f"sqrt(sum({signal} * {signal}) / count(*))",
+        "energy": f"sum({signal} * {signal})",
+        "mean_diff": f"avg(abs({signal}_step))",
+        "max_diff": f"max(abs({signal}_step))",
     }
 
 
@@ -87,24 +84,25 @@ def _if_gapless(name: str) -> str:
 
 
 def _summarise(
-    segments: Segments, keys: Sequence[str], totals: Mapping[str, Column], quantiles: Mapping[str, Mapping[str, float]]
+    segments: Segments, keys: Sequence[str], totals: Mapping[str, str], quantiles: Mapping[str, Mapping[str, float]]
 ) -> DataFrame:
-    """Per recording, aggregates over its samples and the named quantiles of some of its signals.
+    """Per recording, SQL aggregates over its samples and the named quantiles of some of its signals.
 
     A whole recording is summarised in the task that holds it, where its quantiles only need a sort of
-    its own array. A split one is summarised from partial aggregates and never gathered.
+    its own array. A split one is summarised from partial aggregates and never gathered. The quantiles
+    of a signal with gaps mean nothing.
     """
-    whole = segments.whole
+    whole, aggregates = segments.whole, [F.expr(f"{total} AS {name}") for name, total in totals.items()]
     for signal, fractions in quantiles.items():
-        whole = whole.withColumn("ordered", F.sort_array(F.array_compact(F.transform("samples", SIGNALS[signal]))))
-        whole = whole.withColumns({name: sorted_quantile(F.col("ordered"), q) for name, q in fractions.items()})
-    known = {name: F.max(name) for fractions in quantiles.values() for name in fractions}
-    summaries = unpack(whole.drop("ordered"), steps=True).groupBy(*keys).agg(*named({**totals, **known}))
+        whole = whole.selectExpr("*", f"sort_array({SIGNALS[signal]}) AS ordered")
+        whole = whole.withColumns({name: sorted_quantile("ordered", q) for name, q in fractions.items()}).drop("ordered")
+    known = (F.expr(f"max({name}) AS {name}") for fractions in quantiles.values() for name in fractions)
+    summaries = unpack(whole.drop("seq"), steps=True).groupBy(*keys).agg(*aggregates, *known)
     if segments.split is None:
         return summaries
 
-    split = unpack(segments.split, steps=True).groupBy(*keys).agg(*named(totals))
-    sizes = segments.split.groupBy(*keys).agg(F.sum(F.size("samples")).alias("n_samples"))
+    split = unpack(segments.split, steps=True).groupBy(*keys).agg(*aggregates)
+    sizes = segments.split.groupBy(*keys).agg(F.sum(F.size("seq")).alias("n_samples"))
     for signal, fractions in quantiles.items():
         split = split.join(exact_quantiles(unpack(segments.split), keys, signal, fractions, sizes=sizes), list(keys))
     return summaries.unionByName(split)

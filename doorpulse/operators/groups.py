@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from doorpulse.functions.identity import level_of, model_id
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import present_sql
 from doorpulse.functions.times import in_days_before
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.ranking import number_rows
@@ -70,9 +70,9 @@ def door_eligibility(features: DataFrame) -> DataFrame:
 
 def fit_status(features: DataFrame, levels: Sequence[str] = LEVELS, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
     """For every group and detector, whether training yields a model, and if not, why."""
-    missing = F.array(*(F.when(F.count(present(name)) == 0, name) for name in available_features(features)))
+    missing = ", ".join(f"IF(count({present_sql(name)}) = 0, '{name}', NULL)" for name in available_features(features))
     groups = _by_group(features, levels).agg(
-        F.count("*").alias("n_samples"), F.array_compact(missing).alias("missing_features")
+        F.count("*").alias("n_samples"), F.expr(f"array_compact(array({missing})) AS missing_features")
     )
     status = (
         F.when(~is_eligible(), "skipped")

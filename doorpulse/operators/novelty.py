@@ -43,16 +43,14 @@ def calibrated_labels(features: DataFrame, cutoff: datetime, thresholds: Thresho
     """
     training, decided = _split_at(features, cutoff)
     rows = training.rows.census.join(decided, training.distributions.drop("feature_cols"), "left")
-    decision = F.col("decision")
-    normalised = on_training_scale(decision, F.col("decision_min"), F.col("decision_max"))
-    score = calibrated_score(decision, F.struct("score_mean", "score_std", "decision_min", "decision_max"))
-    return rows.select(
-        "row_id",
-        "model_id",
-        normalised.alias("normalised"),
-        score.alias("score"),
-        label_of(score, thresholds.warning, thresholds.danger).alias("label"),
-        label_of(normalised, F.col("score_p95") - NEGLIGIBLE, F.col("score_p99") - NEGLIGIBLE).alias("model_label"),
+    scored = rows.withColumn("distribution", F.struct("score_mean", "score_std", "decision_min", "decision_max"))
+    scored = scored.withColumns(
+        {"normalised": on_training_scale("decision"), "score": calibrated_score("decision", "distribution")}
+    )
+    return scored.select(
+        *("row_id", "model_id", "normalised", "score"),
+        label_of("score", thresholds.warning, thresholds.danger).alias("label"),
+        label_of("normalised", f"score_p95 - {NEGLIGIBLE}", f"score_p99 - {NEGLIGIBLE}").alias("model_label"),
     )
 
 

@@ -1,24 +1,35 @@
 """Cleaning: from loose, repeated and unordered samples to the ordered signal of each recording.
 
-Samples are packed into arrays before they are shuffled. That drops copies where they are read and
-moves one row per recording instead of hundreds. An array holds one *segment*, a bounded range of
-sample positions, so a logger that never stops yields many segments on many tasks.
+Samples are packed into arrays before they are shuffled, which moves one row per recording instead of
+hundreds. A recording too long for one row is first rid of its copies and then cut into *segments*, bounded
+ranges of sample positions, so a logger that never stops yields many segments on many tasks.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import named, present
+from doorpulse.functions.numeric import present, present_sql
 from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.schemas import READINGS
 
 # A recording with fewer valid samples says nothing about the door.
 MIN_SAMPLES = 10
 
-READINGS = ("t", "current_left", "current_right")
+# A sample counts if it has a time and a left current; the right one may be missing.
+_IS_VALID = f"({present_sql('t')} IS NOT NULL AND {present_sql('current_left')} IS NOT NULL)"
+
+# Each signal of a segment as an array. Ruling out nulls lets Spark sort it without boxing.
+_RIGHT = "IF(borrowed, current_left, current_right)"
+SIGNALS = {
+    "current_left": "current_left",
+    "current_right": _RIGHT,
+    "combined": f"zip_with(current_left, {_RIGHT}, (l, r) -> coalesce((l + r) / 2, double('NaN')))",
+}
 
 
 @dataclass(frozen=True)
@@ -26,9 +37,11 @@ class Segments:
     """Recordings as rows of ordered valid samples: ``whole`` in one row each, ``split`` in several.
 
     Columns beside the recording's keys:
-        samples: structs of seq, t, current_left and current_right, by ascending seq.
+        seq, t, current_left, current_right: arrays with one entry per sample, by ascending seq.
+            A missing right current is NaN there, because collecting a list would skip a null.
         borrowed: the recording has no right channel at all, so the left stands in for it.
-        n_before, previous: the number of valid samples in earlier segments, and the last of them.
+        n_before: the number of valid samples in earlier segments.
+        previous_left, previous_right: the currents of the last of those.
     """
 
     whole: DataFrame
@@ -38,55 +51,52 @@ class Segments:
         return self.whole if self.split is None else self.whole.unionByName(self.split)
 
 
-def is_valid(t: Column, current_left: Column) -> Column:
-    """A sample counts if it has a time and a left current; the right one may be missing."""
-    return t.isNotNull() & current_left.isNotNull()
-
-
-def left_current(sample: Column) -> Column:
-    return sample["current_left"]
-
-
-def right_current(sample: Column) -> Column:
-    return F.when(F.col("borrowed"), left_current(sample)).otherwise(sample["current_right"])
-
-
-def combined_current(sample: Column) -> Column:
-    return (left_current(sample) + right_current(sample)) / 2
-
-
-SIGNALS = {"current_left": left_current, "current_right": right_current, "combined": combined_current}
-
-
 def as_whole(packed: DataFrame) -> DataFrame:
-    """Mark rows with ``samples`` and ``borrowed`` as holding their entire recording."""
-    sample_type = packed.schema["samples"].dataType.elementType
-    return packed.withColumns({"n_before": F.lit(0).cast("bigint"), "previous": F.lit(None).cast(sample_type)})
+    """Mark rows with sample arrays and ``borrowed`` as holding their entire recording."""
+    return packed.selectExpr("*", "0L AS n_before", "double(NULL) AS previous_left", "double(NULL) AS previous_right")
 
 
 def pack(points: DataFrame, carried: Sequence[str] = ()) -> Segments:
     """The segments of all recordings with enough valid samples. Samples keep the ``carried`` columns."""
     length = Limits.of(points).segment_samples
-    outlying = points.where((F.col("seq") < 0) | (F.col("seq") >= length))
-    long_enough = F.size("samples") >= MIN_SAMPLES
-    if outlying.isEmpty():
-        return Segments(as_whole(_collect(points, F.lit(0), carried).where(long_enough).drop("segment")))
+    overlong = points.groupBy("recording_id").count().where(f"count > {length}")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return as_whole(_collect(rows, ["recording_id"], carried, MIN_SAMPLES))
+
+    if overlong.isEmpty():
+        return Segments(whole(points))
 
-    segment = F.floor(F.col("seq") / length)
     keys = ["recording_id", "segment"]
-    split_keys = outlying.select("recording_id", F.explode(F.array(segment, F.lit(0))).alias("segment")).distinct()
-    packed = materialise(_collect(points, segment, carried).join(split_keys.withColumn("split", F.lit(True)), keys, "left"))
-    whole, parts = packed.where(F.col("split").isNull() & long_enough), packed.where("split")
+    marked = join_per_key(points, overlong, ["recording_id"], "count", "left")
+    distinct = marked.where("count IS NOT NULL").dropDuplicates(["recording_id", "seq"])
+    parts = materialise(_collect(distinct.withColumn("segment", F.floor(F.col("seq") / length)), keys, carried, 0))
     split = join_per_key(parts.drop("borrowed"), _context(parts), keys, "n_before")
-    return Segments(as_whole(whole.drop("segment", "split")), materialise(split.drop("segment", "split")))
+    return Segments(whole(marked.where("count IS NULL")), split.drop("segment"))
 
 
-def _collect(points: DataFrame, segment: Column, carried: Sequence[str]) -> DataFrame:
-    sample = F.when(is_valid(F.col("t"), F.col("current_left")), F.struct("seq", *READINGS, *carried))
+def _collect(points: DataFrame, keys: Sequence[str], carried: Sequence[str], min_samples: int) -> DataFrame:
+    """One list per column is several times cheaper to collect than one list of structs.
+
+    Array functions that take a lambda are interpreted, so only lists that need it are sorted and filtered.
+    """
+    values = {name: name for name in ("seq", *READINGS, *carried)}
+    values["current_right"] = f"coalesce({present_sql('current_right')}, double('NaN'))"
+    ranked = f"sort_array(arrays_zip({', '.join(values)}))"
+    first_copies = "filter(ranked, (sample, i) -> i = 0 OR sample.seq != ranked[i - 1].seq)"
     return (
-        points.withColumns({name: present(name) for name in READINGS})
-        .groupBy("recording_id", segment.alias("segment"))
-        .agg(F.sort_array(F.collect_set(sample)).alias("samples"), (F.count("current_right") == 0).alias("borrowed"))
+        points.selectExpr(
+            *keys,
+            *(f"IF({_IS_VALID}, {value}, NULL) AS {name}" for name, value in values.items()),
+            f"{present_sql('current_right')} IS NULL AS borrowed",
+        )
+        .groupBy(*keys)
+        .agg(F.expr("bool_and(borrowed) AS borrowed"), *(F.expr(f"collect_list({name}) AS {name}") for name in values))
+        .selectExpr("*", "size(array_distinct(seq)) AS n_valid")
+        .where(f"n_valid >= {min_samples}")
+        .selectExpr("*", f"IF(n_valid = size(seq) AND seq = sort_array(seq), NULL, {ranked}) AS ranked")
+        .selectExpr("*", f"IF(n_valid = size(seq), ranked, {first_copies}) AS repaired")
+        .selectExpr(*keys, "borrowed", *(f"coalesce(repaired.{name}, {name}) AS {name}" for name in values))
     )
 
 
@@ -94,12 +104,9 @@ def _context(packed: DataFrame) -> DataFrame:
     """What each segment must know about the rest of its recording. No sample arrays are moved for it."""
     recording = Window.partitionBy("recording_id")
     earlier = recording.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    outlines = packed.select(
-        "recording_id",
-        "segment",
-        "borrowed",
-        F.size("samples").alias("n_valid"),
-        F.try_element_at("samples", F.lit(-1)).alias("last"),
+    last = "struct(element_at(current_left, -1) AS previous_left, element_at(current_right, -1) AS previous_right)"
+    outlines = packed.selectExpr(
+        "recording_id", "segment", "borrowed", "size(seq) AS n_valid", f"IF(size(seq) > 0, {last}, NULL) AS last"
     )
     context = outlines.select(
         "recording_id",
@@ -109,7 +116,7 @@ def _context(packed: DataFrame) -> DataFrame:
         F.last("last", ignorenulls=True).over(earlier).alias("previous"),
         F.sum("n_valid").over(recording).alias("n_total"),
     )
-    return context.where(F.col("n_total") >= MIN_SAMPLES).drop("n_total")
+    return context.where(f"n_total >= {MIN_SAMPLES}").selectExpr("* EXCEPT (previous, n_total)", "previous.*")
 
 
 def unpack(segments: DataFrame, steps: bool = False) -> DataFrame:
@@ -117,16 +124,29 @@ def unpack(segments: DataFrame, steps: bool = False) -> DataFrame:
 
     With ``steps``, each signal also has a ``<signal>_step``: its change since the previous valid sample.
     """
-    keys = [name for name in segments.columns if name not in ("samples", "borrowed", "n_before", "previous")]
-    entries, sample = F.col("samples"), F.col("entry.samples" if steps else "entry")
-    columns = {name: sample[name] for name in segments.schema["samples"].dataType.elementType.names}
-    columns |= {name: signal(sample) for name, signal in SIGNALS.items()}
+    arrays = {field.name: field.name for field in segments.schema if isinstance(field.dataType, ArrayType)}
+    context = ("borrowed", "n_before", "previous_left", "previous_right")
+    keys = [name for name in segments.columns if name not in (*arrays, *context)]
+    stored = [name for name in arrays if name != "current_right"]
+    right, right_before = "nanvl(current_right, NULL)", "nanvl(right_before, NULL)"
+    derived = [f"{right} AS current_right", f"(current_left + {right}) / 2 AS combined"]
+    arrays["current_right"] = _RIGHT
     if steps:
-        before = F.slice(F.concat(F.array("previous"), "samples"), 1, F.size("samples"))
-        entries = F.arrays_zip("samples", before.alias("before"))
-        columns |= {f"{name}_step": columns[name] - signal(F.col("entry.before")) for name, signal in SIGNALS.items()}
-    columns |= {"point_no": F.col("n_before") + F.col("index") + 1, "right_from_left": F.col("borrowed")}
-    return segments.select("*", F.posexplode(entries).alias("index", "entry")).select(*keys, *named(columns))
+        previous_right = "IF(borrowed, previous_left, previous_right)"
+        arrays["left_before"] = "slice(concat(array(previous_left), current_left), 1, size(t))"
+        arrays["right_before"] = f"slice(concat(array({previous_right}), {_RIGHT}), 1, size(t))"
+        derived += [
+            "current_left - left_before AS current_left_step",
+            f"{right} - {right_before} AS current_right_step",
+            f"(current_left + {right}) / 2 - (left_before + {right_before}) / 2 AS combined_step",
+        ]
+    beside = [*keys, "borrowed", "n_before"]
+    return (
+        segments.selectExpr(*beside, *(f"{array} AS {name}" for name, array in arrays.items()))
+        .selectExpr(*beside, f"posexplode(arrays_zip({', '.join(arrays)})) AS (index, sample)")
+        .selectExpr(*keys, "n_before + index + 1 AS point_no", "borrowed AS right_from_left", "sample.*")
+        .selectExpr(*keys, "point_no", "right_from_left", *stored, *derived)
+    )
 
 
 def quality_by_door(points: DataFrame) -> DataFrame:
@@ -134,7 +154,7 @@ def quality_by_door(points: DataFrame) -> DataFrame:
 
     Distinct samples are counted as bits in words of 64 positions, which keeps the shuffle small.
     """
-    valid = is_valid(present("t"), present("current_left"))
+    valid = F.expr(_IS_VALID)
     has_right = present("current_right").isNotNull()
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("seq", F.lit(64)).cast("int"))
     words = points.groupBy("door_id", "recording_id", F.shiftright("seq", 6)).agg(

@@ -1,31 +1,39 @@
 """Prepare each group's features for the detectors: fill gaps, clip extremes, standardise.
 
-Rows are shuffled once, into blocks. A group that is one block then has all it needs in its own row;
-the blocks of a large group exchange only their sums. Sums are taken around the median, which keeps
-them accurate and lets the gaps that the median fills add nothing.
+Rows are shuffled once, into the blocks that the detectors need anyway. A small group is prepared by the
+task that packs it, which saves three aggregations and three joins. The blocks of a large group stay where
+they are and exchange only counts and sums. Sums are taken around the median, which keeps them accurate
+and lets the gaps that the median fills add nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, concurrently, materialise, task_count
-from doorpulse.functions.numeric import array_sum, present, share_of, sorted_quantile
+from doorpulse.cluster import Limits, materialise, task_count
+from doorpulse.functions.numeric import repeatable_sum, share_of
 from doorpulse.functions.verdicts import NEGLIGIBLE
-from doorpulse.operators.blocks import Census, LargeGroups, TrainingSet, to_blocks, to_rows
+from doorpulse.operators.blocks import MEMBERS, Census, LargeGroups, TrainingSet, to_rows, usual_block_rows
 from doorpulse.operators.groups import is_eligible
-from doorpulse.operators.spread.quantiles import exact_quantiles
+from doorpulse.operators.spread.arrow import lists, matrix
+from doorpulse.operators.spread.tasks import Columns, Row, map_groups, map_rows
 from doorpulse.schemas import available_features
 
 CLIP_DEVIATIONS = 3
 
-_STATISTICS = ("n_missing", "median", "clip_low", "clip_high", "center", "scale")
-_BYTES_PER_FEATURE = 64
+# Turns a block's raw values into its final ones, given the statistics of each feature.
+Finish = Callable[[np.ndarray, Columns], np.ndarray]
 
-# Blocks reach tasks by hash. Several small ones per task even out far better than one of full size.
-_BLOCKS_PER_TASK = 4
+_PREPARED = f"""
+    model_id string, n_samples bigint, {MEMBERS}, features array<struct<
+        n_missing: bigint, median: double, clip_low: double, clip_high: double,
+        center: double, scale: double, varies: boolean>>"""
+_PACKED = f"{_PREPARED}, middles array<struct<low: double, high: double>>"
+_BYTES_PER_FEATURE = 96
 
 
 class Scaling:
@@ -38,162 +46,230 @@ class Scaling:
         self._names = tuple(available_features(grouped) if feature_names is None else feature_names)
         if not self._names:
             raise ValueError("the table has none of the feature columns")
-        rows = grouped.select("model_id", "row_id", *self._names)
-        block_rows = Limits.of(rows).block_rows
-        sizes = rows.groupBy("model_id").agg(F.count("*").alias("n_samples")).where(is_eligible())
-        is_large = F.col("n_samples") > block_rows
-        counts = sizes.agg(_census_of(F.lit(True)), _census_of(is_large)).first()
+        values = ", ".join(f"CAST(`{name}` AS double)" for name in self._names)
+        self._rows = grouped.selectExpr("model_id", "row_id", f"array({values}) AS vector")
+        sizes = self._rows.groupBy("model_id").agg(F.count("*").alias("n_samples")).where(is_eligible())
+        is_large = f"n_samples > {Limits.of(grouped).block_rows}"
+        self._large_sizes = sizes.where(is_large)
+        counts = sizes.agg(_census_of("true"), _census_of(is_large)).first()
         self._census, self._large_census = (Census(*census) for census in counts)
 
-        # The fitted blocks of the small groups, followed by those of the large ones if there are any.
-        self._fitted = []
-        if self._large_census.n_groups:
-            sized = self._large_census.join(rows, materialise(sizes.where(is_large)), "left")
-            dealt = sized.where(is_large).withColumn("block", share_of("n_samples", block_rows / _BLOCKS_PER_TASK, "row_id"))
-            blocks = materialise(self._pack(dealt, self._large_census.n_rows, "model_id", "n_samples", "block"))
-            self._fitted.append(_fit_large(LargeGroups(blocks.drop("block"), self._large_census, len(self._names))))
-            rows = sized.where(F.col("n_samples").isNull())
-        self._fitted.insert(0, _fit_small(self._pack(rows, self._census.n_rows - self._large_census.n_rows, "model_id")))
-
     def statistics(self) -> DataFrame:
         """One row per group and feature. A feature that is missing throughout has no numbers."""
-        groups = self._all_blocks().select("model_id", "n_samples", "features").dropDuplicates(["model_id"])
-        return groups.select("model_id", "n_samples", F.posexplode("features")).select(
-            "model_id",
-            F.get(F.lit(list(self._names)), "pos").alias("feature"),
-            "n_samples",
-            *(f"col.{name}" for name in _STATISTICS),
-        )
+        small, *large = (blocks.drop("members") for blocks in self._prepare(None))
+        groups = small.unionByName(large[0].dropDuplicates(["model_id"])) if large else small
+        feature = F.get(F.lit(list(self._names)), "pos").alias("feature")
+        listed = groups.select("model_id", "n_samples", F.posexplode("features"))
+        return listed.select("model_id", feature, "n_samples", "col.*").drop("varies")
 
     def clipped(self) -> DataFrame:
         """Each group's rows with one filled and clipped column per feature."""
-        rows = to_rows(self._all_blocks().withColumn("columns", _each_value(_fill_and_clip)), len(self._names))
+        rows = to_rows(reduce(DataFrame.unionByName, self._prepare(_fill_and_clip)))
         return rows.selectExpr("model_id", "row_id", *(f"vector[{i}] AS `{n}`" for i, n in enumerate(self._names)))
 
     def training_set(self) -> TrainingSet:
         """The standardised blocks of the groups in which no feature is missing throughout."""
-        small, *large = concurrently(self._fitted[0].sparkSession, *(partial(_standardised, b) for b in self._fitted))
-        large_groups = LargeGroups(large[0], self._large_census, len(self._names)) if large else None
+        *stored, pending = self._prepare(_standardise)
+        small, *large = (
+            blocks.where("size(array_compact(features.median)) = size(features)").selectExpr(
+                "model_id",
+                "n_samples",
+                "members",
+                "struct(features.center, features.scale) AS scaler",
+                "size(array_remove(features.varies, false)) AS n_varying",
+            )
+            for blocks in (*stored, materialise(pending))
+        )
+        large_groups = LargeGroups(large[0], self._large_census) if large else None
         return TrainingSet(self._names, small, large_groups, self._census)
 
-    def _all_blocks(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._fitted)
+    def _prepare(self, finish: Finish | None) -> list[DataFrame]:
+        """The finished blocks of the small groups, then those of the large ones if there are any.
 
-    def _pack(self, rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-        groups = rows.repartition(task_count(rows, n_rows), *keys).groupBy(*keys)
-        blocks = to_blocks(groups, ["row_id"], [f"CAST(`{name}` AS double)" for name in self._names])
-        return blocks.withColumn("columns", F.transform("columns", lambda column: F.transform(column, present)))
+        All but the last are already stored. Without ``finish``, blocks have statistics but no members.
+        """
+        rows, keys = self._rows, ["model_id"]
+        if self._large_census.n_groups:
+            block = share_of("n_samples", usual_block_rows(rows), "row_id")
+            rows = self._large_census.join(rows, self._large_sizes, "left").withColumn("block", block)
+            keys += ["n_samples", "block"]
+        groups = rows.repartition(task_count(rows, self._census.n_rows), *keys).groupBy(*keys)
+        packed = map_groups(groups, partial(_pack, finish=finish), _PACKED).where(is_eligible())
+        if not self._large_census.n_groups:
+            return [packed.drop("middles")]
 
+        packed = materialise(packed)
+        fitted = _LargeFit(packed.where("features IS NULL"), self._large_census, len(self._names)).blocks()
+        large = map_rows(fitted, lambda block: [_finished(block, finish)], _PREPARED)
+        return [packed.where("features IS NOT NULL").drop("middles"), large]
 
-def _census_of(counted: Column) -> Column:
-    size = F.when(counted, F.col("n_samples"))
-    return F.struct(F.count(size), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size)))
 
+def _census_of(counted: str) -> Column:
+    size = f"IF({counted}, n_samples, NULL)"
+    return F.expr(f"struct(count({size}), zeroifnull(sum({size})), zeroifnull(max({size})))")
 
-def _fit_small(blocks: DataFrame) -> DataFrame:
-    def start(ordered: Column) -> Column:
-        return _unclipped(sorted_quantile(ordered, 0.5), F.col("n_samples") - F.size(ordered))
 
-    starts = F.transform(F.transform("columns", lambda column: F.sort_array(F.array_compact(column))), start)
-    eligible = blocks.withColumn("n_samples", F.size("row_ids").cast("bigint")).where(is_eligible())
-    return _fit(eligible.withColumn("features", starts), lambda rows: rows.withColumn("sums", _block_sums()))
+def _pack(key: tuple, rows: pa.Table, finish: Finish | None) -> Iterator[Row]:
+    """One block: finished if it is a whole group, else raw and with the middle values of each feature."""
+    row_ids = rows["row_id"].to_numpy()
+    order = np.argsort(row_ids, kind="stable")
+    values = matrix(rows["vector"])[order]
+    values[np.isinf(values)] = np.nan
+    block = {"model_id": key[0], "members": {"row_id": row_ids[order], "vector": values}}
+    if len(key) > 1 and key[1] is not None:
+        yield {**block, "n_samples": key[1], "middles": _middles(values)}
+    else:
+        yield _finished({**block, "n_samples": len(values), "features": _fit_whole(values)}, finish)
 
 
-def _fit_large(groups: LargeGroups) -> DataFrame:
-    keys = ["model_id", "n_samples", "position"]
+def _finished(block: Row, finish: Finish | None) -> Row:
+    members = block["members"]
+    return {**block, "members": finish and {**members, "vector": finish(members["vector"], block["features"])}}
 
-    def attach(blocks: DataFrame, per_feature: DataFrame, name: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("position", name)))[name]
-        per_group = materialise(per_feature.groupBy("model_id", "n_samples").agg(in_order.alias(name)))
-        row_bytes = _BYTES_PER_FEATURE * groups.n_features
-        return groups.census.join(blocks.drop("n_samples", name), per_group, row_bytes=row_bytes)
 
-    def with_group_sums(blocks: DataFrame) -> DataFrame:
-        per_block = blocks.select("model_id", "n_samples", F.posexplode(_block_sums()).alias("position", "sums"))
-        parts = F.sort_array(F.collect_list("sums"))
-        sums = F.struct(*(array_sum(parts[name]).alias(name) for name in ("offsets", "squares")))
-        return attach(blocks, per_block.groupBy(*keys).agg(sums.alias("sums")), "sums")
+def _middles(values: np.ndarray) -> Columns:
+    """The lower and the upper middle of each feature's present values; they are one if the count is odd."""
+    ordered, n_present, features = np.sort(values.T), (~np.isnan(values)).sum(axis=0), np.arange(values.shape[1])
+    return {"low": ordered[features, (n_present - 1) // 2], "high": ordered[features, n_present // 2]}
 
-    columns = groups.blocks.select("model_id", "n_samples", F.posexplode("columns").alias("position", "column"))
-    medians = exact_quantiles(
-        columns.select(*keys, F.explode("column").alias("value")),
-        keys,
-        "value",
-        {"median": 0.5},
-        {"n_missing": F.count("*") - F.count("value")},
-        groups.census.largest,
-        sizes=columns.select(*keys).distinct(),
-    )
-    starts = medians.withColumn("features", _unclipped(F.col("median"), F.col("n_missing")))
-    return _fit(attach(groups.blocks, starts, "features"), with_group_sums)
-
-
-def _standardised(blocks: DataFrame) -> DataFrame:
-    stored = blocks.select(
-        "model_id",
-        "n_samples",
-        "row_ids",
-        _each_value(_standardise).alias("columns"),
-        F.struct(*(F.col("features")[name].alias(name) for name in ("center", "scale"))).alias("scaler"),
-        F.size(F.array_remove("features.varies", False)).alias("n_varying"),
-        F.forall("features.median", F.isnotnull).alias("complete"),
-    )
-    return materialise(stored).where("complete").drop("complete")
 
+def _fit_whole(values: np.ndarray) -> Columns:
+    middles, missing = _middles(values), np.isnan(values)
+    median = middles["low"] + (middles["high"] - middles["low"]) / 2
+    offsets = np.where(missing, median, values) - median
+    mean, deviation = median + offsets.mean(axis=0), offsets.std(axis=0, ddof=min(1, len(values) - 1))
+    reach = np.where(deviation > 0, CLIP_DEVIATIONS * deviation, np.nan)
+    bounds = {"median": median, "clip_low": mean - reach, "clip_high": mean + reach}
 
-def _fit(blocks: DataFrame, with_group_sums: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Complete the statistics in ``features``. Each step takes its sums from the previous step's values."""
-    for step in (_with_clip_bounds, _with_scaler):
-        blocks = with_group_sums(blocks).withColumn("features", F.zip_with("features", "sums", step))
-    return blocks.drop("sums")
+    offsets = _fill_and_clip(values, bounds) - median
+    deviation = offsets.std(axis=0)
+    return bounds | {
+        "n_missing": missing.sum(axis=0),
+        "center": median + offsets.mean(axis=0),
+        "scale": np.where(deviation < NEGLIGIBLE, 1.0, deviation),
+        "varies": deviation >= NEGLIGIBLE,
+    }
 
 
-def _unclipped(median: Column, n_missing: Column) -> Column:
-    no_bound = F.lit(None).cast("double")
-    return F.struct(
-        n_missing.alias("n_missing"), median.alias("median"), no_bound.alias("clip_low"), no_bound.alias("clip_high")
-    )
+def _fill_and_clip(values: np.ndarray, features: Columns) -> np.ndarray:
+    """``fmin`` and ``fmax`` skip NaN, so a feature without bounds is left as it is."""
+    filled = np.where(np.isnan(values), features["median"], values)
+    return np.fmin(np.fmax(filled, features["clip_low"]), features["clip_high"])
 
 
-def _block_sums() -> Column:
-    """Per feature, the sum of the values' offsets from the median, and of their squares."""
+def _standardise(values: np.ndarray, features: Columns) -> np.ndarray:
+    standardised = (_fill_and_clip(values, features) - features["center"]) / features["scale"]
+    return np.where(features["varies"], standardised, 0.0)
 
-    def sums(offsets: Column) -> Column:
-        squares = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
-        return F.struct(array_sum(offsets).alias("offsets"), squares.alias("squares"))
 
-    return F.transform(_each_value(lambda value, feature: _fill_and_clip(value, feature) - feature["median"]), sums)
+class _LargeFit:
+    """The statistics of ``_fit_whole`` for groups that lie in many blocks, in two passes over the blocks.
 
+    The median is exact. Blocks are random samples, so their own middles scatter evenly around it, and
+    those a little below and above the rest bracket it (Floyd and Rivest, 1975). Only the values inside
+    the bracket are sorted, and their number grows with the square root of the group's size.
+    """
 
-def _mean_and_scatter(feature: Column, sums: Column) -> tuple[Column, Column]:
-    """The mean, and the sum of squared distances from it."""
-    mean_offset = sums["offsets"] / F.col("n_samples")
-    return feature["median"] + mean_offset, sums["squares"] - sums["offsets"] * mean_offset
+    _KEYS = ("model_id", "n_samples", "position")
 
+    def __init__(self, packed: DataFrame, census: Census, n_features: int):
+        self._packed = packed
+        self._census = census
+        self._row_bytes = _BYTES_PER_FEATURE * n_features
 
-def _with_clip_bounds(feature: Column, sums: Column) -> Column:
-    mean, scatter = _mean_and_scatter(feature, sums)
-    reach = F.when(scatter > 0, CLIP_DEVIATIONS * F.sqrt(scatter / (F.col("n_samples") - 1)))
-    return feature.withField("clip_low", mean - reach).withField("clip_high", mean + reach)
+    def blocks(self) -> DataFrame:
+        """The raw blocks, each with the ``features`` of its group."""
+        return self._attach(self._scalers(self._clip_bounds(self._medians(self._brackets()))))
 
+    def _brackets(self) -> DataFrame:
+        """Up to 64 blocks, the outermost middles. Beyond, fewer than one bracket in 10^13 misses."""
+        skipped = "CAST(greatest(count(low) / 2 - 4 * sqrt(count(low)), 0) AS int)"
+        return self._by_feature(self._packed, "middles").agg(
+            F.expr(f"get(sort_array(collect_list(low), true), {skipped}) AS low"),
+            F.expr(f"get(sort_array(collect_list(high), false), {skipped}) AS high"),
+        )
 
-def _with_scaler(feature: Column, sums: Column) -> Column:
-    mean, scatter = _mean_and_scatter(feature, sums)
-    deviation = F.sqrt(scatter / F.col("n_samples"))
-    scale = F.when(deviation < NEGLIGIBLE, 1.0).otherwise(deviation)
-    return feature.withField("center", mean).withField("scale", scale).withField("varies", deviation >= NEGLIGIBLE)
+    def _medians(self, brackets: DataFrame) -> DataFrame:
+        def tally(values: np.ndarray, bracket: Columns) -> Columns:
+            low, high = bracket["low"], bracket["high"]
+            inside = (values > low) & (values < high)
+            return _sums(np.nan_to_num(values - low)) | {
+                "n_present": (~np.isnan(values)).sum(axis=0),
+                "below_low": (values < low).sum(axis=0),
+                "up_to_low": (values <= low).sum(axis=0),
+                "up_to_high": (values <= high).sum(axis=0),
+                "inside": lists(values.T[inside.T], inside.sum(axis=0)),
+            }
+
+        def value_at(rank: str) -> str:
+            return f"""CASE
+                WHEN n_present = 0 THEN NULL
+                WHEN {rank} < below_low OR {rank} >= up_to_high THEN raise_error('a median lies outside its bracket')
+                WHEN {rank} < up_to_low THEN low
+                ELSE coalesce(get(inside, CAST({rank} - up_to_low AS int)), high) END"""
+
+        counts = ("n_present", "below_low", "up_to_low", "up_to_high")
+        fields = f"inside array<double>, {', '.join(f'{name} bigint' for name in counts)}"
+        inside = F.expr("sort_array(flatten(collect_list(inside))) AS inside")
+        return (
+            self._measure(brackets, tally, fields, inside, *(F.expr(f"sum({name}) AS {name}") for name in counts))
+            .selectExpr("*", f"{value_at('(n_present - 1) DIV 2')} AS lower", f"{value_at('n_present DIV 2')} AS upper")
+            .selectExpr("*", "lower + (upper - lower) / 2 AS median")
+            .selectExpr(
+                *self._KEYS,
+                "n_samples - n_present AS n_missing",
+                "median",
+                "offsets - n_present * (median - low) AS offsets",
+                "squares - (median - low) * (2 * offsets - n_present * (median - low)) AS squares",
+            )
+        )
+
+    def _clip_bounds(self, medians: DataFrame) -> DataFrame:
+        reach = f"IF(scatter > 0, {CLIP_DEVIATIONS} * sqrt(scatter / (n_samples - 1)), NULL)"
+        return _with_moments(medians).selectExpr(
+            *self._KEYS, "n_missing", "median", f"mean - {reach} AS clip_low", f"mean + {reach} AS clip_high"
+        )
+
+    def _scalers(self, bounds: DataFrame) -> DataFrame:
+        sums = self._measure(bounds, lambda values, known: _sums(_fill_and_clip(values, known) - known["median"]))
+        deviation = "sqrt(scatter / n_samples)"
+        return _with_moments(sums).selectExpr(
+            *bounds.columns,
+            "mean AS center",
+            f"IF({deviation} < {NEGLIGIBLE}, 1, {deviation}) AS scale",
+            f"coalesce({deviation} >= {NEGLIGIBLE}, false) AS varies",
+        )
 
+    def _measure(
+        self, known: DataFrame, measure: Callable[[np.ndarray, Columns], Columns], fields: str = "", *totals: Column
+    ) -> DataFrame:
+        """Add to ``known`` the ``offsets``, ``squares`` and other ``totals`` of what each block measures."""
+        kept = known.drop(*self._KEYS)
+        declared = ", ".join(filter(None, [kept.schema.toNullable().toDDL(), "offsets double, squares double", fields]))
 
-def _each_value(change: Callable[[Column, Column], Column]) -> Column:
-    """A block's columns with ``change`` applied to each value and the statistics of its feature."""
-    return F.zip_with("columns", "features", lambda column, feature: F.transform(column, lambda v: change(v, feature)))
+        def measured(block: Row) -> Iterator[Row]:
+            yield {**block, "features": block["features"] | measure(block["members"]["vector"], block["features"])}
 
+        schema = f"model_id string, n_samples bigint, features array<struct<{declared}>>"
+        parts = self._by_feature(map_rows(self._attach(known), measured, schema), "features", *kept.columns)
+        return parts.agg(repeatable_sum("offsets"), repeatable_sum("squares"), *totals)
 
-def _fill_and_clip(value: Column, feature: Column) -> Column:
-    """``least`` and ``greatest`` skip nulls, so a feature without bounds is left as it is."""
-    return F.least(F.greatest(F.coalesce(value, feature["median"]), feature["clip_low"]), feature["clip_high"])
+    def _by_feature(self, blocks: DataFrame, column: str, *kept: str) -> GroupedData:
+        entries = blocks.selectExpr("model_id", "n_samples", f"posexplode({column}) AS (position, entry)")
+        return entries.select(*self._KEYS, "entry.*").groupBy(*self._KEYS, *kept)
 
+    def _attach(self, known: DataFrame) -> DataFrame:
+        entry = f"struct({', '.join(known.columns[2:])})"
+        per_group = known.groupBy("model_id", "n_samples").agg(F.expr(f"sort_array(collect_list({entry})) AS features"))
+        return self._census.join(self._packed.select("model_id", "members"), per_group, row_bytes=self._row_bytes)
 
-def _standardise(value: Column, feature: Column) -> Column:
-    standardised = (_fill_and_clip(value, feature) - feature["center"]) / feature["scale"]
-    return F.when(feature["varies"], standardised).otherwise(0.0)
+
+def _sums(offsets: np.ndarray) -> Columns:
+    return {"offsets": offsets.sum(axis=0), "squares": (offsets * offsets).sum(axis=0)}
+
+
+def _with_moments(sums: DataFrame) -> DataFrame:
+    """From sums around the median to the ``mean`` and the ``scatter``, the sum of squares around the mean."""
+    return sums.selectExpr(
+        "*", "median + offsets / n_samples AS mean", "abs(squares - offsets * offsets / n_samples) AS scatter"
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.identity import action_of, level_of, model_id, result_id
-from doorpulse.functions.numeric import present_values
+from doorpulse.functions.numeric import named, present_values, rounded, rounded_sql
 from doorpulse.functions.verdicts import calibrated_score, label_of, two_sided_score
+from doorpulse.operators.blocks import usual_block_rows
 from doorpulse.operators.detectors import DETECTORS, forest
 from doorpulse.operators.spread.arrow import matrix, structs, vector_lists
 from doorpulse.operators.spread.joins import join_per_key
@@ -23,6 +24,9 @@ from doorpulse.settings import Settings
 # What a feature table without these columns is taken to describe.
 DEFAULT_KEYS = {"car": "1", "door": "1", "operation": "open"}
 
+# The six models that judge a row, by the names under which results list them.
+_MODELS = {f"{level}_{name}": (level, name) for level in LEVELS for name in ALGORITHMS}
+
 # Scores are kept to four decimals; in these units they add up exactly.
 _SCORE_UNITS = 10_000
 
@@ -32,7 +36,7 @@ _VECTOR_BYTES = 8 * (len(FEATURES) + 4)
 def feature_values(rows: DataFrame) -> Column:
     """All features in order, null where a value or a whole column is missing."""
     columns = set(rows.columns)
-    return present_values([name if name in columns else F.lit(None) for name in FEATURES])
+    return present_values([name if name in columns else "NULL" for name in FEATURES])
 
 
 class Deciders:
@@ -41,14 +45,14 @@ class Deciders:
     def __init__(self, models: DataFrame, algorithms: Sequence[str] = ALGORITHMS):
         self._models = models
         self._algorithms = tuple(algorithms)
-        is_whole = F.col("part").isNull()
         sizes = [_artifact_bytes(name) for name in algorithms]
-        whole_bytes, *has_parts = models.agg(
-            F.sum(F.when(is_whole, sum(sizes, F.lit(2 * _VECTOR_BYTES)))),
-            *(F.bool_or(~is_whole & (size > 0)) for size in sizes),
+        self._n_parts, whole_bytes, *has_parts = models.selectExpr(
+            "count(part)",
+            f"sum({2 * _VECTOR_BYTES} + {' + '.join(sizes)}) FILTER (WHERE part IS NULL)",
+            *(f"bool_or(part IS NOT NULL AND {size} > 0)" for size in sizes),
         ).first()
         self._in_parts = [name for name, found in zip(algorithms, has_parts) if found]
-        whole = models.where(is_whole).select("model_id", "feature_cols", "scaler", *algorithms)
+        whole = models.where("part IS NULL").select("model_id", "feature_cols", "scaler", *algorithms)
         self._lookup = ModelLookup(whole, "model_id", whole_bytes or 0)
 
     def decide(self, rows: DataFrame) -> DataFrame:
@@ -70,19 +74,27 @@ class Deciders:
         return decided.drop("_row", "vector")
 
     def _decide_in_parts(self, algorithm: str, queries: DataFrame) -> DataFrame:
-        parts = self._models.where(F.col("part").isNotNull() & F.col(algorithm).isNotNull())
-        answers = DETECTORS[algorithm].decide_in_parts(queries, parts.withColumnRenamed(algorithm, "artifact"))
+        parts = self._models.where(f"part IS NOT NULL AND {algorithm} IS NOT NULL")
+        models = parts.groupBy("model_id").count()
+        # Rows are numbered in the order in which they lie, so ranges of numbers make blocks of bounded size.
+        blocks = (
+            join_per_key(queries, models, ["model_id"], "count", n_keys=self._n_parts)
+            .groupBy("model_id", F.floor(F.col("row_id") / usual_block_rows(queries)))
+            .agg(F.collect_list(F.struct("row_id", "vector")).alias("members"))
+            .select("model_id", "members")
+        )
+        answers = DETECTORS[algorithm].decide_in_parts(blocks, parts.withColumnRenamed(algorithm, "artifact"))
         return answers.select(F.col("row_id").alias("_row"), F.struct(*answers.columns[2:]).alias("_answer"))
 
 
-def _artifact_bytes(algorithm: str) -> Column:
-    """A stored detector's size in memory, measured on a single one of its nested columns."""
+def _artifact_bytes(algorithm: str) -> str:
+    """SQL for a stored detector's size in memory, measured on a single one of its nested columns."""
     entries, entry_bytes = {
-        "isolation_forest": (F.flatten("isolation_forest.trees.feature"), forest.NODE_BYTES),
-        "lof": (F.col("lof.refs.density"), _VECTOR_BYTES),
-        "one_class_svm": (F.col("one_class_svm.support.alpha"), _VECTOR_BYTES),
+        "isolation_forest": ("flatten(isolation_forest.trees.feature)", forest.NODE_BYTES),
+        "lof": ("lof.refs.density", _VECTOR_BYTES),
+        "one_class_svm": ("one_class_svm.support.alpha", _VECTOR_BYTES),
     }[algorithm]
-    return F.greatest(F.size(entries), F.lit(0)).cast("bigint") * entry_bytes
+    return f"greatest(size({entries}), 0) * {entry_bytes}L"
 
 
 def _load_model(model: pa.Table, loaders: dict) -> Evaluator:
@@ -115,12 +127,10 @@ class Ensemble:
     def __init__(self, deployed: ModelSet, settings: Settings = Settings()):
         self._settings = settings
         is_pooled = level_of(F.col("model_id")) == "unified"
-        statistics = F.struct("score_mean", "score_std", "decision_min", "decision_max")
+        statistics = "struct(score_mean, score_std, decision_min, decision_max)"
         by_model = deployed.distributions.groupBy("model_id").agg(
             F.max("n_samples").alias("_weight"),
-            F.struct(*(F.max(F.when(F.col("algorithm") == name, statistics)).alias(name) for name in ALGORITHMS)).alias(
-                "_distributions"
-            ),
+            *(F.expr(f"max({statistics}) FILTER (WHERE algorithm = '{name}') AS _{name}") for name in ALGORITHMS),
         )
 
         def load_distributions() -> tuple[DataFrame, int]:
@@ -137,89 +147,69 @@ class Ensemble:
 
     def model_scores(self, features: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Six rows per feature row: each model's raw ``decision``, its ``score`` and its ``label``."""
-        return self._verdicts(features, carried).select(*carried, F.inline_outer("verdicts"))
+        cells = ", ".join(f"'{lv}', '{name}', {m}_decision, {m}_score, {m}_label" for m, (lv, name) in _MODELS.items())
+        return self._verdicts(features, carried).selectExpr(
+            *carried, f"stack({len(_MODELS)}, {cells}) AS (model_level, algorithm, decision, score, label)"
+        )
 
     def judge(self, features: DataFrame, carried: Sequence[str]) -> DataFrame:
         """One nested result per feature row, after the ``carried`` columns. A row without models scores 0."""
         thresholds = self._settings.thresholds
-        scores = F.array_compact("verdicts.score")
-        units = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.rint(score * _SCORE_UNITS))
-        divisor = F.greatest("n_models", F.lit(1))
+        n_models = " + ".join(f"int({model}_score IS NOT NULL)" for model in _MODELS)
+        units = " + ".join(f"zeroifnull(rint({model}_score * {_SCORE_UNITS}))" for model in _MODELS)
+        details = ", ".join(
+            f"struct('{model}' AS name, {model}_score AS score, {model}_label AS label, '{level}' AS source)"
+            for model, (level, _) in _MODELS.items()
+        )
+        listed = f"(name, value) -> IF(value IS NULL, NULL, struct(name, {rounded_sql('value', 4)} AS value))"
+        mean = f"units / (greatest(n_models, 1) * {_SCORE_UNITS})"
         return (
             self._verdicts(features, carried)
-            .withColumns({"n_models": F.size(scores), "units": units})
+            .selectExpr("*", f"{n_models} AS n_models", f"{units} AS units")
             .select(
                 *carried,
                 result_id().alias("result_id"),
                 "recorded_at",
                 *DEFAULT_KEYS,
                 action_of(F.col("operation")).alias("action"),
-                (F.floor(F.col("units") / divisor + 0.5) / _SCORE_UNITS).alias("score"),
-                label_of(F.col("units") / (divisor * _SCORE_UNITS), thresholds.warning, thresholds.danger).alias("label"),
-                F.transform("verdicts", _model_detail).alias("model_details"),
-                _listed_features(F.col("values")).alias("features"),
+                F.expr(f"floor(units / greatest(n_models, 1) + 0.5D) / {_SCORE_UNITS} AS score"),
+                label_of(mean, thresholds.warning, thresholds.danger).alias("label"),
+                F.expr(f"array({details}) AS model_details"),
+                F.expr(f"array_compact(zip_with(array{FEATURES}, values, {listed})) AS features"),
                 "n_models",
             )
         )
 
     def _verdicts(self, features: DataFrame, carried: Sequence[str]) -> DataFrame:
-        """Rows pass the two levels in turn, so they never have to be copied and gathered again."""
-        defaults = {"recorded_at": F.lit(None).cast("timestamp_ntz")} | {k: F.lit(v) for k, v in DEFAULT_KEYS.items()}
-        described = [name if name in features.columns else default.alias(name) for name, default in defaults.items()]
-        rows = features.select(*carried, *described, feature_values(features).alias("values"))
+        """The rows with each model's ``<model>_decision``, ``<model>_score`` and ``<model>_label``.
+
+        They pass the two levels in turn, so they never have to be copied and gathered again.
+        """
+        defaults = {"recorded_at": "CAST(NULL AS timestamp_ntz)"} | {k: f"'{v}'" for k, v in DEFAULT_KEYS.items()}
+        described = [name if name in features.columns else f"{default} AS {name}" for name, default in defaults.items()]
+        rows = features.select(*carried, *map(F.expr, described), feature_values(features).alias("values"))
         for level in LEVELS:
             decided = self._deciders[level].decide(rows.withColumn("model_id", model_id(level)))
             known = join_per_key(decided, self._distributions, ["model_id"], "_weight", "left", self._n_groups)
-            decisions = (
-                F.struct(
-                    F.lit(level).alias("model_level"),
-                    F.lit(name).alias("algorithm"),
-                    F.col(f"{name}.decision").alias("decision"),
-                    F.col(f"_distributions.{name}").alias("distribution"),
-                )
-                for name in ALGORITHMS
-            )
-            rows = known.select(*rows.columns, F.array(*decisions).alias(level))
-        scored = F.transform(F.concat(*LEVELS), lambda model: model.withField("score", self._score(model)))
-        return rows.withColumn("verdicts", F.transform(scored, self._verdict))
-
-    def _score(self, model: Column) -> Column:
-        """Models stored without their range of decisions cannot be calibrated and keep the plain score."""
-        plain = two_sided_score(model["decision"], model["distribution"])
-        if self._settings.calibrated:
-            return F.coalesce(calibrated_score(model["decision"], model["distribution"]), plain)
-        return plain
-
-    def _verdict(self, model: Column) -> Column:
+            decisions = (F.expr(f"{name}.decision AS {level}_{name}_decision") for name in ALGORITHMS)
+            scores = {f"{level}_{name}": self._score(f"{name}.decision", f"_{name}") for name in ALGORITHMS}
+            rows = known.select(*rows.columns, *decisions, *named(scores))
         thresholds = self._settings.thresholds
-        return F.struct(
-            *(model[name].alias(name) for name in ("model_level", "algorithm", "decision")),
-            F.round(model["score"], 4).alias("score"),
-            label_of(model["score"], thresholds.warning, thresholds.danger).alias("label"),
+        return rows.withColumns(
+            {f"{model}_score": rounded(model, 4) for model in _MODELS}
+            | {f"{model}_label": label_of(model, thresholds.warning, thresholds.danger) for model in _MODELS}
         )
 
-
-def _model_detail(verdict: Column) -> Column:
-    return F.struct(
-        F.concat_ws("_", verdict["model_level"], verdict["algorithm"]).alias("name"),
-        verdict["score"].alias("score"),
-        verdict["label"].alias("label"),
-        verdict["model_level"].alias("source"),
-    )
-
-
-def _listed_features(values: Column) -> Column:
-    def entry(name: Column, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(name.alias("name"), F.round(value, 4).alias("value")))
-
-    return F.array_compact(F.zip_with(F.lit(list(FEATURES)), values, entry))
+    def _score(self, decision: str, distribution: str) -> Column:
+        """Models stored without their range of decisions cannot be calibrated and keep the plain score."""
+        plain = two_sided_score(decision, distribution)
+        return F.coalesce(calibrated_score(decision, distribution), plain) if self._settings.calibrated else plain
 
 
 def usable_detectors(models: DataFrame) -> DataFrame:
     """Per ``model_id`` with a scaler, the number ``n_usable`` of detectors that have content."""
-    counts = (F.max(_artifact_bytes(name) > 0).cast("int") for name in ALGORITHMS)
-    has_scaler = F.bool_or(F.col("scaler").isNotNull())
-    return models.groupBy("model_id").agg(F.when(has_scaler, sum(counts, F.lit(0))).otherwise(0).alias("n_usable"))
+    n_usable = " + ".join(f"int(bool_or({_artifact_bytes(name)} > 0))" for name in ALGORITHMS)
+    return models.groupBy("model_id").agg(F.expr(f"IF(bool_or(scaler IS NOT NULL), {n_usable}, 0) AS n_usable"))
 
 
 def model_coverage(features: DataFrame, models: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doorpulse.cluster import Limits, materialise, task_count
+from doorpulse.cluster import Limits, materialise
 from doorpulse.operators.spread.arrow import positions_by_key
-from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.loads import Loads
 
 # Computes new columns, by name, for a batch of rows that share a model.
 Evaluator = Callable[[pa.Table], dict]
@@ -21,7 +21,7 @@ class ModelLookup:
 
     If ``size_bytes``, the measured size of all models, is within the broadcast limit, every executor
     gets them and the rows stay where they are. Otherwise both sides are shuffled: the rows of a heavy
-    key are dealt into blocks, and each block meets its own copy of the model.
+    key are dealt into shares, and each share meets its own copy of the model.
     """
 
     def __init__(self, models: DataFrame, key: str, size_bytes: int | None = None):
@@ -71,22 +71,8 @@ class ModelLookup:
         return rows.mapInArrow(evaluate, schema)
 
     def _by_shuffle(self, rows: DataFrame, load: Callable, extend: Callable, schema: StructType) -> DataFrame:
-        key = self._key
-        n_blocks = F.ceil(F.count("*") / Limits.of(rows).block_rows)
-        sizes = materialise(rows.groupBy(key).agg(F.count("*").alias("_rows"), n_blocks.alias("_blocks")))
-        is_heavy = F.col("_blocks") > 1
-        n_heavy, n_rows = sizes.agg(F.count_if(is_heavy), F.sum("_rows")).first()
-        tasks = task_count(rows, n_rows or 0)
-
-        def in_blocks(side: DataFrame, block: Column) -> GroupedData:
-            sized = join_per_key(side, sizes.where(is_heavy), [key], "_rows", "left", n_heavy)
-            blocks = sized.select(*(F.col(name).alias(name) for name in side.columns), block.alias("_block"))
-            return blocks.repartition(tasks, key, "_block").groupBy(key, "_block")
-
-        def evaluate(block: pa.Table, model: pa.Table) -> pa.Table:
-            return extend(block, load(model) if len(block) and len(model) else None)
-
-        blocks = F.coalesce("_blocks", F.lit(1))
-        row_blocks = in_blocks(rows, F.pmod(F.xxhash64(*rows.columns), blocks))
-        model_copies = in_blocks(self._models, F.explode(F.sequence(F.lit(0), blocks - 1)))
-        return row_blocks.cogroup(model_copies).applyInArrow(evaluate, schema)
+        def evaluate(share: pa.Table, model: pa.Table) -> pa.Table:
+            return extend(share, load(model) if len(share) and len(model) else None)
+
+        loads = Loads(rows, self._key, F.lit(1))
+        return loads.deal(rows, rows.columns).cogroup(loads.copy(self._models)).applyInArrow(evaluate, schema)

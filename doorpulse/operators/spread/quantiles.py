@@ -1,9 +1,10 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers a whole group in one task. Here only groups within the sort limit are
-gathered. A larger group takes two passes (Munro and Paterson, 1980): a mergeable sketch brackets each
-wanted rank, then the values below the bracket are counted and only those inside it are sorted. The
-sketch and the bracket both hold on the order of the square root of the group's size.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here only groups within the sort
+limit are gathered. A larger group takes two passes (Munro and Paterson, 1980). In the first, a mergeable
+sketch brackets each wanted rank. In the second, values outside the brackets are moved onto an end
+of one, which changes no wanted rank, and equal values are counted. The sketch and the distinct values that
+remain both grow only with the square root of the group's size.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import interpolate, named, sorted_quantile
+from doorpulse.functions.numeric import named, sorted_quantile
 from doorpulse.operators.spread.joins import join_per_key
 
 
@@ -42,64 +43,43 @@ def exact_quantiles(
         n_large, largest = large.agg(F.count("*"), F.max("_size")).first()
 
     if n_large == 0:
-        grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_all"), *named(aggregates))
-        quantiles = [sorted_quantile(F.col("_all"), fraction).alias(name) for name, fraction in fractions.items()]
-        return grouped.select(*keys, *aggregates, *quantiles)
-
-    large_rows = join_per_key(rows, large, keys, "_size", n_keys=n_large)
-    brackets = materialise(_brackets(large_rows, keys, value, list(fractions.values()), largest))
-    grouped = (
-        join_per_key(rows, brackets, keys, "_size", "left", n_large)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("_size").isNull(), value))).alias("_all"),
-            *(_tally(value, index).alias(f"_{name}") for index, name in enumerate(fractions)),
-            *named(aggregates),
-        )
+        return _by_sorting(rows, keys, column, fractions, aggregates)
+
+    sized = join_per_key(rows, large, keys, "_size", "left", n_large)
+    large_rows = sized.where("_size IS NOT NULL").groupBy(*keys, "_size")
+    bracketed = materialise(large_rows.agg(_brackets(column, fractions, largest), *named(aggregates)))
+    counted = (
+        join_per_key(rows, bracketed.select(*keys, "_size", "_ends"), keys, "_size", n_keys=n_large)
+        .groupBy(*keys, _onto_brackets(column, len(fractions)))
+        .count()
     )
-    quantiles = [
-        F.coalesce(sorted_quantile(F.col("_all"), fraction), _select(F.col(f"_{name}"), fraction)).alias(name)
-        for name, fraction in fractions.items()
-    ]
+    found = F.percentile(column, list(fractions.values()), F.col("count"))
+    selected = counted.groupBy(*keys).agg(*(found[index].alias(name) for index, name in enumerate(fractions)))
+    small = _by_sorting(sized.where("_size IS NULL"), keys, column, fractions, aggregates)
+    return small.unionByName(bracketed.join(selected, list(keys)).select(*small.columns))
+
+
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("_all"), *named(aggregates))
+    quantiles = (sorted_quantile("_all", fraction).alias(name) for name, fraction in fractions.items())
     return grouped.select(*keys, *aggregates, *quantiles)
 
 
-def _brackets(rows: DataFrame, keys: Sequence[str], value: Column, fractions: list[float], largest: int) -> DataFrame:
-    """Per group and fraction, a value at or below the wanted ranks and one at or above them.
+def _brackets(column: str, fractions: Mapping[str, float], largest: int) -> Column:
+    """Aggregates, for each fraction in ascending order, to a value at or below its ranks and one at or above.
 
     The sketch errs by at most ``1 / accuracy`` of the values. Four times that also covers the second
     rank needed for interpolation, unless the group is nearly all nulls, when it needs no bracket.
     """
     accuracy = math.isqrt(largest) + 1
-    ends = [min(max(fraction + side * 4 / accuracy, 0.0), 1.0) for fraction in fractions for side in (-1, 1)]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count(value).alias("_size"), F.percentile_approx(value, ends, accuracy).alias("_ends"))
-        .where(F.col("_size") >= accuracy)
-    )
-
-
-def _tally(value: Column, index: int) -> Column:
-    """Where a group's values fall around one bracket. Copies of its ends are counted, never gathered."""
-    low, high = F.col("_ends")[2 * index], F.col("_ends")[2 * index + 1]
-    return F.struct(
-        F.count(value).alias("n_values"),
-        F.min(low).alias("low"),
-        F.min(high).alias("high"),
-        F.count_if(value < low).alias("below_low"),
-        F.count_if(value <= low).alias("up_to_low"),
-        F.count_if(value <= high).alias("up_to_high"),
-        F.sort_array(F.collect_list(F.when((value > low) & (value < high), value))).alias("inside"),
-    )
-
+    ends = [min(max(q + side * 4 / accuracy, 0.0), 1.0) for q in sorted(fractions.values()) for side in (-1, 1)]
+    return F.when(F.count(column) >= accuracy, F.percentile_approx(column, ends, accuracy)).alias("_ends")
 
-def _select(tally: Column, fraction: float) -> Column:
-    def value_at(rank: Column) -> Column:
-        missed = (rank < tally["below_low"]) | (rank >= tally["up_to_high"])
-        return (
-            F.when(missed, F.raise_error(F.lit("the quantile sketch exceeded its error bound")))
-            .when(rank < tally["up_to_low"], tally["low"])
-            .otherwise(F.coalesce(F.get(tally["inside"], (rank - tally["up_to_low"]).cast("int")), tally["high"]))
-        )
 
-    return F.when(tally["low"].isNotNull(), interpolate(value_at, tally["n_values"], fraction))
+def _onto_brackets(column: str, n_brackets: int) -> Column:
+    """The value if it lies in a bracket, else the start of the next one, or the end of the last."""
+    cases = (f"WHEN {column} <= _ends[{2 * i + 1}] THEN greatest({column}, _ends[{2 * i}])" for i in range(n_brackets))
+    last = f"_ends[{2 * n_brackets - 1}]"
+    return F.expr(f"CASE {' '.join(cases)} WHEN {column} > {last} THEN {last} ELSE {column} END AS {column}")

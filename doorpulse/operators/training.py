@@ -12,7 +12,7 @@ from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.identity import level_of
 from doorpulse.functions.numeric import named
 from doorpulse.functions.times import local_time
-from doorpulse.functions.verdicts import NEGLIGIBLE, clamp_unit, on_training_scale
+from doorpulse.functions.verdicts import NEGLIGIBLE, training_score
 from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors import DETECTORS
 from doorpulse.operators.groups import in_groups, recent, with_row_ids
@@ -58,7 +58,7 @@ class Training:
         """A detector's decisions on its training rows with their ``score``: 1 for a group's most unusual row."""
         decisions = self.fits[algorithm].decisions
         ranges = decisions.groupBy("model_id").agg(*named(_decision_range()))
-        return self.rows.census.join(decisions, ranges).withColumn("score", _normalised(F.col("decision")))
+        return self.rows.census.join(decisions, ranges).withColumn("score", training_score("decision"))
 
     def outliers(self, algorithm: str, unusualness: str, quantile: float = 0.99) -> DataFrame:
         """A detector's training rows with ``is_outlier``: whether a number exceeds its quantile in the group."""
@@ -87,10 +87,10 @@ class Training:
             level_of(F.col("model_id")).alias("model_level"),
             "n_samples",
             self._feature_cols(),
-            _normalised(F.col("mean")).alias("score_mean"),
+            training_score("mean").alias("score_mean"),
             F.when(spread >= NEGLIGIBLE, F.col("std") / spread).otherwise(0.0).alias("score_std"),
-            _normalised(F.col("p05")).alias("score_p95"),
-            _normalised(F.col("p01")).alias("score_p99"),
+            training_score("p05").alias("score_p95"),
+            training_score("p01").alias("score_p99"),
             local_time(self._trained_at).alias("trained_at"),
             "decision_min",
             "decision_max",
@@ -131,11 +131,6 @@ def _decision_range() -> dict[str, Column]:
     return {"n_samples": F.count("*"), "decision_min": F.min("decision"), "decision_max": F.max("decision")}
 
 
-def _normalised(decision: Column) -> Column:
-    """A training decision as a score; 0 in a group whose decisions are all equal."""
-    return F.coalesce(clamp_unit(on_training_scale(decision, F.col("decision_min"), F.col("decision_max"))), F.lit(0.0))
-
-
 def _as_store_rows(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("model_level", level_of(F.col("model_id")))
     present = set(rows.columns)

@@ -29,7 +29,7 @@ def extract_features(
     snapshots = FeatureSnapshots(spark, features_dir)
 
     def save() -> DataFrame | None:
-        if not extraction.has_features():
+        if extraction.features().isEmpty():
             log.error("no file in %s yields features; the feature table is unchanged", raw_dir)
             return None
         snapshots.save(extraction.features().withColumn("run_date", F.lit(run_date.isoformat()).cast("date")))

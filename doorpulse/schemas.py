@@ -26,6 +26,7 @@ FEATURES = (
     "max_current_right",
 )
 
+READINGS = ("t", "current_left", "current_right")
 DOOR_KEYS = ("station", "line", "car", "door")
 LEVELS = ("individual", "unified")
 ALGORITHMS = ("isolation_forest", "lof", "one_class_svm")
@@ -102,7 +103,7 @@ ARTIFACT_TYPES = {
 ARTIFACT_CONTENT = {"scaler": "center", "isolation_forest": "trees", "lof": "refs", "one_class_svm": "support"}
 
 # A model's artifacts may share one row or lie in rows of their own. A detector too large for one row is
-# cut into rows numbered by ``part``. ``feature_cols`` stands beside the scaler; null means all features.
+# cut into rows told apart by ``part``. ``feature_cols`` stands beside the scaler; null means all features.
 MODEL_STORE_TYPES = {
     "model_id": "string",
     "model_level": "string",

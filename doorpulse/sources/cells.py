@@ -11,15 +11,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doorpulse.operators.samples import READINGS
 from doorpulse.operators.spread.arrow import lists, structs
+from doorpulse.schemas import READINGS
 from doorpulse.sources.workbook import first_sheet
 
-# ``rows`` has the first three cells of every non-empty row as numbers, and is null for an unreadable file.
-# ``labels`` has the first two cells of those rows whose first could be a Japanese key.
+# ``rows`` lists the number, the first three cells as numbers and the width of every non-empty row; its lists
+# are null for an unreadable file. ``labels`` has the first two cells of those rows whose first could be a
+# Japanese key.
 CUT_FILES = """
     path string, modified_at timestamp_ntz, size_bytes bigint, encoding string,
-    rows array<struct<seq: bigint, t: double, current_left: double, current_right: double, width: int>>,
+    rows struct<
+        seq: array<bigint>, t: array<double>, current_left: array<double>, current_right: array<double>,
+        width: array<int>>,
     labels array<struct<seq: bigint, key: string, value: string>>"""
 
 # The encodings that loggers use, with their Python codecs, in the order in which they are tried.
@@ -58,7 +61,7 @@ def _cut_csv(contents: list[bytes | None]) -> dict[str, pa.Array]:
     unreadable = [text is None for text in texts]
     return {
         "encoding": pa.array(encodings, pa.string()),
-        "rows": _by_file(_numeric_rows(seq, cells, cells.value_lengths()), file, unreadable),
+        "rows": _numeric_rows(seq, cells, cells.value_lengths(), file, unreadable),
         "labels": _by_file(labels, file[labelled], unreadable),
     }
 
@@ -90,7 +93,7 @@ def _cut_workbooks(contents: list[bytes | None]) -> dict[str, pa.Array]:
     unreadable = [sheet is None for sheet in sheets]
     return {
         "encoding": pa.nulls(len(sheets), pa.string()),
-        "rows": _by_file(_numeric_rows(seq, cells, width), file, unreadable),
+        "rows": _numeric_rows(seq, cells, width, file, unreadable),
         "labels": _by_file(labels, file[labelled], unreadable),
     }
 
@@ -103,8 +106,11 @@ def _open_workbook(content: bytes | None) -> list | None:
         return None
 
 
-def _numeric_rows(seq: np.ndarray | pa.Array, cells: pa.ListArray, width: pa.Array) -> pa.StructArray:
-    return structs(seq=seq, **{name: _numbers(_cell(cells, i)) for i, name in enumerate(READINGS)}, width=width)
+def _numeric_rows(
+    seq: np.ndarray | pa.Array, cells: pa.ListArray, width: pa.Array, file: np.ndarray, unreadable: list[bool]
+) -> pa.StructArray:
+    columns = {"seq": seq, **{name: _numbers(_cell(cells, i)) for i, name in enumerate(READINGS)}, "width": width}
+    return structs(**{name: _by_file(column, file, unreadable) for name, column in columns.items()})
 
 
 def _cell(cells: pa.ListArray, index: int) -> pa.Array:
@@ -114,15 +120,15 @@ def _cell(cells: pa.ListArray, index: int) -> pa.Array:
 
 
 def _numbers(texts: pa.Array) -> pa.Array:
-    """Finite ASCII decimals with optional sign, exponent and surrounding spaces; anything else is null."""
+    """Finite ASCII decimals with optional sign, exponent and surrounding spaces; anything else is NaN."""
     texts = pc.ascii_trim(texts, " ")
     numbers = pc.if_else(pc.match_substring_regex(texts, _ASCII_DECIMAL), texts, None).cast(pa.float64())
-    return pc.if_else(pc.is_finite(numbers), numbers, None)
+    return pc.if_else(pc.is_finite(numbers), numbers, None).fill_null(np.nan)
 
 
 def _mask(flags: pa.BooleanArray) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)
 
 
-def _by_file(entries: pa.StructArray, file: np.ndarray, unreadable: list[bool]) -> pa.ListArray:
+def _by_file(entries: np.ndarray | pa.Array, file: np.ndarray, unreadable: list[bool]) -> pa.ListArray:
     return lists(entries, np.bincount(file, minlength=len(unreadable)), is_null=unreadable)

@@ -3,11 +3,10 @@
 A file stays one DataFrame row with arrays throughout, so parsing needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from doorpulse.cluster import use_all_cores
-from doorpulse.operators.samples import READINGS
+from doorpulse.schemas import READINGS
 from doorpulse.sources.cells import CUT_FILES, cut_files
 
 # What a preamble key must contain to fill each field. The first match in this order decides.
@@ -21,63 +20,53 @@ PREAMBLE_WORDS = {
 }
 HEADER_WORD = "時間"
 
+_POINT_COLUMNS = ("seq", *READINGS)
+
+# The first data line sets a CSV file's width, and the widest row sets a sheet's.
+_WIDTH = "IF(is_csv, get(width, 0), array_max(rows.width))"
+_FAULT = f"""CASE
+    WHEN rows.seq IS NULL THEN 'unreadable'
+    WHEN header_no IS NULL THEN 'no_header'
+    WHEN size(seq) = 0 THEN 'no_data'
+    WHEN array_max(width) > {_WIDTH} THEN 'ragged'
+    WHEN {_WIDTH} < {len(READINGS)} THEN 'few_columns' END"""
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file, whatever is wrong with it.
 
     Besides ``path``, ``modified_at`` and ``size_bytes`` it has a CSV file's ``encoding``, the line or
-    row number ``header_no``, the preamble fields, the ``points`` below the header (seq, t,
-    current_left, current_right) and the first ``fault`` in its layout, if any.
+    row number ``header_no``, the preamble fields, the rows below the header as the arrays ``seq``, ``t``,
+    ``current_left`` and ``current_right`` with NaN for unreadable cells, and the first ``fault`` in its layout, if any.
     """
-    is_csv, header_no = F.col("encoding").isNotNull(), F.col("header_no")
+    words = {**PREAMBLE_WORDS, "header": HEADER_WORD}
+    field = " ".join(f"WHEN contains(label.key, '{word}') THEN '{name}'" for name, word in words.items())
+    labels = f"transform(labels, label -> struct(label.seq, label.value, CASE {field} END AS field))"
+    below_header = "slice(rows.{0}, int(array_position(rows.seq, header_no)) + 1, size(rows.seq)) AS {0}"
+    # A CSV preamble ends at the header, but in a workbook a footer below the samples counts as well.
+    counts = "label.field = '{0}' AND (label.seq < header_no OR NOT is_csv)"
+    last_value = f"try_element_at(filter(labels, label -> {counts}), -1).value AS {{0}}"
     return (
         use_all_cores(files)
         .mapInArrow(cut_files, CUT_FILES)
-        .withColumn("labels", F.transform("labels", lambda label: label.withField("field", _field_of(label["key"]))))
-        .withColumn("header_no", F.get(_labels_of("header"), 0)["seq"])
-        .withColumn("points", F.filter("rows", lambda row: row["seq"] > header_no))
-        # A CSV preamble ends at the header, but in a workbook a footer below the samples counts as well.
-        .withColumn("labels", F.filter("labels", lambda label: ~is_csv | (label["seq"] < header_no)))
-        .select(
-            "path",
-            "modified_at",
-            "size_bytes",
-            "encoding",
-            "header_no",
-            *(F.try_element_at(_labels_of(field), F.lit(-1))["value"].alias(field) for field in PREAMBLE_WORDS),
-            "points",
-            _fault(is_csv).alias("fault"),
+        .selectExpr("* EXCEPT (labels)", f"{labels} AS labels", "encoding IS NOT NULL AS is_csv")
+        .selectExpr("*", "get(filter(labels, label -> label.field = 'header'), 0).seq AS header_no")
+        .selectExpr("*", *map(below_header.format, (*_POINT_COLUMNS, "width")))
+        .selectExpr(
+            *("path", "modified_at", "size_bytes", "encoding", "header_no"),
+            *map(last_value.format, PREAMBLE_WORDS),
+            *_POINT_COLUMNS,
+            f"{_FAULT} AS fault",
         )
     )
 
 
 def preambles(parsed: DataFrame) -> DataFrame:
     """The preamble of each file that has a header."""
-    return parsed.where(F.col("header_no").isNotNull()).select("path", "encoding", "header_no", *PREAMBLE_WORDS)
+    return parsed.where("header_no IS NOT NULL").select("path", "encoding", "header_no", *PREAMBLE_WORDS)
 
 
 def points(parsed: DataFrame) -> DataFrame:
     """Every row below a header as numbers, readable or not. A ragged file has none that can be trusted."""
-    trusted = F.when(~F.col("fault").eqNullSafe("ragged"), F.col("points"))
-    return parsed.select("path", F.inline(trusted)).select("path", "seq", *READINGS)
-
-
-def _field_of(key: Column) -> Column:
-    words = {**PREAMBLE_WORDS, "header": HEADER_WORD}
-    return F.coalesce(*(F.when(key.contains(word), field) for field, word in words.items()))
-
-
-def _labels_of(field: str) -> Column:
-    return F.filter("labels", lambda label: label["field"] == field)
-
-
-def _fault(is_csv: Column) -> Column:
-    """The first data line sets a CSV file's width, and the widest row sets a sheet's."""
-    width = F.when(is_csv, F.get("points", 0)["width"]).otherwise(F.array_max("rows.width"))
-    return (
-        F.when(F.col("rows").isNull(), "unreadable")
-        .when(F.col("header_no").isNull(), "no_header")
-        .when(F.size("points") == 0, "no_data")
-        .when(F.array_max("points.width") > width, "ragged")
-        .when(width < len(READINGS), "few_columns")
-    )
+    rows = parsed.selectExpr("path", f"inline(IF(fault <=> 'ragged', NULL, arrays_zip({', '.join(_POINT_COLUMNS)})))")
+    return rows.selectExpr("path", "seq", *(f"nanvl({name}, NULL) AS {name}" for name in READINGS))

@@ -22,14 +22,21 @@ def first_sheet(content: bytes) -> list[tuple[int, list[str], int]]:
 
     namespace = sheet.tag[: sheet.tag.find("}") + 1]
     strings = [_rich_text(item, namespace) for item in shared]
+    value_tag, columns = f"{namespace}v", {"A": 1, "B": 2, "C": 3}
     rows, row_no = [], 0
     for row in sheet.iter(f"{namespace}row"):
         row_no = int(row.get("r", row_no + 1))
         cells, column, width = [""] * READ_COLUMNS, 0, 0
         for cell in row:
-            column = _column_of(cell.get("r", "")) or column + 1
-            if text := _cell_text(cell, strings, namespace):
-                width = max(width, column)
+            letters = cell.get("r", "").rstrip("0123456789")
+            column = columns.get(letters) or _column_of(letters) or column + 1
+            text, kind = cell.findtext(value_tag), cell.get("t", "n")
+            if kind != "n":
+                text = _typed_text(cell, kind, text, strings, namespace)
+            elif text and (number := float(text)).is_integer():
+                text = str(int(number))
+            if text:
+                width = column if column > width else width
                 if column <= READ_COLUMNS:
                     cells[column - 1] = text
         if width:
@@ -47,10 +54,10 @@ def _related(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _column_of(address: str) -> int:
-    """The column from 1 of an address such as ``AB12``; 0 if it names none."""
+def _column_of(letters: str) -> int:
+    """The number from 1 of a column such as ``AB``; 0 without letters."""
     column = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         column = column * 26 + ord(letter) - ord("A") + 1
     return column
 
@@ -61,18 +68,12 @@ def _rich_text(item: Element, namespace: str) -> str:
     return "".join(holder.findtext(f"{namespace}t", "") for holder in holders)
 
 
-def _cell_text(cell: Element, strings: list[str], namespace: str) -> str:
-    kind = cell.get("t", "n")
+def _typed_text(cell: Element, kind: str, value: str | None, strings: list[str], namespace: str) -> str | None:
+    """The text of a cell that is not a number."""
     if kind == "inlineStr":
         return "".join(_rich_text(item, namespace) for item in cell.findall(f"{namespace}is"))
-    value = cell.findtext(f"{namespace}v")
-    if not value:
-        return ""
-    if kind == "n":
-        number = float(value)
-        return str(int(number)) if number.is_integer() else value
-    if kind == "s":
+    if value and kind == "s":
         return strings[int(value)]
-    if kind == "b":
+    if value and kind == "b":
         return str(value == "1")
     return value

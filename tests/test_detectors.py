@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doorpulse.operators.blocks import MEMBERS, to_rows
 from doorpulse.operators.detectors import forest, lof, neighbours, svm
-from doorpulse.operators.detectors.cells import build_cells
 from doorpulse.operators.groups import fit_status, in_groups
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.scoring import Deciders, feature_values
@@ -65,14 +65,16 @@ def test_ties_on_a_grid_go_to_the_lower_id_across_cells(spark, limit):
     grid = np.random.default_rng(0).permutation([[x, y] for x in range(25) for y in range(25)]).astype(float)
     queries = np.vstack([grid[:100], [[1e6, -1e6], [12.5, 12.5]]])
 
-    def frame(vectors):
-        rows = [{"model_id": "m", "row_id": i, "vector": vector} for i, vector in enumerate(vectors.tolist())]
-        return made_up.table(spark, rows, "model_id string, row_id bigint, vector array<double>")
+    def blocks(vectors):
+        members = [{"row_id": i, "vector": vector} for i, vector in enumerate(vectors.tolist())]
+        rows = [{"model_id": "m", "members": members[start::20]} for start in range(20)]
+        return made_up.table(spark, rows, f"model_id string, {MEMBERS}")
 
-    found = by_key(neighbours.nearest(frame(queries), frame(grid), 7), "row_id")
+    graph, searched = neighbours.nearest(blocks(queries), blocks(grid), 7)
+    found = by_key(to_rows(graph.blocks), "row_id")
     expected = np.argsort(brute_force.distances(queries, grid), axis=1, kind="stable")[:, :7]
-    assert [[other["row_id"] for other in found[i]["neighbours"]] for i in range(len(queries))] == expected.tolist()
-    assert build_cells(frame(grid), 7).members.groupBy("cell").count().agg(F.max("count")).first()[0] <= 40
+    assert [found[i]["neighbour_id"] for i in range(len(queries))] == expected.tolist()
+    assert to_rows(searched, "cell").groupBy("cell").count().agg(F.max("count")).first()[0] <= 40
 
 
 def test_the_approximate_search_misses_little(spark, limit):
