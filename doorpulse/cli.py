@@ -12,14 +12,18 @@ from doorpulse import schemas
 from doorpulse.cluster import build_session
 from doorpulse.operators.scoring import Ensemble
 from doorpulse.plans import extract, notify, publish, runs, score, train, validate
+from doorpulse.queries import catalogue
 from doorpulse.settings import Folders, Settings, load_settings
 from doorpulse.sources.baseline import BaselineStore
+from doorpulse.sources.documents import read_baseline_document
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.versions import VersionedFolder
 from doorpulse.streaming import boards, verdicts, waveforms
 from doorpulse.streaming.arrivals import Destination, LiveTable, stream_parquet
 
+log = logging.getLogger(__name__)
+
 _PATH_OPTIONS = {
     "input": ("raw_dir", "folder of .csv and .xlsx recordings, or a .parquet archive of one"),
     "features": ("features_dir", "feature snapshots; for reading, also a .parquet or .csv table"),
@@ -49,7 +53,8 @@ def _extract(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 def _train(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
     """Retrain the models, and report drift and how the models compare."""
     folders = settings.folders
-    train.train_models(spark, folders.features_dir, folders.models_dir, folders.reports_dir, settings)
+    job = train.train_platforms if args.per_platform else train.train_models
+    job(spark, folders.features_dir, folders.models_dir, folders.reports_dir, settings)
     return True
 
 
@@ -83,6 +88,39 @@ def _publish(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     return True
 
 
+def _export(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
+    """Write the latest features as CSV, or the latest results as JSON documents."""
+    if args.table == "features":
+        publish.export_features(spark, settings.folders.features_dir, args.target)
+    else:
+        publish.export_results(spark, settings.folders.results_dir, args.target)
+    return True
+
+
+def _import_baseline(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
+    """Adopt the baseline in a JSON document, unless the models already have one."""
+    store = BaselineStore(spark, settings.folders.models_dir)
+    if store.exists():
+        log.error("%s already has a baseline, and it is kept", settings.folders.models_dir)
+        return False
+    baseline = read_baseline_document(spark, args.document)
+    if baseline.isEmpty():
+        log.error("%s describes no feature", args.document)
+        return False
+    store.save_if_absent(baseline)
+    return True
+
+
+def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
+    """Run a ready-made query on a folder of Parquet tables."""
+    rows = catalogue()[args.name](spark, args.tables)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
+    return True
+
+
 def _weekly(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
     """Extract, train, validate and notify. A second start for the same date resumes the run."""
     return runs.weekly_retrain(spark, settings, args.date) is not None
@@ -150,8 +188,12 @@ def build_parser() -> argparse.ArgumentParser:
     ]
     for sub in dated:
         sub.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
-    command("train", _train, "features", "models", "reports")
-    command("score", _score, "features", "models", "results")
+
+    sub = command("train", _train, "features", "models", "reports")
+    sub.add_argument("--per-platform", action="store_true", help="train door models for each station and line")
+
+    sub = command("score", _score, "features", "models", "results")
+    sub.add_argument("--platform", nargs=2, metavar=("STATION", "LINE"), help="use this platform's own models")
 
     sub = command("validate", _validate, "features", "models", "results", "reports")
     sub.add_argument("--strict", action="store_true", help="exit with status 1 if a section is not in order")
@@ -162,6 +204,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, "results").add_argument("--dashboard", required=True, metavar="PATH")
 
+    sub = command("export", _export, "features", "results")
+    sub.add_argument("table", choices=["features", "results"])
+    sub.add_argument("target", help="new folder to write")
+
+    command("import-baseline", _import_baseline, "models").add_argument("document")
+
+    sub = command("query", _query)
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in catalogue().items())
+    sub.add_argument("name", choices=catalogue(), metavar="name", help="one of the queries below")
+    sub.add_argument("tables", help="folder with the input tables")
+    sub.add_argument("--output", metavar="PATH", help="new folder for the result (default: show its first rows)")
+
     sub = command("stream", _stream, "models")
     sub.add_argument("job", choices=_STREAM_SCHEMAS)
     sub.add_argument("source", help="folder to watch")
@@ -183,4 +238,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = load_settings(args.config)
     given = {f.name: path for f in fields(Folders) if (path := getattr(args, f.name, None))}
     settings = replace(settings, folders=replace(settings.folders, **given))
+    if getattr(args, "platform", None):
+        settings = replace(settings, platform=tuple(args.platform))
     return 0 if args.run(build_session(), settings, args) else 1

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_WAVES = 256
+
 
 def build_session(name: str = "doorpulse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
@@ -74,13 +76,14 @@ def materialise(frame: DataFrame) -> DataFrame:
 def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None) -> int:
     """Tasks for a step whose cost lies in computing, where Spark's sizing by bytes would pick too few.
 
-    They come in whole waves over the cores, and each takes about two shares of ``Limits.block_rows``.
+    They come in whole waves over the cores. A second wave evens out the first. Further ones mostly add the
+    cost of starting tasks, so they are added only when a task would exceed eight shares of ``block_rows``.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    most = max(64 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    waves = n_rows / (2 * (rows_per_share or Limits.of(frame).block_rows) * cores)
-    return min(max(round(waves), 1) * cores, most)
+    shares_per_core = n_rows / ((rows_per_share or Limits.of(frame).block_rows) * cores)
+    waves = 1 if shares_per_core < 3 else max(2, round(shares_per_core / 8))
+    return min(waves * cores, max(_MAX_WAVES * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

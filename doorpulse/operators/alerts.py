@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorpulse.functions.identity import or_unknown
 from doorpulse.functions.numeric import present
 from doorpulse.functions.verdicts import is_alert, known_label, label_of, shown_score
+from doorpulse.operators.drift import in_deviations
 from doorpulse.operators.spread.ranking import number_rows, top_rows
 from doorpulse.schemas import ALGORITHMS, LEVELS
 from doorpulse.settings import Thresholds
@@ -105,6 +106,18 @@ def worst_doors(results: DataFrame, count: int = 3) -> DataFrame:
     return worst.select("predicted_at", "place", "car", "door", "top_score", "n_danger", "result_no")
 
 
+def alert_causes(results: DataFrame, baseline: DataFrame, count: int = 3) -> DataFrame:
+    """For each warning and danger result, the features that lie farthest from the baseline.
+
+    A score does not say what is wrong with a door. These features tell the crew where to look first.
+    """
+    described = ["result_no", "predicted_at", "car", "door", "label"]
+    values = results.where(is_alert(F.col("label"))).selectExpr(*described, "inline(features) AS (feature, value)")
+    order = [F.desc(F.abs("sigma")), "feature", "value"]
+    farthest = top_rows(in_deviations(values, baseline), ["result_no"], order, count)
+    return farthest.select(*described, "place", "feature", "value", F.col("sigma").alias("baseline_sigma"))
+
+
 def relabel(results: DataFrame, thresholds: Thresholds) -> DataFrame:
     """How many results and doors of each run would move between labels under other thresholds."""
     return results.groupBy(

@@ -32,6 +32,9 @@ APPROXIMATE_REACH = 0.6
 # A visit is far less work than a row of a fit, so a task takes this many times the usual number.
 _VISITS_PER_BLOCK_ROW = 2
 
+# The visits that each cell will get are estimated from one row in this many. That only balances the tasks.
+_ROWS_PER_SCOUT = 16
+
 _BOUNDED = """
     model_id string, cell string, block string,
     members array<struct<row_id: bigint, vector: array<double>, bound: double, seat: int>>"""
@@ -92,7 +95,8 @@ def large_graph(groups: LargeGroups, approximate: bool) -> tuple[Graph, DataFram
     k = NEIGHBOURS + 1
 
     def bounded(block: Row) -> Iterator[Row]:
-        yield _with_bounds(block, None if block["holds_copies"] else block, k)
+        # The neighbours of surplus copies are the first copies, at distance 0.
+        yield _seated(block, 0.0 if block["holds_copies"] else _bounds(block, [block], k))
 
     cells = build_cells(groups.blocks, k)
     queries = materialise(map_rows(cells.blocks.selectExpr("*", f"{HOLDS_COPIES} AS holds_copies"), bounded, _BOUNDED))
@@ -107,7 +111,7 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int) -> tuple[Graph, DataF
     """
 
     def bounded(blocks: list[Row], cell: list[Row]) -> Iterator[Row]:
-        return (_with_bounds(block, cell[0], k) for block in blocks)
+        return (_seated(block, _bounds(block, cell, k)) for block in blocks)
 
     cells = build_cells(stored, k)
     searched, gathered = concurrently(
@@ -135,25 +139,25 @@ def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFra
     return edges.selectExpr("model_id", "row_id", "pos + 1 AS neighbour_no", "col.*")
 
 
-def _with_bounds(block: Row, home: Row | None, k: int) -> Row:
-    """Give each member its ``seat`` in the block and the ``bound`` on its neighbours that its cell sets.
+def _bounds(block: Row, home: list[Row], k: int) -> np.ndarray | float:
+    """The distance from each member to the ``k``-th nearest of its home cell, if that has so many."""
+    if not home or len(home[0]["members"]["vector"]) < k:
+        return np.inf
+    return Searcher(home[0]["members"]["vector"], k).search(block["members"]["vector"]).distances[k - 1 :: k]
 
-    Surplus copies have no ``home`` and need none: their neighbours are the first copies, at distance 0.
-    """
-    vectors = block["members"]["vector"]
-    if home is None:
-        bound = np.zeros(len(vectors))
-    elif len(home["members"]["vector"]) < k:
-        bound = np.full(len(vectors), np.inf)
-    else:
-        bound = Searcher(home["members"]["vector"], k).search(vectors).distances[k - 1 :: k]
-    return {**block, "members": {**block["members"], "bound": bound, "seat": np.arange(len(vectors))}}
+
+def _seated(block: Row, bounds: np.ndarray | float) -> Row:
+    """Give each member its ``seat`` in the block, to which candidates return, and its ``bound``."""
+    n = len(block["members"]["row_id"])
+    return {**block, "members": {**block["members"], "bound": np.full(n, bounds), "seat": np.arange(n)}}
 
 
 def _search(queries: DataFrame, cells: Cells, k: int, reach: float, skip_self: bool) -> Graph:
-    visits = cells.in_reach(queries, reach)
-    loads = Loads(visits, "cell", F.size("members"), _VISITS_PER_BLOCK_ROW * Limits.of(visits).block_rows)
-    meetings = loads.deal(visits, ["block"]).cogroup(loads.copy(cells.blocks.where(f"NOT {HOLDS_COPIES}")))
+    scouts = queries.withColumn("members", F.expr(f"slice(members, 1, int(ceil(size(members) / {_ROWS_PER_SCOUT})))"))
+    limit = _VISITS_PER_BLOCK_ROW * Limits.of(queries).block_rows
+    loads = Loads(cells.in_reach(scouts, reach), "cell", _ROWS_PER_SCOUT * F.size("members"), limit)
+    visits = loads.deal(cells.in_reach(queries, reach), ["block"])
+    meetings = visits.cogroup(loads.copy(cells.blocks.where(f"NOT {HOLDS_COPIES}")))
     candidates = map_cogroups(meetings, partial(_candidates, k=k), _CANDIDATES)
     by_block = candidates.repartition(task_count(queries, cells.n_rows), "block").groupBy("model_id", "block")
     return Graph(materialise(map_groups(by_block, partial(_choose, k=k, skip_self=skip_self), _GRAPH)), cells.n_rows)

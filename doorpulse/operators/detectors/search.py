@@ -40,7 +40,8 @@ class Searcher:
         strips = min(len(norms), max(_STRIPS, 4 * k))
         weights = np.pad(np.column_stack([-2 * centred, norms]), ((0, -len(norms) % strips), (0, 0)))
         self._weights = weights.reshape(-1, strips, weights.shape[1]).transpose(0, 2, 1)
-        self._rough_weights = np.ascontiguousarray(self._weights, np.float32)
+        with np.errstate(over="ignore"):
+            self._rough_weights = np.ascontiguousarray(self._weights, np.float32)
 
     def search(self, queries: np.ndarray, radius: np.ndarray | None = None) -> Found:
         """The neighbours of each query, leaving out those beyond its ``radius``."""
@@ -57,7 +58,7 @@ class Searcher:
         distance = np.empty(len(pairs))
         for step in _slices(len(pairs), _PAIRS_PER_MEASURE):
             offsets = queries.take(query[step], axis=0) - self._stored.take(position[step], axis=0)
-            distance[step] = np.sqrt(_squared_lengths(offsets))
+            distance[step] = np.linalg.norm(offsets, axis=1)
         best = closest_per_query(query.astype(np.uint16), distance, self._k)
         best = best[~(distance[best] > radius[query[best]])]
         return Found(np.bincount(query[best], minlength=len(queries)), self._eligible[position[best]], distance[best])

@@ -16,6 +16,10 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 WARNING_SIGMA = 2.0
 ABNORMAL_SIGMA = 3.0
 
+# A trend is reported from this many recordings, if it lies this many standard errors from none.
+MIN_TREND_ROWS = 10
+MIN_TREND_ERRORS = 4.0
+
 _PROFILE = ("n_present", "mean", "std", *QUARTILES, "min_value", "max_value")
 
 
@@ -70,17 +74,28 @@ def feature_sums(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     return wide.selectExpr(*keys, "n_samples", f"stack({len(values)}, cells.*) AS (feature, n_present, total)")
 
 
-def measure_drift(sums: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add the two means, ``drift_sigma`` and ``status`` to ``feature_sums``, for features in the baseline."""
-    known = baseline.where(F.col("feature").isin(*FEATURES)).select(
+def with_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The rows whose ``feature`` the baseline knows, with its ``baseline_mean`` and ``baseline_std``."""
+    known = baseline.where(f"feature IN {FEATURES}").select(
         "feature", present("mean").alias("baseline_mean"), present("std").alias("baseline_std")
     )
+    # A baseline names each feature once, so the broadcast holds 20 rows at most.
+    return rows.join(F.broadcast(known), "feature")
+
+
+def in_deviations(values: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Rows of ``feature`` and ``value`` with ``sigma``, the signed distance from the baseline, where there is one."""
+    sigma = F.try_divide(present("value") - F.col("baseline_mean"), "baseline_std")
+    return with_baseline(values, baseline).withColumn("sigma", sigma).where("sigma IS NOT NULL")
+
+
+def measure_drift(sums: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add the two means, ``drift_sigma`` and ``status`` to ``feature_sums``, for features in the baseline."""
     distance = F.abs(F.col("current_mean") - F.col("baseline_mean"))
     sigma = F.col("drift_sigma")
     status = F.when(sigma > ABNORMAL_SIGMA, "abnormal").when(sigma > WARNING_SIGMA, "warning").otherwise("normal")
     return (
-        # A baseline names each feature once, so the broadcast holds 20 rows at most.
-        sums.join(F.broadcast(known), "feature")
+        with_baseline(sums, baseline)
         .withColumn("current_mean", F.try_divide("total", "n_present"))
         .withColumn("drift_sigma", F.when(F.col("baseline_std") == 0, 0.0).otherwise(distance / F.col("baseline_std")))
         .withColumn("status", status)
@@ -123,3 +138,31 @@ def lookback_drift(features: DataFrame, baseline: DataFrame, schedule: WeeklySch
     )
     drift = measure_drift(windows, baseline)
     return drift.select("as_of", "feature", "n_samples", "current_mean", "drift_sigma", "status")
+
+
+def wear_trends(features: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The features that move steadily on a physical door, and when they would count as abnormal.
+
+    Drift shows only once a mean has moved far, whereas a straight line through time shows wear as it
+    begins. ``current_sigma`` is that line at the door's last recording, in baseline deviations.
+    """
+    keys = [*DOOR_KEYS, "operation"]
+    cells = ", ".join(f"'{name}', double({name})" for name in available_features(features))
+    day = "timestampdiff(SECOND, TIMESTAMP_NTZ '2000-01-01 00:00:00', recorded_at) / 86400D AS day"
+    values = features.selectExpr("*", day).selectExpr(
+        *keys, "day", f"stack({len(available_features(features))}, {cells}) AS (feature, value)"
+    )
+    lines = (
+        in_deviations(values, baseline)
+        .groupBy(*keys, "feature")
+        .agg(
+            F.expr("regr_count(sigma, day) AS n_present"),
+            F.expr("regr_slope(sigma, day) AS sigma_per_day"),
+            F.expr("avg(sigma) + regr_slope(sigma, day) * (max(day) - avg(day)) AS current_sigma"),
+            F.expr("regr_r2(sigma, day) AS explained"),
+        )
+    )
+    is_clear = f"explained * (n_present - 2) > {MIN_TREND_ERRORS**2} * (1 - explained)"
+    days_left = f"greatest((sign(sigma_per_day) * {ABNORMAL_SIGMA} - current_sigma) / sigma_per_day, 0)"
+    steady = lines.where(f"n_present >= {MIN_TREND_ROWS} AND sigma_per_day != 0 AND {is_clear}")
+    return steady.selectExpr("* EXCEPT (explained)", f"{days_left} AS days_to_abnormal")

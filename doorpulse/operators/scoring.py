@@ -14,6 +14,7 @@ from doorpulse.functions.numeric import named, present_values, rounded, rounded_
 from doorpulse.functions.verdicts import calibrated_score, label_of, two_sided_score
 from doorpulse.operators.blocks import usual_block_rows
 from doorpulse.operators.detectors import DETECTORS, forest
+from doorpulse.operators.platforms import platform_models
 from doorpulse.operators.spread.arrow import matrix, structs, vector_lists
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
@@ -58,7 +59,7 @@ class Deciders:
     def decide(self, rows: DataFrame) -> DataFrame:
         """For rows with ``model_id`` and ``values``, add one struct of numbers per detector, named after it.
 
-        A detector that is absent or empty, or whose scaler is, leaves its struct null.
+        A detector that is absent or empty, or whose scaler is absent or damaged, leaves its struct null.
         """
         added = [f"{name} struct<{DETECTORS[name].DECISION_FIELDS}>" for name in self._algorithms]
         loaders = {name: DETECTORS[name].load for name in self._algorithms}
@@ -97,16 +98,24 @@ def _artifact_bytes(algorithm: str) -> str:
     return f"greatest(size({entries}), 0) * {entry_bytes}L"
 
 
+def _suits(scaler: pa.StructScalar | None, names: Sequence[str]) -> bool:
+    """Whether a stored scaler has a centre and a scale for each of the named features, and these are known."""
+    if scaler is None or not names or not set(names) <= set(FEATURES):
+        return False
+    return all(numbers and len(numbers) == len(names) and None not in numbers for numbers in scaler.as_py().values())
+
+
 def _load_model(model: pa.Table, loaders: dict) -> Evaluator:
     """Missing features count as 0, and nothing is clipped: an extreme value should look extreme."""
 
     def stored(column: str) -> pa.Scalar | None:
         return next((artifact for artifact in model[column] if artifact.is_valid), None)
 
-    scaler, names = stored("scaler"), stored("feature_cols")
-    if scaler is None:
+    scaler, listed = stored("scaler"), stored("feature_cols")
+    names = FEATURES if listed is None else listed.as_py()
+    if not _suits(scaler, names):
         return lambda rows: {}
-    used = [FEATURES.index(name) for name in (FEATURES if names is None else names.as_py())]
+    used = [FEATURES.index(name) for name in names]
     center, scale = scaler["center"].values.to_numpy(), scaler["scale"].values.to_numpy()
     deciders = {}
     for algorithm, load in loaders.items():
@@ -126,6 +135,8 @@ class Ensemble:
 
     def __init__(self, deployed: ModelSet, settings: Settings = Settings()):
         self._settings = settings
+        if settings.platform:
+            deployed = platform_models(deployed, *settings.platform)
         is_pooled = level_of(F.col("model_id")) == "unified"
         statistics = "struct(score_mean, score_std, decision_min, decision_max)"
         by_model = deployed.distributions.groupBy("model_id").agg(

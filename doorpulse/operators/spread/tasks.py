@@ -46,11 +46,11 @@ def map_groups(groups: GroupedData, compute: Callable[[tuple, pa.Table], Iterabl
 def map_cogroups(
     pairs: PandasCogroupedOps, compute: Callable[[list[Row], list[Row]], Iterable[Row]], schema: str
 ) -> DataFrame:
-    """The rows that ``compute`` yields for the two sides of each key that both sides have."""
+    """The rows that ``compute`` yields for the two sides of each key of the left side."""
     schema, arrow_schema = _declared(schema)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = compute(list(_read_rows(left)), list(_read_rows(right))) if len(left) and len(right) else ()
+        rows = compute(list(_read_rows(left)), list(_read_rows(right))) if len(left) else ()
         return _write_rows(rows, arrow_schema)
 
     return pairs.applyInArrow(run, schema)

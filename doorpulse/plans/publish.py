@@ -1,4 +1,4 @@
-"""Publish the tables that the dashboard reads."""
+"""Publish what the dashboard and other readers outside Spark need."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,10 @@ from doorpulse.cluster import concurrently
 from doorpulse.functions.times import run_name
 from doorpulse.operators import dashboard
 from doorpulse.operators.alerts import run_summaries
-from doorpulse.sources.results import by_run, find_results
+from doorpulse.sources.documents import document_writer, result_documents
+from doorpulse.sources.features import read_features
+from doorpulse.sources.formats import csv_writer
+from doorpulse.sources.results import by_run, read_results
 from doorpulse.sources.versions import VersionedFolder
 
 
@@ -17,9 +20,7 @@ def publish_dashboard(spark: SparkSession, results_path: str, dashboard_dir: str
     The list, the trend and the details lie in one folder per ``run``, so that a page loads one run
     alone. The ``runs`` table has each run's folder name, time and counts, and marks the latest.
     """
-    results = find_results(spark, results_path)
-    if results is None:
-        raise FileNotFoundError(f"no results at {results_path}")
+    results = read_results(spark, results_path)
     predicted_at = F.col("predicted_at")
     is_latest = predicted_at == results.agg(F.max("predicted_at")).scalar()
     runs = run_summaries(results).withColumns({"run": run_name(predicted_at), "is_latest": is_latest})
@@ -36,5 +37,15 @@ def publish_dashboard(spark: SparkSession, results_path: str, dashboard_dir: str
     return folder.read("list", dashboard.RESULT_LIST).drop("run")
 
 
+def export_results(spark: SparkSession, results_path: str, target: str) -> None:
+    """Write the results as JSON documents for a web page, into a folder that must not exist yet."""
+    document_writer(result_documents(read_results(spark, results_path))).save(target)
+
+
+def export_features(spark: SparkSession, features_path: str, target: str) -> None:
+    """Write the feature table as CSV, into a folder that must not exist yet."""
+    csv_writer(read_features(spark, features_path)).save(target)
+
+
 def _per_run(rows: DataFrame) -> DataFrameWriter:
     return by_run(rows).write.format("parquet").partitionBy("run")

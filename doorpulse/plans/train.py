@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.times import local_time
 from doorpulse.operators import comparison, drift
-from doorpulse.operators.groups import fit_status, recent
+from doorpulse.operators.groups import fit_status, recent, with_row_ids
+from doorpulse.operators.platforms import train_network, with_network_keys
 from doorpulse.operators.training import Training, train
 from doorpulse.schemas import TRAINING_MARKER
 from doorpulse.settings import Settings
@@ -43,7 +44,7 @@ def train_models(
     def watch_drift() -> None:
         report_drift(used, ensure_baseline(used, BaselineStore(spark, models_dir), trained_at), reports)
 
-    training, _ = concurrently(spark, lambda: train(features, settings, trained_at), watch_drift)
+    training, n_samples, _ = concurrently(spark, lambda: train(features, settings, trained_at), used.count, watch_drift)
     retrained = training.model_set()
     concurrently(
         spark,
@@ -52,12 +53,27 @@ def train_models(
         lambda: report_comparison(retrained.distributions, reports, trained_at),
     )
     marker = retrained.distributions.agg(
-        local_time(trained_at).alias("trained_at"), F.lit(used.count()).alias("n_samples"), *comparison.group_counts()
+        local_time(trained_at).alias("trained_at"), F.lit(n_samples).alias("n_samples"), *comparison.group_counts()
     )
     _marker_folder(spark, models_dir).replace({"marker.json": json_writer(marker)})
     return retrained.distributions
 
 
+def train_platforms(
+    spark: SparkSession, features_path: str, models_dir: str, reports_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Deploy models for every physical door of a network, and return their distributions with the doors' keys."""
+    features = with_row_ids(recent(read_features(spark, features_path), datetime.now(), settings.train_days))
+    training = train_network(features, settings)
+    retrained = training.model_set()
+    concurrently(
+        spark,
+        lambda: ModelStore(spark, models_dir).merge(retrained),
+        lambda: Reports(spark, reports_dir).platform_training.replace({"problems": training.problems()}),
+    )
+    return with_network_keys(retrained.distributions)
+
+
 def ensure_baseline(features: DataFrame, store: BaselineStore, created_at: datetime) -> DataFrame | None:
     """The saved baseline, which is the profile of ``features`` if there was none and they have rows."""
     if not store.exists() and not features.isEmpty():

@@ -8,6 +8,7 @@ from doorpulse.cluster import materialise, scratch_folder, use_all_cores
 from doorpulse.operators import checks, comparison, scoring
 from doorpulse.operators.groups import in_groups
 from doorpulse.plans.train import report_comparison
+from doorpulse.schemas import DOOR_KEYS
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import read_table
@@ -51,6 +52,14 @@ def model_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage
 
 
+def unmodelled_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recordings that no model of their own door judges, so that a fault could hide among the fleet."""
+    features = read_table(spark, sf_dir, "feature_history")
+    coverage = scoring.model_coverage(features, read_table(spark, sf_dir, "model_store"))
+    named = features.select("row_id", "filename", "recorded_at", *DOOR_KEYS, "operation")
+    return scoring.without_door_model(named, coverage)
+
+
 def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and return the report that sets door models and pooled models side by side."""
     distributions = read_table(spark, sf_dir, "stored_score_dists")

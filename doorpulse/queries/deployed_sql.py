@@ -115,3 +115,8 @@ observed AS (
     UNION ALL SELECT 'has_unified', 'store', count(*), 'WARN' FROM artifacts WHERE model_level = 'unified')
 SELECT check_name, subject, observed, CASE WHEN observed > 0 THEN 'PASS' ELSE failing END AS status FROM observed
 """
+
+UNMODELLED_RECORDINGS = f"""
+SELECT row_id, filename, recorded_at, station, line, car, door, operation
+FROM feature_history JOIN ({MODEL_COVERAGE}) USING (car, door, operation) WHERE individual_models = 0
+"""

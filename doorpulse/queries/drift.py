@@ -9,13 +9,13 @@ from doorpulse.cluster import scratch_folder
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators import drift
 from doorpulse.plans.train import ensure_baseline, report_drift
+from doorpulse.settings import LOOKBACK_DAYS
 from doorpulse.sources.baseline import BaselineStore
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import read_table
 
-# The weekly retrainings that fall into the feature history, and how far each looks back.
+# The weekly retrainings that fall into the feature history.
 RETRAINING_WEEKS = WeeklySchedule(datetime(2025, 9, 8, 2), datetime(2026, 3, 2, 2))
-LOOKBACK_DAYS = 90
 
 FIRST_TRAINING = date(2025, 10, 1)
 
@@ -44,6 +44,11 @@ def door_drift_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drift.drifting_doors(*_history_and_baseline(spark, sf_dir))
 
 
+def door_wear_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The doors on which a feature is moving steadily, and the days left until it counts as abnormal."""
+    return drift.wear_trends(*_history_and_baseline(spark, sf_dir))
+
+
 def weekly_lookback_drift(spark: SparkSession, sf_dir: str, weeks: WeeklySchedule = RETRAINING_WEEKS) -> DataFrame:
     """The drift report that each weekly retraining would have made from its last 90 days."""
     return drift.lookback_drift(*_history_and_baseline(spark, sf_dir), weeks, LOOKBACK_DAYS)

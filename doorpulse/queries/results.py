@@ -6,6 +6,7 @@ from doorpulse.cluster import scratch_folder
 from doorpulse.operators import alerts, checks, dashboard
 from doorpulse.operators.dashboard import ResultFilter
 from doorpulse.settings import Thresholds
+from doorpulse.sources.documents import result_documents
 from doorpulse.sources.tables import read_table
 from doorpulse.sources.versions import VersionedFolder
 
@@ -24,6 +25,16 @@ def alert_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.alert_list(_results(spark, sf_dir))
 
 
+def alert_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three features of each alert that lie farthest from the baseline."""
+    return alerts.alert_causes(_results(spark, sf_dir), read_table(spark, sf_dir, "stored_baseline"))
+
+
+def morning_notice_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run's morning notice as the title and value pairs of a chat card."""
+    return alerts.notice_facts(alerts.notice_headlines(_results(spark, sf_dir)))
+
+
 def worst_doors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three doors of each run with the highest danger scores."""
     return alerts.worst_doors(_results(spark, sf_dir))
@@ -51,6 +62,16 @@ def result_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.check_runs(results)
 
 
+def failed_result_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each impossible score and unknown label, with the result that has it."""
+    return checks.offending_results(_results(spark, sf_dir))
+
+
+def dashboard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run's counts and results as JSON documents of a size that a web page can load."""
+    return result_documents(_results(spark, sf_dir))
+
+
 def filtered_result_page(
     spark: SparkSession, sf_dir: str, wanted: ResultFilter = FIRST_CAR_CLOSING, page: int = 2
 ) -> DataFrame:

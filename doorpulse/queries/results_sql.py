@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries over past scoring runs."""
 
-from doorpulse.queries.common_sql import label_of, present, rounded
+from doorpulse.queries.common_sql import LABEL_COUNTS, label_of, present, rounded
+from doorpulse.schemas import FEATURES
 
 SCORE_OR_ZERO = f"coalesce({present('score')}, 0)"
 SHOWN_SCORE = rounded(SCORE_OR_ZERO, 3)
@@ -104,3 +105,35 @@ SELECT result_no, entry_no, name AS feature, {rounded(present("value"), 3)} AS s
         THEN CASE WHEN std = 0 THEN 0 ELSE (value - mean) / std END END AS baseline_sigma
 FROM entries LEFT JOIN stored_baseline ON name = stored_baseline.feature
 """
+
+ALERT_CAUSES = f"""
+WITH distances AS (
+    SELECT result_no, predicted_at, car, door, label, feature, entry.value AS value,
+        ({present("entry.value")} - {present("mean")}) / nullif({present("std")}, 0) AS baseline_sigma
+    FROM (SELECT *, unnest(features) AS entry FROM result_history WHERE label IN ('danger', 'warning'))
+    JOIN stored_baseline ON entry.name = feature AND feature IN {FEATURES})
+SELECT *, row_number() OVER (PARTITION BY result_no ORDER BY abs(baseline_sigma) DESC, feature, value)::INT AS place
+FROM distances WHERE baseline_sigma IS NOT NULL QUALIFY place <= 3
+"""
+
+MORNING_NOTICE_FACTS = f"""
+WITH counts AS (SELECT predicted_at, {LABEL_COUNTS} FROM result_history GROUP BY predicted_at),
+facts AS (
+    SELECT predicted_at, unnest([1, 2, 3, 4]) AS fact_no, unnest(['総判定数', '正常', '要注意', '異常予兆']) AS title,
+        unnest([total, normal, warning, danger])::VARCHAR AS value
+    FROM counts
+    UNION ALL
+    SELECT predicted_at, 4 + row_number() OVER (PARTITION BY predicted_at ORDER BY result_no)::INT AS fact_no,
+        car || '号車' || door || '番ドア', printf('スコア: %.3f', {SHOWN_SCORE})
+    FROM result_history WHERE label = 'danger' QUALIFY fact_no <= 7)
+SELECT facts.*, CASE WHEN has_anomaly THEN '異常の予兆が検出されました' ELSE '異常なし（正常範囲内）' END AS status_text
+FROM facts JOIN counts USING (predicted_at)
+"""
+
+FAILED_RESULT_CHECKS = f"""
+SELECT predicted_at, result_no, result_id, 'score_in_range' AS check_name,
+    coalesce(replace(replace(score::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity'), 'null') AS value
+FROM result_history WHERE {BAD_SCORE}
+UNION ALL
+SELECT predicted_at, result_no, result_id, 'label_known', coalesce(label, 'null') FROM result_history WHERE {BAD_LABEL}
+"""

@@ -12,15 +12,15 @@ from doorpulse.operators import groups, novelty, phases, platforms
 from doorpulse.operators.detectors import neighbours, svm
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import SCORE_STATISTICS, Training, train
+from doorpulse.plans.train import train_platforms
 from doorpulse.schemas import FEATURES, LEVELS
-from doorpulse.settings import Settings, load_settings
+from doorpulse.settings import LOOKBACK_DAYS, Folders, Settings, load_settings
 from doorpulse.sources.models import ModelStore
-from doorpulse.sources.tables import read_table
+from doorpulse.sources.tables import read_table, table_path
 from doorpulse.sources.versions import VersionedFolder
 
-# The weekly retraining that follows the feature history, and how far it looks back.
+# The weekly retraining that follows the feature history.
 RETRAINING_TIME = datetime(2026, 3, 2, 2)
-LOOKBACK_DAYS = 90
 
 # Recordings from this day on are held out from training.
 HOLDOUT_START = datetime(2026, 2, 1)
@@ -154,11 +154,8 @@ def configured_training(spark: SparkSession, sf_dir: str, settings_path: str = R
 
 def platform_door_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store three models for every physical door of the network, and record failed fits."""
-    training = platforms.train_network(_history(spark, sf_dir))
-    folder = scratch_folder(spark)
-    ModelStore(spark, folder).save(training.model_set())
-    VersionedFolder(spark, f"{folder}/problems").replace({"problems": training.problems()})
-    described = platforms.with_network_keys(training.distributions)
+    folders = Folders.under(scratch_folder(spark))
+    described = train_platforms(spark, table_path(sf_dir, "feature_history"), folders.models_dir, folders.reports_dir)
     return described.select(*platforms.NETWORK_KEYS, "algorithm", "n_samples", *SCORE_STATISTICS)
 
 

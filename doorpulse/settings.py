@@ -28,6 +28,9 @@ STANDARD_PHASES = (
     Phase("after", 4.35, 11.0),
 )
 
+# How far a weekly retraining usually looks back.
+LOOKBACK_DAYS = 90
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -65,6 +68,7 @@ class Settings:
     approximate_lof: let the neighbour search of very large groups miss a few far neighbours, for speed.
     train_days: how far training looks back; None trains on all rows.
     calibrated: score on each model's own training scale, so that only unusual rows score high.
+    platform: the station and line whose models to score with, if the store holds a whole network's.
     """
 
     folders: Folders = Folders()
@@ -76,6 +80,7 @@ class Settings:
     train_days: int | None = None
     thresholds: Thresholds = Thresholds()
     calibrated: bool = False
+    platform: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
         unknown = (set(self.algorithms) - set(ALGORITHMS)) | (set(self.levels) - set(LEVELS))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from doorpulse.cluster import use_all_cores
 from doorpulse.schemas import READINGS
-from doorpulse.sources.cells import CUT_FILES, cut_files
+from doorpulse.sources.decoding import CUT_FILES, cut_files
 
 # What a preamble key must contain to fill each field. The first match in this order decides.
 PREAMBLE_WORDS = {

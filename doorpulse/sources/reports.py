@@ -17,6 +17,7 @@ class Reports:
         self.comparison = VersionedFolder(spark, self.comparison_path)
         self.drift = self._folder("baseline_drift")
         self.training = self._folder("training")
+        self.platform_training = self._folder("platform_training")
         self.validation = self._folder("validation")
         self.morning_notices = self._folder("notices/morning_check")
         self.retrain_notice = self._folder("notices/retrain_complete")

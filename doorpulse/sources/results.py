@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 from doorpulse.functions.times import local_time, run_name
 from doorpulse.operators.alerts import label_counts, run_summaries
 from doorpulse.schemas import RESULTS, RUN_SUMMARY
+from doorpulse.sources.documents import read_result_documents
 from doorpulse.sources.filesystem import Location
 from doorpulse.sources.formats import json_writer, read_json
 from doorpulse.sources.versions import VersionedFolder, holds_plain_data
 
-_DETAIL = "score: double, label: string, source: string"
-
-# Details and features are read as raw text first, because a document may hold either lists or objects.
-_DOCUMENT = """
-    predicted_at string,
-    results array<struct<
-        result_no: bigint, result_id: string, id: string, recorded_at: string, datetime: string, car: string,
-        door: string, side: string, operation: string, action: string, score: double, label: string,
-        model_details: string, features: string>>"""
-
 
 def by_run(rows: DataFrame) -> DataFrame:
     """Add the ``run`` to partition a write by. Rebalancing splits a large run over many files and tasks."""
@@ -64,42 +55,21 @@ class ResultStore:
         return read_json(self._spark, self._folder.paths("summary.json", tag), RUN_SUMMARY)
 
 
-def read_result_document(spark: SparkSession, path: str) -> DataFrame:
-    """Results from multi-line JSON documents, each with one run's ``predicted_at`` and ``results`` array.
-
-    The layout made for web pages is accepted too: ``id`` and ``datetime`` as names, details and
-    features as objects keyed by name, and no ``result_no``, which is then the position in the array.
-    """
-    documents = spark.read.schema(_DOCUMENT).json(path, multiLine=True, mode="FAILFAST")
-    entries = documents.select("predicted_at", F.posexplode("results")).select("predicted_at", "pos", "col.*")
-    details = F.transform(
-        F.map_entries(F.from_json("model_details", f"map<string, struct<{_DETAIL}>>")),
-        lambda e: F.struct(e["key"].alias("name"), *(e["value"][f].alias(f) for f in ("score", "label", "source"))),
-    )
-    features = F.transform(
-        F.map_entries(F.from_json("features", "map<string, double>")),
-        lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")),
-    )
-    return entries.select(
-        F.coalesce("result_no", F.col("pos") + 1).alias("result_no"),
-        F.col("predicted_at").cast("timestamp_ntz"),
-        F.coalesce("result_id", "id").alias("result_id"),
-        F.coalesce("recorded_at", "datetime").try_cast("timestamp_ntz").alias("recorded_at"),
-        *("car", "door", "side", "operation", "action", "score", "label"),
-        F.when(F.col("model_details").startswith("{"), details)
-        .otherwise(F.from_json("model_details", f"array<struct<name: string, {_DETAIL}>>"))
-        .alias("model_details"),
-        F.when(F.col("features").startswith("{"), features)
-        .otherwise(F.from_json("features", "array<struct<name: string, value: double>>"))
-        .alias("features"),
-    )
-
-
 def find_results(spark: SparkSession, path: str) -> DataFrame | None:
-    """The results in a ``ResultStore``, a ``.json`` document or a Parquet table; None if there are none."""
+    """The results in a ``ResultStore``, ``.json`` documents or a Parquet table; None if there are none."""
     store = ResultStore(spark, path)
     if store.exists():
         return store.results()
     if not holds_plain_data(spark, path):
         return None
-    return read_result_document(spark, path) if path.endswith(".json") else spark.read.schema(RESULTS).parquet(path)
+    if path.endswith(".json"):
+        return read_result_documents(spark, path)
+    return spark.read.schema(RESULTS).parquet(path)
+
+
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """As ``find_results``, for jobs that cannot go on without them."""
+    results = find_results(spark, path)
+    if results is None:
+        raise FileNotFoundError(f"no results at {path}")
+    return results

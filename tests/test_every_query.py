@@ -1,20 +1,14 @@
 """What must hold for all queries: they cope with empty tables, and their plans hold up at scale."""
 
-import inspect
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from doorpulse.queries import deployed, drift, ingest, jobs, results, storage, streams, training, waveforms
+from doorpulse.queries import catalogue, deployed, drift, ingest, jobs, results, waveforms
 from doorpulse.sources.tables import TABLE_SCHEMAS, table_path
 
-QUERIES = [
-    function
-    for module in (ingest, waveforms, drift, training, deployed, results, storage, jobs, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
+QUERIES = list(catalogue().values())
 
 # The queries that have something to say even about nothing.
 ROWS_WITHOUT_INPUT = {

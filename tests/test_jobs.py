@@ -16,10 +16,10 @@ from doorpulse.plans.train import read_marker, train_models
 from doorpulse.plans.validate import validate_outputs
 from doorpulse.queries import jobs, training, training_sql, waveforms, waveforms_sql
 from doorpulse.settings import Folders, Phase, Settings, Thresholds, load_settings
-from doorpulse.sources.features import FeatureSnapshots
+from doorpulse.sources.features import FeatureSnapshots, read_features
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
-from doorpulse.sources.results import ResultStore
+from doorpulse.sources.results import ResultStore, read_results
 from doorpulse.sources.versions import VersionedFolder
 from tests import made_up
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
@@ -161,6 +161,27 @@ def test_the_commands_work_one_after_another(spark, settings, tmp_path, capsys):
     assert_same_rows(VersionedFolder(spark, live).read("results").select(columns), batch, ["filename"])
 
 
+def test_a_network_is_trained_and_one_platform_scored_and_exported(spark, tmp_path):
+    rows = made_up.feature_rows(12, station="北") + made_up.feature_rows(12, 100, station="南", door="2")
+    made_up.features(spark, rows).write.parquet(f"{tmp_path}/feature_history.parquet")
+    features, models = ["--features", f"{tmp_path}/feature_history.parquet"], ["--models", f"{tmp_path}/models"]
+    results = ["--results", f"{tmp_path}/results"]
+
+    for command in (
+        ["train", "--per-platform", *features, *models, "--reports", f"{tmp_path}/reports"],
+        ["score", "--platform", "南", "1", *features, *models, *results],
+        ["export", "results", f"{tmp_path}/out.json", *results],
+        ["export", "features", f"{tmp_path}/out.csv", *features],
+        ["query", "model_groups", str(tmp_path), "--output", f"{tmp_path}/groups"],
+    ):
+        assert cli.main(command) == 0
+
+    exported = rows_of(read_results(spark, f"{tmp_path}/out.json"))
+    assert len(exported) == 24 and {(row["door"], row["score"] > 0) for row in exported} == {("1", False), ("2", True)}
+    assert_same_rows(read_features(spark, f"{tmp_path}/out.csv"), rows, ["row_id"], tolerance=0)
+    assert spark.read.parquet(f"{tmp_path}/groups").count() == 3
+
+
 def test_settings_files(tmp_path):
     assert load_settings(str(Path(__file__).parents[1] / "config" / "settings.toml")) == load_settings(None) == Settings()
     for wrong in ({"contamination": 0}, {"algorithms": ("kmeans",)}, {"phases": (Phase("a", 0, 2), Phase("b", 1, 3))}):

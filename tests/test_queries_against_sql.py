@@ -38,6 +38,7 @@ STATED = {
     waveforms.door_phase_profile: (waveforms_sql.DOOR_PHASE_PROFILE, "door_id operation phase"),
     drift.baseline_profile: (drift_sql.BASELINE_PROFILE, "feature"),
     drift.baseline_drift: (drift_sql.BASELINE_DRIFT, "feature"),
+    drift.door_wear_trends: (drift_sql.DOOR_WEAR_TRENDS, "station line car door operation feature"),
     drift.door_drift_alerts: (drift_sql.DOOR_DRIFT_ALERTS, "station line car door feature"),
     drift.weekly_lookback_drift: (drift_sql.WEEKLY_LOOKBACK_DRIFT, "as_of feature"),
     drift.baseline_write_once: (drift_sql.BASELINE_WRITE_ONCE, "feature"),
@@ -58,14 +59,18 @@ STATED = {
     deployed.stored_lof_decisions: (deployed_sql.STORED_LOF_DECISIONS, "row_id model_id"),
     deployed.stored_svm_decisions: (deployed_sql.STORED_SVM_DECISIONS, "row_id model_id"),
     deployed.model_scores: (deployed_sql.MODEL_SCORES, "row_id model_level algorithm"),
+    deployed.unmodelled_recordings: (deployed_sql.UNMODELLED_RECORDINGS, "row_id"),
     deployed.model_coverage: (deployed_sql.MODEL_COVERAGE, "car door operation"),
     deployed.model_comparison: (deployed_sql.MODEL_COMPARISON, "model_id algorithm"),
     deployed.comparison_by_algorithm: (deployed_sql.COMPARISON_BY_ALGORITHM, "algorithm model_level"),
     deployed.model_store_checks: (deployed_sql.MODEL_STORE_CHECKS, "check_name subject"),
+    results.morning_notice_facts: (results_sql.MORNING_NOTICE_FACTS, "predicted_at fact_no"),
+    results.alert_causes: (results_sql.ALERT_CAUSES, "result_no place"),
     results.alert_rows: (results_sql.ALERT_ROWS, "result_no"),
     results.worst_doors: (results_sql.WORST_DOORS, "predicted_at place"),
     results.threshold_relabel: (results_sql.THRESHOLD_RELABEL, "predicted_at old_label new_label"),
     results.level_agreement: (results_sql.LEVEL_AGREEMENT, "algorithm individual_label unified_label"),
+    results.failed_result_checks: (results_sql.FAILED_RESULT_CHECKS, "result_no check_name"),
     results.result_checks: (results_sql.RESULT_CHECKS, "predicted_at"),
     results.filtered_result_page: (results_sql.FILTERED_RESULT_PAGE, "position"),
     results.filter_counts: (results_sql.FILTER_COUNTS, "predicted_at action car label side"),

@@ -82,6 +82,15 @@ def test_unusable_models_give_unknown(spark):
     assert without_door_model(features, coverage).count() == 3
 
 
+def test_a_damaged_scaler_makes_its_models_unusable(spark):
+    scalers = [{"center": [], "scale": []}, {**PLAIN_SCALER, "scale": None}, {**PLAIN_SCALER, "center": [None] * 20}]
+    models = [deciding(f"car1_door{door}_open", -1.0, scaler=scaler) for door, scaler in enumerate(scalers)]
+    models.append(deciding("car1_door3_open", -1.0, feature_cols=["retired", *FEATURES[1:]]))
+
+    found = rows_of(Ensemble(deployed(spark, models)).judge(one_row_per_door(spark, 4), []))
+    assert [row["n_models"] for row in found] == [0] * 4
+
+
 def test_degenerate_models_and_absent_columns(spark):
     stump = {"feature": [-1], "threshold": [0.0], "low": [-1], "high": [-1], "size": [1]}
     refs = [

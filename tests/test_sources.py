@@ -8,17 +8,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from doorpulse import cli
 from doorpulse.operators.drift import profile
 from doorpulse.operators.training import train
+from doorpulse.queries.results import dashboard_documents
 from doorpulse.settings import Settings
 from doorpulse.sources.baseline import BaselineStore
+from doorpulse.sources.documents import document_writer, result_documents
 from doorpulse.sources.features import FeatureSnapshots, FeatureTable, find_features, read_feature_csv, read_features
 from doorpulse.sources.formats import csv_writer
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.results import ResultStore, find_results
 from doorpulse.sources.versions import KeyedTable, VersionedFolder
 from tests import made_up
-from tests.comparing import assert_same_rows, by_key, rows_of
+from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
 
 # Text made up for the test to be hard on quoting, trimming and null markers.
 ODD_TEXTS = ["", " ", "01", " 1 ", "１", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\\N", "null", "\\", '""', "#x", "﻿a", "髙﨑"]
@@ -83,6 +86,47 @@ def test_a_result_document_is_read_in_either_layout(spark, tmp_path):
     assert rows_of(found) == [{"result_no": 1, **common}, {"result_no": 2, **common}]
 
 
+def test_exported_documents_are_strict_json_and_read_back(spark, tmp_path):
+    details = [{"name": "unified_lof", "score": 0.25, "label": "normal", "source": "unified"}]
+    usual = {"recorded_at": datetime(2026, 3, 8, 2, 30), "score": 0.9, "label": "danger", "model_details": details}
+    rows = [{**usual, "car": text, "features": [{"name": text, "value": 0.1 + 0.2}]} for text in ODD_TEXTS]
+    unruly = [{"name": "a", "value": float("inf")}, {"name": "a", "value": 1.0}, {"name": None, "value": 2.0}, None]
+    results = made_up.results(spark, [*rows, {"predicted_at": SKIPPED_TIME, "score": float("nan"), "features": unruly}])
+    document_writer(result_documents(results.repartition(3), per_document=6)).save(f"{tmp_path}/results.json")
+
+    files = sorted(tmp_path.glob("results.json/run=*/document_no=*/part-*"))
+    lone, *paged = (json.loads(file.read_bytes(), parse_constant=pytest.fail) for file in files)
+    assert [(page["document_no"], page["n_documents"], page["danger"]) for page in paged] == [(n, 3, 16) for n in (1, 2, 3)]
+    assert [entry["car"] for page in paged for entry in page["results"]] == ODD_TEXTS
+    assert (lone["results"][0]["score"], lone["results"][0]["features"]) == (None, {"a": None})
+    read_back = find_results(spark, f"{tmp_path}/results.json")
+    assert_same_rows(read_back.where("label = 'danger'"), results.where("label = 'danger'"), ["result_no"], tolerance=0)
+
+
+def test_every_result_lands_in_one_document(spark, tables):
+    documents = [json.loads(row["document"]) for row in rows_of(dashboard_documents(spark, tables))]
+    stored = by_key(run_sql(tables, "SELECT result_no, result_id FROM result_history"), "result_no")
+
+    entries = by_key([entry for document in documents for entry in document["results"]], "result_no")
+    assert {no: entry["id"] for no, entry in entries.items()} == {no: row["result_id"] for no, row in stored.items()}
+    assert sum(document["total"] for document in documents if document["document_no"] == 1) == len(stored)
+
+
+def test_a_baseline_is_imported_once_from_a_document(spark, tmp_path):
+    numbers = {"mean": 0.1 + 0.2, "std": float("nan"), "p25": 1.0, "p50": 2.0, "p75": 3.0}
+    stats = {"energy": {**numbers, "min": 0, "max": 9.5}}
+    (tmp_path / "first.json").write_text(json.dumps({"created_at": SKIPPED_TIME.isoformat(), "n_samples": 7, "stats": stats}))
+    (tmp_path / "other.json").write_text("{}")
+
+    def run(name):
+        return cli.main(["import-baseline", f"{tmp_path}/{name}.json", "--models", f"{tmp_path}/models"])
+
+    assert [run("other"), run("first"), run("first")] == [1, 0, 1]
+    expected = {"feature": "energy", **numbers, "min_value": 0.0, "max_value": 9.5, "n_samples": 7}
+    stored = BaselineStore(spark, f"{tmp_path}/models").read()
+    assert_same_rows(stored, [{**expected, "created_at": SKIPPED_TIME}], ["feature"], tolerance=0)
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(WRITE_FAILURE):
