@@ -14,7 +14,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a long-running stream would pile up checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training passes and stream batches repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,14 +37,14 @@ class Limits:
 
     block_rows: vectors that one task fits a detector on, or searches for neighbours.
     sort_values: values of one group that one task sorts.
-    segment_samples: sample positions of one recording that are packed into one row.
+    segment_samples: samples of one recording that are packed into one row.
     broadcast_bytes: estimated size of a table that is copied to every executor.
     """
 
     block_rows: int = 16_384
     sort_values: int = 131_072
     segment_samples: int = 65_536
-    broadcast_bytes: int = 32 << 20
+    broadcast_bytes: int = 64 << 20
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Limits":

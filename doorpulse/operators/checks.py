@@ -44,7 +44,9 @@ def _as_rows(source: DataFrame, section: str, *checks: Column) -> DataFrame:
 
 
 def _table_checks() -> list[Column]:
-    return [_check("exists", F.lit(True), ERROR, F.lit("found")), _check("has_rows", F.count("*") > 0, ERROR, F.count("*"))]
+    return [
+        _check("exists", F.lit(True), ERROR, F.lit("found")), _check("has_rows", F.count("*") > 0, ERROR, F.count("*"))
+    ]
 
 
 def _missing_share(features: DataFrame) -> Column:
@@ -138,7 +140,8 @@ def _row_checks() -> list[Column]:
 def check_results(results: DataFrame) -> DataFrame:
     """The checks on the results as a whole, and two on every single result."""
     rate = _check("danger_rate", _danger_rate() <= MAX_DANGER_RATE, WARN, _danger_rate())
-    return _as_rows(results, "results", *_table_checks(), rate).unionByName(_as_rows(results, "results", *_row_checks()))
+    overall = _as_rows(results, "results", *_table_checks(), rate)
+    return overall.unionByName(_as_rows(results, "results", *_row_checks()))
 
 
 def check_runs(results: DataFrame) -> DataFrame:

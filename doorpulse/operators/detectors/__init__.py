@@ -2,8 +2,8 @@
 
 A detector is a module with:
     fit(training, settings): a ``Fit`` over all groups at once.
-    load(artifact): a function from standardised vectors to the numbers in ``DECISION_FIELDS``.
-    decide_in_parts(queries, parts): the same as a Spark job, if its models can outgrow one row.
+    load(parts): from a stored model's artifacts, a function that maps vectors to its ``DECISION_FIELDS``.
+    decide_in_parts(queries, parts): the same as a Spark job, if its models can outgrow one task.
 """
 
 from doorpulse.operators.detectors import forest, lof, svm

@@ -79,11 +79,11 @@ def contamination_shifts(groups: LargeGroups, rows: DataFrame, unusualness: str,
     return materialise(exact_quantiles(normality, ["model_id"], "normality", fractions, sizes, groups.census.largest))
 
 
-def on_vectors(load: Callable[[pa.StructScalar], Decider]) -> Callable[[pa.Table], Evaluator]:
-    """A detector's ``load`` for a ``ModelLookup`` from rows with a ``vector`` to one row with an ``artifact``."""
+def on_vectors(load: Callable[[list[pa.StructScalar]], Decider]) -> Callable[[pa.Table], Evaluator]:
+    """A detector's ``load`` for a ``ModelLookup`` from rows with a ``vector`` to rows with an ``artifact``."""
 
     def load_model(model: pa.Table) -> Evaluator:
-        decide = load(model["artifact"][0])
+        decide = load(list(model["artifact"]))
         return lambda rows: decide(matrix(rows["vector"]))
 
     return load_model

@@ -18,7 +18,7 @@ from doorpulse.operators.blocks import LargeGroups, TrainingSet
 from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size, on_vectors
 from doorpulse.operators.spread.arrow import lists, structs
 from doorpulse.operators.spread.lookup import ModelLookup
-from doorpulse.operators.spread.tasks import Row
+from doorpulse.operators.spread.tasks import Row, slices
 from doorpulse.settings import Settings
 
 NAME = "isolation_forest"
@@ -160,8 +160,9 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, size - 1.0)
 
 
-def load(forest: pa.StructScalar) -> Decider:
-    """A stored forest."""
+def load(parts: list[pa.StructScalar]) -> Decider:
+    """A stored forest. Its size is bounded, so it is never cut into several parts."""
+    forest = parts[0]
     return _decider(forest["trees"].values, forest["sample_size"].as_py(), forest["shift"].as_py())
 
 
@@ -193,7 +194,7 @@ def _decider(trees: pa.StructArray, sample_size: int, shift: float) -> Decider:
         return path.take(node.T).mean(axis=1)
 
     def decide(vectors: np.ndarray) -> dict[str, np.ndarray]:
-        mean_path = np.concatenate([walk(vectors[i : i + _ROWS_PER_WALK]) for i in range(0, len(vectors), _ROWS_PER_WALK)])
+        mean_path = np.concatenate([walk(vectors[some]) for some in slices(len(vectors), _ROWS_PER_WALK)])
         anomaly = np.exp2(-mean_path / typical_path) if typical_path else np.full(len(vectors), 0.5)
         return {"mean_path": mean_path, "anomaly": anomaly, "decision": -anomaly - shift}
 

@@ -112,11 +112,13 @@ def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) ->
     return Fit(artifacts, decisions, problems=shifts.selectExpr("model_id", "'' AS problem").limit(0))
 
 
-def load(model: pa.StructScalar) -> Decider:
-    """A stored model that lies in one row. Ties go to the earlier of its ``refs``."""
-    refs, shift = model["refs"].values, model["shift"].as_py()
+def load(parts: list[pa.StructScalar]) -> Decider:
+    """A stored model. Ties go to the earlier of its ``refs``, and between parts to the lower ``row_id``."""
+    refs, k, shift = parts[0]["refs"].values, parts[0]["k"].as_py(), parts[0]["shift"].as_py()
+    if len(parts) > 1:
+        refs = pa.concat_arrays([part["refs"].values for part in parts]).sort(by="row_id")
     k_distance, density = refs.field("k_distance").to_numpy(), refs.field("density").to_numpy()
-    searcher = Searcher(matrix(refs.field("vector")), model["k"].as_py())
+    searcher = Searcher(matrix(refs.field("vector")), k)
 
     def decide(vectors: np.ndarray) -> dict:
         found = searcher.search(vectors)
@@ -144,5 +146,6 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     n_models, greatest_k = models.agg(F.count("*"), F.max("k")).first()
     refs = ", ".join(f"artifact.refs.{name}" for name in ("row_id", "vector", "k_distance", "density"))
     graph, searched = nearest(queries, parts.selectExpr("model_id", f"arrays_zip({refs}) AS members"), greatest_k)
-    fetched = join_per_key(graph.fetch(searched, "k_distance", "density"), models, ["model_id"], "n_parts", n_keys=n_models)
-    return to_rows(map_rows(fetched, decide, f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"))
+    fetched = graph.fetch(searched, "k_distance", "density")
+    declared = f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"
+    return to_rows(map_rows(join_per_key(fetched, models, ["model_id"], "n_parts", n_keys=n_models), decide, declared))

@@ -196,11 +196,12 @@ def _choose(key: tuple, answers: pa.Table, k: int, skip_self: bool) -> Iterator[
     )
     if skip_self:
         neighbour_ids, distances = without_self(row_ids[:, 0], neighbour_ids, distances)
+    members = {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances}
+    yield {"model_id": key[0], "block": key[1], "members": members, "links": _links(answers["source"], chosen)}
+
+
+def _links(sources: pa.ChunkedArray, chosen: Columns) -> Columns:
+    """Each source that has supplied a neighbour, with the distinct positions of those it supplied."""
     answer, position = np.divmod(np.unique(chosen["answer"] << 32 | chosen["position"]), 1 << 32)
     used, counts = np.unique(answer, return_counts=True)
-    yield {
-        "model_id": key[0],
-        "block": key[1],
-        "members": {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances},
-        "links": {"source": answers["source"].take(used).combine_chunks(), "positions": lists(np.int32(position), counts)},
-    }
+    return {"source": sources.take(used).combine_chunks(), "positions": lists(position.astype(np.int32), counts)}

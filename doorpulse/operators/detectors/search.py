@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from doorpulse.operators.spread.tasks import slices
+
 # Sizes that keep each step of the search within the processor's cache.
 _QUERIES_PER_STEP = 512
 _PAIRS_PER_TILE = 200_000
@@ -47,7 +49,7 @@ class Searcher:
         """The neighbours of each query, leaving out those beyond its ``radius``."""
         radius = np.full(len(queries), np.inf) if radius is None else radius
         with np.errstate(over="ignore", invalid="ignore"):
-            steps = [self._rank(queries[step], radius[step]) for step in _slices(len(queries), _QUERIES_PER_STEP)]
+            steps = [self._rank(queries[step], radius[step]) for step in slices(len(queries), _QUERIES_PER_STEP)]
         return Found(*map(np.concatenate, zip(*steps)))
 
     def _rank(self, queries: np.ndarray, radius: np.ndarray) -> Found:
@@ -56,7 +58,7 @@ class Searcher:
             pairs = self._shortlist(queries, radius, self._weights)
         query, position = np.divmod(pairs, len(self._stored))
         distance = np.empty(len(pairs))
-        for step in _slices(len(pairs), _PAIRS_PER_MEASURE):
+        for step in slices(len(pairs), _PAIRS_PER_MEASURE):
             offsets = queries.take(query[step], axis=0) - self._stored.take(position[step], axis=0)
             distance[step] = np.linalg.norm(offsets, axis=1)
         best = closest_per_query(query.astype(np.uint16), distance, self._k)
@@ -78,7 +80,7 @@ class Searcher:
         factors = np.column_stack([centred, np.ones(len(queries))]).astype(weights.dtype)
 
         pairs = []
-        for tile in _slices(len(queries), min(max(_PAIRS_PER_TILE // n_stored, 16), 128)):
+        for tile in slices(len(queries), min(max(_PAIRS_PER_TILE // n_stored, 16), 128)):
             remoteness, limit = factors[tile] @ weights, limits[tile]
             remoteness[-1, :, n_stored - (depth - 1) * strips :] = np.inf
             minima = remoteness.min(axis=0)
@@ -120,7 +122,3 @@ def without_self(own: np.ndarray, neighbours: np.ndarray, distances: np.ndarray)
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
-
-
-def _slices(length: int, step: int) -> list[slice]:
-    return [slice(start, start + step) for start in range(0, length, step)]

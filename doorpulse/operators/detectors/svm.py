@@ -11,6 +11,7 @@ those in bounded working sets. Each set treats its own change as if all sets mad
 so the changes can safely be added. The band of contested rows narrows with every pass.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -26,7 +27,8 @@ from doorpulse.operators.detectors.base import Decider, Fit, fit_blocks, fit_by_
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.lookup import ModelLookup
-from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, take
+from doorpulse.operators.spread.ranking import top_rows
+from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, slices, take
 from doorpulse.settings import Settings
 
 NAME = "one_class_svm"
@@ -42,6 +44,9 @@ CONVERGED_OVERLAP = 2e-7
 MAX_PASSES = 40
 _MAX_STEPS = 200_000
 
+# The share of a working set that equal rows with equal weights may fill.
+_SHARE_OF_COPIES = 0.05
+
 # Training decisions are cut to this many decimals. That removes the last-bit differences which matrix
 # products leave between equal vectors, and the solver's residue on rows that lie on the boundary.
 _DECIMALS = 10
@@ -49,6 +54,7 @@ _DECIMALS = 10
 _PAIRS_PER_TILE = 1 << 15
 _SUPPORT_PER_TILE = 512
 _CACHED_PAIRS = 1 << 24
+_BYTES_PER_NUMBER = 9
 
 _ROW = ["model_id", "row_id"]
 _SUPPORT = "model_id string, gamma double, members array<struct<row_id: bigint, vector: array<double>, alpha: double>>"
@@ -99,10 +105,9 @@ def _kernel_with(others: np.ndarray, gamma: float) -> Callable[[np.ndarray], np.
 def _pull(vectors: np.ndarray, support: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
     pull, tile = np.zeros(len(vectors)), _PAIRS_PER_TILE // min(len(support), _SUPPORT_PER_TILE)
     factors = _as_factors(vectors)
-    for start in range(0, len(support), _SUPPORT_PER_TILE):
-        some = slice(start, start + _SUPPORT_PER_TILE)
+    for some in slices(len(support), _SUPPORT_PER_TILE):
         kernel = _kernel_with(support[some], gamma)
-        pull += np.concatenate([kernel(factors[i : i + tile]) @ alpha[some] for i in range(0, len(vectors), tile)])
+        pull += np.concatenate([kernel(factors[rows]) @ alpha[some] for rows in slices(len(vectors), tile)])
     return pull
 
 
@@ -200,10 +205,21 @@ def _as_parts(groups: LargeGroups, support: DataFrame) -> DataFrame:
     )
 
 
+def _contested(rows: DataFrame, block_rows: int) -> DataFrame:
+    """The rows to solve again: those whose pull lies between the two sides of the divide.
+
+    Copies of a vector can stand in for each other, and a heap of them would thin out every working set.
+    So only a few take part in a pass. The others keep their weights and are tested again in the next.
+    """
+    band = rows.where("pull BETWEEN least_taker AND greatest_giver")
+    alike = [F.col("pull").cast("float"), "model_id", F.floor("alpha") + F.ceil("alpha")]
+    return top_rows(band, alike, ["row_id"], math.ceil(block_rows * _SHARE_OF_COPIES))
+
+
 def _improve(groups: LargeGroups, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
     """The support vectors after the contested ones among ``rows`` have been solved again."""
     block_rows = Limits.of(support).block_rows
-    band = rows.where("pull BETWEEN least_taker AND greatest_giver")
+    band = materialise(_contested(rows, block_rows))
     sizes = band.groupBy("model_id", "n_samples").agg(F.count("*").alias("n_contested"))
 
     def solve(key: tuple, working_set: pa.Table) -> Iterator[Row]:
@@ -226,9 +242,10 @@ def _improve(groups: LargeGroups, support: DataFrame, rows: DataFrame, pass_no:
     return support.join(band, _ROW, "left_anti").unionByName(solved)
 
 
-def load(model: pa.StructScalar) -> Decider:
-    """A stored model, or one part of it."""
-    support, gamma, rho = model["support"].values, model["gamma"].as_py(), model["rho"].as_py()
+def load(parts: list[pa.StructScalar]) -> Decider:
+    """A stored model, or some parts of it."""
+    support = pa.concat_arrays([part["support"].values for part in parts])
+    gamma, rho = parts[0]["gamma"].as_py(), parts[0]["rho"].as_py()
     vectors, alpha = matrix(support.field("vector")), support.field("alpha").to_numpy()
     return lambda queries: {"decision": _pull(queries, vectors, alpha, gamma) - rho}
 
@@ -236,11 +253,11 @@ def load(model: pa.StructScalar) -> Decider:
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks.
 
-    The pulls of a model's parts add up.
+    The pulls of a model's parts add up, so models too large to broadcast are applied part by part.
     """
     n_numbers = F.expr("zeroifnull(sum(size(flatten(artifact.support.vector))))")
-    n_parts, last_part, size_bytes = parts.agg(F.count("*"), F.max("part"), 9 * n_numbers).first()
-    if not last_part:
+    n_parts, size_bytes = parts.agg(F.count("*"), _BYTES_PER_NUMBER * n_numbers).first()
+    if size_bytes <= Limits.of(parts).broadcast_bytes:
         lookup = ModelLookup(parts.select("model_id", "artifact"), "model_id", size_bytes)
         return lookup.apply(to_rows(queries), on_vectors(load), DECISION_FIELDS, dropped=["vector"])
 
@@ -248,8 +265,8 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     models = pieces.groupBy("model_id").agg(
         F.collect_list("piece").alias("pieces"), F.max("artifact.rho").alias("rho"), F.count("*").alias("n_parts")
     )
-    visits = join_per_key(queries, models, ["model_id"], "n_parts", n_keys=n_parts).withColumn("piece", F.explode("pieces"))
+    with_pieces = join_per_key(queries, models, ["model_id"], "n_parts", n_keys=n_parts)
+    visits = to_rows(with_pieces.withColumn("piece", F.explode("pieces")), "rho", "piece")
     unshifted = pieces.select("piece", F.col("artifact").withField("rho", F.lit(0.0)).alias("artifact"))
-    lookup = ModelLookup(unshifted, "piece", size_bytes)
-    pulls = lookup.apply(to_rows(visits, "rho", "piece"), on_vectors(load), DECISION_FIELDS, dropped=["vector", "piece"])
+    pulls = ModelLookup(unshifted, "piece").apply(visits, on_vectors(load), DECISION_FIELDS, ["vector", "piece"])
     return pulls.groupBy(*_ROW).agg((F.sum("decision") - F.max("rho")).alias("decision"))

@@ -17,15 +17,7 @@ class Extraction:
     """
 
     def __init__(self, parsed: DataFrame):
-        has_invalid = "isnan(array_max(t)) OR isnan(array_max(current_left))"
-        valid = f"filter(arrays_zip({', '.join(READINGS)}), row -> NOT (isnan(row.t) OR isnan(row.current_left)))"
-        reason = F.expr(f"coalesce(fault, IF(size(coalesce(valid.t, t)) < {MIN_SAMPLES}, 'few_points', NULL)) AS reason")
-        files = parsed.selectExpr(
-            "*", f"IF({has_invalid}, {valid}, NULL) AS valid", "isnan(array_min(current_right)) AS borrowed"
-        ).withColumn("file", F.struct(*identity_columns(F.col("path")), "path", "size_bytes", reason))
-        # A rejected file passes through the aggregation on one blank sample.
-        samples = (f"IF(file.reason IS NULL, coalesce(valid.{name}, {name}), array(0D)) AS {name}" for name in READINGS)
-        described = waveform_features(Segments(as_whole(files.selectExpr("file", "borrowed", *samples))), ["file"])
+        described = waveform_features(_as_segments(parsed), ["file"])
         self._files = materialise(described.select("file.*", *FEATURES))
 
     def features(self) -> DataFrame:
@@ -44,3 +36,21 @@ class Extraction:
             F.count_if(F.col("reason").isNull()).alias("extracted"),
             F.count("reason").alias("skipped"),
         )
+
+
+def _as_segments(parsed: DataFrame) -> Segments:
+    """Each file's valid samples, keyed by a struct that describes the ``file`` and says why it is rejected.
+
+    A rejected file keeps one blank sample, so that it passes through the same aggregation as the others.
+    """
+    has_invalid = "isnan(array_max(t)) OR isnan(array_max(current_left))"
+    valid = f"filter(arrays_zip({', '.join(READINGS)}), row -> NOT (isnan(row.t) OR isnan(row.current_left)))"
+    reason = F.coalesce("fault", F.when(F.size("t") < MIN_SAMPLES, "few_points")).alias("reason")
+    files = (
+        parsed.selectExpr("*", f"IF({has_invalid}, {valid}, NULL) AS valid")
+        .withColumn("borrowed", F.isnan(F.array_min("current_right")))
+        .withColumns({name: F.coalesce(f"valid.{name}", name) for name in READINGS})
+        .withColumn("file", F.struct(*identity_columns(F.col("path")), "path", "size_bytes", reason))
+        .selectExpr("file", "borrowed", *(f"IF(file.reason IS NULL, {name}, array(0D)) AS {name}" for name in READINGS))
+    )
+    return Segments(as_whole(files))

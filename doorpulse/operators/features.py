@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.numeric import sorted_quantile
@@ -55,11 +55,14 @@ def side_features(segments: Segments) -> DataFrame:
     totals = {f"{side}_{name}": total for side in SIDES for name, total in _signal_totals(f"current_{side}").items()}
     totals |= {"data_points": "count(*)", "left_borrowed": "false", "right_borrowed": "bool_or(right_from_left)"}
     medians = {f"current_{side}": {f"{side}_p50_current": 0.5} for side in SIDES}
-    described = ("borrowed", "gapless", *SIDE_FEATURES)
-    leaves = [F.expr(f"struct({', '.join(f'{side}_{name} AS {name}' for name in described)}) AS {side}") for side in SIDES]
+
+    def leaf(side: str) -> Column:
+        fields = ", ".join(f"{side}_{name} AS {name}" for name in ("borrowed", "gapless", *SIDE_FEATURES))
+        return F.expr(f"struct({fields}) AS {side}")
+
     return (
         _summarise(segments, ["recording_id"], totals, medians)
-        .unpivot(["recording_id", "data_points"], leaves, "side", "leaf")
+        .unpivot(["recording_id", "data_points"], [leaf(side) for side in SIDES], "side", "leaf")
         .select("*", "leaf.*")
         .selectExpr("recording_id", "side", "borrowed", "data_points", *map(_if_gapless, SIDE_FEATURES))
     )
@@ -94,10 +97,10 @@ def _summarise(
     """
     whole, aggregates = segments.whole, [F.expr(f"{total} AS {name}") for name, total in totals.items()]
     for signal, fractions in quantiles.items():
-        whole = whole.selectExpr("*", f"sort_array({SIGNALS[signal]}) AS ordered")
-        whole = whole.withColumns({name: sorted_quantile("ordered", q) for name, q in fractions.items()}).drop("ordered")
+        whole = whole.withColumn("ordered", F.expr(f"sort_array({SIGNALS[signal]})"))
+        whole = whole.withColumns({name: sorted_quantile("ordered", q) for name, q in fractions.items()})
     known = (F.expr(f"max({name}) AS {name}") for fractions in quantiles.values() for name in fractions)
-    summaries = unpack(whole.drop("seq"), steps=True).groupBy(*keys).agg(*aggregates, *known)
+    summaries = unpack(whole.drop("seq", "ordered"), steps=True).groupBy(*keys).agg(*aggregates, *known)
     if segments.split is None:
         return summaries
 

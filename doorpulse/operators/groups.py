@@ -68,7 +68,9 @@ def door_eligibility(features: DataFrame) -> DataFrame:
     return sized.select(*rows.columns, "group_rows", (F.col("group_rows") >= MIN_DOOR_ROWS).alias("eligible"))
 
 
-def fit_status(features: DataFrame, levels: Sequence[str] = LEVELS, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:
+def fit_status(
+    features: DataFrame, levels: Sequence[str] = LEVELS, algorithms: Sequence[str] = ALGORITHMS
+) -> DataFrame:
     """For every group and detector, whether training yields a model, and if not, why."""
     missing = ", ".join(f"IF(count({present_sql(name)}) = 0, '{name}', NULL)" for name in available_features(features))
     groups = _by_group(features, levels).agg(
@@ -81,4 +83,5 @@ def fit_status(features: DataFrame, levels: Sequence[str] = LEVELS, algorithms:
         .otherwise("ok")
     )
     detectors = F.explode(F.lit(list(algorithms))).alias("algorithm")
-    return groups.select("model_level", "model_id", detectors, "n_samples", "missing_features").withColumn("status", status)
+    planned = groups.select("model_level", "model_id", detectors, "n_samples", "missing_features")
+    return planned.withColumn("status", status)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import materialise, use_all_cores
 from doorpulse.functions.times import WeeklySchedule, local_time
 from doorpulse.functions.verdicts import NEGLIGIBLE, calibrated_score, label_of, on_training_scale
+from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.groups import in_groups
 from doorpulse.operators.scaling import Scaling
-from doorpulse.operators.scoring import Deciders, feature_values
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.operators.training import Training
 from doorpulse.settings import Settings, Thresholds
@@ -21,7 +21,8 @@ _LOF_ONLY = Settings(algorithms=("lof",))
 def _fit_and_apply(earlier: DataFrame, later: DataFrame, carried: list[str]) -> tuple[Training, DataFrame]:
     training = Training(Scaling(earlier).training_set(), _LOF_ONLY)
     deciders = Deciders(materialise(training.models()), ["lof"])
-    decided = deciders.decide(use_all_cores(later.select(*carried, "model_id", feature_values(later).alias("values"))))
+    queries = later.select(*carried, "model_id", feature_values(later).alias("values"))
+    decided = deciders.decide(use_all_cores(queries))
     return training, decided.select(*carried, "model_id", "lof.nearest_row_id", "lof.outlier_factor", "lof.decision")
 
 
@@ -70,7 +71,8 @@ def backtest(features: DataFrame, schedule: WeeklySchedule, train_days: int) ->
     earlier, later = in_weeks(own_week + 1, last_use), in_weeks(own_week, own_week)
     decided = materialise(_fit_and_apply(earlier, later, ["week", "door_model"])[1])
     totals = {"n_scored": F.count("*"), "n_outliers": F.sum((F.col("decision") < -NEGLIGIBLE).cast("int"))}
-    weeks = exact_quantiles(decided, ["model_id", "week", "door_model"], "outlier_factor", {"median_factor": 0.5}, totals)
+    keys = ["model_id", "week", "door_model"]
+    weeks = exact_quantiles(decided, keys, "outlier_factor", {"median_factor": 0.5}, totals)
     return weeks.join(earlier.groupBy("model_id").count(), "model_id", "left").select(
         schedule.time_of(F.col("week")).alias("as_of"),
         F.col("door_model").alias("model_id"),

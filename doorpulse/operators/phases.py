@@ -111,4 +111,4 @@ def door_envelope(points: DataFrame, recordings: DataFrame, rank_error: float =
 
 def _door_segments(points: DataFrame, recordings: DataFrame) -> DataFrame:
     """Segments with their operation. Joining before unpacking looks each recording up once, not per sample."""
-    return with_identity(pack(points, carried=["door_id"]).rows(), recordings, "operation")
+    return with_identity(pack(points, carried=["door_id"]).rows().drop("seq"), recordings, "operation")

@@ -232,7 +232,7 @@ class _LargeFit:
 
     def _scalers(self, bounds: DataFrame) -> DataFrame:
         sums = self._measure(bounds, lambda values, known: _sums(_fill_and_clip(values, known) - known["median"]))
-        deviation = "sqrt(scatter / n_samples)"
+        deviation = "IF(median IS NULL, NULL, sqrt(scatter / n_samples))"
         return _with_moments(sums).selectExpr(
             *bounds.columns,
             "mean AS center",

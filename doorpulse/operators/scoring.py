@@ -3,23 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.identity import action_of, level_of, model_id, result_id
-from doorpulse.functions.numeric import named, present_values, rounded, rounded_sql
+from doorpulse.functions.numeric import named, rounded, rounded_sql
 from doorpulse.functions.verdicts import calibrated_score, label_of, two_sided_score
-from doorpulse.operators.blocks import usual_block_rows
-from doorpulse.operators.detectors import DETECTORS, forest
+from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.platforms import platform_models
-from doorpulse.operators.spread.arrow import matrix, structs, vector_lists
 from doorpulse.operators.spread.joins import join_per_key
-from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
 from doorpulse.operators.training import ModelSet
-from doorpulse.schemas import ALGORITHMS, ARTIFACT_CONTENT, FEATURES, LEVELS
+from doorpulse.schemas import ALGORITHMS, FEATURES, LEVELS
 from doorpulse.settings import Settings
 
 # What a feature table without these columns is taken to describe.
@@ -31,104 +26,6 @@ _MODELS = {f"{level}_{name}": (level, name) for level in LEVELS for name in ALGO
 # Scores are kept to four decimals; in these units they add up exactly.
 _SCORE_UNITS = 10_000
 
-_VECTOR_BYTES = 8 * (len(FEATURES) + 4)
-
-
-def feature_values(rows: DataFrame) -> Column:
-    """All features in order, null where a value or a whole column is missing."""
-    columns = set(rows.columns)
-    return present_values([name if name in columns else "NULL" for name in FEATURES])
-
-
-class Deciders:
-    """Stored detectors, ready to be applied to any number of tables or stream batches."""
-
-    def __init__(self, models: DataFrame, algorithms: Sequence[str] = ALGORITHMS):
-        self._models = models
-        self._algorithms = tuple(algorithms)
-        sizes = [_artifact_bytes(name) for name in algorithms]
-        self._n_parts, whole_bytes, *has_parts = models.selectExpr(
-            "count(part)",
-            f"sum({2 * _VECTOR_BYTES} + {' + '.join(sizes)}) FILTER (WHERE part IS NULL)",
-            *(f"bool_or(part IS NOT NULL AND {size} > 0)" for size in sizes),
-        ).first()
-        self._in_parts = [name for name, found in zip(algorithms, has_parts) if found]
-        whole = models.where("part IS NULL").select("model_id", "feature_cols", "scaler", *algorithms)
-        self._lookup = ModelLookup(whole, "model_id", whole_bytes or 0)
-
-    def decide(self, rows: DataFrame) -> DataFrame:
-        """For rows with ``model_id`` and ``values``, add one struct of numbers per detector, named after it.
-
-        A detector that is absent or empty, or whose scaler is absent or damaged, leaves its struct null.
-        """
-        added = [f"{name} struct<{DETECTORS[name].DECISION_FIELDS}>" for name in self._algorithms]
-        loaders = {name: DETECTORS[name].load for name in self._algorithms}
-        if not self._in_parts:
-            return self._lookup.apply(rows, partial(_load_model, loaders=loaders), ", ".join(added))
-
-        decided = self._lookup.apply(rows, partial(_load_model, loaders=loaders), ", ".join([*added, "vector array<double>"]))
-        decided = materialise(decided.withColumn("_row", F.monotonically_increasing_id()))
-        queries = decided.where(F.col("vector").isNotNull()).select("model_id", F.col("_row").alias("row_id"), "vector")
-        searches = (partial(self._decide_in_parts, name, queries) for name in self._in_parts)
-        for name, answers in zip(self._in_parts, concurrently(rows.sparkSession, *searches)):
-            decided = decided.join(answers, "_row", "left").withColumn(name, F.coalesce(name, "_answer")).drop("_answer")
-        return decided.drop("_row", "vector")
-
-    def _decide_in_parts(self, algorithm: str, queries: DataFrame) -> DataFrame:
-        parts = self._models.where(f"part IS NOT NULL AND {algorithm} IS NOT NULL")
-        models = parts.groupBy("model_id").count()
-        # Rows are numbered in the order in which they lie, so ranges of numbers make blocks of bounded size.
-        blocks = (
-            join_per_key(queries, models, ["model_id"], "count", n_keys=self._n_parts)
-            .groupBy("model_id", F.floor(F.col("row_id") / usual_block_rows(queries)))
-            .agg(F.collect_list(F.struct("row_id", "vector")).alias("members"))
-            .select("model_id", "members")
-        )
-        answers = DETECTORS[algorithm].decide_in_parts(blocks, parts.withColumnRenamed(algorithm, "artifact"))
-        return answers.select(F.col("row_id").alias("_row"), F.struct(*answers.columns[2:]).alias("_answer"))
-
-
-def _artifact_bytes(algorithm: str) -> str:
-    """SQL for a stored detector's size in memory, measured on a single one of its nested columns."""
-    entries, entry_bytes = {
-        "isolation_forest": ("flatten(isolation_forest.trees.feature)", forest.NODE_BYTES),
-        "lof": ("lof.refs.density", _VECTOR_BYTES),
-        "one_class_svm": ("one_class_svm.support.alpha", _VECTOR_BYTES),
-    }[algorithm]
-    return f"greatest(size({entries}), 0) * {entry_bytes}L"
-
-
-def _suits(scaler: pa.StructScalar | None, names: Sequence[str]) -> bool:
-    """Whether a stored scaler has a centre and a scale for each of the named features, and these are known."""
-    if scaler is None or not names or not set(names) <= set(FEATURES):
-        return False
-    return all(numbers and len(numbers) == len(names) and None not in numbers for numbers in scaler.as_py().values())
-
-
-def _load_model(model: pa.Table, loaders: dict) -> Evaluator:
-    """Missing features count as 0, and nothing is clipped: an extreme value should look extreme."""
-
-    def stored(column: str) -> pa.Scalar | None:
-        return next((artifact for artifact in model[column] if artifact.is_valid), None)
-
-    scaler, listed = stored("scaler"), stored("feature_cols")
-    names = FEATURES if listed is None else listed.as_py()
-    if not _suits(scaler, names):
-        return lambda rows: {}
-    used = [FEATURES.index(name) for name in names]
-    center, scale = scaler["center"].values.to_numpy(), scaler["scale"].values.to_numpy()
-    deciders = {}
-    for algorithm, load in loaders.items():
-        artifact = stored(algorithm)
-        if artifact is not None and artifact[ARTIFACT_CONTENT[algorithm]].values:
-            deciders[algorithm] = load(artifact)
-
-    def evaluate(rows: pa.Table) -> dict:
-        vectors = (np.nan_to_num(matrix(rows["values"]).take(used, axis=1)) - center) / scale
-        return {"vector": vector_lists(vectors), **{name: structs(**decide(vectors)) for name, decide in deciders.items()}}
-
-    return evaluate
-
 
 class Ensemble:
     """The deployed models of both levels with their score distributions."""
@@ -215,32 +112,3 @@ class Ensemble:
         """Models stored without their range of decisions cannot be calibrated and keep the plain score."""
         plain = two_sided_score(decision, distribution)
         return F.coalesce(calibrated_score(decision, distribution), plain) if self._settings.calibrated else plain
-
-
-def usable_detectors(models: DataFrame) -> DataFrame:
-    """Per ``model_id`` with a scaler, the number ``n_usable`` of detectors that have content."""
-    n_usable = " + ".join(f"int(bool_or({_artifact_bytes(name)} > 0))" for name in ALGORITHMS)
-    return models.groupBy("model_id").agg(F.expr(f"IF(bool_or(scaler IS NOT NULL), {n_usable}, 0) AS n_usable"))
-
-
-def model_coverage(features: DataFrame, models: DataFrame) -> DataFrame:
-    """How many models judge each door and operation. Without any, its recordings would pass as normal."""
-    usable = usable_detectors(models)
-    doors = features.groupBy(*DEFAULT_KEYS).agg(F.count("*").alias("n_recordings"))
-    for level in LEVELS:
-        found = doors.withColumn("model_id", model_id(level)).join(usable, "model_id", "left")
-        doors = found.select(*doors.columns, F.coalesce("n_usable", F.lit(0)).alias(f"{level}_models"))
-    total = F.col("individual_models") + F.col("unified_models")
-    coverage = (
-        F.when(total == len(LEVELS) * len(ALGORITHMS), "full")
-        .when(total == 0, "none")
-        .when(F.col("individual_models") == 0, "unified_only")
-        .otherwise("partial")
-    )
-    return doors.withColumn("coverage", coverage)
-
-
-def without_door_model(features: DataFrame, coverage: DataFrame) -> DataFrame:
-    """The recordings that, according to ``model_coverage``, no individual model judges."""
-    uncovered = coverage.where(F.col("individual_models") == 0)
-    return join_per_key(features, uncovered, list(DEFAULT_KEYS), "n_recordings").select(*features.columns)

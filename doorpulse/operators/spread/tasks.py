@@ -64,6 +64,10 @@ def concatenate(parts: Sequence[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def slices(length: int, step: int) -> list[slice]:
+    return [slice(start, start + step) for start in range(0, length, step)]
+
+
 def _declared(schema: str | StructType) -> tuple[StructType, pa.Schema]:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     return schema, to_arrow_schema(schema)

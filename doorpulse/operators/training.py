@@ -1,6 +1,6 @@
 """Train the chosen detectors on all groups, and describe how they score their own training rows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial, reduce
@@ -15,6 +15,7 @@ from doorpulse.functions.times import local_time
 from doorpulse.functions.verdicts import NEGLIGIBLE, training_score
 from doorpulse.operators.blocks import TrainingSet
 from doorpulse.operators.detectors import DETECTORS
+from doorpulse.operators.detectors.base import Fit
 from doorpulse.operators.groups import in_groups, recent, with_row_ids
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.spread.quantiles import exact_quantiles
@@ -73,13 +74,10 @@ class Training:
 
         A score falls linearly as its decision rises, so one pass over the decisions describes both.
         """
-        decisions = _union(
-            fit.decisions.select("model_id", F.lit(name).alias("algorithm"), "decision") for name, fit in self.fits.items()
-        )
+        decisions = self._of_all_fits(lambda fit: fit.decisions.select("model_id", "decision"))
         totals = {**_decision_range(), "mean": F.avg("decision"), "std": F.stddev_pop("decision")}
-        summary = exact_quantiles(
-            decisions, ["model_id", "algorithm"], "decision", {"p05": 0.05, "p01": 0.01}, totals, self.rows.census.largest
-        )
+        keys, tails = ["model_id", "algorithm"], {"p05": 0.05, "p01": 0.01}
+        summary = exact_quantiles(decisions, keys, "decision", tails, totals, self.rows.census.largest)
         spread = F.col("decision_max") - F.col("decision_min")
         described = summary.select(
             "model_id",
@@ -108,9 +106,10 @@ class Training:
 
     def problems(self) -> DataFrame:
         """The fits that failed or did not converge."""
-        return _union(
-            fit.problems.select("model_id", F.lit(name).alias("algorithm"), "problem") for name, fit in self.fits.items()
-        )
+        return self._of_all_fits(lambda fit: fit.problems).select("model_id", "algorithm", "problem")
+
+    def _of_all_fits(self, table: Callable[[Fit], DataFrame]) -> DataFrame:
+        return _union(table(fit).withColumn("algorithm", F.lit(name)) for name, fit in self.fits.items())
 
     def _store_rows(self, scalers: DataFrame) -> DataFrame:
         detectors = (fit.artifacts.withColumnRenamed("artifact", name) for name, fit in self.fits.items())
@@ -120,10 +119,15 @@ class Training:
         return F.lit(list(self.rows.feature_names)).alias("feature_cols")
 
 
+def training_rows(features: DataFrame, settings: Settings, as_of: datetime) -> DataFrame:
+    """The rows and columns of a feature table that the settings admit to a training at ``as_of``."""
+    return recent(features, as_of, settings.train_days).drop(*settings.excluded_features)
+
+
 def train(features: DataFrame, settings: Settings = Settings(), as_of: datetime | None = None) -> Training:
     """Train on a feature table: on the levels, and the days before ``as_of``, that the settings ask for."""
     as_of = as_of or datetime.now()
-    rows = with_row_ids(recent(features, as_of, settings.train_days))
+    rows = with_row_ids(training_rows(features, settings, as_of))
     return Training(Scaling(in_groups(rows, settings.levels)).training_set(), settings, as_of)
 
 
@@ -133,8 +137,8 @@ def _decision_range() -> dict[str, Column]:
 
 def _as_store_rows(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("model_level", level_of(F.col("model_id")))
-    present = set(rows.columns)
-    return rows.selectExpr(*(n if n in present else f"CAST(NULL AS {kind}) AS {n}" for n, kind in MODEL_STORE_TYPES.items()))
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in MODEL_STORE_TYPES.items() if name not in rows.columns}
+    return rows.selectExpr(*(f"{absent.get(name, name)} AS {name}" for name in MODEL_STORE_TYPES))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

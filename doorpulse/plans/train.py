@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.times import local_time
 from doorpulse.operators import comparison, drift
-from doorpulse.operators.groups import fit_status, recent, with_row_ids
+from doorpulse.operators.groups import fit_status, with_row_ids
 from doorpulse.operators.platforms import train_network, with_network_keys
-from doorpulse.operators.training import Training, train
+from doorpulse.operators.training import Training, train, training_rows
 from doorpulse.schemas import TRAINING_MARKER
 from doorpulse.settings import Settings
 from doorpulse.sources.baseline import BaselineStore
@@ -38,7 +38,7 @@ def train_models(
     """
     trained_at = trained_at or datetime.now()
     features = read_features(spark, features_path)
-    used = recent(features, trained_at, settings.train_days)
+    used = training_rows(features, settings, trained_at)
     reports = Reports(spark, reports_dir)
 
     def watch_drift() -> None:
@@ -63,7 +63,7 @@ def train_platforms(
     spark: SparkSession, features_path: str, models_dir: str, reports_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Deploy models for every physical door of a network, and return their distributions with the doors' keys."""
-    features = with_row_ids(recent(read_features(spark, features_path), datetime.now(), settings.train_days))
+    features = with_row_ids(training_rows(read_features(spark, features_path), settings, datetime.now()))
     training = train_network(features, settings)
     retrained = training.model_set()
     concurrently(

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
 from doorpulse.functions.times import local_time
 from doorpulse.operators import checks
+from doorpulse.schemas import CHECK_ROLLUP
 from doorpulse.sources.features import find_features, read_features
-from doorpulse.sources.formats import json_writer
+from doorpulse.sources.formats import json_writer, read_json
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.results import find_results
@@ -34,21 +34,29 @@ def validate_outputs(
     checked_at = checked_at or datetime.now()
     folder, tag = Reports(spark, reports_dir).validation, f"{checked_at:%Y%m%dT%H%M%S.%f}"
     if not folder.holds(tag):
-        found = checks.check_features(spark, find_features(spark, features_path))
-        found = found.unionByName(checks.check_models(ModelStore(spark, models_dir).load().models))
-        results = find_results(spark, results_path) if results_path else None
-        if results is not None:
-            found = found.unionByName(checks.check_results(results))
-
         with folder.draft(tag=tag) as draft:
-            draft.write({"checks": found})
+            draft.write({"checks": _all_checks(spark, features_path, models_dir, results_path)})
             failed = draft.read("checks").where(F.col("status") != checks.PASS)
-            rollup = materialise(checks.rollup(draft.read("checks")).withColumn("checked_at", local_time(checked_at)))
-            draft.write({"failed.json": json_writer(failed), "rollup": rollup, "rollup.json": json_writer(rollup)})
-        overall = rollup.where(F.col("section") == "all").first()
-        level = logging.INFO if overall["ok"] else logging.ERROR
-        log.log(level, "%(passed)d of %(total)d checks passed; %(errors)d errors, %(warnings)d warnings", overall.asDict())
-    return folder.read("rollup", tag=tag).drop("checked_at")
+            rollup = checks.rollup(draft.read("checks")).withColumn("checked_at", local_time(checked_at))
+            draft.write({"failed.json": json_writer(failed), "rollup.json": json_writer(rollup)})
+
+    rollup = read_rollup(spark, reports_dir, tag)
+    overall = rollup.where(F.col("section") == "all").first()
+    message = "%(passed)d of %(total)d checks passed; %(errors)d errors, %(warnings)d warnings"
+    log.log(logging.INFO if overall["ok"] else logging.ERROR, message, overall.asDict())
+    return rollup
+
+
+def read_rollup(spark: SparkSession, reports_dir: str, tag: str | None = None) -> DataFrame:
+    """The counts and verdict of each section in the latest validation report, or in the tagged one."""
+    return read_json(spark, Reports(spark, reports_dir).validation.paths("rollup.json", tag), CHECK_ROLLUP)
+
+
+def _all_checks(spark: SparkSession, features_path: str, models_dir: str, results_path: str | None) -> DataFrame:
+    found = checks.check_features(spark, find_features(spark, features_path))
+    found = found.unionByName(checks.check_models(ModelStore(spark, models_dir).load().models))
+    results = find_results(spark, results_path) if results_path else None
+    return found if results is None else found.unionByName(checks.check_results(results))
 
 
 def validate_snapshots(spark: SparkSession, features_path: str) -> DataFrame:

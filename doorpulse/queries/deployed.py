@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpulse.cluster import materialise, scratch_folder, use_all_cores
-from doorpulse.operators import checks, comparison, scoring
+from doorpulse.operators import checks, comparison, coverage, scoring
+from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.groups import in_groups
 from doorpulse.plans.train import report_comparison
 from doorpulse.schemas import DOOR_KEYS
@@ -17,8 +18,8 @@ from doorpulse.sources.versions import VersionedFolder
 
 def _decisions(spark: SparkSession, sf_dir: str, algorithm: str, *numbers: str) -> DataFrame:
     rows = in_groups(use_all_cores(read_table(spark, sf_dir, "feature_history")))
-    deciders = scoring.Deciders(read_table(spark, sf_dir, "model_store"), [algorithm])
-    decided = deciders.decide(rows.select("row_id", "model_id", scoring.feature_values(rows).alias("values")))
+    deciders = Deciders(read_table(spark, sf_dir, "model_store"), [algorithm])
+    decided = deciders.decide(rows.select("row_id", "model_id", feature_values(rows).alias("values")))
     return decided.dropna(subset=algorithm).select("row_id", "model_id", *(f"{algorithm}.{name}" for name in numbers))
 
 
@@ -46,18 +47,18 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many models judge each door and operation. Recordings without a door model are stored for review."""
     features = read_table(spark, sf_dir, "feature_history")
-    coverage = materialise(scoring.model_coverage(features, read_table(spark, sf_dir, "model_store")))
-    uncovered = scoring.without_door_model(features, coverage)
+    doors = materialise(coverage.model_coverage(features, read_table(spark, sf_dir, "model_store")))
+    uncovered = coverage.without_door_model(features, doors)
     VersionedFolder(spark, scratch_folder(spark)).replace({"without_door_model": uncovered})
-    return coverage
+    return doors
 
 
 def unmodelled_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recordings that no model of their own door judges, so that a fault could hide among the fleet."""
     features = read_table(spark, sf_dir, "feature_history")
-    coverage = scoring.model_coverage(features, read_table(spark, sf_dir, "model_store"))
+    doors = coverage.model_coverage(features, read_table(spark, sf_dir, "model_store"))
     named = features.select("row_id", "filename", "recorded_at", *DOOR_KEYS, "operation")
-    return scoring.without_door_model(named, coverage)
+    return coverage.without_door_model(named, doors)
 
 
 def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:

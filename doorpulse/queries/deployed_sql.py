@@ -22,7 +22,8 @@ trees AS (
     FROM model_store),
 nodes AS MATERIALIZED (
     SELECT model_id, tree_no, unnest(range(len(tree.feature))) AS node, unnest(tree.feature) AS feature,
-        unnest(tree.threshold) AS threshold, unnest(tree.low) AS low, unnest(tree.high) AS high, unnest(tree.size) AS size
+        unnest(tree.threshold) AS threshold, unnest(tree.low) AS low, unnest(tree.high) AS high,
+            unnest(tree.size) AS size
     FROM trees),
 walks AS (
     SELECT model_id, row_id, tree_no, node, 0 AS moves FROM vectors JOIN nodes USING (model_id) WHERE node = 0
@@ -33,12 +34,15 @@ paths AS (
     SELECT model_id, row_id, avg(moves + {_expected_path("size")}) AS mean_path
     FROM walks JOIN nodes USING (model_id, tree_no, node) WHERE feature < 0 GROUP BY ALL)
 SELECT row_id, model_id, mean_path,
-    -CASE WHEN sample_size = 1 THEN 0.5 ELSE pow(2, -mean_path / {_expected_path("sample_size")}) END - shift AS decision
-FROM paths JOIN (SELECT model_id, isolation_forest.sample_size, isolation_forest.shift FROM model_store) USING (model_id)
+    -CASE WHEN sample_size = 1 THEN 0.5 ELSE pow(2, -mean_path / {_expected_path("sample_size")}) END - shift
+        AS decision
+FROM paths JOIN (SELECT model_id, isolation_forest.sample_size, isolation_forest.shift FROM model_store)
+    USING (model_id)
 """
 
 STORED_LOF_DECISIONS = f"""
-WITH refs AS (SELECT model_id, lof.k, lof.shift, unnest(lof.refs) AS ref, unnest(range(len(lof.refs))) AS ref_no FROM model_store),
+WITH refs AS (SELECT model_id, lof.k, lof.shift, unnest(lof.refs) AS ref, unnest(range(len(lof.refs))) AS ref_no
+    FROM model_store),
 nearest AS (
     SELECT model_id, row_id, shift, ref.k_distance, ref.density, list_distance(query, ref.vector) AS distance
     FROM {_VECTORS} JOIN refs USING (model_id)
@@ -49,8 +53,10 @@ FROM nearest GROUP BY row_id, model_id
 """
 
 STORED_SVM_DECISIONS = f"""
-WITH support AS (SELECT model_id, one_class_svm.gamma, one_class_svm.rho, unnest(one_class_svm.support) AS entry FROM model_store)
-SELECT row_id, model_id, sum(entry.alpha * exp(-gamma * pow(list_distance(query, entry.vector), 2))) - min(rho) AS decision
+WITH support AS (SELECT model_id, one_class_svm.gamma, one_class_svm.rho, unnest(one_class_svm.support) AS entry
+    FROM model_store)
+SELECT row_id, model_id, sum(entry.alpha * exp(-gamma * pow(list_distance(query, entry.vector), 2))) - min(rho)
+    AS decision
 FROM {_VECTORS} JOIN support USING (model_id) GROUP BY row_id, model_id
 """
 
@@ -69,7 +75,8 @@ mapped AS (
             WHEN score_std = 0 THEN 0 ELSE 1 / (1 + exp(-0.5 * (z - 2))) END AS exact_score
     FROM wanted LEFT JOIN decisions USING (row_id, model_id, algorithm)
     LEFT JOIN stored_score_dists USING (model_id, algorithm))
-SELECT row_id, model_level, algorithm, decision, {rounded("exact_score", 4)} AS score, {label_of("exact_score")} AS label
+SELECT row_id, model_level, algorithm, decision, {rounded("exact_score", 4)} AS score,
+    {label_of("exact_score")} AS label
 FROM mapped
 """
 
@@ -91,7 +98,8 @@ SELECT row_number() OVER (ORDER BY model_level, model_id, algorithm) AS row_no,
     CASE WHEN model_level = 'individual' THEN score_p95 END AS threshold_warning,
     CASE WHEN model_level = 'individual' THEN score_p99 END AS threshold_danger,
     {present("score_std")} IS NOT NULL
-        AND row_number() OVER (ORDER BY {present("score_std")} NULLS LAST, model_level, model_id, algorithm) = 1 AS recommended
+        AND row_number() OVER (ORDER BY {present("score_std")} NULLS LAST, model_level, model_id, algorithm) = 1
+            AS recommended
 FROM stored_score_dists
 """
 
@@ -109,7 +117,8 @@ WITH columns AS (
     FROM model_store),
 artifacts AS (SELECT * FROM columns WHERE size IS NOT NULL),
 observed AS (
-    SELECT 'not_empty' AS check_name, model_id || '/' || name AS subject, size AS observed, 'ERROR' AS failing FROM artifacts
+    SELECT 'not_empty' AS check_name, model_id || '/' || name AS subject, size AS observed, 'ERROR' AS failing
+        FROM artifacts
     UNION ALL SELECT 'any_model', 'store', count(*), 'ERROR' FROM artifacts
     UNION ALL SELECT 'has_individual', 'store', count(*), 'WARN' FROM artifacts WHERE model_level = 'individual'
     UNION ALL SELECT 'has_unified', 'store', count(*), 'WARN' FROM artifacts WHERE model_level = 'unified')

@@ -37,7 +37,8 @@ FROM {HISTORY_CELLS} GROUP BY run_date
 VALIDATION_ROLLUP = f"""
 WITH checks (section, passed, failing, decisive) AS (
     SELECT 'features', unnest([true, count(*) > 0, true]), 'ERROR', true FROM feature_history
-    UNION ALL SELECT 'features', unnest([{_MISSING_SHARE} <= 0.1, {_BOTH_OPERATIONS}]), 'WARN', true FROM {HISTORY_CELLS}
+    UNION ALL SELECT 'features', unnest([{_MISSING_SHARE} <= 0.1, {_BOTH_OPERATIONS}]), 'WARN', true
+        FROM {HISTORY_CELLS}
     UNION ALL SELECT 'models', status = 'PASS', status, check_name NOT LIKE 'has%' FROM ({MODEL_STORE_CHECKS})
     UNION ALL SELECT 'results', unnest([true, count(*) > 0]), 'ERROR', true FROM result_history
     UNION ALL SELECT 'results', NOT unnest([{BAD_SCORE}, {BAD_LABEL}]), 'ERROR', true FROM result_history

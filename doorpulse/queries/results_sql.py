@@ -36,7 +36,8 @@ WITH pairs AS (
     SELECT algorithm, list_filter(model_details, lambda entry: entry.name = 'individual_' || algorithm)[1] AS own,
         list_filter(model_details, lambda entry: entry.name = 'unified_' || algorithm)[1] AS pooled
     FROM (SELECT model_details, unnest(['isolation_forest', 'lof', 'one_class_svm']) AS algorithm FROM result_history))
-SELECT algorithm, coalesce(own.label, 'unknown') AS individual_label, coalesce(pooled.label, 'unknown') AS unified_label,
+SELECT algorithm, coalesce(own.label, 'unknown') AS individual_label,
+    coalesce(pooled.label, 'unknown') AS unified_label,
     count(*) AS n_results, avg({present("own.score")} - {present("pooled.score")}) AS mean_gap
 FROM pairs GROUP BY ALL
 """
@@ -50,13 +51,15 @@ FROM result_history GROUP BY predicted_at
 """
 
 FILTERED_RESULT_PAGE = """
-SELECT row_number() OVER (ORDER BY result_no) AS position, result_no, recorded_at, car, door, side, action, score, label,
+SELECT row_number() OVER (ORDER BY result_no) AS position, result_no, recorded_at, car, door, side, action, score,
+    label,
     count(*) OVER () AS n_matches, ceil(n_matches / 20)::BIGINT AS pages
 FROM result_history WHERE action = '閉動作' AND car = '1' QUALIFY position BETWEEN 21 AND 40
 """
 
 FILTER_COUNTS = """
-SELECT predicted_at, coalesce(a, '') AS action, coalesce(c, '') AS car, coalesce(l, '') AS label, coalesce(s, '') AS side,
+SELECT predicted_at, coalesce(a, '') AS action, coalesce(c, '') AS car, coalesce(l, '') AS label,
+    coalesce(s, '') AS side,
     count(*) AS n_results, ceil(count(*) / 20)::BIGINT AS pages
 FROM (SELECT predicted_at, action AS a, car AS c, label AS l, side AS s FROM result_history)
 GROUP BY predicted_at, CUBE (a, c, l, s)
@@ -81,7 +84,8 @@ charted AS (
     SELECT * FROM newest WHERE recorded_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY car, door, operation ORDER BY recorded_at DESC, result_no DESC) <= 40)
 SELECT car, door, operation,
-    row_number() OVER (PARTITION BY car, door, operation ORDER BY recorded_at, result_no)::INT AS point_no, {_CHART_POINT}
+    row_number() OVER (PARTITION BY car, door, operation ORDER BY recorded_at, result_no)::INT AS point_no,
+        {_CHART_POINT}
 FROM charted
 """
 

@@ -13,7 +13,7 @@ from doorpulse.operators.detectors import neighbours, svm
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import SCORE_STATISTICS, Training, train
 from doorpulse.plans.train import train_platforms
-from doorpulse.schemas import FEATURES, LEVELS
+from doorpulse.schemas import LEVELS
 from doorpulse.settings import LOOKBACK_DAYS, Folders, Settings, load_settings
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.tables import read_table, table_path
@@ -132,7 +132,8 @@ def isolation_forest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def one_class_svm_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store every group's one-class boundary, with a report of any that did not converge."""
     training = _train_one(spark, sf_dir, "one_class_svm")
-    VersionedFolder(spark, scratch_folder(spark)).replace({"models": training.models(), "problems": training.problems()})
+    folder = VersionedFolder(spark, scratch_folder(spark))
+    folder.replace({"models": training.models(), "problems": training.problems()})
     return svm.summarise(training.fits["one_class_svm"])
 
 
@@ -143,9 +144,8 @@ def one_class_svm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def configured_training(spark: SparkSession, sf_dir: str, settings_path: str = RECENT_LOF_SETTINGS) -> DataFrame:
-    """Train as a settings file says, on a feature table without the per-channel columns."""
-    features = _history(spark, sf_dir).drop(*(name for name in FEATURES if name.endswith(("_left", "_right"))))
-    stored = _store(spark, train(features, load_settings(settings_path), RETRAINING_TIME)).load()
+    """Train as a settings file says: by default one detector per door, on recent rows and 16 of the features."""
+    stored = _store(spark, train(_history(spark, sf_dir), load_settings(settings_path), RETRAINING_TIME)).load()
     shifts = stored.models.groupBy("model_id").agg(F.max("lof.shift").alias("shift"))
     return stored.distributions.join(shifts, "model_id").select(
         "model_id", "algorithm", "feature_cols", "shift", "n_samples", *SCORE_STATISTICS

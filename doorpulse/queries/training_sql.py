@@ -25,7 +25,8 @@ def _prepared(members: str, names: tuple[str, ...] = FEATURES) -> str:
         FROM {feature_cells(members, names)} WINDOW alike AS (PARTITION BY model_id, feature)
         QUALIFY model_level = 'unified' OR n_samples >= 10),
     clipped AS (
-        SELECT *, CASE WHEN min(filled) OVER alike < max(filled) OVER alike THEN stddev_samp(filled) OVER alike END AS std,
+        SELECT *, CASE WHEN min(filled) OVER alike < max(filled) OVER alike
+            THEN stddev_samp(filled) OVER alike END AS std,
             avg(filled) OVER alike - 3 * std AS clip_low, avg(filled) OVER alike + 3 * std AS clip_high,
             CASE WHEN filled < clip_low THEN clip_low WHEN filled > clip_high THEN clip_high ELSE filled END AS held
         FROM cells WINDOW alike AS (PARTITION BY model_id, feature)),
@@ -64,14 +65,16 @@ def _as_new(queries: str) -> str:
 
 _LOF = f"""
     others AS MATERIALIZED {_NEAREST_OTHERS},
-    radii AS (SELECT model_id, row_id AS neighbour_id, max(distance) AS k_distance FROM others GROUP BY model_id, row_id),
+    radii AS (SELECT model_id, row_id AS neighbour_id, max(distance) AS k_distance
+        FROM others GROUP BY model_id, row_id),
     densities AS MATERIALIZED (
         SELECT model_id, row_id, count(*)::INT AS k, max(distance) AS k_distance,
             1 / (1e-10 + avg(greatest(distance, radii.k_distance))) AS density
         FROM others JOIN radii USING (model_id, neighbour_id) GROUP BY model_id, row_id),
     around AS (
         SELECT model_id, row_id, avg(density) AS mean_density
-        FROM others JOIN (SELECT model_id, row_id AS neighbour_id, density FROM densities) USING (model_id, neighbour_id)
+        FROM others JOIN (SELECT model_id, row_id AS neighbour_id, density FROM densities)
+            USING (model_id, neighbour_id)
         GROUP BY model_id, row_id),
     fitted AS MATERIALIZED (
         SELECT densities.*, mean_density / density AS outlier_factor,
@@ -98,7 +101,8 @@ def _novelty(rows: str) -> str:
     return f"""
     unseen AS (
         SELECT model_id, row_id, list((coalesce(value, 0) - center) / scale ORDER BY position) AS vector
-        FROM {feature_cells(rows)} JOIN scalers USING (model_id, feature) SEMI JOIN vectors USING (model_id) GROUP BY ALL),
+        FROM {feature_cells(rows)} JOIN scalers USING (model_id, feature) SEMI JOIN vectors
+            USING (model_id) GROUP BY ALL),
     judged AS (SELECT * FROM {rows} LEFT JOIN {_as_new("unseen")} USING (model_id, row_id))"""
 
 
@@ -129,7 +133,9 @@ FROM (SELECT *, unnest(['isolation_forest', 'lof', 'one_class_svm']) AS algorith
 
 _HELD_COLUMNS = ", ".join(f"max(held) FILTER (feature = '{name}') AS {name}" for name in FEATURES)
 
-IMPUTE_AND_CLIP = f"WITH {_prepared(GROUPED_HISTORY)} SELECT model_id, row_id, {_HELD_COLUMNS} FROM clipped GROUP BY ALL"
+IMPUTE_AND_CLIP = (
+    f"WITH {_prepared(GROUPED_HISTORY)} SELECT model_id, row_id, {_HELD_COLUMNS} FROM clipped GROUP BY ALL"
+)
 
 GROUP_SCALERS = f"WITH {_prepared(GROUPED_HISTORY)} SELECT * FROM scalers"
 
@@ -190,8 +196,10 @@ FROM judged LEFT JOIN distributions USING (model_id)
 def _weekly_rows(first_day: int, last_day: int) -> str:
     return f"""(
         SELECT * REPLACE (as_of || model_id AS model_id), model_id AS door_model
-        FROM generate_series(TIMESTAMP '2025-12-01 02:00', TIMESTAMP '2026-02-23 02:00', INTERVAL 7 DAY) AS weeks (as_of)
-        JOIN {_door_rows()} ON recorded_at >= as_of + to_days({first_day}) AND recorded_at < as_of + to_days({last_day}))"""
+        FROM generate_series(TIMESTAMP '2025-12-01 02:00', TIMESTAMP '2026-02-23 02:00', INTERVAL 7 DAY)
+            AS weeks (as_of)
+        JOIN {_door_rows()} ON recorded_at >= as_of + to_days({first_day})
+            AND recorded_at < as_of + to_days({last_day}))"""
 
 
 WEEKLY_RETRAIN_BACKTEST = f"""

@@ -5,7 +5,8 @@ from doorpulse.queries.common_sql import INDIVIDUAL_ID, UNIFIED_ID, present
 RECORDING_IDENTITY = f"""
 WITH named AS (SELECT *, string_split(filename, '/')[-1] AS name, split_part(name, '_', 1) AS digits FROM recordings),
 timed AS (
-    SELECT *, CASE WHEN regexp_full_match(digits, '[0-9]{{14}}') THEN try_strptime(digits, '%Y%m%d%H%M%S') END AS named_at
+    SELECT *, CASE WHEN regexp_full_match(digits, '[0-9]{{14}}')
+        THEN try_strptime(digits, '%Y%m%d%H%M%S') END AS named_at
     FROM named),
 described AS (
     SELECT recording_id, coalesce(named_at, modified_at) AS recorded_at, named_at IS NOT NULL AS time_from_name,
@@ -33,7 +34,8 @@ _SAMPLES = f"""(
     FROM waveform_points GROUP BY ALL)"""
 
 _CLEAN_POINTS = f"""(
-    WITH flagged AS (SELECT *, count(current_right) OVER (PARTITION BY recording_id) = 0 AS right_from_left FROM {_SAMPLES}),
+    WITH flagged AS (SELECT *, count(current_right) OVER (PARTITION BY recording_id) = 0 AS right_from_left
+        FROM {_SAMPLES}),
     valid AS (
         SELECT * REPLACE (CASE WHEN right_from_left THEN current_left ELSE current_right END AS current_right)
         FROM flagged WHERE t IS NOT NULL AND current_left IS NOT NULL
@@ -86,7 +88,8 @@ GROUP BY recording_id
 """
 
 SIDE_FEATURES = f"""
-WITH sides AS (SELECT *, unnest(['left', 'right']) AS side, unnest([current_left, current_right]) AS x FROM {_CLEAN_POINTS})
+WITH sides AS (SELECT *, unnest(['left', 'right']) AS side, unnest([current_left, current_right]) AS x
+    FROM {_CLEAN_POINTS})
 SELECT recording_id, side, side = 'right' AND bool_or(right_from_left) AS borrowed, count(*) AS data_points,
     {_SIGNAL_FEATURES}
 FROM (SELECT * REPLACE (x - lag(x) OVER (PARTITION BY recording_id, side ORDER BY seq) AS step) FROM sides)

@@ -28,6 +28,7 @@ FEATURES = (
 
 READINGS = ("t", "current_left", "current_right")
 DOOR_KEYS = ("station", "line", "car", "door")
+MODEL_KEYS = ("car", "door", "operation")
 LEVELS = ("individual", "unified")
 ALGORITHMS = ("isolation_forest", "lof", "one_class_svm")
 LABELS = ("normal", "warning", "danger")
@@ -78,6 +79,8 @@ COMPARISON_SUMMARY = """
     individual_groups bigint, unified_groups bigint, model_level string, model_id string, algorithm string,
     score_std double, recommendation string"""
 
+CHECK_ROLLUP = "section string, total bigint, passed bigint, errors bigint, warnings bigint, ok boolean"
+
 TRAINING_MARKER = "trained_at timestamp_ntz, n_samples bigint, individual_groups bigint, unified_groups bigint"
 
 BASELINE = """

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pathlib import Path
 from typing import Any, NamedTuple
 
-from doorpulse.schemas import ALGORITHMS, LEVELS
+from doorpulse.schemas import ALGORITHMS, FEATURES, LEVELS
 
 
 class Phase(NamedTuple):
@@ -64,6 +64,7 @@ class Settings:
     """Everything that a site may tune.
 
     levels: whether models are trained per door (individual), per operation (unified) or both.
+    excluded_features: features that training leaves out although the table has them.
     contamination: the share of training rows that a detector treats as outliers.
     approximate_lof: let the neighbour search of very large groups miss a few far neighbours, for speed.
     train_days: how far training looks back; None trains on all rows.
@@ -75,6 +76,7 @@ class Settings:
     phases: tuple[Phase, ...] = STANDARD_PHASES
     levels: tuple[str, ...] = LEVELS
     algorithms: tuple[str, ...] = ALGORITHMS
+    excluded_features: tuple[str, ...] = ()
     contamination: float = 0.01
     approximate_lof: bool = False
     train_days: int | None = None
@@ -83,9 +85,9 @@ class Settings:
     platform: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
-        unknown = (set(self.algorithms) - set(ALGORITHMS)) | (set(self.levels) - set(LEVELS))
-        if unknown:
-            raise ValueError(f"unknown detectors or levels: {sorted(unknown)}")
+        for chosen, known in ((self.algorithms, ALGORITHMS), (self.levels, LEVELS), (self.excluded_features, FEATURES)):
+            if unknown := sorted(set(chosen) - set(known)):
+                raise ValueError(f"unknown names {unknown}; choose from {list(known)}")
         if not self.algorithms or len(set(self.algorithms)) < len(self.algorithms):
             raise ValueError("name at least one detector, and each only once")
         if not 0 < self.contamination <= 0.5:
@@ -109,6 +111,7 @@ def load_settings(path: str | None) -> Settings:
         folders=Folders(**{f.name: data[f.name] for f in fields(Folders) if f.name in data}),
         levels=tuple(level for level in LEVELS if detection.get(f"{level}_model", True)),
         algorithms=tuple(detection.get("models", ALGORITHMS)),
+        excluded_features=tuple(detection.get("excluded_features", ())),
         contamination=detection.get("contamination", Settings.contamination),
         approximate_lof=detection.get("approximate_lof", Settings.approximate_lof),
         train_days=data.get("train_days"),

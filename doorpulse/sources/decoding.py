@@ -37,7 +37,8 @@ def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From batches of ``LOGGER_FILES`` to batches of ``CUT_FILES``."""
     for batch in batches:
         is_workbook = pc.ends_with(batch["path"], ".xlsx")
-        for cut, files in ((_cut_workbooks, batch.filter(is_workbook)), (_cut_csv, batch.filter(pc.invert(is_workbook)))):
+        for cut, chosen in ((_cut_workbooks, is_workbook), (_cut_csv, pc.invert(is_workbook))):
+            files = batch.filter(chosen)
             for start in range(0, len(files), _FILES_PER_STEP):
                 step = files.slice(start, _FILES_PER_STEP)
                 described = {name: step[name] for name in ("path", "modified_at", "size_bytes")}
@@ -79,7 +80,8 @@ def _decode(content: bytes | None) -> tuple[str | None, str | None]:
 def _unquote(lines: pa.Array) -> pa.Array:
     """Drop the quotes around fields. A comma inside them becomes a semicolon, which is no number either."""
     quoted = pc.match_substring(lines, '"')
-    plain = [_QUOTED_FIELD.sub(lambda m: m[0][1:-1].replace(",", ";"), line) for line in lines.filter(quoted).to_pylist()]
+    texts = lines.filter(quoted).to_pylist()
+    plain = [_QUOTED_FIELD.sub(lambda field: field[0][1:-1].replace(",", ";"), text) for text in texts]
     return pc.replace_with_mask(lines, quoted, pa.array(plain, lines.type)) if plain else lines
 
 

@@ -16,6 +16,7 @@ from doorpulse.operators.spread.ranking import number_rows
 RESULTS_PER_DOCUMENT = 1000
 
 _DETAIL = "score: double, label: string, source: string"
+_BY_RESULT_NO = "(a, b) -> int(a.result_no > b.result_no) - int(a.result_no < b.result_no)"
 
 # Details and features are read as raw text first, because a document may hold either lists or objects.
 _RESULT_DOCUMENT = """
@@ -76,7 +77,7 @@ def result_documents(results: DataFrame, per_document: int = RESULTS_PER_DOCUMEN
         *summaries.columns,
         "document_no",
         F.ceil(F.col("total") / per_document).alias("n_documents"),
-        F.expr("array_sort(entries, (a, b) -> int(a.result_no > b.result_no) - int(a.result_no < b.result_no)) AS results"),
+        F.expr(f"array_sort(entries, {_BY_RESULT_NO}) AS results"),
     )
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return join_per_key(stretches, summaries, ["predicted_at"], "total").select(

@@ -17,7 +17,7 @@ _OTHER_NAMES = {"timestamp": "recorded_at"}
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Feature CSV, with or without a byte-order mark. The header gives the columns; no type is guessed."""
-    names = [name.lstrip("﻿") for name in csv_reader(spark).csv(path).columns]
+    names = [name.lstrip("\ufeff") for name in csv_reader(spark).csv(path).columns]
     names = [_OTHER_NAMES.get(name, name) for name in names]
     schema = ", ".join(f"`{name}` {FEATURE_HISTORY_TYPES.get(name, 'string')}" for name in names)
     return csv_reader(spark).schema(schema).csv(path)

@@ -9,7 +9,8 @@ class Location:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,10 +24,12 @@ class Location:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self) -> list[str]:
-        """The sorted names in a folder; none if it is absent."""
+        """The sorted names in a folder; none if it is absent. They come from the JVM in a single call."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def files(self, pattern: str, only_empty: bool = False) -> Iterator[tuple[str, int, int]]:
         """Name, modification time in epoch milliseconds and size of the folder's files that match a glob."""

@@ -45,10 +45,11 @@ def from_binary_files(found: DataFrame, folder: str) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as recording files of ``folder``.
 
     The source is read recursively and filtered by depth, because otherwise a subfolder named like a
-    partition, such as ``year=2025``, would hide the files beside it.
+    partition, such as ``year=2025``, would hide the files beside it. The filter applies to the listing, so
+    files in subfolders are never opened.
     """
     folder_path = Location(found.sparkSession, folder).uri().replace(":///", ":/").rstrip("/")
-    directly_inside = F.size(F.split("path", "/")) == folder_path.count("/") + 2
+    directly_inside = F.size(F.split("_metadata.file_path", "/")) == folder_path.count("/") + 2
     files = found.where(directly_inside & (F.col("length") > 0)).select(
         base_name(F.col("path")).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -106,7 +106,11 @@ def forest_anomalies(vectors: np.ndarray, n_trees: int) -> np.ndarray:
         feature = rng.choice(varying)
         threshold = rng.uniform(sample[:, feature].min(), sample[:, feature].max())
         for side in (np.less_equal, np.greater):
-            split(sample[side(sample[:, feature], threshold)], passing[side(vectors[passing, feature], threshold)], depth + 1)
+            split(
+                sample[side(sample[:, feature], threshold)],
+                passing[side(vectors[passing, feature], threshold)],
+                depth + 1,
+            )
 
     for _ in range(n_trees):
         split(vectors[rng.choice(len(vectors), size, replace=False)], np.arange(len(vectors)), 0)

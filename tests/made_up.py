@@ -34,7 +34,8 @@ def movement(seed: int = 0, length: int = 40, strain: float = 1.0) -> list[list[
     """Rows of time, left and right current: one hump, with noise."""
     rng = np.random.default_rng(seed)
     hump = 6 + 200 * strain * np.sin(np.linspace(0, np.pi, length)) ** 4
-    return np.round([np.arange(length) / 20, hump + rng.normal(size=length), hump + rng.normal(size=length)], 2).T.tolist()
+    left, right = hump + rng.normal(size=length), hump + rng.normal(size=length)
+    return np.round([np.arange(length) / 20, left, right], 2).T.tolist()
 
 
 def csv_bytes(rows: Sequence[Sequence | str], encoding: str = "cp932", line_end: str = "\r\n") -> bytes:
@@ -62,7 +63,9 @@ def workbook_bytes(rows: Sequence[Sequence], shared_strings: Sequence[str] = ())
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
     def links(*targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{i}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{i}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(entries)}</Relationships>'
 
     tabs = '<sheets><sheet name="a" sheetId="2" r:id="r1"/><sheet name="b" sheetId="1" r:id="r0"/></sheets>'
@@ -70,7 +73,9 @@ def workbook_bytes(rows: Sequence[Sequence], shared_strings: Sequence[str] = ())
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}">{tabs}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "s.xml")
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("sharedStrings", "s.xml"),
         ),
         "xl/worksheets/sheet1.xml": sheet([["駅名", "別のシート"], HEADER]),
         "xl/worksheets/sheet2.xml": sheet(rows),
@@ -84,7 +89,9 @@ def workbook_bytes(rows: Sequence[Sequence], shared_strings: Sequence[str] = ())
 
 
 def logger_files(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
-    rows = [{"path": path, "modified_at": ARRIVAL, "size_bytes": len(data), "content": data} for path, data in files.items()]
+    rows = [
+        {"path": path, "modified_at": ARRIVAL, "size_bytes": len(data), "content": data} for path, data in files.items()
+    ]
     return table(spark, rows, LOGGER_FILES)
 
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorpulse.operators.blocks import MEMBERS, to_rows
-from doorpulse.operators.detectors import forest, lof, neighbours, svm
+from doorpulse.operators.deciders import Deciders, feature_values
+from doorpulse.operators.detectors import cells, forest, lof, neighbours, svm
 from doorpulse.operators.groups import fit_status, in_groups
 from doorpulse.operators.scaling import Scaling
-from doorpulse.operators.scoring import Deciders, feature_values
 from doorpulse.operators.training import Training, train
 from doorpulse.schemas import ALGORITHMS, FEATURES
 from doorpulse.settings import Settings
@@ -54,29 +54,45 @@ def test_neighbours_equal_brute_force(training_set):
         for row_id, positions, distances in zip(group.index, *brute_force.nearest_others(group.to_numpy())):
             found = zip(group.index[positions], distances.tolist())
             expected += [
-                {"model_id": model_id, "row_id": row_id, "neighbour_no": no, "neighbour_id": other, "distance": distance}
+                {
+                    "model_id": model_id,
+                    "row_id": row_id,
+                    "neighbour_no": no,
+                    "neighbour_id": other,
+                    "distance": distance,
+                }
                 for no, (other, distance) in enumerate(found, 1)
             ]
     assert_same_rows(neighbours.neighbour_table(training_set), expected, ["model_id", "row_id", "neighbour_no"])
 
 
+def in_blocks(spark, vectors):
+    members = [{"row_id": i, "vector": vector} for i, vector in enumerate(vectors.tolist())]
+    rows = [{"model_id": "m", "members": members[start::20]} for start in range(20)]
+    return made_up.table(spark, rows, f"model_id string, {MEMBERS}")
+
+
 def test_ties_on_a_grid_go_to_the_lower_id_across_cells(spark, limit):
     limit(block_rows=40)
     grid = np.random.default_rng(0).permutation([[x, y] for x in range(25) for y in range(25)]).astype(float)
     queries = np.vstack([grid[:100], [[1e6, -1e6], [12.5, 12.5]]])
 
-    def blocks(vectors):
-        members = [{"row_id": i, "vector": vector} for i, vector in enumerate(vectors.tolist())]
-        rows = [{"model_id": "m", "members": members[start::20]} for start in range(20)]
-        return made_up.table(spark, rows, f"model_id string, {MEMBERS}")
-
-    graph, searched = neighbours.nearest(blocks(queries), blocks(grid), 7)
+    graph, searched = neighbours.nearest(in_blocks(spark, queries), in_blocks(spark, grid), 7)
     found = by_key(to_rows(graph.blocks), "row_id")
     expected = np.argsort(brute_force.distances(queries, grid), axis=1, kind="stable")[:, :7]
     assert [found[i]["neighbour_id"] for i in range(len(queries))] == expected.tolist()
     assert to_rows(searched, "cell").groupBy("cell").count().agg(F.max("count")).first()[0] <= 40
 
 
+def test_a_query_in_a_cell_without_members_still_finds_its_neighbours(spark, limit, monkeypatch):
+    limit(block_rows=40)
+    monkeypatch.setattr(cells, "_k_means", lambda *_: np.array([[10.0], [50.0], [1000.0]]))
+    stored = in_blocks(spark, np.arange(60.0)[:, None])
+
+    graph, _ = neighbours.nearest(in_blocks(spark, np.full((20, 1), 990.0)), stored, 3)
+    assert [row["neighbour_id"] for row in rows_of(to_rows(graph.blocks))] == [[59, 58, 57]] * 20
+
+
 def test_the_approximate_search_misses_little(spark, limit):
     limit(block_rows=400)
     rows = made_up.feature_rows(3000)
@@ -136,7 +152,9 @@ def test_forests_are_well_formed_and_score_like_a_plain_one(spark, training_set)
         walked = [np.mean([brute_force.path_length(tree, vector) for tree in trees]) for vector in vectors[:25]]
         np.testing.assert_allclose(column_of(decisions, model_id, "mean_path")[:25], walked)
         anomaly = column_of(decisions, model_id, "anomaly")
-        np.testing.assert_allclose(column_of(decisions, model_id, "decision"), -anomaly - np.quantile(-anomaly, 0.01), atol=1e-12)
+        np.testing.assert_allclose(
+            column_of(decisions, model_id, "decision"), -anomaly - np.quantile(-anomaly, 0.01), atol=1e-12
+        )
         errors = abs(anomaly - (brute_force.forest_anomalies(vectors, 600) if size > 1 else 0.5))
         assert errors.max() < 0.08 and errors.mean() < 0.015
 
@@ -168,26 +186,58 @@ def test_support_vector_machines_reach_the_optimum(training_set):
         alpha = np.array([weights.get(row_id, 0.0) for row_id in group.index])
         decision = kernel @ alpha - model["rho"]
 
-        assert [model["gamma"], alpha.sum(), model["objective"]] == pytest.approx([gamma, 0.01 * n, alpha @ kernel @ alpha / 2])
+        assert [model["gamma"], alpha.sum(), model["objective"]] == pytest.approx(
+            [gamma, 0.01 * n, alpha @ kernel @ alpha / 2]
+        )
         assert alpha.min() >= 0 and alpha.max() <= 1
         assert decision[alpha < 1].min() >= -1e-6 * n and decision[alpha > 0].max() <= 1e-6 * n
         np.testing.assert_allclose(column_of(decisions, model_id, "decision"), decision, atol=1e-8)
         if model_id in ("car1_door1_open", "car1_door2_open"):
-            np.testing.assert_allclose(kernel @ alpha, brute_force.one_class_pulls(group.to_numpy(), 0.01), atol=1e-6 * n)
+            np.testing.assert_allclose(
+                kernel @ alpha, brute_force.one_class_pulls(group.to_numpy(), 0.01), atol=1e-6 * n
+            )
 
 
 def test_support_vectors_may_outgrow_one_task(spark, limit):
     limit(block_rows=150)
     rows = made_up.feature_rows(900)
-    fitted = train(made_up.features(spark, rows), Settings(levels=("unified",), algorithms=(svm.NAME,), contamination=0.4)).fits[svm.NAME]
+    settings = Settings(levels=("unified",), algorithms=(svm.NAME,), contamination=0.4)
+    fitted = train(made_up.features(spark, rows), settings).fits[svm.NAME]
 
     (model,) = rows_of(svm.summarise(fitted))
     alpha = fitted.decisions.toPandas().sort_values("row_id")["alpha"].to_numpy()
-    decision = brute_force.gaussian_kernel(brute_force.training_groups(rows)["unified_open"].to_numpy())[1] @ alpha - model["rho"]
+    _, kernel = brute_force.gaussian_kernel(brute_force.training_groups(rows)["unified_open"].to_numpy())
+    decision = kernel @ alpha - model["rho"]
     assert fitted.artifacts.count() >= 3 and alpha.sum() == pytest.approx(360)
     assert decision[alpha < 1].min() >= -9e-4 and decision[alpha > 0].max() <= 9e-4
 
 
+def test_a_heap_of_copies_on_the_boundary_does_not_stall_the_passes(spark, limit, monkeypatch):
+    limit(block_rows=400)
+    monkeypatch.setattr(svm, "MAX_PASSES", 8)
+    rows = made_up.feature_rows(2000)
+    rows += [{**rows[0], **dict.fromkeys(FEATURES[:6], 60.0), "row_id": row_id} for row_id in range(2000, 6000)]
+    settings = Settings(levels=("unified",), algorithms=(svm.NAME,))
+    fitted = train(made_up.features(spark, rows), settings).fits[svm.NAME]
+
+    (model,) = rows_of(svm.summarise(fitted))
+    vectors = brute_force.training_groups(rows)["unified_open"].to_numpy()
+    alpha = fitted.decisions.toPandas().sort_values("row_id")["alpha"].to_numpy()
+    kernel = np.exp(-model["gamma"] * brute_force.distances(vectors, vectors[alpha > 0]) ** 2)
+    decision = kernel @ alpha[alpha > 0] - model["rho"]
+    assert fitted.problems.isEmpty() and alpha[2000:].sum() > 1 and alpha.sum() == pytest.approx(60)
+    assert decision[alpha < 1].min() >= -6e-3 and decision[alpha > 0].max() <= 6e-3
+
+
+def test_a_large_group_that_lacks_a_feature_gets_no_model(spark, limit):
+    limit(block_rows=50)
+    rows = made_up.feature_rows(80, energy=None) + made_up.feature_rows(5, 100, operation="close")
+    training = train(made_up.features(spark, rows))
+
+    assert by_key(training.distributions, "model_id", "algorithm").keys() == {("unified_close", a) for a in ALGORITHMS}
+    assert training.model_set().models.count() == 1 + len(ALGORITHMS)
+
+
 def test_a_fit_that_stops_early_is_reported(spark, limit, monkeypatch):
     limit(block_rows=100)
     monkeypatch.setattr(svm, "MAX_PASSES", 1)
@@ -208,9 +258,12 @@ def test_a_failing_fit_is_recorded_and_stops_no_other(spark, monkeypatch):
     monkeypatch.setattr(lof, "nearest_others", failing)
     training = Training(prepare(spark, HISTORY), Settings())
 
-    assert rows_of(training.problems()) == [{"model_id": "car1_door2_open", "algorithm": "lof", "problem": "ValueError: made to fail"}]
+    assert rows_of(training.problems()) == [
+        {"model_id": "car1_door2_open", "algorithm": "lof", "problem": "ValueError: made to fail"}
+    ]
     planned = by_key(fit_status(made_up.features(spark, HISTORY)).where("status = 'ok'"), "model_id", "algorithm")
-    assert by_key(training.distributions, "model_id", "algorithm").keys() == planned.keys() - {("car1_door2_open", "lof")}
+    fitted = by_key(training.distributions, "model_id", "algorithm")
+    assert fitted.keys() == planned.keys() - {("car1_door2_open", "lof")}
 
 
 @pytest.mark.parametrize("limits", [{}, {"block_rows": 200}, {"block_rows": 200, "broadcast_bytes": 2048}])

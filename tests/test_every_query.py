@@ -53,7 +53,9 @@ def test_features_take_one_shuffle_and_no_python(plan_of, query):
     assert keyed_shuffles(plan) == 1 and not re.search("Arrow|Python|door_id", plan)
 
 
-@pytest.mark.parametrize("query", [ingest.csv_recording_points, deployed.stored_forest_decisions, deployed.model_scores])
+@pytest.mark.parametrize(
+    "query", [ingest.csv_recording_points, deployed.stored_forest_decisions, deployed.model_scores]
+)
 def test_parsing_and_scoring_need_no_keyed_shuffle(plan_of, query):
     assert keyed_shuffles(plan_of(query)) == 0
 

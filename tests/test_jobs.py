@@ -13,7 +13,7 @@ from doorpulse.plans import runs
 from doorpulse.plans.extract import extract_features
 from doorpulse.plans.notify import notify
 from doorpulse.plans.train import read_marker, train_models
-from doorpulse.plans.validate import validate_outputs
+from doorpulse.plans.validate import read_rollup, validate_outputs
 from doorpulse.queries import jobs, training, training_sql, waveforms, waveforms_sql
 from doorpulse.settings import Folders, Phase, Settings, Thresholds, load_settings
 from doorpulse.sources.features import FeatureSnapshots, read_features
@@ -73,12 +73,14 @@ def test_the_weekly_run_resumes_after_every_stage(spark, settings, tmp_path, mon
     folders, reports = settings.folders, Reports(spark, settings.folders.reports_dir)
     assert sorted(calls) == sorted(stages * 2) and unbroken.count() == 12
     assert [row["n_rows"] for row in rows_of(FeatureSnapshots(spark, folders.features_dir).inventory())] == [30]
-    assert rows_of(reports.ingest(MONDAY).read("rejects")) == [{"path": "empty.csv", "reason": "no_header", "size_bytes": 0}]
+    assert rows_of(reports.ingest(MONDAY).read("rejects")) == [
+        {"path": "empty.csv", "reason": "no_header", "size_bytes": 0}
+    ]
     assert rows_of(read_marker(spark, folders.models_dir)) == [
         {"trained_at": datetime(2026, 3, 9, 2), "n_samples": 30, "individual_groups": 2, "unified_groups": 2}
     ]
     assert ModelStore(spark, folders.models_dir).load().models.count() == 16
-    assert reports.validation.read("rollup").where("NOT ok").isEmpty() and not reports.validation.superseded()
+    assert read_rollup(spark, folders.reports_dir).where("NOT ok").isEmpty() and not reports.validation.superseded()
     assert reports.retrain_notice.read("facts").count() == 3 and not reports.retrain_notice.superseded()
 
 
@@ -155,7 +157,8 @@ def test_the_commands_work_one_after_another(spark, settings, tmp_path, capsys):
     assert run("stream", "score-files", settings.folders.raw_dir, live) == run("versions", dashboard) == 0
 
     (latest,) = rows_of(VersionedFolder(spark, dashboard).read("runs").where("is_latest"))
-    assert spark.read.parquet(f"{capsys.readouterr().out.strip()}/list/run={latest['run']}").count() == latest["total"] == 30
+    published = capsys.readouterr().out.strip()
+    assert spark.read.parquet(f"{published}/list/run={latest['run']}").count() == latest["total"] == 30
     columns = ["filename", "score", "model_details"]
     batch = ResultStore(spark, settings.folders.results_dir).results().select(columns)
     assert_same_rows(VersionedFolder(spark, live).read("results").select(columns), batch, ["filename"])
@@ -183,21 +186,27 @@ def test_a_network_is_trained_and_one_platform_scored_and_exported(spark, tmp_pa
 
 
 def test_settings_files(tmp_path):
-    assert load_settings(str(Path(__file__).parents[1] / "config" / "settings.toml")) == load_settings(None) == Settings()
+    example = Path(__file__).parents[1] / "config" / "settings.toml"
+    assert load_settings(str(example)) == load_settings(None) == Settings()
     for wrong in ({"contamination": 0}, {"algorithms": ("kmeans",)}, {"phases": (Phase("a", 0, 2), Phase("b", 1, 3))}):
         with pytest.raises(ValueError):
             Settings(**wrong)
 
     pytest.importorskip("yaml")
     path = tmp_path / "site.yaml"
-    path.write_text("schedule: {}\ndata: {train_days: 30}\nanomaly_detection: {unified_model: false}\nthresholds: {warning: 0.4}")
+    path.write_text(
+        "schedule: {}\ndata: {train_days: 30}\nanomaly_detection: {unified_model: false}\nthresholds: {warning: 0.4}"
+    )
     assert load_settings(str(path)) == Settings(levels=("individual",), train_days=30, thresholds=Thresholds(0.4, 0.8))
 
 
 def test_the_training_job_fits_exactly_the_planned_models(spark, tables):
     trained = jobs.train_models_job(spark, tables)
 
-    planned = run_sql(tables, f"SELECT model_level, model_id, algorithm, n_samples FROM ({training_sql.FIT_STATUS}) WHERE status = 'ok'")
+    planned = run_sql(
+        tables,
+        f"SELECT model_level, model_id, algorithm, n_samples FROM ({training_sql.FIT_STATUS}) WHERE status = 'ok'",
+    )
     assert_same_rows(trained.drop(*SCORE_STATISTICS), planned, ["model_id", "algorithm"])
     exact = run_sql(tables, training_sql.LOF_SCORE_DISTRIBUTIONS)
     assert_same_rows(trained.where("algorithm = 'lof'").drop("model_level", "algorithm"), exact, ["model_id"])
@@ -207,7 +216,9 @@ def test_the_training_job_fits_exactly_the_planned_models(spark, tables):
 def test_a_refresh_keeps_what_it_did_not_retrain(spark, tables):
     merged = by_key(training.model_store_refresh(spark, tables), "model_id", "algorithm")
     stored = by_key(run_sql(tables, "SELECT * FROM stored_score_dists"), "model_id", "algorithm")
-    recent = by_key(run_sql(tables, f"SELECT DISTINCT model_id, group_rows FROM ({training_sql.TRAINING_LOOKBACK})"), "model_id")
+    recent = by_key(
+        run_sql(tables, f"SELECT DISTINCT model_id, group_rows FROM ({training_sql.TRAINING_LOOKBACK})"), "model_id"
+    )
 
     assert {key for key, row in merged.items() if row["outcome"] != "added"} == stored.keys()
     assert {row["outcome"] for row in merged.values()} == {"kept", "replaced", "added"}

@@ -33,7 +33,9 @@ def test_every_format_gives_the_same_features(spark):
     }
     extracted = by_key(Extraction(parse(spark, files)).features(), "filename")
 
-    expected = {**brute_force.signal_features(movement()), "station": "試験", "line": "1", "car": "2", "door": "3", "label": 0}
+    expected = {
+        **brute_force.signal_features(movement()), "station": "試験", "line": "1", "car": "2", "door": "3", "label": 0
+    }
     assert extracted.keys() == files.keys()
     for row in extracted.values():
         assert is_close({name: row[name] for name in expected}, expected)
@@ -54,7 +56,9 @@ def test_csv_preamble(spark):
 
 
 def test_csv_cells(spark):
-    lines = ["時間,左,右", " 0.5, +1E+2 ,-.5,9", "", "#,1,2,3,4,5", '"1","2,5",""', "NaN,１２.５,8.1A", "1e999,0x10,1f", "3.", "END"]
+    lines = [
+        "時間,左,右", " 0.5, +1E+2 ,-.5,9", "", "#,1,2,3,4,5", '"1","2,5",""', "NaN,１２.５,8.1A", "1e999,0x10,1f", "3.", "END"
+    ]
     assert numbers(parse(spark, {"a.csv": csv_bytes(lines)})) == [
         (2, 0.5, 100.0, -0.5),
         (5, 1.0, None, None),

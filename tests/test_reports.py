@@ -2,9 +2,12 @@
 
 import math
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 
+from doorpulse.functions.numeric import rounded
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators import alerts, checks, comparison, dashboard, drift
 from doorpulse.queries import drift as drift_queries
@@ -23,11 +26,15 @@ def test_drift_status_is_strict_and_decided_before_numbers_are_shortened(spark):
     cases = [(2.0, 1.0), (2.00001, 1.0), (-3.0, 1.0), (3.00001, 1.0), (9.0, 0.0), (9.0, NAN), (None, 1.0), (None, 0.0)]
     features = made_up.features(spark, [{name: mean for name, (mean, _) in zip(FEATURES, cases)}])
     stored = [{"feature": name, "mean": 0.0, "std": std} for name, (_, std) in zip(FEATURES, cases)]
-    report = by_key(drift.drift_report(features, made_up.table(spark, [*stored, {"feature": "retired"}], BASELINE)), "feature")
+    report = by_key(
+        drift.drift_report(features, made_up.table(spark, [*stored, {"feature": "retired"}], BASELINE)), "feature"
+    )
 
     assert len(report) == len(cases)
     assert [report[name]["drift_sigma"] for name in FEATURES[:8]] == [2.0, 2.0, 3.0, 3.0, 0.0, None, None, 0.0]
-    assert [report[name]["status"] for name in FEATURES[:8]] == ["normal", "warning", "warning", "abnormal", *["normal"] * 4]
+    assert [report[name]["status"] for name in FEATURES[:8]] == [
+        "normal", "warning", "warning", "abnormal", *["normal"] * 4
+    ]
 
 
 def test_a_lookback_holds_its_start_and_only_rows_extracted_by_then(spark):
@@ -43,9 +50,40 @@ def test_a_lookback_holds_its_start_and_only_rows_extracted_by_then(spark):
     assert [row["current_mean"] * row["n_samples"] for row in found] == [110, 11100]
 
 
+def test_steady_wear_is_projected_and_mere_noise_is_not(spark):
+    start = datetime(2026, 1, 1)
+    rows = [
+        {**row, "recorded_at": start + timedelta(days=day), "energy": 100.0 - day, "max_diff": (-1.0) ** day}
+        for day, row in enumerate(made_up.feature_rows(21))
+    ]
+    rows[3]["energy"] = NAN
+    stored = [{"feature": name, "mean": 100.0, "std": 10.0} for name in ("energy", "max_diff", "duration")]
+
+    (trend,) = rows_of(drift.wear_trends(made_up.features(spark, rows), made_up.table(spark, stored, BASELINE)))
+    assert (trend["feature"], trend["n_present"]) == ("energy", 20)
+    assert [trend["sigma_per_day"], trend["current_sigma"], trend["days_to_abnormal"]] == pytest.approx([-0.1, -2, 10])
+
+
+@pytest.mark.parametrize("decimals", [2, 3, 4])
+def test_rounding_follows_the_shortest_decimal_form(spark, decimals):
+    rng = np.random.default_rng(0)
+    halves = (rng.integers(-(10**9), 10**9, 2000) // 10 ** rng.integers(9, size=2000) + 0.5) / 10**decimals
+    numbers = np.concatenate(
+        [halves, np.nextafter(halves, 0), rng.normal(size=2000) * 10.0 ** rng.integers(-8, 15, 2000)]
+    )
+    rows = made_up.table(spark, [{"x": x} for x in numbers.tolist()], "x double")
+
+    for row in rows_of(rows.withColumn("short", rounded("x", decimals))):
+        assert row["short"] == float(Decimal(repr(row["x"])).quantize(Decimal(10) ** -decimals, ROUND_HALF_UP))
+
+
 def test_the_first_of_equally_steady_models_is_recommended(spark):
-    spreads = [("unified", "a", 0.09245), ("individual", "b", 0.09245), ("individual", "a", NAN), ("individual", "c", None)]
-    rows = [{"model_level": level, "model_id": name, "algorithm": "lof", "score_std": std} for level, name, std in spreads]
+    spreads = [
+        ("unified", "a", 0.09245), ("individual", "b", 0.09245), ("individual", "a", NAN), ("individual", "c", None)
+    ]
+    rows = [
+        {"model_level": level, "model_id": name, "algorithm": "lof", "score_std": std} for level, name, std in spreads
+    ]
     distributions = made_up.table(spark, rows, SCORE_DISTRIBUTIONS)
 
     report = rows_of(comparison.comparison_report(distributions).orderBy("row_no"))
@@ -90,7 +128,9 @@ def test_scores_are_shown_by_their_decimal_form(spark):
 def test_any_page_can_be_served(spark, page, positions):
     results = made_up.results(spark, [{"car": car} for car in ["1", "01"] * 1101])
     served = rows_of(dashboard.result_page(results, dashboard.ResultFilter(car="1"), page).orderBy("position"))
-    assert [(row["position"], row["result_no"], row["pages"]) for row in served] == [(p, 2 * p - 1, 56) for p in positions]
+    assert [(row["position"], row["result_no"], row["pages"]) for row in served] == [
+        (p, 2 * p - 1, 56) for p in positions
+    ]
 
 
 def test_notice_facts_list_the_counts_and_then_the_first_dangers(spark):

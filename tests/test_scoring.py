@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
+from doorpulse.operators.coverage import model_coverage, without_door_model
 from doorpulse.operators.platforms import platform_models, train_network, with_network_keys
-from doorpulse.operators.scoring import Ensemble, model_coverage, without_door_model
+from doorpulse.operators.scoring import Ensemble
 from doorpulse.operators.training import SCORE_STATISTICS, ModelSet, train
 from doorpulse.schemas import FEATURES, MODEL_STORE, SCORE_DISTRIBUTIONS
 from doorpulse.settings import Settings, Thresholds
@@ -48,7 +49,9 @@ def test_decisions_become_scores_and_labels(spark):
     ]
     models = [deciding(f"car1_door{door}_open", case[0]) for door, case in enumerate(cases)]
     distributions = [{"model_id": f"car1_door{door}_open", **case[1]} for door, case in enumerate(cases) if case[1]]
-    scores = Ensemble(deployed(spark, models, distributions)).model_scores(one_row_per_door(spark, len(cases)), ["row_id"])
+    scores = Ensemble(deployed(spark, models, distributions)).model_scores(
+        one_row_per_door(spark, len(cases)), ["row_id"]
+    )
 
     found = rows_of(scores.where("score IS NOT NULL").orderBy("row_id"))
     assert [(row["score"], row["label"]) for row in found] == [case[2:] for case in cases]
@@ -70,8 +73,12 @@ def test_the_ensemble_is_an_exact_decimal_mean(spark):
 
 
 def test_unusable_models_give_unknown(spark):
-    empty = {"isolation_forest": {"sample_size": 9, "shift": 0.0, "trees": []}, "lof": {"k": 3, "shift": 0.0, "refs": []}}
-    models = [deciding("car1_door0_open", -1.0, scaler=None), deciding("car1_door1_open", -1.0, one_class_svm=None, **empty)]
+    empty = {
+        "isolation_forest": {"sample_size": 9, "shift": 0.0, "trees": []}, "lof": {"k": 3, "shift": 0.0, "refs": []}
+    }
+    models = [
+        deciding("car1_door0_open", -1.0, scaler=None), deciding("car1_door1_open", -1.0, one_class_svm=None, **empty)
+    ]
     store, features = deployed(spark, models), one_row_per_door(spark, 3)
 
     found = rows_of(Ensemble(store).judge(features, []))
@@ -111,7 +118,9 @@ def test_degenerate_models_and_absent_columns(spark):
 
 def test_calibrated_scoring_flags_planted_faults_and_spares_held_out_rows(spark):
     healthy = made_up.feature_rows(200, 1000, seed=5)
-    faulty = [{**row, **{name: row[name] + 14 for name in FEATURES[:8]}} for row in made_up.feature_rows(20, 2000, seed=6)]
+    faulty = [
+        {**row, **{name: row[name] + 14 for name in FEATURES[:8]}} for row in made_up.feature_rows(20, 2000, seed=6)
+    ]
     models = train(made_up.features(spark, made_up.feature_rows(800))).model_set()
     ensemble = Ensemble(models, Settings(calibrated=True))
 
@@ -121,18 +130,19 @@ def test_calibrated_scoring_flags_planted_faults_and_spares_held_out_rows(spark)
 
 
 def test_a_platform_loads_the_models_that_it_would_have_trained_alone(spark, tmp_path):
-    own = made_up.feature_rows(30, station='a/b,"c"\n%', line="")
+    station = 'a/b,"c"\n%'
+    own = made_up.feature_rows(30, station=station, line="")
     others = made_up.feature_rows(30, 100, seed=1, station="a", line="b") + made_up.feature_rows(9, 200, station="few")
     trained_at = datetime(2026, 3, 2, 2)
     store = ModelStore(spark, str(tmp_path))
     store.save(train_network(made_up.features(spark, own + others)).model_set())
 
-    assert by_key(with_network_keys(store.load().distributions).select("station", "line").distinct(), "station").keys() == {
-        'a/b,"c"\n%',
-        "a",
-    }
-    share, alone = platform_models(store.load(), 'a/b,"c"\n%', ""), train(made_up.features(spark, own), Settings(levels=("individual",)), trained_at).model_set()
+    assert {row["station"] for row in rows_of(with_network_keys(store.load().distributions))} == {station, "a"}
+    share = platform_models(store.load(), station, "")
+    alone = train(made_up.features(spark, own), Settings(levels=("individual",)), trained_at).model_set()
     columns = ["model_id", "algorithm", *SCORE_STATISTICS]
     assert_same_rows(share.distributions.select(columns), alone.distributions.select(columns), columns[:2])
     features = made_up.features(spark, others)
-    assert_same_rows(Ensemble(share).judge(features, ["row_id"]), Ensemble(alone).judge(features, ["row_id"]), ["row_id"])
+    assert_same_rows(
+        Ensemble(share).judge(features, ["row_id"]), Ensemble(alone).judge(features, ["row_id"]), ["row_id"]
+    )

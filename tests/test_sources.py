@@ -24,7 +24,9 @@ from tests import made_up
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
 
 # Text made up for the test to be hard on quoting, trimming and null markers.
-ODD_TEXTS = ["", " ", "01", " 1 ", "１", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\\N", "null", "\\", '""', "#x", "﻿a", "髙﨑"]
+ODD_TEXTS = [
+    "", " ", "01", " 1 ", "１", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\\N", "null", "\\", '""', "#x", "\ufeffa", "髙﨑"
+]
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22]
 
 # A time that the test session's zone skips.
@@ -47,7 +49,8 @@ def test_feature_csv_keeps_every_value(spark, tmp_path):
 
 
 def test_a_feature_file_from_a_spreadsheet_is_read_by_its_header(spark, tmp_path):
-    text = "timestamp,note,car,energy,data_points\r\n2026-03-08 02:30:00,x,01,,220\r\n2026-03-09 00:00:00,y,,1.5,220\r\n"
+    text = "timestamp,note,car,energy,data_points\r\n"
+    text += "2026-03-08 02:30:00,x,01,,220\r\n2026-03-09 00:00:00,y,,1.5,220\r\n"
     (tmp_path / "export.csv").write_bytes(text.encode("utf-8-sig"))
     assert rows_of(read_features(spark, f"{tmp_path}/export.csv")) == [
         {"recorded_at": datetime(2026, 3, 8, 2, 30), "car": "01", "data_points": 220, "energy": None},
@@ -72,7 +75,9 @@ def test_result_json_keeps_every_value(spark, tmp_path):
 
 def test_a_result_document_is_read_in_either_layout(spark, tmp_path):
     detail = {"score": 0.25, "label": "normal", "source": "unified"}
-    listed = {"model_details": [{"name": "unified_lof", **detail}], "features": [{"name": "energy", "value": 0.1 + 0.2}]}
+    listed = {
+        "model_details": [{"name": "unified_lof", **detail}], "features": [{"name": "energy", "value": 0.1 + 0.2}]
+    }
     keyed = {"model_details": {"unified_lof": detail}, "features": {"energy": 0.1 + 0.2}}
     entries = [
         {"id": "a", "datetime": "2026-03-08 02:30:00", "score": 0.5, **keyed},
@@ -81,7 +86,13 @@ def test_a_result_document_is_read_in_either_layout(spark, tmp_path):
     path = tmp_path / "results.json"
     path.write_text(json.dumps({"predicted_at": SKIPPED_TIME.isoformat(), "total": 2, "results": entries}, indent=2))
 
-    common = {"result_id": "a", "recorded_at": datetime(2026, 3, 8, 2, 30), "predicted_at": SKIPPED_TIME, "score": 0.5, **listed}
+    common = {
+        "result_id": "a",
+        "recorded_at": datetime(2026, 3, 8, 2, 30),
+        "predicted_at": SKIPPED_TIME,
+        "score": 0.5,
+        **listed,
+    }
     found = find_results(spark, str(path)).select("result_no", *common)
     assert rows_of(found) == [{"result_no": 1, **common}, {"result_no": 2, **common}]
 
@@ -96,7 +107,9 @@ def test_exported_documents_are_strict_json_and_read_back(spark, tmp_path):
 
     files = sorted(tmp_path.glob("results.json/run=*/document_no=*/part-*"))
     lone, *paged = (json.loads(file.read_bytes(), parse_constant=pytest.fail) for file in files)
-    assert [(page["document_no"], page["n_documents"], page["danger"]) for page in paged] == [(n, 3, 16) for n in (1, 2, 3)]
+    assert [(page["document_no"], page["n_documents"], page["danger"]) for page in paged] == [
+        (n, 3, 16) for n in (1, 2, 3)
+    ]
     assert [entry["car"] for page in paged for entry in page["results"]] == ODD_TEXTS
     assert (lone["results"][0]["score"], lone["results"][0]["features"]) == (None, {"a": None})
     read_back = find_results(spark, f"{tmp_path}/results.json")
@@ -115,7 +128,9 @@ def test_every_result_lands_in_one_document(spark, tables):
 def test_a_baseline_is_imported_once_from_a_document(spark, tmp_path):
     numbers = {"mean": 0.1 + 0.2, "std": float("nan"), "p25": 1.0, "p50": 2.0, "p75": 3.0}
     stats = {"energy": {**numbers, "min": 0, "max": 9.5}}
-    (tmp_path / "first.json").write_text(json.dumps({"created_at": SKIPPED_TIME.isoformat(), "n_samples": 7, "stats": stats}))
+    (tmp_path / "first.json").write_text(
+        json.dumps({"created_at": SKIPPED_TIME.isoformat(), "n_samples": 7, "stats": stats})
+    )
     (tmp_path / "other.json").write_text("{}")
 
     def run(name):
@@ -159,7 +174,9 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
     snapshots = FeatureSnapshots(spark, str(tmp_path))
     assert find_features(spark, str(tmp_path)) is None
 
-    snapshots.save(made_up.features(spark, made_up.feature_rows(3, run_date=first) + made_up.feature_rows(4, run_date=second)))
+    snapshots.save(
+        made_up.features(spark, made_up.feature_rows(3, run_date=first) + made_up.feature_rows(4, run_date=second))
+    )
     snapshots.save(made_up.features(spark, made_up.feature_rows(1, run_date=first)))
     with pytest.raises(WRITE_FAILURE):
         snapshots.save(failing(made_up.features(spark, made_up.feature_rows(9, run_date=second))))
@@ -202,7 +219,9 @@ def test_retrained_groups_are_replaced_whole_and_the_others_kept(spark, tmp_path
     retrained = train(made_up.features(spark, made_up.feature_rows(15, door="2")), lof_only).model_set()
     for _ in range(2):
         store.merge(retrained)
-        sizes = {key: row["n_samples"] for key, row in by_key(store.load().distributions, "model_id", "algorithm").items()}
+        sizes = {
+            key: row["n_samples"] for key, row in by_key(store.load().distributions, "model_id", "algorithm").items()
+        }
         assert len(sizes) == 4 and sizes["car1_door1_open", "lof"] == 12 and sizes["car1_door2_open", "lof"] == 15
         counts = store.load().models.agg(F.count("scaler"), F.count("lof"), F.count("isolation_forest")).first()
         assert tuple(counts) == (2, 2, 1)

@@ -63,7 +63,8 @@ def test_rows_are_numbered_without_gaps(skewed, limit, sort_values, keys):
 def test_join_per_key_equals_a_plain_join(skewed, limit, broadcast_bytes, how):
     limit(broadcast_bytes=broadcast_bytes)
     sizes = skewed.where("key != '3'").groupBy("key").count()
-    assert by_key(join_per_key(skewed, sizes, ["key"], "count", how), "id") == by_key(skewed.join(sizes, "key", how), "id")
+    joined = join_per_key(skewed, sizes, ["key"], "count", how)
+    assert by_key(joined, "id") == by_key(skewed.join(sizes, "key", how), "id")
 
 
 @pytest.mark.parametrize("size_bytes", [100, None])

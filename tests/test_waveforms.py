@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from doorpulse.operators.features import side_features, waveform_features
-from doorpulse.operators.phases import phase_features, phase_statistics
+from doorpulse.operators.phases import door_envelope, phase_features, phase_outliers, phase_statistics
 from doorpulse.operators.recordings import identify
 from doorpulse.operators.samples import pack, quality_by_door, unpack
 from doorpulse.schemas import RECORDINGS, WAVEFORM_POINTS
@@ -19,7 +19,12 @@ NAN, INFINITY = float("nan"), float("inf")
 
 def points(spark, recordings, first_seq=0, seq_step=1, copies=1):
     rows = [
-        dict(zip(("t", "current_left", "current_right"), sample), recording_id=number, seq=first_seq + i * seq_step, door_id=1)
+        dict(
+            zip(("t", "current_left", "current_right"), sample),
+            recording_id=number,
+            seq=first_seq + i * seq_step,
+            door_id=1,
+        )
         for number, samples in enumerate(recordings)
         for i, sample in enumerate(samples)
     ]
@@ -63,6 +68,7 @@ def test_features_of_awkward_recordings(spark):
     assert 6 not in found
 
 
+@pytest.mark.usefixtures("any_length")
 def test_positions_may_be_negative_and_far_apart(spark):
     scattered = points(spark, [movement()], first_seq=-(10**12), seq_step=10**11, copies=2)
 
@@ -91,7 +97,32 @@ def test_a_phase_holds_its_start_but_not_its_end(spark):
     assert counts == {"outside": 2, "idle": 2, "startup": 1, "steady": 1, "decel": 2, "bounce": 1, "after": 1}
     (wide,) = rows_of(phase_features(samples, STANDARD_PHASES))
     assert (wide["lock_mean"], wide["decel_mean"], wide["decel_spike_ratio"]) == (None, 0.0, None)
-    assert phase_features(samples, [Phase("early", 0, 1)]).columns == ["recording_id", "early_mean", "early_max", "early_std"]
+    assert phase_features(samples, [Phase("early", 0, 1)]).columns == [
+        "recording_id", "early_mean", "early_max", "early_std"
+    ]
+
+
+def test_a_fault_in_one_phase_makes_the_outlier(spark):
+    recordings = [movement(seed) for seed in range(60)]
+    recordings[7] = [[t, left + 40 * (t >= 1.5), right] for t, left, right in recordings[7]]
+    recordings[8] = [[t, left, None if t < 1 else right] for t, left, right in recordings[8]]
+    phases = [Phase("rise", 0, 1), Phase("decel", 1, 2)]
+
+    found = by_key(phase_outliers(points(spark, recordings), table(spark, [], RECORDINGS), phases), "recording_id")
+    assert {(row["operation"], row["n_samples"]) for row in found.values()} == {("unknown", 60)}
+    assert [number for number, row in found.items() if row["is_outlier"]] == [7]
+
+
+def test_the_envelope_takes_each_sample_to_its_nearest_slot(spark):
+    levels = [[0.04, float(level), float(level)] for level in range(1, 101)]
+    odd = [[-0.01, 1.0, 1.0], [11.0, 1.0, 1.0], [0.05, 500.0, NAN], [10.99, 7.0, 9.0]]
+
+    bands = by_key(door_envelope(points(spark, [levels + odd], copies=2), table(spark, [], RECORDINGS)), "slot")
+    numbers = ("n_samples", "mean_current", "p05_current", "p50_current", "p95_current")
+    assert {slot: [band[name] for name in numbers] for slot, band in bands.items()} == {
+        1: [100, 50.5, 5.0, 50.0, 95.0],
+        220: [1, 8.0, 8.0, 8.0, 8.0],
+    }
 
 
 def test_identity_from_odd_names(spark):
