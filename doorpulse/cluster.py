@@ -85,7 +85,7 @@ def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None)
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shares_per_core = n_rows / ((rows_per_share or Limits.of(frame).block_rows) * cores)
-    waves = 1 if shares_per_core < 3 else max(2, round(shares_per_core / 8))
+    waves = 1 if shares_per_core < 4 else max(2, round(shares_per_core / 8))
     return min(waves * cores, max(_MAX_WAVES * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 

@@ -34,7 +34,10 @@ NODE_BYTES = 24
 # A tenth more than the trees can use, which puts a shortfall over twenty standard deviations away.
 _POOL_ROWS = 1.1 * N_TREES * SAMPLE_SIZE
 _MAX_FOREST_BYTES = N_TREES * 2 * SAMPLE_SIZE * NODE_BYTES
-_ROWS_PER_WALK = 128
+_ROWS_PER_WALK = 64
+
+# All positions are in range by construction, and checking them would take most of a walk's time.
+_gather = partial(np.take, mode="wrap")
 
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
@@ -106,7 +109,7 @@ def _grow(vectors: np.ndarray, samples: np.ndarray, rng: np.random.Generator) ->
         depths.append((tree, feature, threshold, size))
         descends = np.repeat(splits, size)
         child = (2 * np.repeat(np.cumsum(splits) - 1, size) + (values > np.repeat(threshold, size)))[descends]
-        rows = rows[descends][np.argsort(child, kind="stable")]
+        rows = rows[descends][np.argsort(child.astype(np.min_scalar_type(child.max())), kind="stable")]
         tree, size = np.repeat(tree[splits], 2), np.bincount(child)
     depths.append((tree, np.full(len(size), LEAF), np.zeros(len(size)), size))
 
@@ -137,7 +140,7 @@ def _choose_splits(
     starts = np.cumsum(size) - size
 
     def extent(feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        values = vectors.take(rows * vectors.shape[1] + np.repeat(feature, size))
+        values = _gather(vectors, rows * vectors.shape[1] + np.repeat(feature, size))
         return values, np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
 
     feature = rng.integers(vectors.shape[1], size=len(size))
@@ -189,9 +192,9 @@ def _decider(trees: pa.StructArray, sample_size: int, shift: float) -> Decider:
         row_starts = np.arange(len(vectors)) * vectors.shape[1]
         node = np.repeat(roots[:, None], len(vectors), axis=1)
         for _ in range(height):
-            goes_high = vectors.take(feature.take(node) + row_starts) > threshold.take(node)
-            node = children.take(2 * node + goes_high)
-        return path.take(node.T).mean(axis=1)
+            goes_high = _gather(vectors, _gather(feature, node) + row_starts) > _gather(threshold, node)
+            node = _gather(children, node + node + goes_high)
+        return _gather(path, node.T).mean(axis=1)
 
     def decide(vectors: np.ndarray) -> dict[str, np.ndarray]:
         mean_path = np.concatenate([walk(vectors[some]) for some in slices(len(vectors), _ROWS_PER_WALK)])

@@ -56,52 +56,59 @@ class Scaling:
 
     def statistics(self) -> DataFrame:
         """One row per group and feature. A feature that is missing throughout has no numbers."""
-        small, *large = (blocks.drop("members") for blocks in self._prepare(None))
-        groups = small.unionByName(large[0].dropDuplicates(["model_id"])) if large else small
+        small, large = self._prepare(None)
+        groups = small.drop("members")
+        if large is not None:
+            groups = groups.unionByName(large.drop("members").dropDuplicates(["model_id"]))
         feature = F.get(F.lit(list(self._names)), "pos").alias("feature")
         listed = groups.select("model_id", "n_samples", F.posexplode("features"))
         return listed.select("model_id", feature, "n_samples", "col.*").drop("varies")
 
     def clipped(self) -> DataFrame:
         """Each group's rows with one filled and clipped column per feature."""
-        rows = to_rows(reduce(DataFrame.unionByName, self._prepare(_fill_and_clip)))
+        small, large = self._prepare(_fill_and_clip)
+        rows = to_rows(small if large is None else small.unionByName(large))
         return rows.selectExpr("model_id", "row_id", *(f"vector[{i}] AS `{n}`" for i, n in enumerate(self._names)))
 
     def training_set(self) -> TrainingSet:
         """The standardised blocks of the groups in which no feature is missing throughout."""
-        *stored, pending = self._prepare(_standardise)
-        small, *large = (
-            blocks.where("size(array_compact(features.median)) = size(features)").selectExpr(
-                "model_id",
-                "n_samples",
-                "members",
-                "struct(features.center, features.scale) AS scaler",
-                "size(array_remove(features.varies, false)) AS n_varying",
-            )
-            for blocks in (*stored, materialise(pending))
-        )
-        large_groups = LargeGroups(large[0], self._large_census) if large else None
-        return TrainingSet(self._names, small, large_groups, self._census)
+        small, large = self._prepare(_standardise)
+        if large is None:
+            return TrainingSet(self._names, _trainable(materialise(small)), None, self._census)
+        large_groups = LargeGroups(_trainable(materialise(large)), self._large_census)
+        return TrainingSet(self._names, _trainable(small), large_groups, self._census)
 
-    def _prepare(self, finish: Finish | None) -> list[DataFrame]:
-        """The finished blocks of the small groups, then those of the large ones if there are any.
+    def _prepare(self, finish: Finish | None) -> tuple[DataFrame, DataFrame | None]:
+        """The finished blocks of the small groups, and those of the large ones if there are any.
 
-        All but the last are already stored. Without ``finish``, blocks have statistics but no members.
+        In that case the small ones are already stored. Without ``finish``, blocks get no members.
         """
-        rows, keys = self._rows, ["model_id"]
-        if self._large_census.n_groups:
-            block = share_of("n_samples", usual_block_rows(rows), "row_id")
-            rows = self._large_census.join(rows, self._large_sizes, "left").withColumn("block", block)
-            keys += ["n_samples", "block"]
+        rows, has_large = self._rows, self._large_census.n_groups > 0
+        if has_large:
+            rows = self._large_census.join(rows, self._large_sizes, "left")
+        else:
+            rows = rows.selectExpr("*", "CAST(NULL AS bigint) AS n_samples")
+        keys = ["model_id", "n_samples", "block"]
+        rows = rows.withColumn("block", share_of("n_samples", usual_block_rows(rows), "row_id"))
         groups = rows.repartition(task_count(rows, self._census.n_rows), *keys).groupBy(*keys)
         packed = map_groups(groups, partial(_pack, finish=finish), _PACKED).where(is_eligible())
-        if not self._large_census.n_groups:
-            return [packed.drop("middles")]
+        if not has_large:
+            return packed.drop("middles"), None
 
         packed = materialise(packed)
         fitted = _LargeFit(packed.where("features IS NULL"), self._large_census, len(self._names)).blocks()
         large = map_rows(fitted, lambda block: [_finished(block, finish)], _PREPARED)
-        return [packed.where("features IS NOT NULL").drop("middles"), large]
+        return packed.where("features IS NOT NULL").drop("middles"), large
+
+
+def _trainable(blocks: DataFrame) -> DataFrame:
+    return blocks.where("size(array_compact(features.median)) = size(features)").selectExpr(
+        "model_id",
+        "n_samples",
+        "members",
+        "struct(features.center, features.scale) AS scaler",
+        "size(array_remove(features.varies, false)) AS n_varying",
+    )
 
 
 def _census_of(counted: str) -> Column:
@@ -111,20 +118,23 @@ def _census_of(counted: str) -> Column:
 
 def _pack(key: tuple, rows: pa.Table, finish: Finish | None) -> Iterator[Row]:
     """One block: finished if it is a whole group, else raw and with the middle values of each feature."""
+    model_id, large_group_rows, _ = key
     row_ids = rows["row_id"].to_numpy()
     order = np.argsort(row_ids, kind="stable")
     values = matrix(rows["vector"])[order]
     values[np.isinf(values)] = np.nan
-    block = {"model_id": key[0], "members": {"row_id": row_ids[order], "vector": values}}
-    if len(key) > 1 and key[1] is not None:
-        yield {**block, "n_samples": key[1], "middles": _middles(values)}
-    else:
+    block = {"model_id": model_id, "members": {"row_id": row_ids[order], "vector": values}}
+    if large_group_rows is None:
         yield _finished({**block, "n_samples": len(values), "features": _fit_whole(values)}, finish)
+    else:
+        yield {**block, "n_samples": large_group_rows, "middles": _middles(values)}
 
 
 def _finished(block: Row, finish: Finish | None) -> Row:
+    if finish is None:
+        return {**block, "members": None}
     members = block["members"]
-    return {**block, "members": finish and {**members, "vector": finish(members["vector"], block["features"])}}
+    return {**block, "members": {**members, "vector": finish(members["vector"], block["features"])}}
 
 
 def _middles(values: np.ndarray) -> Columns:
@@ -176,6 +186,7 @@ class _LargeFit:
         self._packed = packed
         self._census = census
         self._row_bytes = _BYTES_PER_FEATURE * n_features
+        self._entries_per_group = n_features * census.largest / usual_block_rows(packed)
 
     def blocks(self) -> DataFrame:
         """The raw blocks, each with the ``features`` of its group."""
@@ -256,6 +267,9 @@ class _LargeFit:
 
     def _by_feature(self, blocks: DataFrame, column: str, *kept: str) -> GroupedData:
         entries = blocks.selectExpr("model_id", "n_samples", f"posexplode({column}) AS (position, entry)")
+        if self._entries_per_group <= Limits.of(blocks).block_rows:
+            # So few entries can meet in one task, which spares ``_attach`` a second shuffle.
+            entries = entries.repartition("model_id")
         return entries.select(*self._KEYS, "entry.*").groupBy(*self._KEYS, *kept)
 
     def _attach(self, known: DataFrame) -> DataFrame:

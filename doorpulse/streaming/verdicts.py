@@ -24,7 +24,10 @@ from doorpulse.streaming.arrivals import Destination, LiveTable, batch_tag, stre
 def score_files(
     spark: SparkSession, source: str, ensemble: Ensemble, destination: Destination, files_per_batch: int | None = None
 ) -> LiveTable:
-    """Append each new file once: to ``features`` and ``results``, or to ``rejects`` with its reason."""
+    """Append each new file once: to ``features`` and ``results``, or to ``rejects`` with its reason.
+
+    Spark's file source sees neither empty files nor names that start with ``_``. Each start picks those up.
+    """
     tables = VersionedFolder(spark, destination.path)
 
     def append(files: DataFrame, tag: str | None = None) -> None:
