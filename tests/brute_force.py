@@ -20,6 +20,14 @@ def signal_features(samples: list[list[float]]) -> dict[str, float]:
     return {name: value if name == "data_points" else float(value) for name, value in zip(FEATURES, values)}
 
 
+def recording_features(rows: list[list[float | None]]) -> dict[str, float | None]:
+    """The features of a recording with any missing cells."""
+    if all(right is None for _, _, right in rows):
+        rows = [[t, left, left] for t, left, _ in rows]
+    features = signal_features([row for row in rows if None not in row[:2]])
+    return {name: None if math.isnan(value) else value for name, value in features.items()}
+
+
 def training_groups(rows: list[dict]) -> dict[str, pd.DataFrame]:
     """Each trainable group's standardised vectors, indexed by ascending row_id."""
     members = defaultdict(list)

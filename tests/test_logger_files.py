@@ -8,10 +8,11 @@ import pytest
 
 from doorpulse.operators.extraction import Extraction
 from doorpulse.queries import ingest, jobs
+from doorpulse.schemas import FEATURES
 from doorpulse.sources.logger_files import parse_files, points, preambles
 from doorpulse.sources.logger_folder import processing_order, read_recording_files
-from tests import brute_force
-from tests.comparing import by_key, is_close, rows_of, run_sql
+from tests import brute_force, plain_files
+from tests.comparing import assert_same_rows, by_key, is_close, rows_of, run_sql
 from tests.made_up import ARRIVAL, HEADER, PREAMBLE, csv_bytes, logger_files, movement, workbook_bytes
 
 
@@ -175,3 +176,25 @@ def test_every_file_of_the_archive_is_extracted_or_rejected(spark, tables):
         expected = brute_force.signal_features(rows[["t", "current_left", "current_right"]].to_numpy())
         assert is_close({name: extracted[path][name] for name in expected}, expected)
         assert headers[path]["header_row"] < rows["row_no"].min()
+
+
+def test_the_whole_archive_equals_a_plain_reading(spark, tables):
+    taken = by_key(ingest.recording_folder_scan(spark, tables), "path")
+    contents = run_sql(tables, "SELECT path, content FROM logger_files")
+    files = {file["path"]: plain_files.read(**file) for file in contents if file["path"] in taken}
+
+    headers = ingest.csv_recording_headers(spark, tables).drop("encoding")
+    headers = headers.union(ingest.workbook_recording_headers(spark, tables))
+    expected = [{"path": path, "header_line": f.header_no, **f.preamble} for path, f in files.items() if f.header_no]
+    assert_same_rows(headers, expected, ["path"])
+
+    cells = ingest.csv_recording_points(spark, tables).union(ingest.workbook_recording_points(spark, tables))
+    found = {key: list(row.values())[2:] for key, row in by_key(cells, "path", "line_no").items()}
+    assert found == {(path, number): point for path, f in files.items() for number, point in f.points.items()}
+
+    expected = [{"path": path, "reason": f.reason} for path, f in files.items() if f.reason]
+    assert_same_rows(ingest.ingest_rejects(spark, tables).drop("size_bytes"), expected, ["path"])
+
+    usable = {path: list(f.points.values()) for path, f in files.items() if not f.reason}
+    expected = [{"filename": path, **brute_force.recording_features(rows)} for path, rows in usable.items()]
+    assert_same_rows(jobs.extract_features_job(spark, tables).select("filename", *FEATURES), expected, ["filename"])
