@@ -15,7 +15,8 @@ NEGLIGIBLE = 1e-9
 
 
 def _clamp_unit(number: str) -> str:
-    return f"CASE WHEN {number} < 0 THEN 0D WHEN {number} > 1 THEN 1D ELSE {number} END"
+    """The number held within [0, 1]. ``greatest`` skips nulls, so null gives 0."""
+    return f"least(greatest({number}, 0D), 1D)"
 
 
 def _on_training_scale(decision: str, least: str, greatest: str) -> str:
@@ -34,21 +35,26 @@ def on_training_scale(decision: str) -> Column:
 
 def training_score(decision: str) -> Column:
     """A training row's decision ``on_training_scale``; 0 in a group whose decisions are all equal."""
-    return F.expr(f"coalesce({_clamp_unit(_on_training_scale(decision, 'decision_min', 'decision_max'))}, 0D)")
+    return F.expr(_clamp_unit(_on_training_scale(decision, "decision_min", "decision_max")))
+
+
+def score_distribution() -> Column:
+    """A row of ``SCORE_DISTRIBUTIONS`` as the scores need it. A missing mean counts as 0, a missing deviation as 1."""
+    mean, std = f"coalesce({present_sql('score_mean')}, 0D)", f"coalesce({present_sql('score_std')}, 1D)"
+    return F.expr(f"struct({mean} AS score_mean, {std} AS score_std, decision_min, decision_max)")
 
 
 def two_sided_score(decision: str, distribution: str) -> Column:
     """Score a raw decision by its distance, in either direction, from the mean training score.
 
-    Without a distribution the decision itself is mapped linearly; one without spread scores 0.
+    Without a ``score_distribution`` the decision itself is mapped linearly; one without spread scores 0.
     """
-    mean = f"coalesce({present_sql(f'{distribution}.score_mean')}, 0D)"
-    std = f"coalesce({present_sql(f'{distribution}.score_std')}, 1D)"
     return F.expr(
         f"""CASE
-        WHEN {decision} IS NULL OR {distribution} IS NULL THEN {_clamp_unit(f"0.5D - 0.5D * {decision}")}
-        WHEN {std} = 0 THEN 0D
-        ELSE {_alarm_curve(f"abs({decision} - {mean}) / {std}")} END"""
+        WHEN {decision} IS NULL THEN NULL
+        WHEN {distribution} IS NULL THEN {_clamp_unit(f"0.5D - 0.5D * {decision}")}
+        WHEN {distribution}.score_std = 0 THEN 0D
+        ELSE {_alarm_curve(f"abs({decision} - {distribution}.score_mean) / {distribution}.score_std")} END"""
     )
 
 
@@ -63,10 +69,10 @@ def calibrated_score(decision: str, distribution: str) -> Column:
 
 
 def label_of(score: str, warning: str | float, danger: str | float) -> Column:
-    """The label that a score earns from the two thresholds upwards; unknown if the score is missing."""
+    """The label that a score earns from the two thresholds upwards; unknown without a score."""
     return F.expr(
         f"""CASE
-        WHEN {present_sql(score)} IS NULL THEN '{UNKNOWN}'
+        WHEN {score} IS NULL THEN '{UNKNOWN}'
         WHEN {score} >= double({danger}) THEN 'danger'
         WHEN {score} >= double({warning}) THEN 'warning'
         ELSE 'normal' END"""

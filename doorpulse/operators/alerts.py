@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.identity import or_unknown
-from doorpulse.functions.numeric import present
+from doorpulse.functions.numeric import present, present_sql
 from doorpulse.functions.verdicts import is_alert, known_label, label_of, shown_score
 from doorpulse.operators.drift import in_deviations
 from doorpulse.operators.spread.ranking import number_rows, top_rows
@@ -123,7 +123,7 @@ def relabel(results: DataFrame, thresholds: Thresholds) -> DataFrame:
     return results.groupBy(
         "predicted_at",
         known_label(F.col("label")).alias("old_label"),
-        label_of("score", thresholds.warning, thresholds.danger).alias("new_label"),
+        label_of(present_sql("score"), thresholds.warning, thresholds.danger).alias("new_label"),
     ).agg(F.count("*").alias("n_results"), F.count_distinct("car", "door").alias("n_doors"))
 
 

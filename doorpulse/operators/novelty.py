@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise, use_all_cores
 from doorpulse.functions.times import WeeklySchedule, local_time
-from doorpulse.functions.verdicts import NEGLIGIBLE, calibrated_score, label_of, on_training_scale
+from doorpulse.functions.verdicts import NEGLIGIBLE, calibrated_score, label_of, on_training_scale, score_distribution
 from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.groups import in_groups
 from doorpulse.operators.scaling import Scaling
@@ -44,8 +44,7 @@ def calibrated_labels(features: DataFrame, cutoff: datetime, thresholds: Thresho
     """
     training, decided = _split_at(features, cutoff)
     rows = training.rows.census.join(decided, training.distributions.drop("feature_cols"), "left")
-    scored = rows.withColumn("distribution", F.struct("score_mean", "score_std", "decision_min", "decision_max"))
-    scored = scored.withColumns(
+    scored = rows.withColumn("distribution", score_distribution()).withColumns(
         {"normalised": on_training_scale("decision"), "score": calibrated_score("decision", "distribution")}
     )
     return scored.select(

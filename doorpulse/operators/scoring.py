@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.identity import action_of, level_of, model_id, result_id
-from doorpulse.functions.numeric import named, rounded, rounded_sql
-from doorpulse.functions.verdicts import calibrated_score, label_of, two_sided_score
+from doorpulse.functions.numeric import named, rounded_sql
+from doorpulse.functions.verdicts import calibrated_score, label_of, score_distribution, two_sided_score
 from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.platforms import platform_models
 from doorpulse.operators.spread.joins import join_per_key
@@ -35,10 +35,13 @@ class Ensemble:
         if settings.platform:
             deployed = platform_models(deployed, *settings.platform)
         is_pooled = level_of(F.col("model_id")) == "unified"
-        statistics = "struct(score_mean, score_std, decision_min, decision_max)"
-        by_model = deployed.distributions.groupBy("model_id").agg(
-            F.max("n_samples").alias("_weight"),
-            *(F.expr(f"max({statistics}) FILTER (WHERE algorithm = '{name}') AS _{name}") for name in ALGORITHMS),
+        by_model = (
+            deployed.distributions.withColumn("described", score_distribution())
+            .groupBy("model_id")
+            .agg(
+                F.max("n_samples").alias("_weight"),
+                *(F.expr(f"max(described) FILTER (WHERE algorithm = '{name}') AS _{name}") for name in ALGORITHMS),
+            )
         )
 
         def load_distributions() -> tuple[DataFrame, int]:
@@ -104,7 +107,7 @@ class Ensemble:
             rows = known.select(*rows.columns, *decisions, *named(scores))
         thresholds = self._settings.thresholds
         return rows.withColumns(
-            {f"{model}_score": rounded(model, 4) for model in _MODELS}
+            {f"{model}_score": F.round(model, 4) for model in _MODELS}
             | {f"{model}_label": label_of(model, thresholds.warning, thresholds.danger) for model in _MODELS}
         )
 
