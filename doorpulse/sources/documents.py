@@ -115,4 +115,6 @@ def _as_list(column: str, listed_fields: str, keyed_type: str, keyed_fields: str
 def _as_object(column: str, value: str) -> str:
     """SQL that turns a list of named entries into a map from each name to the ``value`` of its first entry."""
     firsts = f"filter({column}, (entry, i) -> array_position({column}.name, entry.name) = i + 1)"
-    return f"map_from_entries(transform({firsts}, entry -> struct(entry.name, {value}))) AS {column}"
+    all_distinct = f"size(array_except({column}.name, array(string(NULL)))) = size({column})"
+    entries = f"IF({all_distinct}, {column}, {firsts})"
+    return f"map_from_entries(transform({entries}, entry -> struct(entry.name, {value}))) AS {column}"
