@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from doorpulse.sources.filesystem import Location
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="doorpulse-")
+            Location(spark, folder).remove_at_exit()
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -76,6 +79,19 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Write ``frame`` to the shared folder as Parquet and read it back. The table goes when the application ends.
+
+    Unlike a checkpoint it is compressed, can be read by column and has a measured size. Loops need the last:
+    a checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.parquet(folder, compression=compression)
+    Location(spark, folder).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None) -> int:
     """Tasks for a step whose cost lies in computing, where Spark's sizing by bytes would pick too few.
 

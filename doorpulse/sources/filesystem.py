@@ -41,3 +41,7 @@ class Location:
     def touch(self) -> None:
         """Create an empty file unless there is one."""
         self._fs.createNewFile(self._path)
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application has just made removed when the application ends."""
+        self._fs.deleteOnExit(self._path)
