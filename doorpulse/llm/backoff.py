@@ -52,21 +52,22 @@ def backoff_scores(
     Counts come from ``corpus``. Without one, each document is scored by the counts of all the other rows of ``docs``,
     for by its own counts every n-gram would be known.
     """
-    texts = docs.select("text") if corpus is None else docs.select("text").union(corpus.select("text"))
+    is_own_corpus = corpus is None
+    texts = docs.select("text") if is_own_corpus else docs.select("text").union(corpus.select("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = min(max(n_bytes * order // _SHARD_BYTES, _MIN_SHARDS), _MAX_SHARDS)
 
     # Both uses read this one exchange, which is the one that the counts come back to.
     blocks = _blocks(docs, block_words).repartition("block")
-    grams = _explode(blocks, order, n_shards, counted=corpus is None)
-    if corpus is not None:
+    grams = _explode(blocks, order, n_shards, counted=is_own_corpus)
+    if not is_own_corpus:
         counted = _explode(_blocks(corpus, block_words), order, n_shards, counted=True)
         grams = grams.unionByName(counted.withColumn("block", F.lit(None).cast("long")))
     joined = grams.groupBy("shard").applyInArrow(_join_to_counts, f"block long, shard long, counts {_COUNTS}")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         counts = _unpack_counts(answers.sort_by("shard")["counts"])
-        return _sum_per_document(block, counts, order, n_shards, discount, leave_out=corpus is None)
+        return _sum_per_document(block, counts, order, n_shards, discount, leave_out=is_own_corpus)
 
     scores = blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), F.try_divide(-F.col("log10_score"), "n_words")))
