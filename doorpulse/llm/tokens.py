@@ -104,6 +104,8 @@ def _cut_words(data: bytes, text_starts: np.ndarray) -> tuple[pa.Array, np.ndarr
     codes = np.frombuffer(data, np.uint8)
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[1:-2] = _IS_SPACE[codes[1:-1]] & _IS_SOLID[codes[2:]]
+    # White space that ends a text stands before no word.
+    is_cut[text_starts - 1] = False
     is_cut[1:-1] |= _IS_LETTER[codes[:-1]] & _IS_STOP[codes[1:]]
     is_cut[text_starts] = True
     starts = np.flatnonzero(is_cut)
