@@ -15,6 +15,7 @@ import gzip
 import io
 import json
 import math
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -130,7 +131,7 @@ def _normalise(source: str, folder: str, level: int) -> dict:
     stem = unquote(source.rpartition("/")[2]).removesuffix(ARCHIVE_SUFFIX)
     name = quote(f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}{ARCHIVE_SUFFIX}")
     outcome, offset = {"source": source, "archive": f"{folder}/{name}", "records": 0}, 0
-    files, path = FileSystem.from_uri(source)
+    files, path = _locate(source)
     # The index is published last, so it never points into an archive that is not there.
     with (
         _publish(outcome["archive"] + INDEX_SUFFIX) as index,
@@ -182,7 +183,7 @@ def read_records(index: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
 
 def _read_span(archive: str, members: list[dict]) -> Iterator[dict]:
     start, end = members[0]["offset"], members[-1]["offset"] + members[-1]["length"]
-    files, path = FileSystem.from_uri(archive)
+    files, path = _locate(archive)
     with files.open_input_file(path) as source:
         span = memoryview(source.read_at(end - start, start))
     for member in members:
@@ -196,11 +197,16 @@ def _read_span(archive: str, members: list[dict]) -> Iterator[dict]:
         }
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Spark leaves letters beyond ASCII in a URI as they are, but Arrow wants them escaped."""
+    return FileSystem.from_uri(quote(uri, string.punctuation))
+
+
 def _new_folder(spark: SparkSession, folder: str) -> str:
     location = Location(spark, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
-    files, path = FileSystem.from_uri(location.uri())
+    files, path = _locate(location.uri())
     files.create_dir(path)
     return location.uri()
 
@@ -208,7 +214,7 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def _publish(uri: str) -> Iterator[BinaryIO]:
     """Write under a hidden name of this attempt's own, and rename when all went well."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial"
     with files.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as out:
         yield out
