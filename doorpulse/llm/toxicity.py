@@ -12,6 +12,7 @@ A text without words has no passage and the lowest score, as has every text if e
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +25,10 @@ from doorpulse.cluster import store
 from doorpulse.llm.tables import label_sample
 from doorpulse.llm.text import Words, map_texts, mix, text_slices
 
-# A word that is too rare to be judged by itself is judged by the words that begin like it.
-STEM_CHARACTERS = 4
+# A word that is too rare to be judged by itself is judged by the words that begin with the same characters.
+STEM_LENGTHS = (6, 4)
 
+_TERMS = ("word", *(f"stem_{length}" for length in STEM_LENGTHS))
 _COUNTING_BYTES = 1 << 21
 _VERDICT = "score double, p_value double, passages array<struct<start long, end long, log_odds double, p_value double>>"
 _PASSAGE_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -84,7 +86,7 @@ def _log_joint_tail(excesses: Sequence[float]) -> float:
 class ToxicityModel:
     """Token log-odds with their extreme-value calibration.
 
-    terms, log_odds: hashes of the telling words and stems, and their scores. A stem's hash has its bits inverted.
+    terms, log_odds: hashes of the telling words and stems, and their scores. The longest that fits counts.
     background: the negative score that all other tokens share.
     rate: clean text of n tokens has on average ``rate * n * exp(-s)`` segments that score s or more.
     significance: the p-value at which a passage is reported and a document scores one half.
@@ -102,7 +104,7 @@ class ToxicityModel:
 
     def _token_scores(self, words: Words) -> np.ndarray:
         known = pa.array(self.terms)
-        term = pc.coalesce(pc.index_in(words.hashes, known), pc.index_in(_stem_hashes(words), known))
+        term = pc.coalesce(*(pc.index_in(hashes, known) for hashes in _term_hashes(words, slice(None))))
         return np.append(self.log_odds, self.background)[term.fill_null(-1).to_numpy()]
 
     def _judge_texts(self, texts: list[str]) -> pa.Array:
@@ -151,8 +153,8 @@ def fit_toxicity(
     )
     words = store(
         sample.select("text", "label")
-        .mapInArrow(_word_evidence, "stem long, word long, context long, clean long")
-        .groupBy("stem", "word")
+        .mapInArrow(_word_evidence, ", ".join(f"{name} long" for name in (*_TERMS, "context", "clean")))
+        .groupBy(*_TERMS)
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -164,25 +166,25 @@ def fit_toxicity(
         return untrained
 
     prior_total = prior_tokens + prior_floor * n_words
-    frequency = (toxic + clean) / (n_toxic + n_clean)
-    prior = prior_floor + prior_tokens * frequency
-    log_odds = F.log((toxic + prior) / (n_toxic + prior_total)) - F.log((clean + prior) / (n_clean + prior_total))
+
+    def log_odds(toxic: Column) -> Column:
+        prior = prior_floor + prior_tokens * (toxic + clean) / (n_toxic + n_clean)
+        return F.log((toxic + prior) / (n_toxic + prior_total)) - F.log((clean + prior) / (n_clean + prior_total))
+
     likelihood_ratio = sum(
-        F.when(count > 0, count * F.log(count / (frequency * total))).otherwise(0)
+        F.when(count > 0, count * F.log(count / (toxic + clean) * (n_toxic + n_clean) / total)).otherwise(0)
         for count, total in ((toxic, n_toxic), (clean, n_clean))
     )
-    telling = (log_odds >= math.log(min_odds)) & (likelihood_ratio >= math.log(n_tested))
-    stems = words.groupBy("stem").agg(
-        F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.sum(F.when(~telling, toxic).otherwise(0)).alias("own")
-    )
-    lexicon = (
-        words.select(F.col("word").alias("term"), toxic, clean, toxic.alias("own"))
-        .union(stems)
-        .where(telling)
-        .select("term", log_odds.alias("log_odds"), (F.col("own") / (n_toxic + prior_total)).alias("share"))
-        .toArrow()
-        .sort_by("term")
-    )
+    # A stem must stay telling when each of its telling forms counts only once, or one insult would taint its kin.
+    own, forms = F.col("own"), F.col("forms")
+    telling = (log_odds(own + forms) >= math.log(min_odds)) & (likelihood_ratio >= math.log(n_tested))
+    level, found = words.withColumns({"own": toxic, "forms": F.lit(0)}), []
+    for place, term in enumerate(_TERMS, 1):
+        found.append(level.where(telling).select(term, log_odds(toxic), own / (n_toxic + prior_total)))
+        claimed = {"own": F.when(telling, 0).otherwise(own), "forms": F.when(telling, 1).otherwise(forms)}
+        sums = (F.sum(name).alias(name) for name in ("toxic", "clean", *claimed))
+        level = level.withColumns(claimed).groupBy(*_TERMS[place:]).agg(*sums)
+    lexicon = reduce(DataFrame.union, found).toArrow().sort_by("word")
     if not len(lexicon):
         return untrained
     terms, scores, toxic_shares = (column.to_numpy() for column in lexicon.columns)
@@ -203,8 +205,11 @@ def _calibrate(scores: np.ndarray, toxic_shares: np.ndarray) -> tuple[float, flo
     return background, float(clean_drift**2 / toxic_drift)
 
 
-def _stem_hashes(words: Words) -> np.ndarray:
-    return ~words.hash_spans(words.starts, np.minimum(words.ends, words.starts + STEM_CHARACTERS))
+def _term_hashes(words: Words, chosen: np.ndarray | slice) -> list[np.ndarray]:
+    """The ``_TERMS`` of some words. Adding its length keeps a stem apart from an equal word or longer stem."""
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    stems = (words.hash_spans(starts, np.minimum(ends, starts + length)) + length for length in STEM_LENGTHS)
+    return [words.hashes[chosen], *stems]
 
 
 def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,14 +223,9 @@ def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 words = Words(texts)
                 keys = _context_hashes(words) if label else words.hashes
                 keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "stem": _stem_hashes(words)[firsts].view(np.int64),
-                        "word": words.hashes[firsts].view(np.int64),
-                        "context": keys.view(np.int64) if label else pa.nulls(len(keys), pa.int64()),
-                        "clean": counts * (1 - label),
-                    }
-                )
+                terms = [hashes.view(np.int64) for hashes in _term_hashes(words, firsts)]
+                contexts = keys.view(np.int64) if label else pa.nulls(len(keys), pa.int64())
+                yield pa.record_batch([*terms, contexts, counts * (1 - label)], [*_TERMS, "context", "clean"])
 
 
 def _context_hashes(words: Words) -> np.ndarray:

@@ -51,7 +51,9 @@ def test_the_extreme_value_law_predicts_the_best_segment_of_clean_text():
     scores, toxic_shares = np.array([1.0, 1.7, 2.6]), np.array([0.03, 0.02, 0.02])
     background, rate = _calibrate(scores, toxic_shares)
     clean_shares = toxic_shares * np.exp(-scores)
-    tokens = np.random.default_rng(0).choice([*scores, background], (2000, 4000), p=[*clean_shares, 1 - sum(clean_shares)])
+    tokens = np.random.default_rng(0).choice(
+        [*scores, background], (2000, 4000), p=[*clean_shares, 1 - sum(clean_shares)]
+    )
     totals = np.cumsum(tokens, axis=1)
     best = (totals - np.minimum.accumulate(totals, axis=1)).max(axis=1)
     for score in (6, 7, 8):
@@ -73,6 +75,14 @@ def test_stems_carry_over_to_new_forms_and_copies_teach_nothing(spark, model):
     assert rows[0]["score"] > 0.5 and rows[1]["p_value"] == 1
 
 
+def test_an_insult_does_not_taint_harmless_words_that_begin_alike(spark):
+    rng = random.Random(0)
+    kin = [f"{made_up.prose(rng, 150)} blockade" for _ in range(12)]
+    model = learn(spark, [insulting(rng, 150) for _ in range(80)], [made_up.prose(rng, 150) for _ in range(900)] + kin)
+    kept = drop_toxic(made_up.documents(spark, ["blockade " * 9, "blockhead " * 9]), model)
+    assert by_key(kept, "doc_id").keys() == {0}
+
+
 def test_odd_rows(spark, model):
     toxic = "blockhead lackwit blockhead"
     docs = made_up.documents(spark, [None, "", "fine", "fine", toxic, toxic, "fine"], [1, 2, 3, 3, 3, None, None])
