@@ -45,7 +45,11 @@ _SCORES = "doc_id long, n_words long, n_unknown long, n_backoffs long, log10_sco
 
 
 def backoff_scores(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, discount: float = 0.4, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    corpus: DataFrame | None = None,
+    order: int = 3,
+    discount: float = 0.4,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_unknown``, ``n_backoffs``, their ``log10_score`` and its ``perplexity``.
 

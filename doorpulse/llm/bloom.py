@@ -39,7 +39,8 @@ class BlockedBloomFilter:
 
         At 16 bits per key, one in a thousand absent keys passes.
         """
-        n_blocks = max(min(n_keys * bits_per_key // (64 * BLOCK_WORDS), Limits.of(keys).broadcast_bytes // _BLOCK_BYTES), 1)
+        wanted = n_keys * bits_per_key // (64 * BLOCK_WORDS)
+        n_blocks = max(min(wanted, Limits.of(keys).broadcast_bytes // _BLOCK_BYTES), 1)
         hashed = F.col("hashed")
         words = [F.bit_or(_mask(hashed, word)).alias(f"word_{word}") for word in range(BLOCK_WORDS)]
         hashes = keys.select(F.xxhash64(key).alias("hashed"))

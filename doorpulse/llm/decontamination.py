@@ -101,7 +101,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
 
     likely = map_texts(F.col("text"), likely_windows, WINDOWS)
     screened = store(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), likely.alias("windows")))
-    probes = screened.select("doc_id", "text_hash", F.explode("windows").alias("doc")).withColumn("key", F.col("doc.key"))
+    exploded = screened.select("doc_id", "text_hash", F.explode("windows").alias("doc"))
+    probes = exploded.withColumn("key", F.col("doc.key"))
 
     def verified(matches: pa.Array, item_words: pa.Array) -> pa.Array:
         leaks = [list(_leaks(pair.as_py(), size.as_py(), rule)) for pair, size in zip(matches, item_words)]

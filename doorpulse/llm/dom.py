@@ -17,7 +17,9 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     nav section summary table tbody td tfoot th thead tr""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # What a page has around its article, as told by tags and ARIA roles, and by the words in classes and ids.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -105,7 +107,7 @@ class _TreeBuilder(HTMLParser):
             while (current := self._open[-1].block.tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(current)
         _, block, in_link, is_unseen = self._open[-1]
-        is_unseen = is_unseen or tag in UNSEEN_TAGS or "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
+        is_unseen |= tag in UNSEEN_TAGS or "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
         if tag in BLOCK_TAGS and not is_unseen and block.depth < _MAX_DEPTH:
             block = _add_child(block, tag, named)
         self._open.append(_Open(tag, block, in_link or (tag == "a" and "href" in named), is_unseen))

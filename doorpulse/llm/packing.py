@@ -42,6 +42,7 @@ def pack_documents(
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shards = store(counts.withColumn("earlier", earlier))
     histogram = shards.groupBy("length").agg(F.sum("count"), F.count("*")).collect()
+    n_shard_rows = sum(n_shards for _, _, n_shards in histogram)
     patterns = plan_patterns({length: count for length, count, _ in histogram}, capacity)
     slots = docs.sparkSession.createDataFrame(_slots(patterns, capacity, max_padding))
 
@@ -51,7 +52,7 @@ def pack_documents(
     head = F.least(length, capacity - position % capacity)
     size = F.when(skip == 0, head).otherwise(length - head)
     return (
-        join_per_key(chunks, shards, ["length", "shard"], "count", n_keys=sum(row[2] for row in histogram), row_bytes=48)
+        join_per_key(chunks, shards, ["length", "shard"], "count", n_keys=n_shard_rows, row_bytes=48)
         .join(F.broadcast(slots), in_slot)
         .withColumn("nth", rank - F.col("first_rank"))
         .withColumn("position", F.expr(f"first_position + (nth DIV copies) * {capacity} + (nth % copies) * length"))
@@ -63,7 +64,7 @@ def pack_documents(
             "doc_tokens",
             F.expr(f"(position + skip) DIV {capacity}").alias("sequence_id"),
             ((position + skip) % capacity).alias("offset"),
-            F.col("ids").substr((skip * ID_TYPE.itemsize + 1).cast("int"), (size * ID_TYPE.itemsize).cast("int")).alias("ids"),
+            F.substring("ids", skip * ID_TYPE.itemsize + 1, size * ID_TYPE.itemsize).alias("ids"),
         )
     )
 

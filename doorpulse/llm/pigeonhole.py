@@ -94,7 +94,7 @@ class ProbePlan:
         for cost, bits, tables in zip(costs, self.partitions, self.shells):
             shares, *others = (table[:, _project(fingerprints, field)] for table, field in zip(tables, _fields(bits)))
             for other in others:
-                shares = np.array([(shares[: distance + 1] * other[distance::-1]).sum(axis=0) for distance in distances])
+                shares = np.array([(shares[: total + 1] * other[total::-1]).sum(axis=0) for total in distances])
             probes = np.array([[math.comb(len(bits), distance)] for distance in distances], float)
             cost[1:] = np.cumsum(self.n_fingerprints * shares + PROBE_COST * probes, axis=0)
         return allocate_thresholds(costs)

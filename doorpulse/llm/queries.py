@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import scratch_folder, use_all_cores
-from doorpulse.llm import backoff, decontamination, neighbours, packing, quality, simhash, toxicity, urls, warc, wrappers
+from doorpulse.llm import (
+    backoff,
+    decontamination,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+    warc,
+    wrappers,
+)
 from doorpulse.llm.tables import is_held_out, read_corpus, read_table, training_labels
+from doorpulse.sources.filesystem import Location
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -113,9 +125,10 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each record as it is read back by the index."""
     folder = scratch_folder(spark)
     streams = warc.write_archives(read_corpus(spark, sf_dir, "pages"), f"{folder}/streams", datetime.now(UTC))
+    Location(spark, folder).remove_at_exit()
     damaged = warc.normalise_archives(streams, f"{folder}/seekable").where("problem IS NOT NULL").first()
     if damaged:
         raise OSError(f"{damaged.source}: {damaged.problem}")
-    return warc.read_records(warc.read_index(spark, f"{folder}/seekable")).select(
-        "page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"), "record_type", "refers_to"
-    )
+    records = warc.read_records(warc.read_index(spark, f"{folder}/seekable"))
+    digest = F.coalesce(F.sha1("payload"), "digest").alias("payload_digest")
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")

@@ -57,9 +57,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     doc_id = F.col("doc_id")
     prints = store(docs.select(doc_id.cast("long"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = store(
-        prints.where(doc_id.isNotNull()).groupBy("fingerprint").agg(F.min(doc_id).alias("node"), F.count("*").alias("rows"))
-    )
+    copies = prints.where(doc_id.isNotNull()).groupBy("fingerprint")
+    distinct = store(copies.agg(F.min(doc_id).alias("node"), F.count("*").alias("rows")))
     shared = (
         distinct.join(connected_components(hamming_links(distinct, max_distance)), "node", "left")
         .where("rows > 1 OR component IS NOT NULL")

@@ -67,9 +67,8 @@ def template_reading(words: Words) -> Reading:
     continues = np.zeros(len(types) + 1, bool)
     continues[pairs[within_number | np.isin(between, list(b" -"))] + 1] = True
     first, last = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
-    types = types[first]
-    placeholders = mix(np.arange(4, dtype=np.uint64))
-    return Reading(np.where(types == _LITERAL, words.hashes[first], placeholders[types]), first, last, types != _LITERAL)
+    is_slot, placeholders = types[first] != _LITERAL, mix(np.arange(4, dtype=np.uint64))
+    return Reading(np.where(is_slot, placeholders[types[first]], words.hashes[first]), first, last, is_slot)
 
 
 def _word_types(words: Words) -> np.ndarray:

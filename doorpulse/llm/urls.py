@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, bits_p
     listed = listed.select(rule, "verdict")
 
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    possible = BlockedBloomFilter.of(listed, "rule", n_rules, bits_per_key).possible(_expand(urls, depths, lengths), "rule")
+    bloom = BlockedBloomFilter.of(listed, "rule", n_rules, bits_per_key)
+    possible = bloom.possible(_expand(urls, depths, lengths), "rule")
     if n_bytes <= Limits.of(pages).broadcast_bytes:
         hits = possible.join(F.broadcast(listed), "rule")
     else:

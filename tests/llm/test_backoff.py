@@ -37,7 +37,9 @@ def texts_of(seed):
 
 
 def test_a_score_by_hand(spark):
-    (row,) = rows_of(backoff_scores(made_up.documents(spark, ["a b d a x"]), made_up.documents(spark, ["a b c", "b d"])))
+    (row,) = rows_of(
+        backoff_scores(made_up.documents(spark, ["a b d a x"]), made_up.documents(spark, ["a b c", "b d"]))
+    )
     expected = math.log10(1 / 5 * 1 * (0.4 * 1 / 2) * (0.16 * 1 / 5) * (0.064 * 1 / 6))
     assert (row["n_words"], row["n_unknown"], row["n_backoffs"]) == (5, 1, 6)
     assert (row["log10_score"], row["perplexity"]) == pytest.approx((expected, 10 ** (-expected / 5)))
@@ -54,9 +56,13 @@ def test_each_document_is_scored_by_all_the_others(spark, order, block_words):
 
 def test_another_corpus_gives_the_counts(spark):
     texts, corpus = texts_of(1), [*texts_of(2), made_up.prose(random.Random(3), 100_000)]
-    rows = by_key(backoff_scores(made_up.documents(spark, texts), made_up.documents(spark, corpus), block_words=500), "doc_id")
+    rows = by_key(
+        backoff_scores(made_up.documents(spark, texts), made_up.documents(spark, corpus), block_words=500), "doc_id"
+    )
     counts = count_grams(corpus, 3)
-    assert [rows[i]["log10_score"] for i in range(len(texts))] == pytest.approx([plain_score(t, counts, 3) for t in texts])
+    assert [
+        rows[i]["log10_score"] for i in range(len(texts))
+    ] == pytest.approx([plain_score(t, counts, 3) for t in texts])
 
 
 def test_odd_rows(spark):

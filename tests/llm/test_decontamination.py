@@ -11,7 +11,7 @@ from tests.llm import made_up
 from tests.made_up import table
 
 # The questions are made up for the test.
-QUESTION = "{a} walks {x} {u} to the lake and {b} cycles {y} {u} to the same lake. How much farther does {c} go than {d}"
+QUESTION = "{a} walks {x} {u} to the lake and {b} rides {y} {u} to the same lake. How much farther does {c} go than {d}"
 ITEM = QUESTION.format(a="Mary", b="Tom", c="Tom", d="Mary", x=3, y=8, u="km")
 SHORT_ITEM = "name the deepest ocean trench"
 
@@ -26,7 +26,9 @@ def template(text):
 
 def test_numbers_names_and_units_become_typed_placeholders():
     assert template("Mary walks 3.5 km for $1,200") == template("Tom Lee walks twenty-one miles for €7")
-    assert len({tuple(template(text)) for text in ("walks 3", "walks Mary", "walks km", "walks miles", "walks The")}) == 5
+    assert len(
+        {tuple(template(text)) for text in ("walks 3", "walks Mary", "walks km", "walks miles", "walks The")}
+    ) == 5
     assert template("How far") == template("how far") != template("Why far")
 
 
@@ -83,7 +85,8 @@ def test_odd_rows(spark):
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, tables):
     plain = r"regexp_replace(lower({}.text), '[^\p{{L}}]+', ' ', 'g')"
-    sql = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains({plain.format('d')}, trim({plain.format('b')}))"
+    quotes = f"contains({plain.format('d')}, trim({plain.format('b')}))"
+    sql = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON {quotes}"
     quoting = {row["doc_id"] for row in made_up.run_sql(tables, sql)}
     report = by_key(queries.benchmark_contamination(spark, tables), "doc_id")
     assert len(report) == 1000 and {doc_id for doc_id, row in report.items() if row["contaminated"]} == quoting != set()

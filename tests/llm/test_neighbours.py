@@ -28,7 +28,9 @@ def test_the_bounds_hold_and_are_tight(width):
 def test_recall_is_one_among_copies_ties_and_outliers(spark, limit, limits, tile_rows):
     limit(**limits)
     rng = np.random.default_rng(1)
-    parts = [rng.normal(size=(300, 8)), np.ones((200, 8)), 1 + rng.normal(0, 1e-4, (100, 8)), rng.integers(1, 3, (100, 8))]
+    parts = [
+        rng.normal(size=(300, 8)), np.ones((200, 8)), 1 + rng.normal(0, 1e-4, (100, 8)), rng.integers(1, 3, (100, 8))
+    ]
     vectors = rng.permutation(np.vstack([*parts, np.full((1, 8), 1e30)])).astype(np.float32).astype(float)
     rows = embeddings(spark, enumerate(vectors.tolist()))
 
@@ -40,7 +42,9 @@ def test_recall_is_one_among_copies_ties_and_outliers(spark, limit, limits, tile
             {"query_id": query, "rank": rank, "vec_id": other, "distance": distance}
             for rank, (distance, other) in enumerate(nearest, 1)
         ]
-    assert_same_rows(nearest_neighbours(rows.where("vec_id % 7 = 0"), rows, tile_rows=tile_rows), expected, ["query_id", "rank"])
+    assert_same_rows(
+        nearest_neighbours(rows.where("vec_id % 7 = 0"), rows, tile_rows=tile_rows), expected, ["query_id", "rank"]
+    )
 
 
 def test_odd_rows(spark):

@@ -103,7 +103,9 @@ def test_sequences_give_back_every_document(spark, limit, limits):
 
 def test_copies_that_fit_badly_are_cut_rather_than_padded(spark):
     text = " the" * 59
-    pieces = rows_of(pack_documents(made_up.documents(spark, [text] * 50, [None, 1] * 25), TOKENIZER_FILE, capacity=100))
+    pieces = rows_of(
+        pack_documents(made_up.documents(spark, [text] * 50, [None, 1] * 25), TOKENIZER_FILE, capacity=100)
+    )
     assert sequence_lengths(pieces, 100) == [100] * 30
     expected = np.array([*plain_ids(text), 1], "<u4")
     assert all(piece["ids"] == expected[piece["start"] :][: piece["length"]].tobytes() for piece in pieces)

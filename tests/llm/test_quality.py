@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 
 from doorpulse.llm import queries
-from doorpulse.llm.quality import PASS_SCORE, SIGNALS, drop_poor, fit_ranker, preference_pairs, score_quality, text_signals
+from doorpulse.llm.quality import (
+    PASS_SCORE,
+    SIGNALS,
+    drop_poor,
+    fit_ranker,
+    preference_pairs,
+    score_quality,
+    text_signals,
+)
 from tests.comparing import by_key, rows_of
 from tests.llm import made_up
 from tests.made_up import table
@@ -62,7 +70,9 @@ def test_noisy_preferences_give_back_the_strengths_behind_them(spark, corpus):
 
 
 def test_a_given_share_is_cut_off(spark, corpus, ranker):
-    rows = sorted(rows_of(score_quality(made_up.documents(spark, corpus), ranker, 0.4)), key=lambda row: row["strength"])
+    rows = sorted(
+        rows_of(score_quality(made_up.documents(spark, corpus), ranker, 0.4)), key=lambda row: row["strength"]
+    )
     assert [row["score"] for row in rows] == sorted(row["score"] for row in rows)
     assert sum(row["score"] < PASS_SCORE for row in rows) == pytest.approx(80, abs=1)
 

@@ -48,14 +48,18 @@ def awkward_fingerprints():
 
 def as_table(spark, prints):
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    return table(spark, [{"fingerprint": value, "node": i} for i, value in enumerate(signed)], "fingerprint long, node long")
+    return table(
+        spark, [{"fingerprint": value, "node": i} for i, value in enumerate(signed)], "fingerprint long, node long"
+    )
 
 
 def test_fingerprints_follow_their_definition(spark):
     long_text = made_up.prose(random.Random(0), 70_000)
     texts = [None, " \t", "One", "one\x0bTWO", "É é\u00a0x y z", "a b c d", "a a a a a b", long_text]
     found = made_up.documents(spark, texts).select("doc_id", fingerprint(F.col("text")).alias("value"))
-    assert {row["doc_id"]: row["value"] % (1 << 64) for row in rows_of(found)} == dict(enumerate(map(plain_fingerprint, texts)))
+    assert {
+        row["doc_id"]: row["value"] % (1 << 64) for row in rows_of(found)
+    } == dict(enumerate(map(plain_fingerprint, texts)))
 
 
 def test_the_allocation_is_the_cheapest_that_the_principle_allows():
@@ -79,7 +83,9 @@ def test_partitions_widen_as_the_corpus_grows():
     assert [pigeonhole.partition_count(count, 3) for count in (10**5, 10**8, 10**10)] == [4, 3, 2]
 
 
-@pytest.mark.parametrize("max_distance, partitions, block_rows", [(3, 4, 16384), (3, 2, 160), (5, 4, 400), (0, 2, 16384)])
+@pytest.mark.parametrize(
+    "max_distance, partitions, block_rows", [(3, 4, 16384), (3, 2, 160), (5, 4, 400), (0, 2, 16384)]
+)
 def test_components_equal_brute_force(spark, limit, monkeypatch, max_distance, partitions, block_rows):
     limit(block_rows=block_rows)
     monkeypatch.setattr(pigeonhole, "partition_count", lambda *_: partitions)

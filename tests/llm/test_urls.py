@@ -12,7 +12,8 @@ from tests.made_up import table
 
 
 def rule_table(spark, rules):
-    return table(spark, [dict(zip(("verdict", "host", "path"), rule)) for rule in rules], "verdict string, host string, path string")
+    named = [dict(zip(("verdict", "host", "path"), rule)) for rule in rules]
+    return table(spark, named, "verdict string, host string, path string")
 
 
 def with_urls(spark, urls):
@@ -53,22 +54,30 @@ def test_a_long_list_equals_brute_force_even_if_the_filter_is_full(spark, limit,
     rng = random.Random(0)
 
     def place():
-        return ".".join(rng.choices("abcdef", k=rng.randint(1, 4))), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
+        return ".".join(
+            rng.choices("abcdef", k=rng.randint(1, 4))
+        ), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
 
     rules = [(rng.choice(["allow", "block"]), *place()) for _ in range(400)] + [("block", "a.b", "")]
     places = [place() for _ in range(500)]
     pages = with_urls(spark, [f"http://{host}{path}" for host, path in places])
     rows = by_key(judge_urls(pages, rule_table(spark, rules), unlisted="block"), "page_id")
     for page_id, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         assert (rows[page_id]["verdict"], rows[page_id]["rule"]) == max(fitting, default=(0, 0, "block", None))[2:]
 
 
 def test_odd_rows(spark):
-    pages = made_up.pages(spark, [(1, "x://a/b", None), (1, "x://a/b", None), (None, "x://a/c", None), (None, None, None)])
+    pages = made_up.pages(
+        spark, [(1, "x://a/b", None), (1, "x://a/b", None), (None, "x://a/c", None), (None, None, None)]
+    )
     unusable = [("block", None, "/"), ("block", "", ""), (None, "a", "/c"), ("block", "a", None)]
     rules = rule_table(spark, [("allow", "a", "/b"), ("block", "A", "/b"), *unusable])
-    assert by_key(judge_urls(pages, rules), "path", "verdict").keys() == {("/b", "block"), ("/c", "allow"), ("", "allow")}
+    assert by_key(judge_urls(pages, rules), "path", "verdict").keys() == {
+        ("/b", "block"), ("/c", "allow"), ("", "allow")
+    }
     assert {row["rule"] for row in rows_of(judge_urls(pages, rules.limit(0)))} == {None}
     assert judge_urls(pages.limit(0), rules).isEmpty()
 

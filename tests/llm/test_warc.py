@@ -16,8 +16,8 @@ CAPTURED_AT = datetime(2026, 3, 2, tzinfo=UTC)
 
 def foreign_record(number, block):
     """A record as another crawler might write it, made up for the test."""
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: file:\r\n\t{number}\r\ncontent-length: {len(block)}\r\n\r\n"
-    return header.encode() + block + b"\r\n\r\n"
+    fields = f"warc-type: resource\r\nWARC-Target-URI: file:\r\n\t{number}\r\ncontent-length: {len(block)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def round_trip(spark, folder, pages, **options):
@@ -61,7 +61,9 @@ def test_a_damaged_archive_keeps_its_whole_records_and_stops_no_other(spark, tmp
     for name, content in contents.items():
         (tmp_path / f"{name}.warc.gz").write_bytes(content)
     outcomes = rows_of(warc.normalise_archives(warc.list_archives(spark, str(tmp_path)), str(tmp_path / "seekable")))
-    found = {row["source"].rpartition("/")[2].partition(".")[0]: (row["records"], bool(row["problem"])) for row in outcomes}
+    found = {
+        row["source"].rpartition("/")[2].partition(".")[0]: (row["records"], bool(row["problem"])) for row in outcomes
+    }
     assert found == {"whole": (3, False), "cut": (2, True), "short": (1, True), "noise": (1, True), "plain": (0, True)}
     assert warc.read_records(warc.read_index(spark, str(tmp_path / "seekable"))).count() == 7
 

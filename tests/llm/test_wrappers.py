@@ -65,7 +65,8 @@ def unmarked_page(number, paragraphs):
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
         f"{extra}<div><h2>The Daily Door</h2></div><div><ul><li><a href='/'>Story {number}</a></ul></div>"
-        f"<div><h1>Title {number}</h1>{story}</div><div><blockquote>Offer {number % 2}</blockquote></div><div>Imprint</div>"
+        f"<div><h1>Title {number}</h1>{story}</div>"
+        f"<div><blockquote>Offer {number % 2}</blockquote></div><div>Imprint</div>"
     )
 
 
@@ -77,7 +78,7 @@ def test_constant_nodes_are_template_and_varying_slots_content(spark, limit, lim
     rows = [(i, f"https://News.example/{i}", unmarked_page(i, story)) for i, story in enumerate(stories)]
     rows += [(i, "https://news.example/copy", rows[0][2]) for i in range(10, 40)]
     rows += [(50, "https://other.example/", "<div>Imprint</div>")]
-    texts = {page_id: row["text"] for page_id, row in by_key(extract_main_text(made_up.pages(spark, rows)), "page_id").items()}
+    texts = {row["page_id"]: row["text"] for row in rows_of(extract_main_text(made_up.pages(spark, rows)))}
 
     expected = {i: "\n".join([f"Title {i}", *story]) for i, story in enumerate(stories)}
     assert texts == expected | dict.fromkeys(range(10, 40), expected[0]) | {50: "Imprint"}
@@ -103,7 +104,9 @@ def test_odd_rows(spark):
 def test_the_query_gives_each_page_its_article(spark, tables):
     expected = []
     for page in made_up.run_sql(tables, "SELECT * FROM pages"):
-        parts = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.S)[1].replace("<b>", ""))
+        parts = re.split(
+            "</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.S)[1].replace("<b>", "")
+        )
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append({"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)})
     assert by_key(queries.page_main_texts(spark, tables), "page_id") == by_key(expected, "page_id")
