@@ -79,17 +79,36 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Write ``frame`` to the shared folder as Parquet and read it back. The table goes when the application ends.
+class ScratchTable:
+    """A Parquet table in the shared folder, as the state of a loop. It goes when the application ends.
 
     Unlike a checkpoint it is compressed, can be read by column and has a measured size. Loops need the last:
     a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.parquet(folder, compression=compression)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(folder)
+
+    def __init__(self, frame: DataFrame, compression: str = "snappy"):
+        self._compression = compression
+        self._folder: Location | None = None
+        self.replace(frame)
+
+    def replace(self, frame: DataFrame) -> None:
+        """Make ``frame`` the table's ``rows``. It may read the previous rows, which are removed afterwards."""
+        spark = frame.sparkSession
+        path = scratch_folder(spark)
+        frame.write.parquet(path, compression=self._compression)
+        self.remove()
+        self._folder = Location(spark, path)
+        self._folder.remove_at_exit()
+        self.rows = spark.read.schema(frame.schema).parquet(path)
+
+    def remove(self) -> None:
+        if self._folder:
+            self._folder.remove()
+
+
+def store(frame: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Compute ``frame`` once into a ``ScratchTable``, and read it from there."""
+    return ScratchTable(frame, compression).rows
 
 
 def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None) -> int:

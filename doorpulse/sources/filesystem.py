@@ -1,16 +1,32 @@
-"""Look at paths through Hadoop's file system API, so that whatever Spark can read will work."""
+"""Look at paths through Hadoop's file system API, so that whatever Spark can read will work.
 
-from collections.abc import Iterator
+Listings come from the JVM a whole column at a time, because a call per file would take minutes per million.
+"""
 
+import re
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from itertools import count
+
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_COPY_BYTES = 1 << 16
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
 
 class Location:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,24 +40,88 @@ class Location:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self) -> list[str]:
-        """The sorted names in a folder; none if it is absent. They come from the JVM in a single call."""
-        if not self.exists():
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
-
-    def files(self, pattern: str, only_empty: bool = False) -> Iterator[tuple[str, int, int]]:
-        """Name, modification time in epoch milliseconds and size of the folder's files that match a glob."""
-        for status in self._fs.globStatus(self._hadoop_path(self._path, pattern)):
-            size = status.getLen()
-            if not (only_empty and size) and status.isFile():
-                yield status.getPath().getName(), status.getModificationTime(), size
+        """The sorted names in a folder; none if it is absent."""
+        paths = self._column(self._fs.listStatus(self._path), "getPath") if self.exists() else []
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def files(self) -> pa.Table:
+        """``name``, ``modified_millis`` and ``size`` of the files directly in a folder. No subfolder is entered."""
+        statuses = self._fs.listStatus(self._path)
+
+        def typed(getter: str, kind: pa.DataType) -> pa.Array:
+            return pa.array(self._column(statuses, getter), pa.string()).cast(kind)
+
+        columns = {
+            "name": pa.array([path.rpartition("/")[2] for path in self._column(statuses, "getPath")], pa.string()),
+            "modified_millis": typed("getModificationTime", pa.int64()),
+            "size": typed("getLen", pa.int64()),
+        }
+        return pa.table(columns).filter(typed("isFile", pa.bool_()))
+
+    def data_files(self) -> list[str]:
+        """The sorted relative paths of the files at any depth below a folder, without hidden ones and markers."""
+        found, folder = [], literal_glob(self._path.toString())
+        for depth in count(1):
+            statuses = self._fs.globStatus(self._hadoop_path(folder + "/*" * depth))
+            is_file = [flag == "true" for flag in self._column(statuses, "isFile")]
+            parts = (path.split("/")[-depth:] for path in self._column(statuses, "getPath"))
+            found += ["/".join(part) for part, kept in zip(parts, is_file) if kept and part[-1][0] not in "._"]
+            if all(is_file):
+                return sorted(found)
+
+    def read_bytes(self, limit: int = (1 << 31) - 9) -> bytes | None:
+        """A small file's content, or the start of a large one; None if there is no such file."""
+        if not self.is_file():
+            return None
+        with closing(self._plain_fs().open(self._path)) as stream:
+            return bytes(stream.readNBytes(limit))
+
+    def publish(self, content: bytes, followed_by: Sequence[str] = ()) -> None:
+        """Make this file hold ``content`` and then that of other files. Readers see the old file or the new one."""
+        fs, draft = self._plain_fs(), self._hadoop_path(self._path.getParent(), f".{uuid.uuid4().hex}.partial")
+        with closing(fs.create(draft)) as target:
+            target.write(content, 0, len(content))
+            for part in followed_by:
+                source_path = self._hadoop_path(part)
+                with closing(source_path.getFileSystem(fs.getConf()).open(source_path)) as source:
+                    self._java("org.apache.hadoop.io.IOUtils").copyBytes(source, target, _COPY_BYTES)
+        # Where a plain rename refuses an existing target, as on HDFS, this other one replaces it in one step.
+        if not fs.rename(draft, self._path):
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._java("java.lang.reflect.Array").newInstance(option.OVERWRITE.getClass(), 1)
+            options[0] = option.OVERWRITE
+            context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(fs.getUri(), fs.getConf())
+            context.rename(draft, self._path, options)
 
     def touch(self) -> None:
         """Create an empty file unless there is one."""
         self._fs.createNewFile(self._path)
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application has made."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this application has just made removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def _plain_fs(self) -> JavaObject:
+        """Local files have checksum files beside them, which could not be replaced in the same step."""
+        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+
+    def _column(self, statuses: JavaObject, getter: str) -> list[str]:
+        """What a getter gives for each file status, as text."""
+        tools, handles = "org.apache.commons.collections4", "java.lang.invoke.MethodHandle"
+        method = self._java("org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(getter, None)
+        read = self._java(f"{handles}Proxies").asInterfaceInstance(
+            self._java(f"{tools}.Transformer")._java_lang_class,
+            self._java(f"{handles}s").publicLookup().unreflect(method),
+        )
+        each_status = self._java(f"{tools}.iterators.ArrayIterator")(statuses)
+        values = self._java(f"{tools}.CollectionUtils").collect(each_status, read)
+        joined = self._java("org.apache.commons.lang3.StringUtils").join(values, "\0")
+        return joined.split("\0") if joined else []
+
+    def _java(self, name: str) -> JavaObject:
+        return getattr(self._jvm, name)
