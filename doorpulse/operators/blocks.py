@@ -5,7 +5,7 @@ A small group, of at most ``Limits.block_rows``, is a single block. A large one
 several, so that no task ever has to hold it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ MEMBERS = "members array<struct<row_id: bigint, vector: array<double>>>"
 _BLOCKS_PER_LIMIT = 4
 
 
-def usual_block_rows(frame: DataFrame) -> float:
-    """The size to aim at when a large group is cut up."""
-    return Limits.of(frame).block_rows / _BLOCKS_PER_LIMIT
+def usual_block_rows(frame: DataFrame, limit: int | None = None) -> float:
+    """The size to aim at when a group is cut into blocks of at most ``limit`` rows, by default ``block_rows``."""
+    return (limit or Limits.of(frame).block_rows) / _BLOCKS_PER_LIMIT
 
 
 def all_members() -> Column:
@@ -72,6 +72,13 @@ class TrainingSet:
     large: LargeGroups | None
     census: Census
 
+    def all_large(self) -> "TrainingSet":
+        """The same groups, with all but those of one row to be treated as large."""
+        blocks = self.small.where("n_samples > 1")
+        if self.large is not None:
+            blocks = blocks.unionByName(self.large.blocks)
+        return replace(self, small=self.small.where("n_samples = 1"), large=LargeGroups(blocks, self.census))
+
     def scalers(self) -> DataFrame:
         scalers = self.small.select("model_id", "scaler")
         if self.large is None:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.operators.detectors.failures import MACHINE_ERRORS, Failures, describe
 from doorpulse.operators.spread.arrow import matrix
+from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.operators.spread.lookup import Evaluator
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.operators.spread.tasks import Row, map_rows
@@ -28,6 +30,7 @@ class Fit(NamedTuple):
     decisions: ``model_id``, ``row_id``, the ``decision`` on each training row, and the numbers behind it.
         A negative decision means unusual.
     problems: ``model_id`` and a ``problem`` in words, for fits that failed or did not converge.
+        Such a group has neither artifacts nor decisions.
     """
 
     artifacts: DataFrame
@@ -44,8 +47,10 @@ def fit_blocks(blocks: DataFrame, fit: Callable[[Row], Row], algorithm: str, fie
     def guarded(block: Row) -> Iterator[Row]:
         try:
             outcome = fit(block)
-        except (ArithmeticError, LookupError, ValueError) as error:
-            outcome = {"problem": f"{type(error).__name__}: {error}"}
+        except MACHINE_ERRORS:
+            raise
+        except Exception as error:
+            outcome = {"problem": describe(error)}
         yield {"model_id": block["model_id"], **outcome}
 
     declared = f"""
@@ -61,14 +66,18 @@ def fit_blocks(blocks: DataFrame, fit: Callable[[Row], Row], algorithm: str, fie
 
 
 def fit_by_size(
-    training: TrainingSet, fit_small: Callable[[DataFrame], Fit], fit_large: Callable[[LargeGroups], Fit]
+    training: TrainingSet, fit_small: Callable[[DataFrame], Fit], fit_large: Callable[[LargeGroups, Failures], Fit]
 ) -> Fit:
     """Fit the small and the large groups, each in their own way, side by side."""
     if training.large is None:
         return fit_small(training.small)
-    small, large = concurrently(
-        training.small.sparkSession, partial(fit_small, training.small), partial(fit_large, training.large)
-    )
+    spark = training.small.sparkSession
+    failures = Failures(spark)
+    small, large = concurrently(spark, partial(fit_small, training.small), partial(fit_large, training.large, failures))
+    raised = failures.problems(spark)
+    problems = raised.unionByName(large.problems.join(raised, "model_id", "left_anti"))
+    failed = broadcast_if_small(problems, training.large.census.n_groups, 256)
+    large = Fit(*(table.join(failed, "model_id", "left_anti") for table in large[:2]), problems)
     return Fit(*(ours.unionByName(theirs.select(*ours.columns)) for ours, theirs in zip(small, large)))
 
 

@@ -1,8 +1,9 @@
 """Cut the vectors of large groups into cells of nearby vectors, each small enough for one task.
 
-A cell that is too large is divided among k-means centres learnt from a sample of it, and so on until
-all fit. A vector belongs to its nearest centre, so the plane halfway between two centres bounds how
-near anything in the other cell can be. That lets a search skip cells without missing a neighbour.
+A cell that is too large is divided among k-means centres learnt from a sample of it, and so on until all fit.
+Should some resist, because their vectors are all but equal, each is dealt into several blocks. A vector belongs
+to its nearest centre, so the plane halfway between two centres bounds how near anything in the other cell can be.
+That lets a search skip cells without missing a neighbour.
 
 Vectors move in blocks throughout. Here a block also has the name of its ``cell`` and a name of its own,
 ``block``, and its members are ordered by ``row_id``.
@@ -18,22 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
+from doorpulse.cluster import materialise, store
 from doorpulse.functions.numeric import lottery
 from doorpulse.operators.blocks import all_members, usual_block_rows
+from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.detectors.search import surplus_copies
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.loads import Loads
-from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, take
+from doorpulse.operators.spread.tasks import Columns, Row, map_groups, map_rows, take
 
 MAX_CENTRES = 256
-MAX_DIVISIONS = 16
 
 # Surplus copies of a vector can neither be divided nor be neighbours, so they are kept in a cell apart.
 _COPIES = "copies/"
 HOLDS_COPIES = f"startswith(cell, '{_COPIES}')"
 
+# The name of a cell's first block, which is its only one unless the cell is crowded.
+FIRST_BLOCK = "concat('0:', cell)"
+
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
 
@@ -51,56 +55,68 @@ class Division:
     centres: DataFrame
     n_cells: int
     row_bytes: int
+    failures: Failures
 
-    def route(self, blocks: DataFrame, choose: Callable[[Row], Iterator[tuple[str, np.ndarray]]]) -> DataFrame:
+    def route(self, blocks: DataFrame, choose: Callable[[Row], Iterator[tuple[str, Columns]]]) -> DataFrame:
         """Cut each block of a divided cell into pieces. ``choose`` names each new cell and its members."""
 
         def pieces(block: Row) -> Iterator[Row]:
             if block["centres"] is None:
                 yield block
                 return
-            for cell, chosen in choose(block):
-                if chosen.any():
-                    yield {**block, "cell": cell, "members": take(block["members"], np.flatnonzero(chosen))}
+            for cell, members in choose(block):
+                if len(members["row_id"]):
+                    yield {**block, "cell": cell, "members": members}
 
         placed = join_per_key(blocks, self.centres, ["cell"], "load", "left", self.n_cells, self.row_bytes)
-        return map_rows(placed, pieces, blocks.schema)
+        return map_rows(placed, self.failures.guard(pieces), blocks.schema)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The ``blocks`` of all cells, which hold ``n_rows`` members, and the divisions that lead to them."""
+    """The ``blocks`` of all cells, which hold ``n_rows`` members, and the divisions that lead to them.
+
+    A cell of at most ``cell_rows`` is one block. ``n_crowded`` cells have more.
+    """
 
     blocks: DataFrame
     n_rows: int
     divisions: tuple[Division, ...]
+    cell_rows: int
+    n_crowded: int
 
     def gather(self, blocks: DataFrame) -> DataFrame:
         """Other blocks, regrouped so that the members of each fall into the same cell."""
         blocks = _at_root(blocks)
         for division in self.divisions or [None]:
             pieces = materialise(division.route(blocks, _nearest_children) if division else blocks)
-            blocks = _regroup(pieces, _loads(pieces))
+            blocks = _regroup(pieces, _loads(pieces, self.cell_rows), self.cell_rows)
         return blocks
 
-    def in_reach(self, blocks: DataFrame, reach: float) -> DataFrame:
-        """Per block and cell, the members that the cell may come within ``reach`` times their ``bound`` of."""
+    def visits(self, blocks: DataFrame) -> DataFrame:
+        """Per block and ``source``, one of the cells' blocks, the members that must look for neighbours there."""
         blocks = _at_root(blocks)
         for division in self.divisions:
-            blocks = division.route(blocks, partial(_children_in_reach, reach=reach))
-        return blocks
+            blocks = division.route(blocks, _children_in_reach)
+        if not self.n_crowded:
+            return blocks.withColumn("source", F.expr(FIRST_BLOCK))
+        sources = self.blocks.selectExpr("cell", "block AS source")
+        return blocks.join(sources, "cell").select(*blocks.columns, "source")
 
 
-def build_cells(blocks: DataFrame, k: int) -> Cells:
+def build_cells(blocks: DataFrame, k: int, cell_rows: int, failures: Failures) -> Cells:
     """Divide blocks for a search of ``k`` neighbours, into cells of at least that many where possible."""
     pieces = blocks = _at_root(blocks.select("model_id", "members"))
-    loads, divisions = _loads(pieces), []
-    while loads.totals["n_crowded"] and len(divisions) < MAX_DIVISIONS:
-        divisions.append(_divide(pieces, loads, k))
-        pieces = materialise(divisions[-1].route(blocks, partial(_children_and_copies, k=k)))
-        loads = _loads(pieces)
-        blocks = _regroup(pieces, loads)
-    return Cells(blocks if divisions else _regroup(pieces, loads), loads.total, tuple(divisions))
+    loads, divisions, crowding = _loads(pieces, cell_rows), [], math.inf
+    while 0 < loads.totals["crowding"] < crowding:
+        crowding = loads.totals["crowding"]
+        divisions.append(_divide(pieces, loads, k, cell_rows, failures))
+        routed = divisions[-1].route(blocks, partial(_children_and_copies, k=k))
+        pieces = materialise(routed) if len(divisions) == 1 else store(routed)
+        loads = _loads(pieces, cell_rows)
+        blocks = _regroup(pieces, loads, cell_rows)
+    blocks = blocks if divisions else _regroup(pieces, loads, cell_rows)
+    return Cells(blocks, loads.total, tuple(divisions), cell_rows, loads.totals["n_crowded"])
 
 
 def _at_root(blocks: DataFrame) -> DataFrame:
@@ -108,42 +124,46 @@ def _at_root(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("cell", F.expr("concat('/', model_id)"))
 
 
-def _loads(pieces: DataFrame) -> Loads:
-    return Loads(
-        pieces,
-        "cell",
-        F.size("members"),
-        per_key=[F.expr("max(size(members[0].vector)) AS width")],
-        totals=[F.expr(f"count_if(heavy AND NOT {HOLDS_COPIES}) AS n_crowded"), F.expr("max(width) AS width")],
-    )
+def _loads(pieces: DataFrame, cell_rows: int) -> Loads:
+    """``crowding`` falls with every crowded cell that is truly divided, and is 0 when none is left."""
+    is_crowded = f"heavy AND NOT {HOLDS_COPIES}"
+    totals = [
+        f"count_if({is_crowded}) AS n_crowded",
+        f"zeroifnull(sum(pow(load, 2)) FILTER (WHERE {is_crowded})) AS crowding",
+        "max(width) AS width",
+    ]
+    widths = [F.expr("max(size(members[0].vector)) AS width")]
+    return Loads(pieces, "cell", F.size("members"), cell_rows, widths, list(map(F.expr, totals)))
 
 
-def _regroup(pieces: DataFrame, loads: Loads) -> DataFrame:
+def _regroup(pieces: DataFrame, loads: Loads, cell_rows: int) -> DataFrame:
     """Join the pieces of each cell into one block, or into several if the cell is too large."""
-    groups = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces))
+    groups = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces, cell_rows))
     blocks = groups.agg(F.max("model_id").alias("model_id"), all_members())
     return blocks.selectExpr("model_id", "cell", "concat(share, ':', cell) AS block", "members")
 
 
-def _divide(pieces: DataFrame, loads: Loads, k: int) -> Division:
+def _divide(pieces: DataFrame, loads: Loads, k: int, cell_rows: int, failures: Failures) -> Division:
     """k-means cells are uneven. Aiming well below the limit lets nearly all of them fit at once."""
 
     def learn(key: tuple, sample: pa.Table) -> Iterator[Row]:
-        cell, load, n_centres = key
+        _, cell, load, n_centres = key
         vectors = matrix(sample.sort_by("ticket")["vector"])
         least = max(math.ceil(2 * k * len(vectors) / load), 3)
         yield {"cell": cell, "load": load, "centres": _k_means(vectors, n_centres, least)}
 
+    usual_rows = usual_block_rows(pieces, cell_rows)
     sample = (
         loads.attach(pieces.where(f"NOT {HOLDS_COPIES}"), "inner")
-        .withColumn("n_centres", F.expr(f"least(ceil(load / {usual_block_rows(pieces)}D), {MAX_CENTRES})"))
-        .selectExpr("cell", "load", "n_centres", "inline(members)")
+        .withColumn("n_centres", F.expr(f"least(ceil(load / {usual_rows}D), {MAX_CENTRES})"))
+        .selectExpr("model_id", "cell", "load", "n_centres", "inline(members)")
         .withColumn("ticket", lottery("row_id", "cell"))
         .where(f"ticket * load < n_centres * {_SAMPLE_PER_CENTRE}")
-        .groupBy("cell", "load", "n_centres")
+        .groupBy("model_id", "cell", "load", "n_centres")
     )
-    centres = materialise(map_groups(sample, learn, "cell string, load bigint, centres array<array<double>>"))
-    return Division(centres, loads.totals["n_crowded"], MAX_CENTRES * 8 * (loads.totals["width"] + 4))
+    centres = map_groups(sample, failures.guard(learn), "cell string, load bigint, centres array<array<double>>")
+    row_bytes = MAX_CENTRES * 8 * (loads.totals["width"] + 4)
+    return Division(materialise(centres), loads.totals["n_crowded"], row_bytes, failures)
 
 
 def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -167,21 +187,26 @@ def _k_means(sample: np.ndarray, n_centres: int, least_members: int) -> np.ndarr
     return centres
 
 
-def _nearest_children(block: Row) -> Iterator[tuple[str, np.ndarray]]:
+def _nearest_children(block: Row) -> Iterator[tuple[str, Columns]]:
     nearest = _remoteness(block["members"]["vector"], block["centres"]).argmin(axis=1)
     for child in np.unique(nearest):
-        yield f"{child}/{block['cell']}", nearest == child
+        yield f"{child}/{block['cell']}", take(block["members"], np.flatnonzero(nearest == child))
 
 
-def _children_and_copies(block: Row, k: int) -> Iterator[tuple[str, np.ndarray]]:
+def _children_and_copies(block: Row, k: int) -> Iterator[tuple[str, Columns]]:
     surplus = surplus_copies(block["members"]["vector"], k)
-    yield _COPIES + block["model_id"], surplus
-    for cell, chosen in _nearest_children(block):
-        yield cell, chosen & ~surplus
+    yield _COPIES + block["model_id"], take(block["members"], surplus)
+    yield from _nearest_children({**block, "members": take(block["members"], ~surplus)})
+
 
+def _children_in_reach(block: Row) -> Iterator[tuple[str, Columns]]:
+    """The cells that may come within a member's ``bound``.
 
-def _children_in_reach(block: Row, reach: float) -> Iterator[tuple[str, np.ndarray]]:
-    centres, vectors, radius = block["centres"], block["members"]["vector"], reach * block["members"]["bound"][:, None]
+    A member with a finite number of ``probes`` visits only that many, the nearest. Should they be divided in turn,
+    it has all its probes for the parts of the nearest, half as many for those of the second, and so on.
+    """
+    members = block["members"]
+    centres, vectors, radius = block["centres"], members["vector"], members["bound"][:, None]
     remoteness = _remoteness(vectors, centres)
     nearest = np.argpartition(remoteness, min(_PLANES, len(centres)) - 1, axis=1)[:, :_PLANES]
     anchors, anchor_of = np.unique(nearest, return_inverse=True)
@@ -193,5 +218,8 @@ def _children_in_reach(block: Row, reach: float) -> Iterator[tuple[str, np.ndarr
             # The plane between two centres lies at the gap in remoteness over twice their distance.
             own = np.take_along_axis(remoteness, centre[:, None], axis=1) + _PRODUCT_ERROR * span * apart.max()
             beyond |= remoteness > own + 2 * radius * apart[anchor]
-    for child, chosen in enumerate(np.ascontiguousarray(~beyond.T)):
-        yield f"{child}/{block['cell']}", chosen
+    is_limited = np.isfinite(members["probes"]).any()
+    places = remoteness.argsort(axis=1, kind="stable").argsort(axis=1) + 1 if is_limited else np.ones(beyond.shape)
+    probes = np.floor(members["probes"][:, None] / places)
+    for child, chosen in enumerate(map(np.flatnonzero, np.ascontiguousarray((~beyond & (probes > 0)).T))):
+        yield f"{child}/{block['cell']}", take(members, chosen) | {"probes": probes[chosen, child]}

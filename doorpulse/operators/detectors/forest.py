@@ -16,6 +16,7 @@ from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
 from doorpulse.operators.blocks import LargeGroups, TrainingSet
 from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size, on_vectors
+from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.spread.arrow import lists, structs
 from doorpulse.operators.spread.lookup import ModelLookup
 from doorpulse.operators.spread.tasks import Row, slices
@@ -49,10 +50,12 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     )
 
 
-def _fit_large(groups: LargeGroups, contamination: float) -> Fit:
+def _fit_large(groups: LargeGroups, failures: Failures, contamination: float) -> Fit:
     grown = fit_blocks(_pools(groups), lambda pool: {"artifact": _unshifted_forest(pool)}, NAME, DECISION_FIELDS)
     forests = ModelLookup(grown.artifacts, "model_id", groups.census.n_groups * _MAX_FOREST_BYTES)
-    scored = materialise(forests.apply(groups.vectors(), on_vectors(load), DECISION_FIELDS, dropped=["vector"]))
+    walk = failures.guard_lookup(on_vectors(load))
+    scored = materialise(forests.apply(groups.vectors(), walk, DECISION_FIELDS, dropped=["vector"]))
+    forests.release()
     shifts = contamination_shifts(groups, scored, "anomaly", contamination)
     shift = F.col("shift")
     return Fit(
@@ -177,8 +180,13 @@ def _decider(trees: pa.StructArray, sample_size: int, shift: float) -> Decider:
     lengths = trees.field("feature").value_lengths().to_numpy()
     roots = np.cumsum(lengths, dtype=np.intp) - lengths
     is_leaf = feature == LEAF
+    children, own_root = np.stack([low, high], axis=1), np.repeat(roots, lengths)[:, None]
+    # Walks check no position, so every child must lie below the root of its own tree and have one parent.
+    in_tree = (children > 0) & (children < np.repeat(lengths, lengths)[:, None])
+    children = children + own_root
+    if not (lengths.all() and in_tree[~is_leaf].all()) or (np.bincount(children[~is_leaf].ravel()) > 1).any():
+        raise ValueError("a tree is malformed")
     # A leaf leads to itself, so every walk can take as many steps as the deepest one needs.
-    children = np.stack([low, high], axis=1) + np.repeat(roots, lengths)[:, None]
     children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
     feature = np.maximum(feature, 0).astype(np.intp)
 
@@ -197,6 +205,8 @@ def _decider(trees: pa.StructArray, sample_size: int, shift: float) -> Decider:
         return _gather(path, node.T).mean(axis=1)
 
     def decide(vectors: np.ndarray) -> dict[str, np.ndarray]:
+        if feature.max() >= vectors.shape[1] or len(threshold) != len(feature):
+            raise ValueError("the trees do not suit the features")
         mean_path = np.concatenate([walk(vectors[some]) for some in slices(len(vectors), _ROWS_PER_WALK)])
         anomaly = np.exp2(-mean_path / typical_path) if typical_path else np.full(len(vectors), 0.5)
         return {"mean_path": mean_path, "anomaly": anomaly, "decision": -anomaly - shift}

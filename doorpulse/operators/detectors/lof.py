@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import materialise
 from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
 from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size
+from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, of_neighbours
 from doorpulse.operators.detectors.search import Searcher
 from doorpulse.operators.spread.arrow import matrix
@@ -36,9 +37,9 @@ _FACTORS = f"{_DENSITIES}, outlier_factor: double, factor_as_new: double"
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group of one row has no neighbours and gets no model."""
-    whole = partial(_fit_whole, contamination=settings.contamination, approximate=settings.approximate_lof)
+    whole = partial(_fit_whole, contamination=settings.contamination)
     return fit_by_size(
-        training,
+        training.all_large() if settings.approximate_lof else training,
         lambda blocks: fit_blocks(blocks.where(F.col("n_samples") > 1), whole, NAME, _FIT_FIELDS),
         partial(_fit_large, contamination=settings.contamination, approximate=settings.approximate_lof),
     )
@@ -73,28 +74,30 @@ def _decisions(distances: np.ndarray, their_k_distance: np.ndarray, their_densit
     return {"mean_reach": mean_reach, "outlier_factor": outlier_factor, "decision": -outlier_factor - shift}
 
 
-def _fit_whole(group: Row, contamination: float, approximate: bool) -> Row:
+def _fit_whole(group: Row, contamination: float) -> Row:
     positions, distances = nearest_others(group["members"]["vector"])
     n, k = positions.shape
     members = group["members"] | _densities(distances, distances[positions, -1])
     members |= _factors(members, members["density"][positions])
     shift = np.quantile(-members["outlier_factor"], contamination)
     members |= {"k": np.full(n, k), "shift": np.full(n, shift), "decision": -members["factor_as_new"] - shift}
-    return {"artifact": {"k": k, "shift": shift, "approximate": approximate, "refs": members}, "decisions": members}
+    return {"artifact": {"k": k, "shift": shift, "approximate": False, "refs": members}, "decisions": members}
 
 
-def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) -> Fit:
+def _fit_large(groups: LargeGroups, failures: Failures, contamination: float, approximate: bool) -> Fit:
     """As ``_fit_whole``, with two fetches along the neighbour graph. Each of its blocks becomes a part."""
 
+    @failures.guard
     def with_densities(block: Row) -> Iterator[Row]:
         members = block["members"]
         yield {**block, "members": members | _densities(members["distance"], of_neighbours(block)["k_distance"])}
 
+    @failures.guard
     def with_factors(block: Row) -> Iterator[Row]:
         their_density = of_neighbours(block)["density"]
         yield {**block, "k": their_density.shape[1], "members": block["own"] | _factors(block["own"], their_density)}
 
-    graph, searched = large_graph(groups, approximate)
+    graph, searched = large_graph(groups, approximate, failures)
     farthest = "transform(members, member -> struct(member.row_id, element_at(member.distance, -1) AS k_distance))"
     fetched = graph.fetch(graph.blocks.selectExpr("block", f"{farthest} AS members"), "k_distance")
     densities = materialise(map_rows(fetched, with_densities, f"block string, members array<struct<{_DENSITIES}>>"))
@@ -109,7 +112,7 @@ def _fit_large(groups: LargeGroups, contamination: float, approximate: bool) ->
         "model_id", "hash(block) AS part", f"struct(k, shift, {approximate} AS approximate, {refs}) AS artifact"
     )
     decisions = to_rows(factors, "k", "shift").selectExpr("*", "-factor_as_new - shift AS decision")
-    return Fit(artifacts, decisions, problems=shifts.selectExpr("model_id", "'' AS problem").limit(0))
+    return Fit(artifacts, decisions, failures.problems(groups.blocks.sparkSession))
 
 
 def load(parts: list[pa.StructScalar]) -> Decider:
@@ -130,8 +133,13 @@ def load(parts: list[pa.StructScalar]) -> Decider:
 
 
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
-    """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks."""
+    """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks.
 
+    The members whose model turns out to be damaged get none.
+    """
+    failures = Failures(queries.sparkSession)
+
+    @failures.guard
     def decide(block: Row) -> Iterator[Row]:
         members, k = block["members"], block["k"]
         theirs = {name: numbers[:, :k] for name, numbers in of_neighbours(block).items()}
@@ -145,7 +153,10 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     )
     n_models, greatest_k = models.agg(F.count("*"), F.max("k")).first()
     refs = ", ".join(f"artifact.refs.{name}" for name in ("row_id", "vector", "k_distance", "density"))
-    graph, searched = nearest(queries, parts.selectExpr("model_id", f"arrays_zip({refs}) AS members"), greatest_k)
+    stored = parts.selectExpr("model_id", f"arrays_zip({refs}) AS members")
+    graph, searched = nearest(queries, stored, greatest_k or 1, failures)
     fetched = graph.fetch(searched, "k_distance", "density")
+    fetched = join_per_key(fetched, models, ["model_id"], "n_parts", n_keys=n_models)
     declared = f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"
-    return to_rows(map_rows(join_per_key(fetched, models, ["model_id"], "n_parts", n_keys=n_models), decide, declared))
+    decided = materialise(map_rows(fetched, decide, declared))
+    return to_rows(decided.join(failures.problems(queries.sparkSession), "model_id", "left_anti"))

@@ -3,8 +3,12 @@
 A group that fits one task is searched there. A larger one is cut into cells. A row's own cell bounds how
 far its neighbours can be, and the row then visits only the cells that reach inside that bound. Nothing
 but its best candidates comes back.
+
+The approximate search cuts groups of every size into small cells, and a row visits only the few nearest of
+those in reach. Its work per row therefore hardly grows with the group.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,7 +21,8 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits, concurrently, materialise, task_count
 from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
-from doorpulse.operators.detectors.cells import HOLDS_COPIES, Cells, build_cells
+from doorpulse.operators.detectors.cells import FIRST_BLOCK, HOLDS_COPIES, Cells, build_cells
+from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.detectors.search import Searcher, closest_per_query, without_self
 from doorpulse.operators.spread.arrow import lists
 from doorpulse.operators.spread.loads import Loads
@@ -25,9 +30,9 @@ from doorpulse.operators.spread.tasks import Columns, Row, concatenate, map_cogr
 
 NEIGHBOURS = 20
 
-# An approximate search visits only cells within this share of the exact bound. The rim of a ball in many
-# dimensions is thin: about half the work is saved, and about one neighbour in two hundred is missed.
-APPROXIMATE_REACH = 0.6
+# The approximate search: the most rows in a cell, which usually has a quarter of that, and the cells a row visits.
+APPROXIMATE_CELL_ROWS = 2048
+APPROXIMATE_PROBES = 12
 
 # A visit is far less work than a row of a fit, so a task takes this many times the usual number.
 _VISITS_PER_BLOCK_ROW = 2
@@ -37,7 +42,7 @@ _ROWS_PER_SCOUT = 16
 
 _BOUNDED = """
     model_id string, cell string, block string,
-    members array<struct<row_id: bigint, vector: array<double>, bound: double, seat: int>>"""
+    members array<struct<row_id: bigint, vector: array<double>, bound: double, probes: double, seat: int>>"""
 _CANDIDATES = """
     model_id string, block string, source string,
     seat array<int>, position array<int>, neighbour_id array<bigint>, distance array<double>, row_id array<bigint>"""
@@ -90,21 +95,28 @@ def nearest_others(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return without_self(np.arange(n), found.positions.reshape(n, -1), found.distances.reshape(n, -1))
 
 
-def large_graph(groups: LargeGroups, approximate: bool) -> tuple[Graph, DataFrame]:
+def large_graph(groups: LargeGroups, approximate: bool, failures: Failures) -> tuple[Graph, DataFrame]:
     """The nearest other rows of every row of the large groups, and the searched blocks, which match its own."""
-    k = NEIGHBOURS + 1
+    cells = own_cells(groups, approximate, failures)
+    return _search(cells.blocks, cells, NEIGHBOURS + 1, failures, skip_self=True), cells.blocks
+
+
+def own_cells(groups: LargeGroups, approximate: bool, failures: Failures) -> Cells:
+    """The groups' cells, with members that are ready to visit one another."""
+    k, cell_rows, probes = NEIGHBOURS + 1, Limits.of(groups.blocks).block_rows, math.inf
+    if approximate:
+        cell_rows, probes = min(cell_rows, APPROXIMATE_CELL_ROWS), APPROXIMATE_PROBES
 
     def bounded(block: Row) -> Iterator[Row]:
         # The neighbours of surplus copies are the first copies, at distance 0.
-        yield _seated(block, 0.0 if block["holds_copies"] else _bounds(block, [block], k))
+        yield _seated(block, 0.0 if block["holds_copies"] else _bounds(block, [block], k), probes)
 
-    cells = build_cells(groups.blocks, k)
-    queries = materialise(map_rows(cells.blocks.selectExpr("*", f"{HOLDS_COPIES} AS holds_copies"), bounded, _BOUNDED))
-    reach = APPROXIMATE_REACH if approximate else 1.0
-    return _search(queries, replace(cells, blocks=queries), k, reach, skip_self=True), queries
+    cells = build_cells(groups.blocks, k, cell_rows, failures)
+    marked = cells.blocks.selectExpr("*", f"{HOLDS_COPIES} AS holds_copies")
+    return replace(cells, blocks=materialise(map_rows(marked, failures.guard(bounded), _BOUNDED)))
 
 
-def nearest(queries: DataFrame, stored: DataFrame, k: int) -> tuple[Graph, DataFrame]:
+def nearest(queries: DataFrame, stored: DataFrame, k: int, failures: Failures) -> tuple[Graph, DataFrame]:
     """For blocks of queries, the ``k`` nearest members of ``stored`` blocks with the same ``model_id``.
 
     Also returns the stored blocks as they were searched, with whichever further fields their members have.
@@ -113,15 +125,15 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int) -> tuple[Graph, DataF
     def bounded(blocks: list[Row], cell: list[Row]) -> Iterator[Row]:
         return (_seated(block, _bounds(block, cell, k)) for block in blocks)
 
-    cells = build_cells(stored, k)
+    cells = build_cells(stored, k, Limits.of(stored).block_rows, failures)
     searched, gathered = concurrently(
         queries.sparkSession, partial(materialise, cells.blocks), lambda: materialise(cells.gather(queries))
     )
     loads = Loads(gathered, "cell", F.size("members"))
-    at_home = loads.deal(gathered, ["block"]).cogroup(loads.copy(searched))
-    queries = materialise(map_cogroups(at_home, bounded, _BOUNDED))
+    at_home = loads.deal(gathered, ["block"]).cogroup(loads.copy(searched.where(f"block = {FIRST_BLOCK}")))
+    queries = materialise(map_cogroups(at_home, failures.guard(bounded), _BOUNDED))
     cells = replace(cells, blocks=searched, n_rows=max(cells.n_rows, loads.total))
-    return _search(queries, cells, k, reach=1.0, skip_self=False), searched
+    return _search(queries, cells, k, failures, skip_self=False), searched
 
 
 def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFrame:
@@ -132,9 +144,13 @@ def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFra
         positions, distances = nearest_others(group["members"]["vector"])
         yield {**group, "members": {"row_id": row_ids, "neighbour_id": row_ids[positions], "distance": distances}}
 
+    spark, training = training.small.sparkSession, training.all_large() if approximate else training
     graph = map_rows(training.small.select("model_id", "members"), search, f"model_id string, {_NEIGHBOURS}")
     if training.large is not None:
-        graph = graph.unionByName(large_graph(training.large, approximate)[0].blocks.select(*graph.columns))
+        failures = Failures(spark)
+        graph = graph.unionByName(large_graph(training.large, approximate, failures)[0].blocks.select(*graph.columns))
+        if failed := failures.problems(spark).first():
+            raise RuntimeError(f"the search of {failed.model_id} failed with {failed.problem}")
     edges = to_rows(graph).selectExpr("model_id", "row_id", "posexplode(arrays_zip(neighbour_id, distance))")
     return edges.selectExpr("model_id", "row_id", "pos + 1 AS neighbour_no", "col.*")
 
@@ -146,25 +162,30 @@ def _bounds(block: Row, home: list[Row], k: int) -> np.ndarray | float:
     return Searcher(home[0]["members"]["vector"], k).search(block["members"]["vector"]).distances[k - 1 :: k]
 
 
-def _seated(block: Row, bounds: np.ndarray | float) -> Row:
-    """Give each member its ``seat`` in the block, to which candidates return, and its ``bound``."""
-    n = len(block["members"]["row_id"])
-    return {**block, "members": {**block["members"], "bound": np.full(n, bounds), "seat": np.arange(n)}}
+def _seated(block: Row, bounds: np.ndarray | float, probes: float = math.inf) -> Row:
+    """Give each member its ``seat`` in the block, to which candidates return, its ``bound`` and its ``probes``.
+
+    A member without a bound has too few neighbours at home, and may visit every cell to be sure of enough.
+    """
+    bounds = np.full(len(block["members"]["row_id"]), bounds)
+    added = {"bound": bounds, "probes": np.where(np.isfinite(bounds), probes, np.inf), "seat": np.arange(len(bounds))}
+    return {**block, "members": block["members"] | added}
 
 
-def _search(queries: DataFrame, cells: Cells, k: int, reach: float, skip_self: bool) -> Graph:
+def _search(queries: DataFrame, cells: Cells, k: int, failures: Failures, skip_self: bool) -> Graph:
     scouts = queries.withColumn("members", F.expr(f"slice(members, 1, int(ceil(size(members) / {_ROWS_PER_SCOUT})))"))
     limit = _VISITS_PER_BLOCK_ROW * Limits.of(queries).block_rows
-    loads = Loads(cells.in_reach(scouts, reach), "cell", _ROWS_PER_SCOUT * F.size("members"), limit)
-    visits = loads.deal(cells.in_reach(queries, reach), ["block"])
-    meetings = visits.cogroup(loads.copy(cells.blocks.where(f"NOT {HOLDS_COPIES}")))
-    candidates = map_cogroups(meetings, partial(_candidates, k=k), _CANDIDATES)
+    loads = Loads(cells.visits(scouts), "source", _ROWS_PER_SCOUT * F.size("members"), limit)
+    sources = cells.blocks.where(f"NOT {HOLDS_COPIES}").withColumn("source", F.col("block"))
+    meetings = loads.deal(cells.visits(queries), ["block"]).cogroup(loads.copy(sources))
+    candidates = map_cogroups(meetings, failures.guard(partial(_candidates, k=k)), _CANDIDATES)
     by_block = candidates.repartition(task_count(queries, cells.n_rows), "block").groupBy("model_id", "block")
-    return Graph(materialise(map_groups(by_block, partial(_choose, k=k, skip_self=skip_self), _GRAPH)), cells.n_rows)
+    choose = failures.guard(partial(_choose, k=k, skip_self=skip_self))
+    return Graph(materialise(map_groups(by_block, choose, _GRAPH)), cells.n_rows)
 
 
 def _candidates(visits: list[Row], cell: list[Row], k: int) -> Iterator[Row]:
-    """Search a cell for all its visitors at once, and address what is found to the blocks they came from."""
+    """Search a block for all its visitors at once, and address what is found to the blocks they came from."""
     visitors = concatenate([visit["members"] for visit in visits])
     last_visitors = np.cumsum([len(visit["members"]["seat"]) for visit in visits]) - 1
     for source in cell:

@@ -5,30 +5,34 @@ minimise the weighted sum of the kernel over all pairs. A row's ``pull`` is the
 its vector. The weights are optimal when no row that can lose weight has a greater pull than a row that
 can gain some; ``rho`` is the pull at that divide, and a decision is the pull minus ``rho``.
 
-A large group is solved in passes. It starts from the solutions of its random blocks. Each pass takes
-the pull of every row, picks the rows whose pull lies between the two sides of the divide, and re-solves
-those in bounded working sets. Each set treats its own change as if all sets made it (Ma et al., 2015),
-so the changes can safely be added. The band of contested rows narrows with every pass.
+A large group is solved in passes, after its equal vectors are folded into rows whose ``capacity`` for weight is
+their number. It starts from the solutions of random blocks. Each pass picks the rows that lie on the wrong side of
+the divide or on it, and re-solves those in bounded working sets. Each set treats its own change as if all sets made
+it (Ma et al., 2015), so the changes can safely be added. Every row keeps its pull and adds only that of the weights
+that moved. Passes go on until the group has converged, or has stopped gaining, which fails its fit.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, materialise
+from doorpulse.cluster import Limits, ScratchTable, materialise, store, task_count
 from doorpulse.functions.numeric import share_of
-from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
+from doorpulse.operators.blocks import Census, LargeGroups, TrainingSet, to_rows, usual_block_rows
 from doorpulse.operators.detectors.base import Decider, Fit, fit_blocks, fit_by_size, on_vectors
+from doorpulse.operators.detectors.failures import Failures
+from doorpulse.operators.detectors.kernel import kernel_sums, optimise
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
-from doorpulse.operators.spread.lookup import ModelLookup
-from doorpulse.operators.spread.ranking import top_rows
-from doorpulse.operators.spread.tasks import Row, map_groups, map_rows, slices, take
+from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
+from doorpulse.operators.spread.tasks import Columns, Row, map_groups, take
 from doorpulse.settings import Settings
 
 NAME = "one_class_svm"
@@ -41,29 +45,30 @@ _SOLVER_OVERLAP = 1e-11
 _START_OVERLAP = 1e-6
 CONVERGED_OVERLAP = 2e-7
 
-MAX_PASSES = 40
-_MAX_STEPS = 200_000
-
-# The share of a working set that equal rows with equal weights may fill.
-_SHARE_OF_COPIES = 0.05
+# A large group has stalled after so many passes in a row that each lowered its objective by less than this share.
+IDLE_PASSES = 5
+LEAST_GAIN = 1e-13
 
 # Training decisions are cut to this many decimals. That removes the last-bit differences which matrix
 # products leave between equal vectors, and the solver's residue on rows that lie on the boundary.
 _DECIMALS = 10
 
-_PAIRS_PER_TILE = 1 << 15
-_SUPPORT_PER_TILE = 512
-_CACHED_PAIRS = 1 << 24
-_BYTES_PER_NUMBER = 9
+_BYTES_PER_NUMBER = 10
 
 _ROW = ["model_id", "row_id"]
-_SUPPORT = "model_id string, gamma double, members array<struct<row_id: bigint, vector: array<double>, alpha: double>>"
+_CHANGES = """
+    model_id string, working_set int, gamma double,
+    members array<struct<row_id: bigint, vector: array<double>, alpha: double, change: double>>"""
 
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
-    """A group that has not converged keeps its best weights and is reported as a problem."""
-    nu = settings.contamination
-    return fit_by_size(training, partial(_fit_small, nu=nu), partial(_fit_large, nu=nu))
+    """A group that does not converge is reported as a problem and gets no model."""
+    whole = partial(_fit_whole, nu=settings.contamination)
+    return fit_by_size(
+        training,
+        lambda blocks: fit_blocks(blocks, whole, NAME, _FIT_FIELDS),
+        partial(_fit_large, nu=settings.contamination),
+    )
 
 
 def summarise(fitted: Fit) -> DataFrame:
@@ -81,165 +86,181 @@ def summarise(fitted: Fit) -> DataFrame:
     return weights.join(parameters, "model_id").select("model_id", "n_samples", "gamma", "rho", objective, "support")
 
 
-def _gamma(block: Row) -> float:
+def _gamma(n_varying: int) -> float:
     """One over the features times the variance of all entries. Standardised, each varying feature adds 1."""
-    return 1 / max(block["n_varying"], 1)
-
-
-def _as_factors(vectors: np.ndarray) -> np.ndarray:
-    return np.column_stack([vectors, np.ones(len(vectors)), (vectors * vectors).sum(axis=1)])
-
+    return 1 / max(n_varying, 1)
 
-def _kernel_with(others: np.ndarray, gamma: float) -> Callable[[np.ndarray], np.ndarray]:
-    """The kernel between vectors, given ``_as_factors``, and ``others``, as one matrix product."""
-    weights = np.vstack([2 * gamma * others.T, -gamma * (others * others).sum(axis=1), np.full(len(others), -gamma)])
-    weights = np.ascontiguousarray(weights)
 
-    def kernel(factors: np.ndarray) -> np.ndarray:
-        exponents = factors @ weights
-        return np.exp(exponents, out=exponents)
+def _solve(rows: Columns, nu: float, gamma: float, overlap: float) -> Columns:
+    """The weights and pulls of rows taken as a group of their own, starting from the outermost."""
+    vectors, n = rows["vector"], rows["capacity"].sum()
+    outermost = np.argsort(-(vectors * vectors).sum(axis=1), kind="stable")
+    alpha, capacity = np.empty(len(vectors)), rows["capacity"][outermost]
+    alpha[outermost] = np.clip(nu * n - (np.cumsum(capacity) - capacity), 0, capacity)
+    pull = kernel_sums(vectors, vectors[alpha > 0], alpha[alpha > 0], gamma)
+    return optimise(rows | {"alpha": alpha, "pull": pull}, gamma, overlap * n, max(overlap, CONVERGED_OVERLAP) * n)
 
-    return kernel
 
-
-def _pull(vectors: np.ndarray, support: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
-    pull, tile = np.zeros(len(vectors)), _PAIRS_PER_TILE // min(len(support), _SUPPORT_PER_TILE)
-    factors = _as_factors(vectors)
-    for some in slices(len(support), _SUPPORT_PER_TILE):
-        kernel = _kernel_with(support[some], gamma)
-        pull += np.concatenate([kernel(factors[rows]) @ alpha[some] for rows in slices(len(vectors), tile)])
-    return pull
+def _fit_whole(group: Row, nu: float) -> Row:
+    gamma = _gamma(group["n_varying"])
+    members = _solve(group["members"] | {"capacity": np.ones(group["n_samples"])}, nu, gamma, _SOLVER_OVERLAP)
+    alpha, pull = members["alpha"], members["pull"]
+    rho = (pull[alpha < 1].min() + pull[alpha > 0].max()) / 2
+    members["decision"] = np.round(pull - rho, _DECIMALS)
+    return {"artifact": {"gamma": gamma, "rho": rho, "support": take(members, alpha > 0)}, "decisions": members}
 
 
-def _optimise(
-    vectors: np.ndarray, alpha: np.ndarray, pull: np.ndarray, gamma: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Move weight between two rows at a time, chosen for the greatest gain (Fan, Chen and Lin, 2005)."""
-    alpha, pull, kernel, factors = alpha.copy(), pull.copy(), _kernel_with(vectors, gamma), _as_factors(vectors)
-    kernel_row = lru_cache(maxsize=_CACHED_PAIRS // len(vectors))(lambda row: kernel(factors[row : row + 1])[0])
-    cannot_take, cannot_give = np.where(alpha < 1, 0, np.inf), np.where(alpha > 0, 0, np.inf)
-    for _ in range(_MAX_STEPS):
-        taker = int((pull + cannot_take).argmin())
-        overlap = np.maximum(pull - cannot_give - (pull[taker] + cannot_take[taker]), 0)
-        if not overlap.max() > tolerance:
+def _fit_large(groups: LargeGroups, failures: Failures, nu: float) -> Fit:
+    census = groups.census
+    folded = groups.vectors("n_samples", "n_varying").groupBy("model_id", "n_samples", "n_varying", "vector")
+    state = ScratchTable(
+        folded.agg(F.min("row_id").alias("row_id"), F.count("*").cast("double").alias("capacity"))
+        .withColumns({"alpha": F.lit(0.0), "pull": F.lit(0.0)})
+        .repartition(task_count(groups.blocks, census.n_rows), "row_id")
+    )
+    changes, divides = _start(state.rows, census, nu, failures), None
+    for pass_no in count(1):
+        _apply(changes, state, failures)
+        divides = store(_divides(state.rows, divides))
+        unsettled = divides.where(f"NOT converged AND idle_passes < {IDLE_PASSES}")
+        unsettled = unsettled.join(failures.problems(divides.sparkSession), "model_id", "left_anti")
+        if unsettled.isEmpty():
             break
-        curvature = np.maximum(2 - 2 * kernel_row(taker), 1e-12)
-        giver = int((overlap * overlap / curvature).argmax())
-        moved = min(overlap[giver] / curvature[giver], 1 - alpha[taker], alpha[giver])
-        pull += moved * (kernel_row(taker) - kernel_row(giver))
-        for row, change in ((taker, moved), (giver, -moved)):
-            alpha[row] += change
-            cannot_take[row], cannot_give[row] = (0 if alpha[row] < 1 else np.inf), (0 if alpha[row] > 0 else np.inf)
-    return alpha, pull
+        changes = _improve(census.join(state.rows.drop("n_samples"), unsettled), census, pass_no, failures)
 
+    rho = (F.col("least_taker") + F.col("greatest_giver")) / 2
+    solved = census.join(state.rows.drop("n_samples"), divides.select("model_id", "n_samples", rho.alias("rho")))
+    per_vector = solved.selectExpr(
+        "model_id", "vector", "capacity", "alpha / capacity AS alpha", f"round(pull - rho, {_DECIMALS}) AS decision"
+    )
+    unfolded = join_per_key(groups.vectors(), per_vector, ["model_id", "vector"], "capacity", n_keys=census.n_rows)
+    problem = F.format_string("not converged: pulls overlap by %.3e", F.col("greatest_giver") - F.col("least_taker"))
+    fitted = Fit(
+        materialise(_as_parts(solved.where("alpha > 0"), census)),
+        store(unfolded.select(*_ROW, "alpha", "decision")),
+        divides.where("NOT converged").select("model_id", problem.alias("problem")),
+    )
+    state.remove()
+    return fitted
 
-def _solve(block: Row, nu: float, overlap: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and pulls of a block taken as a group of its own, starting from its outermost rows."""
-    vectors, gamma, n = block["members"]["vector"], _gamma(block), len(block["members"]["row_id"])
-    alpha = np.empty(n)
-    alpha[np.argsort(-(vectors * vectors).sum(axis=1), kind="stable")] = np.clip(nu * n - np.arange(n), 0, 1)
-    pull = _pull(vectors, vectors[alpha > 0], alpha[alpha > 0], gamma)
-    return _optimise(vectors, alpha, pull, gamma, overlap * n)
 
+def _columns(working_set: pa.Table) -> Columns:
+    ordered = working_set.sort_by("row_id")
+    numbers = {name: ordered[name].to_numpy() for name in ("row_id", "capacity", "alpha", "pull")}
+    return numbers | {"vector": matrix(ordered["vector"])}
 
-def _fit_small(blocks: DataFrame, nu: float) -> Fit:
-    fitted = fit_blocks(blocks, partial(_fit_whole, nu=nu), NAME, _FIT_FIELDS)
-    return fitted._replace(problems=fitted.problems.unionByName(_unconverged(_divides(fitted.decisions, "decision"))))
 
+def _changes(key: tuple, gamma: float, before: Columns, after: Columns) -> Iterator[Row]:
+    change = after["alpha"] - before["alpha"]
+    if change.any():
+        members = take(after | {"change": change}, change != 0)
+        yield {"model_id": key[0], "working_set": key[1], "gamma": gamma, "members": members}
 
-def _fit_whole(group: Row, nu: float) -> Row:
-    alpha, pull = _solve(group, nu, _SOLVER_OVERLAP)
-    rho = (pull[alpha < 1].min() + pull[alpha > 0].max()) / 2
-    members = group["members"] | {"alpha": alpha, "decision": np.round(pull - rho, _DECIMALS)}
-    return {"artifact": {"gamma": _gamma(group), "rho": rho, "support": take(members, alpha > 0)}, "decisions": members}
 
+def _start(rows: DataFrame, census: Census, nu: float, failures: Failures) -> DataFrame:
+    """The first weights: those that random blocks of rows would have as groups of their own."""
 
-def _divides(rows: DataFrame, pull: str) -> DataFrame:
-    """Per group, the least pull that can take weight and the greatest that can give some."""
-    divides = rows.groupBy("model_id").agg(
-        F.expr("count(*) AS n_samples"),
-        F.expr(f"min({pull}) FILTER (WHERE alpha < 1) AS least_taker"),
-        F.expr(f"max({pull}) FILTER (WHERE alpha > 0) AS greatest_giver"),
-    )
-    return divides.selectExpr("*", f"greatest_giver - least_taker <= {CONVERGED_OVERLAP} * n_samples AS converged")
+    @failures.guard
+    def solve(key: tuple, block: pa.Table) -> Iterator[Row]:
+        members, gamma = _columns(block), _gamma(key[2])
+        return _changes(key, gamma, members, _solve(members, nu, gamma, _START_OVERLAP))
 
+    keys = ["model_id", "working_set", "n_varying"]
+    blocks = rows.withColumn("working_set", share_of("n_samples", usual_block_rows(rows), "row_id"))
+    return map_groups(blocks.repartition(task_count(rows, census.n_rows), *keys).groupBy(*keys), solve, _CHANGES)
 
-def _unconverged(divides: DataFrame) -> DataFrame:
-    problem = F.format_string("not converged: pulls overlap by %.3e", F.col("greatest_giver") - F.col("least_taker"))
-    return divides.where("NOT converged").select("model_id", problem.alias("problem"))
-
-
-def _fit_large(groups: LargeGroups, nu: float) -> Fit:
-    def start(block: Row) -> Iterator[Row]:
-        alpha = _solve(block, nu, _START_OVERLAP)[0]
-        yield {**block, "gamma": _gamma(block), "members": take(block["members"] | {"alpha": alpha}, alpha > 0)}
-
-    support = to_rows(map_rows(groups.blocks.drop("scaler"), start, _SUPPORT), "gamma")
-    for pass_no in range(1, MAX_PASSES + 1):
-        support = materialise(support)
-        parts = materialise(_as_parts(groups, support))
-        pulls = decide_in_parts(groups.blocks, parts).withColumnRenamed("decision", "pull")
-        rows = materialise(pulls.join(support.select(*_ROW, "alpha"), _ROW, "left").fillna(0.0, ["alpha"]))
-        divides = materialise(_divides(rows, "pull"))
-        contested = divides.where("NOT converged")
-        if pass_no == MAX_PASSES or contested.isEmpty():
-            break
-        support = _improve(groups, support, groups.census.join(rows, contested), pass_no)
 
-    rho = (F.col("least_taker") + F.col("greatest_giver")) / 2
-    return Fit(
-        groups.census.join(parts, divides).withColumn("artifact", F.col("artifact").withField("rho", rho)),
-        groups.census.join(rows, divides).withColumn("decision", F.round(F.col("pull") - rho, _DECIMALS)),
-        _unconverged(divides),
-    )
+def _improve(rows: DataFrame, census: Census, pass_no: int, failures: Failures) -> DataFrame:
+    """The weights that move when the contested ones among ``rows`` are solved again."""
 
+    @failures.guard
+    def solve(key: tuple, working_set: pa.Table) -> Iterator[Row]:
+        members, (n_varying, n_samples, n_sets) = _columns(working_set), key[2:]
+        needed = CONVERGED_OVERLAP / 4 * n_samples / n_sets
+        solved = optimise(members | {"pull": members["pull"] / n_sets}, _gamma(n_varying), needed / 25, needed)
+        return _changes(key, _gamma(n_varying), members, solved)
 
-def _as_parts(groups: LargeGroups, support: DataFrame) -> DataFrame:
-    """Support vectors as stored artifacts of bounded size. With ``rho`` still 0, their decision is the pull."""
-    sizes = support.groupBy("model_id").agg(F.count("*").alias("n_samples"))
-    listed = F.collect_list(F.struct("vector", "alpha")).alias("support")
-    return (
-        groups.census.join(support, sizes)
-        .groupBy("model_id", share_of("n_samples", Limits.of(support).block_rows, "row_id").alias("part"), "gamma")
-        .agg(F.struct("gamma", F.lit(0.0).alias("rho"), listed).alias("artifact"))
+    # Any row between the two sides of the divide may come to matter, so all of them take part if one set holds them.
+    block_rows = Limits.of(rows).block_rows
+    band = rows.where("pull BETWEEN least_taker AND greatest_giver")
+    is_contested = F.expr("(alpha < capacity AND pull <= divide) OR (alpha > 0 AND pull >= divide)")
+    sizes = band.groupBy("model_id", "n_samples").agg(
+        (F.count("*") <= block_rows).alias("all_fit"), F.ceil(F.count_if(is_contested) / block_rows).alias("n_sets")
     )
+    keys = ["model_id", "working_set", "n_varying", "n_samples", "n_sets"]
+    working_sets = (
+        census.join(band.drop("n_samples"), sizes)
+        .where(F.col("all_fit") | is_contested)
+        .withColumn("working_set", share_of("n_sets", 1, "row_id", F.lit(pass_no)))
+        .select(*keys, "row_id", "vector", "capacity", "alpha", "pull")
+    )
+    return map_groups(working_sets.groupBy(*keys), solve, _CHANGES)
 
 
-def _contested(rows: DataFrame, block_rows: int) -> DataFrame:
-    """The rows to solve again: those whose pull lies between the two sides of the divide.
+def _apply(changes: DataFrame, state: ScratchTable, failures: Failures) -> None:
+    """Give rows their new weights, and add the pull of the weight that moved.
 
-    Copies of a vector can stand in for each other, and a heap of them would thin out every working set.
-    So only a few take part in a pass. The others keep their weights and are tested again in the next.
+    If a group's changes are too many for one task, they are applied in rounds.
     """
-    band = rows.where("pull BETWEEN least_taker AND greatest_giver")
-    alike = [F.col("pull").cast("float"), "model_id", F.floor("alpha") + F.ceil("alpha")]
-    return top_rows(band, alike, ["row_id"], math.ceil(block_rows * _SHARE_OF_COPIES))
 
+    @failures.guard_lookup
+    def load_changes(parts: pa.Table) -> Evaluator:
+        moved = pc.list_flatten(parts.sort_by("working_set")["members"]).combine_chunks()
+        vectors, change = matrix(moved.field("vector")), moved.field("change").to_numpy()
+        gamma = parts["gamma"][0].as_py()
 
-def _improve(groups: LargeGroups, support: DataFrame, rows: DataFrame, pass_no: int) -> DataFrame:
-    """The support vectors after the contested ones among ``rows`` have been solved again."""
-    block_rows = Limits.of(support).block_rows
-    band = materialise(_contested(rows, block_rows))
-    sizes = band.groupBy("model_id", "n_samples").agg(F.count("*").alias("n_contested"))
+        def update(rows: pa.Table) -> dict:
+            new_alpha = moved.field("alpha").take(pc.index_in(rows["row_id"], moved.field("row_id")))
+            added_pull = kernel_sums(matrix(rows["vector"]), vectors, change, gamma)
+            return {"alpha": pc.coalesce(new_alpha, rows["alpha"]), "pull": rows["pull"].to_numpy() + added_pull}
 
-    def solve(key: tuple, working_set: pa.Table) -> Iterator[Row]:
-        group, working_set = dict(zip(keys, key)), working_set.sort_by("row_id")
-        n_sets, vectors = -(-group["n_contested"] // block_rows), matrix(working_set["vector"])
-        alpha, pull = working_set["alpha"].to_numpy(), working_set["pull"].to_numpy() / n_sets
-        tolerance = CONVERGED_OVERLAP / 100 * group["n_samples"] / n_sets
-        alpha = _optimise(vectors, alpha, pull, _gamma(group), tolerance)[0]
-        members = {"row_id": working_set["row_id"].to_numpy(), "vector": vectors, "alpha": alpha}
-        yield {**group, "gamma": _gamma(group), "members": take(members, alpha > 0)}
-
-    keys = ["model_id", "working_set", "n_samples", "n_varying", "n_contested"]
-    working_sets = (
-        groups.census.join(band.select(*_ROW, "alpha", "pull"), sizes)
-        .join(groups.vectors("n_varying"), _ROW)
-        .withColumn("working_set", share_of("n_contested", block_rows, "row_id", F.lit(pass_no)))
-        .groupBy(*keys)
+        return update
+
+    stored = ScratchTable(changes)
+    sizes = stored.rows.groupBy("model_id").agg(
+        F.expr(f"{_BYTES_PER_NUMBER} * sum(size(flatten(members.vector))) AS bytes"), F.count("*").alias("n_sets")
+    )
+    all_bytes, most_bytes, most_sets = sizes.agg(F.sum("bytes"), F.max("bytes"), F.max("n_sets")).fillna(0).first()
+    n_rounds = min(math.ceil(most_bytes / Limits.of(changes).broadcast_bytes), most_sets)
+    for round_no in range(n_rounds):
+        parts = stored.rows.where(F.pmod(F.col("working_set") + F.crc32("model_id"), n_rounds) == round_no)
+        lookup = ModelLookup(parts, "model_id", all_bytes // n_rounds)
+        state.replace(lookup.apply(state.rows, load_changes, "alpha double, pull double", ["alpha", "pull"]))
+        lookup.release()
+    stored.remove()
+
+
+def _divides(rows: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Per group, the least pull that can take weight, the greatest that can give some, and how the passes fare."""
+    divides = rows.groupBy("model_id", "n_samples").agg(
+        F.expr("min(pull) FILTER (WHERE alpha < capacity) AS least_taker"),
+        F.expr("max(pull) FILTER (WHERE alpha > 0) AS greatest_giver"),
+        # Summed as decimals, so that the choice of rows never depends on their order.
+        F.expr("double(avg(try_cast(pull AS decimal(38, 14))) FILTER (WHERE alpha > 0 AND alpha < capacity)) AS free"),
+        F.expr("sum(alpha * pull) / 2 AS objective"),
+    )
+    idle_passes = "0"
+    if previous is not None:
+        divides = divides.join(previous.selectExpr("model_id", "struct(objective, idle_passes) AS last"), "model_id")
+        idle_passes = f"IF(objective < last.objective * (1 - {LEAST_GAIN}), 0, last.idle_passes + 1)"
+    return divides.selectExpr(
+        *("model_id", "n_samples", "least_taker", "greatest_giver", "objective"),
+        "least(greatest(coalesce(free, (least_taker + greatest_giver) / 2), least_taker), greatest_giver) AS divide",
+        f"greatest_giver - least_taker <= {CONVERGED_OVERLAP} * n_samples IS TRUE AS converged",
+        f"{idle_passes} AS idle_passes",
+    )
+
+
+def _as_parts(support: DataFrame, census: Census) -> DataFrame:
+    """Support vectors as stored artifacts of bounded size."""
+    sizes = support.groupBy("model_id").agg(F.count("*").alias("n_samples"))
+    gamma, listed = F.expr("1 / greatest(n_varying, 1) AS gamma"), F.collect_list(F.struct("vector", "alpha"))
+    part = share_of("n_samples", Limits.of(support).block_rows, "row_id")
+    return (
+        census.join(support.drop("n_samples"), sizes)
+        .groupBy("model_id", part.alias("part"), "n_varying", "rho")
+        .agg(F.struct(gamma, "rho", listed.alias("support")).alias("artifact"))
     )
-    solved = to_rows(map_groups(working_sets, solve, _SUPPORT), "gamma")
-    return support.join(band, _ROW, "left_anti").unionByName(solved)
 
 
 def load(parts: list[pa.StructScalar]) -> Decider:
@@ -247,19 +268,21 @@ def load(parts: list[pa.StructScalar]) -> Decider:
     support = pa.concat_arrays([part["support"].values for part in parts])
     gamma, rho = parts[0]["gamma"].as_py(), parts[0]["rho"].as_py()
     vectors, alpha = matrix(support.field("vector")), support.field("alpha").to_numpy()
-    return lambda queries: {"decision": _pull(queries, vectors, alpha, gamma) - rho}
+    return lambda queries: {"decision": kernel_sums(queries, vectors, alpha, gamma) - rho}
 
 
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks.
 
-    The pulls of a model's parts add up, so models too large to broadcast are applied part by part.
+    The pulls of a model's parts add up, so models too large to broadcast are applied part by part. The decision
+    is null if the model turns out to be damaged.
     """
+    guarded = Failures(queries.sparkSession).guard_lookup(on_vectors(load))
     n_numbers = F.expr("zeroifnull(sum(size(flatten(artifact.support.vector))))")
     n_parts, size_bytes = parts.agg(F.count("*"), _BYTES_PER_NUMBER * n_numbers).first()
     if size_bytes <= Limits.of(parts).broadcast_bytes:
         lookup = ModelLookup(parts.select("model_id", "artifact"), "model_id", size_bytes)
-        return lookup.apply(to_rows(queries), on_vectors(load), DECISION_FIELDS, dropped=["vector"])
+        return lookup.apply(to_rows(queries), guarded, DECISION_FIELDS, dropped=["vector"])
 
     pieces = parts.select("model_id", F.concat_ws("/", "part", "model_id").alias("piece"), "artifact")
     models = pieces.groupBy("model_id").agg(
@@ -267,6 +290,7 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     )
     with_pieces = join_per_key(queries, models, ["model_id"], "n_parts", n_keys=n_parts)
     visits = to_rows(with_pieces.withColumn("piece", F.explode("pieces")), "rho", "piece")
-    unshifted = pieces.select("piece", F.col("artifact").withField("rho", F.lit(0.0)).alias("artifact"))
-    pulls = ModelLookup(unshifted, "piece").apply(visits, on_vectors(load), DECISION_FIELDS, ["vector", "piece"])
-    return pulls.groupBy(*_ROW).agg((F.sum("decision") - F.max("rho")).alias("decision"))
+    unshifted = pieces.withColumn("artifact", F.col("artifact").withField("rho", F.lit(0.0)))
+    pulls = ModelLookup(unshifted, "piece").apply(visits, guarded, DECISION_FIELDS, ["vector", "piece"])
+    decision = F.when(F.count("decision") == F.count("*"), F.sum("decision") - F.max("rho"))
+    return pulls.groupBy(*_ROW).agg(decision.alias("decision"))

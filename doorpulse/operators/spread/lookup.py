@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,10 +28,15 @@ class ModelLookup:
     def __init__(self, models: DataFrame, key: str, size_bytes: int | None = None):
         self._models = models
         self._key = key
-        self._broadcast = None
-        if size_bytes is not None and size_bytes <= Limits.of(models).broadcast_bytes:
+        self.is_broadcast = size_bytes is not None and size_bytes <= Limits.of(models).broadcast_bytes
+        if self.is_broadcast:
             self._broadcast = models.sparkSession.sparkContext.broadcast(models.toArrow())
 
+    def release(self) -> None:
+        """Free the executors' copies, once all results of ``apply`` are stored."""
+        if self.is_broadcast:
+            self._broadcast.destroy()
+
     def apply(
         self, rows: DataFrame, load: Callable[[pa.Table], Evaluator], added: str, dropped: Sequence[str] = ()
     ) -> DataFrame:
@@ -42,37 +48,52 @@ class ModelLookup:
         kept = [field for field in rows.schema.toNullable() if field.name not in dropped]
         schema = StructType(kept + StructType.fromDDL(added).fields)
         arrow_schema = to_arrow_schema(schema)
+        if self.is_broadcast:
+            answer = self._answerer(load, arrow_schema)
 
-        def extend(batch: pa.Table, evaluate: Evaluator | None) -> pa.Table:
-            columns = dict(zip(batch.column_names, batch.columns)) | (evaluate(batch) if evaluate else {})
-            arrays = [columns[f.name] if f.name in columns else pa.nulls(len(batch), f.type) for f in arrow_schema]
-            return pa.Table.from_arrays(arrays, schema=arrow_schema)
-
-        if self._broadcast is not None:
-            return self._in_place(rows, load, extend, schema)
-        return self._by_shuffle(materialise(rows), load, extend, schema)
+            def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in filter(len, batches):
+                    yield from answer(batch).to_batches()
 
-    def _in_place(self, rows: DataFrame, load: Callable, extend: Callable, schema: StructType) -> DataFrame:
-        broadcast, key = self._broadcast, self._key
+            return rows.mapInArrow(in_place, schema)
 
-        def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            models = broadcast.value
-            model_rows = dict(positions_by_key(models[key].combine_chunks()))
-            loaded = {}
-            for batch in batches:
-                answers = []
-                for name, positions in positions_by_key(batch[key]):
-                    if name in model_rows and name not in loaded:
-                        loaded[name] = load(pa.concat_tables(models.slice(row, 1) for row in model_rows[name]))
-                    answers.append(extend(pa.table(batch.take(positions)), loaded.get(name)))
-                if answers:
-                    yield from pa.concat_tables(answers).combine_chunks().to_batches()
-
-        return rows.mapInArrow(evaluate, schema)
-
-    def _by_shuffle(self, rows: DataFrame, load: Callable, extend: Callable, schema: StructType) -> DataFrame:
-        def evaluate(share: pa.Table, model: pa.Table) -> pa.Table:
-            return extend(share, load(model) if len(share) and len(model) else None)
+        def by_share(share: pa.Table, model: pa.Table) -> pa.Table:
+            return _extend(share, load(model) if len(share) and len(model) else None, arrow_schema)
 
+        rows = materialise(rows)
         loads = Loads(rows, self._key, F.lit(1))
-        return loads.deal(rows, rows.columns).cogroup(loads.copy(self._models)).applyInArrow(evaluate, schema)
+        return loads.deal(rows, rows.columns).cogroup(loads.copy(self._models)).applyInArrow(by_share, schema)
+
+    def column(self, row: Column, load: Callable[[pa.Table], Evaluator], added: str) -> Column:
+        """For broadcast models, the ``added`` columns as a struct, from a struct with the key and the inputs."""
+        schema = StructType.fromDDL(added)
+        answer = self._answerer(load, to_arrow_schema(schema))
+
+        def evaluate(rows: pa.Array) -> pa.Array:
+            return answer(pa.RecordBatch.from_struct_array(rows)).to_struct_array().combine_chunks()
+
+        return F.arrow_udf(evaluate, schema)(row)
+
+    def _answerer(self, load: Callable, schema: pa.Schema) -> Callable[[pa.RecordBatch], pa.Table]:
+        """Answers a batch in its own order. A task loads each model once."""
+        broadcast, key, model_rows, loaded = self._broadcast, self._key, {}, {}
+
+        def answer(batch: pa.RecordBatch) -> pa.Table:
+            models = broadcast.value
+            if not model_rows:
+                model_rows.update(positions_by_key(models[key].combine_chunks()))
+            answers, order = [], []
+            for name, positions in positions_by_key(batch[key]):
+                if name in model_rows and name not in loaded:
+                    loaded[name] = load(pa.concat_tables(models.slice(row, 1) for row in model_rows[name]))
+                answers.append(_extend(pa.table(batch.take(positions)), loaded.get(name), schema))
+                order.append(positions)
+            return pa.concat_tables(answers).take(np.argsort(np.concatenate(order)))
+
+        return answer
+
+
+def _extend(rows: pa.Table, evaluate: Evaluator | None, schema: pa.Schema) -> pa.Table:
+    columns = dict(zip(rows.column_names, rows.columns)) | (evaluate(rows) if evaluate else {})
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(len(rows), field.type) for field in schema]
+    return pa.Table.from_arrays(arrays, schema=schema)

@@ -66,7 +66,7 @@ class Settings:
     levels: whether models are trained per door (individual), per operation (unified) or both.
     excluded_features: features that training leaves out although the table has them.
     contamination: the share of training rows that a detector treats as outliers.
-    approximate_lof: let the neighbour search of very large groups miss a few far neighbours, for speed.
+    approximate_lof: search only the nearest cells for neighbours, which misses a few but stays near-linear.
     train_days: how far training looks back; None trains on all rows.
     calibrated: score on each model's own training scale, so that only unusual rows score high.
     platform: the station and line whose models to score with, if the store holds a whole network's.

@@ -2,14 +2,16 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doorpulse.operators.blocks import MEMBERS, to_rows
+from doorpulse.operators.blocks import MEMBERS, Census, LargeGroups, to_rows
 from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.detectors import cells, forest, lof, neighbours, svm
+from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.groups import fit_status, in_groups
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import Training, train
@@ -77,7 +79,7 @@ def test_ties_on_a_grid_go_to_the_lower_id_across_cells(spark, limit):
     grid = np.random.default_rng(0).permutation([[x, y] for x in range(25) for y in range(25)]).astype(float)
     queries = np.vstack([grid[:100], [[1e6, -1e6], [12.5, 12.5]]])
 
-    graph, searched = neighbours.nearest(in_blocks(spark, queries), in_blocks(spark, grid), 7)
+    graph, searched = neighbours.nearest(in_blocks(spark, queries), in_blocks(spark, grid), 7, Failures(spark))
     found = by_key(to_rows(graph.blocks), "row_id")
     expected = np.argsort(brute_force.distances(queries, grid), axis=1, kind="stable")[:, :7]
     assert [found[i]["neighbour_id"] for i in range(len(queries))] == expected.tolist()
@@ -89,10 +91,34 @@ def test_a_query_in_a_cell_without_members_still_finds_its_neighbours(spark, lim
     monkeypatch.setattr(cells, "_k_means", lambda *_: np.array([[10.0], [50.0], [1000.0]]))
     stored = in_blocks(spark, np.arange(60.0)[:, None])
 
-    graph, _ = neighbours.nearest(in_blocks(spark, np.full((20, 1), 990.0)), stored, 3)
+    graph, _ = neighbours.nearest(in_blocks(spark, np.full((20, 1), 990.0)), stored, 3, Failures(spark))
     assert [row["neighbour_id"] for row in rows_of(to_rows(graph.blocks))] == [[59, 58, 57]] * 20
 
 
+def test_a_cell_that_cannot_be_divided_is_searched_block_by_block(spark, limit, monkeypatch):
+    limit(block_rows=60)
+    monkeypatch.setattr(cells, "_k_means", lambda sample, *_: sample[:1])
+    vectors = np.random.default_rng(0).normal(size=(200, 3))
+
+    graph, searched = neighbours.nearest(in_blocks(spark, vectors[:40]), in_blocks(spark, vectors), 5, Failures(spark))
+    found = by_key(to_rows(graph.blocks), "row_id")
+    expected = np.argsort(brute_force.distances(vectors[:40], vectors), axis=1)[:, :5]
+    assert [found[i]["neighbour_id"] for i in range(40)] == expected.tolist()
+    assert searched.select("cell").distinct().count() == 1 and searched.count() > 3
+
+
+def test_the_approximate_search_visits_a_fixed_number_of_cells(spark, limit):
+    limit(block_rows=400)
+    vectors = np.random.default_rng(0).normal(size=(8000, 20))
+    groups = LargeGroups(in_blocks(spark, vectors), Census(1, len(vectors), len(vectors)))
+
+    def visits_per_row(approximate):
+        own = neighbours.own_cells(groups, approximate, Failures(spark))
+        return own.visits(own.blocks).agg(F.sum(F.size("members"))).first()[0] / len(vectors)
+
+    assert visits_per_row(True) < 1.3 * neighbours.APPROXIMATE_PROBES < visits_per_row(False) / 3
+
+
 def test_the_approximate_search_misses_little(spark, limit):
     limit(block_rows=400)
     rows = made_up.feature_rows(3000)
@@ -212,9 +238,31 @@ def test_support_vectors_may_outgrow_one_task(spark, limit):
     assert decision[alpha < 1].min() >= -9e-4 and decision[alpha > 0].max() <= 9e-4
 
 
-def test_a_heap_of_copies_on_the_boundary_does_not_stall_the_passes(spark, limit, monkeypatch):
+@pytest.fixture
+def pass_times(monkeypatch):
+    """When each pass of a large support vector fit began."""
+    times, improve = [], svm._improve
+    monkeypatch.setattr(svm, "_improve", lambda *arguments: times.append(time.monotonic()) or improve(*arguments))
+    return times
+
+
+def test_a_fit_of_many_passes_converges_and_does_not_slow_down(spark, limit, pass_times):
+    limit(block_rows=30)
+    rows = made_up.feature_rows(1500)
+    fitted = train(made_up.features(spark, rows), Settings(levels=("unified",), algorithms=(svm.NAME,))).fits[svm.NAME]
+
+    (model,) = rows_of(svm.summarise(fitted))
+    found = fitted.decisions.toPandas().sort_values("row_id")
+    _, kernel = brute_force.gaussian_kernel(brute_force.training_groups(rows)["unified_open"].to_numpy())
+    alpha, seconds = found["alpha"].to_numpy(), np.diff(pass_times)
+    decision = kernel @ alpha - model["rho"]
+    np.testing.assert_allclose(found["decision"], decision, atol=1e-8)
+    assert decision[alpha < 1].min() >= -1.5e-3 and decision[alpha > 0].max() <= 1.5e-3
+    assert len(pass_times) >= 15 and np.median(seconds[-5:]) < 3 * np.median(seconds[:5])
+
+
+def test_a_heap_of_copies_on_the_boundary_does_not_stall_the_passes(spark, limit, pass_times):
     limit(block_rows=400)
-    monkeypatch.setattr(svm, "MAX_PASSES", 8)
     rows = made_up.feature_rows(2000)
     rows += [{**rows[0], **dict.fromkeys(FEATURES[:6], 60.0), "row_id": row_id} for row_id in range(2000, 6000)]
     settings = Settings(levels=("unified",), algorithms=(svm.NAME,))
@@ -226,7 +274,7 @@ def test_a_heap_of_copies_on_the_boundary_does_not_stall_the_passes(spark, limit
     kernel = np.exp(-model["gamma"] * brute_force.distances(vectors, vectors[alpha > 0]) ** 2)
     decision = kernel @ alpha[alpha > 0] - model["rho"]
     assert fitted.problems.isEmpty() and alpha[2000:].sum() > 1 and alpha.sum() == pytest.approx(60)
-    assert decision[alpha < 1].min() >= -6e-3 and decision[alpha > 0].max() <= 6e-3
+    assert decision[alpha < 1].min() >= -6e-3 and decision[alpha > 0].max() <= 6e-3 and len(pass_times) < 8
 
 
 def test_a_large_group_that_lacks_a_feature_gets_no_model(spark, limit):
@@ -238,13 +286,45 @@ def test_a_large_group_that_lacks_a_feature_gets_no_model(spark, limit):
     assert training.model_set().models.count() == 1 + len(ALGORITHMS)
 
 
-def test_a_fit_that_stops_early_is_reported(spark, limit, monkeypatch):
+def test_a_fit_that_stops_gaining_is_reported_and_not_deployed(spark, limit, monkeypatch):
     limit(block_rows=100)
-    monkeypatch.setattr(svm, "MAX_PASSES", 1)
+    improve = svm._improve
+    monkeypatch.setattr(svm, "_improve", lambda *arguments: improve(*arguments).limit(0))
     training = train(made_up.features(spark, made_up.feature_rows(400)), Settings(algorithms=(svm.NAME,)))
     problems = by_key(training.problems(), "model_id")
     assert problems.keys() == {"car1_door1_open", "unified_open"}
-    assert problems["unified_open"]["problem"].startswith("not converged")
+    assert problems["unified_open"]["problem"].startswith("not converged") and training.model_set().models.isEmpty()
+
+
+def test_a_failing_task_of_a_large_group_costs_only_that_model(spark, limit, monkeypatch):
+    limit(block_rows=100)
+    rows = made_up.feature_rows(150)
+    # Each detector is made to fail on the group in which a feature of its own is constant.
+    for feature, name in enumerate(ALGORITHMS):
+        rows += made_up.feature_rows(150, 1000 * (feature + 1), operation=name, **{FEATURES[feature]: 1.0})
+
+    def failing(work, feature):
+        def run(vectors, *arguments):
+            if not vectors[:, feature].any():
+                raise RuntimeError("made to fail")
+            return work(vectors, *arguments)
+
+        return run
+
+    decider = forest._decider
+    monkeypatch.setattr(forest, "_decider", lambda *arguments: failing(decider(*arguments), 0))
+    monkeypatch.setattr(neighbours, "Searcher", failing(neighbours.Searcher, 1))
+    monkeypatch.setattr(svm, "kernel_sums", failing(svm.kernel_sums, 2))
+    training = train(made_up.features(spark, rows), Settings(levels=("unified",)))
+
+    failed = {(f"unified_{name}", name): "RuntimeError: made to fail" for name in ALGORITHMS}
+    assert {key: row["problem"] for key, row in by_key(training.problems(), "model_id", "algorithm").items()} == failed
+    planned = {(f"unified_{operation}", name) for operation in ("open", *ALGORITHMS) for name in ALGORITHMS}
+    assert by_key(training.distributions, "model_id", "algorithm").keys() == planned - failed.keys()
+    stored = {
+        (row["model_id"], name) for row in rows_of(training.model_set().models) for name in ALGORITHMS if row[name]
+    }
+    assert stored == planned - failed.keys()
 
 
 def test_a_failing_fit_is_recorded_and_stops_no_other(spark, monkeypatch):
