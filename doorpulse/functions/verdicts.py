@@ -39,33 +39,40 @@ def training_score(decision: str) -> Column:
 
 
 def score_distribution() -> Column:
-    """A row of ``SCORE_DISTRIBUTIONS`` as the scores need it. A missing mean counts as 0, a missing deviation as 1."""
-    mean, std = f"coalesce({present_sql('score_mean')}, 0D)", f"coalesce({present_sql('score_std')}, 1D)"
-    return F.expr(f"struct({mean} AS score_mean, {std} AS score_std, decision_min, decision_max)")
+    """A row of ``SCORE_DISTRIBUTIONS`` as the scores need it, with null for every missing number."""
+    numbers = ("score_mean", "score_std", "decision_min", "decision_max")
+    return F.struct(*(present(name).alias(name) for name in numbers))
 
 
 def two_sided_score(decision: str, distribution: str) -> Column:
     """Score a raw decision by its distance, in either direction, from the mean training score.
 
-    Without a ``score_distribution`` the decision itself is mapped linearly; one without spread scores 0.
+    A missing mean counts as 0, a missing deviation as 1. Without a ``score_distribution`` the decision itself
+    is mapped linearly; one without spread scores 0.
     """
+    mean, std = f"coalesce({distribution}.score_mean, 0D)", f"coalesce({distribution}.score_std, 1D)"
     return F.expr(
         f"""CASE
         WHEN {decision} IS NULL THEN NULL
         WHEN {distribution} IS NULL THEN {_clamp_unit(f"0.5D - 0.5D * {decision}")}
-        WHEN {distribution}.score_std = 0 THEN 0D
-        ELSE {_alarm_curve(f"abs({decision} - {distribution}.score_mean) / {distribution}.score_std")} END"""
+        WHEN {std} = 0 THEN 0D
+        ELSE {_alarm_curve(f"abs({decision} - {mean}) / {std}")} END"""
     )
 
 
 def calibrated_score(decision: str, distribution: str) -> Column:
     """Score a decision on its model's training scale, counting only the unusual direction.
 
-    Null if the distribution lacks the range of the training decisions, or that range is empty.
+    Null if the distribution lacks a number or its range of training decisions is empty; 0 if it has no spread.
     """
     normalised = _on_training_scale(decision, f"{distribution}.decision_min", f"{distribution}.decision_max")
-    deviations = f"try_divide({normalised} - {distribution}.score_mean, {distribution}.score_std)"
-    return F.expr(_alarm_curve(f"IF({deviations} < 0, 0D, {deviations})"))
+    excess, std = f"({normalised} - {distribution}.score_mean)", f"{distribution}.score_std"
+    return F.expr(
+        f"""CASE
+        WHEN {present_sql(decision)} + {excess} + {std} IS NULL THEN NULL
+        WHEN {std} > 0 THEN {_alarm_curve(f"greatest({excess} / {std}, 0D)")}
+        ELSE 0D END"""
+    )
 
 
 def label_of(score: str, warning: str | float, danger: str | float) -> Column:

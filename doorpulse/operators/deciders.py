@@ -1,10 +1,13 @@
 """Apply stored detectors to feature rows. Each row names its model, which brings its own scaler."""
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from doorpulse.cluster import Limits, concurrently, materialise
 from doorpulse.functions.numeric import present_values
 from doorpulse.operators.blocks import usual_block_rows
 from doorpulse.operators.detectors import DETECTORS, forest
+from doorpulse.operators.detectors.failures import MACHINE_ERRORS, describe
 from doorpulse.operators.spread.arrow import matrix, structs, vector_lists
-from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.joins import broadcast_if_small, join_per_key
 from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
 from doorpulse.schemas import ALGORITHMS, ARTIFACT_CONTENT, FEATURES
 
@@ -44,7 +48,6 @@ class Deciders:
     """
 
     def __init__(self, models: DataFrame, algorithms: Sequence[str] = ALGORITHMS):
-        self._algorithms = tuple(algorithms)
         self._parts = models.where("part IS NOT NULL")
         row_bytes = " + ".join([str(2 * _VECTOR_BYTES), *map(artifact_bytes, algorithms)])
         measured = models.selectExpr(
@@ -59,18 +62,24 @@ class Deciders:
             models, size_bytes = models.where("part IS NULL"), measured["whole_bytes"]
         used = models.select("model_id", "feature_cols", "scaler", *algorithms)
         self._lookup = ModelLookup(used, "model_id", size_bytes)
+        self._added = ", ".join(f"{name} struct<{DETECTORS[name].DECISION_FIELDS}>" for name in algorithms)
+        self._load = partial(_load_model, loaders={name: DETECTORS[name].load for name in algorithms})
+
+    def in_place(self, model_id: Column) -> Column | None:
+        """What ``decide`` would add, as one struct; None if the store is too large for that."""
+        if self._in_parts or not self._lookup.is_broadcast:
+            return None
+        return self._lookup.column(F.struct(model_id.alias("model_id"), "values"), self._load, self._added)
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """For rows with ``model_id`` and ``values``, add one struct of numbers per detector, named after it.
 
-        A detector that is absent or empty, or whose scaler is absent or damaged, leaves its struct null.
+        A detector that is absent, empty or damaged, or whose scaler is, leaves its struct null.
         """
-        added = ", ".join(f"{name} struct<{DETECTORS[name].DECISION_FIELDS}>" for name in self._algorithms)
-        load = partial(_load_model, loaders={name: DETECTORS[name].load for name in self._algorithms})
         if not self._in_parts:
-            return self._lookup.apply(rows, load, added)
+            return self._lookup.apply(rows, self._load, self._added)
 
-        decided = self._lookup.apply(rows, load, f"{added}, vector array<double>")
+        decided = self._lookup.apply(rows, self._load, f"{self._added}, vector array<double>")
         decided = materialise(decided.withColumn("_row", F.monotonically_increasing_id()))
         queries = decided.where("vector IS NOT NULL").selectExpr("model_id", "_row AS row_id", "vector")
         searches = (partial(self._decide_in_parts, name, queries) for name in self._in_parts)
@@ -81,22 +90,43 @@ class Deciders:
 
     def _decide_in_parts(self, algorithm: str, queries: DataFrame) -> DataFrame:
         parts = self._parts.where(f"{algorithm} IS NOT NULL").withColumnRenamed(algorithm, "artifact")
+        sound = materialise(_sound_models(parts, ARTIFACT_CONTENT[algorithm]))
+        parts = parts.join(broadcast_if_small(sound, self._n_parts, 256), "model_id", "left_semi")
         # Rows are numbered in the order in which they lie, so ranges of numbers make blocks of bounded size.
         blocks = (
-            join_per_key(queries, parts.groupBy("model_id").count(), ["model_id"], "count", n_keys=self._n_parts)
+            join_per_key(queries, sound, ["model_id"], "count", n_keys=self._n_parts)
             .groupBy("model_id", F.floor(F.col("row_id") / usual_block_rows(queries)))
             .agg(F.collect_list(F.struct("row_id", "vector")).alias("members"))
             .select("model_id", "members")
         )
-        answers = DETECTORS[algorithm].decide_in_parts(blocks, parts)
+        answers = DETECTORS[algorithm].decide_in_parts(blocks, parts).dropna(subset="decision")
         return answers.selectExpr("row_id AS _row", "struct(* EXCEPT (model_id, row_id)) AS _answer")
 
 
+def _sound_models(parts: DataFrame, content: str) -> DataFrame:
+    """The models, with their ``count`` of parts, whose parts all hold vectors, and all of one width."""
+    widths = F.expr(f"array_distinct(transform(artifact.{content}.vector, vector -> size(vector)))")
+    is_sound = ((F.count_distinct(widths) == 1) & F.bool_and(F.size(widths) == 1)).alias("is_sound")
+    return parts.groupBy("model_id").agg(F.count("*").alias("count"), is_sound).where("is_sound")
+
+
 def _suits(scaler: pa.StructScalar, names: Sequence[str]) -> bool:
     """Whether a stored scaler has a centre and a scale for each of the named features, and these are known."""
     if not names or not set(names) <= set(FEATURES):
         return False
-    return all(numbers and len(numbers) == len(names) and None not in numbers for numbers in scaler.as_py().values())
+    center, scale = (np.array(scaler[name].as_py() or [], float) for name in ("center", "scale"))
+    return len(center) == len(scale) == len(names) and np.isfinite([center, scale]).all() and scale.all()
+
+
+@contextmanager
+def _unless_damaged(algorithm: str) -> Iterator[None]:
+    """A store may come from anywhere, and damage shows in many ways. It must cost only that detector's verdict."""
+    try:
+        yield
+    except MACHINE_ERRORS:
+        raise
+    except Exception as error:
+        logging.getLogger(__name__).warning("a stored %s is unusable: %s", algorithm, describe(error))
 
 
 def _load_model(model: pa.Table, loaders: Mapping[str, Callable]) -> Evaluator:
@@ -114,11 +144,16 @@ def _load_model(model: pa.Table, loaders: Mapping[str, Callable]) -> Evaluator:
     deciders = {}
     for algorithm, load in loaders.items():
         if parts := [part for part in stored(algorithm) if part[ARTIFACT_CONTENT[algorithm]].values]:
-            deciders[algorithm] = load(parts)
+            with _unless_damaged(algorithm):
+                deciders[algorithm] = load(parts)
 
     def evaluate(rows: pa.Table) -> dict:
         vectors = (np.nan_to_num(matrix(rows["values"]).take(used, axis=1)) - center) / scale
-        numbers = {algorithm: structs(**decide(vectors)) for algorithm, decide in deciders.items()}
-        return {"vector": vector_lists(vectors), **numbers}
+        columns = {"vector": vector_lists(vectors)}
+        for algorithm, decide in deciders.items():
+            with _unless_damaged(algorithm):
+                numbers = decide(vectors)
+                columns[algorithm] = pc.if_else(np.isnan(numbers["decision"]), None, structs(**numbers))
+        return columns
 
     return evaluate

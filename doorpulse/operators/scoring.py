@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import concurrently, materialise
@@ -28,7 +28,10 @@ _SCORE_UNITS = 10_000
 
 
 class Ensemble:
-    """The deployed models of both levels with their score distributions."""
+    """The deployed models of both levels with their score distributions.
+
+    Under ``Settings.calibrated``, a model that was stored without its range of decisions gives no score.
+    """
 
     def __init__(self, deployed: ModelSet, settings: Settings = Settings()):
         self._settings = settings
@@ -94,24 +97,31 @@ class Ensemble:
     def _verdicts(self, features: DataFrame, carried: Sequence[str]) -> DataFrame:
         """The rows with each model's ``<model>_decision``, ``<model>_score`` and ``<model>_label``.
 
-        They pass the two levels in turn, so they never have to be copied and gathered again.
+        They pass both levels as they are, so they never have to be copied and gathered again.
         """
         defaults = {"recorded_at": "CAST(NULL AS timestamp_ntz)"} | {k: f"'{v}'" for k, v in DEFAULT_KEYS.items()}
         described = [name if name in features.columns else f"{default} AS {name}" for name, default in defaults.items()]
         rows = features.select(*carried, *map(F.expr, described), feature_values(features).alias("values"))
+        rows, score = self._decisions(rows), calibrated_score if self._settings.calibrated else two_sided_score
         for level in LEVELS:
-            decided = self._deciders[level].decide(rows.withColumn("model_id", model_id(level)))
-            known = join_per_key(decided, self._distributions, ["model_id"], "_weight", "left", self._n_groups)
-            decisions = (F.expr(f"{name}.decision AS {level}_{name}_decision") for name in ALGORITHMS)
-            scores = {f"{level}_{name}": self._score(f"{name}.decision", f"_{name}") for name in ALGORITHMS}
-            rows = known.select(*rows.columns, *decisions, *named(scores))
+            keyed = rows.withColumn("model_id", model_id(level))
+            known = join_per_key(keyed, self._distributions, ["model_id"], "_weight", "left", self._n_groups)
+            scores = {f"{level}_{name}": score(f"{level}_{name}_decision", f"_{name}") for name in ALGORITHMS}
+            rows = known.select(*rows.columns, *named(scores))
         thresholds = self._settings.thresholds
         return rows.withColumns(
             {f"{model}_score": F.round(model, 4) for model in _MODELS}
             | {f"{model}_label": label_of(model, thresholds.warning, thresholds.danger) for model in _MODELS}
         )
 
-    def _score(self, decision: str, distribution: str) -> Column:
-        """Models stored without their range of decisions cannot be calibrated and keep the plain score."""
-        plain = two_sided_score(decision, distribution)
-        return F.coalesce(calibrated_score(decision, distribution), plain) if self._settings.calibrated else plain
+    def _decisions(self, rows: DataFrame) -> DataFrame:
+        """Levels whose models are broadcast share one crossing into Python, and send only keys and values there."""
+        in_place = {level: deciders.in_place(model_id(level)) for level, deciders in self._deciders.items()}
+        decided = rows
+        for level, deciders in self._deciders.items():
+            if in_place[level] is None:
+                answered = deciders.decide(decided.withColumn("model_id", model_id(level)))
+                decided = answered.select(*decided.columns, F.struct(*ALGORITHMS).alias(level))
+        decided = decided.withColumns({level: column for level, column in in_place.items() if column is not None})
+        decisions = (f"{level}.{name}.decision AS {model}_decision" for model, (level, name) in _MODELS.items())
+        return decided.selectExpr(*rows.columns, *decisions)

@@ -98,6 +98,37 @@ def test_a_damaged_scaler_makes_its_models_unusable(spark):
     assert [row["n_models"] for row in found] == [0] * 4
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 64}])
+def test_a_damaged_detector_gives_unknown_while_the_other_five_score(spark, limit, limits):
+    limit(**limits)
+    tree = {"feature": [0, -1, -1], "threshold": [0.0] * 3, "low": [1, -1, -1], "high": [2, -1, -1], "size": [2, 1, 1]}
+    sound = {
+        "isolation_forest": {"sample_size": 2, "shift": 0.0, "trees": [tree]},
+        "lof": {"k": 1, "shift": 0.0, "refs": [{"vector": [0.0] * 20, "k_distance": 1.0, "density": 1.0, "row_id": 0}]},
+    }
+    # These are deliberately corrupted: vectors that are too short, a tree that loops, and an unknown feature.
+    narrow_machine = {"gamma": 1.0, "rho": 0.0, "support": [{"vector": [0.0] * 16, "alpha": 1.0}]}
+    narrow_lof = {**sound["lof"], "refs": [{**sound["lof"]["refs"][0], "vector": [0.0] * 16}]}
+    damage = [
+        ("one_class_svm", narrow_machine, None),
+        ("one_class_svm", narrow_machine, 0),
+        ("lof", narrow_lof, None),
+        ("lof", narrow_lof, 0),
+        ("isolation_forest", {**sound["isolation_forest"], "trees": [{**tree, "low": [0, -1, -1]}]}, None),
+        ("isolation_forest", {**sound["isolation_forest"], "trees": [{**tree, "feature": [20, -1, -1]}]}, None),
+    ]
+    models = [deciding("unified_open", 0.0, **sound)]
+    for door, (name, artifact, part) in enumerate(damage):
+        models.append(deciding(f"car1_door{door}_open", 0.0, **sound) | {name: None})
+        models.append({"model_id": f"car1_door{door}_open", name: artifact, "part": part})
+
+    found = by_key(Ensemble(deployed(spark, models)).judge(one_row_per_door(spark, len(damage)), ["row_id"]), "row_id")
+    unknown = [
+        [entry["name"] for entry in found[door]["model_details"] if entry["label"] == "unknown"] for door in range(6)
+    ]
+    assert unknown == [[f"individual_{name}"] for name, _, _ in damage]
+
+
 def test_degenerate_models_and_absent_columns(spark):
     stump = {"feature": [-1], "threshold": [0.0], "low": [-1], "high": [-1], "size": [1]}
     refs = [
