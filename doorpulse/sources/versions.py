@@ -7,10 +7,15 @@ together change together::
     <path>/000001-full-3fa9c1d2/<table>/...
     <path>/000002-added-77b0e4aa-batch7/<table>/...
     <path>/_committed/000001-full-3fa9c1d2
+    <path>/_latest.json
+
+``_latest.json`` names the newest version and the files of each of its tables, so that a web page or another
+job finds them at one fixed place without listing any folder.
 
 One job at a time may write to a path. Old versions are never removed here; see ``superseded``.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -25,7 +30,11 @@ from doorpulse.sources.filesystem import Location
 # Tables by name. A DataFrame is written as Parquet; a writer brings its own format.
 Tables = Mapping[str, DataFrame | DataFrameWriter]
 
-_VERSION = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|added)-[0-9a-f]{8}(?:-(?P<tag>.+))?")
+POINTER = "_latest.json"
+
+_VERSION = re.compile(
+    r"(?P<number>[0-9]+)-(?P<kind>full|added|merged(?P<n_merged>[0-9]+))-[0-9a-f]{8}(?:-(?P<tag>.+))?"
+)
 
 
 def holds_plain_data(spark: SparkSession, path: str) -> bool:
@@ -33,6 +42,13 @@ def holds_plain_data(spark: SparkSession, path: str) -> bool:
     return any(not (name.startswith("_") or _VERSION.fullmatch(name)) for name in Location(spark, path).names())
 
 
+def read_latest(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
+    """A Parquet table of the newest version, found through the pointer alone. No rows if nothing is published."""
+    pointer = Location(spark, f"{path}/{POINTER}").read_bytes()
+    files = json.loads(pointer)["files"].get(table, []) if pointer else []
+    return spark.read.schema(schema).parquet(*(f"{path}/{file}" for file in files))
+
+
 class Draft:
     """A version that is still being written, and that no reader sees yet."""
 
@@ -56,11 +72,15 @@ class Draft:
 
 
 class VersionedFolder:
-    """The current content is the newest full version plus everything added after it."""
+    """The current content is the newest full version plus everything added after it.
+
+    A merged version stands for some versions before it, whose rows it holds in fewer files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._known: list[re.Match] = []
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -69,12 +89,31 @@ class VersionedFolder:
         return any(version["tag"] == tag for version in self._versions())
 
     @contextmanager
-    def draft(self, adding: bool = False, tag: str | None = None) -> Iterator[Draft]:
-        """A new version, which is published if the block ends without an error."""
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:06d}", "added" if adding else "full", uuid.uuid4().hex[:8], tag]))
+    def draft(self, adding: bool = False, tag: str | None = None, merging: int = 0) -> Iterator[Draft]:
+        """A new version, which is published if the block ends without an error.
+
+        It replaces all content, unless it is ``adding`` to it or ``merging`` so many of the newest versions.
+        """
+        earlier = self._versions()
+        number = int(earlier[-1]["number"]) + 1 if earlier else 1
+        kind = f"merged{merging}" if merging else "added" if adding else "full"
+        name = "-".join(filter(None, [f"{number:06d}", kind, uuid.uuid4().hex[:8], tag]))
         yield Draft(self._spark, f"{self._path}/{name}")
+        files: dict[str, list[str]] = {}
+        for file in Location(self._spark, f"{self._path}/{name}").data_files():
+            files.setdefault(file.partition("/")[0], []).append(f"{name}/{file}")
+        # The pointer goes first. Were it second, a job that stopped in between would never renew it.
+        self._pointer().publish(json.dumps({"version": name, "files": files}).encode())
         Location(self._spark, f"{self._path}/_committed/{name}").touch()
+        self._known = [*earlier, _VERSION.fullmatch(name)]
+
+    def due_for_merging(self, max_pending: int) -> int:
+        """How many of the newest versions to merge: more than ``max_pending`` that stand for equally many writes.
+
+        Merging only equals rewrites a row as often as the logarithm of the number of writes.
+        """
+        writes = [count for _, count in self._current()[-max_pending - 1 :]]
+        return len(writes) if len(writes) > max_pending and len(set(writes)) == 1 else 0
 
     def replace(self, tables: Tables, tag: str | None = None) -> None:
         """Publish new content. A tag is published at most once, so a replay changes nothing."""
@@ -86,7 +125,7 @@ class VersionedFolder:
 
     def paths(self, table: str = "", tag: str | None = None) -> list[str]:
         """The folders that hold a table's current content, or its content in the tagged version."""
-        versions = self._current() if tag is None else [v for v in self._versions() if v["tag"] == tag]
+        versions = [v for v, _ in self._current()] if tag is None else [v for v in self._versions() if v["tag"] == tag]
         return [f"{self._path}/{version.string}/{table}".rstrip("/") for version in versions]
 
     def read(self, table: str, schema: str | None = None, tag: str | None = None) -> DataFrame:
@@ -98,36 +137,45 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """Version folders that are no longer part of the current content, for a retention policy to handle."""
-        versions = self._versions()
-        return [f"{self._path}/{version.string}" for version in versions[: _newest_full(versions)]]
+        current = {version.string for version, _ in self._current()}
+        return [f"{self._path}/{version.string}" for version in self._versions() if version.string not in current]
 
     def _publish(self, tables: Tables, adding: bool, tag: str | None) -> None:
         if tag is None or not self.holds(tag):
             with self.draft(adding, tag) as draft:
                 draft.write(tables)
 
-    def _versions(self) -> list[re.Match]:
-        markers = map(_VERSION.fullmatch, Location(self._spark, f"{self._path}/_committed").names())
-        return sorted(filter(None, markers), key=lambda version: int(version["number"]))
-
-    def _current(self) -> list[re.Match]:
-        versions = self._versions()
-        return versions[_newest_full(versions) :]
-
+    def _pointer(self) -> Location:
+        return Location(self._spark, f"{self._path}/{POINTER}")
 
-def _newest_full(versions: list[re.Match]) -> int:
-    return max((index for index, version in enumerate(versions) if version["kind"] == "full"), default=0)
+    def _versions(self) -> list[re.Match]:
+        """The markers are listed again only when the pointer shows that someone else has written."""
+        expected = json.dumps({"version": self._known[-1].string}).encode()[:-1] if self._known else None
+        if not expected or self._pointer().read_bytes(len(expected)) != expected:
+            markers = map(_VERSION.fullmatch, Location(self._spark, f"{self._path}/_committed").names())
+            self._known = sorted(filter(None, markers), key=lambda version: int(version["number"]))
+        return self._known
+
+    def _current(self) -> list[tuple[re.Match, int]]:
+        """The versions of the current content, each with the number of writes that it stands for."""
+        current: list[tuple[re.Match, int]] = []
+        for version in self._versions():
+            first = 0 if version["kind"] == "full" else len(current) - int(version["n_merged"] or 0)
+            writes = sum(count for _, count in current[first:]) if version["n_merged"] else 1
+            current[first:] = [(version, writes)]
+        return current
 
 
 class KeyedTable:
     """A table with one row per key, whose upserts cost as much as the change and not as the table.
 
     ``merge`` reduces rows with equal keys to one, in whichever order they come. An upsert only adds
-    its rows; reading merges them with what was there. After ``max_pending`` upserts the table is
-    rewritten in merged form, which keeps reading cheap.
+    its rows; reading merges them with what was there. More than ``max_pending`` upserts are rewritten as
+    one, and so in turn are those, which keeps reading cheap without ever rewriting all for a few changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 64):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 15):
+        self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._merge = merge
         self._max_pending = max_pending
@@ -135,11 +183,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Store ``changes``, which hold each key once. Give a tag if merging them twice would do harm."""
         self._folder.add({"rows": changes}, tag)
-        if len(self._folder.paths()) > self._max_pending:
-            self.compact()
-
-    def compact(self) -> None:
-        self._folder.replace({"rows": self.read()})
+        while due := self._folder.due_for_merging(self._max_pending):
+            newest = self._spark.read.schema(changes.schema).parquet(*self._folder.paths("rows")[-due:])
+            with self._folder.draft(merging=due) as draft:
+                draft.write({"rows": self._merge(newest)})
 
     def read(self) -> DataFrame:
         rows = self._folder.read("rows")

@@ -8,19 +8,18 @@ recordings that it touches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise
 from doorpulse.operators.features import waveform_features
 from doorpulse.operators.samples import READINGS, pack
-from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.operators.spread.ranking import top_rows
-from doorpulse.sources.versions import KeyedTable, VersionedFolder
+from doorpulse.sources.samples import SampleStore
+from doorpulse.sources.versions import KeyedTable
 from doorpulse.streaming.arrivals import Destination, LiveTable, batch_tag
 
 
 def current_features(points: DataFrame, destination: Destination) -> LiveTable:
     """One row of features per recording. A recording never loses samples, so no row is ever withdrawn."""
     spark = points.sparkSession
-    samples = VersionedFolder(spark, f"{destination.path}/samples")
+    samples = SampleStore(spark, f"{destination.path}/samples")
     table = KeyedTable(
         spark,
         f"{destination.path}/features",
@@ -29,19 +28,8 @@ def current_features(points: DataFrame, destination: Destination) -> LiveTable:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        samples.add({"points": batch}, tag)
-        known = samples.read("points")
-        if len(samples.paths()) > 1:
-            known = _of_recordings(known, samples.read("points", tag=tag))
+        known = samples.add(batch, tag)
         table.upsert(waveform_features(pack(known)).withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag)
 
     query = destination.start(points.select("recording_id", "seq", *READINGS), store)
     return LiveTable(query, lambda: table.read().drop("batch_id"))
-
-
-def _of_recordings(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The known samples of the recordings in ``arrived``. The range of ids lets the scan skip older files."""
-    touched = materialise(arrived.select("recording_id").distinct())
-    count, least, greatest = touched.agg(F.count("*"), F.min("recording_id"), F.max("recording_id")).first()
-    nearby = known.where(F.col("recording_id").between(least, greatest))
-    return nearby.join(broadcast_if_small(touched, count, 32), "recording_id", "left_semi")
