@@ -1,5 +1,6 @@
 """The raw folder into which loggers drop one file per door movement."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from doorpulse.functions.identity import base_name
 from doorpulse.operators.spread.ranking import number_rows
 from doorpulse.schemas import LOGGER_FILES
-from doorpulse.sources.filesystem import Location
-from doorpulse.sources.tables import empty_table
+from doorpulse.sources.filesystem import Location, literal_glob
 
-RECORDING_GLOB = "*.{csv,xlsx}"
-SCAN_OPTIONS = {"pathGlobFilter": RECORDING_GLOB, "recursiveFileLookup": True}
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# A task reads about this much, and opening a file counts as much as reading the second.
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
 
 
 def is_archive(source: str) -> bool:
@@ -37,57 +37,62 @@ def read_recording_files(spark: SparkSession, source: str) -> DataFrame:
     """The recording files of a folder, or of a Parquet archive of one: path, arrival, size and content."""
     if is_archive(source):
         return only_recordings(spark.read.schema(LOGGER_FILES).parquet(source))
-    found = spark.read.format("binaryFile").options(**SCAN_OPTIONS).load(source)
-    return from_binary_files(found, source).unionByName(overlooked_files(spark, source))
+    return with_content(list_folder(spark, source), source)
 
 
-def from_binary_files(found: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as recording files of ``folder``.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, arrival and size of the recording files directly in a real folder.
 
-    The source is read recursively and filtered by depth, because otherwise a subfolder named like a
-    partition, such as ``year=2025``, would hide the files beside it. The filter applies to the listing, so
-    files in subfolders are never opened.
+    Spark's file sources will not do here: they walk all subfolders, and pass over empty files and names that
+    start with ``_``.
     """
-    folder_path = Location(found.sparkSession, folder).uri().replace(":///", ":/").rstrip("/")
-    directly_inside = F.size(F.split("_metadata.file_path", "/")) == folder_path.count("/") + 2
-    files = found.where(directly_inside & (F.col("length") > 0)).select(
-        base_name(F.col("path")).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"no raw folder at {folder}")
+    listing = spark.createDataFrame(location.files()).selectExpr(
+        "name AS path", "CAST(timestamp_millis(modified_millis) AS timestamp_ntz) AS modified_at", "size AS size_bytes"
     )
-    return only_recordings(files)
+    return only_recordings(listing)
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The recording files that Spark's file sources pass over: empty ones, and names starting with ``_``."""
-    location = Location(spark, folder)
-    listed = sorted({*location.files(RECORDING_GLOB, only_empty=True), *location.files(f"_{RECORDING_GLOB}")})
-    if not listed:
-        return empty_table(spark, LOGGER_FILES)
-    folder_uri = location.uri()
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each listed file's bytes, or null if it cannot be read. A plan that does not use them opens no file."""
+    spark = listing.sparkSession
+    folder_uri = Location(spark, folder).uri()
+    try:
+        FileSystem.from_uri(folder_uri)
+    except (OSError, pa.ArrowException):
+        return _with_content_from_spark(listing, folder)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = zip(batch["path"].to_pylist(), batch["size_bytes"].to_pylist())
-            contents = [_content(folder_uri, name) if size else b"" for name, size in files]
-            yield batch.append_column("content", pa.array(contents, pa.binary()))
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        filesystem, path = FileSystem.from_uri(folder_uri)
+        for names in batches:
+            yield pa.array([_content(filesystem, f"{path}/{name}") for name in names.to_pylist()], pa.binary())
 
-    names = spark.createDataFrame(listed, "path string, modified_at bigint, size_bytes bigint")
-    dated = names.withColumn("modified_at", F.timestamp_millis("modified_at").cast("timestamp_ntz"))
-    return only_recordings(dated).mapInArrow(fetch, LOGGER_FILES)
+    work = listing.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    tasks = spark.sparkContext.defaultParallelism + math.ceil(work / _TASK_BYTES)
+    return listing.repartition(tasks).withColumn("content", F.arrow_udf(fetch, "binary")("path"))
 
 
-def _content(folder_uri: str, name: str) -> bytes | None:
-    """A file's bytes, or None if the task cannot reach it; the file is then rejected as unreadable."""
+def _content(filesystem: FileSystem, path: str) -> bytes | None:
     try:
-        filesystem, folder = FileSystem.from_uri(folder_uri)
-        with filesystem.open_input_file(f"{folder}/{name}") as file:
+        with filesystem.open_input_file(path) as file:
             return file.read()
-    except (OSError, pa.ArrowException):
+    except (FileNotFoundError, PermissionError):
         return None
 
 
+def _with_content_from_spark(listing: DataFrame, folder: str) -> DataFrame:
+    """For stores that only Hadoop can open. There, files whose names start with ``_`` count as unreadable."""
+    nothing = F.when(F.col("size_bytes") == 0, F.lit(b""))
+    if listing.where(~F.col("path").startswith("_")).isEmpty():
+        return listing.withColumn("content", nothing)
+    found = listing.sparkSession.read.load(f"{literal_glob(folder)}/*.{{csv,xlsx}}", "binaryFile")
+    contents = found.select(base_name(F.col("path")).alias("path"), F.col("length").alias("size_bytes"), "content")
+    joined = listing.join(contents, ["path", "size_bytes"], "left")
+    return joined.select(*listing.columns, F.coalesce("content", nothing).alias("content"))
+
+
 def processing_order(files: DataFrame) -> DataFrame:
     """The files numbered from 1 by path. Their content is not read."""
     listing = files.select("path", file_format(F.col("path")).alias("file_format"), "size_bytes", "modified_at")

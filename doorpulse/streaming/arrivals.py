@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from doorpulse.schemas import LOGGER_FILES
-from doorpulse.sources import logger_folder
 from doorpulse.sources.filesystem import Location
 
 
@@ -25,12 +23,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     return _reader(spark, schema, files_per_batch).parquet(path)
 
 
-def stream_recording_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Recording files as they arrive in a folder, or in a Parquet archive of one."""
-    if logger_folder.is_archive(source):
-        return logger_folder.only_recordings(stream_parquet(spark, source, LOGGER_FILES, files_per_batch))
-    reader = _reader(spark, logger_folder.BINARY_FILES, files_per_batch).format("binaryFile")
-    return logger_folder.from_binary_files(reader.options(**logger_folder.SCAN_OPTIONS).load(source), source)
+def stream_ticks(spark: SparkSession) -> DataFrame:
+    """One batch at every trigger, for a job that looks for new work by itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 @dataclass(frozen=True)

@@ -9,16 +9,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise, use_all_cores
+from doorpulse.cluster import ScratchTable, materialise, use_all_cores
 from doorpulse.functions.times import local_time
 from doorpulse.functions.verdicts import is_alert
 from doorpulse.operators.extraction import Extraction
 from doorpulse.operators.scoring import Ensemble
+from doorpulse.schemas import LOGGER_FILES
 from doorpulse.sources.features import newest_per_file
 from doorpulse.sources.logger_files import parse_files
-from doorpulse.sources.logger_folder import is_archive, overlooked_files
+from doorpulse.sources.logger_folder import is_archive, list_folder, only_recordings, processing_order, with_content
+from doorpulse.sources.tables import empty_table
 from doorpulse.sources.versions import KeyedTable, VersionedFolder
-from doorpulse.streaming.arrivals import Destination, LiveTable, batch_tag, stream_recording_files
+from doorpulse.streaming.arrivals import Destination, LiveTable, batch_tag, stream_parquet, stream_ticks
 
 
 def score_files(
@@ -26,7 +28,7 @@ def score_files(
 ) -> LiveTable:
     """Append each new file once: to ``features`` and ``results``, or to ``rejects`` with its reason.
 
-    Spark's file source sees neither empty files nor names that start with ``_``. Each start picks those up.
+    A real folder is listed at every trigger and held against the stored tables, so files must be moved into it whole.
     """
     tables = VersionedFolder(spark, destination.path)
 
@@ -41,19 +43,28 @@ def score_files(
         if not tables.holds(batch_tag(batch_id)):
             append(files, batch_tag(batch_id))
 
-    if not is_archive(source):
-        unseen = _not_yet_in(tables, overlooked_files(spark, source))
-        if not unseen.isEmpty():
-            append(unseen)
-    query = destination.start(stream_recording_files(spark, source, files_per_batch), store)
+    def look(*_: object) -> None:
+        new = ScratchTable(processing_order(list_folder(spark, source).join(seen.rows, "path", "left_anti")))
+        if n_new := new.rows.count():
+            step = files_per_batch or n_new
+            for done in range(0, n_new, step):
+                files = new.rows.where(F.col("file_no").between(done + 1, done + step))
+                append(with_content(files.select("path", "modified_at", "size_bytes"), source))
+            seen.replace(seen.rows.union(new.rows.select("path")))
+        new.remove()
+
+    if is_archive(source):
+        query = destination.start(only_recordings(stream_parquet(spark, source, LOGGER_FILES, files_per_batch)), store)
+    else:
+        seen = ScratchTable(_accounted_for(spark, tables))
+        query = destination.start(stream_ticks(spark), look)
     return LiveTable(query, lambda: tables.read("results"))
 
 
-def _not_yet_in(tables: VersionedFolder, files: DataFrame) -> DataFrame:
+def _accounted_for(spark: SparkSession, tables: VersionedFolder) -> DataFrame:
     if not tables.exists():
-        return files
-    seen = tables.read("rejects").select("path").union(tables.read("features").select("filename"))
-    return files.join(seen, "path", "left_anti")
+        return empty_table(spark, "path string")
+    return tables.read("rejects").select("path").union(tables.read("features").select("filename"))
 
 
 def score_features(features: DataFrame, ensemble: Ensemble, destination: Destination) -> LiveTable:

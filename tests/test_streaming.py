@@ -1,6 +1,7 @@
 """A stream must end with the batch answer, whatever the order of arrival, the batch sizes and the restarts."""
 
 import os
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from doorpulse.operators.scoring import Ensemble
 from doorpulse.queries import jobs, streams, streams_sql, waveforms_sql
 from doorpulse.sources.filesystem import Location
 from doorpulse.sources.models import ModelStore
+from doorpulse.sources.samples import SAMPLES, SampleStore
 from doorpulse.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from doorpulse.sources.versions import VersionedFolder
 from doorpulse.streaming import boards, verdicts, waveforms
@@ -91,6 +93,41 @@ def test_a_watched_folder_accounts_for_each_file_once(spark, tiny_tables, tmp_pa
     assert by_key(stored.read("rejects"), "path").keys() == {"empty.csv", "broken.xlsx"}
 
 
+def test_a_running_stream_sees_empty_files_and_names_that_start_with_an_underscore(spark, tiny_tables, tmp_path):
+    raw, stored = tmp_path / "raw", VersionedFolder(spark, f"{tmp_path}/out")
+    raw.mkdir()
+    ensemble = Ensemble(ModelStore(spark, tiny_tables).load())
+    live = verdicts.score_files(spark, str(raw), ensemble, Destination(f"{tmp_path}/out", "200 milliseconds"))
+
+    def deliver(name, content):
+        """Move a file in whole, and wait until two more looks at the folder have ended."""
+        (tmp_path / name).write_bytes(content)
+        (tmp_path / name).rename(raw / name)
+        looks, deadline = len(live.query.recentProgress), time.monotonic() + 120
+        while len(live.query.recentProgress) < looks + 2:
+            assert not live.query.awaitTermination(0.2) and time.monotonic() < deadline
+
+    try:
+        recording = made_up.csv_bytes([made_up.HEADER, *made_up.movement()])
+        for name, content in {"first.csv": recording, "empty.csv": b"", "_x.csv": recording}.items():
+            deliver(name, content)
+    finally:
+        live.query.stop()
+    assert by_key(live.read(), "filename").keys() == {"first.csv", "_x.csv"}
+    assert by_key(stored.read("rejects"), "path").keys() == {"empty.csv"}
+
+
+def test_the_files_read_for_a_late_sample_do_not_grow_with_the_batches(spark, tmp_path):
+    samples, files_read = SampleStore(spark, str(tmp_path)), []
+    for batch in range(34):
+        arrivals = [{"recording_id": batch, "seq": 0}, {"recording_id": batch // 2, "seq": batch + 1}]
+        known = samples.add(made_up.table(spark, arrivals, SAMPLES).coalesce(1), f"batch{batch}")
+        files_read.append(len(known.inputFiles()))
+
+    assert by_key(known, "recording_id", "seq").keys() == {(33, 0), (16, 0), (16, 33), (16, 34)}
+    assert max(files_read[17:]) <= max(files_read[:17]) + 1 <= 8
+
+
 def test_streamed_files_get_the_verdicts_of_the_morning_run(spark, tables):
     streamed = streams.stream_score_files(spark, tables)
     assert_same_rows(streamed, jobs.morning_check_run(spark, tables).select(*streamed.columns), ["filename"])
