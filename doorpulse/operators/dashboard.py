@@ -12,6 +12,7 @@ from doorpulse.functions.identity import or_unknown
 from doorpulse.functions.numeric import present, rounded
 from doorpulse.functions.times import time_text
 from doorpulse.functions.verdicts import bar_percent, known_label, score_or_zero, shown_score
+from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.operators.spread.ranking import number_rows, top_rows
 
 PAGE_SIZE = 20
@@ -129,7 +130,7 @@ def feature_panel(results: DataFrame, baseline: DataFrame) -> DataFrame:
     distance = present("value") - present("mean")
     sigma = F.when(distance.isNotNull() & (F.col("std") == 0), 0.0).otherwise(F.try_divide(distance, present("std")))
     shown = rounded("value", 3).alias("shown_value")
-    return entries.join(baseline, "feature", "left").select(
+    return entries.join(broadcast_if_small(baseline, baseline.count(), 256), "feature", "left").select(
         "result_no", "entry_no", "feature", shown, sigma.alias("baseline_sigma")
     )
 

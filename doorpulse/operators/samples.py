@@ -2,7 +2,7 @@
 
 Samples are packed into arrays before they are shuffled, which moves one row per recording instead of
 hundreds. A recording too long for one row is first rid of its copies and then cut into *segments*, bounded
-ranges of sample positions, so a logger that never stops yields many segments on many tasks.
+runs of consecutive samples, so a logger that never stops yields many segments on many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from doorpulse.cluster import Limits, materialise
 from doorpulse.functions.numeric import present, present_sql
 from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.ranking import number_rows
 from doorpulse.schemas import READINGS
 
 # A recording with fewer valid samples says nothing about the door.
@@ -59,18 +60,20 @@ def as_whole(packed: DataFrame) -> DataFrame:
 def pack(points: DataFrame, carried: Sequence[str] = ()) -> Segments:
     """The segments of all recordings with enough valid samples. Samples keep the ``carried`` columns."""
     length = Limits.of(points).segment_samples
-    overlong = points.groupBy("recording_id").count().where(f"count > {length}")
+    overlong = materialise(points.groupBy("recording_id").count().where(f"count > {length}"))
+    n_overlong = overlong.count()
 
     def whole(rows: DataFrame) -> DataFrame:
         return as_whole(_collect(rows, ["recording_id"], carried, MIN_SAMPLES))
 
-    if overlong.isEmpty():
+    if not n_overlong:
         return Segments(whole(points))
 
     keys = ["recording_id", "segment"]
-    marked = join_per_key(points, overlong, ["recording_id"], "count", "left")
-    distinct = marked.where("count IS NOT NULL").dropDuplicates(["recording_id", "seq"])
-    parts = materialise(_collect(distinct.withColumn("segment", F.floor(F.col("seq") / length)), keys, carried, 0))
+    marked = join_per_key(points, overlong, ["recording_id"], "count", "left", n_overlong)
+    distinct = materialise(marked.where("count IS NOT NULL").dropDuplicates(["recording_id", "seq"]))
+    ranked = number_rows(distinct, ["recording_id"], ["seq"], "rank")
+    parts = materialise(_collect(ranked.withColumn("segment", F.ceil(F.col("rank") / length)), keys, carried, 0))
     split = join_per_key(parts.drop("borrowed"), _context(parts), keys, "n_before")
     return Segments(whole(marked.where("count IS NULL")), split.drop("segment"))
 

@@ -6,6 +6,7 @@ they are and exchange only counts and sums. Sums are taken around the median, wh
 and lets the gaps that the median fills add nothing.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -25,6 +26,10 @@ from doorpulse.schemas import available_features
 
 CLIP_DEVIATIONS = 3
 
+# A median is first looked for among the middles of this many times the root of the number of blocks, on either side.
+# Fewer than one such bracket in 10^13 misses.
+BRACKET_WIDTH = 4
+
 # Turns a block's raw values into its final ones, given the statistics of each feature.
 Finish = Callable[[np.ndarray, Columns], np.ndarray]
 
@@ -186,15 +191,25 @@ class _LargeFit:
         self._packed = packed
         self._census = census
         self._row_bytes = _BYTES_PER_FEATURE * n_features
-        self._entries_per_group = n_features * census.largest / usual_block_rows(packed)
+        self._most_blocks = math.ceil(census.largest / usual_block_rows(packed))
+        self._entries_per_group = n_features * self._most_blocks
 
     def blocks(self) -> DataFrame:
         """The raw blocks, each with the ``features`` of its group."""
-        return self._attach(self._scalers(self._clip_bounds(self._medians(self._brackets()))))
-
-    def _brackets(self) -> DataFrame:
-        """Up to 64 blocks, the outermost middles. Beyond, fewer than one bracket in 10^13 misses."""
-        skipped = "CAST(greatest(count(low) / 2 - 4 * sqrt(count(low)), 0) AS int)"
+        return self._attach(self._scalers(self._clip_bounds(self._exact_medians())))
+
+    def _exact_medians(self) -> DataFrame:
+        """A bracket that misses is widened. Once it reaches the outermost middles it cannot, and needs no check."""
+        width = BRACKET_WIDTH
+        while self._most_blocks > 4 * width**2:
+            medians = materialise(self._medians(self._brackets(width)))
+            if medians.where("median IS NULL AND n_missing < n_samples").isEmpty():
+                return medians
+            width = 2 * width + 1
+        return self._medians(self._brackets(width))
+
+    def _brackets(self, width: float) -> DataFrame:
+        skipped = f"CAST(greatest((count(low) - 1) / 2 - {width} * sqrt(count(low)), 0) AS int)"
         return self._by_feature(self._packed, "middles").agg(
             F.expr(f"get(sort_array(collect_list(low), true), {skipped}) AS low"),
             F.expr(f"get(sort_array(collect_list(high), false), {skipped}) AS high"),
@@ -214,8 +229,7 @@ class _LargeFit:
 
         def value_at(rank: str) -> str:
             return f"""CASE
-                WHEN n_present = 0 THEN NULL
-                WHEN {rank} < below_low OR {rank} >= up_to_high THEN raise_error('a median lies outside its bracket')
+                WHEN n_present = 0 OR {rank} < below_low OR {rank} >= up_to_high THEN NULL
                 WHEN {rank} < up_to_low THEN low
                 ELSE coalesce(get(inside, CAST({rank} - up_to_low AS int)), high) END"""
 

@@ -39,8 +39,9 @@ def exact_quantiles(
     if largest is None or largest > limit:
         if sizes is None:
             sizes = rows.groupBy(*keys).agg(F.count(value).alias("n_samples"))
-        large = materialise(sizes.select(*keys, F.col("n_samples").alias("_size")).where(F.col("_size") > limit))
-        n_large, largest = large.agg(F.count("*"), F.max("_size")).first()
+        sizes = materialise(sizes.select(*keys, F.col("n_samples").alias("_size")))
+        large = sizes.where(F.col("_size") > limit)
+        n_groups, n_large, largest = sizes.agg(F.count("*"), F.count_if(F.col("_size") > limit), F.max("_size")).first()
 
     if n_large == 0:
         return _by_sorting(rows, keys, column, fractions, aggregates)
@@ -56,7 +57,8 @@ def exact_quantiles(
     found = F.percentile(column, list(fractions.values()), F.col("count"))
     selected = counted.groupBy(*keys).agg(*(found[index].alias(name) for index, name in enumerate(fractions)))
     small = _by_sorting(sized.where("_size IS NULL"), keys, column, fractions, aggregates)
-    return small.unionByName(bracketed.join(selected, list(keys)).select(*small.columns))
+    of_large = bracketed.join(selected, list(keys)).select(*small.columns)
+    return of_large if n_large == n_groups else small.unionByName(of_large)
 
 
 def _by_sorting(

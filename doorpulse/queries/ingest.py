@@ -17,8 +17,8 @@ def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_recording_files(spark, table_path(sf_dir, "logger_files"))
 
 
-def _parsed(spark: SparkSession, sf_dir: str, extension: str) -> DataFrame:
-    return logger_files.parse_files(_files(spark, sf_dir).where(F.col("path").endswith(extension)))
+def _parsed(spark: SparkSession, sf_dir: str, extension: str, with_numbers: bool = True) -> DataFrame:
+    return logger_files.parse_files(_files(spark, sf_dir).where(F.col("path").endswith(extension)), with_numbers)
 
 
 def recording_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def recording_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_recording_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoding and preamble of each CSV recording."""
-    return logger_files.preambles(_parsed(spark, sf_dir, ".csv")).withColumnRenamed("header_no", "header_line")
+    preambles = logger_files.preambles(_parsed(spark, sf_dir, ".csv", with_numbers=False))
+    return preambles.withColumnRenamed("header_no", "header_line")
 
 
 def csv_recording_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def csv_recording_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def workbook_recording_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The preamble of each workbook recording."""
-    preambles = logger_files.preambles(_parsed(spark, sf_dir, ".xlsx"))
+    preambles = logger_files.preambles(_parsed(spark, sf_dir, ".xlsx", with_numbers=False))
     return preambles.drop("encoding").withColumnRenamed("header_no", "header_row")
 
 

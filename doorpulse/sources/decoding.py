@@ -33,8 +33,8 @@ _QUOTED_FIELD = re.compile(r'(?<![^,])(?:"[^"]*")+')
 _FILES_PER_STEP = 256
 
 
-def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From batches of ``LOGGER_FILES`` to batches of ``CUT_FILES``."""
+def cut_files(batches: Iterator[pa.RecordBatch], with_numbers: bool = True) -> Iterator[pa.RecordBatch]:
+    """From batches of ``LOGGER_FILES`` to batches of ``CUT_FILES``. Without numbers, their lists are null."""
     for batch in batches:
         is_workbook = pc.ends_with(batch["path"], ".xlsx")
         for cut, chosen in ((_cut_workbooks, is_workbook), (_cut_csv, pc.invert(is_workbook))):
@@ -42,10 +42,10 @@ def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in range(0, len(files), _FILES_PER_STEP):
                 step = files.slice(start, _FILES_PER_STEP)
                 described = {name: step[name] for name in ("path", "modified_at", "size_bytes")}
-                yield pa.record_batch(described | cut(step["content"].to_pylist()))
+                yield pa.record_batch(described | cut(step["content"].to_pylist(), with_numbers))
 
 
-def _cut_csv(contents: list[bytes | None]) -> dict[str, pa.Array]:
+def _cut_csv(contents: list[bytes | None], with_numbers: bool) -> dict[str, pa.Array]:
     encodings, texts = zip(*map(_decode, contents))
     by_file = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
     file = by_file.value_parent_indices().to_numpy()
@@ -62,7 +62,7 @@ def _cut_csv(contents: list[bytes | None]) -> dict[str, pa.Array]:
     unreadable = [text is None for text in texts]
     return {
         "encoding": pa.array(encodings, pa.string()),
-        "rows": _numeric_rows(seq, cells, cells.value_lengths(), file, unreadable),
+        "rows": _numeric_rows(seq, cells, cells.value_lengths(), file, unreadable, with_numbers),
         "labels": _by_file(labels, file[labelled], unreadable),
     }
 
@@ -85,7 +85,7 @@ def _unquote(lines: pa.Array) -> pa.Array:
     return pc.replace_with_mask(lines, quoted, pa.array(plain, lines.type)) if plain else lines
 
 
-def _cut_workbooks(contents: list[bytes | None]) -> dict[str, pa.Array]:
+def _cut_workbooks(contents: list[bytes | None], with_numbers: bool) -> dict[str, pa.Array]:
     sheets = [_open_workbook(content) for content in contents]
     row_type = pa.struct({"seq": pa.int64(), "cells": pa.list_(pa.string()), "width": pa.int32()})
     seq, cells, width = pa.array([row for sheet in sheets for row in sheet or ()], row_type).flatten()
@@ -95,7 +95,7 @@ def _cut_workbooks(contents: list[bytes | None]) -> dict[str, pa.Array]:
     unreadable = [sheet is None for sheet in sheets]
     return {
         "encoding": pa.nulls(len(sheets), pa.string()),
-        "rows": _numeric_rows(seq, cells, width, file, unreadable),
+        "rows": _numeric_rows(seq, cells, width, file, unreadable, with_numbers),
         "labels": _by_file(labels, file[labelled], unreadable),
     }
 
@@ -109,10 +109,17 @@ def _open_workbook(content: bytes | None) -> list | None:
 
 
 def _numeric_rows(
-    seq: np.ndarray | pa.Array, cells: pa.ListArray, width: pa.Array, file: np.ndarray, unreadable: list[bool]
+    seq: np.ndarray | pa.Array,
+    cells: pa.ListArray,
+    width: pa.Array,
+    file: np.ndarray,
+    unreadable: list[bool],
+    with_numbers: bool,
 ) -> pa.StructArray:
-    columns = {"seq": seq, **{name: _numbers(_cell(cells, i)) for i, name in enumerate(READINGS)}, "width": width}
-    return structs(**{name: _by_file(column, file, unreadable) for name, column in columns.items()})
+    readings = dict.fromkeys(READINGS, pa.nulls(len(unreadable), pa.list_(pa.float64())))
+    if with_numbers:
+        readings = {name: _by_file(_numbers(_cell(cells, i)), file, unreadable) for i, name in enumerate(READINGS)}
+    return structs(seq=_by_file(seq, file, unreadable), **readings, width=_by_file(width, file, unreadable))
 
 
 def _cell(cells: pa.ListArray, index: int) -> pa.Array:

@@ -3,6 +3,8 @@
 A file stays one DataFrame row with arrays throughout, so parsing needs no shuffle.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from doorpulse.cluster import use_all_cores
@@ -32,12 +34,13 @@ _FAULT = f"""CASE
     WHEN {_WIDTH} < {len(READINGS)} THEN 'few_columns' END"""
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, with_numbers: bool = True) -> DataFrame:
     """One row per file, whatever is wrong with it.
 
     Besides ``path``, ``modified_at`` and ``size_bytes`` it has a CSV file's ``encoding``, the line or
     row number ``header_no``, the preamble fields, the rows below the header as the arrays ``seq``, ``t``,
     ``current_left`` and ``current_right`` with NaN for unreadable cells, and the first ``fault`` in its layout, if any.
+    Those who need only the preambles can do without the numbers, whose arrays are then null.
     """
     words = {**PREAMBLE_WORDS, "header": HEADER_WORD}
     field = " ".join(f"WHEN contains(label.key, '{word}') THEN '{name}'" for name, word in words.items())
@@ -48,7 +51,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     last_value = f"try_element_at(filter(labels, label -> {counts}), -1).value AS {{0}}"
     return (
         use_all_cores(files)
-        .mapInArrow(cut_files, CUT_FILES)
+        .mapInArrow(partial(cut_files, with_numbers=with_numbers), CUT_FILES)
         .selectExpr("* EXCEPT (labels)", f"{labels} AS labels", "encoding IS NOT NULL AS is_csv")
         .selectExpr("*", "get(filter(labels, label -> label.field = 'header'), 0).seq AS header_no")
         .selectExpr("*", *map(below_header.format, (*_POINT_COLUMNS, "width")))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doorpulse.operators.scaling import Scaling
+from doorpulse.operators.scaling import BRACKET_WIDTH, Scaling
 from tests.comparing import assert_same_rows
 from tests.made_up import table
 
@@ -40,9 +40,14 @@ def expected_statistics(name: str, values: pd.Series) -> dict:
     return counts | {key: None if number is None else float(number) for key, number in numbers.items()}
 
 
-@pytest.mark.parametrize("block_rows", [N_ROWS, 3000, 100], ids=["one block", "8 blocks", "240 blocks"])
-def test_statistics_equal_pandas(spark, limit, block_rows):
+@pytest.mark.parametrize(
+    "block_rows, bracket_width",
+    [(N_ROWS, BRACKET_WIDTH), (3000, BRACKET_WIDTH), (100, BRACKET_WIDTH), (100, 0)],
+    ids=["one block", "8 blocks", "240 blocks", "brackets that miss"],
+)
+def test_statistics_equal_pandas(spark, limit, monkeypatch, block_rows, bracket_width):
     limit(block_rows=block_rows)
+    monkeypatch.setattr("doorpulse.operators.scaling.BRACKET_WIDTH", bracket_width)
     columns = awkward_columns()
     rows = columns.assign(model_id="unified_open", row_id=range(N_ROWS)).to_dict("records")
     schema = "model_id string, row_id bigint, " + ", ".join(f"{name} double" for name in columns)
