@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from doorpulse import schemas
 from doorpulse.cluster import build_session
 from doorpulse.operators.scoring import Ensemble
-from doorpulse.plans import extract, notify, publish, runs, score, train, validate
+from doorpulse.plans import archive, extract, notify, publish, runs, score, sites, train, validate
 from doorpulse.queries import catalogue
 from doorpulse.settings import Folders, Settings, load_settings
+from doorpulse.sources import site_documents
 from doorpulse.sources.baseline import BaselineStore
-from doorpulse.sources.documents import read_baseline_document
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
+from doorpulse.sources.tables import empty_table
 from doorpulse.sources.versions import VersionedFolder
 from doorpulse.streaming import boards, verdicts, waveforms
 from doorpulse.streaming.arrivals import Destination, LiveTable, stream_parquet
@@ -50,6 +51,14 @@ def _extract(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     return features is not None
 
 
+def _archive(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
+    """Add the samples of new raw recordings to an archive of two Parquet tables."""
+    reader = spark.read.schema(schemas.PLATFORM_DOORS)
+    doors = reader.parquet(args.doors) if args.doors else empty_table(spark, schemas.PLATFORM_DOORS)
+    archive.archive_waveforms(spark, settings.folders.raw_dir, args.archive, doors)
+    return True
+
+
 def _train(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
     """Retrain the models, and report drift and how the models compare."""
     folders = settings.folders
@@ -89,7 +98,10 @@ def _publish(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 
 
 def _export(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
-    """Write the latest features as CSV, or the latest results as JSON documents."""
+    """Write the latest features as CSV, or the latest results or the baseline as JSON documents."""
+    if args.table == "baseline":
+        baseline = BaselineStore(spark, settings.folders.models_dir).read()
+        return baseline is not None and site_documents.write_baseline_document(baseline, args.target)
     if args.table == "features":
         publish.export_features(spark, settings.folders.features_dir, args.target)
     else:
@@ -98,14 +110,22 @@ def _export(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 
 def _import_baseline(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> bool:
-    """Adopt the baseline in a JSON document, unless the models already have one."""
-    store = BaselineStore(spark, settings.folders.models_dir)
-    if store.exists():
-        log.error("%s already has a baseline, and it is kept", settings.folders.models_dir)
-        return False
-    baseline = read_baseline_document(spark, args.document)
+    """Adopt the baseline in a JSON document, or those in a table of site documents, where there is none yet."""
+    folders = settings.folders
+    if args.document.endswith(".parquet"):
+        documents = spark.read.schema(schemas.SITE_DOCUMENTS).parquet(args.document)
+        return not sites.import_baselines(documents, folders.models_dir, folders.reports_dir).isEmpty()
+    baseline = site_documents.read_baseline_document(spark, args.document)
     if baseline.isEmpty():
-        log.error("%s describes no feature", args.document)
+        log.error("%s is unreadable or describes no feature", args.document)
+        return False
+    if settings.platform:
+        document = site_documents.read_document(spark, args.document, site_documents.BASELINE_PATH, settings.platform)
+        sites.import_baselines(document, folders.models_dir, folders.reports_dir)
+        return True
+    store = BaselineStore(spark, folders.models_dir)
+    if store.exists():
+        log.error("%s already has a baseline, and it is kept", folders.models_dir)
         return False
     store.save_if_absent(baseline)
     return True
@@ -189,6 +209,10 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in dated:
         sub.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
 
+    sub = command("archive", _archive, "input")
+    sub.add_argument("archive", help="folder of the archive")
+    sub.add_argument("--doors", metavar="PATH", help="Parquet table of the configured doors, to give samples a door_id")
+
     sub = command("train", _train, "features", "models", "reports")
     sub.add_argument("--per-platform", action="store_true", help="train door models for each station and line")
 
@@ -200,15 +224,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("notify", _notify, "results", "reports")
     sub.add_argument("--event", required=True, choices=notify.EVENTS)
-    sub.add_argument("--report", metavar="PATH", help="model comparison (default: the one among the reports)")
+    sub.add_argument("--report", metavar="PATH", help="comparison folder or JSON file (default: among the reports)")
 
     command("publish", _publish, "results").add_argument("--dashboard", required=True, metavar="PATH")
 
-    sub = command("export", _export, "features", "results")
-    sub.add_argument("table", choices=["features", "results"])
-    sub.add_argument("target", help="new folder to write")
+    sub = command("export", _export, "features", "models", "results")
+    sub.add_argument("table", choices=["features", "results", "baseline"])
+    sub.add_argument("target", help="folder to publish in; for the baseline a file, which is kept if it exists")
 
-    command("import-baseline", _import_baseline, "models").add_argument("document")
+    sub = command("import-baseline", _import_baseline, "models", "reports")
+    sub.add_argument("document", help="a baseline document, or a .parquet table of site documents")
+    sub.add_argument("--platform", nargs=2, metavar=("STATION", "LINE"), help="the site that it belongs to")
 
     sub = command("query", _query)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

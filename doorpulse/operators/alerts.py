@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorpulse.functions.identity import or_unknown
 from doorpulse.functions.numeric import present, present_sql
 from doorpulse.functions.verdicts import is_alert, known_label, label_of, shown_score
-from doorpulse.operators.drift import in_deviations
+from doorpulse.operators.drift import known_features
 from doorpulse.operators.spread.ranking import number_rows, top_rows
 from doorpulse.schemas import ALGORITHMS, LEVELS
 from doorpulse.settings import Thresholds
@@ -112,10 +112,17 @@ def alert_causes(results: DataFrame, baseline: DataFrame, count: int = 3) -> Dat
     A score does not say what is wrong with a door. These features tell the crew where to look first.
     """
     described = ["result_no", "predicted_at", "car", "door", "label"]
-    values = results.where(is_alert(F.col("label"))).selectExpr(*described, "inline(features) AS (feature, value)")
-    order = [F.desc(F.abs("sigma")), "feature", "value"]
-    farthest = top_rows(in_deviations(values, baseline), ["result_no"], order, count)
-    return farthest.select(*described, "place", "feature", "value", F.col("sigma").alias("baseline_sigma"))
+    entry = F.struct("feature", F.struct("baseline_mean", "baseline_std"))
+    known = known_features(baseline).agg(F.map_from_entries(F.collect_list(entry))).scalar()
+    sigma = f"try_divide({present_sql('f.value')} - known[f.name].baseline_mean, known[f.name].baseline_std)"
+    measured = f"transform(features, f -> struct(-abs({sigma}) AS nearness, f.name, f.value, {sigma} AS sigma))"
+    farthest = f"slice(sort_array(filter({measured}, f -> f.sigma IS NOT NULL)), 1, {count})"
+    return (
+        results.where(is_alert(F.col("label")))
+        .withColumn("known", known)
+        .selectExpr(*described, f"posexplode({farthest})")
+        .selectExpr(*described, "pos + 1 AS place", "col.name AS feature", "col.value", "col.sigma AS baseline_sigma")
+    )
 
 
 def relabel(results: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -24,6 +24,8 @@ MAX_DANGER_RATE = 0.50
 # These are reported, but do not decide whether a section is in order.
 ADVISORY_CHECKS = ("has_individual", "has_unified", "danger_rate")
 
+RESULT_VERDICTS = "predicted_at timestamp_ntz, result_no bigint, result_id string, status string"
+
 
 def _status(passed: Column, failing: str) -> Column:
     return F.when(passed, PASS).otherwise(failing)
@@ -144,6 +146,12 @@ def check_results(results: DataFrame) -> DataFrame:
     return overall.unionByName(_as_rows(results, "results", *_row_checks()))
 
 
+def result_verdicts(results: DataFrame) -> DataFrame:
+    """One row of ``RESULT_VERDICTS`` per result: an error if its score is impossible or its label unknown."""
+    status = F.when(_score_is_possible() & _label_is_known(), PASS).otherwise(ERROR)
+    return results.select("predicted_at", "result_no", "result_id", status.alias("status"))
+
+
 def check_runs(results: DataFrame) -> DataFrame:
     """The checks on results, counted for each scoring run."""
     is_bad = ~(_score_is_possible() & _label_is_known())

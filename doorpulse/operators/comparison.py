@@ -1,5 +1,7 @@
 """Compare trained models by the spread of their training scores, and recommend the steadiest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _steadiest() -> Column:
     return F.min(F.when(present("score_std").isNotNull(), F.struct("score_std", *REPORT_ORDER)))
 
 
-def group_counts() -> list[Column]:
+def _group_counts() -> list[Column]:
     """Aggregates that count the model groups on each level."""
     return [
         F.count_distinct(F.when(F.col("model_level") == level, F.col("model_id"))).alias(f"{level}_groups")
@@ -45,25 +47,44 @@ def comparison_report(distributions: DataFrame) -> DataFrame:
     )
 
 
-def comparison_summary(distributions: DataFrame) -> DataFrame:
-    """Exactly one row: the groups on each level, and the recommended model if any qualifies."""
-    level = F.when(F.col("model_level") == "individual", LEVEL_NAMES["individual"]).otherwise(LEVEL_NAMES["unified"])
-    text = F.format_string(RECOMMENDATION, level, "algorithm", F.round("score_std", 4))
+def _level_name() -> Column:
+    return F.when(F.col("model_level") == "individual", LEVEL_NAMES["individual"]).otherwise(LEVEL_NAMES["unified"])
+
+
+def comparison_sheet(report: DataFrame) -> DataFrame:
+    """The report in its order and in the wording that staff read."""
+    names = ("score_mean", "score_std", "threshold_warning", "threshold_danger")
+    numbers = (present(name).alias(name) for name in names)
+    return report.orderBy("row_no").select(_level_name().alias("type"), "model_id", "algorithm", *numbers)
+
+
+def comparison_summary(distributions: DataFrame, counts: Sequence[Column] | None = None) -> DataFrame:
+    """Exactly one row: the groups on each level, and the recommended model if any qualifies.
+
+    A training gives its own ``counts``, which include the groups whose fits all failed.
+    """
+    text = F.format_string(RECOMMENDATION, _level_name(), "algorithm", F.round("score_std", 4))
     return (
-        distributions.agg(*group_counts(), _steadiest().alias("steadiest"))
+        distributions.agg(*(counts or _group_counts()), _steadiest().alias("steadiest"))
         .select(*(f"{level}_groups" for level in LEVELS), "steadiest.*")
         .select(*(f"{level}_groups" for level in LEVELS), *REPORT_ORDER, "score_std")
         .withColumn("recommendation", F.when(F.col("score_std").isNull(), NO_RECOMMENDATION).otherwise(text))
     )
 
 
-def retrain_facts(summary: DataFrame) -> DataFrame:
-    """A comparison summary as numbered title and value pairs, with placeholders for whatever it lacks."""
-    cells = []
-    for number, (name, title) in enumerate(FACT_TITLES.items(), 1):
-        value = F.col(name) if name in summary.columns else F.lit(None)
-        cells += [F.lit(number), F.lit(title), F.coalesce(value.cast("string"), F.lit(FACT_PLACEHOLDERS[name]))]
-    return summary.select(F.stack(F.lit(len(FACT_TITLES)), *cells).alias("fact_no", "title", "value"))
+def with_placeholders(summaries: DataFrame) -> DataFrame:
+    """The facts of comparison summaries as text, with placeholders for whatever they lack."""
+    stated = {name: F.col(name) if name in summaries.columns else F.lit(None) for name in FACT_TITLES}
+    return summaries.withColumns(
+        {name: F.coalesce(value.cast("string"), F.lit(FACT_PLACEHOLDERS[name])) for name, value in stated.items()}
+    )
+
+
+def retrain_facts(summaries: DataFrame, *kept: str) -> DataFrame:
+    """Comparison summaries as numbered title and value pairs."""
+    cells = ", ".join(f"{number}, '{title}', {name}" for number, (name, title) in enumerate(FACT_TITLES.items(), 1))
+    facts = f"stack({len(FACT_TITLES)}, {cells}) AS (fact_no, title, value)"
+    return with_placeholders(summaries).selectExpr(*kept, facts)
 
 
 def by_algorithm(distributions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorpulse.functions.numeric import named, present, present_sql
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators.spread.quantiles import exact_quantiles
-from doorpulse.schemas import DOOR_KEYS, FEATURES, available_features
+from doorpulse.schemas import DOOR_KEYS, FEATURES, SITE_KEYS, available_features
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -16,6 +16,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 WARNING_SIGMA = 2.0
 ABNORMAL_SIGMA = 3.0
 
+# The statuses as the report for spreadsheets words them.
+STATUS_NAMES = {"normal": "正常", "warning": "警告", "abnormal": "異常"}
+
 # A trend is reported from this many recordings, if it lies this many standard errors from none.
 MIN_TREND_ROWS = 10
 MIN_TREND_ERRORS = 4.0
@@ -74,13 +77,16 @@ def feature_sums(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     return wide.selectExpr(*keys, "n_samples", f"stack({len(values)}, cells.*) AS (feature, n_present, total)")
 
 
-def with_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The rows whose ``feature`` the baseline knows, with its ``baseline_mean`` and ``baseline_std``."""
-    known = baseline.where(f"feature IN {FEATURES}").select(
+def known_features(baseline: DataFrame) -> DataFrame:
+    """``baseline_mean`` and ``baseline_std`` per ``feature``: 20 rows at most, as a baseline names each once."""
+    return baseline.where(f"feature IN {FEATURES}").select(
         "feature", present("mean").alias("baseline_mean"), present("std").alias("baseline_std")
     )
-    # A baseline names each feature once, so the broadcast holds 20 rows at most.
-    return rows.join(F.broadcast(known), "feature")
+
+
+def with_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The rows whose ``feature`` the baseline knows, with its ``baseline_mean`` and ``baseline_std``."""
+    return rows.join(F.broadcast(known_features(baseline)), "feature")
 
 
 def in_deviations(values: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -91,12 +97,15 @@ def in_deviations(values: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def measure_drift(sums: DataFrame, baseline: DataFrame) -> DataFrame:
     """Add the two means, ``drift_sigma`` and ``status`` to ``feature_sums``, for features in the baseline."""
+    return _with_drift(with_baseline(sums, baseline))
+
+
+def _with_drift(sums: DataFrame) -> DataFrame:
     distance = F.abs(F.col("current_mean") - F.col("baseline_mean"))
     sigma = F.col("drift_sigma")
     status = F.when(sigma > ABNORMAL_SIGMA, "abnormal").when(sigma > WARNING_SIGMA, "warning").otherwise("normal")
     return (
-        with_baseline(sums, baseline)
-        .withColumn("current_mean", F.try_divide("total", "n_present"))
+        sums.withColumn("current_mean", F.try_divide("total", "n_present"))
         .withColumn("drift_sigma", F.when(F.col("baseline_std") == 0, 0.0).otherwise(distance / F.col("baseline_std")))
         .withColumn("status", status)
     )
@@ -108,6 +117,24 @@ def drift_report(features: DataFrame, baseline: DataFrame) -> DataFrame:
     return measure_drift(feature_sums(features, []), baseline).select("feature", *numbers, "status")
 
 
+def drift_sheet(report: DataFrame) -> DataFrame:
+    """The report, which has a row per feature at most, in feature order and in the wording that staff read."""
+    numbers = (present(name).alias(name) for name in ("baseline_mean", "current_mean", "drift_sigma"))
+    status = F.map_from_arrays(F.lit(list(STATUS_NAMES)), F.lit(list(STATUS_NAMES.values())))[F.col("status")]
+    ordered = report.coalesce(1).sortWithinPartitions(F.expr(f"array_position(array{FEATURES}, feature)"))
+    return ordered.select("feature", *numbers, status.alias("status"))
+
+
+def site_drift(features: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Each site's baseline with the drift of the site's own rows. Features that are no longer computed have none."""
+    keys = [*SITE_KEYS, "feature"]
+    known = baselines.withColumns({"baseline_mean": present("mean"), "baseline_std": present("std")})
+    drift = _with_drift(known.join(feature_sums(features, SITE_KEYS).drop("n_samples"), keys, "left"))
+    names = ("current_mean", "drift_sigma", "status")
+    measured = (f"IF(feature IN {FEATURES}, {name}, NULL) AS {name}" for name in names)
+    return drift.selectExpr(*baselines.columns, *measured)
+
+
 def drift_alerts(drift: DataFrame) -> DataFrame:
     return drift.where(F.col("status") != "normal")
 
@@ -145,6 +172,7 @@ def wear_trends(features: DataFrame, baseline: DataFrame) -> DataFrame:
 
     Drift shows only once a mean has moved far, whereas a straight line through time shows wear as it
     begins. ``current_sigma`` is that line at the door's last recording, in baseline deviations.
+    A feature that is abnormal already has 0 days left, whichever way it moves.
     """
     keys = [*DOOR_KEYS, "operation"]
     cells = ", ".join(f"'{name}', double({name})" for name in available_features(features))
@@ -163,6 +191,7 @@ def wear_trends(features: DataFrame, baseline: DataFrame) -> DataFrame:
         )
     )
     is_clear = f"explained * (n_present - 2) > {MIN_TREND_ERRORS**2} * (1 - explained)"
-    days_left = f"greatest((sign(sigma_per_day) * {ABNORMAL_SIGMA} - current_sigma) / sigma_per_day, 0)"
+    days_to_limit = f"(sign(sigma_per_day) * {ABNORMAL_SIGMA} - current_sigma) / sigma_per_day"
+    days_left = f"IF(abs(current_sigma) > {ABNORMAL_SIGMA}, 0D, {days_to_limit})"
     steady = lines.where(f"n_present >= {MIN_TREND_ROWS} AND sigma_per_day != 0 AND {is_clear}")
     return steady.selectExpr("* EXCEPT (explained)", f"{days_left} AS days_to_abnormal")

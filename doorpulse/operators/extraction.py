@@ -38,19 +38,29 @@ class Extraction:
         )
 
 
+def _with_valid_samples(parsed: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a file is rejected, and its ``valid`` samples unless all are."""
+    has_invalid = "isnan(array_max(t)) OR isnan(array_max(current_left))"
+    valid = f"filter(arrays_zip({', '.join(READINGS)}), row -> NOT (isnan(row.t) OR isnan(row.current_left)))"
+    reason = F.coalesce("fault", F.when(F.size(F.coalesce("valid.t", "t")) < MIN_SAMPLES, "few_points"))
+    return parsed.selectExpr("*", f"IF({has_invalid}, {valid}, NULL) AS valid").withColumn("reason", reason)
+
+
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a file yields no features; null if it does."""
+    return _with_valid_samples(parsed).drop("valid")
+
+
 def _as_segments(parsed: DataFrame) -> Segments:
     """Each file's valid samples, keyed by a struct that describes the ``file`` and says why it is rejected.
 
     A rejected file keeps one blank sample, so that it passes through the same aggregation as the others.
     """
-    has_invalid = "isnan(array_max(t)) OR isnan(array_max(current_left))"
-    valid = f"filter(arrays_zip({', '.join(READINGS)}), row -> NOT (isnan(row.t) OR isnan(row.current_left)))"
-    reason = F.coalesce("fault", F.when(F.size("t") < MIN_SAMPLES, "few_points")).alias("reason")
     files = (
-        parsed.selectExpr("*", f"IF({has_invalid}, {valid}, NULL) AS valid")
+        _with_valid_samples(parsed)
         .withColumn("borrowed", F.isnan(F.array_min("current_right")))
         .withColumns({name: F.coalesce(f"valid.{name}", name) for name in READINGS})
-        .withColumn("file", F.struct(*identity_columns(F.col("path")), "path", "size_bytes", reason))
+        .withColumn("file", F.struct(*identity_columns(F.col("path")), "path", "size_bytes", "reason"))
         .selectExpr("file", "borrowed", *(f"IF(file.reason IS NULL, {name}, array(0D)) AS {name}" for name in READINGS))
     )
     return Segments(as_whole(files))

@@ -60,6 +60,16 @@ def model_groups(features: DataFrame) -> DataFrame:
     )
 
 
+def training_counts(features: DataFrame, levels: Sequence[str] = LEVELS) -> dict[str, int]:
+    """The rows of a training and its groups on each level. A group counts if it is eligible, however its fits end."""
+    sizes = _by_group(features, sorted({*levels, "unified"})).agg(F.count("*").alias("n_samples"))
+    level = F.col("model_level")
+    n_samples = F.zeroifnull(F.sum(F.when(level == "unified", F.col("n_samples")))).alias("n_samples")
+    is_trained = is_eligible() & level.isin(*levels)
+    groups = (F.count_if(is_trained & (level == name)).alias(f"{name}_groups") for name in LEVELS)
+    return sizes.agg(n_samples, *groups).first().asDict()
+
+
 def door_eligibility(features: DataFrame) -> DataFrame:
     """Each row with the size of its door's group, and whether it will therefore feed a door model."""
     rows = features.select("row_id", "recorded_at", model_id("individual").alias("model_id"))

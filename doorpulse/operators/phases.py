@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
+from doorpulse.functions.numeric import named
+from doorpulse.functions.verdicts import NEGLIGIBLE
 from doorpulse.operators.groups import in_groups
 from doorpulse.operators.recordings import with_identity
 from doorpulse.operators.samples import pack, unpack
 from doorpulse.operators.scaling import Scaling
+from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.quantiles import exact_quantiles
 from doorpulse.operators.training import Training
 from doorpulse.settings import Phase, Settings
@@ -18,6 +21,8 @@ from doorpulse.settings import Phase, Settings
 SLOTS_PER_SECOND = 20
 MOVEMENT_SECONDS = 11
 
+_SLOT_KEYS = ("door_id", "operation", "slot")
+
 
 def phase_of(t: Column, phases: Sequence[Phase]) -> Column:
     """The phase that holds ``t``, else ``outside``. A handful of intervals needs no join."""
@@ -75,7 +80,8 @@ def door_phase_profile(
 ) -> DataFrame:
     """Per door, operation and phase: channel means and the exact median and 95th percentile."""
     keys = ["door_id", "operation", "phase"]
-    samples = unpack(materialise(_door_segments(points, recordings))).withColumn("phase", phase_of(F.col("t"), phases))
+    segments = materialise(_door_segments(points, recordings).drop("seq"))
+    samples = unpack(segments).withColumn("phase", phase_of(F.col("t"), phases))
     totals = materialise(
         samples.groupBy(*keys).agg(
             F.count_distinct("recording_id").alias("n_recordings"),
@@ -95,11 +101,9 @@ def door_phase_profile(
 def door_envelope(points: DataFrame, recordings: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each door's usual band of current per time slot, from sketches that err by ``rank_error`` at most."""
     fractions = {"p05_current": 0.05, "p50_current": 0.5, "p95_current": 0.95}
-    t = F.col("t")
     bands = (
-        unpack(_door_segments(points, recordings))
-        .where(F.col("combined").isNotNull() & (t >= 0) & (t < MOVEMENT_SECONDS))
-        .groupBy("door_id", "operation", F.floor(SLOTS_PER_SECOND * t + 0.5).cast("int").alias("slot"))
+        _in_slots(_door_segments(points, recordings).drop("seq"))
+        .groupBy(*_SLOT_KEYS)
         .agg(
             F.count("*").alias("n_samples"),
             F.avg("combined").alias("mean_current"),
@@ -109,6 +113,38 @@ def door_envelope(points: DataFrame, recordings: DataFrame, rank_error: float =
     return bands.withColumns({name: F.col("band")[index] for index, name in enumerate(fractions)}).drop("band")
 
 
+def curve_deviations(points: DataFrame, recordings: DataFrame) -> DataFrame:
+    """How far each recording lies from its door's usual curve, the exact median of each slot, and where it peaks.
+
+    The peak is the first sample whose gap is, but for rounding noise, as large as any.
+    """
+    samples = _in_slots(materialise(_door_segments(points, recordings)))
+    usual = exact_quantiles(samples, _SLOT_KEYS, "combined", {"usual": 0.5}, {"slot_samples": F.count("*")})
+    gap, keys = F.col("combined") - F.col("usual"), ["recording_id", "door_id", "operation"]
+    with_usual = join_per_key(samples, usual, _SLOT_KEYS, "slot_samples", row_bytes=96)
+    gaps = with_usual.select(*keys, "seq", "t", gap.alias("gap"))
+    totals = {
+        "n_samples": F.count("*"),
+        "mean_gap": F.avg("gap"),
+        "rms_gap": F.sqrt(F.avg(F.col("gap") ** 2)),
+        "greatest_gap": F.max(F.abs("gap")),
+    }
+    summaries = gaps.groupBy(*keys).agg(*named(totals))
+    return (
+        join_per_key(gaps, summaries, keys, "n_samples", row_bytes=96)
+        .where(F.abs("gap") >= F.col("greatest_gap") - NEGLIGIBLE)
+        .groupBy(*keys, "n_samples", "mean_gap", "rms_gap")
+        .agg(*(F.min_by(name, "seq").alias(f"peak_{name}") for name in ("seq", "t", "gap")))
+    )
+
+
+def _in_slots(segments: DataFrame) -> DataFrame:
+    """The samples within a movement that have a combined current, each with its nearest ``slot``."""
+    t = F.col("t")
+    within = unpack(segments).where(F.col("combined").isNotNull() & (t >= 0) & (t < MOVEMENT_SECONDS))
+    return within.withColumn("slot", F.floor(SLOTS_PER_SECOND * t + 0.5).cast("int"))
+
+
 def _door_segments(points: DataFrame, recordings: DataFrame) -> DataFrame:
     """Segments with their operation. Joining before unpacking looks each recording up once, not per sample."""
-    return with_identity(pack(points, carried=["door_id"]).rows().drop("seq"), recordings, "operation")
+    return with_identity(pack(points, carried=["door_id"]).rows(), recordings, "operation")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.functions.identity import base_name, model_id, operation_of, or_unknown, time_in_name
+from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.schemas import DOOR_KEYS, LEVELS
 
 
@@ -39,6 +40,15 @@ def with_identity(rows: DataFrame, recordings: DataFrame, *columns: str) -> Data
     return joined.withColumns({name: or_unknown(name) for name in columns if name != "recorded_at"})
 
 
+def with_door_ids(recordings: DataFrame, doors: DataFrame) -> DataFrame:
+    """Add the least configured ``door_id`` with exactly the recording's keys, or null. Absent keys are unknown."""
+    door = F.array(*map(or_unknown, DOOR_KEYS)).alias("_door")
+    configured = doors.groupBy(door).agg(F.min("door_id").alias("door_id"))
+    n_doors, key_bytes = configured.agg(F.count("*"), F.max(F.octet_length(F.array_join("_door", "")))).first()
+    sized = broadcast_if_small(configured, n_doors, 128 + (key_bytes or 0))
+    return recordings.select("*", door).join(sized, "_door", "left").drop("_door")
+
+
 def reporting_coverage(recordings: DataFrame, doors: DataFrame) -> DataFrame:
     """Configured doors that are silent or send only one movement, and senders that are not configured."""
     reports = (

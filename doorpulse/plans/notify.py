@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpulse.cluster import concurrently
+from doorpulse.cluster import concurrently, materialise
 from doorpulse.operators import alerts
 from doorpulse.operators.comparison import retrain_facts
 from doorpulse.schemas import COMPARISON_SUMMARY
+from doorpulse.sources.filesystem import Location
 from doorpulse.sources.formats import read_json
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.results import find_results
+from doorpulse.sources.site_documents import COMPARISON_PATH, last_comparisons, read_document
 from doorpulse.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -44,10 +46,16 @@ def morning_notice(spark: SparkSession, results_path: str, reports_dir: str) ->
 def retrain_notice(spark: SparkSession, report_path: str, reports_dir: str, tag: str | None = None) -> DataFrame:
     """Write the facts of a model comparison, or placeholders if there is none, at most once per tag.
 
-    Returns the comparison's summary, which has no columns if it is absent.
+    ``report_path`` is the comparison's folder, or one plain comparison document. Returns the comparison's
+    summary, which has no columns if it is absent.
     """
-    summaries = VersionedFolder(spark, report_path).paths("summary.json")
-    summary = read_json(spark, summaries, COMPARISON_SUMMARY) if summaries else spark.range(1).select()
+    if Location(spark, report_path).is_file():
+        summary = materialise(last_comparisons(read_document(spark, report_path, COMPARISON_PATH)))
+        if summary.first()["report_status"] != "read":
+            log.error("the comparison at %s is unreadable", report_path)
+    else:
+        summaries = VersionedFolder(spark, report_path).paths("summary.json")
+        summary = read_json(spark, summaries, COMPARISON_SUMMARY) if summaries else spark.range(1).select()
     Reports(spark, reports_dir).retrain_notice.replace({"facts": retrain_facts(summary)}, tag)
     return summary
 

@@ -8,9 +8,9 @@ from doorpulse.functions.times import run_name
 from doorpulse.operators import dashboard
 from doorpulse.operators.alerts import run_summaries
 from doorpulse.sources.documents import document_writer, result_documents
-from doorpulse.sources.features import read_features
+from doorpulse.sources.features import FEATURE_CSV, read_features
 from doorpulse.sources.formats import csv_writer
-from doorpulse.sources.results import by_run, read_results
+from doorpulse.sources.results import RESULT_DOCUMENTS, by_run, read_results
 from doorpulse.sources.versions import VersionedFolder
 
 
@@ -38,13 +38,14 @@ def publish_dashboard(spark: SparkSession, results_path: str, dashboard_dir: str
 
 
 def export_results(spark: SparkSession, results_path: str, target: str) -> None:
-    """Write the results as JSON documents for a web page, into a folder that must not exist yet."""
-    document_writer(result_documents(read_results(spark, results_path))).save(target)
+    """Publish the results as JSON documents for a web page, which finds them through the target's pointer."""
+    documents = document_writer(result_documents(read_results(spark, results_path)))
+    VersionedFolder(spark, target).replace({RESULT_DOCUMENTS: documents})
 
 
 def export_features(spark: SparkSession, features_path: str, target: str) -> None:
-    """Write the feature table as CSV, into a folder that must not exist yet."""
-    csv_writer(read_features(spark, features_path)).save(target)
+    """Publish the feature table as CSV, in place of the target's earlier content."""
+    VersionedFolder(spark, target).replace({FEATURE_CSV: csv_writer(read_features(spark, features_path))})
 
 
 def _per_run(rows: DataFrame) -> DataFrameWriter:

@@ -1,7 +1,10 @@
 """Retrain the detectors from the feature table, with baseline, drift report, comparison and marker."""
 
+import json
 import logging
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +12,23 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import concurrently, materialise
 from doorpulse.functions.times import local_time
 from doorpulse.operators import comparison, drift
-from doorpulse.operators.groups import fit_status, with_row_ids
+from doorpulse.operators.groups import fit_status, training_counts, with_row_ids
 from doorpulse.operators.platforms import train_network, with_network_keys
 from doorpulse.operators.training import Training, train, training_rows
-from doorpulse.schemas import TRAINING_MARKER
+from doorpulse.schemas import LEVELS, TRAINING_MARKER
 from doorpulse.settings import Settings
-from doorpulse.sources.baseline import BaselineStore
+from doorpulse.sources.baseline import BaselineStore, SiteBaselines
 from doorpulse.sources.features import read_features
+from doorpulse.sources.filesystem import Location
 from doorpulse.sources.formats import csv_writer, json_writer, read_json
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
-from doorpulse.sources.versions import VersionedFolder
+from doorpulse.sources.spreadsheets import write_spreadsheet
 
 log = logging.getLogger(__name__)
 
+MARKER_FILE = "last_training.json"
+
 
 def train_models(
     spark: SparkSession,
@@ -44,33 +50,37 @@ def train_models(
     def watch_drift() -> None:
         report_drift(used, ensure_baseline(used, BaselineStore(spark, models_dir), trained_at), reports)
 
-    training, n_samples, _ = concurrently(spark, lambda: train(features, settings, trained_at), used.count, watch_drift)
+    steps = partial(train, features, settings, trained_at), partial(training_counts, used, settings.levels)
+    training, counts, _ = concurrently(spark, *steps, watch_drift)
     retrained = training.model_set()
     concurrently(
         spark,
         lambda: ModelStore(spark, models_dir).merge(retrained),
         lambda: report_fits(training, fit_status(used, settings.levels, settings.algorithms), reports),
-        lambda: report_comparison(retrained.distributions, reports, trained_at),
-    )
-    marker = retrained.distributions.agg(
-        local_time(trained_at).alias("trained_at"), F.lit(n_samples).alias("n_samples"), *comparison.group_counts()
+        lambda: report_comparison(retrained.distributions, reports, trained_at, counts),
     )
-    _marker_folder(spark, models_dir).replace({"marker.json": json_writer(marker)})
+    write_marker(spark, models_dir, trained_at, counts)
     return retrained.distributions
 
 
 def train_platforms(
     spark: SparkSession, features_path: str, models_dir: str, reports_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Deploy models for every physical door of a network, and return their distributions with the doors' keys."""
+    """Deploy models for every physical door of a network, and return their distributions with the doors' keys.
+
+    The drift of each site that has brought a baseline of its own is reported against that.
+    """
     features = with_row_ids(training_rows(read_features(spark, features_path), settings, datetime.now()))
     training = train_network(features, settings)
     retrained = training.model_set()
+    reports, baselines = Reports(spark, reports_dir), SiteBaselines(spark, models_dir).read()
     concurrently(
         spark,
         lambda: ModelStore(spark, models_dir).merge(retrained),
-        lambda: Reports(spark, reports_dir).platform_training.replace({"problems": training.problems()}),
+        lambda: reports.platform_training.replace({"problems": training.problems()}),
     )
+    if baselines is not None:
+        reports.site_drift.replace({"drift": drift.site_drift(features, baselines)})
     return with_network_keys(retrained.distributions)
 
 
@@ -87,8 +97,13 @@ def report_drift(features: DataFrame, baseline: DataFrame | None, reports: Repor
         log.warning("there is no baseline, so drift is not measured")
         return None
     report = materialise(drift.drift_report(features, baseline))
-    reports.drift.replace({"drift.csv": csv_writer(report)})
-    for feature in drift.drift_alerts(report).collect():
+    drifted, *_ = concurrently(
+        report.sparkSession,
+        drift.drift_alerts(report).collect,
+        lambda: reports.drift.replace({"drift.csv": csv_writer(report)}),
+        lambda: write_spreadsheet(drift.drift_sheet(report), reports.drift_sheet),
+    )
+    for feature in drifted:
         log.warning("%s drift in %s: %s deviations", feature["status"], feature["feature"], feature["drift_sigma"])
     return report
 
@@ -98,20 +113,30 @@ def report_fits(training: Training, status: DataFrame, reports: Reports) -> None
     reports.training.replace({"fits": status.join(training.problems(), ["model_id", "algorithm"], "left")})
 
 
-def report_comparison(distributions: DataFrame, reports: Reports, generated_at: datetime) -> DataFrame:
-    """Write the comparison as CSV and as JSON, with group counts and recommendation, and return its rows."""
-    summary = comparison.comparison_summary(distributions).withColumn("generated_at", local_time(generated_at))
+def report_comparison(
+    distributions: DataFrame, reports: Reports, generated_at: datetime, counts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Write the comparison as JSON and for spreadsheets, with group counts and recommendation; return its rows.
+
+    A training gives its own ``counts``, so that the report and the marker agree.
+    """
+    groups = counts and [F.lit(counts[f"{level}_groups"]).cast("bigint").alias(f"{level}_groups") for level in LEVELS]
+    summary = comparison.comparison_summary(distributions, groups).withColumn("generated_at", local_time(generated_at))
     report = materialise(comparison.comparison_report(distributions))
-    reports.comparison.replace(
-        {"models.csv": csv_writer(report), "models.json": json_writer(report), "summary.json": json_writer(summary)}
+    concurrently(
+        report.sparkSession,
+        lambda: reports.comparison.replace({"models.json": json_writer(report), "summary.json": json_writer(summary)}),
+        lambda: write_spreadsheet(comparison.comparison_sheet(report), reports.comparison_sheet),
     )
     return report
 
 
-def read_marker(spark: SparkSession, models_dir: str) -> DataFrame:
-    """When the last complete training ran, on how many rows, and how many groups it gave models."""
-    return read_json(spark, _marker_folder(spark, models_dir).paths("marker.json"), TRAINING_MARKER)
+def write_marker(spark: SparkSession, models_dir: str, trained_at: datetime, counts: Mapping[str, int]) -> None:
+    """Replace the marker, one JSON object, with the time and the ``training_counts`` of a complete training."""
+    marker = {"trained_at": trained_at.isoformat(), **counts}
+    Location(spark, f"{models_dir}/{MARKER_FILE}").publish(json.dumps(marker).encode())
 
 
-def _marker_folder(spark: SparkSession, models_dir: str) -> VersionedFolder:
-    return VersionedFolder(spark, f"{models_dir}/last_training")
+def read_marker(spark: SparkSession, models_dir: str) -> DataFrame:
+    """When the last complete training ran, on how many rows, and on how many groups."""
+    return read_json(spark, [f"{models_dir}/{MARKER_FILE}"], TRAINING_MARKER)

@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpulse.queries import deployed, drift, ingest, jobs, results, storage, streams, training, waveforms
+from doorpulse.queries import deployed, drift, exchange, ingest, jobs, results, storage, streams, training, waveforms
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (ingest, waveforms, drift, training, deployed, results, storage, jobs, streams)
+        for module in (ingest, waveforms, drift, training, deployed, results, storage, exchange, jobs, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

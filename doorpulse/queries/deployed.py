@@ -10,6 +10,7 @@ from doorpulse.operators.deciders import Deciders, feature_values
 from doorpulse.operators.groups import in_groups
 from doorpulse.plans.train import report_comparison
 from doorpulse.schemas import DOOR_KEYS
+from doorpulse.settings import Settings
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import read_table
@@ -44,6 +45,13 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ensemble.model_scores(use_all_cores(read_table(spark, sf_dir, "feature_history")), ["row_id"])
 
 
+def calibrated_ensemble_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every recording's verdict with each model on its own training scale, where only the unusual scores high."""
+    ensemble = scoring.Ensemble(ModelStore(spark, sf_dir).load(), Settings(calibrated=True))
+    results = ensemble.judge(use_all_cores(read_table(spark, sf_dir, "feature_history")), ["row_id"])
+    return results.select("row_id", "n_models", "score", "label", "model_details")
+
+
 def model_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many models judge each door and operation. Recordings without a door model are stored for review."""
     features = read_table(spark, sf_dir, "feature_history")

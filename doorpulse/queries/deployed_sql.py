@@ -80,6 +80,29 @@ SELECT row_id, model_level, algorithm, decision, {rounded("exact_score", 4)} AS
 FROM mapped
 """
 
+CALIBRATED_ENSEMBLE_SCORES = f"""
+WITH scaled AS (
+    SELECT row_id, scores.model_level, algorithm, score_std,
+        CASE WHEN {present("max_decision")} - {present("min_decision")} >= 1e-9 AND isfinite(score_std)
+            THEN 1 - (decision - min_decision) / (max_decision - min_decision) - {present("score_mean")} END AS excess,
+        CASE WHEN excess IS NULL THEN NULL WHEN score_std <= 0 THEN 0
+            ELSE 1 / (1 + exp(-0.5 * (greatest(excess / score_std, 0) - 2))) END AS exact_score
+    FROM ({MODEL_SCORES}) AS scores
+    JOIN (SELECT row_id, model_level, model_id FROM {GROUPED_HISTORY}) USING (row_id, model_level)
+    LEFT JOIN stored_score_dists USING (model_id, algorithm)
+    LEFT JOIN stored_decision_ranges USING (model_id, algorithm)),
+ensembles AS (
+    SELECT row_id, count(score)::INT AS n_models, greatest(n_models, 1) AS n,
+        coalesce(sum(round(score * 10000)), 0)::BIGINT AS units,
+        list({{name: model_level || '_' || algorithm, score: score, label: label, source: model_level}}
+            ORDER BY model_level, algorithm) AS model_details
+    FROM (SELECT *, {rounded("exact_score", 4)} AS score, {label_of("exact_score")} AS label FROM scaled)
+    GROUP BY row_id)
+SELECT row_id, n_models, ((2 * units + n) // (2 * n)) / 10000 AS score,
+    {label_of("units", "6000 * n", "8000 * n")} AS label, model_details
+FROM ensembles
+"""
+
 MODEL_COVERAGE = f"""
 WITH usable AS (
     SELECT model_id, len(list_filter([len(isolation_forest.trees), len(lof.refs), len(one_class_svm.support)],

@@ -60,7 +60,7 @@ WITH distances AS (
 SELECT station, line, car, door, operation, feature, count(*) AS n_present,
     covar_pop(sigma, day) / var_pop(day) AS sigma_per_day,
     avg(sigma) + sigma_per_day * (max(day) - avg(day)) AS current_sigma,
-    greatest((3 * sign(sigma_per_day) - current_sigma) / sigma_per_day, 0) AS days_to_abnormal
+    if(abs(current_sigma) > 3, 0, (3 * sign(sigma_per_day) - current_sigma) / sigma_per_day) AS days_to_abnormal
 FROM distances WHERE sigma IS NOT NULL GROUP BY station, line, car, door, operation, feature
 HAVING n_present >= 10 AND min(sigma) < max(sigma) AND min(day) < max(day)
     AND abs(corr(sigma, day)) * sqrt(n_present - 2) > 4 * sqrt(greatest(1 - corr(sigma, day) ** 2, 0))

@@ -7,18 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import scratch_folder
+from doorpulse.functions.times import local_time
 from doorpulse.operators import alerts
+from doorpulse.operators.recordings import identity_columns
 from doorpulse.operators.training import SCORE_STATISTICS
 from doorpulse.plans import extract, notify, publish, runs, score, train, validate
-from doorpulse.schemas import DOOR_KEYS, FEATURE_HISTORY, FEATURE_ROW_TYPES, LEVELS, RESULTS, SCORE_DISTRIBUTIONS
+from doorpulse.plans.archive import WaveformArchive
+from doorpulse.schemas import (
+    DOOR_KEYS,
+    FEATURE_HISTORY,
+    FEATURE_ROW_TYPES,
+    LEVELS,
+    READINGS,
+    RESULTS,
+    SCORE_DISTRIBUTIONS,
+)
 from doorpulse.settings import Folders, Settings
 from doorpulse.sources.baseline import BaselineStore
+from doorpulse.sources.logger_folder import read_recording_files
 from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import empty_table, read_table, table_path
 
 # The Monday after the last delivery of logger files.
 RUN_DATE = date(2026, 3, 16)
 
+# The end of the first week of deliveries.
+FIRST_LOAD_END = datetime(2026, 3, 9)
+
 _MODEL_COLUMNS = ("model_level", "model_id", "algorithm", "n_samples", *SCORE_STATISTICS)
 
 
@@ -37,6 +52,17 @@ def extract_features_job(spark: SparkSession, sf_dir: str, run_date: date = RUN_
     return _or_empty(spark, features, FEATURE_HISTORY).select(*FEATURE_ROW_TYPES)
 
 
+def waveform_archive_job(spark: SparkSession, sf_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+    """Archive the raw files in two loads, and return every archived sample with its file."""
+    files = read_recording_files(spark, table_path(sf_dir, "logger_files"))
+    archive, doors = WaveformArchive(spark, scratch_folder(spark)), read_table(spark, sf_dir, "platform_doors")
+    archive.load(files.where(F.col("modified_at") < local_time(first_load_end)), doors)
+    archive.load(files, doors)
+    described = archive.recordings().select("recording_id", "filename", *identity_columns(F.col("filename")))
+    samples = archive.points().join(described, "recording_id")
+    return samples.select("filename", "seq", "recording_id", "recorded_at", "operation", "door_id", *READINGS)
+
+
 def train_models_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store all models on the feature history: one row per model, describing its scores."""
     folders = _folders(spark, sf_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpulse.cluster import scratch_folder
-from doorpulse.operators import alerts, checks, dashboard
+from doorpulse.operators import alerts, checks, dashboard, episodes
 from doorpulse.operators.dashboard import ResultFilter
 from doorpulse.settings import Thresholds
 from doorpulse.sources.documents import result_documents
@@ -30,6 +30,11 @@ def alert_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.alert_causes(_results(spark, sf_dir), read_table(spark, sf_dir, "stored_baseline"))
 
 
+def door_alert_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each door's unbroken runs of alerts, and when they cleared."""
+    return episodes.alert_episodes(_results(spark, sf_dir))
+
+
 def morning_notice_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's morning notice as the title and value pairs of a chat card."""
     return alerts.notice_facts(alerts.notice_headlines(_results(spark, sf_dir)))

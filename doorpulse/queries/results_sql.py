@@ -141,3 +141,19 @@ FROM result_history WHERE {BAD_SCORE}
 UNION ALL
 SELECT predicted_at, result_no, result_id, 'label_known', coalesce(label, 'null') FROM result_history WHERE {BAD_LABEL}
 """
+
+DOOR_ALERT_EPISODES = f"""
+WITH newest AS (
+    SELECT *, coalesce(label IN ('warning', 'danger'), false) AS is_alert FROM result_history
+    QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY predicted_at DESC, result_no DESC) = 1),
+ordered AS (
+    SELECT *, count(*) FILTER (NOT is_alert) OVER (PARTITION BY car, door, operation ORDER BY recorded_at, result_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS others_before
+    FROM newest WHERE recorded_at IS NOT NULL)
+SELECT car, door, operation,
+    row_number() OVER (PARTITION BY car, door, operation ORDER BY others_before) AS episode_no,
+    min(recorded_at) FILTER (is_alert) AS started_at, max(recorded_at) FILTER (is_alert) AS ended_at,
+    count(*) FILTER (is_alert) AS n_alerts, count(*) FILTER (label = 'danger') AS n_danger,
+    max({present("score")}) FILTER (is_alert) AS top_score, max(recorded_at) FILTER (NOT is_alert) AS cleared_at
+FROM ordered GROUP BY car, door, operation, others_before HAVING bool_or(is_alert)
+"""

@@ -6,16 +6,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import scratch_folder
+from doorpulse.cluster import concurrently, scratch_folder
 from doorpulse.functions.times import WeeklySchedule
 from doorpulse.operators import groups, novelty, phases, platforms
 from doorpulse.operators.detectors import neighbours, svm
 from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import SCORE_STATISTICS, Training, train
-from doorpulse.plans.train import train_platforms
+from doorpulse.plans.train import read_marker, train_platforms, write_marker
 from doorpulse.schemas import LEVELS
 from doorpulse.settings import LOOKBACK_DAYS, Folders, Settings, load_settings
 from doorpulse.sources.models import ModelStore
+from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import read_table, table_path
 from doorpulse.sources.versions import VersionedFolder
 
@@ -64,6 +65,13 @@ def fit_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.fit_status(_history(spark, sf_dir))
 
 
+def training_marker(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and read back the marker of a training on the whole history: its rows, and its groups on each level."""
+    models_dir = scratch_folder(spark)
+    write_marker(spark, models_dir, datetime.now(), groups.training_counts(_history(spark, sf_dir)))
+    return read_marker(spark, models_dir).drop("trained_at")
+
+
 def impute_and_clip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each group's rows with gaps filled by the median and extremes held to three deviations."""
     return _scaling(spark, sf_dir).clipped()
@@ -87,7 +95,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_unified_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each recording's near neighbours among all doors; a search that may miss a few in large groups."""
+    """Each recording's near neighbours among all doors; a near-linear search that may miss a few."""
     return neighbours.neighbour_table(_scaling(spark, sf_dir, ("unified",)).training_set(), approximate=True)
 
 
@@ -163,9 +171,14 @@ def model_store_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retrain the door models on recent rows into a copy of the deployed store; what became of each model."""
     deployed = ModelStore(spark, sf_dir).load()
     settings = Settings(levels=("individual",), train_days=LOOKBACK_DAYS)
-    retrained = train(_history(spark, sf_dir), settings, RETRAINING_TIME).model_set()
-    store = ModelStore(spark, scratch_folder(spark))
-    store.save(deployed.updated_with(retrained))
+    folders = Folders.under(scratch_folder(spark))
+    store = ModelStore(spark, folders.models_dir)
+    training, _ = concurrently(
+        spark, lambda: train(_history(spark, sf_dir), settings, RETRAINING_TIME), lambda: store.save(deployed)
+    )
+    retrained = training.model_set()
+    store.merge(retrained)
+    Reports(spark, folders.reports_dir).training.replace({"problems": training.problems()})
 
     keys = ["model_id", "algorithm"]
     outcome = F.when(F.col("is_new").isNull(), "kept").when(F.col("was_there"), "replaced").otherwise("added")

@@ -209,3 +209,10 @@ SELECT as_of, door_model AS model_id, coalesce(min(n_train), 0) AS n_train, coun
 FROM judged LEFT JOIN (SELECT model_id, count(*) AS n_train FROM {_weekly_rows(-90, 0)} GROUP BY ALL) USING (model_id)
 GROUP BY as_of, door_model
 """
+
+TRAINING_MARKER = f"""
+SELECT (SELECT count(*) FROM feature_history) AS n_samples,
+    count(*) FILTER (eligible AND model_level = 'individual') AS individual_groups,
+    count(*) FILTER (eligible AND model_level = 'unified') AS unified_groups
+FROM ({MODEL_GROUPS})
+"""

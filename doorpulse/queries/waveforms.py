@@ -64,3 +64,9 @@ def door_phase_profile(spark: SparkSession, sf_dir: str, settings: Settings = Se
 def approx_door_envelope(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each door's usual band of current over a movement, to view a flagged recording against."""
     return phases.door_envelope(read_table(spark, sf_dir, "waveform_points"), read_table(spark, sf_dir, "recordings"))
+
+
+def waveform_deviations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far, and at which moment, each recording departs from its door's usual curve."""
+    points, announced = read_table(spark, sf_dir, "waveform_points"), read_table(spark, sf_dir, "recordings")
+    return phases.curve_deviations(points, announced)

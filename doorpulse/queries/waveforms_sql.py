@@ -137,3 +137,14 @@ SELECT door_id, operation, phase, station, count(DISTINCT recording_id) AS n_rec
     quantile_cont(combined, 0.5) AS p50_current, quantile_cont(combined, 0.95) AS p95_current
 FROM ({DOOR_POINTS}) LEFT JOIN platform_doors USING (door_id) GROUP BY ALL
 """
+
+WAVEFORM_DEVIATIONS = f"""
+WITH gaps AS (
+    SELECT *, combined - quantile_cont(combined, 0.5) OVER (PARTITION BY door_id, operation, floor(20 * t + 0.5)) AS gap
+    FROM ({DOOR_POINTS}) WHERE combined IS NOT NULL AND t >= 0 AND t < 11),
+peaks AS (SELECT *, abs(gap) >= max(abs(gap)) OVER (PARTITION BY recording_id, door_id) - 1e-9 AS is_peak FROM gaps)
+SELECT recording_id, door_id, operation, count(*) AS n_samples, avg(gap) AS mean_gap, sqrt(avg(gap * gap)) AS rms_gap,
+    min(seq) FILTER (is_peak) AS peak_seq, arg_min(t, seq) FILTER (is_peak) AS peak_t,
+    arg_min(gap, seq) FILTER (is_peak) AS peak_gap
+FROM peaks GROUP BY recording_id, door_id, operation
+"""

@@ -27,7 +27,8 @@ FEATURES = (
 )
 
 READINGS = ("t", "current_left", "current_right")
-DOOR_KEYS = ("station", "line", "car", "door")
+SITE_KEYS = ("station", "line")
+DOOR_KEYS = (*SITE_KEYS, "car", "door")
 MODEL_KEYS = ("car", "door", "operation")
 LEVELS = ("individual", "unified")
 ALGORITHMS = ("isolation_forest", "lof", "one_class_svm")
@@ -92,6 +93,10 @@ SCORE_DISTRIBUTIONS = """
     score_mean double, score_std double, score_p95 double, score_p99 double, trained_at timestamp_ntz,
     decision_min double, decision_max double"""
 
+DECISION_RANGES = "model_id string, algorithm string, min_decision double, max_decision double"
+
+SITE_DOCUMENTS = "document_id bigint, station string, line string, path string, content binary"
+
 ARTIFACT_TYPES = {
     "scaler": "struct<center: array<double>, scale: array<double>>",
     "isolation_forest": """struct<sample_size: int, shift: double, trees: array<struct<

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from doorpulse.functions.times import local_time
-from doorpulse.schemas import BASELINE
+from doorpulse.schemas import BASELINE, SITE_KEYS
 from doorpulse.sources.versions import VersionedFolder
 
 _ONLY_VERSION = "first"
@@ -29,3 +29,20 @@ class BaselineStore:
 
     def read(self) -> DataFrame | None:
         return self._folder.read("profile", BASELINE) if self.exists() else None
+
+
+class SiteBaselines:
+    """The baselines that the sites of a network brought along, each written once."""
+
+    def __init__(self, spark: SparkSession, models_dir: str):
+        self._folder = VersionedFolder(spark, f"{models_dir}/site_baselines")
+
+    def save_where_absent(self, baselines: DataFrame) -> None:
+        """Add the sites that have no baseline yet."""
+        if (known := self.read()) is not None:
+            baselines = baselines.join(known, list(SITE_KEYS), "left_anti")
+        self._folder.add({"profiles": baselines})
+
+    def read(self) -> DataFrame | None:
+        schema = f"station string, line string, {BASELINE}"
+        return self._folder.read("profiles", schema) if self._folder.exists() else None

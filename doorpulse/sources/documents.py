@@ -1,4 +1,4 @@
-"""Whole JSON documents for exchange with web pages and other tools: results and baselines.
+"""Results as whole JSON documents, for exchange with web pages and other tools.
 
 These documents key their entries by name, as in ``{"features": {"energy": 4.2}}``, where the tables hold lists.
 """
@@ -26,11 +26,6 @@ _RESULT_DOCUMENT = """
         door: string, side: string, operation: string, action: string, score: double, label: string,
         model_details: string, features: string>>"""
 
-_BASELINE_DOCUMENT = """
-    created_at string, n_samples bigint,
-    stats map<string, struct<
-        mean: double, std: double, p25: double, p50: double, p75: double, min: double, max: double>>"""
-
 
 def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
     """Results from the documents at or below ``path``, each with one run's ``predicted_at`` and ``results``.
@@ -38,7 +33,8 @@ def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
     Entries may have the layout of the result table or that of ``result_documents``. One without a
     ``result_no`` is numbered by its position.
     """
-    entries = _read(spark, path, _RESULT_DOCUMENT).select("predicted_at", F.posexplode("results"))
+    documents = spark.read.json(path, _RESULT_DOCUMENT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    entries = documents.select("predicted_at", F.posexplode("results"))
     details = "entry.value.score, entry.value.label, entry.value.source"
     return entries.select("predicted_at", "pos", "col.*").selectExpr(
         "coalesce(result_no, pos + 1) AS result_no",
@@ -91,18 +87,6 @@ def document_writer(documents: DataFrame) -> DataFrameWriter:
     return files.write.format("text").partitionBy("run", "document_no")
 
 
-def read_baseline_document(spark: SparkSession, path: str) -> DataFrame:
-    """A baseline from a document with ``created_at``, ``n_samples`` and the ``stats`` of each feature."""
-    features = _read(spark, path, _BASELINE_DOCUMENT).selectExpr("*", "explode(stats) AS (feature, profile)")
-    return features.selectExpr(
-        "feature", "profile.*", "n_samples", "CAST(created_at AS timestamp_ntz)"
-    ).withColumnsRenamed({"min": "min_value", "max": "max_value"})
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-
-
 def _as_list(column: str, listed_fields: str, keyed_type: str, keyed_fields: str) -> str:
     """SQL that parses JSON text, a list of named entries or an object keyed by name, into the list."""
     keyed = f"map_entries(from_json({column}, 'map<string, {keyed_type}>'))"

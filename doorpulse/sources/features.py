@@ -14,28 +14,38 @@ from doorpulse.sources.versions import KeyedTable, VersionedFolder
 # Feature files exported by other tools call the time of the movement ``timestamp``.
 _OTHER_NAMES = {"timestamp": "recorded_at"}
 
+# The table that an export publishes.
+FEATURE_CSV = "features.csv"
+
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Feature CSV, with or without a byte-order mark. The header gives the columns; no type is guessed."""
-    names = [name.lstrip("\ufeff") for name in csv_reader(spark).csv(path).columns]
-    names = [_OTHER_NAMES.get(name, name) for name in names]
-    schema = ", ".join(f"`{name}` {FEATURE_HISTORY_TYPES.get(name, 'string')}" for name in names)
-    return csv_reader(spark).schema(schema).csv(path)
+    """Feature CSV, with or without a byte-order mark. The header gives the columns; no type is guessed.
+
+    All files must have the same header. One that differs fails the read and is named in the error.
+    """
+    header = csv_reader(spark).csv(path).columns
+    names = [_OTHER_NAMES.get(name, name) for name in (name.lstrip("\ufeff") for name in header)]
+    schema = ", ".join(
+        f"`{written}` {FEATURE_HISTORY_TYPES.get(name, 'string')}" for written, name in zip(header, names)
+    )
+    return csv_reader(spark).schema(schema).csv(path, enforceSchema=False).toDF(*names)
 
 
 def find_features(spark: SparkSession, path: str) -> DataFrame | None:
     """The feature table at ``path`` in its declared types, or None if there is none.
 
     ``path`` may be Parquet, CSV if it ends in ``.csv``, or a ``FeatureSnapshots`` folder, which stands
-    for its latest table. Columns that the table lacks stay absent, and null door keys become unknown.
+    for its latest table. A column is absent only if all files lack it, and null door keys become unknown.
     """
     snapshots = FeatureSnapshots(spark, path)
     if snapshots.exists():
         table = snapshots.latest()
     elif not set(Location(spark, path).names()) - set(FeatureSnapshots.SUBFOLDERS):
         return None
+    elif path.endswith(".csv"):
+        table = read_feature_csv(spark, *(VersionedFolder(spark, path).paths(FEATURE_CSV) or [path]))
     else:
-        table = read_feature_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+        table = spark.read.parquet(path, mergeSchema=True)
     names = [name for name in FEATURE_HISTORY_TYPES if name in table.columns]
     typed = table.selectExpr(*(f"CAST({name} AS {FEATURE_HISTORY_TYPES[name]}) AS {name}" for name in names))
     return typed.fillna(UNKNOWN, [name for name in (*DOOR_KEYS, "operation") if name in names])
@@ -57,7 +67,8 @@ class FeatureSnapshots:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._dated = VersionedFolder(spark, f"{path}/dated")
-        self._latest = VersionedFolder(spark, f"{path}/latest")
+        self.latest_path = f"{path}/latest"
+        self._latest = VersionedFolder(spark, self.latest_path)
 
     def exists(self) -> bool:
         return self._latest.exists()

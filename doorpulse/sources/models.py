@@ -1,6 +1,7 @@
 """The deployed models, stored as Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorpulse.operators.training import ModelSet
 from doorpulse.schemas import MODEL_STORE, SCORE_DISTRIBUTIONS
@@ -17,6 +18,7 @@ class ModelStore:
 
     A folder that has no published version but plain ``model_store`` and ``stored_score_dists`` tables
     is read as they are, so models exported from elsewhere can be deployed by copying them there.
+    A table ``stored_decision_ranges`` beside them lets those models be calibrated.
     """
 
     def __init__(self, spark: SparkSession, models_dir: str):
@@ -27,7 +29,7 @@ class ModelStore:
     def load(self) -> ModelSet:
         """The current models. An empty store is no error; it leaves every row without a model."""
         if not self._folder.exists():
-            return ModelSet(self._plain_table("model_store"), self._plain_table("stored_score_dists"))
+            return ModelSet(self._plain_table("model_store"), self._plain_distributions())
         (version,) = self._folder.paths()
         return ModelSet(
             self._spark.read.schema(MODEL_STORE).parquet(f"{version}/models"),
@@ -44,6 +46,12 @@ class ModelStore:
         is_empty = not (self._folder.exists() or self._has_plain("model_store"))
         self.save(retrained if is_empty else self.load().updated_with(retrained))
 
+    def _plain_distributions(self) -> DataFrame:
+        distributions, keys = self._plain_table("stored_score_dists"), ["model_id", "algorithm"]
+        ends = {f"decision_{end}": F.coalesce(f"decision_{end}", f"{end}_decision") for end in ("min", "max")}
+        ranged = distributions.join(self._plain_table("stored_decision_ranges"), keys, "left")
+        return ranged.withColumns(ends).select(*distributions.columns)
+
     def _has_plain(self, name: str) -> bool:
         return Location(self._spark, table_path(self._models_dir, name)).exists()
 

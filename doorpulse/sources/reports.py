@@ -8,7 +8,10 @@ from doorpulse.sources.versions import VersionedFolder
 
 
 class Reports:
-    """Every report is a ``VersionedFolder``: its current content is the latest, and earlier ones stay."""
+    """Every report is a ``VersionedFolder``: its current content is the latest, and earlier ones stay.
+
+    The two sheets are plain files, which each training replaces.
+    """
 
     def __init__(self, spark: SparkSession, reports_dir: str):
         self._spark = spark
@@ -16,11 +19,17 @@ class Reports:
         self.comparison_path = f"{reports_dir}/model_comparison"
         self.comparison = VersionedFolder(spark, self.comparison_path)
         self.drift = self._folder("baseline_drift")
+        self.comparison_sheet = f"{reports_dir}/model_comparison.csv"
+        self.drift_sheet = f"{reports_dir}/baseline_drift.csv"
+        self.site_drift = self._folder("site_drift")
+        self.baseline_import = self._folder("baseline_import")
         self.training = self._folder("training")
         self.platform_training = self._folder("platform_training")
-        self.validation = self._folder("validation")
+        self.validation_path = f"{reports_dir}/validation"
+        self.validation = VersionedFolder(spark, self.validation_path)
         self.morning_notices = self._folder("notices/morning_check")
         self.retrain_notice = self._folder("notices/retrain_complete")
+        self.site_retrain_notices = self._folder("notices/site_retrain_complete")
 
     def ingest(self, run_date: date) -> VersionedFolder:
         return self._folder(f"ingest/{run_date}")

@@ -13,6 +13,9 @@ from doorpulse.sources.filesystem import Location
 from doorpulse.sources.formats import json_writer, read_json
 from doorpulse.sources.versions import VersionedFolder, holds_plain_data
 
+# The table that an export publishes.
+RESULT_DOCUMENTS = "documents"
+
 
 def by_run(rows: DataFrame) -> DataFrame:
     """Add the ``run`` to partition a write by. Rebalancing splits a large run over many files and tasks."""
@@ -38,13 +41,22 @@ class ResultStore:
             summary = draft.read("results").agg(local_time(predicted_at).alias("predicted_at"), *label_counts())
             draft.write({"summary.json": json_writer(summary)})
 
+    def save_runs(self, results: DataFrame) -> None:
+        """Store any number of runs that were scored earlier, as Parquet."""
+        self._folder.replace({"results": results, "summary.json": json_writer(run_summaries(results))})
+
     def save_as_json(self, results: DataFrame) -> None:
         """Store any number of runs as JSON lines, one folder per run, for readers outside Spark."""
         runs = json_writer(by_run(results)).partitionBy("run")
         self._folder.replace({"results.json": runs, "summary.json": json_writer(run_summaries(results))})
 
     def results(self, tag: str | None = None) -> DataFrame:
-        as_json = [path for path in self._folder.paths("results.json", tag) if Location(self._spark, path).exists()]
+        def written(table: str) -> list[str]:
+            return [path for path in self._folder.paths(table, tag) if Location(self._spark, path).exists()]
+
+        if as_documents := written(RESULT_DOCUMENTS):
+            return read_result_documents(self._spark, *as_documents)
+        as_json = written("results.json")
         return read_json(self._spark, as_json, RESULTS) if as_json else self._folder.read("results", tag=tag)
 
     def path_of(self, tag: str) -> str:

@@ -14,6 +14,8 @@ TABLE_SCHEMAS = {
     "stored_baseline": schemas.BASELINE,
     "model_store": schemas.MODEL_STORE,
     "stored_score_dists": schemas.SCORE_DISTRIBUTIONS,
+    "stored_decision_ranges": schemas.DECISION_RANGES,
+    "site_documents": schemas.SITE_DOCUMENTS,
 }
 
 

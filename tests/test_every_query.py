@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from doorpulse.queries import catalogue, deployed, drift, ingest, jobs, results, waveforms
+from doorpulse.queries import catalogue, deployed, drift, exchange, ingest, jobs, results, training, waveforms
 from doorpulse.sources.tables import TABLE_SCHEMAS, table_path
 
 QUERIES = list(catalogue().values())
@@ -18,6 +18,8 @@ ROWS_WITHOUT_INPUT = {
     deployed.model_store_checks: 3,
     jobs.validate_outputs_job: 4,
     jobs.retrain_notice_job: 1,
+    training.training_marker: 1,
+    exchange.baseline_document_export: 162,
 }
 
 
@@ -68,3 +70,11 @@ def test_filters_and_projections_reach_the_scan(plan_of):
 
 def test_trends_are_cut_before_they_are_shuffled(plan_of):
     assert re.search(r"row_number\(\), 40, Partial", plan_of(results.score_trend))
+
+
+def test_both_levels_of_models_share_one_crossing_into_python(plan_of):
+    assert len(re.findall(r"^\(\d+\) (ArrowEvalPython|MapInArrow)", plan_of(deployed.model_scores), re.M)) == 1
+
+
+def test_the_causes_of_an_alert_are_ranked_within_its_row(plan_of):
+    assert keyed_shuffles(plan_of(results.alert_causes)) == 0

@@ -1,12 +1,19 @@
 """Every query that SQL can state must return what DuckDB returns for that SQL."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from doorpulse.cluster import shared_folder
 from doorpulse.queries import (
+    catalogue,
     deployed,
     deployed_sql,
     drift,
     drift_sql,
+    exchange,
+    exchange_sql,
     ingest,
     ingest_sql,
     jobs,
@@ -22,7 +29,7 @@ from doorpulse.queries import (
     waveforms,
     waveforms_sql,
 )
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, by_key, run_sql
 
 # Each query with its SQL and its key.
 STATED = {
@@ -36,6 +43,7 @@ STATED = {
     waveforms.phase_statistics: (waveforms_sql.PHASE_STATISTICS, "recording_id phase"),
     waveforms.phase_feature_table: (waveforms_sql.PHASE_FEATURE_TABLE, "recording_id"),
     waveforms.door_phase_profile: (waveforms_sql.DOOR_PHASE_PROFILE, "door_id operation phase"),
+    waveforms.waveform_deviations: (waveforms_sql.WAVEFORM_DEVIATIONS, "recording_id door_id"),
     drift.baseline_profile: (drift_sql.BASELINE_PROFILE, "feature"),
     drift.baseline_drift: (drift_sql.BASELINE_DRIFT, "feature"),
     drift.door_wear_trends: (drift_sql.DOOR_WEAR_TRENDS, "station line car door operation feature"),
@@ -45,6 +53,7 @@ STATED = {
     training.model_groups: (training_sql.MODEL_GROUPS, "model_id"),
     training.training_lookback: (training_sql.TRAINING_LOOKBACK, "row_id"),
     training.fit_status: (training_sql.FIT_STATUS, "model_id algorithm"),
+    training.training_marker: (training_sql.TRAINING_MARKER, ""),
     training.impute_and_clip: (training_sql.IMPUTE_AND_CLIP, "model_id row_id"),
     training.group_scalers: (training_sql.GROUP_SCALERS, "model_id feature"),
     training.scaled_training_vectors: (training_sql.SCALED_TRAINING_VECTORS, "model_id row_id"),
@@ -59,6 +68,7 @@ STATED = {
     deployed.stored_lof_decisions: (deployed_sql.STORED_LOF_DECISIONS, "row_id model_id"),
     deployed.stored_svm_decisions: (deployed_sql.STORED_SVM_DECISIONS, "row_id model_id"),
     deployed.model_scores: (deployed_sql.MODEL_SCORES, "row_id model_level algorithm"),
+    deployed.calibrated_ensemble_scores: (deployed_sql.CALIBRATED_ENSEMBLE_SCORES, "row_id"),
     deployed.unmodelled_recordings: (deployed_sql.UNMODELLED_RECORDINGS, "row_id"),
     deployed.model_coverage: (deployed_sql.MODEL_COVERAGE, "car door operation"),
     deployed.model_comparison: (deployed_sql.MODEL_COMPARISON, "model_id algorithm"),
@@ -66,6 +76,7 @@ STATED = {
     deployed.model_store_checks: (deployed_sql.MODEL_STORE_CHECKS, "check_name subject"),
     results.morning_notice_facts: (results_sql.MORNING_NOTICE_FACTS, "predicted_at fact_no"),
     results.alert_causes: (results_sql.ALERT_CAUSES, "result_no place"),
+    results.door_alert_episodes: (results_sql.DOOR_ALERT_EPISODES, "car door operation episode_no"),
     results.alert_rows: (results_sql.ALERT_ROWS, "result_no"),
     results.worst_doors: (results_sql.WORST_DOORS, "predicted_at place"),
     results.threshold_relabel: (results_sql.THRESHOLD_RELABEL, "predicted_at old_label new_label"),
@@ -82,6 +93,9 @@ STATED = {
     storage.feature_csv_roundtrip: (storage_sql.FEATURE_CSV_ROUNDTRIP, "row_id"),
     storage.feature_table_upsert: (storage_sql.FEATURE_TABLE_UPSERT, "filename"),
     storage.results_json_roundtrip: (storage_sql.RESULTS_JSON_ROUNDTRIP, "result_no"),
+    exchange.baseline_document_export: (exchange_sql.BASELINE_DOCUMENT_VALUES, "location"),
+    exchange.spreadsheet_report_export: (exchange_sql.SPREADSHEET_RECORDS, "file_name record_no"),
+    exchange.latest_outputs_job: (exchange_sql.LATEST_OUTPUTS, "output record_no"),
     jobs.score_recordings_job: (jobs_sql.SCORED_RECORDINGS, "row_id"),
     jobs.validate_outputs_job: (jobs_sql.VALIDATION_ROLLUP, "section"),
     jobs.feature_checks: (jobs_sql.FEATURE_CHECKS, "run_date"),
@@ -96,6 +110,37 @@ STATED = {
     streams.stream_door_status: (streams_sql.DOOR_STATUS, "car door operation"),
 }
 
+# The key of each other query.
+UNSTATED = {
+    ingest.csv_recording_headers: "path",
+    ingest.csv_recording_points: "path line_no",
+    ingest.workbook_recording_headers: "path",
+    ingest.workbook_recording_points: "path row_no",
+    ingest.ingest_rejects: "path",
+    waveforms.approx_door_envelope: "door_id operation slot",
+    drift.approx_baseline_profile: "feature",
+    training.approx_unified_neighbours: "row_id neighbour_no",
+    training.approx_unified_lof: "row_id",
+    training.isolation_forest_fit: "model_id tree_no",
+    training.isolation_forest_scores: "model_id row_id",
+    training.one_class_svm_fit: "model_id",
+    training.one_class_svm_scores: "model_id row_id",
+    training.platform_door_models: "station line car door operation algorithm",
+    training.model_store_refresh: "model_id algorithm",
+    training.phase_feature_outliers: "recording_id",
+    results.approx_score_thresholds: "car door operation model_name",
+    results.dashboard_documents: "predicted_at document_no",
+    exchange.baseline_document_import: "station line feature",
+    exchange.comparison_document_notice: "station line",
+    jobs.extract_features_job: "filename",
+    jobs.waveform_archive_job: "filename seq",
+    jobs.train_models_job: "model_id algorithm",
+    jobs.weekly_retrain_run: "model_id algorithm",
+    jobs.morning_check_run: "filename",
+    jobs.retrain_and_score_run: "recording_id",
+    streams.stream_score_files: "filename",
+}
+
 # The queries that change their plan when a recording, a group or a model outgrows a limit.
 SPLITTING = [
     ingest.recording_folder_scan,
@@ -103,6 +148,7 @@ SPLITTING = [
     waveforms.waveform_features,
     waveforms.side_features,
     waveforms.door_phase_profile,
+    waveforms.waveform_deviations,
     drift.baseline_profile,
     training.training_lookback,
     training.group_scalers,
@@ -113,6 +159,7 @@ SPLITTING = [
     deployed.model_scores,
     deployed.model_comparison,
     results.alert_rows,
+    results.door_alert_episodes,
     results.filtered_result_page,
     jobs.dashboard_publish_job,
 ]
@@ -134,3 +181,21 @@ def test_query_matches_sql(spark, tables, query):
 def test_query_matches_sql_when_nothing_fits_one_task(spark, tables, limit, query):
     limit(block_rows=128, sort_values=30, segment_samples=64, broadcast_bytes=8192)
     check(spark, tables, query)
+
+
+def test_every_query_copes_with_nulls_and_repeats(spark):
+    """On the odd tables, a query equals its SQL, or else has rows with a unique key."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("there are no odd tables")
+
+    def check_odd(query):
+        if query in UNSTATED:
+            assert by_key(query(spark, folder), *UNSTATED[query].split())
+        else:
+            assert_same_rows(query(spark, folder), run_sql(folder, STATED[query][0]), STATED[query][1].split())
+
+    shared_folder(spark)
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(check_odd, query) for name, query in catalogue().items()}
+    assert not {name: repr(outcome.exception())[:600] for name, outcome in outcomes.items() if outcome.exception()}

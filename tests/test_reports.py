@@ -64,6 +64,19 @@ def test_steady_wear_is_projected_and_mere_noise_is_not(spark):
     assert [trend["sigma_per_day"], trend["current_sigma"], trend["days_to_abnormal"]] == pytest.approx([-0.1, -2, 10])
 
 
+def test_a_door_that_is_abnormal_already_has_no_days_left_whichever_way_it_moves(spark):
+    rows = [
+        {**row, "door": f"{level} {slope}", "recorded_at": datetime(2026, 1, 1 + day), "energy": level + slope * day}
+        for level in (-81.0, 81.0)
+        for slope in (-1, 1)
+        for day, row in enumerate(made_up.feature_rows(12))
+    ]
+    baseline = made_up.table(spark, [{"feature": "energy", "mean": 0.0, "std": 10.0}], BASELINE)
+    assert [
+        row["days_to_abnormal"] for row in rows_of(drift.wear_trends(made_up.features(spark, rows), baseline))
+    ] == [0] * 4
+
+
 @pytest.mark.parametrize("decimals", [2, 3, 4])
 def test_rounding_follows_the_shortest_decimal_form(spark, decimals):
     rng = np.random.default_rng(0)

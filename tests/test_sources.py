@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,10 +18,12 @@ from doorpulse.settings import Settings
 from doorpulse.sources.baseline import BaselineStore
 from doorpulse.sources.documents import document_writer, result_documents
 from doorpulse.sources.features import FeatureSnapshots, FeatureTable, find_features, read_feature_csv, read_features
+from doorpulse.sources.filesystem import Location
 from doorpulse.sources.formats import csv_writer
+from doorpulse.sources.logger_folder import read_recording_files
 from doorpulse.sources.models import ModelStore
 from doorpulse.sources.results import ResultStore, find_results
-from doorpulse.sources.versions import KeyedTable, VersionedFolder
+from doorpulse.sources.versions import POINTER, KeyedTable, VersionedFolder, read_latest
 from tests import made_up
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
 
@@ -58,6 +62,55 @@ def test_a_feature_file_from_a_spreadsheet_is_read_by_its_header(spark, tmp_path
     ]
 
 
+def test_a_column_that_one_parquet_file_lacks_is_kept_for_the_others(spark, tmp_path):
+    pq.write_table(pa.table({"row_id": [1]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"energy": [2.5], "car": [3], "row_id": [2]}), tmp_path / "b.parquet")
+    expected = [{"row_id": 1, "car": "unknown", "energy": None}, {"row_id": 2, "car": "3", "energy": 2.5}]
+    assert_same_rows(read_features(spark, str(tmp_path)), expected, ["row_id"])
+
+
+def test_a_csv_file_with_another_header_is_refused_by_name(spark, tmp_path):
+    folder = tmp_path / "features.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes("car,door\n1,2\n3,4\n".encode("utf-8-sig"))
+    (folder / "b.csv").write_text("car,door\n5,6\n")
+    assert by_key(read_features(spark, str(folder)), "car", "door").keys() == {("1", "2"), ("3", "4"), ("5", "6")}
+    (folder / "c.csv").write_text("door,car\n8,7\n")
+    with pytest.raises(WRITE_FAILURE, match=r"[abc]\.csv"):
+        read_features(spark, str(folder)).collect()
+
+
+def test_a_store_that_only_hadoop_can_open_is_read_and_written(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.elsewhere.link./site", tmp_path.as_uri())
+    names = made_up.deliver(tmp_path / "raw", range(2))
+    made_up.deliver(tmp_path / "raw" / "year=2025", range(5, 7))
+    (tmp_path / "raw" / "empty.csv").touch()
+    files = by_key(read_recording_files(spark, "viewfs://elsewhere/site/raw"), "path")
+    assert {name: row["content"] for name, row in files.items()} == {
+        name: (tmp_path / "raw" / name).read_bytes() for name in [*names, "empty.csv"]
+    }
+    for content in (b"first", b"second"):
+        Location(spark, "viewfs://elsewhere/site/note").publish(content)
+    assert (tmp_path / "note").read_bytes() == b"second"
+
+
+def test_the_pointer_names_the_files_of_the_newest_whole_version(spark, tmp_path):
+    path = f"{tmp_path}/a b"
+    folder, other_reader = VersionedFolder(spark, path), VersionedFolder(spark, path)
+    assert read_latest(spark, path, "rows", "id bigint").isEmpty()
+    for size in (9, 4):
+        folder.replace(
+            {"rows": spark.range(size), "parts": spark.range(2).selectExpr("id", "id AS p").write.partitionBy("p")}
+        )
+        assert other_reader.read("rows").count() == size
+    with pytest.raises(WRITE_FAILURE):
+        folder.replace({"rows": failing(spark.range(7))})
+
+    assert read_latest(spark, path, "rows", "id bigint").count() == 4
+    files = json.loads((tmp_path / "a b" / POINTER).read_text())["files"]["parts"]
+    assert [pq.ParquetFile(f"{path}/{file}").read()["id"].to_pylist() for file in files] == [[0], [1]]
+
+
 def test_result_json_keeps_every_value(spark, tmp_path):
     lists = [None, [], [None], [{"name": None, "value": float("nan")}, {"name": "", "value": None}]]
     rows = [
@@ -137,7 +190,7 @@ def test_a_baseline_is_imported_once_from_a_document(spark, tmp_path):
         return cli.main(["import-baseline", f"{tmp_path}/{name}.json", "--models", f"{tmp_path}/models"])
 
     assert [run("other"), run("first"), run("first")] == [1, 0, 1]
-    expected = {"feature": "energy", **numbers, "min_value": 0.0, "max_value": 9.5, "n_samples": 7}
+    expected = {"feature": "energy", **numbers, "std": None, "min_value": 0.0, "max_value": 9.5, "n_samples": 7}
     stored = BaselineStore(spark, f"{tmp_path}/models").read()
     assert_same_rows(stored, [{**expected, "created_at": SKIPPED_TIME}], ["feature"], tolerance=0)
 
