@@ -13,8 +13,9 @@ match nothing; items that share an id are searched one by one.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -160,24 +161,43 @@ def _may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _leaks(matches: list[dict], item_words: int, rule: LeakRule) -> Iterator[tuple]:
     for occurrence in _occurrences(matches, min(rule.window, item_words)):
-        matched = {word for match in occurrence for word in range(match["item"]["first"], match["item"]["last"] + 1)}
-        filled = {
-            (slot["at"], slot["value"], substitute["value"])
-            for match in occurrence
-            for slot, substitute in zip(match["item"]["slots"], match["doc"]["slots"])
-        }
-        coverage = len(matched) / item_words
-        is_long = len(matched) >= rule.min_words or coverage >= rule.min_coverage
-        if is_long and _consistency(filled) >= rule.min_consistency:
+        matched = len(_item_words(occurrence))
+        is_long = matched >= rule.min_words or matched / item_words >= rule.min_coverage
+        fillings = set(_fillings(occurrence, item_words))
+        if is_long and _consistency(fillings) >= rule.min_consistency:
             yield (
                 min(match["doc"]["start"] for match in occurrence),
                 max(match["doc"]["end"] for match in occurrence),
-                len(matched),
-                coverage,
-                sum(value != substitute for _, value, substitute in filled),
+                matched,
+                matched / item_words,
+                sum(filling.value != filling.substitute for filling in fillings),
             )
 
 
+def _item_words(matches: Iterable[dict]) -> set[int]:
+    return {word for match in matches for word in range(match["item"]["first"], match["item"]["last"] + 1)}
+
+
+class _Filling(NamedTuple):
+    """What a document has in a slot of the item. The ``substitute`` is None if it cannot be told."""
+
+    word: int
+    value: int
+    substitute: int | None
+
+
+def _fillings(occurrence: list[dict], item_words: int) -> Iterator[_Filling]:
+    """A name or number at either end of the item may run together with one that the document has beside it."""
+    verbatim = _item_words(match for match in occurrence if not match["item"]["slots"])
+    for match in occurrence:
+        for slot, found in zip(match["item"]["slots"], match["doc"]["slots"]):
+            is_at_end = slot["first"] == 0 or slot["last"] == item_words - 1
+            is_wider = found["last"] - found["first"] > slot["last"] - slot["first"]
+            substitute = None if is_at_end and is_wider else found["value"]
+            is_verbatim = {slot["first"], slot["last"]} <= verbatim
+            yield _Filling(slot["first"], slot["value"], slot["value"] if is_verbatim else substitute)
+
+
 def _occurrences(matches: list[dict], slack: int) -> list[list[dict]]:
     """Group matches by their shift against the item. Fewer than ``slack`` words added or lost do not part them."""
 
@@ -192,10 +212,11 @@ def _occurrences(matches: list[dict], slack: int) -> list[list[dict]]:
     return groups
 
 
-def _consistency(filled: set[tuple[int, int, int]]) -> float:
+def _consistency(fillings: set[_Filling]) -> float:
     """The share of repeats of a value that got its usual substitute; 1 if no value is repeated."""
     substitutes: dict[int, Counter] = defaultdict(Counter)
-    for _, value, substitute in filled:
-        substitutes[value][substitute] += 1
-    repeats = len(filled) - len(substitutes)
+    for _, value, substitute in fillings:
+        if substitute is not None:
+            substitutes[value][substitute] += 1
+    repeats = sum(counts.total() - 1 for counts in substitutes.values())
     return sum(max(counts.values()) - 1 for counts in substitutes.values()) / repeats if repeats else 1.0

@@ -34,7 +34,8 @@ OPENING_WORDS = """
     what which who whom whose when where why how if is are was were do does did can could will would should
     in on at for from to of by with after before during and but or so then given suppose find calculate compute
 """
-WINDOWS = "array<struct<key long, first int, last int, start int, end int, slots array<struct<at int, value long>>>>"
+WINDOWS = """array<struct<
+    key long, first int, last int, start int, end int, slots array<struct<first int, last int, value long>>>>"""
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _WORD_LISTS = Words([OPENING_WORDS, NUMBER_WORDS, UNIT_WORDS])
@@ -89,7 +90,7 @@ def _word_types(words: Words) -> np.ndarray:
 def windows(words: Words, lengths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> pa.Array:
     """Per text, the ``WINDOWS`` of both readings that have one of the ``lengths`` and a ``wanted`` key.
 
-    ``first`` and ``last`` count the text's words, ``start`` and ``end`` its code points. ``slots`` has the position
+    ``first`` and ``last`` count the text's words, ``start`` and ``end`` its code points. ``slots`` has the words
     and the hashed value of each placeholder. A template window needs a placeholder, for else the literal reading has
     it too, and at least half of it must be literal, for else it would match any list of numbers or names.
     """
@@ -120,11 +121,12 @@ def _describe(words: Words, reading: Reading, members: np.ndarray, keys: np.ndar
     is_slot = reading.is_slot[members]
     slot_first, slot_last = reading.first[members[is_slot]], reading.last[members[is_slot]]
     values = words.hash_spans(words.starts[slot_first], words.ends[slot_last])
+    slots = structs(first=within_text(slot_first), last=within_text(slot_last), value=values.view(np.int64))
     return structs(
         key=keys.view(np.int64),
         first=within_text(first),
         last=within_text(last),
         start=(words.starts[first] - origin).astype(np.int32),
         end=(words.ends[last] - origin).astype(np.int32),
-        slots=lists(structs(at=within_text(slot_first), value=values.view(np.int64)), is_slot.sum(axis=1)),
+        slots=lists(slots, is_slot.sum(axis=1)),
     )

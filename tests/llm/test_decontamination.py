@@ -67,6 +67,12 @@ def test_each_occurrence_has_its_own_substitutes(spark):
     assert find_leaks(made_up.documents(spark, [text]), benchmark(spark, (7, ITEM))).count() == 3
 
 
+def test_a_capitalised_neighbour_does_not_hide_an_item(spark):
+    renamed = QUESTION.format(a="Ana", b="Kim", c="Kim", d="Ana", x=3, y=8, u="km")
+    docs = made_up.documents(spark, [f"Exercise {ITEM} Answer", f"Exercise {renamed} Answer"])
+    assert by_key(find_leaks(docs, benchmark(spark, (7, ITEM))), "doc_id", "changed_slots").keys() == {(0, 0), (1, 4)}
+
+
 def test_odd_rows(spark):
     long_text = f"{made_up.prose(random.Random(1), 200_000)} {ITEM}"
     texts, ids = [None, "", ITEM, ITEM, "yes or no", ITEM, "clean", long_text], [0, 1, 2, 2, 2, None, None, 3]
