@@ -4,15 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.operators.spread.joins import broadcast_if_small
+from doorpulse.operators.spread.ranking import top_rows
 from doorpulse.schemas import READINGS
 from doorpulse.sources.versions import Draft, VersionedFolder
 
 SAMPLES = ", ".join(["recording_id bigint", "seq bigint", *(f"{name} double" for name in READINGS)])
+
+# Late samples lie far from the others, so one range per file would cover many recordings that it lacks.
+_RANGES_PER_FILE = 32
 _ORDER = ("recording_id", "seq")
 _RANGES = "file string, least bigint, greatest bigint"
 
@@ -20,8 +24,8 @@ _RANGES = "file string, least bigint, greatest bigint"
 class SampleStore:
     """Batches of samples, which are merged into ever larger runs that are sorted by recording.
 
-    Each run notes the range of ids in each of its files. A recording lies in one or two files of a merged run, and
-    the number of runs grows with the logarithm of the number of batches. So does the cost of a late sample.
+    Each run notes the ranges of ids in each of its files, and only files whose ranges hold a wanted recording are
+    read. At worst that is one or two per run, and the runs grow with the logarithm of the number of batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pending: int = 3):
@@ -58,12 +62,22 @@ class SampleStore:
             for batch in batches:
                 ids = np.sort(batch["recording_id"].drop_null())
                 holds_one = np.searchsorted(ids, least) < np.searchsorted(ids, greatest, side="right")
-                yield pa.record_batch({"file_no": np.flatnonzero(holds_one)})
+                yield pa.record_batch({"range_no": np.flatnonzero(holds_one)})
 
-        return ranges["file"].take(recordings.mapInArrow(hit, "file_no bigint").distinct().toArrow()[0]).to_pylist()
+        wanted = recordings.mapInArrow(hit, "range_no bigint").distinct().toArrow()
+        return ranges["file"].take(wanted["range_no"]).unique().to_pylist()
 
 
 def _write(draft: Draft, points: DataFrame) -> None:
     draft.write({"points": points})
-    by_file = draft.read("points").groupBy(F.substring_index("_metadata.file_path", "/", -3).alias("file"))
-    draft.write({"ranges": by_file.agg(F.min("recording_id").alias("least"), F.max("recording_id").alias("greatest"))})
+    ids = draft.read("points").select(F.substring_index("_metadata.file_path", "/", -3).alias("file"), "recording_id")
+    file = Window.partitionBy("file")
+    in_order = file.orderBy("recording_id")
+    marked = ids.dropna().repartition("file").distinct().withColumns(
+        {"previous": F.lag("recording_id").over(in_order), "last": F.max("recording_id").over(file)}
+    )
+    widest_gaps = [F.expr("double(recording_id) - previous").desc_nulls_first(), "recording_id"]
+    ranges = top_rows(marked, ["file"], widest_gaps, _RANGES_PER_FILE).select(
+        "file", "recording_id", F.coalesce(F.lead("previous").over(in_order), "last")
+    )
+    draft.write({"ranges": ranges.toDF("file", "least", "greatest")})
