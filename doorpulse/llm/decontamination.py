@@ -21,14 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from doorpulse.cluster import Limits, store
 from doorpulse.llm.templates import WINDOWS, windows
 from doorpulse.llm.text import Words, map_texts
 from doorpulse.operators.spread.arrow import structs
-from doorpulse.operators.spread.joins import broadcast_if_small, join_per_key
+from doorpulse.operators.spread.joins import broadcast_if_small
+from doorpulse.operators.spread.loads import Loads
 
 _BITS_PER_WINDOW = 256
+_WINDOW_BYTES = 320
 _LEAK = pa.struct(
     {
         "start": pa.int32(),
@@ -38,7 +41,6 @@ _LEAK = pa.struct(
         "changed_slots": pa.int32(),
     }
 )
-_LEAKS = "array<struct<start int, end int, matched_words int, coverage double, changed_slots int>>"
 
 
 @dataclass(frozen=True)
@@ -109,11 +111,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
         leaks = [list(_leaks(pair.as_py(), size.as_py(), rule)) for pair, size in zip(matches, item_words)]
         return pa.array(leaks, pa.list_(_LEAK))
 
+    verify = F.arrow_udf(verified, from_arrow_type(pa.list_(_LEAK)))
     leaks = (
         _join_windows(probes, index, n_windows)
         .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")
         .agg(F.collect_set(F.struct("doc", "item")).alias("matches"))
-        .select("doc_id", "text_hash", "item_id", F.inline(F.arrow_udf(verified, _LEAKS)("matches", "item_words")))
+        .select("doc_id", "text_hash", "item_id", F.inline(verify("matches", "item_words")))
     )
     return screened.drop("windows"), leaks
 
@@ -137,10 +140,14 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _join_windows(probes: DataFrame, index: DataFrame, n_windows: int) -> DataFrame:
-    """The hash join. Of a benchmark too large to broadcast, the windows that most documents hold still are."""
-    if n_windows * 256 <= Limits.of(index).broadcast_bytes:
+    """The hash join. If the benchmark is too large to broadcast, windows that many documents hold are salted."""
+    limits = Limits.of(index)
+    if n_windows * _WINDOW_BYTES <= limits.broadcast_bytes:
         return probes.join(F.broadcast(index), "key")
-    return join_per_key(probes, index.join(probes.groupBy("key").count(), "key"), ["key"], "count")
+    loads, shares = Loads(probes, "key", F.lit(1)), F.ceil(F.coalesce("load", F.lit(1)) / limits.block_rows)
+    dealt = loads.attach(probes).withColumn("share", F.pmod(F.xxhash64("doc_id", "doc.first"), shares))
+    copied = loads.attach(index).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("load").join(copied.drop("load"), ["key", "share"])
 
 
 def _bit_table(index: DataFrame, n_windows: int) -> np.ndarray:

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, bits_p
         hits = possible.join(F.broadcast(listed), "rule")
     else:
         # One rule may fit a third of the web, so the rules with the most hits are still joined by broadcast.
-        confirmed = possible.groupBy("rule").count().hint("shuffle_hash").join(listed, "rule")
+        strictest = listed.groupBy("rule").agg(F.max("verdict").alias("verdict"))
+        confirmed = possible.groupBy("rule").count().hint("shuffle_hash").join(strictest, "rule")
         hits = join_per_key(possible, confirmed, ["rule"], "count", row_bytes=n_bytes // n_rules)
 
     claim = F.struct(F.length(rule), F.length(F.substring_index(rule, "/", 1)), "verdict", rule)

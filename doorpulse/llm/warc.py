@@ -91,9 +91,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumns({"payload_bytes": F.octet_length(payload), "digest": F.sha1(payload)})
-    copies = digested.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("rows"))
+    last = F.max(F.struct("page_id", "url")).alias("last")
+    copies = store(digested.groupBy("digest").agg(last, F.count("*").alias("rows")).where("rows > 1"))
+    n_copied, url_bytes = copies.agg(F.count("*"), F.zeroifnull(F.max(F.octet_length("last.url")))).first()
     revisits = (F.col("payload_bytes") >= min_revisit_bytes) & (F.col("page_id") < F.col("last.page_id"))
-    return join_per_key(digested, copies.where("rows > 1"), ["digest"], "rows", "left").select(
+    return join_per_key(digested, copies, ["digest"], "rows", "left", n_copied, 128 + url_bytes).select(
         "page_id",
         "url",
         F.when(revisits, None).otherwise(payload).alias("payload"),

@@ -32,7 +32,7 @@ def test_numbers_names_and_units_become_typed_placeholders():
     assert template("How far") == template("how far") != template("Why far")
 
 
-@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 1024}])
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 1024, "block_rows": 2}])
 def test_copies_and_new_parameters_are_caught_and_lookalikes_are_not(spark, limit, limits):
     limit(**limits)
     rng = random.Random(0)
