@@ -1,10 +1,11 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from doorpulse.cluster import build_session
+from doorpulse.cluster import build_session, shared_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -50,3 +51,28 @@ def limit(spark: SparkSession) -> Iterator[Callable[..., None]]:
     yield lower
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict[tuple[Callable, Callable], Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, outcomes: dict) -> Callable[[Callable], None]:
+    """For a test that is parametrised by ``query``: check all selected queries at once, and report each in its turn.
+
+    On small tables a query mostly waits for Spark to plan and start its jobs, so this saves minutes.
+    """
+    test = request.function
+
+    def run(check: Callable[[Callable], None]) -> None:
+        own = test, request.node.callspec.params["query"]
+        if own not in outcomes:
+            shared_folder(spark)
+            selected = [item.callspec.params["query"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                outcomes.update({(test, query): pool.submit(check, query) for query in selected})
+        outcomes[own].result()
+
+    return run

@@ -45,8 +45,11 @@ def keyed_shuffles(plan):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables(spark, empty_tables, query):
-    assert len(query(spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(query, 0)
+def test_empty_tables(spark, empty_tables, side_by_side, query):
+    def check(query):
+        assert len(query(spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(query, 0)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("query", [waveforms.waveform_features, waveforms.side_features, waveforms.phase_feature_table])

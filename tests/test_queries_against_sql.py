@@ -1,11 +1,10 @@
 """Every query that SQL can state must return what DuckDB returns for that SQL."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
-from doorpulse.cluster import shared_folder
 from doorpulse.queries import (
     catalogue,
     deployed,
@@ -173,17 +172,18 @@ def check(spark, folder, query):
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_sql(spark, tables, query):
-    check(spark, tables, query)
+def test_query_matches_sql(spark, tables, side_by_side, query):
+    side_by_side(partial(check, spark, tables))
 
 
 @pytest.mark.parametrize("query", SPLITTING)
-def test_query_matches_sql_when_nothing_fits_one_task(spark, tables, limit, query):
+def test_query_matches_sql_when_nothing_fits_one_task(spark, tables, limit, side_by_side, query):
     limit(block_rows=128, sort_values=30, segment_samples=64, broadcast_bytes=8192)
-    check(spark, tables, query)
+    side_by_side(partial(check, spark, tables))
 
 
-def test_every_query_copes_with_nulls_and_repeats(spark):
+@pytest.mark.parametrize("query", catalogue().values())
+def test_query_copes_with_nulls_and_repeats(spark, side_by_side, query):
     """On the odd tables, a query equals its SQL, or else has rows with a unique key."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
@@ -195,7 +195,4 @@ def test_every_query_copes_with_nulls_and_repeats(spark):
         else:
             assert_same_rows(query(spark, folder), run_sql(folder, STATED[query][0]), STATED[query][1].split())
 
-    shared_folder(spark)
-    with ThreadPoolExecutor(4) as pool:
-        outcomes = {name: pool.submit(check_odd, query) for name, query in catalogue().items()}
-    assert not {name: repr(outcome.exception())[:600] for name, outcome in outcomes.items() if outcome.exception()}
+    side_by_side(check_odd)
