@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it can reach, for every linked node but those least ones.
 
     ``links`` has the columns ``node`` and ``other``. Large-star and small-star steps alternate until only stars are
-    left (Kiveris et al., 2014). That takes few rounds even on long chains, and no step adds links.
+    left (Kiveris et al., 2014). That takes few steps even on long chains, and none adds links.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     downward = links.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))

@@ -1,8 +1,8 @@
 """Pack tokenised documents into sequences of a fixed length, with little padding and few cuts.
 
 Documents are tokenised once and cut into chunks of a full sequence and one remainder. Only the histogram of the
-chunk lengths comes to the Spark driver, where ``cutting_stock`` turns it into patterns. Chunks of one length are
-ranked in input order, and a chunk's rank alone tells its place in the patterns, so no ids are sorted or grouped.
+chunk lengths is collected, and ``cutting_stock`` turns it into patterns. Chunks of one length are ranked in input
+order, and a chunk's rank alone tells its place in the patterns, so no ids are sorted or grouped.
 
 Every row is packed, also if its id is null or repeated. An empty text is the end id alone.
 """

@@ -146,7 +146,7 @@ def fit_toxicity(
 
     The prior spreads ``prior_tokens`` over the words by their frequency and adds ``prior_floor`` to each. A word or
     stem gets a score of its own if it is ``min_odds`` times likelier in toxic text, and a likelihood-ratio test,
-    corrected for the number of words tested, rules out chance. Only those terms come to the Spark driver.
+    corrected for the number of words tested, rules out chance. Only those terms are collected.
     """
     sample = docs.select("doc_id", F.col("text").cast("string")).join(
         F.broadcast(label_sample(labels, max_labelled)), "doc_id"
