@@ -200,7 +200,7 @@ def _improve(rows: DataFrame, census: Census, pass_no: int, failures: Failures)
 def _apply(changes: DataFrame, state: ScratchTable, failures: Failures) -> None:
     """Give rows their new weights, and add the pull of the weight that moved.
 
-    If a group's changes are too many for one task, they are applied in rounds.
+    If a group's changes are too many for one task, they are applied a portion at a time.
     """
 
     @failures.guard_lookup
@@ -221,10 +221,10 @@ def _apply(changes: DataFrame, state: ScratchTable, failures: Failures) -> None:
         F.expr(f"{_BYTES_PER_NUMBER} * sum(size(flatten(members.vector))) AS bytes"), F.count("*").alias("n_sets")
     )
     all_bytes, most_bytes, most_sets = sizes.agg(F.sum("bytes"), F.max("bytes"), F.max("n_sets")).fillna(0).first()
-    n_rounds = min(math.ceil(most_bytes / Limits.of(changes).broadcast_bytes), most_sets)
-    for round_no in range(n_rounds):
-        parts = stored.rows.where(F.pmod(F.col("working_set") + F.crc32("model_id"), n_rounds) == round_no)
-        lookup = ModelLookup(parts, "model_id", all_bytes // n_rounds)
+    n_portions = min(math.ceil(most_bytes / Limits.of(changes).broadcast_bytes), most_sets)
+    for portion in range(n_portions):
+        parts = stored.rows.where(F.pmod(F.col("working_set") + F.crc32("model_id"), n_portions) == portion)
+        lookup = ModelLookup(parts, "model_id", all_bytes // n_portions)
         state.replace(lookup.apply(state.rows, load_changes, "alpha double, pull double", ["alpha", "pull"]))
         lookup.release()
     stored.remove()

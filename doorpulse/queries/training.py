@@ -1,5 +1,6 @@
 """Queries that group, prepare and train on the feature history."""
 
+import logging
 from datetime import datetime
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from doorpulse.sources.reports import Reports
 from doorpulse.sources.tables import read_table, table_path
 from doorpulse.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 # The weekly retraining that follows the feature history.
 RETRAINING_TIME = datetime(2026, 3, 2, 2)
 
@@ -146,9 +149,12 @@ def one_class_svm_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_class_svm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training row's signed distance from its group's one-class boundary."""
-    scores = _train_one(spark, sf_dir, "one_class_svm").scores("one_class_svm")
-    return scores.select("model_id", "row_id", "decision", "score")
+    """Each training row's signed distance from its group's one-class boundary. Failed fits are logged."""
+    training = _train_one(spark, sf_dir, "one_class_svm")
+    n_failed, example = training.problems().agg(F.count("*"), F.min("problem")).first()
+    if n_failed:
+        log.error("%d groups have no scores because their fits failed, as with %s", n_failed, example)
+    return training.scores("one_class_svm").select("model_id", "row_id", "decision", "score")
 
 
 def configured_training(spark: SparkSession, sf_dir: str, settings_path: str = RECENT_LOF_SETTINGS) -> DataFrame:

@@ -84,12 +84,13 @@ def read_baseline_document(spark: SparkSession, file: str) -> DataFrame:
 
 
 def write_baseline_document(baseline: DataFrame, file: str, created_at: datetime | None = None) -> bool:
-    """Save a baseline, which has a row per feature, unless the file holds a whole document. Tells whether it did.
+    """Save a baseline, which has a row per feature, unless the file exists. Tells whether it did.
 
-    It needs ``created_at`` as a column or as the argument. A missing statistic is written as bare NaN.
+    A half-written document is replaced. The baseline needs ``created_at`` as a column or as the argument.
+    A missing statistic is written as bare NaN.
     """
     target = Location(baseline.sparkSession, file)
-    if readable_text(target.read_bytes()):
+    if target.exists() and not _is_half_written(target.read_bytes()):
         return False
     place = F.nullifzero(F.expr(f"array_position(array{FEATURES}, feature)")).asc_nulls_last()
     filled = baseline.fillna(float("nan"), list(STATISTICS.values()))
@@ -105,6 +106,12 @@ def write_baseline_document(baseline: DataFrame, file: str, created_at: datetime
     return True
 
 
+def _is_half_written(content: bytes | None) -> bool:
+    if content is None or readable_text(content):
+        return False
+    return not content or (content.startswith(b"{") and content.count(b"{") > content.count(b"}"))
+
+
 def baseline_values(spark: SparkSession, file: str) -> DataFrame:
     """Every text and number of a baseline document, with its ``location`` as a JSON pointer. NaN is null."""
     document = inspect_baselines(read_document(spark, file, BASELINE_PATH)).select("baseline.*")

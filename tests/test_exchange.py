@@ -114,6 +114,8 @@ def test_an_exported_baseline_is_written_once_and_reads_back(spark, tables, tmp_
     file.write_text('{"created_at": "half written, made up for the test')
 
     assert [cli.main(["export", "baseline", str(file), "--models", str(tmp_path)]) for _ in range(2)] == [0, 1]
+    (tmp_path / "notes.txt").write_text("not a baseline")
+    assert cli.main(["export", "baseline", f"{tmp_path}/notes.txt", "--models", str(tmp_path)]) == 1
     assert list(json.loads(file.read_bytes())) == ["created_at", "n_samples", "feature_cols", "stats"]
     assert_same_rows(read_baseline_document(spark, str(file)), baseline, ["feature"], tolerance=0)
 
