@@ -3,6 +3,7 @@
 import math
 import random
 import time
+from functools import cache
 
 import numpy as np
 import pytest
@@ -36,6 +37,16 @@ def training_set(request, spark, limit):
     return prepare(spark, HISTORY)
 
 
+@cache
+def plain_anomalies(model_id):
+    return brute_force.forest_anomalies(GROUPS[model_id].to_numpy(), 600)
+
+
+@cache
+def plain_pulls(model_id):
+    return brute_force.one_class_pulls(GROUPS[model_id].to_numpy(), 0.01)
+
+
 def column_of(rows, model_id, name):
     return np.array([rows[model_id, row_id][name] for row_id in GROUPS[model_id].index])
 
@@ -181,7 +192,7 @@ def test_forests_are_well_formed_and_score_like_a_plain_one(spark, training_set)
         np.testing.assert_allclose(
             column_of(decisions, model_id, "decision"), -anomaly - np.quantile(-anomaly, 0.01), atol=1e-12
         )
-        errors = abs(anomaly - (brute_force.forest_anomalies(vectors, 600) if size > 1 else 0.5))
+        errors = abs(anomaly - (plain_anomalies(model_id) if size > 1 else 0.5))
         assert errors.max() < 0.08 and errors.mean() < 0.015
 
     shuffled = prepare(spark, random.Random(0).sample(HISTORY, len(HISTORY)))
@@ -219,9 +230,7 @@ def test_support_vector_machines_reach_the_optimum(training_set):
         assert decision[alpha < 1].min() >= -1e-6 * n and decision[alpha > 0].max() <= 1e-6 * n
         np.testing.assert_allclose(column_of(decisions, model_id, "decision"), decision, atol=1e-8)
         if model_id in ("car1_door1_open", "car1_door2_open"):
-            np.testing.assert_allclose(
-                kernel @ alpha, brute_force.one_class_pulls(group.to_numpy(), 0.01), atol=1e-6 * n
-            )
+            np.testing.assert_allclose(kernel @ alpha, plain_pulls(model_id), atol=1e-6 * n)
 
 
 def test_support_vectors_may_outgrow_one_task(spark, limit):
@@ -247,7 +256,7 @@ def pass_times(monkeypatch):
 
 
 def test_a_fit_of_many_passes_converges_and_does_not_slow_down(spark, limit, pass_times):
-    limit(block_rows=30)
+    limit(block_rows=42)
     rows = made_up.feature_rows(1500)
     fitted = train(made_up.features(spark, rows), Settings(levels=("unified",), algorithms=(svm.NAME,))).fits[svm.NAME]
 
