@@ -147,11 +147,13 @@ def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
     pairs that it has verified, never the pairs themselves. A crowded bucket is dealt into bounded shares, and every
     two shares meet in a tile of their own.
     """
-    plan = prints.sparkSession.sparkContext.broadcast(plan_probes(prints, max_distance))
+    # A broadcast names classes instead of carrying them, and executors need not have this package.
+    planned = prints.sparkSession.sparkContext.broadcast(vars(plan_probes(prints, max_distance)))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan = ProbePlan(**planned.value)
         for batch in batches:
-            yield from plan.value.entries(batch["fingerprint"].to_numpy(), batch["node"].to_numpy())
+            yield from plan.entries(batch["fingerprint"].to_numpy(), batch["node"].to_numpy())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.empty((0, 2), np.int64)
