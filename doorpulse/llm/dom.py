@@ -54,7 +54,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     in_article: bool
-    is_title: bool
+    tag: str
 
 
 @dataclass(eq=False)
@@ -184,7 +184,7 @@ def parse_page(html: str) -> tuple[Layout, list[Block]]:
     marked = {landmark for alike in nodes for element in alike for landmark in element.landmarks}
     region = min(marked, default=None)
     return layout, [
-        Block(element.node, text, link_chars, bool(region), element.tag == "h1")
+        Block(element.node, text, link_chars, bool(region), element.tag)
         for element, text, link_chars in builder.texts
         if element.node >= 0 and (not region or region in element.landmarks)
     ]

@@ -3,6 +3,7 @@
 Pages are parsed once. Every distinct layout of a host is aligned with the host's commonest one by simple tree
 matching, which gives each node a *slot* that it shares with its counterparts on the other pages. A slot whose text
 stays the same from page to page is template; one whose text varies is content. All pages count, copies once.
+Marked articles with the same body are copies whatever their titles or dates, or reposts would make it a template.
 
 Variation alone cannot tell an article from rotating adverts or reader comments, and a lone page has nothing to be
 aligned with. So what the markup itself calls furniture is never content, nor is a slot of links outside an article.
@@ -26,6 +27,8 @@ from doorpulse.llm.text import map_texts
 from doorpulse.llm.urls import url_host
 from doorpulse.operators.spread.joins import join_per_key
 
+# The body of a marked article is the longest text that stands in its paragraphs, or directly in the article.
+_BODY_TAGS = ("p", "article", "main")
 _FILLING = pa.struct(
     {
         "node": pa.int32(),
@@ -39,6 +42,7 @@ _FILLING = pa.struct(
 _PAGE = pa.struct(
     {
         "layout": pa.string(),
+        "page_hash": pa.int64(),
         "fillings": pa.list_(_FILLING),
         "blocks": pa.list_(pa.struct({"node": pa.int32(), "text": pa.string()})),
     }
@@ -73,7 +77,7 @@ def extract_main_text(
 
 
 def _parse(pages: DataFrame) -> DataFrame:
-    """Each page with its ``site``, ``layout``, ``blocks`` and what fills each of its nodes."""
+    """Each page with its ``site``, ``layout``, ``blocks``, what fills its nodes, and its copies' ``page_hash``."""
 
     def parse(htmls: list[str]) -> pa.Array:
         return pa.array([_page_row(html) for html in htmls], _PAGE)
@@ -82,7 +86,7 @@ def _parse(pages: DataFrame) -> DataFrame:
     host = url_host(F.col("url"))
     return store(
         pages.select("page_id", F.col("url").cast("string"), page.alias("page"))
-        .select("page_id", "url", "page.*", F.xxhash64("page.fillings.text_hash").alias("page_hash"))
+        .select("page_id", "url", "page.*")
         .withColumn("site", F.when(host != "", F.xxhash64(host)).otherwise(F.col("page_hash")))
         .withColumn("layout_id", F.xxhash64("site", "layout")),
         compression="zstd",
@@ -94,11 +98,15 @@ def _page_row(html: str) -> tuple:
     by_node: dict[int, list[Block]] = defaultdict(list)
     for block in blocks:
         by_node[block.node].append(block)
-    fillings = []
+    fillings, bodies = [], []
     for node, own in by_node.items():
         text, link_chars = "\n".join(block.text for block in own), sum(block.link_chars for block in own)
-        fillings.append((node, _hash(text), len(text), link_chars, own[0].in_article, own[0].is_title))
-    return json.dumps(layout, separators=(",", ":")), fillings, [(block.node, block.text) for block in blocks]
+        fillings.append((node, _hash(text), len(text), link_chars, own[0].in_article, own[0].tag == "h1"))
+        if own[0].in_article and own[0].tag in _BODY_TAGS:
+            bodies.append(text)
+    identity = max(bodies, key=len) if bodies else "\n".join(block.text for block in blocks)
+    texts = [(block.node, block.text) for block in blocks]
+    return json.dumps(layout, separators=(",", ":")), _hash(identity), fillings, texts
 
 
 def _hash(text: str) -> int:

@@ -91,6 +91,15 @@ def test_an_article_loses_only_what_many_pages_repeat(spark):
     assert (texts[0]["text"], texts[7]["text"]) == ("News\nStory 0", "News\nStory 7\nPrint this")
 
 
+def test_reposts_under_other_titles_cost_no_article_its_body(spark):
+    rng = random.Random(0)
+    bodies = [made_up.prose(rng, 40)] * 30 + [made_up.prose(rng, 40) for _ in range(4)]
+    article = "<article><h1>Title {0}</h1><p class='date'>Day {0}</p><p>{1}</p><div>Print this</div></article>"
+    rows = [(i, f"http://news.example/{i}", article.format(i, body)) for i, body in enumerate(bodies)]
+    texts = {row["page_id"]: row["text"] for row in rows_of(extract_main_text(made_up.pages(spark, rows)))}
+    assert texts == {i: f"Title {i}\nDay {i}\n{body}" for i, body in enumerate(bodies)}
+
+
 def test_odd_rows(spark):
     long_text = made_up.prose(random.Random(0), 200_000)
     rows = [(1, "x://a", None), (2, "x://a", ""), (3, "x://b", "same"), (3, "x://b", "same"), (4, "x://c", long_text)]
