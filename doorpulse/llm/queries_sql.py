@@ -52,7 +52,7 @@ WITH rules(verdict, rule_host, rule_path) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
         ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), urls AS (
-    SELECT page_id,
+    SELECT page_id, row_number() OVER () AS page_no,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -60,7 +60,7 @@ WITH rules(verdict, rule_host, rule_path) AS (
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY page_no ORDER BY length(rule_host || rule_path) DESC) = 1
 """
 
 ARCHIVED_PAGES = """

@@ -2,17 +2,18 @@
 
 A rule is a host and a path. It fits that host and its subdomains where the URL's path starts with the rule's. So a
 URL is expanded into the few canonical URLs that could be listed for it. A blocked Bloom filter of the list discards
-nearly all of them where they arise, and an exact hash join removes its false positives.
+nearly all of them where they arise, and an exact hash join removes its false positives. The winning rules are stored
+and joined back to the pages. Spark thus knows their size, and can broadcast few of them or split a frequent URL.
 
 The longest rule wins; among equally long ones that with the longer host, and then one that blocks. A null URL, or one
 without ``://``, has an empty host and path and fits no rule. Rules with a null or without a host are ignored.
-Rows that agree in id, host and path are judged once.
+Every row gives one result, also if it is repeated or its id is null.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits
+from doorpulse.cluster import Limits, store
 from doorpulse.llm.bloom import BlockedBloomFilter
 from doorpulse.operators.spread.joins import join_per_key
 
@@ -58,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, bits_p
 
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     bloom = BlockedBloomFilter.of(listed, "rule", n_rules, bits_per_key)
-    possible = bloom.possible(_expand(urls, depths, lengths), "rule")
+    possible = bloom.possible(_expand(urls.select(host, path), depths, lengths), "rule")
     if n_bytes <= Limits.of(pages).broadcast_bytes:
         hits = possible.join(F.broadcast(listed), "rule")
     else:
@@ -68,11 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, bits_p
         hits = join_per_key(possible, confirmed, ["rule"], "count", row_bytes=n_bytes // n_rules)
 
     claim = F.struct(F.length(rule), F.length(F.substring_index(rule, "/", 1)), "verdict", rule)
-    return (
-        urls.unionByName(hits.select(*urls.columns, claim.alias("claim")), allowMissingColumns=True)
-        .groupBy(*urls.columns)
-        .agg(F.max("claim").alias("claim"))
-        .select(*urls.columns, "claim.rule", F.coalesce("claim.verdict", F.lit(unlisted)).alias("verdict"))
+    winners = store(hits.groupBy(host, path).agg(F.max(claim).alias("claim")))
+    return urls.join(winners, ["host", "path"], "left").select(
+        *urls.columns, "claim.rule", F.coalesce("claim.verdict", F.lit(unlisted)).alias("verdict")
     )
 
 

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from doorpulse.cluster import store
 from doorpulse.llm import queries, queries_sql
 from doorpulse.llm.bloom import BlockedBloomFilter
 from doorpulse.llm.urls import judge_urls
@@ -75,14 +76,18 @@ def test_odd_rows(spark):
     )
     unusable = [("block", None, "/"), ("block", "", ""), (None, "a", "/c"), ("block", "a", None)]
     rules = rule_table(spark, [("allow", "a", "/b"), ("block", "A", "/b"), *unusable])
-    assert by_key(judge_urls(pages, rules), "path", "verdict").keys() == {
-        ("/b", "block"), ("/c", "allow"), ("", "allow")
-    }
+    verdicts = sorted((row["path"], row["verdict"], row["page_id"]) for row in rows_of(judge_urls(pages, rules)))
+    assert verdicts == [("", "allow", None), ("/b", "block", 1), ("/b", "block", 1), ("/c", "allow", None)]
     assert {row["rule"] for row in rows_of(judge_urls(pages, rules.limit(0)))} == {None}
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
 
-def test_the_query_equals_its_sql_and_needs_neither_python_nor_the_html(spark, tables, capsys):
+def test_the_query_equals_its_sql_and_needs_neither_python_nor_the_html(spark, tables, capsys, monkeypatch):
+    def explain_and_store(frame):
+        frame.explain("formatted")
+        return store(frame)
+
+    monkeypatch.setattr("doorpulse.llm.urls.store", explain_and_store)
     verdicts = queries.url_verdicts(spark, tables)
     assert_same_rows(verdicts, made_up.run_sql(tables, queries_sql.URL_VERDICTS), ["page_id"])
     verdicts.explain("formatted")
