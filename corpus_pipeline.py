@@ -7,17 +7,24 @@ All stages but the last return the rows that they keep, with all their columns.
 Odd rows stop no stage. Null and empty texts are not toxic and not contaminated, but the quality stage rejects them.
 Repeated rows are judged alike, and deduplication leaves one. A row with a null id is judged by its text but is no
 one's duplicate. An empty table stays empty.
+
+``python corpus_pipeline.py TABLES OUTPUT`` builds the training sequences, and resumes if it was stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpulse.cluster import store
+from doorpulse.cluster import ScratchTable, build_session
 from doorpulse.llm import queries
 from doorpulse.llm.decontamination import drop_contaminated
+from doorpulse.llm.packing import assemble_sequences
 from doorpulse.llm.quality import drop_poor
 from doorpulse.llm.simhash import drop_near_duplicates
 from doorpulse.llm.tables import read_corpus, read_table
 from doorpulse.llm.toxicity import drop_toxic
+from doorpulse.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +62,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the documents that pass every stage. Each stage's result is stored for the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of the documents that pass every stage.
+
+    A stage's result is stored as Parquet until the next one's is, so scratch space holds two of them at most.
+    """
+    (_, first), *later = STAGES
+    table = ScratchTable(first(spark, read_corpus(spark, sf_dir, "documents"), sf_dir))
+    for _, stage in later:
+        table.replace(stage(spark, table.rows, sf_dir))
+    return table.rows
+
+
+def assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Join the packed pieces into one row of ids per training sequence."""
+    return assemble_sequences(pieces, queries.SEQUENCE_TOKENS)
+
+
+def build(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Publish each stage's result and then the ``sequences`` under ``folder``, and return them by name.
+
+    A stage that an earlier start has published is read and not run again, and one that was cut short does not count.
+    A folder therefore belongs to one state of the tables: take a new one when they change.
+    """
+    docs, results = read_corpus(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES, ("sequences", assemble)]:
+        output = VersionedFolder(spark, f"{folder}/{name}")
+        if not output.exists():
+            output.replace({"rows": stage(spark, docs, sf_dir)})
+        docs = results[name] = output.read("rows")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the training sequences, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("tables", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result; give the same one again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in build(build_session("corpus-pipeline"), options.tables, options.output).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()
