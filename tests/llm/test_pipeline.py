@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from doorpulse.cluster import store
@@ -49,3 +50,20 @@ def test_an_empty_table_passes_every_stage(spark, tiny_tables):
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, tiny_tables))
     assert docs.isEmpty() and "sequence_id" in docs.columns
+
+
+def test_a_stopped_build_resumes_after_its_last_finished_stage(spark, tiny_tables, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    stages = corpus_pipeline.STAGES
+    failing = [(name, broken) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, tiny_tables, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    built = {name: rows_of(rows) for name, rows in corpus_pipeline.build(spark, tiny_tables, str(tmp_path)).items()}
+
+    ids = [{row["doc_id"] for row in built[name]} for name, _ in stages]
+    assert ids[0] > ids[1] > ids[2] >= ids[3] == ids[4] != set()
+    assert sum(row["length"] for row in built["sequences"]) == sum(row["length"] for row in built["packing"])
