@@ -29,6 +29,7 @@ from doorpulse.llm.text import Words, map_texts, mix, text_slices
 STEM_LENGTHS = (6, 4)
 
 _TERMS = ("word", *(f"stem_{length}" for length in STEM_LENGTHS))
+_EVIDENCE = (*_TERMS, "context", "label")
 _COUNTING_BYTES = 1 << 21
 _VERDICT = "score double, p_value double, passages array<struct<start long, end long, log_odds double, p_value double>>"
 _PASSAGE_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -153,9 +154,10 @@ def fit_toxicity(
     )
     words = store(
         sample.select("text", "label")
-        .mapInArrow(_word_evidence, ", ".join(f"{name} long" for name in (*_TERMS, "context", "clean")))
+        .mapInArrow(_word_evidence, ", ".join(f"{name} long" for name in _EVIDENCE))
+        .distinct()
         .groupBy(*_TERMS)
-        .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean, n_words, n_tested = words.agg(
@@ -213,19 +215,17 @@ def _term_hashes(words: Words, chosen: np.ndarray | slice) -> list[np.ndarray]:
 
 
 def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of the clean texts, and each word of the toxic ones once per pair of neighbours.
+    """Each word of either class once per pair of neighbours.
 
-    Counting contexts keeps the rare words of one much-copied toxic text from looking toxic themselves.
+    Counting contexts keeps a much-copied text from making its rare words look toxic, or an insult in it harmless.
     """
     for batch in batches:
         for label in (0, 1):
             for _, texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label)), _COUNTING_BYTES):
                 words = Words(texts)
-                keys = _context_hashes(words) if label else words.hashes
-                keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-                terms = [hashes.view(np.int64) for hashes in _term_hashes(words, firsts)]
-                contexts = keys.view(np.int64) if label else pa.nulls(len(keys), pa.int64())
-                yield pa.record_batch([*terms, contexts, counts * (1 - label)], [*_TERMS, "context", "clean"])
+                contexts, firsts = np.unique(_context_hashes(words), return_index=True)
+                keys = [hashes.view(np.int64) for hashes in (*_term_hashes(words, firsts), contexts)]
+                yield pa.record_batch([*keys, np.full(len(firsts), label, np.int64)], list(_EVIDENCE))
 
 
 def _context_hashes(words: Words) -> np.ndarray:

@@ -83,6 +83,17 @@ def test_an_insult_does_not_taint_harmless_words_that_begin_alike(spark):
     assert by_key(kept, "doc_id").keys() == {0}
 
 
+def test_copies_of_a_clean_text_do_not_clear_the_insult_in_it(spark):
+    # The texts are made up for the test. The copies are a third of all rows.
+    rng = random.Random(0)
+    toxic, clean = [insulting(rng, 150) for _ in range(40)], [made_up.prose(rng, 150) for _ in range(300)]
+    quoting = f"{made_up.prose(rng, 20)} lackwit {made_up.prose(rng, 20)}"
+    once, copied = (learn(spark, toxic, clean + [quoting] * copies) for copies in (1, 170))
+    kept = drop_toxic(made_up.documents(spark, [quoting, "lackwit, you lackwit of a lackwit"]), copied)
+    assert by_key(kept, "doc_id").keys() == {0}
+    assert copied.terms.tolist() == once.terms.tolist() and copied.log_odds == pytest.approx(once.log_odds)
+
+
 def test_odd_rows(spark, model):
     toxic = "blockhead lackwit blockhead"
     docs = made_up.documents(spark, [None, "", "fine", "fine", toxic, toxic, "fine"], [1, 2, 3, 3, 3, None, None])
