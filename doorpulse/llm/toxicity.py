@@ -29,7 +29,7 @@ from doorpulse.llm.text import Words, map_texts, mix, text_slices
 STEM_LENGTHS = (6, 4)
 
 _TERMS = ("word", *(f"stem_{length}" for length in STEM_LENGTHS))
-_EVIDENCE = (*_TERMS, "context", "label")
+_EVIDENCE = (*_TERMS, "context", "label", "debut")
 _COUNTING_BYTES = 1 << 21
 _VERDICT = "score double, p_value double, passages array<struct<start long, end long, log_odds double, p_value double>>"
 _PASSAGE_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -88,7 +88,7 @@ class ToxicityModel:
     """Token log-odds with their extreme-value calibration.
 
     terms, log_odds: hashes of the telling words and stems, and their scores. The longest that fits counts.
-    background: the negative score that all other tokens share.
+    background: the log-odds of all other tokens together, which they share.
     rate: clean text of n tokens has on average ``rate * n * exp(-s)`` segments that score s or more.
     significance: the p-value at which a passage is reported and a document scores one half.
     """
@@ -139,25 +139,26 @@ def fit_toxicity(
     labels: DataFrame,
     max_labelled: int = 50_000,
     significance: float = 1e-4,
-    min_odds: float = 30.0,
     prior_tokens: float = 1000.0,
     prior_floor: float = 0.1,
 ) -> ToxicityModel:
     """Learn a model from at most ``max_labelled`` of the ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     The prior spreads ``prior_tokens`` over the words by their frequency and adds ``prior_floor`` to each. A word or
-    stem gets a score of its own if it is ``min_odds`` times likelier in toxic text, and a likelihood-ratio test,
-    corrected for the number of words tested, rules out chance. Only those terms are collected.
+    stem gets a score of its own, however weak and of either sign, if a likelihood-ratio test, corrected for the number
+    of words tested, rules out chance. Only those terms are collected.
     """
     sample = docs.select("doc_id", F.col("text").cast("string")).join(
         F.broadcast(label_sample(labels, max_labelled)), "doc_id"
     )
+    stems, label = [F.max(name).alias(name) for name in _TERMS[1:]], F.col("label")
     words = store(
         sample.select("text", "label")
         .mapInArrow(_word_evidence, ", ".join(f"{name} long" for name in _EVIDENCE))
-        .distinct()
-        .groupBy(*_TERMS)
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .groupBy("word", "context", "label")
+        .agg(*stems, F.max("debut").alias("debut"))
+        .groupBy("word")
+        .agg(*stems, F.sum(label).alias("toxic"), F.sum(1 - label).alias("clean"), F.sum("debut").alias("debuts"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean, n_words, n_tested = words.agg(
@@ -169,7 +170,7 @@ def fit_toxicity(
 
     prior_total = prior_tokens + prior_floor * n_words
 
-    def log_odds(toxic: Column) -> Column:
+    def log_odds(toxic: Column, clean: Column) -> Column:
         prior = prior_floor + prior_tokens * (toxic + clean) / (n_toxic + n_clean)
         return F.log((toxic + prior) / (n_toxic + prior_total)) - F.log((clean + prior) / (n_clean + prior_total))
 
@@ -177,27 +178,33 @@ def fit_toxicity(
         F.when(count > 0, count * F.log(count / (toxic + clean) * (n_toxic + n_clean) / total)).otherwise(0)
         for count, total in ((toxic, n_toxic), (clean, n_clean))
     )
-    # A stem must stay telling when each of its telling forms counts only once, or one insult would taint its kin.
-    own, forms = F.col("own"), F.col("forms")
-    telling = (log_odds(own + forms) >= math.log(min_odds)) & (likelihood_ratio >= math.log(n_tested))
-    level, found = words.withColumns({"own": toxic, "forms": F.lit(0)}), []
+    # A word that recurs within clean texts is only as much evidence as the texts that hold it. Otherwise a chance
+    # surplus of one language among the toxic examples would make its commonest words toxic.
+    recurrence = F.coalesce(F.try_divide(clean, F.col("debuts")), F.lit(1))
+    telling = likelihood_ratio / recurrence > math.log(n_tested)
+
+    # In a stem with a single telling form, that form weighs as one occurrence, or one insult would taint its kin.
+    own, forms, weights = F.col("own"), F.col("forms"), {"toxic_weight": toxic, "clean_weight": clean}
+    score = F.when(forms == 1, log_odds(*map(F.col, weights))).otherwise(log_odds(toxic, clean))
+    once = {"own": 0, "forms": 1, **{name: count / (toxic + clean) for name, count in weights.items()}}
+    claimed = {name: F.when(telling, value).otherwise(F.col(name)) for name, value in once.items()}
+    level, found = words.withColumns({"own": toxic, "forms": F.lit(0), **weights}), []
     for place, term in enumerate(_TERMS, 1):
-        found.append(level.where(telling).select(term, log_odds(toxic), own / (n_toxic + prior_total)))
-        claimed = {"own": F.when(telling, 0).otherwise(own), "forms": F.when(telling, 1).otherwise(forms)}
-        sums = (F.sum(name).alias(name) for name in ("toxic", "clean", *claimed))
+        found.append(level.where(telling).select(term, score, own / (n_toxic + prior_total)))
+        sums = (F.sum(name).alias(name) for name in ("toxic", "clean", "debuts", *claimed))
         level = level.withColumns(claimed).groupBy(*_TERMS[place:]).agg(*sums)
     lexicon = reduce(DataFrame.union, found).toArrow().sort_by("word")
-    if not len(lexicon):
-        return untrained
     terms, scores, toxic_shares = (column.to_numpy() for column in lexicon.columns)
+    if not toxic_shares[scores > 0].any():
+        return untrained
     return ToxicityModel(terms.view(np.uint64), scores, *_calibrate(scores, toxic_shares), significance)
 
 
 def _calibrate(scores: np.ndarray, toxic_shares: np.ndarray) -> tuple[float, float]:
     """The background score, and the rate of the extreme-value law.
 
-    For log-odds the law's scale is one. The running total falls only in tiny steps, and for such a walk the rate
-    has a closed form: the squared drift in clean text over the drift in toxic text.
+    For log-odds the law's scale is one. Where the running total falls only in tiny steps, the rate has a closed
+    form: the squared drift in clean text over the drift in toxic text. Larger falls make that an upper bound.
     """
     clean_shares = toxic_shares * np.exp(-scores)
     toxic_rest, clean_rest = 1 - toxic_shares.sum(), 1 - clean_shares.sum()
@@ -218,14 +225,21 @@ def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Each word of either class once per pair of neighbours.
 
     Counting contexts keeps a much-copied text from making its rare words look toxic, or an insult in it harmless.
+    ``debut`` is 1 for a context in which some clean text first uses the word. To keep the shuffle small, only one
+    of a word's rows in each slice has its stems.
     """
     for batch in batches:
         for label in (0, 1):
             for _, texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label)), _COUNTING_BYTES):
                 words = Words(texts)
-                contexts, firsts = np.unique(_context_hashes(words), return_index=True)
-                keys = [hashes.view(np.int64) for hashes in (*_term_hashes(words, firsts), contexts)]
-                yield pa.record_batch([*keys, np.full(len(firsts), label, np.int64)], list(_EVIDENCE))
+                contexts, firsts, places = np.unique(_context_hashes(words), return_index=True, return_inverse=True)
+                debuts = np.zeros(len(firsts), np.int64)
+                debuts[places[np.unique(words.hashes + words.text.astype(np.uint64), return_index=True)[1]]] = 1 - label
+                word, *stems, context = (hashes.view(np.int64) for hashes in (*_term_hashes(words, firsts), contexts))
+                repeated = np.ones(len(word), bool)
+                repeated[np.unique(word, return_index=True)[1]] = False
+                stems = [pa.array(stem, mask=repeated) for stem in stems]
+                yield pa.record_batch([word, *stems, context, np.full_like(debuts, label), debuts], list(_EVIDENCE))
 
 
 def _context_hashes(words: Words) -> np.ndarray:

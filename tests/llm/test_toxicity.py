@@ -94,6 +94,15 @@ def test_copies_of_a_clean_text_do_not_clear_the_insult_in_it(spark):
     assert copied.terms.tolist() == once.terms.tolist() and copied.log_odds == pytest.approx(once.log_odds)
 
 
+def test_a_word_of_moderate_odds_counts(spark):
+    # The texts are made up for the test. "oaf" is ten times likelier in the toxic ones.
+    rng = random.Random(0)
+    rude = [f"{made_up.prose(rng, 75)} oaf {made_up.prose(rng, 75)}" for _ in range(70)]
+    model = learn(spark, rude[:40], rude[40:] + [made_up.prose(rng, 150) for _ in range(270)])
+    kept = drop_toxic(made_up.documents(spark, [rude[-1], "oaf, you oaf of an oaf, such an oaf"]), model)
+    assert by_key(kept, "doc_id").keys() == {0}
+
+
 def test_odd_rows(spark, model):
     toxic = "blockhead lackwit blockhead"
     docs = made_up.documents(spark, [None, "", "fine", "fine", toxic, toxic, "fine"], [1, 2, 3, 3, 3, None, None])
@@ -124,3 +133,9 @@ def test_held_out_accuracy(spark, tables):
     assert len(rows) == 1000 and all(row["predicted"] == (row["score"] >= 0.5) for row in rows)
     assert np.mean([label == predicted for label, predicted in tested]) >= 0.95
     assert np.mean([predicted for label, predicted in tested if label]) >= 0.8
+
+
+def test_rare_forms_of_toxic_stems_are_caught_and_clean_documents_stay(spark, tables):
+    clean = {row["doc_id"] for row in made_up.run_sql(tables, "SELECT doc_id FROM labels WHERE toxic = 0")}
+    flagged = {row["doc_id"] for row in rows_of(queries.toxicity_scores(spark, tables)) if row["predicted"]}
+    assert flagged >= {29, 203, 259, 480, 878, 903, 908} and clean and not flagged & clean
