@@ -47,7 +47,7 @@ _LEAK = pa.struct(
 class LeakRule:
     """What counts as a leak.
 
-    window: symbols per window. A shorter item is one window.
+    window: symbols per window, or more where most of them are placeholders. A shorter item is one window.
     min_item_words: shorter items are too common to prove anything.
     min_words, min_coverage: an occurrence must match this many of the item's words, or this share of them.
     min_consistency: the share of the item's repeated values whose substitutes must be repeated too.
@@ -96,11 +96,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
     """The ``doc_id`` and ``text_hash`` of every row, and the leaks."""
     index = store(_item_windows(benchmark, rule))
-    n_windows, lengths = index.agg(F.count("*"), F.collect_set("length")).first()
+    n_windows, lengths, longest = index.agg(
+        F.count("*"), F.collect_set("length"), F.expr("coalesce(max(item.last - item.first + 1), 0)")
+    ).first()
     bits = docs.sparkSession.sparkContext.broadcast(_bit_table(index, n_windows))
 
+    def may_match(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (sizes <= longest) & _may_hold(bits.value, keys)
+
     def likely_windows(texts: list[str]) -> pa.Array:
-        return windows(Words(texts), sorted(lengths) or [rule.window], lambda keys: _may_hold(bits.value, keys))
+        return windows(Words(texts), sorted(lengths) or [rule.window], may_match)
 
     likely = map_texts(F.col("text"), likely_windows, WINDOWS)
     screened = store(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), likely.alias("windows")))

@@ -4,14 +4,14 @@
 capitalised words but for those that merely open a sentence or a question, and a unit must stand beside a number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doorpulse.llm.text import Kind, Words, gram_hashes, mix
+from doorpulse.llm.text import Kind, Words, gram_hashes, mix, ranges, span_hashes
 from doorpulse.operators.spread.arrow import lists, structs
 
 NUMBER_WORDS = """
@@ -87,37 +87,60 @@ def _word_types(words: Words) -> np.ndarray:
     return types
 
 
-def windows(words: Words, lengths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> pa.Array:
-    """Per text, the ``WINDOWS`` of both readings that have one of the ``lengths`` and a ``wanted`` key.
+def windows(
+    words: Words,
+    lengths: Sequence[int],
+    wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> pa.Array:
+    """Per text, the ``WINDOWS`` of both readings, cut at the ``lengths``, that are ``wanted`` by key and size.
 
     ``first`` and ``last`` count the text's words, ``start`` and ``end`` its code points. ``slots`` has the words
     and the hashed value of each placeholder. A template window needs a placeholder, for else the literal reading has
-    it too, and at least half of it must be literal, for else it would match any list of numbers or names.
+    it too.
     """
     owners, found = [], []
     for reading, fewest_slots in ((literal_reading(words), 0), (template_reading(words), 1)):
         text = words.text[reading.first]
         for length in lengths:
-            at, keys = gram_hashes(reading.symbols, text, length)
-            if wanted:
-                chosen = np.flatnonzero(wanted(keys))
-                at, keys = at[chosen], keys[chosen]
-            members = at[:, None] + np.arange(length)
-            n_slots = reading.is_slot[members].sum(axis=1)
-            telling = (n_slots >= fewest_slots) & (2 * n_slots <= length)
-            owners.append(text[at[telling]])
-            found.append(_describe(words, reading, members[telling], keys[telling]))
+            for at, sizes, keys in _cut(reading, text, length, fewest_slots):
+                chosen = np.flatnonzero(wanted(keys, sizes)) if wanted else slice(None)
+                owners.append(text[at[chosen]])
+                found.append(_describe(words, reading, at[chosen], sizes[chosen], keys[chosen]))
     owners = np.concatenate(owners)
     by_text = pa.concat_arrays(found).take(np.argsort(owners, kind="stable"))
     return lists(by_text, np.bincount(owners, minlength=len(words.bounds) - 1))
 
 
-def _describe(words: Words, reading: Reading, members: np.ndarray, keys: np.ndarray) -> pa.StructArray:
+def _cut(reading: Reading, text: np.ndarray, length: int, fewest_slots: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The first symbols, sizes and keys of the windows of ``length`` symbols, and then of the lengthened ones.
+
+    A window that is less than half literal would match any list of numbers or names, so it grows until it holds
+    that many literals. It grows once forwards and once backwards, because an item may end on either side of it.
+    """
+    at, keys = gram_hashes(reading.symbols, text, length)
+    literals, before = np.flatnonzero(~reading.is_slot), np.append(0, np.cumsum(~reading.is_slot))
+    held, needed = before[at + length] - before[at], (length + 1) // 2
+    telling = np.flatnonzero((held >= needed) & (length - held >= fewest_slots))
+    yield at[telling], np.full(len(telling), length), keys[telling]
+
+    heavy = at[held < needed]
+    forwards = heavy[before[heavy] + needed <= len(literals)]
+    backwards = heavy[before[heavy + length] >= needed] + length
+    starts = np.concatenate([forwards, literals[before[backwards] - needed]])
+    ends = np.concatenate([literals[before[forwards] + needed - 1] + 1, backwards])
+    same_text = text[starts] == text[ends - 1]
+    starts, ends = starts[same_text], ends[same_text]
+    if len(starts):
+        yield starts, ends - starts, span_hashes(reading.symbols, starts, ends)
+
+
+def _describe(words: Words, reading: Reading, at: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.StructArray:
     def within_text(word: np.ndarray) -> np.ndarray:
         return (word - words.bounds[words.text[word]]).astype(np.int32)
 
-    first, last = reading.first[members[:, 0]], reading.last[members[:, -1]]
+    first, last = reading.first[at], reading.last[at + sizes - 1]
     origin = words.text_starts[words.text[first]]
+    members, window = ranges(at, sizes), np.repeat(np.arange(len(at)), sizes)
     is_slot = reading.is_slot[members]
     slot_first, slot_last = reading.first[members[is_slot]], reading.last[members[is_slot]]
     values = words.hash_spans(words.starts[slot_first], words.ends[slot_last])
@@ -128,5 +151,5 @@ def _describe(words: Words, reading: Reading, members: np.ndarray, keys: np.ndar
         last=within_text(last),
         start=(words.starts[first] - origin).astype(np.int32),
         end=(words.ends[last] - origin).astype(np.int32),
-        slots=lists(slots, is_slot.sum(axis=1)),
+        slots=lists(slots, np.bincount(window[is_slot], minlength=len(at))),
     )

@@ -110,6 +110,14 @@ def gram_hashes(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.n
     return firsts, mix(grams[firsts])
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the words from each start up to its end, the same wherever they stand."""
+    size = len(hashes)
+    powers, sums = _powers(size + 1), np.zeros(size + 1, np.uint64)
+    np.cumsum(hashes * powers[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers[size - starts] * np.uint64(pow(_BASE, -size, 1 << 64)))
+
+
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into consecutive runs, each of which holds less than ``limit`` without its last item."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes

@@ -61,6 +61,25 @@ def test_copies_and_new_parameters_are_caught_and_lookalikes_are_not(spark, limi
         assert texts[doc_id][leak["start"] : leak["end"]] == list(passages.values())[doc_id] and leak["coverage"] == 1
 
 
+def test_questions_that_are_mostly_numbers_are_caught_with_new_parameters(spark):
+    # The questions are made up for the test.
+    race = "{} runs {} in {} minutes. {} runs {} in {} minutes. Who is faster"
+    questions = [
+        (race.format("Tom", "5 km", 20, "Mary", "8 km", 30), race.format("Ann", "3 miles", 25, "Joe", "6 miles", 40)),
+        ("Find the mean: 3 kg, 4 kg, 5 kg, 6 kg, 7 kg", "Find the mean: 9 g, 1.5 g, 2 g, 8 g, ten g"),
+        ("1, 2, 3, 5, 8, 13, 21, 34: what comes next", "2, 4, 6, 10, 16, 26, 42, 68: what comes next"),
+    ]
+    lookalikes = ["Ann swims 3 miles in 25 minutes. Joe rows 6 miles in 40 minutes. Who is faster", "3 kg, " * 5000]
+    rng, passages = random.Random(0), [restated for _, restated in questions] + lookalikes
+    texts = [f"{made_up.prose(rng, 50)} {passage}? {made_up.prose(rng, 50)}" for passage in passages]
+    items = benchmark(spark, *enumerate(item for item, _ in questions))
+    leaks = by_key(find_leaks(made_up.documents(spark, texts), items), "doc_id")
+
+    assert {doc_id: leak["item_id"] for doc_id, leak in leaks.items()} == {0: 0, 1: 1, 2: 2}
+    for doc_id, leak in leaks.items():
+        assert texts[doc_id][leak["start"] : leak["end"]] == passages[doc_id] and leak["coverage"] == 1
+
+
 def test_each_occurrence_has_its_own_substitutes(spark):
     names = [("Ana", "Kim"), ("Lee", "Joe"), ("Pat", "Sam")]
     text = "? ".join(QUESTION.format(a=a, b=b, c=b, d=a, x=1, y=2, u="miles") for a, b in names)
