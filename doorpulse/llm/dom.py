@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # A layout is a label and a list of layouts.
@@ -41,6 +42,9 @@ _IMPLIED_ENDS = {
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# These are judged together with their siblings, so that no text or table row gets holes.
+_JOINT_TAGS = PROSE_TAGS | {"td", "th"}
+
 # These keep layouts small. Text beyond them is not lost: it shares the node of its ancestor or of its siblings.
 _MAX_DEPTH = 48
 _MAX_ALIKE_SIBLINGS = 8
@@ -48,13 +52,17 @@ _MAX_SIBLING_LABELS = 64
 
 
 class Block(NamedTuple):
-    """Text outside the page's furniture. ``node`` counts the layout's nodes in preorder."""
+    """Text outside the page's furniture. ``node`` counts the layout's nodes in preorder.
+
+    Where several containers share a node, ``part`` tells which of them holds the text.
+    """
 
     node: int
     text: str
     link_chars: int
     in_article: bool
     tag: str
+    part: tuple[int, int] | None
 
 
 @dataclass(eq=False)
@@ -68,7 +76,9 @@ class _Element:
     children: list["_Element"] = field(default_factory=list)
     is_used: bool = False
     node: int = -1
+    part: tuple[int, int] | None = None
     landmarks: frozenset[str] = frozenset()
+    holds: frozenset[str] = frozenset()
 
     def lineage(self) -> Iterator["_Element"]:
         element = self
@@ -108,7 +118,7 @@ class _TreeBuilder(HTMLParser):
                 self.handle_endtag(current)
         _, block, in_link, is_unseen = self._open[-1]
         is_unseen |= tag in UNSEEN_TAGS or "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
-        if tag in BLOCK_TAGS and not is_unseen and block.depth < _MAX_DEPTH:
+        if tag in BLOCK_TAGS and not is_unseen:
             block = _add_child(block, tag, named)
         self._open.append(_Open(tag, block, in_link or (tag == "a" and "href" in named), is_unseen))
         self._open_counts[tag] += 1
@@ -150,16 +160,19 @@ def _add_child(parent: _Element, tag: str, named: dict[str, str]) -> _Element:
     landmark = next((kind for kind in ("article", "main") if kind in (tag, role)), "")
     hints = {word for words in names if _DESCRIBING_WORDS.isdisjoint(words) for word in words} & FURNITURE_WORDS
     hints |= {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
-    if hints == {"header"} and any(element.landmark for element in parent.lineage()):
+    if hints == {"header"} and parent.landmarks:
         hints = set()
     label = ".".join([tag, *sorted({"-".join(words) for words in names})])
     child = _Element(tag, label, parent.depth + 1, landmark, bool(hints), parent)
+    child.landmarks = parent.landmarks | {landmark} if landmark else parent.landmarks
     parent.children.append(child)
     if landmark:
         _mark_used(child)
     # Furniture never holds the main part, and some frameworks wrap the whole page in a form.
     if landmark or tag == "h1":
-        for element in child.lineage():
+        held = landmark or tag
+        for element in takewhile(lambda element: held not in element.holds, child.lineage()):
+            element.holds |= {held}
             element.is_furniture &= landmark != "main" and element.tag != "form"
     return child
 
@@ -184,7 +197,7 @@ def parse_page(html: str) -> tuple[Layout, list[Block]]:
     marked = {landmark for alike in nodes for element in alike for landmark in element.landmarks}
     region = min(marked, default=None)
     return layout, [
-        Block(element.node, text, link_chars, bool(region), element.tag)
+        Block(element.node, text, link_chars, bool(region), element.tag, element.part)
         for element, text, link_chars in builder.texts
         if element.node >= 0 and (not region or region in element.landmarks)
     ]
@@ -193,10 +206,18 @@ def parse_page(html: str) -> tuple[Layout, list[Block]]:
 def _fold(alike: list[_Element], label: str, nodes: list[list[_Element]]) -> Layout:
     """Make one node of some elements and number it. Furniture stays as an empty node, which steadies alignments."""
     alike = [element for element in alike if not element.is_furniture]
-    for element in alike:
-        inherited = element.parent.landmarks if element.parent else frozenset()
-        element.node, element.landmarks = len(nodes), inherited | {element.landmark} if element.landmark else inherited
+    is_deepest = bool(alike) and alike[0].depth == _MAX_DEPTH
+    for place, element in enumerate(alike):
+        if is_deepest:
+            alike.extend(child for child in element.children if child.is_used and not child.is_furniture)
+        element.node = len(nodes)
+        if len(alike) > 1 and element.tag not in _JOINT_TAGS:
+            element.part = element.node, place
+        elif element.parent:
+            element.part = element.parent.part
     nodes.append(alike)
+    if is_deepest:
+        return label, []
     children = [child for element in alike for child in element.children if child.is_used]
     counts = Counter(child.label for child in children)
     groups: dict[tuple[str, int], list[_Element]] = {}

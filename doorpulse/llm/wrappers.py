@@ -4,6 +4,7 @@ Pages are parsed once. Every distinct layout of a host is aligned with the host'
 matching, which gives each node a *slot* that it shares with its counterparts on the other pages. A slot whose text
 stays the same from page to page is template; one whose text varies is content. All pages count, copies once.
 Marked articles with the same body are copies whatever their titles or dates, or reposts would make it a template.
+Containers that share a slot, being many alike siblings or very deep, are also judged each by its own text, as *parts*.
 
 Variation alone cannot tell an article from rotating adverts or reader comments, and a lone page has nothing to be
 aligned with. So what the markup itself calls furniture is never content, nor is a slot of links outside an article.
@@ -16,7 +17,7 @@ import json
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
@@ -29,6 +30,8 @@ from doorpulse.operators.spread.joins import join_per_key
 
 # The body of a marked article is the longest text that stands in its paragraphs, or directly in the article.
 _BODY_TAGS = ("p", "article", "main")
+# Stands for all parts of a slot. No text has a negative hash.
+_WHOLE = -1
 _FILLING = pa.struct(
     {
         "node": pa.int32(),
@@ -44,7 +47,7 @@ _PAGE = pa.struct(
         "layout": pa.string(),
         "page_hash": pa.int64(),
         "fillings": pa.list_(_FILLING),
-        "blocks": pa.list_(pa.struct({"node": pa.int32(), "text": pa.string()})),
+        "blocks": pa.list_(pa.struct({"node": pa.int32(), "text": pa.string(), "part": pa.int64()})),
     }
 )
 
@@ -55,27 +58,53 @@ def extract_main_text(
     """Per page: ``page_id``, ``url`` and the ``text`` of its content blocks, one per line in page order.
 
     A slot is template if its texts stand on ``repeats`` different pages on average. Inside a marked article that
-    takes ``article_repeats``, and the title always stays.
+    takes ``article_repeats``, and the title always stays. A part is template if its text stands on that many pages,
+    and on more than half of those that fill its slot.
     """
     parsed = _parse(pages)
     aligned, n_layouts, layout_bytes = _align(parsed)
-    constant = F.col("pages") >= F.col("texts") * F.when(F.col("in_article"), article_repeats).otherwise(repeats)
-    is_menu = F.col("link_share") > max_link_share
-    template = _slot_statistics(parsed, aligned, n_layouts, layout_bytes).where(
-        F.when(F.col("in_article"), constant & ~F.col("is_title")).otherwise(constant | is_menu)
+    enough = F.when(F.col("in_article"), article_repeats).otherwise(repeats)
+    is_menu = ~F.col("in_article") & (F.col("link_share") > max_link_share)
+    slots = store(
+        _slot_statistics(parsed, aligned, n_layouts, layout_bytes)
+        .where(~(F.col("in_article") & F.col("is_title")))
+        .select("slot", "pages", "in_article", ((F.col("pages") >= F.col("texts") * enough) | is_menu).alias("whole"))
     )
+    parts = _part_statistics(parsed, aligned, n_layouts, layout_bytes)
+    constant_parts = (
+        join_per_key(parts, slots.where(~F.col("whole")), ["slot"], "pages", row_bytes=48)
+        .where((F.col("part_pages") >= enough) & (2 * F.col("part_pages") > F.col("pages")))
+        .groupBy("slot", "pages")
+        .agg(F.collect_list("part").alias("parts"))
+    )
+    whole_slots = slots.where("whole").select("slot", "pages", F.array(F.lit(_WHOLE).cast("long")).alias("parts"))
+    template, n_slots, slot_bytes = _store_lists(whole_slots.union(constant_parts), "parts")
     nodes = aligned.select("layout_id", "n_pages", F.posexplode("slots").alias("node", "slot"))
-    wrappers = (
-        join_per_key(nodes, template.select("slot", "pages"), ["slot"], "pages", row_bytes=32)
+    wrappers, n_wrappers, wrapper_bytes = _store_lists(
+        join_per_key(nodes, template, ["slot"], "pages", n_keys=n_slots, row_bytes=slot_bytes)
+        .withColumn("part", F.explode("parts"))
         .groupBy("layout_id", "n_pages")
-        .agg(F.collect_list("node").alias("template"))
+        .agg(F.collect_list(F.xxhash64("node", "part")).alias("template")),
+        "template",
     )
-    content = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("template", block["node"]), F.lit(False)))
-    return join_per_key(parsed, wrappers, ["layout_id"], "n_pages", "left", n_layouts, layout_bytes).select(
+
+    def is_content(block: Column) -> Column:
+        keys = (F.xxhash64(block["node"], part) for part in (F.lit(_WHOLE).cast("long"), block["part"]))
+        return ~F.coalesce(F.arrays_overlap("template", F.array(*keys)), F.lit(False))
+
+    content = F.filter("blocks", is_content)
+    return join_per_key(parsed, wrappers, ["layout_id"], "n_pages", "left", n_wrappers, wrapper_bytes).select(
         "page_id", "url", F.array_join(content["text"], "\n").alias("text")
     )
 
 
+def _store_lists(frame: DataFrame, hashes: str) -> tuple[DataFrame, int, int]:
+    """A table with a list of ``hashes``, stored, with the number of its rows and a bound on the bytes of one."""
+    stored = store(frame)
+    n_rows, longest = stored.agg(F.count("*"), F.max(F.size(hashes))).first()
+    return stored, n_rows, 64 + 8 * (longest or 0)
+
+
 def _parse(pages: DataFrame) -> DataFrame:
     """Each page with its ``site``, ``layout``, ``blocks``, what fills its nodes, and its copies' ``page_hash``."""
 
@@ -96,8 +125,11 @@ def _parse(pages: DataFrame) -> DataFrame:
 def _page_row(html: str) -> tuple:
     layout, blocks = parse_page(html)
     by_node: dict[int, list[Block]] = defaultdict(list)
+    by_part: dict[tuple, list[str]] = defaultdict(list)
     for block in blocks:
         by_node[block.node].append(block)
+        if block.part:
+            by_part[block.node, block.part].append(block.text)
     fillings, bodies = [], []
     for node, own in by_node.items():
         text, link_chars = "\n".join(block.text for block in own), sum(block.link_chars for block in own)
@@ -105,7 +137,8 @@ def _page_row(html: str) -> tuple:
         if own[0].in_article and own[0].tag in _BODY_TAGS:
             bodies.append(text)
     identity = max(bodies, key=len) if bodies else "\n".join(block.text for block in blocks)
-    texts = [(block.node, block.text) for block in blocks]
+    parts = {part: _hash("\n".join(own)) for part, own in by_part.items()}
+    texts = [(block.node, block.text, parts.get((block.node, block.part))) for block in blocks]
     return json.dumps(layout, separators=(",", ":")), _hash(identity), fillings, texts
 
 
@@ -155,3 +188,14 @@ def _slot_statistics(parsed: DataFrame, aligned: DataFrame, n_layouts: int, layo
             (F.sum("link_chars") / F.sum("chars")).alias("link_share"),
         )
     )
+
+
+def _part_statistics(parsed: DataFrame, aligned: DataFrame, n_layouts: int, layout_bytes: int) -> DataFrame:
+    """Per slot and text of a ``part``, the number of different pages that have it, as ``part_pages``."""
+    parts = F.expr("array_distinct(transform(filter(blocks, b -> b.part IS NOT NULL), b -> struct(b.node, b.part)))")
+    filled = parsed.select("layout_id", "page_hash", F.inline(parts).alias("node", "part"))
+    return (
+        join_per_key(filled, aligned, ["layout_id"], "n_pages", n_keys=n_layouts, row_bytes=layout_bytes)
+        .groupBy(F.col("slots")[F.col("node")].alias("slot"), "part")
+        .agg(F.count_distinct("page_hash").alias("part_pages"))
+    )

@@ -84,6 +84,24 @@ def test_constant_nodes_are_template_and_varying_slots_content(spark, limit, lim
     assert texts == expected | dict.fromkeys(range(10, 40), expected[0]) | {50: "Imprint"}
 
 
+def test_furniture_is_recognised_at_any_depth():
+    assert blocks_of("<div>" * 60 + "<nav><p>menu</p></nav><p>story</p><footer>imprint</footer>") == ["story"]
+    assert blocks_of("<div>" * 60 + "<p>teaser</p><article><p>story</p></article>") == ["story"]
+
+
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 64}])
+def test_constant_containers_are_template_among_many_siblings_and_at_any_depth(spark, limit, limits):
+    # The pages are made up for the test. Two stories of each host share a paragraph, and keep it.
+    limit(**limits)
+    rng = random.Random(0)
+    stories = [[made_up.prose(rng, 12) for _ in range(9 + i)] + ["A shared quotation"] * (i < 2) for i in range(6)]
+    markups = ["".join(f"<div>{text}</div>" for text in ["The Daily Door", *story, "Imprint"]) for story in stories]
+    hosts = {"http://wide.example/": "", "http://deep.example/": "<section>" * 60}
+    rows = [(i, url, opening + markup) for url, opening in hosts.items() for i, markup in enumerate(markups)]
+    texts = by_key(extract_main_text(made_up.pages(spark, rows)), "page_id", "url", "text")
+    assert texts.keys() == {(i, url, "\n".join(stories[i])) for i, url, _ in rows}
+
+
 def test_an_article_loses_only_what_many_pages_repeat(spark):
     article = "<article><h1>News</h1><p>Story {}</p><div>Print this</div></article>"
     rows = [(i, f"http://{'many' if i < 6 else 'few'}.example/", article.format(i)) for i in range(8)]
