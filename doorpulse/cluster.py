@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
 }
 
 _MAX_WAVES = 256
+_SPARE_TASKS = 4
 
 
 def build_session(name: str = "doorpulse", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +38,8 @@ class Limits:
 
     A limit never drops data. It marks where an operator changes to a plan that splits the work.
 
-    block_rows: vectors that one task fits a detector on, or searches for neighbours.
+    block_rows: vectors that are packed into one row, or that one working set of a fit holds.
+    task_rows: vectors that one task gathers from several blocks, as a whole group or as a cell of a search.
     sort_values: values of one group that one task sorts.
     segment_samples: samples of one recording that are packed into one row.
     broadcast_bytes: estimated size of a table that is copied to every executor.
@@ -47,6 +49,7 @@ class Limits:
     sort_values: int = 131_072
     segment_samples: int = 65_536
     broadcast_bytes: int = 64 << 20
+    task_rows: int = 524_288
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Limits":
@@ -124,6 +127,11 @@ def task_count(frame: DataFrame, n_rows: int, rows_per_share: int | None = None)
     return min(waves * cores, max(_MAX_WAVES * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def gathering_tasks(frame: DataFrame, n_rows: int) -> int:
+    """Tasks for a step with few and heavy keys. Keys reach tasks by hash, so spare tasks keep them apart."""
+    return task_count(frame, n_rows) * (_SPARE_TASKS if n_rows > Limits.block_rows else 1)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan ahead of heavy per-row work. A scan with splits to spare is left alone.
 

@@ -2,29 +2,46 @@
 
 A block is one DataFrame row with a ``model_id`` and its ``members``, each a ``row_id`` with a ``vector``.
 A small group, of at most ``Limits.block_rows``, is a single block. A large one is dealt at random into
-several, so that no task ever has to hold it.
+several, which one task gathers only if they are within ``Limits.task_rows`` and a small part of all the work.
 """
 
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import Limits
 from doorpulse.functions.identity import level_of
 from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.tasks import Columns, Row, concatenate, take
 
 MEMBERS = "members array<struct<row_id: bigint, vector: array<double>>>"
 
 # Blocks reach tasks by hash. Several small ones per task even out far better than one of full size.
 _BLOCKS_PER_LIMIT = 4
 
+# A group with more than this share of all rows would keep one task busy while the others wait.
+_GREATEST_SHARE = 1 / 8
+
 
 def usual_block_rows(frame: DataFrame, limit: int | None = None) -> float:
     """The size to aim at when a group is cut into blocks of at most ``limit`` rows, by default ``block_rows``."""
     return (limit or Limits.of(frame).block_rows) / _BLOCKS_PER_LIMIT
 
 
+def gathering_limit(frame: DataFrame, n_rows: int, share: float = _GREATEST_SHARE) -> int:
+    """How many of ``n_rows`` vectors one task may gather."""
+    limits = Limits.of(frame)
+    return max(limits.block_rows, min(limits.task_rows, int(share * n_rows)))
+
+
+def members_of(blocks: list[Row]) -> Columns:
+    """Inside a task, the members of all the blocks, by ascending ``row_id``."""
+    members = concatenate([block["members"] for block in blocks])
+    return take(members, np.argsort(members["row_id"], kind="stable"))
+
+
 def all_members() -> Column:
     """Aggregates blocks to the members of them all, by ascending ``row_id``."""
     return F.expr("sort_array(flatten(collect_list(members))) AS members")
@@ -58,6 +75,17 @@ class LargeGroups:
     def vectors(self, *kept: str) -> DataFrame:
         return to_rows(self.blocks, *kept)
 
+    def split(self) -> tuple["LargeGroups | None", "LargeGroups | None"]:
+        """The groups that one task may gather, and the others; None where there are none."""
+        limit = gathering_limit(self.blocks, self.census.n_rows)
+        if self.census.largest <= limit:
+            return self, None
+        fits = F.col("n_samples") <= limit
+        sizes = self.blocks.select("model_id", "n_samples").distinct()
+        counts = sizes.groupBy(fits).agg(F.count("*"), F.sum("n_samples"), F.max("n_samples")).collect()
+        kinds = {kind: LargeGroups(self.blocks.where(fits == kind), Census(*census)) for kind, *census in counts}
+        return kinds.get(True), kinds.get(False)
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -1,12 +1,12 @@
 """Cut the vectors of large groups into cells of nearby vectors, each small enough for one task.
 
 A cell that is too large is divided among k-means centres learnt from a sample of it, and so on until all fit.
-Should some resist, because their vectors are all but equal, each is dealt into several blocks. A vector belongs
+Should some resist, because their vectors are all but equal, each is dealt into several shares. A vector belongs
 to its nearest centre, so the plane halfway between two centres bounds how near anything in the other cell can be.
 That lets a search skip cells without missing a neighbour.
 
 Vectors move in blocks throughout. Here a block also has the name of its ``cell`` and a name of its own,
-``block``, and its members are ordered by ``row_id``.
+``block``. What one task searches, a cell or a share of a crowded one, is a ``source`` and may have many blocks.
 """
 
 import math
@@ -16,10 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import materialise, store
+from doorpulse.cluster import Limits, materialise, store
 from doorpulse.functions.numeric import lottery
 from doorpulse.operators.blocks import all_members, usual_block_rows
 from doorpulse.operators.detectors.failures import Failures
@@ -35,8 +35,8 @@ MAX_CENTRES = 256
 _COPIES = "copies/"
 HOLDS_COPIES = f"startswith(cell, '{_COPIES}')"
 
-# The name of a cell's first block, which is its only one unless the cell is crowded.
-FIRST_BLOCK = "concat('0:', cell)"
+# The name of a cell's first source, which is its only one unless the cell is crowded.
+FIRST_SOURCE = "concat('0:', cell)"
 
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
@@ -76,7 +76,7 @@ class Division:
 class Cells:
     """The ``blocks`` of all cells, which hold ``n_rows`` members, and the divisions that lead to them.
 
-    A cell of at most ``cell_rows`` is one block. ``n_crowded`` cells have more.
+    A cell of at most ``cell_rows`` is one source. ``n_crowded`` cells have more.
     """
 
     blocks: DataFrame
@@ -90,33 +90,43 @@ class Cells:
         blocks = _at_root(blocks)
         for division in self.divisions or [None]:
             pieces = materialise(division.route(blocks, _nearest_children) if division else blocks)
-            blocks = _regroup(pieces, _loads(pieces, self.cell_rows), self.cell_rows)
+            blocks = _regroup(pieces, _loads(pieces, Limits.of(pieces).block_rows))
         return blocks
 
     def visits(self, blocks: DataFrame) -> DataFrame:
-        """Per block and ``source``, one of the cells' blocks, the members that must look for neighbours there."""
-        blocks = _at_root(blocks)
+        """Per block and ``source``, the members that must look for neighbours there. ``home`` is the block's own."""
+        blocks = _at_root(blocks.selectExpr("model_id", "block", "source AS home", "members"))
         for division in self.divisions:
             blocks = division.route(blocks, _children_in_reach)
-        if not self.n_crowded:
-            return blocks.withColumn("source", F.expr(FIRST_BLOCK))
-        sources = self.blocks.selectExpr("cell", "block AS source")
-        return blocks.join(sources, "cell").select(*blocks.columns, "source")
+        if self.n_crowded:
+            blocks = blocks.join(self.blocks.select("cell", "source").distinct(), "cell")
+        else:
+            blocks = blocks.withColumn("source", F.expr(FIRST_SOURCE))
+        return blocks.select("model_id", "block", "home", "source", "members")
+
 
+def build_cells(
+    blocks: DataFrame, k: int, cell_rows: int, failures: Failures, pack: Callable[[GroupedData], DataFrame]
+) -> Cells:
+    """Divide blocks for a search of ``k`` neighbours, into cells of at least that many where possible.
 
-def build_cells(blocks: DataFrame, k: int, cell_rows: int, failures: Failures) -> Cells:
-    """Divide blocks for a search of ``k`` neighbours, into cells of at least that many where possible."""
-    pieces = blocks = _at_root(blocks.select("model_id", "members"))
+    ``pack`` makes the cells' blocks of their pieces, which it gets grouped by ``cell`` and ``share``.
+    """
+    pieces = _at_root(blocks.select("model_id", "members"))
     loads, divisions, crowding = _loads(pieces, cell_rows), [], math.inf
     while 0 < loads.totals["crowding"] < crowding:
         crowding = loads.totals["crowding"]
+        blocks = _refill_crowded(pieces, loads) if divisions else pieces
         divisions.append(_divide(pieces, loads, k, cell_rows, failures))
         routed = divisions[-1].route(blocks, partial(_children_and_copies, k=k))
         pieces = materialise(routed) if len(divisions) == 1 else store(routed)
         loads = _loads(pieces, cell_rows)
-        blocks = _regroup(pieces, loads, cell_rows)
-    blocks = blocks if divisions else _regroup(pieces, loads, cell_rows)
-    return Cells(blocks, loads.total, tuple(divisions), cell_rows, loads.totals["n_crowded"])
+    sources = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces, cell_rows))
+    return Cells(materialise(pack(sources)), loads.total, tuple(divisions), cell_rows, loads.totals["n_crowded"])
+
+
+def holds_copies(cell: str) -> bool:
+    return cell.startswith(_COPIES)
 
 
 def _at_root(blocks: DataFrame) -> DataFrame:
@@ -136,9 +146,16 @@ def _loads(pieces: DataFrame, cell_rows: int) -> Loads:
     return Loads(pieces, "cell", F.size("members"), cell_rows, widths, list(map(F.expr, totals)))
 
 
-def _regroup(pieces: DataFrame, loads: Loads, cell_rows: int) -> DataFrame:
-    """Join the pieces of each cell into one block, or into several if the cell is too large."""
-    groups = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces, cell_rows))
+def _refill_crowded(pieces: DataFrame, loads: Loads) -> DataFrame:
+    """Pieces that are to be cut again are joined first. The others stay where they lie."""
+    loaded = loads.attach(pieces)
+    crowded, others = (loaded.where(f"load IS {state}").select(*pieces.columns) for state in ("NOT NULL", "NULL"))
+    return others.unionByName(_regroup(crowded, loads).drop("block"))
+
+
+def _regroup(pieces: DataFrame, loads: Loads) -> DataFrame:
+    """Join the pieces of each cell into one block, or into several if the cell is heavy."""
+    groups = loads.deal(pieces, [F.expr("members[0].row_id")], usual_block_rows(pieces))
     blocks = groups.agg(F.max("model_id").alias("model_id"), all_members())
     return blocks.selectExpr("model_id", "cell", "concat(share, ':', cell) AS block", "members")
 
@@ -149,8 +166,7 @@ def _divide(pieces: DataFrame, loads: Loads, k: int, cell_rows: int, failures: F
     def learn(key: tuple, sample: pa.Table) -> Iterator[Row]:
         _, cell, load, n_centres = key
         vectors = matrix(sample.sort_by("ticket")["vector"])
-        least = max(math.ceil(2 * k * len(vectors) / load), 3)
-        yield {"cell": cell, "load": load, "centres": _k_means(vectors, n_centres, least)}
+        yield {"cell": cell, "load": load, "centres": _k_means(vectors, n_centres, _least_drawn(vectors, load, k))}
 
     usual_rows = usual_block_rows(pieces, cell_rows)
     sample = (
@@ -166,6 +182,21 @@ def _divide(pieces: DataFrame, loads: Loads, k: int, cell_rows: int, failures: F
     return Division(materialise(centres), loads.totals["n_crowded"], row_bytes, failures)
 
 
+def learn_centres(vectors: np.ndarray, n_centres: int, k: int) -> np.ndarray:
+    """Centres for vectors that one task holds, from a sample that is the same in every run."""
+    sample = vectors[np.random.default_rng(0).permutation(len(vectors))[: n_centres * _SAMPLE_PER_CENTRE]]
+    return _k_means(sample, n_centres, _least_drawn(sample, len(vectors), k))
+
+
+def _least_drawn(sample: np.ndarray, n_rows: int, k: int) -> int:
+    """How many of the sample a centre must attract for its cell to hold ``k`` of all rows with room to spare."""
+    return max(math.ceil(2 * k * len(sample) / n_rows), 3)
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _remoteness(vectors, centres).argmin(axis=1)
+
+
 def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances from each vector to each centre, less a constant per vector."""
     origin = centres.mean(axis=0)
@@ -178,7 +209,7 @@ def _k_means(sample: np.ndarray, n_centres: int, least_members: int) -> np.ndarr
     first_seen = np.sort(np.unique(sample, axis=0, return_index=True)[1])
     centres = sample[first_seen[:n_centres]]
     for _ in range(_LLOYD_STEPS):
-        nearest = _remoteness(sample, centres).argmin(axis=1)
+        nearest = nearest_centres(sample, centres)
         counts = np.bincount(nearest, minlength=len(centres))
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in sample.T], axis=1)
         second_largest = np.sort(counts)[-2:][0]
@@ -188,7 +219,7 @@ def _k_means(sample: np.ndarray, n_centres: int, least_members: int) -> np.ndarr
 
 
 def _nearest_children(block: Row) -> Iterator[tuple[str, Columns]]:
-    nearest = _remoteness(block["members"]["vector"], block["centres"]).argmin(axis=1)
+    nearest = nearest_centres(block["members"]["vector"], block["centres"])
     for child in np.unique(nearest):
         yield f"{child}/{block['cell']}", take(block["members"], np.flatnonzero(nearest == child))
 
@@ -200,13 +231,19 @@ def _children_and_copies(block: Row, k: int) -> Iterator[tuple[str, Columns]]:
 
 
 def _children_in_reach(block: Row) -> Iterator[tuple[str, Columns]]:
-    """The cells that may come within a member's ``bound``.
+    members = block["members"]
+    probes = probes_in_reach(members["vector"], block["centres"], members["bound"], members["probes"])
+    for child, chosen in enumerate(map(np.flatnonzero, np.ascontiguousarray((probes > 0).T))):
+        yield f"{child}/{block['cell']}", take(members, chosen) | {"probes": probes[chosen, child]}
 
-    A member with a finite number of ``probes`` visits only that many, the nearest. Should they be divided in turn,
+
+def probes_in_reach(vectors: np.ndarray, centres: np.ndarray, bounds: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """The probes that each vector has for each centre's cell: 0 unless that may come within its bound.
+
+    A vector with a finite number of ``probes`` visits only that many, the nearest. Should they be divided in turn,
     it has all its probes for the parts of the nearest, half as many for those of the second, and so on.
     """
-    members = block["members"]
-    centres, vectors, radius = block["centres"], members["vector"], members["bound"][:, None]
+    radius = bounds[:, None]
     remoteness = _remoteness(vectors, centres)
     nearest = np.argpartition(remoteness, min(_PLANES, len(centres)) - 1, axis=1)[:, :_PLANES]
     anchors, anchor_of = np.unique(nearest, return_inverse=True)
@@ -218,8 +255,6 @@ def _children_in_reach(block: Row) -> Iterator[tuple[str, Columns]]:
             # The plane between two centres lies at the gap in remoteness over twice their distance.
             own = np.take_along_axis(remoteness, centre[:, None], axis=1) + _PRODUCT_ERROR * span * apart.max()
             beyond |= remoteness > own + 2 * radius * apart[anchor]
-    is_limited = np.isfinite(members["probes"]).any()
-    places = remoteness.argsort(axis=1, kind="stable").argsort(axis=1) + 1 if is_limited else np.ones(beyond.shape)
-    probes = np.floor(members["probes"][:, None] / places)
-    for child, chosen in enumerate(map(np.flatnonzero, np.ascontiguousarray((~beyond & (probes > 0)).T))):
-        yield f"{child}/{block['cell']}", take(members, chosen) | {"probes": probes[chosen, child]}
+    is_limited = np.isfinite(probes).any()
+    places = remoteness.argsort(axis=1, kind="stable").argsort(axis=1) + 1 if is_limited else 1
+    return np.where(beyond, 0, np.floor(probes[:, None] / places))

@@ -1,51 +1,70 @@
 """Nearest neighbours by Euclidean distance within each group. Ties go to the lower ``row_id``.
 
-A group that fits one task is searched there. A larger one is cut into cells. A row's own cell bounds how
-far its neighbours can be, and the row then visits only the cells that reach inside that bound. Nothing
-but its best candidates comes back.
+A group that fits one task is searched there. A larger one is cut into cells as large as a task may gather, so
+that few rows lie near a border. A row is searched for in its own cell first, which bounds how far its neighbours
+can be, and is sent only to the other cells that reach inside that bound. Nothing but better candidates comes
+back. A task divides its cell further on its own, which moves no data.
 
-The approximate search cuts groups of every size into small cells, and a row visits only the few nearest of
-those in reach. Its work per row therefore hardly grows with the group.
+The approximate search makes those inner cells small, and a row looks into only the few nearest of those in
+reach. Its work per row therefore hardly grows with the group.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, concurrently, materialise, task_count
-from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
-from doorpulse.operators.detectors.cells import FIRST_BLOCK, HOLDS_COPIES, Cells, build_cells
+from doorpulse.cluster import Limits, materialise, task_count
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, gathering_limit, members_of, to_rows, usual_block_rows
+from doorpulse.operators.detectors.cells import FIRST_SOURCE, HOLDS_COPIES, Cells, build_cells, holds_copies
 from doorpulse.operators.detectors.failures import Failures
+from doorpulse.operators.detectors.nearby import CellSearcher
 from doorpulse.operators.detectors.search import Searcher, closest_per_query, without_self
 from doorpulse.operators.spread.arrow import lists
 from doorpulse.operators.spread.loads import Loads
-from doorpulse.operators.spread.tasks import Columns, Row, concatenate, map_cogroups, map_groups, map_rows, take
+from doorpulse.operators.spread.tasks import (
+    Columns,
+    Row,
+    concatenate,
+    map_cogroups,
+    map_gathered,
+    map_groups,
+    map_rows,
+    take,
+)
 
 NEIGHBOURS = 20
 
-# The approximate search: the most rows in a cell, which usually has a quarter of that, and the cells a row visits.
+# The approximate search: the most rows left undivided, cells having a quarter of that, and the cells a row visits.
 APPROXIMATE_CELL_ROWS = 2048
 APPROXIMATE_PROBES = 12
 
-# A visit is far less work than a row of a fit, so a task takes this many times the usual number.
-_VISITS_PER_BLOCK_ROW = 2
+# Inside a task, the exact search compares all pairs up to so many rows, and beyond that uses cells of this size.
+_ALL_PAIRS_ROWS = 49_152
+_INNER_CELL_ROWS = 2048
+
+# The most of all rows that one cell may have. Cells usually have a quarter of that, which keeps many tasks busy.
+_GREATEST_CELL_SHARE = 1 / 4
 
 # The visits that each cell will get are estimated from one row in this many. That only balances the tasks.
 _ROWS_PER_SCOUT = 16
 
-_BOUNDED = """
-    model_id string, cell string, block string,
+# Each ``seat`` and ``row_id`` has a ``count`` of candidates. Their ``position`` counts through the source's blocks.
+_FOUND = """
+    seat array<int>, row_id array<bigint>, count array<int>,
+    position array<int>, neighbour_id array<bigint>, distance array<double>"""
+_CANDIDATES = f"model_id string, block string, source string, {_FOUND}"
+_PLACE = "model_id string, cell string, source string, block string, start int"
+_BOUNDED = f"""
+    {_PLACE}, found struct<{_FOUND}>,
     members array<struct<row_id: bigint, vector: array<double>, bound: double, probes: double, seat: int>>"""
-_CANDIDATES = """
-    model_id string, block string, source string,
-    seat array<int>, position array<int>, neighbour_id array<bigint>, distance array<double>, row_id array<bigint>"""
 _NEIGHBOURS = "members array<struct<row_id: bigint, neighbour_id: array<bigint>, distance: array<double>>>"
 _GRAPH = f"model_id string, block string, {_NEIGHBOURS}, links array<struct<source: string, positions: array<int>>>"
 
@@ -74,6 +93,10 @@ class Graph:
         known = self._spread(replies, "block").groupBy("block").agg(F.expr("flatten(collect_list(known)) AS known"))
         return self.join(self.blocks.drop("links"), known, "block")
 
+    def without_distances(self) -> "Graph":
+        """The same graph for steps that need only who the neighbours are. It is far less to move."""
+        return replace(self, blocks=self.blocks.withColumn("members", F.expr("arrays_zip(members.neighbour_id)")))
+
     def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         """Join tables of blocks by shuffle. Spark underrates rows with long arrays and might broadcast them."""
         return self._spread(left, key).join(self._spread(right, key).hint("merge"), key)
@@ -89,51 +112,66 @@ def of_neighbours(block: Row) -> Columns:
     return take(known, order[np.searchsorted(known["row_id"][order], block["members"]["neighbour_id"])])
 
 
+def exact_searcher(stored: np.ndarray, k: int) -> Searcher | CellSearcher:
+    """Whichever is faster for so many rows. Both find the same."""
+    return Searcher(stored, k) if len(stored) <= _ALL_PAIRS_ROWS else CellSearcher(stored, k, _INNER_CELL_ROWS)
+
+
 def nearest_others(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of each row's nearest other rows, one row of each matrix per vector."""
-    n, found = len(vectors), Searcher(vectors, NEIGHBOURS + 1).search(vectors)
+    n, found = len(vectors), exact_searcher(vectors, NEIGHBOURS + 1).search(vectors)
     return without_self(np.arange(n), found.positions.reshape(n, -1), found.distances.reshape(n, -1))
 
 
+def cell_limit(frame: DataFrame, n_rows: int) -> int:
+    """The most rows in a cell, when ``n_rows`` are searched."""
+    return gathering_limit(frame, n_rows, _GREATEST_CELL_SHARE)
+
+
 def large_graph(groups: LargeGroups, approximate: bool, failures: Failures) -> tuple[Graph, DataFrame]:
     """The nearest other rows of every row of the large groups, and the searched blocks, which match its own."""
-    cells = own_cells(groups, approximate, failures)
-    return _search(cells.blocks, cells, NEIGHBOURS + 1, failures, skip_self=True), cells.blocks
+    cells = own_cells(groups, approximate, failures, cell_limit(groups.blocks, groups.census.n_rows))
+    search = _Search.of(groups.blocks, NEIGHBOURS + 1)
+    return _complete(cells.blocks, cells, search, failures, skip_self=True), cells.blocks
+
 
+def own_cells(groups: LargeGroups, approximate: bool, failures: Failures, cell_rows: int | None = None) -> Cells:
+    """The groups' cells of ``cell_rows``, by default ``block_rows``, with members ready to visit one another."""
+    search, probes = _Search.of(groups.blocks, NEIGHBOURS + 1), APPROXIMATE_PROBES if approximate else math.inf
 
-def own_cells(groups: LargeGroups, approximate: bool, failures: Failures) -> Cells:
-    """The groups' cells, with members that are ready to visit one another."""
-    k, cell_rows, probes = NEIGHBOURS + 1, Limits.of(groups.blocks).block_rows, math.inf
-    if approximate:
-        cell_rows, probes = min(cell_rows, APPROXIMATE_CELL_ROWS), APPROXIMATE_PROBES
+    def bounded(pieces: list[Row]) -> Iterator[Row]:
+        blocks = search.in_blocks(pieces)
+        if holds_copies(pieces[0]["cell"]):
+            # The neighbours of surplus copies are the first copies, at distance 0.
+            return (_seated(block, 0.0, probes) for block in blocks)
+        return search.at_home(blocks, blocks, probes)
 
-    def bounded(block: Row) -> Iterator[Row]:
-        # The neighbours of surplus copies are the first copies, at distance 0.
-        yield _seated(block, 0.0 if block["holds_copies"] else _bounds(block, [block], k), probes)
+    def pack(sources: GroupedData) -> DataFrame:
+        return map_gathered(sources, failures.guard(bounded), _BOUNDED)
 
-    cells = build_cells(groups.blocks, k, cell_rows, failures)
-    marked = cells.blocks.selectExpr("*", f"{HOLDS_COPIES} AS holds_copies")
-    return replace(cells, blocks=materialise(map_rows(marked, failures.guard(bounded), _BOUNDED)))
+    return build_cells(groups.blocks, search.k, cell_rows or Limits.of(groups.blocks).block_rows, failures, pack)
 
 
-def nearest(queries: DataFrame, stored: DataFrame, k: int, failures: Failures) -> tuple[Graph, DataFrame]:
+def nearest(
+    queries: DataFrame, stored: DataFrame, k: int, failures: Failures, cell_rows: int | None = None
+) -> tuple[Graph, DataFrame]:
     """For blocks of queries, the ``k`` nearest members of ``stored`` blocks with the same ``model_id``.
 
     Also returns the stored blocks as they were searched, with whichever further fields their members have.
+    They lie in cells of ``cell_rows``, by default ``block_rows``.
     """
+    search, declared = _Search.of(stored, k), f"{_PLACE}, {stored.select('members').schema.toNullable().toDDL()}"
 
-    def bounded(blocks: list[Row], cell: list[Row]) -> Iterator[Row]:
-        return (_seated(block, _bounds(block, cell, k)) for block in blocks)
+    def pack(sources: GroupedData) -> DataFrame:
+        return map_gathered(sources, failures.guard(search.in_blocks), declared)
 
-    cells = build_cells(stored, k, Limits.of(stored).block_rows, failures)
-    searched, gathered = concurrently(
-        queries.sparkSession, partial(materialise, cells.blocks), lambda: materialise(cells.gather(queries))
-    )
-    loads = Loads(gathered, "cell", F.size("members"))
-    at_home = loads.deal(gathered, ["block"]).cogroup(loads.copy(searched.where(f"block = {FIRST_BLOCK}")))
-    queries = materialise(map_cogroups(at_home, failures.guard(bounded), _BOUNDED))
-    cells = replace(cells, blocks=searched, n_rows=max(cells.n_rows, loads.total))
-    return _search(queries, cells, k, failures, skip_self=False), searched
+    cells = build_cells(stored, k, cell_rows or Limits.of(stored).block_rows, failures, pack)
+    gathered = materialise(cells.gather(queries).withColumn("source", F.expr(FIRST_SOURCE)))
+    loads = Loads(gathered, "source", F.size("members"), cells.cell_rows)
+    at_home = loads.deal(gathered, ["block"]).cogroup(loads.copy(_offered(cells)))
+    queries = materialise(map_cogroups(at_home, failures.guard(search.at_home), _BOUNDED))
+    cells = replace(cells, n_rows=max(cells.n_rows, loads.total))
+    return _complete(queries, cells, search, failures, skip_self=False), cells.blocks
 
 
 def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFrame:
@@ -155,59 +193,120 @@ def neighbour_table(training: TrainingSet, approximate: bool = False) -> DataFra
     return edges.selectExpr("model_id", "row_id", "pos + 1 AS neighbour_no", "col.*")
 
 
-def _bounds(block: Row, home: list[Row], k: int) -> np.ndarray | float:
-    """The distance from each member to the ``k``-th nearest of its home cell, if that has so many."""
-    if not home or len(home[0]["members"]["vector"]) < k:
-        return np.inf
-    return Searcher(home[0]["members"]["vector"], k).search(block["members"]["vector"]).distances[k - 1 :: k]
-
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks of a search for ``k`` neighbours do. The blocks of a source start ``block_size`` apart."""
+
+    k: int
+    block_size: int
+    unprobed_rows: int
+    probed_rows: float
+
+    @classmethod
+    def of(cls, frame: DataFrame, k: int) -> "_Search":
+        unprobed_rows = min(Limits.of(frame).block_rows, APPROXIMATE_CELL_ROWS)
+        return cls(k, math.ceil(2 * usual_block_rows(frame)), unprobed_rows, usual_block_rows(frame, unprobed_rows))
+
+    def in_blocks(self, pieces: list[Row]) -> list[Row]:
+        """A source as blocks of members that lie close together, and so share most of their neighbours."""
+        members, source = members_of(pieces), f"{pieces[0]['share']}:{pieces[0]['cell']}"
+        runs = _halve(members["vector"], np.arange(len(members["vector"])), self.block_size)
+        place = {**pieces[0], "source": source}
+        return [
+            {**place, "block": f"{no}:{source}", "start": no * self.block_size, "members": take(members, run)}
+            for no, run in enumerate(runs)
+        ]
+
+    def at_home(self, blocks: list[Row], home: list[Row], probes: float = math.inf) -> Iterator[Row]:
+        """The blocks with what is ``found`` in their own source, whose ``k``-th nearest is a member's ``bound``.
+
+        A member without a bound has too few neighbours at home, and may visit every cell to be sure of enough.
+        """
+        blocks = [_seated(block, np.inf, probes) for block in blocks]
+        if not home:
+            yield from blocks
+            return
+        for block, found in zip(blocks, self._look_up(blocks, home)):
+            bounds = np.where(found["count"] == self.k, found["distance"][np.cumsum(found["count"]) - 1], np.inf)
+            yield {**_seated(block, bounds, np.where(np.isfinite(bounds), probes, np.inf)), "found": found}
+
+    def candidates(self, visits: list[Row], source: list[Row]) -> Iterator[Row]:
+        """What visitors find in a source, addressed to the blocks they came from."""
+        if source:
+            answers = zip(visits, self._look_up(visits, source))
+            yield from ({**visit, **found} for visit, found in answers if len(found["seat"]))
+
+    def _look_up(self, visits: list[Row], source: list[Row]) -> Iterator[Columns]:
+        """Search a source for all its visitors at once, and give the ``_FOUND`` of each visit."""
+        stored = members_of([_numbered(block) for block in source])
+        visitors = concatenate([visit["members"] for visit in visits])
+        if np.isfinite(visitors["probes"]).any() and len(stored["vector"]) > self.unprobed_rows:
+            search = partial(CellSearcher(stored["vector"], self.k, self.probed_rows).search, probes=visitors["probes"])
+        else:
+            search = exact_searcher(stored["vector"], self.k).search
+        del stored["vector"]
+        found = search(visitors.pop("vector"), visitors["bound"])
+        starts = np.concatenate([[0], np.cumsum(found.counts)])
+        for first, last in pairwise(np.cumsum([0, *(len(visit["members"]["seat"]) for visit in visits)])):
+            served, listed = first + np.flatnonzero(found.counts[first:last]), slice(starts[first], starts[last])
+            yield {
+                "seat": visitors["seat"][served],
+                "row_id": visitors["row_id"][served],
+                "count": found.counts[served],
+                "position": stored["position"][found.positions[listed]],
+                "neighbour_id": stored["row_id"][found.positions[listed]],
+                "distance": found.distances[listed],
+            }
+
+
+def _halve(vectors: np.ndarray, positions: np.ndarray, size: int) -> list[np.ndarray]:
+    """Halve the positions along their vectors' widest feature until no run has more than ``size``."""
+    if len(positions) <= size:
+        return [np.sort(positions)]
+    widest = vectors[positions[:: len(positions) // size]].var(axis=0).argmax()
+    halves = np.array_split(positions[np.argsort(vectors[positions, widest], kind="stable")], 2)
+    return [run for half in halves for run in _halve(vectors, half, size)]
+
+
+def _numbered(block: Row) -> Row:
+    members = block["members"]
+    position = block["start"] + np.arange(len(members["row_id"]))
+    return {"members": {"row_id": members["row_id"], "vector": members["vector"], "position": position}}
+
+
+def _seated(block: Row, bounds: np.ndarray | float, probes: np.ndarray | float) -> Row:
+    """Give each member its ``seat`` in the block, to which candidates return, its ``bound`` and its ``probes``."""
+    n = len(block["members"]["row_id"])
+    added = {"bound": np.full(n, bounds, float), "probes": np.full(n, probes, float), "seat": np.arange(n)}
+    return {**block, "members": block["members"] | added}
 
-def _seated(block: Row, bounds: np.ndarray | float, probes: float = math.inf) -> Row:
-    """Give each member its ``seat`` in the block, to which candidates return, its ``bound`` and its ``probes``.
 
-    A member without a bound has too few neighbours at home, and may visit every cell to be sure of enough.
-    """
-    bounds = np.full(len(block["members"]["row_id"]), bounds)
-    added = {"bound": bounds, "probes": np.where(np.isfinite(bounds), probes, np.inf), "seat": np.arange(len(bounds))}
-    return {**block, "members": block["members"] | added}
+def _offered(cells: Cells) -> DataFrame:
+    """The blocks in which neighbours can lie, with only what a search needs of them."""
+    members = "arrays_zip(members.row_id, members.vector) AS members"
+    return cells.blocks.where(f"NOT {HOLDS_COPIES}").selectExpr("model_id", "source", "start", members)
 
 
-def _search(queries: DataFrame, cells: Cells, k: int, failures: Failures, skip_self: bool) -> Graph:
+def _complete(queries: DataFrame, cells: Cells, search: _Search, failures: Failures, skip_self: bool) -> Graph:
+    """Add to what the ``queries`` have found at home what they find in the other sources within their bounds."""
     scouts = queries.withColumn("members", F.expr(f"slice(members, 1, int(ceil(size(members) / {_ROWS_PER_SCOUT})))"))
-    limit = _VISITS_PER_BLOCK_ROW * Limits.of(queries).block_rows
-    loads = Loads(cells.visits(scouts), "source", _ROWS_PER_SCOUT * F.size("members"), limit)
-    sources = cells.blocks.where(f"NOT {HOLDS_COPIES}").withColumn("source", F.col("block"))
-    meetings = loads.deal(cells.visits(queries), ["block"]).cogroup(loads.copy(sources))
-    candidates = map_cogroups(meetings, failures.guard(partial(_candidates, k=k)), _CANDIDATES)
+    scouted, visits = (cells.visits(blocks).where("source != home") for blocks in (scouts, queries))
+    loads = Loads(scouted, "source", _ROWS_PER_SCOUT * F.size("members"), cells.cell_rows)
+    meetings = loads.deal(visits, ["block"]).cogroup(loads.copy(_offered(cells)))
+    at_home = queries.where("found IS NOT NULL").select("model_id", "block", "source", "found.*")
+    candidates = map_cogroups(meetings, failures.guard(search.candidates), _CANDIDATES).unionByName(at_home)
     by_block = candidates.repartition(task_count(queries, cells.n_rows), "block").groupBy("model_id", "block")
-    choose = failures.guard(partial(_choose, k=k, skip_self=skip_self))
+    choose = failures.guard(partial(_choose, k=search.k, block_size=search.block_size, skip_self=skip_self))
     return Graph(materialise(map_groups(by_block, choose, _GRAPH)), cells.n_rows)
 
 
-def _candidates(visits: list[Row], cell: list[Row], k: int) -> Iterator[Row]:
-    """Search a block for all its visitors at once, and address what is found to the blocks they came from."""
-    visitors = concatenate([visit["members"] for visit in visits])
-    last_visitors = np.cumsum([len(visit["members"]["seat"]) for visit in visits]) - 1
-    for source in cell:
-        found = Searcher(source["members"]["vector"], k).search(visitors["vector"], visitors["bound"])
-        candidates = {
-            "seat": np.repeat(visitors["seat"], found.counts),
-            "row_id": np.repeat(visitors["row_id"], found.counts),
-            "position": found.positions,
-            "neighbour_id": source["members"]["row_id"][found.positions],
-            "distance": found.distances,
-        }
-        ends = np.cumsum(found.counts)[last_visitors]
-        for visit, start, end in zip(visits, [0, *ends], ends):
-            if start < end:
-                yield {**visit, "source": source["block"], **take(candidates, slice(start, end))}
-
-
-def _choose(key: tuple, answers: pa.Table, k: int, skip_self: bool) -> Iterator[Row]:
+def _choose(key: tuple, answers: pa.Table, k: int, block_size: int, skip_self: bool) -> Iterator[Row]:
     """A block of the graph, from the candidates that the cells have sent for its members."""
-    names = ("seat", "row_id", "position", "neighbour_id", "distance")
+    names = ("seat", "row_id", "count", "position", "neighbour_id", "distance")
     candidates = {name: pc.list_flatten(answers[name]).to_numpy() for name in names}
-    candidates["answer"] = np.repeat(np.arange(len(answers)), pc.list_value_length(answers["seat"]).to_numpy())
+    counts = candidates.pop("count")
+    candidates |= {name: np.repeat(candidates[name], counts) for name in ("seat", "row_id")}
+    candidates["answer"] = np.repeat(np.arange(len(answers)), pc.list_value_length(answers["position"]).to_numpy())
     by_id = np.argsort(candidates["neighbour_id"])
     seats = candidates["seat"].astype(np.min_scalar_type(candidates["seat"].max()))
     chosen = take(candidates, by_id[closest_per_query(seats[by_id], candidates["distance"][by_id], k)])
@@ -218,11 +317,14 @@ def _choose(key: tuple, answers: pa.Table, k: int, skip_self: bool) -> Iterator[
     if skip_self:
         neighbour_ids, distances = without_self(row_ids[:, 0], neighbour_ids, distances)
     members = {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances}
-    yield {"model_id": key[0], "block": key[1], "members": members, "links": _links(answers["source"], chosen)}
+    links = _links(answers["source"].to_pylist(), chosen, block_size)
+    yield {"model_id": key[0], "block": key[1], "members": members, "links": links}
 
 
-def _links(sources: pa.ChunkedArray, chosen: Columns) -> Columns:
-    """Each source that has supplied a neighbour, with the distinct positions of those it supplied."""
+def _links(sources: list[str], chosen: Columns, block_size: int) -> Columns:
+    """Each block that has supplied a neighbour, with the distinct positions of those it supplied."""
     answer, position = np.divmod(np.unique(chosen["answer"] << 32 | chosen["position"]), 1 << 32)
-    used, counts = np.unique(answer, return_counts=True)
-    return {"source": sources.take(used).combine_chunks(), "positions": lists(position.astype(np.int32), counts)}
+    block_no, position = np.divmod(position, block_size)
+    used, counts = np.unique(answer << 32 | block_no, return_counts=True)
+    names = [f"{no}:{sources[answer]}" for answer, no in zip(*np.divmod(used, 1 << 32))]
+    return {"source": names, "positions": lists(position.astype(np.int32), counts)}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, materialise, task_count
+from doorpulse.cluster import Limits, gathering_tasks, materialise, task_count
 from doorpulse.functions.numeric import share_of
 from doorpulse.operators.spread.joins import join_per_key
 
@@ -33,7 +33,8 @@ class Loads:
         self.totals = loads.agg(F.expr("count_if(heavy)"), F.expr("zeroifnull(sum(load))"), *totals).first()
         self._n_heavy, self.total = self.totals[:2]
         self._heavy = loads.where("heavy").select(key, "load")
-        self._tasks = task_count(rows, self.total, self._limit)
+        gathers = self._limit > Limits.of(rows).block_rows
+        self._tasks = gathering_tasks(rows, self.total) if gathers else task_count(rows, self.total, self._limit)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the ``load`` of heavy keys. Rows of other keys get null, or are dropped by an inner join."""

@@ -43,6 +43,11 @@ def map_groups(groups: GroupedData, compute: Callable[[tuple, pa.Table], Iterabl
     return groups.applyInArrow(run, schema)
 
 
+def map_gathered(groups: GroupedData, compute: Callable[[list[Row]], Iterable[Row]], schema: str) -> DataFrame:
+    """The rows that ``compute`` yields for the rows of each group. Groups must be bounded."""
+    return map_groups(groups, lambda _, group: compute(list(_read_rows(group))), schema)
+
+
 def map_cogroups(
     pairs: PandasCogroupedOps, compute: Callable[[list[Row], list[Row]], Iterable[Row]], schema: str
 ) -> DataFrame:
@@ -56,6 +61,12 @@ def map_cogroups(
     return pairs.applyInArrow(run, schema)
 
 
+def table_writer(schema: str) -> Callable[[Iterable[Row]], pa.Table]:
+    """A function with which a task turns its rows into an Arrow table of the declared schema."""
+    arrow_schema = _declared(schema)[1]
+    return lambda rows: _write_rows(rows, arrow_schema)
+
+
 def take(columns: Columns, chosen: np.ndarray | slice) -> Columns:
     return {name: column[chosen] for name, column in columns.items()}
 
