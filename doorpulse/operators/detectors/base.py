@@ -1,7 +1,7 @@
 """What the detectors share: the shape of a fit, and fitting groups that one task can hold."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import concurrently, materialise
-from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.cluster import Limits, concurrently, gathering_tasks, materialise
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, members_of
 from doorpulse.operators.detectors.failures import MACHINE_ERRORS, Failures, describe
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.operators.spread.lookup import Evaluator
 from doorpulse.operators.spread.quantiles import exact_quantiles
-from doorpulse.operators.spread.tasks import Row, map_rows
-from doorpulse.schemas import ARTIFACT_TYPES
+from doorpulse.operators.spread.tasks import Row, map_gathered, map_rows, slices, take
+from doorpulse.schemas import ARTIFACT_CONTENT, ARTIFACT_TYPES
 
 # Maps standardised vectors, one per row, to named numbers of which one is the ``decision``.
 Decider = Callable[[np.ndarray], dict[str, np.ndarray]]
@@ -43,42 +43,84 @@ def fit_blocks(blocks: DataFrame, fit: Callable[[Row], Row], algorithm: str, fie
 
     A fit that raises is recorded as a problem, and the other groups go on.
     """
+    fitted = map_rows(blocks.drop("scaler"), lambda block: [_attempt(fit, block)], _outcomes(algorithm, fields))
+    return _as_fit(fitted)
 
-    def guarded(block: Row) -> Iterator[Row]:
-        try:
-            outcome = fit(block)
-        except MACHINE_ERRORS:
-            raise
-        except Exception as error:
-            outcome = {"problem": describe(error)}
-        yield {"model_id": block["model_id"], **outcome}
-
-    declared = f"""
-        model_id string, artifact {ARTIFACT_TYPES[algorithm]},
+
+def fit_gathered(groups: LargeGroups, fit: Callable[[Row], Row], algorithm: str, fields: str) -> Fit:
+    """As ``fit_blocks``, for groups whose blocks one task may gather. Their models are cut into parts."""
+    content, part_rows = ARTIFACT_CONTENT[algorithm], Limits.of(groups.blocks).block_rows
+
+    def in_parts(blocks: list[Row]) -> Iterator[Row]:
+        outcome = _attempt(fit, {**blocks[0], "members": members_of(blocks)})
+        if "problem" in outcome:
+            yield outcome
+            return
+        for part, some in enumerate(slices(blocks[0]["n_samples"], part_rows)):
+            held = take(outcome["artifact"][content], some)
+            artifact = {**outcome["artifact"], content: held} if len(held["vector"]) else None
+            yield {**outcome, "part": part, "artifact": artifact, "decisions": take(outcome["decisions"], some)}
+
+    blocks = groups.blocks.drop("scaler").repartition(gathering_tasks(groups.blocks, groups.census.n_rows), "model_id")
+    return _as_fit(map_gathered(blocks.groupBy("model_id"), in_parts, _outcomes(algorithm, fields)))
+
+
+def _attempt(fit: Callable[[Row], Row], group: Row) -> Row:
+    try:
+        outcome = fit(group)
+    except MACHINE_ERRORS:
+        raise
+    except Exception as error:
+        outcome = {"problem": describe(error)}
+    return {"model_id": group["model_id"], **outcome}
+
+
+def _outcomes(algorithm: str, fields: str) -> str:
+    return f"""
+        model_id string, part int, artifact {ARTIFACT_TYPES[algorithm]},
         decisions array<struct<row_id bigint, {fields}>>, problem string"""
-    fitted = materialise(map_rows(blocks.drop("scaler"), guarded, declared))
-    succeeded = fitted.where("problem IS NULL")
+
+
+def _as_fit(outcomes: DataFrame) -> Fit:
+    fitted = materialise(outcomes)
     return Fit(
-        succeeded.selectExpr("model_id", "CAST(NULL AS int) AS part", "artifact"),
-        succeeded.selectExpr("model_id", "inline(decisions)"),
+        fitted.where("artifact IS NOT NULL").select("model_id", "part", "artifact"),
+        fitted.where("problem IS NULL").selectExpr("model_id", "inline(decisions)"),
         fitted.where("problem IS NOT NULL").select("model_id", "problem"),
     )
 
 
 def fit_by_size(
-    training: TrainingSet, fit_small: Callable[[DataFrame], Fit], fit_large: Callable[[LargeGroups, Failures], Fit]
+    training: TrainingSet,
+    fit_small: Callable[[DataFrame], Fit],
+    fit_large: Callable[[LargeGroups, Failures], Fit],
+    fit_medium: Callable[[LargeGroups], Fit] | None = None,
 ) -> Fit:
-    """Fit the small and the large groups, each in their own way, side by side."""
+    """Fit the small and the large groups, each in their own way, side by side.
+
+    ``fit_medium`` takes those of the large groups that one task may gather.
+    """
     if training.large is None:
         return fit_small(training.small)
-    spark = training.small.sparkSession
+    medium, large = training.large.split() if fit_medium else (None, training.large)
+    ways = (fit_small, training.small), (fit_medium, medium), (partial(_fit_spread, fit_large), large)
+    steps = (partial(fit, groups) for fit, groups in ways if groups is not None)
+    return reduce(_united, concurrently(training.small.sparkSession, *steps))
+
+
+def _fit_spread(fit: Callable[[LargeGroups, Failures], Fit], groups: LargeGroups) -> Fit:
+    """A fit by many tasks, without the groups for which one of them failed."""
+    spark = groups.blocks.sparkSession
     failures = Failures(spark)
-    small, large = concurrently(spark, partial(fit_small, training.small), partial(fit_large, training.large, failures))
+    fitted = fit(groups, failures)
     raised = failures.problems(spark)
-    problems = raised.unionByName(large.problems.join(raised, "model_id", "left_anti"))
-    failed = broadcast_if_small(problems, training.large.census.n_groups, 256)
-    large = Fit(*(table.join(failed, "model_id", "left_anti") for table in large[:2]), problems)
-    return Fit(*(ours.unionByName(theirs.select(*ours.columns)) for ours, theirs in zip(small, large)))
+    problems = raised.unionByName(fitted.problems.join(raised, "model_id", "left_anti"))
+    failed = broadcast_if_small(problems, groups.census.n_groups, 256)
+    return Fit(*(table.join(failed, "model_id", "left_anti") for table in fitted[:2]), problems)
+
+
+def _united(first: Fit, second: Fit) -> Fit:
+    return Fit(*(ours.unionByName(theirs.select(*ours.columns)) for ours, theirs in zip(first, second)))
 
 
 def contamination_shifts(groups: LargeGroups, rows: DataFrame, unusualness: str, contamination: float) -> DataFrame:

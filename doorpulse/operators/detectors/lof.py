@@ -14,13 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
-from doorpulse.operators.blocks import LargeGroups, TrainingSet, to_rows
-from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, gathering_limit, to_rows
+from doorpulse.operators.detectors.base import (
+    Decider,
+    Fit,
+    contamination_shifts,
+    fit_blocks,
+    fit_by_size,
+    fit_gathered,
+    on_vectors,
+)
 from doorpulse.operators.detectors.failures import Failures
-from doorpulse.operators.detectors.neighbours import large_graph, nearest, nearest_others, of_neighbours
-from doorpulse.operators.detectors.search import Searcher
+from doorpulse.operators.detectors.neighbours import (
+    cell_limit,
+    exact_searcher,
+    large_graph,
+    nearest,
+    nearest_others,
+    of_neighbours,
+)
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
+from doorpulse.operators.spread.lookup import ModelLookup
 from doorpulse.operators.spread.tasks import Columns, Row, map_rows
 from doorpulse.settings import Settings
 
@@ -37,11 +52,13 @@ _FACTORS = f"{_DENSITIES}, outlier_factor: double, factor_as_new: double"
 
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group of one row has no neighbours and gets no model."""
-    whole = partial(_fit_whole, contamination=settings.contamination)
+    whole = partial(fit_whole, contamination=settings.contamination)
+    gathered = partial(fit_gathered, fit=whole, algorithm=NAME, fields=_FIT_FIELDS)
     return fit_by_size(
         training.all_large() if settings.approximate_lof else training,
         lambda blocks: fit_blocks(blocks.where(F.col("n_samples") > 1), whole, NAME, _FIT_FIELDS),
         partial(_fit_large, contamination=settings.contamination, approximate=settings.approximate_lof),
+        None if settings.approximate_lof else gathered,
     )
 
 
@@ -74,7 +91,7 @@ def _decisions(distances: np.ndarray, their_k_distance: np.ndarray, their_densit
     return {"mean_reach": mean_reach, "outlier_factor": outlier_factor, "decision": -outlier_factor - shift}
 
 
-def _fit_whole(group: Row, contamination: float) -> Row:
+def fit_whole(group: Row, contamination: float) -> Row:
     positions, distances = nearest_others(group["members"]["vector"])
     n, k = positions.shape
     members = group["members"] | _densities(distances, distances[positions, -1])
@@ -85,7 +102,7 @@ def _fit_whole(group: Row, contamination: float) -> Row:
 
 
 def _fit_large(groups: LargeGroups, failures: Failures, contamination: float, approximate: bool) -> Fit:
-    """As ``_fit_whole``, with two fetches along the neighbour graph. Each of its blocks becomes a part."""
+    """As ``fit_whole``, with two fetches along the neighbour graph. Each of its blocks becomes a part."""
 
     @failures.guard
     def with_densities(block: Row) -> Iterator[Row]:
@@ -101,7 +118,7 @@ def _fit_large(groups: LargeGroups, failures: Failures, contamination: float, ap
     farthest = "transform(members, member -> struct(member.row_id, element_at(member.distance, -1) AS k_distance))"
     fetched = graph.fetch(graph.blocks.selectExpr("block", f"{farthest} AS members"), "k_distance")
     densities = materialise(map_rows(fetched, with_densities, f"block string, members array<struct<{_DENSITIES}>>"))
-    fetched = graph.join(graph.fetch(densities, "density"), densities.toDF("block", "own"), "block")
+    fetched = graph.join(graph.without_distances().fetch(densities, "density"), densities.toDF("block", "own"), "block")
     declared = f"model_id string, block string, k int, members array<struct<{_FACTORS}>>"
     factors = materialise(map_rows(fetched, with_factors, declared))
 
@@ -121,7 +138,7 @@ def load(parts: list[pa.StructScalar]) -> Decider:
     if len(parts) > 1:
         refs = pa.concat_arrays([part["refs"].values for part in parts]).sort(by="row_id")
     k_distance, density = refs.field("k_distance").to_numpy(), refs.field("density").to_numpy()
-    searcher = Searcher(matrix(refs.field("vector")), k)
+    searcher = exact_searcher(matrix(refs.field("vector")), k)
 
     def decide(vectors: np.ndarray) -> dict:
         found = searcher.search(vectors)
