@@ -152,8 +152,37 @@ def load(parts: list[pa.StructScalar]) -> Decider:
 def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
     """Decisions of stored models that are cut into parts, one row for each member of the ``queries`` blocks.
 
-    The members whose model turns out to be damaged get none.
+    The members whose model turns out to be damaged get none. A model that one task may gather is searched there.
     """
+    models = materialise(
+        parts.groupBy("model_id").agg(
+            F.max("artifact.k").alias("k"),
+            F.max("artifact.shift").alias("shift"),
+            F.sum(F.size("artifact.refs.density")).alias("n_refs"),
+        )
+    )
+    n_models, n_refs = models.agg(F.count("*"), F.zeroifnull(F.sum("n_refs"))).first()
+    limit = gathering_limit(parts, n_refs)
+    gathered, spread = models.where(f"n_refs <= {limit}"), models.where(f"n_refs > {limit}")
+
+    def of_models(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        return join_per_key(rows, chosen, ["model_id"], "n_refs", n_keys=n_models).select(*rows.columns)
+
+    def by_one_task(blocks: DataFrame, stored: DataFrame) -> DataFrame:
+        lookup = ModelLookup(stored.select("model_id", "artifact"), "model_id", share_rows=limit)
+        guarded = Failures(parts.sparkSession).guard_lookup(on_vectors(load))
+        return lookup.apply(to_rows(blocks), guarded, DECISION_FIELDS, ["vector"]).dropna(subset="decision")
+
+    if spread.isEmpty():
+        return by_one_task(queries, parts)
+    if gathered.isEmpty():
+        return _decide_in_cells(queries, parts, models)
+    queries = materialise(queries)
+    decided = _decide_in_cells(of_models(queries, spread), of_models(parts, spread), spread)
+    return decided.unionByName(by_one_task(of_models(queries, gathered), of_models(parts, gathered)))
+
+
+def _decide_in_cells(queries: DataFrame, parts: DataFrame, models: DataFrame) -> DataFrame:
     failures = Failures(queries.sparkSession)
 
     @failures.guard
@@ -163,17 +192,12 @@ def decide_in_parts(queries: DataFrame, parts: DataFrame) -> DataFrame:
         numbers = _decisions(members["distance"][:, :k], theirs["k_distance"], theirs["density"], block["shift"])
         yield {**block, "members": {"row_id": members["row_id"], "nearest_row_id": theirs["row_id"][:, 0], **numbers}}
 
-    models = materialise(
-        parts.groupBy("model_id").agg(
-            F.max("artifact.k").alias("k"), F.max("artifact.shift").alias("shift"), F.count("*").alias("n_parts")
-        )
-    )
-    n_models, greatest_k = models.agg(F.count("*"), F.max("k")).first()
+    n_models, greatest_k, n_refs = models.agg(F.count("*"), F.max("k"), F.sum("n_refs")).first()
     refs = ", ".join(f"artifact.refs.{name}" for name in ("row_id", "vector", "k_distance", "density"))
     stored = parts.selectExpr("model_id", f"arrays_zip({refs}) AS members")
-    graph, searched = nearest(queries, stored, greatest_k or 1, failures)
+    graph, searched = nearest(queries, stored, greatest_k or 1, failures, cell_limit(parts, n_refs))
     fetched = graph.fetch(searched, "k_distance", "density")
-    fetched = join_per_key(fetched, models, ["model_id"], "n_parts", n_keys=n_models)
+    fetched = join_per_key(fetched, models, ["model_id"], "n_refs", n_keys=n_models)
     declared = f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"
     decided = materialise(map_rows(fetched, decide, declared))
     return to_rows(decided.join(failures.problems(queries.sparkSession), "model_id", "left_anti"))

@@ -22,12 +22,13 @@ class ModelLookup:
 
     If ``size_bytes``, the measured size of all models, is within the broadcast limit, every executor
     gets them and the rows stay where they are. Otherwise both sides are shuffled: the rows of a heavy
-    key are dealt into shares, and each share meets its own copy of the model.
+    key are dealt into shares of ``share_rows``, by default ``block_rows``, and each meets its own copy of the model.
     """
 
-    def __init__(self, models: DataFrame, key: str, size_bytes: int | None = None):
+    def __init__(self, models: DataFrame, key: str, size_bytes: int | None = None, share_rows: int | None = None):
         self._models = models
         self._key = key
+        self._share_rows = share_rows
         self.is_broadcast = size_bytes is not None and size_bytes <= Limits.of(models).broadcast_bytes
         if self.is_broadcast:
             self._broadcast = models.sparkSession.sparkContext.broadcast(models.toArrow())
@@ -61,7 +62,7 @@ class ModelLookup:
             return _extend(share, load(model) if len(share) and len(model) else None, arrow_schema)
 
         rows = materialise(rows)
-        loads = Loads(rows, self._key, F.lit(1))
+        loads = Loads(rows, self._key, F.lit(1), self._share_rows)
         return loads.deal(rows, rows.columns).cogroup(loads.copy(self._models)).applyInArrow(by_share, schema)
 
     def column(self, row: Column, load: Callable[[pa.Table], Evaluator], added: str) -> Column:
