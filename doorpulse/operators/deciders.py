@@ -63,7 +63,7 @@ class Deciders:
         used = models.select("model_id", "feature_cols", "scaler", *algorithms)
         self._lookup = ModelLookup(used, "model_id", size_bytes)
         self._added = ", ".join(f"{name} struct<{DETECTORS[name].DECISION_FIELDS}>" for name in algorithms)
-        self._load = partial(_load_model, loaders={name: DETECTORS[name].load for name in algorithms})
+        self._load = partial(load_model, loaders={name: DETECTORS[name].load for name in algorithms})
 
     def in_place(self, model_id: Column) -> Column | None:
         """What ``decide`` would add, as one struct; None if the store is too large for that."""
@@ -129,7 +129,7 @@ def _unless_damaged(algorithm: str) -> Iterator[None]:
         logging.getLogger(__name__).warning("a stored %s is unusable: %s", algorithm, describe(error))
 
 
-def _load_model(model: pa.Table, loaders: Mapping[str, Callable]) -> Evaluator:
+def load_model(model: pa.Table, loaders: Mapping[str, Callable]) -> Evaluator:
     """Missing features count as 0, and nothing is clipped: an extreme value should look extreme."""
 
     def stored(column: str) -> list[pa.Scalar]:

@@ -49,10 +49,7 @@ class Scaling:
 
     def __init__(self, grouped: DataFrame, feature_names: Sequence[str] | None = None):
         self._names = tuple(available_features(grouped) if feature_names is None else feature_names)
-        if not self._names:
-            raise ValueError("the table has none of the feature columns")
-        values = ", ".join(f"CAST(`{name}` AS double)" for name in self._names)
-        self._rows = grouped.selectExpr("model_id", "row_id", f"array({values}) AS vector")
+        self._rows = raw_vectors(grouped, self._names)
         sizes = self._rows.groupBy("model_id").agg(F.count("*").alias("n_samples")).where(is_eligible())
         is_large = f"n_samples > {Limits.of(grouped).block_rows}"
         self._large_sizes = sizes.where(is_large)
@@ -106,6 +103,20 @@ class Scaling:
         return packed.where("features IS NOT NULL").drop("middles"), large
 
 
+def raw_vectors(grouped: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """``model_id``, ``row_id`` and the named features, as they are, in one ``vector``."""
+    if not feature_names:
+        raise ValueError("the table has none of the feature columns")
+    values = ", ".join(f"CAST(`{name}` AS double)" for name in feature_names)
+    return grouped.selectExpr("model_id", "row_id", f"array({values}) AS vector")
+
+
+def standardised_group(rows: pa.Table) -> Row | None:
+    """Inside a task, the ``raw_vectors`` of one whole group as a block; None if a feature is missing throughout."""
+    (group,) = _pack((rows["model_id"][0].as_py(), None, None), rows, _standardise)
+    return None if np.isnan(group["features"]["median"]).any() else group
+
+
 def _trainable(blocks: DataFrame) -> DataFrame:
     return blocks.where("size(array_compact(features.median)) = size(features)").selectExpr(
         "model_id",
