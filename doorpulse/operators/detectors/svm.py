@@ -10,11 +10,14 @@ their number. It starts from the solutions of random blocks. Each pass picks the
 the divide or on it, and re-solves those in bounded working sets. Each set treats its own change as if all sets made
 it (Ma et al., 2015), so the changes can safely be added. Every row keeps its pull and adds only that of the weights
 that moved. Passes go on until the group has converged, or has stopped gaining, which fails its fit.
+
+Only the few rows whose pull is no greater than that of some row with weight take part in the passes (shrinking;
+Joachims, 1999). The others are brought up to date afterwards, and a group has converged only if they agree too.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import Limits, ScratchTable, materialise, store, task_count
 from doorpulse.functions.numeric import share_of
 from doorpulse.operators.blocks import Census, LargeGroups, TrainingSet, to_rows, usual_block_rows
-from doorpulse.operators.detectors.base import Decider, Fit, fit_blocks, fit_by_size, on_vectors
+from doorpulse.operators.detectors.base import Decider, Fit, fit_blocks, fit_by_size, fit_gathered, on_vectors
 from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.detectors.kernel import kernel_sums, optimise
 from doorpulse.operators.spread.arrow import matrix
@@ -54,8 +57,10 @@ LEAST_GAIN = 1e-13
 _DECIMALS = 10
 
 _BYTES_PER_NUMBER = 10
+_DIGEST_BYTES = 32
 
 _ROW = ["model_id", "row_id"]
+_GAMMA = "1 / greatest(n_varying, 1) AS gamma"
 _CHANGES = """
     model_id string, working_set int, gamma double,
     members array<struct<row_id: bigint, vector: array<double>, alpha: double, change: double>>"""
@@ -64,10 +69,12 @@ _CHANGES = """
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """A group that does not converge is reported as a problem and gets no model."""
     whole = partial(_fit_whole, nu=settings.contamination)
+    medium = partial(_fit_medium, nu=settings.contamination, start_rows=usual_block_rows(training.small))
     return fit_by_size(
         training,
         lambda blocks: fit_blocks(blocks, whole, NAME, _FIT_FIELDS),
         partial(_fit_large, nu=settings.contamination),
+        partial(fit_gathered, fit=medium, algorithm=NAME, fields=_FIT_FIELDS),
     )
 
 
@@ -104,6 +111,29 @@ def _solve(rows: Columns, nu: float, gamma: float, overlap: float) -> Columns:
 def _fit_whole(group: Row, nu: float) -> Row:
     gamma = _gamma(group["n_varying"])
     members = _solve(group["members"] | {"capacity": np.ones(group["n_samples"])}, nu, gamma, _SOLVER_OVERLAP)
+    return _as_model(members, gamma)
+
+
+def _fit_medium(group: Row, nu: float, start_rows: float) -> Row:
+    """The start and the shrinking of a large fit, for a group that one task holds."""
+    gamma, n, vectors = _gamma(group["n_varying"]), group["n_samples"], group["members"]["vector"]
+    alpha, pull, change, n_blocks = np.zeros(n), np.zeros(n), np.zeros(n), math.ceil(n / start_rows)
+    members = group["members"] | {"capacity": np.ones(n), "alpha": alpha, "pull": pull}
+    for block in (slice(first, None, n_blocks) for first in range(n_blocks)):
+        alpha[block] = change[block] = _solve(take(members, block), nu, gamma, _START_OVERLAP)["alpha"]
+    needed = CONVERGED_OVERLAP / 4 * n
+    while change.any():
+        pull += kernel_sums(vectors, vectors[change != 0], change[change != 0], gamma)
+        greatest_giver = pull[alpha > 0].max()
+        if greatest_giver - pull[alpha < 1].min() <= needed:
+            return _as_model(members, gamma)
+        active, before = pull <= greatest_giver, alpha.copy()
+        alpha[active] = optimise(take(members, active), gamma, needed / 25, needed / 2)["alpha"]
+        change = alpha - before
+    raise FloatingPointError("not converged: no weight can be moved")
+
+
+def _as_model(members: Columns, gamma: float) -> Row:
     alpha, pull = members["alpha"], members["pull"]
     rho = (pull[alpha < 1].min() + pull[alpha > 0].max()) / 2
     members["decision"] = np.round(pull - rho, _DECIMALS)
@@ -111,37 +141,77 @@ def _fit_whole(group: Row, nu: float) -> Row:
 
 
 def _fit_large(groups: LargeGroups, failures: Failures, nu: float) -> Fit:
-    census = groups.census
-    folded = groups.vectors("n_samples", "n_varying").groupBy("model_id", "n_samples", "n_varying", "vector")
-    state = ScratchTable(
-        folded.agg(F.min("row_id").alias("row_id"), F.count("*").cast("double").alias("capacity"))
-        .withColumns({"alpha": F.lit(0.0), "pull": F.lit(0.0)})
-        .repartition(task_count(groups.blocks, census.n_rows), "row_id")
-    )
-    changes, divides = _start(state.rows, census, nu, failures), None
-    for pass_no in count(1):
-        _apply(changes, state, failures)
-        divides = store(_divides(state.rows, divides))
-        unsettled = divides.where(f"NOT converged AND idle_passes < {IDLE_PASSES}")
-        unsettled = unsettled.join(failures.problems(divides.sparkSession), "model_id", "left_anti")
-        if unsettled.isEmpty():
-            break
-        changes = _improve(census.join(state.rows.drop("n_samples"), unsettled), census, pass_no, failures)
+    census, (folded, copies), pass_numbers = groups.census, _fold(groups), count(1)
+    state = _apply(_start(folded, census, nu, failures), folded, failures)
+    divides, outcomes = store(_divides(state.rows, None)), []
+    while not (unsettled := _unsettled(divides, failures)).isEmpty():
+        rows = census.join(state.rows.drop("n_samples"), unsettled)
+        active = ScratchTable(rows.where("pull <= greatest_giver").selectExpr(*state.rows.columns, "alpha AS was"))
+        active, stalled = _settle(active, census, pass_numbers, failures)
+        updated = _apply(_net_changes(active.rows), rows.select(*state.rows.columns), failures)
+        settled = divides.join(unsettled, "model_id", "left_anti")
+        if not settled.isEmpty():
+            outcomes.append(_outcome(state.rows, settled, copies, census))
+        active.remove()
+        state.remove()
+        state, divides = updated, _divides(updated.rows, divides).join(stalled, "model_id", "left")
+        divides = store(divides.withColumn("idle_passes", F.greatest("idle_passes", "stalled")).drop("stalled"))
+    outcomes.append(_outcome(state.rows, divides, copies, census))
+    state.remove()
+    return Fit(*(reduce(DataFrame.unionByName, tables) for tables in zip(*outcomes)))
+
+
+def _fold(groups: LargeGroups) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct vector, and the rows that may have copies. Only these are shuffled; of others, a hash."""
+    rows = groups.vectors("n_samples", "n_varying").withColumn("digest", F.xxhash64("model_id", "vector"))
+    repeated = rows.groupBy("digest").count().where("count > 1")
+    marked = join_per_key(rows, repeated, ["digest"], "count", "left", row_bytes=_DIGEST_BYTES)
+    keys, copies = ["model_id", "n_samples", "n_varying", "vector"], marked.where("count IS NOT NULL")
+    heaps = copies.groupBy(*keys).agg(F.min("row_id").alias("row_id"), F.count("*").cast("double").alias("capacity"))
+    heaps = store(heaps.repartition(task_count(groups.blocks, groups.census.n_rows), "row_id"))
+    folded = marked.where("count IS NULL").selectExpr(*keys, "row_id", "1D AS capacity").unionByName(heaps)
+    return folded.withColumns({"alpha": F.lit(0.0), "pull": F.lit(0.0)}), copies.select(*_ROW, "vector")
+
+
+def _unsettled(divides: DataFrame, failures: Failures) -> DataFrame:
+    unsettled = divides.where(f"NOT converged AND idle_passes < {IDLE_PASSES}")
+    return unsettled.join(failures.problems(divides.sparkSession), "model_id", "left_anti")
 
+
+def _settle(
+    active: ScratchTable, census: Census, pass_numbers: Iterator[int], failures: Failures
+) -> tuple[ScratchTable, DataFrame]:
+    """The ``active`` rows after passes among themselves, and the groups that ``stalled``, with their idle passes."""
+    divides = store(_divides(active.rows, None))
+    while not (unsettled := _unsettled(divides, failures)).isEmpty():
+        rows = census.join(active.rows.drop("n_samples"), unsettled)
+        updated = _apply(_improve(rows, census, next(pass_numbers), failures), active.rows, failures)
+        active.remove()
+        active, divides = updated, store(_divides(updated.rows, divides))
+    return active, divides.where("NOT converged").selectExpr("model_id", "idle_passes AS stalled")
+
+
+def _net_changes(active: DataFrame) -> DataFrame:
+    """The weights that differ from what each ``was``, as sets of bounded size."""
+    working_set = share_of("n_samples", Limits.of(active).block_rows, "row_id").alias("working_set")
+    members = F.expr("sort_array(collect_list(struct(row_id, vector, alpha, alpha - was AS change))) AS members")
+    return active.where("alpha != was").groupBy("model_id", working_set, F.expr(_GAMMA)).agg(members)
+
+
+def _outcome(rows: DataFrame, divides: DataFrame, copies: DataFrame, census: Census) -> Fit:
+    """The fit of the groups in ``divides``, stored apart from their ``rows``."""
     rho = (F.col("least_taker") + F.col("greatest_giver")) / 2
-    solved = census.join(state.rows.drop("n_samples"), divides.select("model_id", "n_samples", rho.alias("rho")))
+    solved = census.join(rows.drop("n_samples"), divides.select("model_id", "n_samples", rho.alias("rho")))
     per_vector = solved.selectExpr(
-        "model_id", "vector", "capacity", "alpha / capacity AS alpha", f"round(pull - rho, {_DECIMALS}) AS decision"
+        *_ROW, "vector", "capacity", "alpha / capacity AS alpha", f"round(pull - rho, {_DECIMALS}) AS decision"
     )
-    unfolded = join_per_key(groups.vectors(), per_vector, ["model_id", "vector"], "capacity", n_keys=census.n_rows)
+    unfolded = join_per_key(copies, per_vector.where("capacity > 1").drop("row_id"), ["model_id", "vector"], "capacity")
     problem = F.format_string("not converged: pulls overlap by %.3e", F.col("greatest_giver") - F.col("least_taker"))
-    fitted = Fit(
+    return Fit(
         materialise(_as_parts(solved.where("alpha > 0"), census)),
-        store(unfolded.select(*_ROW, "alpha", "decision")),
+        store(per_vector.where("capacity = 1").unionByName(unfolded).select(*_ROW, "alpha", "decision")),
         divides.where("NOT converged").select("model_id", problem.alias("problem")),
     )
-    state.remove()
-    return fitted
 
 
 def _columns(working_set: pa.Table) -> Columns:
@@ -197,8 +267,8 @@ def _improve(rows: DataFrame, census: Census, pass_no: int, failures: Failures)
     return map_groups(working_sets.groupBy(*keys), solve, _CHANGES)
 
 
-def _apply(changes: DataFrame, state: ScratchTable, failures: Failures) -> None:
-    """Give rows their new weights, and add the pull of the weight that moved.
+def _apply(changes: DataFrame, rows: DataFrame, failures: Failures) -> ScratchTable:
+    """The rows with their new weights, and with the pull of the weight that moved added.
 
     If a group's changes are too many for one task, they are applied a portion at a time.
     """
@@ -222,12 +292,19 @@ def _apply(changes: DataFrame, state: ScratchTable, failures: Failures) -> None:
     )
     all_bytes, most_bytes, most_sets = sizes.agg(F.sum("bytes"), F.max("bytes"), F.max("n_sets")).fillna(0).first()
     n_portions = min(math.ceil(most_bytes / Limits.of(changes).broadcast_bytes), most_sets)
+    state = None if n_portions else ScratchTable(rows)
     for portion in range(n_portions):
         parts = stored.rows.where(F.pmod(F.col("working_set") + F.crc32("model_id"), n_portions) == portion)
         lookup = ModelLookup(parts, "model_id", all_bytes // n_portions)
-        state.replace(lookup.apply(state.rows, load_changes, "alpha double, pull double", ["alpha", "pull"]))
+        updated = lookup.apply(rows, load_changes, "alpha double, pull double", ["alpha", "pull"])
+        if state is None:
+            state = ScratchTable(updated)
+        else:
+            state.replace(updated)
+        rows = state.rows
         lookup.release()
     stored.remove()
+    return state
 
 
 def _divides(rows: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -254,7 +331,7 @@ def _divides(rows: DataFrame, previous: DataFrame | None) -> DataFrame:
 def _as_parts(support: DataFrame, census: Census) -> DataFrame:
     """Support vectors as stored artifacts of bounded size."""
     sizes = support.groupBy("model_id").agg(F.count("*").alias("n_samples"))
-    gamma, listed = F.expr("1 / greatest(n_varying, 1) AS gamma"), F.collect_list(F.struct("vector", "alpha"))
+    gamma, listed = F.expr(_GAMMA), F.collect_list(F.struct("vector", "alpha"))
     part = share_of("n_samples", Limits.of(support).block_rows, "row_id")
     return (
         census.join(support.drop("n_samples"), sizes)
