@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorpulse.cluster import materialise
 from doorpulse.functions.numeric import lottery
-from doorpulse.operators.blocks import LargeGroups, TrainingSet
+from doorpulse.operators.blocks import LargeGroups, TrainingSet, gathering_limit
 from doorpulse.operators.detectors.base import Decider, Fit, contamination_shifts, fit_blocks, fit_by_size, on_vectors
 from doorpulse.operators.detectors.failures import Failures
 from doorpulse.operators.spread.arrow import lists, structs
@@ -34,7 +34,6 @@ NODE_BYTES = 24
 
 # A tenth more than the trees can use, which puts a shortfall over twenty standard deviations away.
 _POOL_ROWS = 1.1 * N_TREES * SAMPLE_SIZE
-_MAX_FOREST_BYTES = N_TREES * 2 * SAMPLE_SIZE * NODE_BYTES
 _ROWS_PER_WALK = 64
 
 # All positions are in range by construction, and checking them would take most of a walk's time.
@@ -52,7 +51,9 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
 
 def _fit_large(groups: LargeGroups, failures: Failures, contamination: float) -> Fit:
     grown = fit_blocks(_pools(groups), lambda pool: {"artifact": _unshifted_forest(pool)}, NAME, DECISION_FIELDS)
-    forests = ModelLookup(grown.artifacts, "model_id", groups.census.n_groups * _MAX_FOREST_BYTES)
+    (n_nodes,) = grown.artifacts.selectExpr("zeroifnull(sum(size(flatten(artifact.trees.feature))))").first()
+    share_rows = gathering_limit(groups.blocks, groups.census.n_rows)
+    forests = ModelLookup(grown.artifacts, "model_id", n_nodes * NODE_BYTES, share_rows)
     walk = failures.guard_lookup(on_vectors(load))
     scored = materialise(forests.apply(groups.vectors(), walk, DECISION_FIELDS, dropped=["vector"]))
     forests.release()
