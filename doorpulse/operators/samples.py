@@ -5,15 +5,18 @@ hundreds. A recording too long for one row is first rid of its copies and then c
 runs of consecutive samples, so a logger that never stops yields many segments on many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from doorpulse.cluster import Limits, materialise
-from doorpulse.functions.numeric import present, present_sql
+from doorpulse.functions.numeric import named, present, present_sql
+from doorpulse.operators.spread.arrow import without_nulls
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.ranking import number_rows
 from doorpulse.schemas import READINGS
@@ -57,14 +60,17 @@ def as_whole(packed: DataFrame) -> DataFrame:
     return packed.selectExpr("*", "0L AS n_before", "double(NULL) AS previous_left", "double(NULL) AS previous_right")
 
 
-def pack(points: DataFrame, carried: Sequence[str] = ()) -> Segments:
-    """The segments of all recordings with enough valid samples. Samples keep the ``carried`` columns."""
+def pack(points: DataFrame, carried: Sequence[str] = (), batchwise: bool = False) -> Segments:
+    """The segments of all recordings with enough valid samples. Samples keep the ``carried`` columns.
+
+    ``batchwise`` gives the same rows with less spilling to disk, at the price of a crossing into Python.
+    """
     length = Limits.of(points).segment_samples
     overlong = materialise(points.groupBy("recording_id").count().where(f"count > {length}"))
     n_overlong = overlong.count()
 
     def whole(rows: DataFrame) -> DataFrame:
-        return as_whole(_collect(rows, ["recording_id"], carried, MIN_SAMPLES))
+        return as_whole(_collect(rows, ["recording_id"], carried, MIN_SAMPLES, batchwise))
 
     if not n_overlong:
         return Segments(whole(points))
@@ -78,7 +84,9 @@ def pack(points: DataFrame, carried: Sequence[str] = ()) -> Segments:
     return Segments(whole(marked.where("count IS NULL")), split.drop("segment"))
 
 
-def _collect(points: DataFrame, keys: Sequence[str], carried: Sequence[str], min_samples: int) -> DataFrame:
+def _collect(
+    points: DataFrame, keys: Sequence[str], carried: Sequence[str], min_samples: int, batchwise: bool = False
+) -> DataFrame:
     """One list per column is several times cheaper to collect than one list of structs.
 
     Array functions that take a lambda are interpreted, so only lists that need it are sorted and filtered.
@@ -87,14 +95,19 @@ def _collect(points: DataFrame, keys: Sequence[str], carried: Sequence[str], min
     values["current_right"] = f"coalesce({present_sql('current_right')}, double('NaN'))"
     ranked = f"sort_array(arrays_zip({', '.join(values)}))"
     first_copies = "filter(ranked, (sample, i) -> i = 0 OR sample.seq != ranked[i - 1].seq)"
+    samples = points.selectExpr(
+        *keys,
+        f"{_IS_VALID} AS valid",
+        f"{present_sql('current_right')} IS NULL AS borrowed",
+        *(f"{value} AS {name}" for name, value in values.items()),
+    )
+    lists = {name: F.expr(f"collect_list(IF(valid, {name}, NULL))") for name in values}
+    if batchwise:
+        samples = _in_lists(samples, [*keys, "valid"], list(values))
+        lists = {name: F.flatten(listed) for name, listed in lists.items()}
     return (
-        points.selectExpr(
-            *keys,
-            *(f"IF({_IS_VALID}, {value}, NULL) AS {name}" for name, value in values.items()),
-            f"{present_sql('current_right')} IS NULL AS borrowed",
-        )
-        .groupBy(*keys)
-        .agg(F.expr("bool_and(borrowed) AS borrowed"), *(F.expr(f"collect_list({name}) AS {name}") for name in values))
+        samples.groupBy(*keys)
+        .agg(F.expr("bool_and(borrowed) AS borrowed"), *named(lists))
         .selectExpr("*", "size(array_distinct(seq)) AS n_valid")
         .where(f"n_valid >= {min_samples}")
         .selectExpr("*", f"IF(n_valid = size(seq) AND seq = sort_array(seq), NULL, {ranked}) AS ranked")
@@ -103,6 +116,23 @@ def _collect(points: DataFrame, keys: Sequence[str], carried: Sequence[str], min
     )
 
 
+def _in_lists(samples: DataFrame, keys: list[str], listed: list[str]) -> DataFrame:
+    """Collect within each batch. Left to itself, Spark would sort a task's single samples and spill them to disk."""
+    collected = (F.collect_list(name).alias(name) for name in listed)
+    schema = samples.groupBy(*keys).agg(F.bool_and("borrowed").alias("borrowed"), *collected).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            packed = groups.aggregate([("borrowed", "all"), *((name, "list") for name in listed)])
+            lists = (without_nulls(packed[f"{name}_list"].combine_chunks()) for name in listed)
+            columns = [*(packed[name] for name in (*keys, "borrowed_all")), *lists]
+            yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
+
+    return samples.mapInArrow(collect, schema)
+
+
 def _context(packed: DataFrame) -> DataFrame:
     """What each segment must know about the rest of its recording. No sample arrays are moved for it."""
     recording = Window.partitionBy("recording_id")

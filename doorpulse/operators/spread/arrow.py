@@ -23,6 +23,15 @@ def one_list(values: ArrayLike | pa.Array) -> pa.ListArray:
     return lists(values, [len(values)])
 
 
+def without_nulls(listed: pa.ListArray) -> pa.ListArray:
+    """Each list without its null entries."""
+    values = listed.flatten()
+    if not values.null_count:
+        return listed
+    owners = pc.list_parent_indices(listed).filter(values.is_valid()).to_numpy()
+    return lists(values.drop_null(), np.bincount(owners, minlength=len(listed)))
+
+
 def vector_lists(rows: np.ndarray) -> pa.ListArray:
     return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
 

@@ -59,7 +59,8 @@ def retrain_and_score(features_path: str, points: DataFrame, recordings: DataFra
     spark, folders = points.sparkSession, settings.folders
 
     def describe() -> DataFrame:
-        rows = with_identity(waveform_features(pack(points)), recordings, "recorded_at", "car", "door", "operation")
+        features = waveform_features(pack(points, batchwise=True))
+        rows = with_identity(features, recordings, "recorded_at", "car", "door", "operation")
         return materialise(rows.withColumnRenamed("recording_id", "row_id"))
 
     features, _ = concurrently(
