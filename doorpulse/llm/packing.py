@@ -91,14 +91,19 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 def _chunks(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """The chunks, each with its task's number and its ``place`` among that task's chunks of the same length."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        """A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded."""
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = None, np.zeros(capacity + 1, np.int64)
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows, texts in text_slices(batch["text"], _TOKENISING_BYTES):
-                ids, sizes = encoder.encode(texts)
+                ids, sizes = encoder().encode(texts)
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 n_chunks = -(-sizes // capacity)
                 doc = np.repeat(np.arange(len(sizes)), n_chunks)

@@ -2,21 +2,27 @@
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 512
 
+# The cache takes 61 MB. A key is a word's bytes, padded, and then its length.
+_CACHED_WORDS = 1 << 20
+_KEY_BYTES = 24
+_IDS_PER_WORD = 9
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 _SPACE = rb"[\t-\r ]"
 # Bytes that certainly do not begin white space: all from "!" on but the lead bytes of the Unicode spaces.
 _SOLID = rb"[^\x00-\x20\xc2\xe1-\xe3]"
-_SPACED = re.compile(_SPACE + _SOLID)
 _IS_SPACE, _IS_SOLID, _IS_LETTER, _IS_STOP = (
     np.array([re.match(pattern, bytes([byte])) is not None for byte in range(256)])
     for pattern in (_SPACE, _SOLID, rb"[A-Za-z]", rb"[.,;:!?]")
@@ -27,11 +33,11 @@ class Encoder:
     """Encodes texts as ordinary text: the string of a special token is not that token.
 
     A byte-level BPE never merges across the white space before a word, nor from a letter into punctuation. Texts
-    are cut there, and each distinct word is encoded once, which is several times faster and gives the same ids.
+    are cut there, and the ids of words are remembered, which is several times faster and gives the same ids.
     Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = _CACHED_WORDS):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -39,7 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._cache = _WordCache(cached_words)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -50,33 +56,81 @@ class Encoder:
         text_starts = np.cumsum([0, *map(len, encoded)])
         words, word_starts = _cut_words(b"".join(encoded), text_starts)
         words = words.dictionary_encode()
-        packed = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        packed = self._cache.ids_of(words.dictionary, self._encode_words).take(words.indices)
         id_starts = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // ID_TYPE.itemsize
         ids = np.frombuffer(packed.buffers()[2], ID_TYPE, id_starts[-1])
         return ids, np.diff(id_starts[np.searchsorted(word_starts, text_starts)])
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [self._known[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words in one call and part the ids by their bytes. Words that bring their own space are joined."""
-        parts = [bytearray()]
-        for word in words:
-            if not _SPACED.match(word):
-                parts.append(bytearray())
-            parts[-1] += word
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[part.decode() for part in parts]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE)
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words)]), side="right")
-        packed, cuts = ids.tobytes(), (ends * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [packed[first:end] for first, end in zip(cuts, cuts[1:])]))
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words per call and part the ids by their bytes. Words that bring their own space are joined."""
+        codes, offsets = _bytes_of(words)
+        data, starts = codes.tobytes(), offsets[:-1]
+        begins_part = ~(_IS_SPACE[codes[starts]] & _IS_SOLID[codes[starts + 1]] & (np.diff(offsets) > 1))
+        begins_part[::_WORDS_PER_CALL] = True
+        cuts = [*starts[begins_part].tolist(), offsets[-1]]
+        parts = [data[first:end].decode() for first, end in pairwise(cuts)]
+        listed = []
+        for first, end in pairwise([*np.cumsum(begins_part)[::_WORDS_PER_CALL] - 1, len(parts)]):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [parts[first:end]], is_pretokenized=True, add_special_tokens=False
+            )
+            listed += encoding.ids
+        ids = np.array(listed, ID_TYPE)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"))
+
+
+class _WordCache:
+    """The ids of short words, in arrays of a fixed size that are searched for many words at once.
+
+    A word has one slot, by its hash, and displaces only the word that was there. It is recognised by all its bytes.
+    """
+
+    def __init__(self, n_slots: int):
+        self._keys = np.zeros((n_slots, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((n_slots, _IDS_PER_WORD), ID_TYPE)
+        self._counts = np.zeros(n_slots, np.uint8)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+        """Each word's ids as bytes. ``encode`` gives those of the unknown words in a row, and how many each has."""
+        keys, slots, is_short = self._address(words)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new, columns = np.flatnonzero(is_known), np.flatnonzero(~is_known), np.arange(_IDS_PER_WORD)
+        known_counts = self._counts[slots[known]]
+        known_ids = self._ids.take(slots[known], axis=0)[columns < known_counts[:, None]]
+        new_ids, new_counts = encode(words.take(new))
+
+        fitting = np.flatnonzero(is_short[new] & (new_counts <= _IDS_PER_WORD))
+        taken, winners = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[winners]
+        self._keys[taken], self._counts[taken] = keys[new[kept]], new_counts[kept]
+        self._ids[taken] = new_ids.take((np.cumsum(new_counts) - new_counts)[kept, None] + columns, mode="clip")
+
+        offsets = np.cumsum(np.concatenate([[0], known_counts, new_counts])) * ID_TYPE.itemsize
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return _between(np.concatenate([known_ids, new_ids]), offsets).take(places)
+
+    def _address(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key and slot, and whether the key holds all of the word."""
+        codes, offsets = _bytes_of(words)
+        lengths = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+        keys = sliding_window_view(codes, _KEY_BYTES)[offsets[:-1]]
+        keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+        keys[:, -1] = lengths
+        keys, hashes = keys.view(np.uint64), np.zeros(len(words), np.uint64)
+        for column in keys.T:
+            hashes = (hashes ^ column) * _HASH_FACTOR
+            hashes ^= hashes >> 32
+        return keys, (hashes % len(self._keys)).astype(np.int64), lengths < _KEY_BYTES
+
+
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of unsliced words with room to read a key past their end, and the offsets of the words."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+    return np.pad(np.frombuffer(words.buffers()[2], np.uint8, offsets[-1]), (0, _KEY_BYTES)), offsets
+
+
+def _between(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -109,5 +163,4 @@ def _cut_words(data: bytes, text_starts: np.ndarray) -> tuple[pa.Array, np.ndarr
     is_cut[1:-1] |= _IS_LETTER[codes[:-1]] & _IS_STOP[codes[1:]]
     is_cut[text_starts] = True
     starts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), starts
+    return _between(data, starts), starts

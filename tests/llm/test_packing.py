@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -47,6 +48,29 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == list(map(plain_ids, texts))
 
 
+def test_a_flood_of_rare_words_does_not_make_the_encoder_forget_all_others(monkeypatch):
+    # Words made up for the test.
+    words = [" " + "".join(letters) for letters in product("abcdefghijklmnopqrstuvwxyz", repeat=4)]
+    encoder, usual = load(TOKENIZER_FILE)[0], "".join(words[:2000])
+    encoder.encode([usual])
+    encoder.encode(["".join(words[2000:])])
+
+    watched = Mock(wraps=encoder._tokenizer)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    assert encoder.encode([usual])[0].tolist() == plain_ids(usual)
+    encoded_again = sum(len(part) for call in watched.encode_batch_fast.call_args_list for part in call.args[0][0])
+    assert encoded_again < len(usual) / 2
+
+
+@pytest.mark.parametrize("cached_words", [1, 7, 1000])
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids(cached_words):
+    encoder = Encoder(Path(TOKENIZER_FILE).read_text(), cached_words)
+    # Words made up for the test, on both sides of the greatest length that is remembered.
+    words = [" " + letter * n + end for letter in "aé\0" for n in range(30) for end in ("", "b", "\0")]
+    for text in ["", *words, "".join(words), *words, "".join(words)]:
+        assert encoder.encode([text])[0].tolist() == plain_ids(text)
+
+
 def test_other_tokenizers_and_special_strings():
     encoder, expected = load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert encoder.encode(["Two  Words", ""])[0].tolist() == expected("Two  Words")
