@@ -118,7 +118,7 @@ def _fit_large(groups: LargeGroups, failures: Failures, contamination: float, ap
     farthest = "transform(members, member -> struct(member.row_id, element_at(member.distance, -1) AS k_distance))"
     fetched = graph.fetch(graph.blocks.selectExpr("block", f"{farthest} AS members"), "k_distance")
     densities = materialise(map_rows(fetched, with_densities, f"block string, members array<struct<{_DENSITIES}>>"))
-    fetched = graph.join(graph.without_distances().fetch(densities, "density"), densities.toDF("block", "own"), "block")
+    fetched = graph.join(graph.fetch(densities, "density", with_members=False), densities.toDF("block", "own"), "block")
     declared = f"model_id string, block string, k int, members array<struct<{_FACTORS}>>"
     factors = materialise(map_rows(fetched, with_factors, declared))
 
@@ -196,7 +196,7 @@ def _decide_in_cells(queries: DataFrame, parts: DataFrame, models: DataFrame) ->
     refs = ", ".join(f"artifact.refs.{name}" for name in ("row_id", "vector", "k_distance", "density"))
     stored = parts.selectExpr("model_id", f"arrays_zip({refs}) AS members")
     graph, searched = nearest(queries, stored, greatest_k or 1, failures, cell_limit(parts, n_refs))
-    fetched = graph.fetch(searched, "k_distance", "density")
+    fetched = graph.fetch(searched, "row_id", "k_distance", "density")
     fetched = join_per_key(fetched, models, ["model_id"], "n_refs", n_keys=n_models)
     declared = f"model_id string, members array<struct<row_id bigint, {DECISION_FIELDS}>>"
     decided = materialise(map_rows(fetched, decide, declared))

@@ -57,6 +57,7 @@ _GREATEST_CELL_SHARE = 1 / 4
 _ROWS_PER_SCOUT = 16
 
 # Each ``seat`` and ``row_id`` has a ``count`` of candidates. Their ``position`` counts through the source's blocks.
+# Each distinct position has one ``neighbour_id``, in ascending order of position.
 _FOUND = """
     seat array<int>, row_id array<bigint>, count array<int>,
     position array<int>, neighbour_id array<bigint>, distance array<double>"""
@@ -66,7 +67,9 @@ _BOUNDED = f"""
     {_PLACE}, found struct<{_FOUND}>,
     members array<struct<row_id: bigint, vector: array<double>, bound: double, probes: double, seat: int>>"""
 _NEIGHBOURS = "members array<struct<row_id: bigint, neighbour_id: array<bigint>, distance: array<double>>>"
-_GRAPH = f"model_id string, block string, {_NEIGHBOURS}, links array<struct<source: string, positions: array<int>>>"
+_GRAPH = f"""
+    model_id string, block string, {_NEIGHBOURS},
+    links array<struct<source: string, positions: array<int>>>, n_neighbours int, slots array<int>"""
 
 
 @dataclass(frozen=True)
@@ -74,28 +77,32 @@ class Graph:
     """Who is whose neighbour, among ``n_rows`` rows or so.
 
     The members of ``blocks`` have a ``row_id`` and the lists ``neighbour_id`` and ``distance``, nearest
-    first. A block's ``links`` tell where in which of the searched blocks those neighbours lie.
+    first. A block's ``links`` tell where in which of the searched blocks those neighbours lie, each once.
+    Its ``slots``, ``n_neighbours`` per member, count through the positions of all its links.
     """
 
     blocks: DataFrame
     n_rows: int
 
-    def fetch(self, searched: DataFrame, *fields: str) -> DataFrame:
-        """The blocks with ``known``: some fields of their neighbours, each neighbour once.
+    def fetch(self, searched: DataFrame, *fields: str, with_members: bool = True) -> DataFrame:
+        """The blocks with ``known``: some fields of their neighbours, one entry per slot.
 
-        ``searched`` must have the searched blocks' names and their members in the same order.
+        ``searched`` must have the searched blocks' names and their members in the same order. Values are matched
+        by their order, so no ids travel with them. The members keep their ``row_id`` and ``distance``, if wanted.
         """
-        columns = ", ".join(f"members.{name}" for name in ("row_id", *fields))
-        offers = searched.selectExpr("block AS source", f"arrays_zip({columns}) AS offered")
-        replies = self.join(self.blocks.selectExpr("block", "inline(links)"), offers, "source").selectExpr(
-            "block", "transform(positions, position -> offered[position]) AS known"
+        offers = searched.selectExpr("block AS source", *(f"members.{name}" for name in fields))
+        links = self.blocks.selectExpr("block", "posexplode(links) AS (no, link)").select("block", "no", "link.*")
+        picked = ", ".join(f"transform(positions, position -> {name}[position]) AS {name}" for name in fields)
+        replies = self.join(links, offers, "source").selectExpr("block", f"struct(no, {picked}) AS reply")
+        known = (
+            self._spread(replies, "block")
+            .groupBy("block")
+            .agg(F.expr("sort_array(collect_list(reply)) AS replies"))
+            .selectExpr("block", *(f"flatten(replies.{name}) AS {name}" for name in fields))
+            .select("block", F.arrays_zip(*fields).alias("known"))
         )
-        known = self._spread(replies, "block").groupBy("block").agg(F.expr("flatten(collect_list(known)) AS known"))
-        return self.join(self.blocks.drop("links"), known, "block")
-
-    def without_distances(self) -> "Graph":
-        """The same graph for steps that need only who the neighbours are. It is far less to move."""
-        return replace(self, blocks=self.blocks.withColumn("members", F.expr("arrays_zip(members.neighbour_id)")))
+        members = ["arrays_zip(members.row_id, members.distance) AS members"] if with_members else []
+        return self.join(self.blocks.selectExpr("model_id", "block", "n_neighbours", "slots", *members), known, "block")
 
     def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         """Join tables of blocks by shuffle. Spark underrates rows with long arrays and might broadcast them."""
@@ -107,9 +114,7 @@ class Graph:
 
 def of_neighbours(block: Row) -> Columns:
     """For a block from ``Graph.fetch``, each fetched field as a matrix of members by their neighbours."""
-    known = block["known"]
-    order = np.argsort(known["row_id"])
-    return take(known, order[np.searchsorted(known["row_id"][order], block["members"]["neighbour_id"])])
+    return take(block["known"], block["slots"].reshape(-1, block["n_neighbours"]))
 
 
 def exact_searcher(stored: np.ndarray, k: int) -> Searcher | CellSearcher:
@@ -249,12 +254,14 @@ class _Search:
         starts = np.concatenate([[0], np.cumsum(found.counts)])
         for first, last in pairwise(np.cumsum([0, *(len(visit["members"]["seat"]) for visit in visits)])):
             served, listed = first + np.flatnonzero(found.counts[first:last]), slice(starts[first], starts[last])
+            positions = stored["position"][found.positions[listed]]
+            distinct = found.positions[listed][np.unique(positions, return_index=True)[1]]
             yield {
                 "seat": visitors["seat"][served],
                 "row_id": visitors["row_id"][served],
                 "count": found.counts[served],
-                "position": stored["position"][found.positions[listed]],
-                "neighbour_id": stored["row_id"][found.positions[listed]],
+                "position": positions,
+                "neighbour_id": stored["row_id"][distinct],
                 "distance": found.distances[listed],
             }
 
@@ -307,23 +314,36 @@ def _choose(key: tuple, answers: pa.Table, k: int, block_size: int, skip_self: b
     counts = candidates.pop("count")
     candidates |= {name: np.repeat(candidates[name], counts) for name in ("seat", "row_id")}
     candidates["answer"] = np.repeat(np.arange(len(answers)), pc.list_value_length(answers["position"]).to_numpy())
+    candidates["neighbour_id"] = candidates["neighbour_id"][_distinct_places(candidates)[1]]
     by_id = np.argsort(candidates["neighbour_id"])
     seats = candidates["seat"].astype(np.min_scalar_type(candidates["seat"].max()))
     chosen = take(candidates, by_id[closest_per_query(seats[by_id], candidates["distance"][by_id], k)])
 
-    row_ids, neighbour_ids, distances = (
-        chosen[name].reshape(int(seats.max()) + 1, -1) for name in ("row_id", "neighbour_id", "distance")
+    places, chosen["slot"] = _distinct_places(chosen)
+    row_ids, neighbour_ids, distances, slots = (
+        chosen[name].reshape(int(seats.max()) + 1, -1) for name in ("row_id", "neighbour_id", "distance", "slot")
     )
     if skip_self:
+        _, slots = without_self(row_ids[:, 0], neighbour_ids, slots)
         neighbour_ids, distances = without_self(row_ids[:, 0], neighbour_ids, distances)
-    members = {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances}
-    links = _links(answers["source"].to_pylist(), chosen, block_size)
-    yield {"model_id": key[0], "block": key[1], "members": members, "links": links}
+    yield {
+        "model_id": key[0],
+        "block": key[1],
+        "members": {"row_id": row_ids[:, 0], "neighbour_id": neighbour_ids, "distance": distances},
+        "links": _links(answers["source"].to_pylist(), places, block_size),
+        "n_neighbours": slots.shape[1],
+        "slots": slots.ravel(),
+    }
+
+
+def _distinct_places(candidates: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending pairs of ``answer`` and ``position``, each as one number, and which of them each candidate has."""
+    return np.unique(candidates["answer"] << 32 | candidates["position"], return_inverse=True)
 
 
-def _links(sources: list[str], chosen: Columns, block_size: int) -> Columns:
-    """Each block that has supplied a neighbour, with the distinct positions of those it supplied."""
-    answer, position = np.divmod(np.unique(chosen["answer"] << 32 | chosen["position"]), 1 << 32)
+def _links(sources: list[str], places: np.ndarray, block_size: int) -> Columns:
+    """Each block that has supplied a neighbour, with the positions of those it supplied, in the order of ``places``."""
+    answer, position = np.divmod(places, 1 << 32)
     block_no, position = np.divmod(position, block_size)
     used, counts = np.unique(answer << 32 | block_no, return_counts=True)
     names = [f"{no}:{sources[answer]}" for answer, no in zip(*np.divmod(used, 1 << 32))]

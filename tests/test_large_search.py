@@ -6,6 +6,7 @@ import pytest
 from doorpulse.operators.blocks import MEMBERS, Census, LargeGroups, to_rows
 from doorpulse.operators.detectors import neighbours
 from doorpulse.operators.detectors.failures import Failures
+from doorpulse.operators.spread.tasks import map_rows
 from tests import brute_force, made_up
 from tests.comparing import by_key
 from tests.test_search import STORED
@@ -28,6 +29,29 @@ def test_a_row_is_not_copied_for_every_small_cell_in_reach(spark, limit, approxi
     assert vectors.nbytes < shuffled < 16 * vectors.nbytes
 
 
+def test_values_are_fetched_along_the_graph_without_the_ids_of_the_neighbours(spark, limit):
+    limit(block_rows=400)
+    rng, n = np.random.default_rng(0), 4000
+    vectors, ids = rng.normal(size=(n, 12)).tolist(), rng.integers(1 << 62, size=n).tolist()
+    members = [{"row_id": row_id, "vector": vector} for row_id, vector in zip(ids, vectors)]
+    rows = [{"model_id": "m", "members": members[start::10]} for start in range(10)]
+    groups = LargeGroups(made_up.table(spark, rows, f"model_id string, {MEMBERS}"), Census(1, n, n))
+    graph, searched = neighbours.large_graph(groups, True, Failures(spark))
+    offered = searched.selectExpr("block", "transform(members, m -> struct(m.row_id, m.vector[0] AS x)) AS members")
+    of_neighbours = neighbours.of_neighbours
+
+    def looked_up(block):
+        yield {**block, "members": {"row_id": block["members"]["row_id"], "x": of_neighbours(block)["x"]}}
+
+    declared = "model_id string, members array<struct<row_id: bigint, x: array<double>>>"
+    fetched = to_rows(map_rows(graph.fetch(offered, "x"), looked_up, declared))
+    found, shuffled = shuffled_by(spark, lambda: by_key(fetched, "row_id"))
+    x = {row_id: vector[0] for row_id, vector in zip(ids, vectors)}
+    for row_id, row in by_key(to_rows(graph.blocks), "row_id").items():
+        assert list(found[row_id]["x"]) == [x[other] for other in row["neighbour_id"]]
+    assert len(found) == n and shuffled < 24 * n * neighbours.NEIGHBOURS
+
+
 @pytest.mark.parametrize("name", STORED)
 @pytest.mark.parametrize("radius", [np.inf, 1.0])
 def test_the_cells_inside_a_task_hide_no_neighbour(name, radius):
