@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from doorpulse.settings import Settings
 
 SCORE_STATISTICS = ("score_mean", "score_std", "score_p95", "score_p99")
 
+_TAILS = {"p05": 0.05, "p01": 0.01}
+DECISION_SUMMARY = ("decision_min", "decision_max", "mean", "std", *_TAILS)
+
 
 @dataclass(frozen=True)
 class ModelSet:
@@ -76,19 +80,15 @@ class Training:
         """
         decisions = self._of_all_fits(lambda fit: fit.decisions.select("model_id", "decision"))
         totals = {**_decision_range(), "mean": F.avg("decision"), "std": F.stddev_pop("decision")}
-        keys, tails = ["model_id", "algorithm"], {"p05": 0.05, "p01": 0.01}
-        summary = exact_quantiles(decisions, keys, "decision", tails, totals, self.rows.census.largest)
-        spread = F.col("decision_max") - F.col("decision_min")
+        keys = ["model_id", "algorithm"]
+        summary = exact_quantiles(decisions, keys, "decision", _TAILS, totals, self.rows.census.largest)
         described = summary.select(
             "model_id",
             "algorithm",
             level_of(F.col("model_id")).alias("model_level"),
             "n_samples",
             self._feature_cols(),
-            training_score("mean").alias("score_mean"),
-            F.when(spread >= NEGLIGIBLE, F.col("std") / spread).otherwise(0.0).alias("score_std"),
-            training_score("p05").alias("score_p95"),
-            training_score("p01").alias("score_p99"),
+            *score_statistics(),
             local_time(self._trained_at).alias("trained_at"),
             "decision_min",
             "decision_max",
@@ -131,6 +131,23 @@ def train(features: DataFrame, settings: Settings = Settings(), as_of: datetime
     return Training(Scaling(in_groups(rows, settings.levels)).training_set(), settings, as_of)
 
 
+def summarise_decisions(decisions: np.ndarray) -> dict[str, float]:
+    """Inside a task, the ``DECISION_SUMMARY`` of all of one model's training decisions."""
+    tails = np.quantile(decisions, list(_TAILS.values()))
+    return dict(zip(DECISION_SUMMARY, (decisions.min(), decisions.max(), decisions.mean(), decisions.std(), *tails)))
+
+
+def score_statistics() -> list[Column]:
+    """The ``SCORE_STATISTICS`` of a model, from its ``DECISION_SUMMARY``."""
+    spread = F.col("decision_max") - F.col("decision_min")
+    return [
+        training_score("mean").alias("score_mean"),
+        F.when(spread >= NEGLIGIBLE, F.col("std") / spread).otherwise(0.0).alias("score_std"),
+        training_score("p05").alias("score_p95"),
+        training_score("p01").alias("score_p99"),
+    ]
+
+
 def _decision_range() -> dict[str, Column]:
     return {"n_samples": F.count("*"), "decision_min": F.min("decision"), "decision_max": F.max("decision")}
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from doorpulse.operators.novelty import novelty_scores
+from doorpulse.operators.novelty import calibrated_labels, novelty_scores
 from doorpulse.schemas import FEATURES
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -35,3 +35,21 @@ def test_groups_of_all_sizes_may_stand_side_by_side(spark, limit):
 
     limit(block_rows=100, task_rows=300, broadcast_bytes=100_000)
     assert_same_rows(novelty_scores(features, CUTOFF), expected, ["row_id"])
+
+
+def test_calibrating_shuffles_the_training_rows_once_and_the_models_never(spark, limit):
+    features = doors(spark, [900] * 10)
+    expected = rows_of(calibrated_labels(features, CUTOFF))
+
+    limit(block_rows=600, broadcast_bytes=100_000)
+    found, shuffled = shuffled_by(spark, lambda: rows_of(calibrated_labels(features, CUTOFF)))
+    assert_same_rows(found, expected, ["row_id"])
+    assert shuffled < 1.5 * (9000 * 8 * len(FEATURES))
+
+
+def test_a_group_too_large_for_a_task_is_calibrated_alike(spark, limit):
+    features = doors(spark, [5, 50, 500])
+    expected = rows_of(calibrated_labels(features, CUTOFF))
+
+    limit(block_rows=300, task_rows=300)
+    assert_same_rows(calibrated_labels(features, CUTOFF), expected, ["row_id"])
