@@ -67,23 +67,26 @@ class Census:
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The blocks of the groups that have several."""
+    """The blocks of the groups that have several.
+
+    Those of a group with at most ``gathered_rows`` lie one after another in the same partition.
+    """
 
     blocks: DataFrame
     census: Census
+    gathered_rows: int = 0
 
     def vectors(self, *kept: str) -> DataFrame:
         return to_rows(self.blocks, *kept)
 
     def split(self) -> tuple["LargeGroups | None", "LargeGroups | None"]:
-        """The groups that one task may gather, and the others; None where there are none."""
-        limit = gathering_limit(self.blocks, self.census.n_rows)
-        if self.census.largest <= limit:
+        """The groups that lie in one partition, and the others; None where there are none."""
+        if self.census.largest <= self.gathered_rows:
             return self, None
-        fits = F.col("n_samples") <= limit
+        fits = F.col("n_samples") <= self.gathered_rows
         sizes = self.blocks.select("model_id", "n_samples").distinct()
         counts = sizes.groupBy(fits).agg(F.count("*"), F.sum("n_samples"), F.max("n_samples")).collect()
-        kinds = {kind: LargeGroups(self.blocks.where(fits == kind), Census(*census)) for kind, *census in counts}
+        kinds = {kind: replace(self, blocks=self.blocks.where(fits == kind), census=Census(*c)) for kind, *c in counts}
         return kinds.get(True), kinds.get(False)
 
 

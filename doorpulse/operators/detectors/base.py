@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpulse.cluster import Limits, concurrently, gathering_tasks, materialise
+from doorpulse.cluster import Limits, concurrently, materialise
 from doorpulse.operators.blocks import LargeGroups, TrainingSet, members_of
 from doorpulse.operators.detectors.failures import MACHINE_ERRORS, Failures, describe
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import broadcast_if_small
 from doorpulse.operators.spread.lookup import Evaluator
 from doorpulse.operators.spread.quantiles import exact_quantiles
-from doorpulse.operators.spread.tasks import Row, map_gathered, map_rows, slices, take
+from doorpulse.operators.spread.tasks import Row, map_rows, map_runs, slices, take
 from doorpulse.schemas import ARTIFACT_CONTENT, ARTIFACT_TYPES
 
 # Maps standardised vectors, one per row, to named numbers of which one is the ``decision``.
@@ -48,11 +48,14 @@ def fit_blocks(blocks: DataFrame, fit: Callable[[Row], Row], algorithm: str, fie
 
 
 def fit_gathered(groups: LargeGroups, fit: Callable[[Row], Row], algorithm: str, fields: str) -> Fit:
-    """As ``fit_blocks``, for groups whose blocks one task may gather. Their models are cut into parts."""
+    """As ``fit_blocks``, for groups whose blocks lie together. Their models are cut into parts."""
     content, part_rows = ARTIFACT_CONTENT[algorithm], Limits.of(groups.blocks).block_rows
 
     def in_parts(blocks: list[Row]) -> Iterator[Row]:
-        outcome = _attempt(fit, {**blocks[0], "members": members_of(blocks)})
+        group = {**blocks[0], "members": members_of(blocks)}
+        if len(group["members"]["row_id"]) != group["n_samples"]:
+            raise ValueError(f"the blocks of {group['model_id']} do not lie together")
+        outcome = _attempt(fit, group)
         if "problem" in outcome:
             yield outcome
             return
@@ -61,8 +64,7 @@ def fit_gathered(groups: LargeGroups, fit: Callable[[Row], Row], algorithm: str,
             artifact = {**outcome["artifact"], content: held} if len(held["vector"]) else None
             yield {**outcome, "part": part, "artifact": artifact, "decisions": take(outcome["decisions"], some)}
 
-    blocks = groups.blocks.drop("scaler").repartition(gathering_tasks(groups.blocks, groups.census.n_rows), "model_id")
-    return _as_fit(map_gathered(blocks.groupBy("model_id"), in_parts, _outcomes(algorithm, fields)))
+    return _as_fit(map_runs(groups.blocks.drop("scaler"), "model_id", in_parts, _outcomes(algorithm, fields)))
 
 
 def _attempt(fit: Callable[[Row], Row], group: Row) -> Row:

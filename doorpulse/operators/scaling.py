@@ -1,9 +1,9 @@
 """Prepare each group's features for the detectors: fill gaps, clip extremes, standardise.
 
-Rows are shuffled once, into the blocks that the detectors need anyway. A small group is prepared by the
-task that packs it, which saves three aggregations and three joins. The blocks of a large group stay where
-they are and exchange only counts and sums. Sums are taken around the median, which keeps them accurate
-and lets the gaps that the median fills add nothing.
+Rows are shuffled once, into the blocks that the detectors need anyway. A group that one task may gather is
+prepared by the task that packs it, which saves three aggregations and three joins, and leaves its blocks together
+for the fits. The blocks of a larger group stay where they are and exchange only counts and sums. Sums are taken
+around the median, which keeps them accurate and lets the gaps that the median fills add nothing.
 """
 
 import math
@@ -18,10 +18,18 @@ from pyspark.sql import functions as F
 from doorpulse.cluster import Limits, materialise, task_count
 from doorpulse.functions.numeric import repeatable_sum, share_of
 from doorpulse.functions.verdicts import NEGLIGIBLE
-from doorpulse.operators.blocks import MEMBERS, Census, LargeGroups, TrainingSet, to_rows, usual_block_rows
+from doorpulse.operators.blocks import (
+    MEMBERS,
+    Census,
+    LargeGroups,
+    TrainingSet,
+    gathering_limit,
+    to_rows,
+    usual_block_rows,
+)
 from doorpulse.operators.groups import is_eligible
 from doorpulse.operators.spread.arrow import lists, matrix
-from doorpulse.operators.spread.tasks import Columns, Row, map_groups, map_rows
+from doorpulse.operators.spread.tasks import Columns, Row, map_groups, map_rows, take
 from doorpulse.schemas import available_features
 
 CLIP_DEVIATIONS = 3
@@ -51,10 +59,12 @@ class Scaling:
         self._names = tuple(available_features(grouped) if feature_names is None else feature_names)
         self._rows = raw_vectors(grouped, self._names)
         sizes = self._rows.groupBy("model_id").agg(F.count("*").alias("n_samples")).where(is_eligible())
-        is_large = f"n_samples > {Limits.of(grouped).block_rows}"
-        self._large_sizes = sizes.where(is_large)
-        counts = sizes.agg(_census_of("true"), _census_of(is_large)).first()
+        self._is_large = f"n_samples > {Limits.of(grouped).block_rows}"
+        self._large_sizes = sizes.where(self._is_large)
+        least_large = F.expr(f"min(n_samples) FILTER (WHERE {self._is_large})")
+        *counts, self._least_large = sizes.agg(_census_of("true"), _census_of(self._is_large), least_large).first()
         self._census, self._large_census = (Census(*census) for census in counts)
+        self._gathered_rows = gathering_limit(grouped, self._large_census.n_rows)
 
     def statistics(self) -> DataFrame:
         """One row per group and feature. A feature that is missing throughout has no numbers."""
@@ -74,33 +84,42 @@ class Scaling:
 
     def training_set(self) -> TrainingSet:
         """The standardised blocks of the groups in which no feature is missing throughout."""
-        small, large = self._prepare(_standardise)
+        small, large = self._prepare(_standardise, reused=True)
         if large is None:
             return TrainingSet(self._names, _trainable(materialise(small)), None, self._census)
-        large_groups = LargeGroups(_trainable(materialise(large)), self._large_census)
+        large_groups = LargeGroups(_trainable(large), self._large_census, self._gathered_rows)
         return TrainingSet(self._names, _trainable(small), large_groups, self._census)
 
-    def _prepare(self, finish: Finish | None) -> tuple[DataFrame, DataFrame | None]:
+    def _prepare(self, finish: Finish | None, reused: bool = False) -> tuple[DataFrame, DataFrame | None]:
         """The finished blocks of the small groups, and those of the large ones if there are any.
 
-        In that case the small ones are already stored. Without ``finish``, blocks get no members.
+        In that case the small ones are already stored, as are large ones that are to be ``reused``.
+        Without ``finish``, blocks get no members.
         """
         rows, has_large = self._rows, self._large_census.n_groups > 0
         if has_large:
             rows = self._large_census.join(rows, self._large_sizes, "left")
         else:
             rows = rows.selectExpr("*", "CAST(NULL AS bigint) AS n_samples")
-        keys = ["model_id", "n_samples", "block"]
+        keys = ["model_id", "spread_rows", "share"]
         rows = rows.withColumn("block", share_of("n_samples", usual_block_rows(rows), "row_id"))
+        is_spread = F.col("n_samples") > self._gathered_rows
+        spread = {"spread_rows": F.when(is_spread, F.col("n_samples")), "share": F.when(is_spread, F.col("block"))}
+        rows = rows.withColumns(spread).drop("n_samples")
         groups = rows.repartition(task_count(rows, self._census.n_rows), *keys).groupBy(*keys)
         packed = map_groups(groups, partial(_pack, finish=finish), _PACKED).where(is_eligible())
         if not has_large:
             return packed.drop("middles"), None
 
         packed = materialise(packed)
+        whole = packed.where("features IS NOT NULL").drop("middles")
+        small, gathered = whole.where(f"NOT {self._is_large}"), whole.where(self._is_large)
+        if self._large_census.largest <= self._gathered_rows:
+            return small, gathered
         fitted = _LargeFit(packed.where("features IS NULL"), self._large_census, len(self._names)).blocks()
         large = map_rows(fitted, lambda block: [_finished(block, finish)], _PREPARED)
-        return packed.where("features IS NOT NULL").drop("middles"), large
+        large = materialise(large) if reused else large
+        return small, large.unionByName(gathered) if self._least_large <= self._gathered_rows else large
 
 
 def raw_vectors(grouped: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -133,17 +152,23 @@ def _census_of(counted: str) -> Column:
 
 
 def _pack(key: tuple, rows: pa.Table, finish: Finish | None) -> Iterator[Row]:
-    """One block: finished if it is a whole group, else raw and with the middle values of each feature."""
-    model_id, large_group_rows, _ = key
+    """The finished blocks of a whole group, or one raw block of a spread one with the middles of each feature."""
+    model_id, spread_rows, _ = key
     row_ids = rows["row_id"].to_numpy()
     order = np.argsort(row_ids, kind="stable")
     values = matrix(rows["vector"])[order]
     values[np.isinf(values)] = np.nan
-    block = {"model_id": model_id, "members": {"row_id": row_ids[order], "vector": values}}
-    if large_group_rows is None:
-        yield _finished({**block, "n_samples": len(values), "features": _fit_whole(values)}, finish)
-    else:
-        yield {**block, "n_samples": large_group_rows, "middles": _middles(values)}
+    members = {"row_id": row_ids[order], "vector": values}
+    if spread_rows is not None:
+        yield {"model_id": model_id, "n_samples": spread_rows, "members": members, "middles": _middles(values)}
+        return
+    group = {"model_id": model_id, "n_samples": len(values), "features": _fit_whole(values)}
+    if "block" not in rows.column_names or rows["block"].null_count:
+        yield _finished({**group, "members": members}, finish)
+        return
+    blocks = rows["block"].to_numpy()[order]
+    for block in np.unique(blocks):
+        yield _finished({**group, "members": take(members, blocks == block)}, finish)
 
 
 def _finished(block: Row, finish: Finish | None) -> Row:

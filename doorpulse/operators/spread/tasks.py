@@ -7,6 +7,8 @@ ones that a row lacks are null.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -33,6 +35,17 @@ def map_rows(rows: DataFrame, compute: Callable[[Row], Iterable[Row]], schema: s
     return rows.mapInArrow(run, schema)
 
 
+def map_runs(rows: DataFrame, key: str, compute: Callable[[list[Row]], Iterable[Row]], schema: str) -> DataFrame:
+    """The rows that ``compute`` yields for each run of adjacent rows with the same key. Runs must be bounded."""
+    schema, arrow_schema = _declared(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, adjacent in groupby(chain.from_iterable(map(_read_rows, batches)), itemgetter(key)):
+            yield from _write_rows(compute(list(adjacent)), arrow_schema).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(groups: GroupedData, compute: Callable[[tuple, pa.Table], Iterable[Row]], schema: str) -> DataFrame:
     """The rows that ``compute`` yields for the key and the table of each group. Groups must be bounded."""
     schema, arrow_schema = _declared(schema)
