@@ -35,7 +35,7 @@ from doorpulse.operators.detectors.kernel import kernel_sums, optimise
 from doorpulse.operators.spread.arrow import matrix
 from doorpulse.operators.spread.joins import join_per_key
 from doorpulse.operators.spread.lookup import Evaluator, ModelLookup
-from doorpulse.operators.spread.tasks import Columns, Row, map_groups, take
+from doorpulse.operators.spread.tasks import Columns, Row, map_groups, map_rows, take
 from doorpulse.settings import Settings
 
 NAME = "one_class_svm"
@@ -61,6 +61,9 @@ _DIGEST_BYTES = 32
 
 _ROW = ["model_id", "row_id"]
 _GAMMA = "1 / greatest(n_varying, 1) AS gamma"
+_STARTED = """
+    model_id string, n_samples bigint, n_varying int,
+    members array<struct<row_id: bigint, vector: array<double>, alpha: double>>"""
 _CHANGES = """
     model_id string, working_set int, gamma double,
     members array<struct<row_id: bigint, vector: array<double>, alpha: double, change: double>>"""
@@ -141,8 +144,8 @@ def _as_model(members: Columns, gamma: float) -> Row:
 
 
 def _fit_large(groups: LargeGroups, failures: Failures, nu: float) -> Fit:
-    census, (folded, copies), pass_numbers = groups.census, _fold(groups), count(1)
-    state = _apply(_start(folded, census, nu, failures), folded, failures)
+    census, (folded, heaps, copies), pass_numbers = groups.census, _fold(groups), count(1)
+    state = _apply(_start(groups, heaps, nu, failures), folded, failures)
     divides, outcomes = store(_divides(state.rows, None)), []
     while not (unsettled := _unsettled(divides, failures)).isEmpty():
         rows = census.join(state.rows.drop("n_samples"), unsettled)
@@ -161,8 +164,11 @@ def _fit_large(groups: LargeGroups, failures: Failures, nu: float) -> Fit:
     return Fit(*(reduce(DataFrame.unionByName, tables) for tables in zip(*outcomes)))
 
 
-def _fold(groups: LargeGroups) -> tuple[DataFrame, DataFrame]:
-    """One row per distinct vector, and the rows that may have copies. Only these are shuffled; of others, a hash."""
+def _fold(groups: LargeGroups) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One row per distinct vector, those of them that may stand for several, and the rows that these stand for.
+
+    Only the last are shuffled; of others, a hash.
+    """
     rows = groups.vectors("n_samples", "n_varying").withColumn("digest", F.xxhash64("model_id", "vector"))
     repeated = rows.groupBy("digest").count().where("count > 1")
     marked = join_per_key(rows, repeated, ["digest"], "count", "left", row_bytes=_DIGEST_BYTES)
@@ -170,7 +176,7 @@ def _fold(groups: LargeGroups) -> tuple[DataFrame, DataFrame]:
     heaps = copies.groupBy(*keys).agg(F.min("row_id").alias("row_id"), F.count("*").cast("double").alias("capacity"))
     heaps = store(heaps.repartition(task_count(groups.blocks, groups.census.n_rows), "row_id"))
     folded = marked.where("count IS NULL").selectExpr(*keys, "row_id", "1D AS capacity").unionByName(heaps)
-    return folded.withColumns({"alpha": F.lit(0.0), "pull": F.lit(0.0)}), copies.select(*_ROW, "vector")
+    return folded.withColumns({"alpha": F.lit(0.0), "pull": F.lit(0.0)}), heaps, copies.select(*_ROW, "vector")
 
 
 def _unsettled(divides: DataFrame, failures: Failures) -> DataFrame:
@@ -227,17 +233,24 @@ def _changes(key: tuple, gamma: float, before: Columns, after: Columns) -> Itera
         yield {"model_id": key[0], "working_set": key[1], "gamma": gamma, "members": members}
 
 
-def _start(rows: DataFrame, census: Census, nu: float, failures: Failures) -> DataFrame:
-    """The first weights: those that random blocks of rows would have as groups of their own."""
+def _start(groups: LargeGroups, heaps: DataFrame, nu: float, failures: Failures) -> DataFrame:
+    """The first weights: those that the blocks, which are random, would have as groups of their own.
 
-    @failures.guard
-    def solve(key: tuple, block: pa.Table) -> Iterator[Row]:
-        members, gamma = _columns(block), _gamma(key[2])
-        return _changes(key, gamma, members, _solve(members, nu, gamma, _START_OVERLAP))
+    Blocks are solved where they lie. Only rows with weight move, so that copies can hand theirs to their heap.
+    """
 
-    keys = ["model_id", "working_set", "n_varying"]
-    blocks = rows.withColumn("working_set", share_of("n_samples", usual_block_rows(rows), "row_id"))
-    return map_groups(blocks.repartition(task_count(rows, census.n_rows), *keys).groupBy(*keys), solve, _CHANGES)
+    @failures.guard
+    def solve(block: Row) -> Iterator[Row]:
+        members = block["members"] | {"capacity": np.ones(len(block["members"]["row_id"]))}
+        solved = _solve(members, nu, _gamma(block["n_varying"]), _START_OVERLAP)
+        yield {**block, "members": take(solved, solved["alpha"] > 0)}
+
+    keys = ["model_id", "n_samples", "n_varying", "vector"]
+    support = to_rows(map_rows(groups.blocks.drop("scaler"), solve, _STARTED), "n_samples", "n_varying")
+    # Summed as decimals, so that the weights never depend on the order of the rows.
+    alpha = F.expr("double(sum(CAST(alpha AS decimal(28, 22)))) AS alpha")
+    weights = support.groupBy(*keys).agg(F.min("row_id").alias("own_id"), alpha).join(heaps, keys, "left")
+    return _net_changes(weights.selectExpr(*keys, "coalesce(row_id, own_id) AS row_id", "alpha", "0D AS was"))
 
 
 def _improve(rows: DataFrame, census: Census, pass_no: int, failures: Failures) -> DataFrame:

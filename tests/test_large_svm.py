@@ -5,10 +5,14 @@ import pytest
 
 from doorpulse.cluster import ScratchTable
 from doorpulse.operators.detectors import svm
+from doorpulse.operators.groups import in_groups
+from doorpulse.operators.scaling import Scaling
 from doorpulse.operators.training import train
+from doorpulse.schemas import FEATURES
 from doorpulse.settings import Settings
 from tests import brute_force, made_up
 from tests.comparing import by_key
+from tests.traffic import shuffled_by
 
 
 def test_passes_do_not_rewrite_every_vector(spark, limit, monkeypatch):
@@ -38,3 +42,15 @@ def test_passes_do_not_rewrite_every_vector(spark, limit, monkeypatch):
         assert decision[alpha < 1].min() >= -1e-6 * n and decision[alpha > 0].max() <= 1e-6 * n
     # All vectors of the two groups that take passes are written after the start and after the last pass.
     assert [n for n in written if n >= 3500] == [3500, 3500]
+
+
+def test_a_spread_fit_leaves_most_vectors_where_they_lie(spark, limit):
+    limit(block_rows=8000)
+    n = 16_000
+    training = Scaling(in_groups(made_up.features(spark, made_up.feature_rows(n)), ["unified"])).training_set()
+
+    fitted, shuffled = shuffled_by(spark, lambda: svm.fit(training, Settings()))
+    rows = fitted.decisions.toPandas()
+    assert len(rows) == n and rows.alpha.sum() == pytest.approx(0.01 * n)
+    assert rows.decision[rows.alpha < 1].min() >= -1e-6 * n and rows.decision[rows.alpha > 0].max() <= 1e-6 * n
+    assert shuffled < 0.5 * (n * 8 * len(FEATURES))
